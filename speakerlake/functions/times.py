@@ -17,6 +17,11 @@ def to_utc(moment: Moment) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def this_second() -> Column:
+    """The present time in whole seconds, fixed now rather than when a job runs."""
+    return F.lit(datetime.now(UTC).replace(microsecond=0))
+
+
 def within(column: str, start: Moment | None = None, end: Moment | None = None) -> Column:
     """Whether a time lies in `[start, end)`. A null time passes only if both bounds are open."""
     inside = F.lit(True)

@@ -4,12 +4,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from speakerlake.functions import wav
-from speakerlake.functions.spectrum import N_BANDS, N_FEATURES, WINDOWS_PER_SECOND, band_features
+from speakerlake.functions.spectrum import N_BANDS, WINDOWS_PER_SECOND, band_features
 from speakerlake.functions.vectors import from_matrix
 
 # Takes the `pcm` values of one sample rate and channel count; returns a row of numbers for each.
@@ -36,22 +37,25 @@ def with_band_features(slices: DataFrame) -> DataFrame:
     """Turn cut audio into the `features` of `functions.spectrum`; null if it is under 100 ms."""
     whole_windows = f"substring(pcm, 1, int(length(pcm) div {_WINDOW_BYTES} * {_WINDOW_BYTES}))"
     trimmed = slices.withColumn("pcm", F.expr(f"if({_HAS_WINDOW}, {whole_windows}, NULL)"))
-    return encode_audio(trimmed, lambda: band_features, N_FEATURES)
+    return encode_audio(trimmed, lambda: band_features)
 
 
-def encode_audio(slices: DataFrame, load: Callable[[], Encoder], size: int) -> DataFrame:
-    """Turn cut audio into `features` of a given size, with an encoder loaded once per task."""
+def encode_audio(slices: DataFrame, load: Callable[[], Encoder]) -> DataFrame:
+    """Turn cut audio into `features`, null without samples, with an encoder loaded once per task."""
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load()
         for batch in batches:
-            missing = batch["pcm"].is_null().to_numpy(zero_copy_only=False)
+            missing = pc.binary_length(batch["pcm"]).fill_null(0).to_numpy() == 0
             rates = batch["sample_rate"].fill_null(0).to_numpy()
             channels = batch["channels"].fill_null(0).to_numpy()
-            features = np.zeros((len(batch), size))
+            features = np.zeros((len(batch), 0))
             for rate, n in set(zip(rates[~missing].tolist(), channels[~missing].tolist())):
                 alike = (rates == rate) & (channels == n) & ~missing
-                features[alike] = encode(batch["pcm"].filter(alike), rate, n)
+                vectors = encode(batch["pcm"].filter(alike), rate, n)
+                if not features.size:
+                    features = np.zeros((len(batch), vectors.shape[1]))
+                features[alike] = vectors
             others = batch.drop_columns(_AUDIO_COLUMNS)
             yield others.append_column("features", from_matrix(features, missing))
 

@@ -6,7 +6,6 @@ model with its evaluation. Both messages carry the time at which the run began.
 
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from speakerlake.functions.paths import (
     model_package,
     package_instance,
 )
+from speakerlake.functions.times import this_second
 from speakerlake.operators.features import extract_features
 from speakerlake.operators.manifests import (
     drop_training_artifacts,
@@ -84,7 +84,7 @@ def train_and_evaluate(
     `dataset` is a stored dataset's folder or a table of examples. Without `require_valid`, an empty
     validation split gives null metrics instead of an error.
     """
-    started_at = _now()
+    started_at = this_second()
     if not isinstance(dataset, DataFrame):
         dataset = read_dataset(store.spark, dataset)
     featured = usable_features(
@@ -137,7 +137,7 @@ def train_and_publish(
 
     Returns `(package, top_hash, n_train)`.
     """
-    started_at = _now()
+    started_at = this_second()
     fitted = checkpoint(trainer.fit(featured).withColumn("started_at", started_at))
     published = publish_unevaluated(store, _model_files(fitted), fitted, model_name)
     return with_details(published).select("package", "top_hash", "n_train")
@@ -224,7 +224,3 @@ def _model_files(fitted: DataFrame) -> DataFrame:
     return fitted.selectExpr(
         "package", f"'{MODEL_FILE}' AS relative_path", "binary(document) AS content"
     )
-
-
-def _now() -> Column:
-    return F.lit(datetime.now(UTC).replace(microsecond=0))

@@ -11,16 +11,17 @@ DuckDB's dialect, and serves as a specification that the tests hold the query to
 import re
 from pathlib import Path
 
+SPECIFICATIONS = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
+
 _USES = re.compile(r"^-- Uses: (.*)$", re.MULTILINE)
 
 
 def specification(name: str) -> str:
     """The SQL of that name as one statement, with the files it names under `-- Uses:` built in."""
-    files = {path.stem: path for path in Path(__file__).parent.glob("*/*.sql")}
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        text = files[part].read_text(encoding="utf-8")
+        text = SPECIFICATIONS[part].read_text(encoding="utf-8")
         for line in _USES.findall(text):
             for used in line.split(", "):
                 include(used)
