@@ -11,7 +11,8 @@ SELECT
     w.* EXCLUDE (kind, audio_path),
     sample_rate,
     start_ms * sample_rate // 1000 AS first_frame,
-    end_ms * sample_rate // 1000 - first_frame AS n_frames,
-    sha256(pcm[first_frame * 2 * channels + 1:(first_frame + n_frames) * 2 * channels]) AS pcm_sha256
+    end_ms * sample_rate // 1000 AS end_frame,
+    end_frame - first_frame AS n_frames,
+    sha256(pcm[first_frame * 2 * channels + 1:end_frame * 2 * channels]) AS pcm_sha256
 FROM wanted w JOIN readable_audio a ON a.kind = w.kind AND a.path = w.audio_path
 WHERE end_ms <= duration_ms

@@ -1,4 +1,7 @@
 -- The score log with a flag on the records that hold a label and a probability.
--- Parquet statistics leave NaN out, so a range test alone may be skipped as always true.
-SELECT *, coalesce(label IS NOT NULL AND NOT isnan(score) AND score BETWEEN 0 AND 1, false) AS valid
+-- NaN is tested as text: Parquet statistics leave it out, and DuckDB drops numeric tests by them.
+SELECT *,
+    coalesce(
+        label IS NOT NULL AND score BETWEEN 0 AND 1 AND NOT contains(score::VARCHAR, 'nan'), false
+    ) AS valid
 FROM chunk_scores
