@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.operators.joins import splittable
-from speakerlake.scratch import checkpoint, checkpoint_and_observe
+from speakerlake.scratch import checkpoint_and_observe, scratch_table
 
 # A graph with up to this many edges is ranked within one task, a larger one by repeated joins.
 MAX_EDGES_PER_TASK = 1_000_000
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     "Connected Components in MapReduce and Beyond", 2014), which shortens a chain geometrically
     and never increases the number of edges.
     """
-    edges = checkpoint(_downhill(links.selectExpr("greatest(a, b) node", "least(a, b) root")))
+    edges = scratch_table(_downhill(links.selectExpr("greatest(a, b) node", "least(a, b) root")))
     while not _are_stars(edges):
         both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")
         large = _with_least_neighbor(both_ways).where("root > node")
@@ -29,7 +29,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         small = _with_least_neighbor(large).selectExpr(
             "if(root = lowest, node, root) AS node", "lowest AS root"
         )
-        edges = checkpoint(_downhill(small))
+        edges = scratch_table(_downhill(small))
     return edges
 
 
@@ -87,13 +87,13 @@ def page_rank(
 def _rank_by_joins(moves: DataFrame, steps: int) -> DataFrame:
     """Iterate visits = 1 + inflow. Jumps reach all nodes alike, so ranks are shares of visits."""
     nodes = moves.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
-    visits = start = checkpoint(nodes.withColumn("visits", F.lit(1.0)))
+    visits = start = scratch_table(nodes.withColumn("visits", F.lit(1.0)))
     for step in range(steps):
         inflow = moves.join(splittable(visits.toDF("graph", "source", "visits")), ["graph", "source"])
         arrivals = start.union(inflow.selectExpr("graph", "target", "visits * chance"))
         visits = arrivals.groupBy("graph", "node").agg(F.sum("visits").alias("visits"))
         if (steps - step) % 4 == 1:
-            visits = checkpoint(visits)
+            visits = scratch_table(visits)
     totals = visits.groupBy("graph").agg(F.sum("visits").alias("total"))
     return visits.join(splittable(totals), "graph").selectExpr(
         "graph", "node", "visits / total AS rank"

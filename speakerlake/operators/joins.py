@@ -11,13 +11,16 @@ from speakerlake.scratch import checkpoint_and_observe
 # Session settings and their defaults: the most bytes, as measured in memory, that are broadcast,
 # and the most rows of one key that are left to a single task.
 BROADCAST_LIMIT = "spark.speakerlake.broadcastLimitBytes"
-LANE_ROWS = "spark.speakerlake.hotKeyLaneRows"
-_DEFAULTS = {BROADCAST_LIMIT: 64 << 20, LANE_ROWS: 10_000}
+HOT_KEY_ROWS = "spark.speakerlake.hotKeyRows"
+_DEFAULTS = {BROADCAST_LIMIT: 64 << 20, HOT_KEY_ROWS: 10_000}
 
 # Upper bounds on the rows of the two helper tables that `Demand` broadcasts unmeasured.
 _FILTER_SLOTS = 1 << 22
 _MAX_HOT_KEYS = 1 << 16
 
+# Lanes are hashed to tasks, so they are made small enough for a task to get several.
+_LANES_PER_SHARE = 8
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint a join side, and mark it for broadcast if its measured size is within the limit."""
@@ -60,13 +63,13 @@ class Demand:
         bulky = keep_wanted(bulky, self.rows, self.key)
         bulky = split(bulky) if split else bulky
         on = [self.key, *also_on]
-        lanes = self._lanes_of_hot_keys()
+        lanes = self._lanes_of_hot_keys(on)
         if lanes is None:
             strategy = "broadcast" if self.observed["small"] else "shuffle_hash"
             return bulky.join(self.rows.hint(strategy), on)
 
         def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
-            hot = rows.join(F.broadcast(lanes), F.xxhash64(self.key) == F.col("_hot"), "left")
+            hot = rows.join(F.broadcast(lanes), F.xxhash64(*on) == F.col("_hot"), "left")
             return hot.select(*rows.columns, lane.alias("_lane"))
 
         n_lanes = F.coalesce("_lanes", F.lit(1))
@@ -74,13 +77,22 @@ class Demand:
         copies = with_lane(bulky, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
         return copies.join(asking.hint("shuffle_hash"), [*on, "_lane"]).drop("_lane")
 
-    def _lanes_of_hot_keys(self) -> DataFrame | None:
-        lane_rows = max(_setting(self.rows, LANE_ROWS), self.count // _MAX_HOT_KEYS)
-        if self.count <= lane_rows:
+    def _lanes_of_hot_keys(self, on: Sequence[str]) -> DataFrame | None:
+        """Over how many `_lanes` to spread each `_hot` value of `on`; None if no `key` is hot.
+
+        A key can be hot although none of its parts is. It then needs the shuffle but no lanes.
+        """
+        most_rows = max(_setting(self.rows, HOT_KEY_ROWS), self.count // _MAX_HOT_KEYS)
+        if self.count <= most_rows:
             return None
-        per_key = self.rows.dropna(subset=self.key).groupBy(F.xxhash64(self.key).alias("_hot"))
-        lanes = per_key.agg(F.ceil(F.count("*") / lane_rows).alias("_lanes")).where("_lanes > 1")
-        lanes, observed = checkpoint_and_observe(lanes, n_keys="count(1)")
+        hashes = self.rows.dropna(subset=self.key).select(F.xxhash64(self.key), F.xxhash64(*on))
+        hot = hashes.toDF("_key", "_hot").rollup("_key", "_hot").count().where(f"count > {most_rows}")
+        lanes, observed = checkpoint_and_observe(
+            hot.dropDuplicates(["_hot"]).selectExpr(
+                "_hot", f"ceil(count * {_LANES_PER_SHARE} / {most_rows}) AS _lanes"
+            ),
+            n_keys="count(1)",
+        )
         return lanes if observed["n_keys"] else None
 
 

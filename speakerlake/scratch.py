@@ -33,6 +33,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as a Parquet table, which is the one to use in a loop.
+
+    A checkpoint inherits the size estimate of its plan, and joins multiply that on every pass.
+    """
+    folder = new_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_and_observe(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows`, evaluating the named SQL aggregates in the same pass."""
     observation = Observation()

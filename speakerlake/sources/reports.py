@@ -31,8 +31,15 @@ def results_table(
 
 def errors_table(spark: SparkSession, folder: str) -> BatchTable:
     """One CSV line, `transcript,error`, for each session that could not be annotated."""
-    path = f"{folder}/{ERRORS_NAME}"
-    return BatchTable(spark, path, schemas.ERRORS, file_format="csv", options=_PLAIN_CSV)
+    return BatchTable(
+        spark,
+        f"{folder}/{ERRORS_NAME}",
+        schemas.ERRORS,
+        file_format="csv",
+        options=_PLAIN_CSV,
+        # Keeps a quoted empty value apart from a missing one.
+        read_options={"nullValue": "\0"},
+    )
 
 
 def quarantine_table(spark: SparkSession, folder: str, source: str) -> BatchTable:

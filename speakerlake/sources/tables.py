@@ -38,6 +38,7 @@ class BatchTable:
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> str:
         """Add rows and return their batch. A write whose `tag` is already stored is skipped."""
@@ -55,7 +56,8 @@ class BatchTable:
             nothing = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
             return self.spark.range(1).select(nothing).select("row.*").where("false")
         reader = self.spark.read.format(self.file_format).schema(schema)
-        return reader.options(basePath=self.folder, **self.options).load(paths)
+        reader = reader.options(basePath=self.folder, **self.options, **self.read_options)
+        return reader.load([_not_a_glob(path) for path in paths])
 
     def latest(self, *key: str) -> DataFrame:
         """The newest row of each key, which turns `append` into an upsert.
@@ -104,8 +106,8 @@ class BatchTable:
         return batch
 
     def _complete(self) -> list[str]:
-        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.folder)
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{literal_folder}/batch=*/_SUCCESS")
+        pattern = f"{_not_a_glob(self.folder)}/batch=*/_SUCCESS"
+        markers = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
         found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
         names = (status.getPath().getParent().getName() for status in found or ())
         return sorted(match[1] for match in map(_BATCH_FOLDER.fullmatch, names) if match)
@@ -117,5 +119,9 @@ def save_table(rows: DataFrame, folder: str) -> DataFrame:
     return table.read([table.replace(rows)]).drop("batch")
 
 
+def _not_a_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _digest(tag: str) -> str:
     return hashlib.sha256(tag.encode()).hexdigest()[:16]

@@ -78,12 +78,12 @@ def test_recordings_stay_put_for_few_chunks_and_are_never_broadcast(odd, configu
 )
 def test_results_are_the_same_when_nothing_is_small_and_keys_are_hot(spark, odd_dir, configure, query):
     usual = rows_of(query(spark, odd_dir))
-    configure({**NO_BROADCASTS, joins.LANE_ROWS: "2", "spark.sql.ansi.enabled": "false"})
+    configure({**NO_BROADCASTS, joins.HOT_KEY_ROWS: "2", "spark.sql.ansi.enabled": "false"})
     assert_same(query(spark, odd_dir), usual)
 
 
 def test_a_hot_key_is_spread_over_many_tasks(spark, configure):
-    configure({joins.LANE_ROWS: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure({joins.HOT_KEY_ROWS: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     asking = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
     files = spark.range(9000).selectExpr("id AS key", "string(id) AS content")
     joined = joins.Demand(asking, "key").join(files)
