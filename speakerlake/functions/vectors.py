@@ -1,4 +1,4 @@
-"""Arithmetic on `array<double>` columns as SQL text, and their exchange with NumPy."""
+"""Vectors: `array<double>` columns in SQL, and batches of them in NumPy."""
 
 import numpy as np
 import pyarrow as pa
@@ -6,20 +6,14 @@ import pyarrow as pa
 from speakerlake.functions.sql import let
 
 
-def dot(left: str, right: str, size: int) -> str:
-    return "(" + " + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(size)) + ")"
-
-
 def squared_distance(left: str, right: str) -> str:
-    return total(f"zip_with({left}, {right}, (p, q) -> (p - q) * (p - q))")
-
-
-def total(values: str) -> str:
-    return f"aggregate({values}, 0D, (running, term) -> running + term)"
+    """SQL for the squared Euclidean distance between two vectors."""
+    squares = f"zip_with({left}, {right}, (p, q) -> (p - q) * (p - q))"
+    return f"aggregate({squares}, 0D, (running, term) -> running + term)"
 
 
 def mean_of(vectors: str) -> str:
-    """The element-wise mean of an array of vectors; null if there are none."""
+    """SQL for the element-wise mean of an array of vectors; null if there are none."""
     return let(
         """aggregate(slice(many, 2, size(many)), get(many, 0),
             (sums, one) -> zip_with(sums, one, (p, q) -> p + q),
@@ -28,15 +22,10 @@ def mean_of(vectors: str) -> str:
     )
 
 
-def softmax(logits: str) -> str:
-    """Probabilities from logits, shifted by their maximum so that nothing overflows."""
-    return let(
-        "transform(odds, o -> o / norm)",
-        zs=logits,
-        peak="array_max(zs)",
-        odds="transform(zs, z -> exp(z - peak))",
-        norm=total("odds"),
-    )
+def softmax(logits: np.ndarray) -> np.ndarray:
+    """Each row of logits as probabilities, shifted by its maximum so that nothing overflows."""
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -96,6 +96,8 @@ def _header() -> str:
         'rate', try_cast({_read_uint("found.fmt + 4", 4)} AS int),
         'bits', {_read_uint("found.fmt + 14", 2)},
         'data_bytes', {_read_uint("found.data - 4", 4)})"""
+    # Most files have a 16-byte format block and then their samples, which spares the search.
+    is_plain = f"substring(wav, 13, 8) = {_tag('fmt ')} || X'10000000' AND {_has_tag('36', 'data')}"
     return let(
         """named_struct(
             'problem', fault,
@@ -104,7 +106,9 @@ def _header() -> str:
             'n_frames', frames,
             'duration_ms', if(fault IS NULL, frames * 1000 div f.rate, NULL),
             'data_at', found.data)""",
-        found=f"if({_has_tag('0', 'RIFF')} AND {_has_tag('8', 'WAVE')}, {_find_blocks()}, NULL)",
+        found=f"""CASE WHEN NOT ({_has_tag("0", "RIFF")} AND {_has_tag("8", "WAVE")}) THEN NULL
+            WHEN {is_plain} THEN {_walk("0", "20", str(PLAIN_HEADER_BYTES))}
+            ELSE {_find_blocks()} END""",
         f=declared,
         fault=problem,
         frames=f"if(fault IS NULL, f.data_bytes div ({SAMPLE_BYTES} * f.channels), NULL)",
@@ -122,18 +126,23 @@ def _find_blocks() -> str:
         return f"({walk}.fmt + {walk}.data IS NOT NULL OR {walk}.next > length(wav) - 8)"
 
     padded_size = f"({_read_uint('walk.next + 4', 4)} + 1) div 2 * 2"
-    hop = f"""named_struct(
-        'next', int(least(walk.next + 8 + {padded_size}, length(wav))),
-        'fmt', coalesce(walk.fmt, if({_has_tag("walk.next", "fmt ")}, walk.next + 8, NULL)),
-        'data', coalesce(walk.data, if({_has_tag("walk.next", "data")}, walk.next + 8, NULL)))"""
+    hop = _walk(
+        f"int(least(walk.next + 8 + {padded_size}, length(wav)))",
+        f"coalesce(walk.fmt, if({_has_tag('walk.next', 'fmt ')}, walk.next + 8, NULL))",
+        f"coalesce(walk.data, if({_has_tag('walk.next', 'data')}, walk.next + 8, NULL))",
+    )
     return f"""aggregate(
         array(4, 64, length(wav) div 8),
-        named_struct('next', 12, 'fmt', int(NULL), 'data', int(NULL)),
+        {_walk("12", "int(NULL)", "int(NULL)")},
         (so_far, hops) -> if({finished("so_far")}, so_far,
             aggregate(sequence(1, hops), so_far, (walk, i) -> if({finished("walk")}, walk, {hop}))))
         """
 
 
+def _walk(next_block: str, fmt_body: str, data_body: str) -> str:
+    return f"named_struct('next', {next_block}, 'fmt', {fmt_body}, 'data', {data_body})"
+
+
 def _tag(text: str) -> str:
     return f"binary('{text}')"
 

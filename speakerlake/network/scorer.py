@@ -34,7 +34,7 @@ class NetworkScorer:
         labels = json.loads(Folder(self._uri).read(NETWORK_FILE)).get("labels")
         if not labels or len(set(labels)) < len(labels):
             raise ValueError(f"{NETWORK_FILE} in {folder} must list one or more distinct labels.")
-        self._labels = labels
+        self._labels = sorted(labels)
 
     @classmethod
     def from_store(
@@ -57,29 +57,23 @@ class NetworkScorer:
         return rows.withColumn("model_hash", F.lit(self._name))
 
     def score(self, slices: DataFrame) -> DataFrame:
-        logits = encode_audio(slices, partial(_load, self._uri, with_layers=True))
-        by_label = sorted(range(len(self._labels)), key=self._labels.__getitem__)
-        in_order = f"transform(array({', '.join(map(str, by_label))}), at -> features[at])"
-        return logits.withColumns(
-            {
-                "labels": F.lit(sorted(self._labels)),
-                "probabilities": F.expr(f"if(features IS NULL, NULL, {softmax(in_order)})"),
-            }
-        )
+        scored = encode_audio(slices, partial(_load, self._uri, classify=True))
+        return scored.withColumns({"labels": F.lit(self._labels), "probabilities": F.col("features")})
 
 
 def embed(slices: DataFrame, folder: str) -> DataFrame:
     """Turn cut audio into the `features` that a network's encoder gives, before any layers."""
     uri = qualified(slices.sparkSession, folder)
-    return encode_audio(slices, partial(_load, uri, with_layers=False))
+    return encode_audio(slices, partial(_load, uri, classify=False))
 
 
-def _load(uri: str, with_layers: bool) -> Encoder:
+def _load(uri: str, classify: bool) -> Encoder:
+    """An encoder that gives the network's vectors, or its probabilities in the order of labels."""
     folder = Folder(uri)
     network = json.loads(folder.read(NETWORK_FILE))
     session = _open_session(folder.read(ENCODER_FILE))
     input_name = session.get_inputs()[0].name
-    layers = network.get("layers", []) if with_layers else []
+    layers = network.get("layers", []) if classify else []
     layers = [(np.array(layer["weights"]).T, np.array(layer["bias"])) for layer in layers]
 
     def encode(pcm: pa.Array, sample_rate: int, channels: int) -> np.ndarray:
@@ -97,7 +91,11 @@ def _load(uri: str, with_layers: bool) -> Encoder:
         values = np.concatenate(vectors)[np.argsort(order)].astype(np.float64)
         for n, (weights, bias) in enumerate(layers):
             values = ((1 + np.tanh(values / 2)) / 2 if n else values) @ weights + bias
-        return values
+        if not classify:
+            return values
+        if values.shape[1] != len(network["labels"]):
+            raise ValueError(f"The network gives {values.shape[1]} logits, not one per label.")
+        return softmax(values)[:, np.argsort(network["labels"])]
 
     return encode
 

@@ -12,7 +12,7 @@ from speakerlake.scratch import checkpoint_and_observe
 # and the most rows of one key that are left to a single task.
 BROADCAST_LIMIT = "spark.speakerlake.broadcastLimitBytes"
 HOT_KEY_ROWS = "spark.speakerlake.hotKeyRows"
-_DEFAULTS = {BROADCAST_LIMIT: 64 << 20, HOT_KEY_ROWS: 10_000}
+_DEFAULTS = {BROADCAST_LIMIT: 64 << 20, HOT_KEY_ROWS: 50_000}
 
 # Upper bounds on the rows of the two helper tables that `Demand` broadcasts unmeasured.
 _FILTER_SLOTS = 1 << 22
@@ -24,8 +24,8 @@ _LANES_PER_SHARE = 8
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Checkpoint a join side, and mark it for broadcast if its measured size is within the limit."""
-    rows, observed = _measure(rows)
-    return F.broadcast(rows) if observed["small"] else rows.hint("merge")
+    rows, observed = measure(rows)
+    return rows.hint("broadcast" if observed["small"] else "merge")
 
 
 def splittable(aggregate: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ class Demand:
 
     def __init__(self, rows: DataFrame, key: str, **metrics: str):
         self.key = key
-        self.rows, self.observed = _measure(rows, **metrics)
+        self.rows, self.observed = measure(rows, **metrics)
         self.count: int = self.observed["n_rows"]
 
     def join(
@@ -60,7 +60,10 @@ class Demand:
         A small demand is broadcast, and nothing bulky moves. Otherwise the wanted bulky rows are
         shuffled once, and a key in heavy demand is spread over several tasks.
         """
-        bulky = keep_wanted(bulky, self.rows, self.key)
+        if self.observed["small"]:
+            bulky = bulky.join(F.broadcast(self.rows), self.key, "left_semi")
+        else:
+            bulky = keep_wanted(bulky, self.rows, self.key)
         bulky = split(bulky) if split else bulky
         on = [self.key, *also_on]
         lanes = self._lanes_of_hot_keys(on)
@@ -86,7 +89,8 @@ class Demand:
         if self.count <= most_rows:
             return None
         hashes = self.rows.dropna(subset=self.key).select(F.xxhash64(self.key), F.xxhash64(*on))
-        hot = hashes.toDF("_key", "_hot").rollup("_key", "_hot").count().where(f"count > {most_rows}")
+        counts = hashes.toDF("_key", "_hot").rollup("_key", "_hot").count()
+        hot = counts.where(f"_key IS NOT NULL AND count > {most_rows}")
         lanes, observed = checkpoint_and_observe(
             hot.dropDuplicates(["_hot"]).selectExpr(
                 "_hot", f"ceil(count * {_LANES_PER_SHARE} / {most_rows}) AS _lanes"
@@ -106,7 +110,8 @@ def keep_wanted(bulky: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return bulky.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
 
 
-def _measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
+def measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
+    """Checkpoint rows, observing `n_rows` and whether they are `small` enough to broadcast."""
     row_bytes = " + ".join(_bytes_of(f"`{f.name}`", f.dataType) for f in rows.schema)
     return checkpoint_and_observe(
         rows,

@@ -69,7 +69,7 @@ def fit_temperature(with_logits: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     below_peak = let("transform(zs, z -> z - peak)", zs="logits", peak="array_max(zs)")
     rows = checkpoint(
-        with_logits.where("features IS NOT NULL AND array_contains(labels, label)").selectExpr(
+        with_logits.where("logits IS NOT NULL AND array_contains(labels, label)").selectExpr(
             *by, f"{below_peak} AS gaps", "int(array_position(labels, label)) - 1 AS true_at"
         )
     )

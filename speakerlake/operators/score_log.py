@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from speakerlake.functions.times import utc_date, utc_month
 from speakerlake.operators.chunks import Chunking, chunk_segments
-from speakerlake.operators.joins import splittable
+from speakerlake.operators.joins import broadcast_if_small, keep_wanted
 from speakerlake.operators.metrics import evaluate
 from speakerlake.operators.transcripts import QUANTILE_ACCURACY, SENTENCE_KEY
 from speakerlake.operators.votes import (
@@ -18,6 +18,8 @@ from speakerlake.operators.votes import (
     vote_speakers,
 )
 
+DAY_KEY = ["scorer", "scored_on"]
+
 
 def unscored_chunks(
     sentences: DataFrame, log: DataFrame, scorer: str, chunking: Chunking = Chunking()
@@ -40,9 +42,9 @@ def unscored_chunks(
 
 def judged_votes(log: DataFrame, labeled: DataFrame) -> DataFrame:
     """The votes on hand-labeled sentences, with the `label` and its `true_label_probability`."""
-    truth = labeled.selectExpr(*SENTENCE_KEY, "label AS true_label")
+    truth = broadcast_if_small(labeled.selectExpr(*SENTENCE_KEY, "label AS true_label"))
     return elect(
-        label_means(log).join(splittable(truth), SENTENCE_KEY),
+        label_means(keep_wanted(log, truth, "session_id")).join(truth, SENTENCE_KEY),
         F.expr("first(true_label) AS label"),
         F.expr("max(if(label = true_label, mean, 0D)) AS true_label_probability"),
     )
@@ -125,7 +127,7 @@ def speaker_attendance(
 
 
 def daily_volume(log: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Records, failures and confident scores per scorer and UTC day. The log may be a stream."""
+    """Records, failures and confident scores per scorer and UTC day; copies count once."""
     confident = F.when(is_valid_score() & (F.col("score") >= min_confidence), F.col("score"))
     records = log.select(
         "score_id",
@@ -135,8 +137,8 @@ def daily_volume(log: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Data
         confident.alias("confident_score"),
     )
     return (
-        records.dropDuplicates(["score_id"])
-        .groupBy("scorer", "scored_on")
+        records.distinct()
+        .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("n_records"),
             F.expr("count_if(NOT valid) AS n_invalid"),
@@ -144,3 +146,11 @@ def daily_volume(log: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Data
             F.avg("confident_score").alias("mean_confident_score"),
         )
     )
+
+
+def add_daily_volumes(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The `daily_volume` of two logs that share no record, from that of each."""
+    mean = "try_divide(sum(mean_confident_score * n_confident), sum(n_confident))"
+    counts = [F.sum(name).alias(name) for name in ("n_records", "n_invalid", "n_confident")]
+    both = one.unionByName(other).groupBy(*DAY_KEY)
+    return both.agg(*counts, F.expr(f"{mean} AS mean_confident_score"))

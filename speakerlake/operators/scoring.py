@@ -4,16 +4,24 @@ Rows name the model that applies to them in a `package` column, so one pass over
 any number of models. Scoring adds `labels`, sorted, and their `probabilities`.
 """
 
+from collections.abc import Callable
+from functools import cached_property
 from typing import Protocol
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
-from speakerlake.functions.spectrum import N_FEATURES
-from speakerlake.functions.sql import let
-from speakerlake.functions.vectors import dot, softmax
+from speakerlake.functions.vectors import from_matrix, softmax, to_matrix
 from speakerlake.operators.features import with_band_features
-from speakerlake.operators.joins import broadcast_if_small
+from speakerlake.operators.joins import measure
+
+# A row per label: its weights, then its bias.
+_COEFFICIENTS = "transform(model, m -> array_append(m.weights, m.bias))"
+_BEST_AT = "int(array_position(probabilities, array_max(probabilities))) - 1"
 
 
 class Scorer(Protocol):
@@ -30,10 +38,16 @@ class Scorer(Protocol):
 
 
 class LinearScorer:
-    """Softmax models over the band features, given as rows `(package, top_hash, model)`."""
+    """Softmax models over the band features, given as rows `(package, top_hash, model)`.
+
+    The models are measured first. If they are small enough, every executor gets their weights once;
+    otherwise each row is joined to the weights of its own model.
+    """
 
     def __init__(self, models: DataFrame):
-        self._models = broadcast_if_small(models.select("package", "top_hash", "model"))
+        models, observed = measure(models.select("package", "top_hash", "model"))
+        self._small = observed["small"]
+        self._models = models.hint("broadcast" if self._small else "merge")
 
     def with_model_hash(self, rows: DataFrame) -> DataFrame:
         hashes = self._models.selectExpr("package", "top_hash AS model_hash")
@@ -44,16 +58,44 @@ class LinearScorer:
 
     def score_features(self, featured: DataFrame) -> DataFrame:
         """Like `score`, for rows that have their `features` already."""
-        scored = self.with_logits(featured).withColumn("probabilities", F.expr(softmax("logits")))
-        return scored.drop("logits")
+        return self._apply(featured, "probabilities", softmax)
 
     def with_logits(self, featured: DataFrame) -> DataFrame:
         """Add `labels` and their `logits`, the scores before they are made probabilities."""
-        each = f"zip_with(model.weights, model.bias, (w, b) -> {dot('w', 'x', N_FEATURES)} + b)"
-        return featured.join(self._models.drop("top_hash"), "package", "left").selectExpr(
-            *featured.columns,
-            "model.label AS labels",
-            f"if(features IS NULL, NULL, {let(each, x='features')}) AS logits",
+        return self._apply(featured, "logits", np.asarray)
+
+    @cached_property
+    def _shared(self) -> Broadcast:
+        entries = self._models.selectExpr("package", _COEFFICIENTS).collect() if self._small else []
+        matrices = {package: np.array(coefficients) for package, coefficients in entries}
+        return self._models.sparkSession.sparkContext.broadcast(matrices)
+
+    def _apply(self, featured: DataFrame, name: str, finish: Callable) -> DataFrame:
+        shared = self._shared
+
+        def apply(packages: pa.Array, features: pa.Array, joined: pa.Array) -> pa.Array:
+            encoded = packages.dictionary_encode(null_encoding="encode")
+            numbers = encoded.indices.to_numpy()
+            order = np.argsort(numbers, kind="stable")
+            groups = np.split(order, np.cumsum(np.bincount(numbers)))
+            parts = [pa.nulls(0, pa.list_(pa.float64()))]
+            for package, rows in zip(encoded.dictionary.to_pylist(), groups):
+                if package is None:
+                    parts.append(pa.nulls(len(rows), parts[0].type))
+                    continue
+                matrix = np.asarray(joined[rows[0]].as_py() or shared.value[package])
+                logits = to_matrix(features.take(rows)) @ matrix[:, :-1].T + matrix[:, -1]
+                parts.append(from_matrix(finish(logits)))
+            return pa.concat_arrays(parts).take(np.argsort(order))
+
+        # The mark keeps Spark from copying the call into filters on its result.
+        scores = F.arrow_udf(apply, ArrayType(DoubleType())).asNondeterministic()(
+            F.expr("if(features IS NULL OR labels IS NULL, NULL, package)"), "features", "_joined"
+        )
+        joined = "cast(NULL AS array<array<double>>)" if self._small else _COEFFICIENTS
+        models = self._models.selectExpr("package", "model.label AS labels", f"{joined} AS _joined")
+        return featured.join(models, "package", "left").select(
+            *featured.columns, "labels", scores.alias(name)
         )
 
 
@@ -63,7 +105,7 @@ def predict(scored: DataFrame) -> DataFrame:
     A tie goes to the smallest label. A true `label` that the model lacks has probability 0.
     """
     true_at = "int(array_position(labels, label)) - 1"
-    return _scored_rows(scored).selectExpr(
+    return scored.where("probabilities IS NOT NULL").selectExpr(
         "* EXCEPT (labels, probabilities)",
         f"labels[{_BEST_AT}] AS prediction",
         "array_max(probabilities) AS confidence",
@@ -79,11 +121,3 @@ def label_probabilities(scored: DataFrame, *keep: str) -> DataFrame:
         .selectExpr(*keep, "labels", "best", spread)
         .selectExpr(*keep, "labels[n] AS label", "probability", "n = best AS predicted")
     )
-
-
-_BEST_AT = "int(array_position(probabilities, array_max(probabilities))) - 1"
-
-
-def _scored_rows(scored: DataFrame) -> DataFrame:
-    """Filtering on the probabilities themselves would make Spark compute them twice."""
-    return scored.where("features IS NOT NULL AND labels IS NOT NULL")

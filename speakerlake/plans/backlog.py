@@ -115,7 +115,7 @@ def _waves(pending: DataFrame, archive: Archive, n_waves: int) -> Iterator[DataF
     shares = ", ".join(f"{n / n_waves}D" for n in range(1, n_waves + 1))
     ordered, observed = checkpoint_and_observe(
         pending.join(arrivals, "audio_path", "left").selectExpr(*pending.columns, f"{turn} _turn"),
-        ends=f"percentile_approx(_turn, array({shares}))",
+        ends=f"percentile_approx(_turn, array({shares}), {100 * n_waves})",
     )
     ends = sorted(set(observed["ends"] or ()))
     for after, last in pairwise([None, *ends]):

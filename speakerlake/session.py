@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 # Results never depend on these settings; they only make the jobs faster and lighter on memory.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Audio can be 25 times larger in memory than on disk, so it is read in small portions.

@@ -1,12 +1,14 @@
 """The tables of a meeting archive."""
 
 import copy
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from speakerlake.functions.times import Moment, within
+from speakerlake.session import run_together
 from speakerlake.sources import schemas
 from speakerlake.sources.store import PackageSource, PackageTables
 
@@ -85,18 +87,20 @@ class Archive:
 
     def validate(self, *names: str) -> None:
         """Fail if a table lacks a declared column, which would otherwise read as all nulls."""
-        for name in names:
-            rows = self._given.get(name)
-            if rows is None:
-                rows = self.spark.read.parquet(self._path(name))
-            found = {field.name: type(field.dataType) for field in rows.schema}
-            wrong = [
-                f"{field.name} {field.dataType.simpleString()}"
-                for field in StructType.fromDDL(TABLE_SCHEMAS[name])
-                if found.get(field.name) is not type(field.dataType)
-            ]
-            if wrong:
-                raise ValueError(f"Table {name} lacks the columns: {', '.join(wrong)}.")
+        run_together(self.spark, *(partial(self._validate, name) for name in names))
+
+    def _validate(self, name: str) -> None:
+        rows = self._given.get(name)
+        if rows is None:
+            rows = self.spark.read.parquet(self._path(name))
+        found = {field.name: type(field.dataType) for field in rows.schema}
+        wrong = [
+            f"{field.name} {field.dataType.simpleString()}"
+            for field in StructType.fromDDL(TABLE_SCHEMAS[name])
+            if found.get(field.name) is not type(field.dataType)
+        ]
+        if wrong:
+            raise ValueError(f"Table {name} lacks the columns: {', '.join(wrong)}.")
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

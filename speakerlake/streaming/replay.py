@@ -13,7 +13,7 @@ from speakerlake.session import run_together
 from speakerlake.streaming.runner import Pace, read_feed
 
 # Each state partition has a fixed cost in every micro-batch, so small replays get few.
-_ROWS_PER_PARTITION = 40_000
+_ROWS_PER_PARTITION = 8_000
 _LEAST_PARTITIONS = 2
 
 

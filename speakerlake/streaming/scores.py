@@ -1,46 +1,40 @@
-"""Following the log of chunk scores: current votes, and daily figures per classifier."""
+"""Following the log of chunk scores: current votes, and daily figures per classifier.
 
-from pyspark.sql import DataFrame, SparkSession
+Any record may be corrected or repeated months on, and the log is the archive's longest table. Both
+jobs therefore remember it in Parquet rather than in query state, which would cost far more for each
+record and could never be expired.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from speakerlake.operators.joins import broadcast_if_small
-from speakerlake.operators.score_log import daily_volume
+from speakerlake.functions.times import utc_date
+from speakerlake.operators.joins import broadcast_if_small, keep_wanted, splittable
+from speakerlake.operators.score_log import DAY_KEY, add_daily_volumes, daily_volume
 from speakerlake.operators.votes import MIN_CONFIDENCE, VOTE_KEY, is_valid_score, vote_speakers
+from speakerlake.scratch import checkpoint
+from speakerlake.session import run_together
 from speakerlake.sources import schemas
 from speakerlake.sources.tables import BatchTable
-from speakerlake.streaming.runner import COMPACT_AFTER, Pace, start, start_into
+from speakerlake.streaming.runner import COMPACT_AFTER, Pace, start
 
 _VOTES = """scorer string, session_id string, sentence_index int, n_chunks bigint,
     best_label string, confidence double, speaker string"""
 _DAYS = """scorer string, scored_on date, n_records bigint, n_invalid bigint, n_confident bigint,
     mean_confident_score double"""
-_DAY_KEY = ["scorer", "scored_on"]
 
 
 def follow_votes(
     log: DataFrame, output: str, min_confidence: float = MIN_CONFIDENCE, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep the vote on every sentence current while scores arrive late, repeated or corrected.
-
-    Any score may still be needed months on, so the scores are kept in a table rather than in query
-    state. A micro-batch votes again only where it adds scores, and a small index of which batches
-    hold which sessions keeps it from reading the rest of that table.
-    """
+    """Keep every sentence's vote current, voting again only where a micro-batch adds scores."""
 
     def store(arrived: DataFrame, tag: str) -> None:
-        spark = arrived.sparkSession
-        scores = BatchTable(spark, f"{output}/scores", schemas.SCORES)
-        index = BatchTable(spark, f"{output}/score_index", "session_id string, held_in string")
-        votes = BatchTable(spark, f"{output}/votes", _VOTES)
-
-        fresh = scores.read([scores.append(arrived.where(is_valid_score()), tag)])
-        entries = fresh.selectExpr("session_id", "batch AS held_in").distinct()
-        touched = index.read([index.append(entries, tag)])
-        related = index.read().join(touched, "session_id", "left_semi")
-        history = scores.read(related.agg(F.collect_set("held_in")).first()[0])
+        votes = BatchTable(arrived.sparkSession, f"{output}/votes", _VOTES)
+        fresh, earlier = _remember(arrived.where(is_valid_score()), F.col("session_id"), output, tag)
         sentences = broadcast_if_small(fresh.select(VOTE_KEY).distinct())
-        changed = history.join(sentences, VOTE_KEY, "left_semi")
+        changed = fresh.unionByName(earlier.join(sentences, VOTE_KEY, "left_semi"))
         votes.append(vote_speakers(changed, min_confidence), tag)
         votes.compact(*VOTE_KEY, max_batches=COMPACT_AFTER)
 
@@ -53,11 +47,41 @@ def read_votes(spark: SparkSession, output: str) -> DataFrame:
 
 
 def monitor_scoring(log: DataFrame, output: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep a table of each scorer's daily volume, failures and confidence current."""
-    days = BatchTable(log.sparkSession, f"{output}/days", _DAYS)
-    return start_into(daily_volume(log), output, days, pace, _DAY_KEY)
+    """Keep each scorer's daily volume, failures and confidence current, adding unseen records."""
+
+    def store(arrived: DataFrame, tag: str) -> None:
+        days = BatchTable(arrived.sparkSession, f"{output}/days", _DAYS)
+        ids = arrived.select("score_id", "scored_at")
+        fresh, earlier = _remember(ids, utc_date("scored_at"), output, tag)
+        seen = keep_wanted(earlier, fresh, "score_id").select("score_id").distinct()
+        added = checkpoint(daily_volume(arrived.join(splittable(seen), "score_id", "left_anti")))
+        so_far = days.latest(*DAY_KEY).join(added, DAY_KEY, "left_semi")
+        days.append(add_daily_volumes(so_far, added), tag)
+        days.compact(*DAY_KEY, max_batches=COMPACT_AFTER)
+
+    return start(log, output, store, pace)
 
 
 def read_scoring_days(spark: SparkSession, output: str) -> DataFrame:
     """The current rows of `monitor_scoring`."""
-    return BatchTable(spark, f"{output}/days", _DAYS).latest(*_DAY_KEY)
+    return BatchTable(spark, f"{output}/days", _DAYS).latest(*DAY_KEY)
+
+
+def _remember(
+    arrived: DataFrame, topic: Column, output: str, tag: str
+) -> tuple[DataFrame, DataFrame]:
+    """Store a micro-batch of records. Return it, and the earlier batches that share a `topic`.
+
+    A small index of which batches hold which topics spares reading the others.
+    """
+    spark = arrived.sparkSession
+    records = BatchTable(spark, f"{output}/scores", schemas.SCORES)
+    index = BatchTable(spark, f"{output}/index", "topic string, held_in string")
+    batch = records.append(arrived, tag)
+    fresh = records.read([batch])
+    topics = fresh.select(topic.cast("string"), "batch").toDF("topic", "held_in").distinct()
+    related = index.read().where(F.col("held_in") < batch).join(topics, "topic", "left_semi")
+    (batches,), _ = run_together(
+        spark, related.agg(F.collect_set("held_in")).first, lambda: index.append(topics, tag)
+    )
+    return fresh, records.read(batches)

@@ -92,6 +92,13 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, configure):
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
+def test_many_rows_without_a_hot_key_are_still_broadcast(spark, configure):
+    configure({joins.HOT_KEY_ROWS: "100"})
+    asking = spark.range(6000).selectExpr("id", "id % 60 AS key")
+    files = spark.range(9000).selectExpr("id AS key", "string(id) AS content")
+    assert "ShuffledHashJoin" not in plan_of(joins.Demand(asking, "key").join(files))
+
+
 def test_a_join_with_an_aggregate_of_itself_can_be_split(spark, configure):
     configure(
         {
