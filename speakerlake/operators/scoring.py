@@ -4,7 +4,7 @@ Rows name the model that applies to them in a `package` column, so one pass over
 any number of models. Scoring adds `labels`, sorted, and their `probabilities`.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import cached_property
 from typing import Protocol
 
@@ -73,27 +73,24 @@ class LinearScorer:
     def _apply(self, featured: DataFrame, name: str, finish: Callable) -> DataFrame:
         shared = self._shared
 
-        def apply(packages: pa.Array, features: pa.Array, joined: pa.Array) -> pa.Array:
-            encoded = packages.dictionary_encode(null_encoding="encode")
-            numbers = encoded.indices.to_numpy()
-            order = np.argsort(numbers, kind="stable")
-            groups = np.split(order, np.cumsum(np.bincount(numbers)))
-            parts = [pa.nulls(0, pa.list_(pa.float64()))]
-            for package, rows in zip(encoded.dictionary.to_pylist(), groups):
-                if package is None:
-                    parts.append(pa.nulls(len(rows), parts[0].type))
-                    continue
-                matrix = np.asarray(joined[rows[0]].as_py() or shared.value[package])
+        def apply(packages: pa.Array, features: pa.Array, *joined: pa.Array) -> pa.Array:
+            parts = [pa.nulls(1, pa.list_(pa.float64()))]
+            places, n_scored = np.zeros(len(packages), np.int64), 0
+            for package, rows in _rows_by_value(packages):
+                matrix = np.array(joined[0][rows[0]].as_py()) if joined else shared.value[package]
                 logits = to_matrix(features.take(rows)) @ matrix[:, :-1].T + matrix[:, -1]
                 parts.append(from_matrix(finish(logits)))
-            return pa.concat_arrays(parts).take(np.argsort(order))
+                places[rows] = 1 + n_scored + np.arange(len(rows))
+                n_scored += len(rows)
+            return pa.concat_arrays(parts).take(places)
 
+        scorable = F.expr("if(features IS NULL OR labels IS NULL, NULL, package)")
+        arguments = [scorable, "features", *([] if self._small else ["_coefficients"])]
         # The mark keeps Spark from copying the call into filters on its result.
-        scores = F.arrow_udf(apply, ArrayType(DoubleType())).asNondeterministic()(
-            F.expr("if(features IS NULL OR labels IS NULL, NULL, package)"), "features", "_joined"
+        scores = F.arrow_udf(apply, ArrayType(DoubleType())).asNondeterministic()(*arguments)
+        models = self._models.selectExpr(
+            "package", "model.label AS labels", f"{_COEFFICIENTS} AS _coefficients"
         )
-        joined = "cast(NULL AS array<array<double>>)" if self._small else _COEFFICIENTS
-        models = self._models.selectExpr("package", "model.label AS labels", f"{joined} AS _joined")
         return featured.join(models, "package", "left").select(
             *featured.columns, "labels", scores.alias(name)
         )
@@ -121,3 +118,9 @@ def label_probabilities(scored: DataFrame, *keep: str) -> DataFrame:
         .selectExpr(*keep, "labels", "best", spread)
         .selectExpr(*keep, "labels[n] AS label", "probability", "n = best AS predicted")
     )
+
+
+def _rows_by_value(values: pa.Array) -> Iterable[tuple[str, np.ndarray]]:
+    """Each distinct value but null, with the positions at which it occurs."""
+    series = values.to_pandas()
+    return series.groupby(series).indices.items()
