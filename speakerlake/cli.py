@@ -24,6 +24,7 @@ _OPTIONS = {
     "start": {"help": "first time to include, in ISO format and UTC"},
     "end": {"help": "first time to leave out, in ISO format and UTC"},
     "top-hash": {"help": "version to use instead of the pinned or latest one"},
+    "model-cache": {"help": "folder that keeps fetched models for later runs"},
     "network": {"help": "folder of a neural model to use instead of the stored ones"},
     "storage": {"help": "folder that keeps a copy of each run's output"},
     "transcript": {"help": "path of the transcript in the archive"},
@@ -48,8 +49,9 @@ _OPTIONS = {
 def annotate_sessions(spark: SparkSession, args: argparse.Namespace) -> str:
     """Annotate the sessions of a date range; print the path of the results table."""
     model = NetworkScorer(spark, args.network) if args.network else args.top_hash
+    scope = args.instance, args.start, args.end
     return annotate.annotate_sessions(
-        _archive(spark, args), args.output, args.instance, args.start, args.end, model, args.storage
+        _archive(spark, args), args.output, *scope, model, args.storage, args.model_cache
     ).results_path
 
 
@@ -64,6 +66,7 @@ def annotate_transcript(spark: SparkSession, args: argparse.Namespace) -> str:
         args.destination,
         args.top_hash,
         args.storage,
+        args.model_cache,
     )
     if outcome.error:
         raise SystemExit(f"{args.transcript}: {outcome.error}")
@@ -132,11 +135,15 @@ def list_versions(spark: SparkSession, args: argparse.Namespace) -> None:
 
 # Each job with its required options and its optional ones.
 _JOBS = (
-    (annotate_sessions, "archive output", "instance start end store top-hash network storage"),
+    (
+        annotate_sessions,
+        "archive output",
+        "instance start end store top-hash model-cache network storage",
+    ),
     (
         annotate_transcript,
         "archive output instance transcript audio",
-        "destination store top-hash storage",
+        "destination store top-hash model-cache storage",
     ),
     (annotate_backlog, "archive output", "store waves"),
     (annotate_new, "archive output run-no", "store"),

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.functions.times import SECONDS_PER_DAY, day_number
-from speakerlake.operators.audio import slice_audio
-from speakerlake.operators.chunks import Chunking, chunk_segments
+from speakerlake.operators.audio import chunk_for_slicing, slice_audio
+from speakerlake.operators.chunks import Chunking
 from speakerlake.operators.outcomes import error_code
 from speakerlake.operators.scoring import Scorer
 from speakerlake.operators.transcripts import (
@@ -101,7 +101,7 @@ def annotate(
     candidates = paired.where("sentences IS NOT NULL AND has_audio")
     asked = [*SENTENCE_KEY, "package", "audio_path", "start_ms", "end_ms"]
     sentences = explode_sentences(candidates.dropna(subset="model_hash"), "package", "audio_path")
-    chunks = chunk_segments(sentences, rules.chunking).select(*asked)
+    chunks = chunk_for_slicing(sentences, rules.chunking).select(*asked)
     probes = candidates.selectExpr("session_id", f"{_PROBE}", "package", "audio_path", "0L", "0L")
 
     recordings = recordings.where(_arrived_on(observed["arrival_days"]))

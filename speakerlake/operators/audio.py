@@ -1,14 +1,32 @@
 """Recordings: describing them, and cutting chunks out of them."""
 
+import io
+import wave
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from speakerlake.functions import wav
-from speakerlake.operators.chunks import Chunking
+from speakerlake.operators.chunks import Chunking, chunk_segments
 from speakerlake.operators.joins import Demand
+from speakerlake.scratch import checkpoint_and_observe
+from speakerlake.sources.files import Folder, is_loose
+
+# A WAV file holds under 2^32 bytes, and at 500 Hz or more each millisecond takes at least one.
+_LONGEST_RECORDING_MS = 1 << 32
 
-# A recording meets its chunks in blocks of this many chunk lengths.
-CHUNKS_PER_BLOCK = 16
+_CUT_AUDIO = "sample_rate int, channels int, pcm binary"
+_CHUNKS_PER_BLOCK = 16
+_CHUNKS_PER_TASK = 5_000
+_CHUNKS_PER_BATCH = 500
+_READ_AHEAD_BYTES = 1 << 20
 
 
 def describe_audio(files: DataFrame) -> DataFrame:
@@ -18,29 +36,48 @@ def describe_audio(files: DataFrame) -> DataFrame:
     return described.withColumn("readable", F.col("problem").isNull())
 
 
+def chunk_for_slicing(segments: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """`chunk_segments` as far as any recording can reach, so an absurd end time stops no job."""
+    end_ms = F.expr(f"if(end_ms > {_LONGEST_RECORDING_MS}, {_LONGEST_RECORDING_MS}, end_ms)")
+    return chunk_segments(segments.withColumn("end_ms", end_ms), chunking)
+
+
 def slice_audio(
     chunks: DataFrame, recordings: DataFrame, chunking: Chunking = Chunking()
 ) -> DataFrame:
-    """Add `pcm`, `sample_rate` and `channels` to chunks with an `audio_path`, exact to the sample.
+    """Add `sample_rate`, `channels` and `pcm` to chunks with an `audio_path`, exact to the sample.
+
+    A chunk gives no row unless it lies wholly within a readable recording. The work on a recording
+    that lasts hours, or that many sessions share, spreads over many tasks.
+    """
+    if is_loose(recordings):
+        return _slice_files(chunks, recordings)
+    return _slice_table(chunks, recordings, chunking.max_ms)
+
 
-    A chunk gives no row unless it lies wholly within a readable recording.
+def as_wav(slices: DataFrame) -> DataFrame:
+    """Turn `pcm` and `channels` into a playable `audio` file and its `n_frames`."""
+    n_frames = F.expr(f"length(pcm) div (channels * {wav.SAMPLE_BYTES})")
+    return slices.withColumns({"n_frames": n_frames, "audio": wav.encode()}).drop("pcm", "channels")
 
-    Recordings are read once and cut into blocks that overlap by one chunk length, so every chunk
-    lies inside the block in which it starts. No row holds more than a block, and the work on a
-    recording of many hours spreads over many tasks.
+
+def _slice_table(chunks: DataFrame, recordings: DataFrame, longest_ms: int) -> DataFrame:
+    """Join the chunks to blocks of the recordings, and cut them out without leaving the JVM.
+
+    Blocks overlap by one chunk length, so a chunk lies inside the block in which it starts.
     """
-    block_ms = CHUNKS_PER_BLOCK * chunking.max_ms
+    block_ms = _CHUNKS_PER_BLOCK * longest_ms
 
     def into_blocks(files: DataFrame) -> DataFrame:
-        return files.select("audio_path", wav.pieces("content", block_ms, block_ms + chunking.max_ms))
+        return files.select("audio_path", wav.pieces("content", block_ms, block_ms + longest_ms))
 
     demand = Demand(
         chunks.withColumn("piece", F.expr(f"start_ms div {block_ms}")),
         "audio_path",
-        n_unfit=f"count_if(start_ms < 0 OR end_ms - start_ms NOT BETWEEN 0 AND {chunking.max_ms})",
+        n_unfit=f"count_if(start_ms < 0 OR end_ms - start_ms NOT BETWEEN 0 AND {longest_ms})",
     )
     if demand.observed["n_unfit"]:
-        raise ValueError(f"Chunks must start at 0 or later and last up to {chunking.max_ms} ms.")
+        raise ValueError(f"Chunks must start at 0 or later and last up to {longest_ms} ms.")
 
     files = recordings.selectExpr("path AS audio_path", "content")
     first, last = wav.byte_offset("start_ms"), wav.byte_offset("end_ms")
@@ -57,7 +94,59 @@ def slice_audio(
     )
 
 
-def as_wav(slices: DataFrame) -> DataFrame:
-    """Turn `pcm` and `channels` into a playable `audio` file and its `n_frames`."""
-    n_frames = F.expr(f"length(pcm) div (channels * {wav.SAMPLE_BYTES})")
-    return slices.withColumns({"n_frames": n_frames, "audio": wav.encode()}).drop("pcm", "channels")
+def _slice_files(chunks: DataFrame, recordings: DataFrame) -> DataFrame:
+    """Deal the chunks out in order of file and time, and let each task read just their bytes.
+
+    No audio is shuffled, and no recording is ever held whole.
+    """
+    listing = recordings.selectExpr("path AS audio_path", "folder AS _folder")
+    located, observed = checkpoint_and_observe(
+        chunks.where("start_ms BETWEEN 0 AND end_ms").join(listing, "audio_path"), n="count(1)"
+    )
+    n_cores = chunks.sparkSession.sparkContext.defaultParallelism
+    order = ["audio_path", "start_ms", F.xxhash64(*chunks.columns)]
+    dealt = located.repartitionByRange(max(n_cores, observed["n"] // _CHUNKS_PER_TASK), *order)
+    added = StructType.fromDDL(_CUT_AUDIO)
+    cut_type = pa.struct(to_arrow_schema(added))
+
+    def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder_at = cache(Folder)
+        for whole in batches:
+            for at in range(0, len(whole), _CHUNKS_PER_BATCH):
+                batch, cuts = whole.slice(at, _CHUNKS_PER_BATCH), []
+                spans = batch.select(["_folder", "audio_path", "start_ms", "end_ms"]).to_pylist()
+                for (uri, path), own in groupby(spans, lambda s: (s["_folder"], s["audio_path"])):
+                    with _open_recording(folder_at(uri), path) as sound:
+                        cuts += [sound and _cut(sound, s["start_ms"], s["end_ms"]) for s in own]
+                audio = pa.array(cuts, cut_type)
+                columns = [*batch.columns, *audio.flatten()]
+                yield pa.record_batch(columns, batch.schema.names + added.names).filter(
+                    audio.is_valid()
+                )
+
+    cut = dealt.sortWithinPartitions(*order).mapInArrow(
+        cut_batches, StructType([*located.schema, *added])
+    )
+    return cut.select(*chunks.columns, *added.names)
+
+
+@contextmanager
+def _open_recording(folder: Folder, path: str) -> Iterator[wave.Wave_read | None]:
+    """A reader for a whole 16-bit PCM file, or else None. Trouble with the storage is raised."""
+    with folder.open(path) as raw, io.BufferedReader(raw, _READ_AHEAD_BYTES) as file:
+        try:
+            sound = wave.Wave_read(file)
+        except (wave.Error, EOFError, RuntimeError):
+            yield None
+            return
+        channels, width, rate, n_frames, *_ = sound.getparams()
+        is_whole = file.tell() + n_frames * channels * width <= raw.size()
+        yield sound if is_whole and rate and width == wav.SAMPLE_BYTES else None
+
+
+def _cut(sound: wave.Wave_read, start_ms: int, end_ms: int) -> tuple[int, int, bytes] | None:
+    rate = sound.getframerate()
+    if end_ms > sound.getnframes() * 1000 // rate:
+        return None
+    sound.setpos(start_ms * rate // 1000)
+    return rate, sound.getnchannels(), sound.readframes(end_ms * rate // 1000 - sound.tell())

@@ -14,16 +14,27 @@ BROADCAST_LIMIT = "spark.speakerlake.broadcastLimitBytes"
 HOT_KEY_ROWS = "spark.speakerlake.hotKeyRows"
 _DEFAULTS = {BROADCAST_LIMIT: 64 << 20, HOT_KEY_ROWS: 50_000}
 
-# Upper bounds on the rows of the two helper tables that `Demand` broadcasts unmeasured.
+# Upper bounds on the rows of the two helper tables that are broadcast without being measured.
 _FILTER_SLOTS = 1 << 22
 _MAX_HOT_KEYS = 1 << 16
 
 # Lanes are hashed to tasks, so they are made small enough for a task to get several.
-_LANES_PER_SHARE = 8
+_LANES_PER_TASK = 8
+
+
+def measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
+    """Checkpoint rows, observing `n_rows` and whether they are `small` enough to broadcast."""
+    row_bytes = " + ".join(_bytes_of(f"`{f.name}`", f.dataType) for f in rows.schema)
+    return checkpoint_and_observe(
+        rows,
+        n_rows="count(1)",
+        small=f"coalesce(sum({row_bytes}), 0) <= {_setting(rows, BROADCAST_LIMIT)}",
+        **metrics,
+    )
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Checkpoint a join side, and mark it for broadcast if its measured size is within the limit."""
+    """Measure a join side, and mark it for broadcast or else for a sort-merge join."""
     rows, observed = measure(rows)
     return rows.hint("broadcast" if observed["small"] else "merge")
 
@@ -37,17 +48,30 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def keep_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, at the scan, most `rows` whose `key` is not in `wanted`, and no other row.
+
+    Like a Bloom filter, it hashes the keys to a fixed number of slots, which bounds the broadcast.
+    """
+    slot = F.expr(f"pmod(xxhash64({key}), {_FILTER_SLOTS})")
+    taken = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
+
+
 class Demand:
     """Narrow rows that each ask for the bulky rows (files, audio) that share their `key`.
 
-    The rows are checkpointed and measured, along with any SQL aggregates in `metrics`. Spark's own
-    choice of join goes by size on disk, which understates audio many times over.
+    Spark chooses joins and finds skew by bytes on disk, which says little here: audio unpacks to
+    many times its size, and a narrow row brings much work once it has its file. So the rows are
+    checkpointed and measured, along with any SQL aggregates in `metrics`. `cost` is the work that
+    one of them brings, counted in chunks of audio.
     """
 
-    def __init__(self, rows: DataFrame, key: str, **metrics: str):
+    def __init__(self, rows: DataFrame, key: str, cost: int = 1, **metrics: str):
         self.key = key
         self.rows, self.observed = measure(rows, **metrics)
         self.count: int = self.observed["n_rows"]
+        self._task_rows = max(1, _setting(rows, HOT_KEY_ROWS) // cost, self.count // _MAX_HOT_KEYS)
 
     def join(
         self,
@@ -55,7 +79,7 @@ class Demand:
         also_on: Sequence[str] = (),
         split: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Inner join with `bulky`, whose wanted rows `split` may first cut into smaller ones.
+        """Inner join with `bulky`, whose wanted rows `split` may first parse or cut up.
 
         A small demand is broadcast, and nothing bulky moves. Otherwise the wanted bulky rows are
         shuffled once, and a key in heavy demand is spread over several tasks.
@@ -71,56 +95,46 @@ class Demand:
             strategy = "broadcast" if self.observed["small"] else "shuffle_hash"
             return bulky.join(self.rows.hint(strategy), on)
 
-        def with_lane(rows: DataFrame, lane: Column) -> DataFrame:
+        def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
             hot = rows.join(F.broadcast(lanes), F.xxhash64(*on) == F.col("_hot"), "left")
-            return hot.select(*rows.columns, lane.alias("_lane"))
+            return hot.select(*rows.columns, lane.alias("_lane")).repartition(*on, "_lane")
 
         n_lanes = F.coalesce("_lanes", F.lit(1))
-        asking = with_lane(self.rows, F.pmod(F.xxhash64(*self.rows.columns), n_lanes))
-        copies = with_lane(bulky, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+        asking = in_lanes(self.rows, F.pmod(F.xxhash64(*self.rows.columns), n_lanes))
+        copies = in_lanes(bulky, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
         return copies.join(asking.hint("shuffle_hash"), [*on, "_lane"]).drop("_lane")
 
+    def left_join(
+        self,
+        bulky: DataFrame,
+        also_on: Sequence[str] = (),
+        split: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> DataFrame:
+        """Like `join`, but rows without a partner stay. Finding them reads only the keys."""
+        on = [self.key, *also_on]
+        unmet = self.rows.join(bulky.select(on), on, "left_anti")
+        return self.join(bulky, also_on, split).unionByName(unmet, allowMissingColumns=True)
+
     def _lanes_of_hot_keys(self, on: Sequence[str]) -> DataFrame | None:
         """Over how many `_lanes` to spread each `_hot` value of `on`; None if no `key` is hot.
 
         A key can be hot although none of its parts is. It then needs the shuffle but no lanes.
         """
-        most_rows = max(_setting(self.rows, HOT_KEY_ROWS), self.count // _MAX_HOT_KEYS)
-        if self.count <= most_rows:
+        if self.count <= self._task_rows:
             return None
         hashes = self.rows.dropna(subset=self.key).select(F.xxhash64(self.key), F.xxhash64(*on))
-        counts = hashes.toDF("_key", "_hot").rollup("_key", "_hot").count()
-        hot = counts.where(f"_key IS NOT NULL AND count > {most_rows}")
         lanes, observed = checkpoint_and_observe(
-            hot.dropDuplicates(["_hot"]).selectExpr(
-                "_hot", f"ceil(count * {_LANES_PER_SHARE} / {most_rows}) AS _lanes"
-            ),
+            hashes.toDF("_key", "_hot")
+            .rollup("_key", "_hot")
+            .count()
+            .where(f"_key IS NOT NULL AND count > {self._task_rows}")
+            .groupBy("_hot")
+            .agg(F.ceil(F.max("count") * _LANES_PER_TASK / self._task_rows).alias("_lanes")),
             n_keys="count(1)",
         )
         return lanes if observed["n_keys"] else None
 
 
-def keep_wanted(bulky: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, at the scan, most rows of `bulky` whose `key` is not in `wanted`, and no other row.
-
-    Like a Bloom filter, it hashes the keys to a fixed number of slots, which bounds the broadcast.
-    """
-    slot = F.expr(f"pmod(xxhash64({key}), {_FILTER_SLOTS})")
-    taken = wanted.select(slot.alias("_slot")).distinct()
-    return bulky.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
-
-
-def measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
-    """Checkpoint rows, observing `n_rows` and whether they are `small` enough to broadcast."""
-    row_bytes = " + ".join(_bytes_of(f"`{f.name}`", f.dataType) for f in rows.schema)
-    return checkpoint_and_observe(
-        rows,
-        n_rows="count(1)",
-        small=f"coalesce(sum({row_bytes}), 0) <= {_setting(rows, BROADCAST_LIMIT)}",
-        **metrics,
-    )
-
-
 def _bytes_of(value: str, kind: DataType) -> str:
     """SQL for about the memory that a value takes in a row."""
     if isinstance(kind, StringType | BinaryType):

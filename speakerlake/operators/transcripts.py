@@ -6,13 +6,17 @@ from pyspark.sql import functions as F
 from speakerlake.functions.documents import transcript_sentences, why_invalid
 from speakerlake.functions.times import is_timed
 from speakerlake.operators.chunks import Chunking
-from speakerlake.operators.joins import keep_wanted
+from speakerlake.operators.joins import Demand
+from speakerlake.sources.files import read_late
 
 SENTENCE_KEY = ["session_id", "sentence_index"]
 
 # A quantile sketch misses the true rank by at most one row in this many.
 QUANTILE_ACCURACY = 2_000
 
+# A session's transcript is about as much work as this many chunks of audio.
+_TRANSCRIPT_COST = 20
+
 
 def read_transcripts(files: DataFrame) -> DataFrame:
     """One row per sentence of every valid transcript file, numbered by its place in the file."""
@@ -28,16 +32,20 @@ def invalid_transcripts(files: DataFrame) -> DataFrame:
 
 def session_sentences(sessions: DataFrame, files: DataFrame) -> DataFrame:
     """Each session's row with each sentence of its transcript."""
-    sentences = read_transcripts(files).withColumnRenamed("path", "transcript_path")
-    return sentences.join(sessions, "transcript_path")
+    demand = _ask_for_transcripts(sessions)
+    sentences = demand.join(files, split=lambda wanted: read_transcripts(read_late(wanted)))
+    return sentences.withColumnRenamed("path", "transcript_path")
 
 
 def attach_transcripts(sessions: DataFrame, files: DataFrame) -> DataFrame:
     """Add each session's transcript as `content`, null if missing, and `sentences`, null if bad."""
-    documents = files.selectExpr("path AS transcript_path", "content")
-    wanted = keep_wanted(documents, sessions, "transcript_path").hint("merge")
-    paired = sessions.join(wanted, "transcript_path", "left")
-    return paired.withColumn("sentences", transcript_sentences())
+
+    def parse(wanted: DataFrame) -> DataFrame:
+        sentences = transcript_sentences().alias("sentences")
+        return read_late(wanted).select("path", "content", sentences)
+
+    paired = _ask_for_transcripts(sessions).left_join(files, split=parse)
+    return paired.withColumnRenamed("path", "transcript_path")
 
 
 def explode_sentences(paired: DataFrame, *keep: str) -> DataFrame:
@@ -86,3 +94,7 @@ def sentence_length_quantiles(sentences: DataFrame, chunking: Chunking = Chunkin
     )
     quantiles = [f"q[{n}] AS p{percent}_ms" for n, percent in enumerate(percents)]
     return summary.selectExpr("* EXCEPT (q)", *quantiles)
+
+
+def _ask_for_transcripts(sessions: DataFrame) -> Demand:
+    return Demand(sessions.withColumnRenamed("transcript_path", "path"), "path", _TRANSCRIPT_COST)

@@ -55,19 +55,24 @@ def annotate_sessions(
     end: Moment | None = None,
     model: str | Scorer | None = None,
     storage_folder: str | None = None,
+    model_cache: str | None = None,
     rules: Rules = Rules(),
 ) -> AnnotationRun:
     """Annotate the sessions of an instance, or of all, that began in `[start, end)`.
 
     `model` is the hash of a stored version or a scorer of your own; by default each instance gets
-    its pinned or latest model. `output` receives the annotated transcripts, the results table and
-    the errors table. A `storage_folder` receives copies of them in a subfolder named for the run.
+    its pinned or latest model. With a `model_cache` folder, a version is fetched only by the first
+    run that needs it.
+
+    `output` receives the annotated transcripts, the results table and the errors table. A
+    `storage_folder` receives copies of them in a subfolder named for the run.
     """
     archive.validate("meeting_sessions", "transcript_files", "audio_files")
     if instance is not None and isinstance(model, str):
         archive.store.resolve(instance + paths.MODEL_PACKAGE_SUFFIX, model)
     sessions = session_meta(filter_sessions(archive.sessions, instance, start, end))
-    return _run(archive, sessions, output, model, storage_folder, rules, start, end)
+    scorer = _scorer(archive, model, model_cache)
+    return _run(archive, sessions, scorer, output, storage_folder, rules, start, end)
 
 
 def annotate_transcripts(
@@ -76,6 +81,7 @@ def annotate_transcripts(
     output: str,
     model: str | Scorer | None = None,
     storage_folder: str | None = None,
+    model_cache: str | None = None,
     rules: Rules = Rules(),
 ) -> AnnotationRun:
     """Like `annotate_sessions`, for rows with an `instance`, `transcript_path` and `audio_path`.
@@ -87,7 +93,9 @@ def annotate_transcripts(
         raise ValueError(f"The pairs lack the columns {sorted(lacking)}.")
     if "session_id" not in pairs.columns:
         pairs = pairs.distinct().withColumn("session_id", F.expr("sha2(to_json(struct(*)), 256)"))
-    return _run(archive, pairs.to(StructType.fromDDL(_PAIRS)), output, model, storage_folder, rules)
+    sessions = pairs.to(StructType.fromDDL(_PAIRS))
+    scorer = _scorer(archive, model, model_cache)
+    return _run(archive, sessions, scorer, output, storage_folder, rules)
 
 
 def annotate_transcript(
@@ -99,13 +107,15 @@ def annotate_transcript(
     destination: str | None = None,
     model: str | Scorer | None = None,
     storage_folder: str | None = None,
+    model_cache: str | None = None,
 ) -> Row:
     """Annotate one transcript. The outcome has its `annotated_transcript_path` or an `error`."""
     pair = archive.spark.sql(
         "SELECT ? AS instance, ? AS transcript_path, ? AS audio_path, string(?) AS destination",
         [instance, transcript_path, audio_path, destination],
     )
-    return annotate_transcripts(archive, pair, output, model, storage_folder).outcomes.first()
+    run = annotate_transcripts(archive, pair, output, model, storage_folder, model_cache)
+    return run.outcomes.first()
 
 
 def annotate_from_votes(
@@ -193,18 +203,23 @@ def write_reports(
     return results.path(batch)
 
 
+def _scorer(archive: Archive, model: str | Scorer | None, model_cache: str | None) -> Scorer:
+    if isinstance(model, str | None):
+        return stored_scorer(archive, model, cache_folder=model_cache)
+    return model
+
+
 def _run(
     archive: Archive,
     sessions: DataFrame,
+    scorer: Scorer,
     output: str,
-    model: str | Scorer | None,
     storage_folder: str | None,
     rules: Rules,
     start: Moment | None = None,
     end: Moment | None = None,
 ) -> AnnotationRun:
     run_folder = paths.run_folder(storage_folder, datetime.now(UTC)) if storage_folder else None
-    scorer = stored_scorer(archive, model) if isinstance(model, str | None) else model
     annotation = find_speakers(archive, sessions, scorer, rules)
     outcomes = write_transcripts(annotation, output, run_folder)
     counts, results_path, *_ = run_together(

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from speakerlake.operators import annotations, clips
 from speakerlake.operators.archives import bad_archives, expand_archives, members_as_files
-from speakerlake.operators.audio import as_wav, slice_audio
-from speakerlake.operators.chunks import Chunking, chunk_segments
+from speakerlake.operators.audio import as_wav, chunk_for_slicing, slice_audio
+from speakerlake.operators.chunks import Chunking
 from speakerlake.operators.examples import SEED, assign_splits, equalize_labels, union_examples
 from speakerlake.operators.joins import splittable
 from speakerlake.operators.sessions import session_meta
@@ -118,10 +118,8 @@ def store_annotation_chunks(
     recording_of = session_meta(archive.sessions).selectExpr(
         "session_id AS conversation_id", "audio_path", "true AS has_session"
     )
-    wanted = (
-        chunk_segments(annotations.usable_segments(files), chunking)
-        .join(splittable(recording_of), "conversation_id", "left")
-    )
+    chunks = chunk_for_slicing(annotations.usable_segments(files), chunking)
+    wanted = chunks.join(splittable(recording_of), "conversation_id", "left")
 
     def cut() -> DataFrame:
         slices = slice_audio(wanted.drop("has_session"), archive.recordings, chunking)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from speakerlake.functions.times import Moment, within
 from speakerlake.session import run_together
 from speakerlake.sources import schemas
+from speakerlake.sources.files import exists, read_folder
 from speakerlake.sources.store import PackageSource, PackageTables
 
 TABLE_SCHEMAS = {
@@ -35,8 +36,9 @@ def _table(name: str) -> property:
 class Archive:
     """A folder with one Parquet table, `{name}.parquet`, for each name in `TABLE_SCHEMAS`.
 
-    Tables are opened when used, so a job needs only those it reads. `with_tables` puts any
-    DataFrame in a table's place, such as a catalog table or the result of `read_folder`.
+    A table of files may instead be a folder `{name}` with the files themselves. Tables are opened
+    when used, so a job needs only those it reads. `with_tables` puts any DataFrame in a table's
+    place, such as a catalog table.
     """
 
     sessions = _table("meeting_sessions")
@@ -56,11 +58,14 @@ class Archive:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._store = store
-        self._given: dict[str, DataFrame] = {}
+        self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
+        if name not in self._opened and self._is_loose(name):
+            as_text = TABLE_SCHEMAS[name] == schemas.TEXT_FILES
+            self._opened[name] = read_folder(self.spark, f"{self.folder}/{name}", as_text)
+        if name in self._opened:
+            return self._opened[name]
         return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
 
     @property
@@ -73,7 +78,7 @@ class Archive:
         if unknown := tables.keys() - TABLE_SCHEMAS.keys():
             raise ValueError(f"An archive has no tables named {sorted(unknown)}.")
         changed = copy.copy(self)
-        changed._given = {**self._given, **tables}
+        changed._opened = {**self._opened, **tables}
         return changed
 
     def before(self, moment: Moment, *names: str) -> Self:
@@ -90,9 +95,8 @@ class Archive:
         run_together(self.spark, *(partial(self._validate, name) for name in names))
 
     def _validate(self, name: str) -> None:
-        rows = self._given.get(name)
-        if rows is None:
-            rows = self.spark.read.parquet(self._path(name))
+        is_parquet = name not in self._opened and not self._is_loose(name)
+        rows = self.spark.read.parquet(self._path(name)) if is_parquet else self.table(name)
         found = {field.name: type(field.dataType) for field in rows.schema}
         wrong = [
             f"{field.name} {field.dataType.simpleString()}"
@@ -102,5 +106,9 @@ class Archive:
         if wrong:
             raise ValueError(f"Table {name} lacks the columns: {', '.join(wrong)}.")
 
+    def _is_loose(self, name: str) -> bool:
+        holds_files = TABLE_SCHEMAS[name] in (schemas.TEXT_FILES, schemas.BINARY_FILES)
+        return holds_files and exists(self.spark, f"{self.folder}/{name}")
+
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -10,12 +10,13 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from functools import reduce
+from functools import cache, reduce
 from urllib.parse import quote
 
 import pyarrow as pa
+from py4j.java_gateway import JavaObject
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
@@ -34,26 +35,39 @@ _LONGEST_NAME_BYTES = 255
 def read_folder(spark: SparkSession, folder: str, as_text: bool = False) -> DataFrame:
     """Every file below `folder` as a row `(path, modified_at, content)`, with a relative path.
 
-    A file is opened only if its row passes the filters and its content is used.
+    A file is opened only if its row passes the filters and its content is used. The further column
+    `folder` lets an operator put off opening files until it knows which of them it needs.
     """
     root = qualified(spark, folder)
     listing, total_bytes = _list_files(spark, root)
-
-    def load(paths: pa.Array) -> pa.Array:
-        return pa.array(map(Folder(root).read, paths.to_pylist()), pa.binary())
-
-    content = F.arrow_udf(load, BinaryType())("path").cast("string" if as_text else "binary")
     n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_READ_TASK)
     return listing.repartition(n_tasks, "path").select(
-        "path", F.timestamp_micros("modified_us").alias("modified_at"), content.alias("content")
+        "path",
+        F.timestamp_micros("modified_us").alias("modified_at"),
+        _content(F.lit(root)).cast("string" if as_text else "binary").alias("content"),
+        F.lit(root).alias("folder"),
     )
 
 
+def is_loose(files: DataFrame) -> bool:
+    """Whether a table of files came from `read_folder`."""
+    return "folder" in files.columns
+
+
+def read_late(files: DataFrame) -> DataFrame:
+    """Open loose files only now, after the joins that picked them. Spark would open them before."""
+    if not is_loose(files):
+        return files
+    content = _content(F.col("folder")).cast(files.schema["content"].dataType)
+    return files.withColumn("content", content)
+
+
 def write_files(rows: DataFrame, folder_by_column: Mapping[str, str]) -> DataFrame:
     """Write each row's `content` now, and return the rows without it.
 
     `folder_by_column` names the columns that hold paths and the folder that each is relative to.
-    A null path writes nothing. A retried task writes the same files again, which is harmless.
+    A null path writes nothing, and of rows with the same path any one wins. A retried task writes
+    the same files again, which is harmless.
     """
     roots = {name: qualified(rows.sparkSession, f) for name, f in folder_by_column.items()}
 
@@ -61,9 +75,10 @@ def write_files(rows: DataFrame, folder_by_column: Mapping[str, str]) -> DataFra
         folders = {name: Folder(root) for name, root in roots.items()}
         for batch in batches:
             for name, folder in folders.items():
-                for path, content in zip(batch[name].to_pylist(), batch["content"]):
-                    if path is not None:
-                        folder.write(path, content.as_buffer())
+                one_per_path = dict(zip(batch[name].to_pylist(), batch["content"]))
+                one_per_path.pop(None, None)
+                for path, content in one_per_path.items():
+                    folder.write(path, content.as_buffer())
             yield batch.drop_columns(["content"])
 
     return checkpoint(rows.mapInArrow(store, rows.drop("content").schema))
@@ -71,8 +86,19 @@ def write_files(rows: DataFrame, folder_by_column: Mapping[str, str]) -> DataFra
 
 def qualified(spark: SparkSession, folder: str) -> str:
     """`folder` as a full URI, resolved the way Spark's own readers and writers resolve it."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    system, path = hadoop_path(spark, folder)
+    return system.makeQualified(path).toString()
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    system, path = hadoop_path(spark, location)
+    return system.exists(path)
+
+
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for a location. PySpark has no API of its own for them."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 class Folder:
@@ -94,8 +120,11 @@ class Folder:
     def has(self, path: str) -> bool:
         return self._system.get_file_info(self._prefix + path).is_file
 
+    def open(self, path: str) -> pa.NativeFile:
+        return self._system.open_input_file(self._prefix + path)
+
     def read(self, path: str) -> bytes:
-        with self._system.open_input_file(self._prefix + path) as file:
+        with self.open(path) as file:
             return file.read()
 
     def write(self, path: str, content: bytes | pa.Buffer) -> None:
@@ -128,6 +157,15 @@ def confined(path: str) -> str:
     return "/".join(safe(name) for name in path.split("/") if name)
 
 
+def _content(folder: Column) -> Column:
+    def load(uris: pa.Array, paths: pa.Array) -> pa.Array:
+        folder_at = cache(Folder)
+        pairs = zip(uris.to_pylist(), paths.to_pylist())
+        return pa.array((folder_at(uri).read(path) for uri, path in pairs), pa.binary())
+
+    return F.arrow_udf(load, BinaryType())(folder, "path")
+
+
 def _list_files(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
     """Walk a tree level by level, each level's folders in parallel; also add up the sizes."""
     schema = to_arrow_schema(StructType.fromDDL(_LISTING))

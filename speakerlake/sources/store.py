@@ -108,9 +108,7 @@ class PackageStore(PackageSource):
         contents = self.contents.read(wanted.observed["batches"]).selectExpr(
             "sha256", "batch AS content_batch", "content"
         )
-        lost = wanted.rows.join(contents.drop("content"), ["sha256", "content_batch"], "left_anti")
-        found = wanted.join(contents, also_on=["content_batch"])
-        return found.unionByName(lost, allowMissingColumns=True).drop("content_batch")
+        return wanted.left_join(contents, also_on=["content_batch"]).drop("content_batch")
 
     def publish(self, files: DataFrame, pushes: DataFrame) -> DataFrame:
         """Add one version to each package of `pushes`, and return the new history rows.

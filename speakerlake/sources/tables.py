@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from speakerlake.sources.files import hadoop_path
+
 # Number of the write, whether it adds to or replaces the table, its tag, and a random attempt id.
 _BATCH_FOLDER = re.compile(r"batch=(\d{9}-(?:add|all)-[0-9a-f]*-[0-9a-f]+)")
 
@@ -106,10 +108,8 @@ class BatchTable:
         return batch
 
     def _complete(self) -> list[str]:
-        pattern = f"{_not_a_glob(self.folder)}/batch=*/_SUCCESS"
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = markers.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(markers)
-        names = (status.getPath().getParent().getName() for status in found or ())
+        system, markers = hadoop_path(self.spark, f"{_not_a_glob(self.folder)}/batch=*/_SUCCESS")
+        names = (found.getPath().getParent().getName() for found in system.globStatus(markers) or ())
         return sorted(match[1] for match in map(_BATCH_FOLDER.fullmatch, names) if match)
 
 

@@ -15,11 +15,12 @@ from speakerlake.plans.models import stored_scorer
 from speakerlake.operators.sessions import session_meta
 from speakerlake.operators.votes import vote_speakers
 from speakerlake.queries import annotation, packages, streams
+from speakerlake.sources.archive import Archive
 from speakerlake.sources.reports import errors_table, results_table
 from speakerlake.sources.store import UnknownVersionError
 from tests import by_hand
 from tests.compare import assert_same, rows_of
-from tests.odd_archive import EARLY, LATE, NEW_YEAR, TALK, version
+from tests.odd_archive import EARLY, LATE, NEW_YEAR, SOUND, TALK, version
 
 
 @pytest.fixture(scope="module")
@@ -178,6 +179,16 @@ def test_one_pair_with_a_destination_and_a_model_hash(odd, tmp_path):
     assert json.loads((tmp_path / "mine.json").read_text())["sentences"][0]["speaker_name"] == "bo b"
 
 
+def test_an_archive_may_keep_its_media_as_loose_files(odd, scorer, tmp_path):
+    for path, content in {"transcript_files/x/.t": TALK.encode(), "audio_files/_a": SOUND}.items():
+        (tmp_path / path).parent.mkdir(parents=True)
+        (tmp_path / path).write_bytes(content)
+    loose, output = Archive(odd.spark, str(tmp_path)), f"{tmp_path}/out"
+    outcome = annotate.annotate_transcript(loose, "city_a", "x/.t", "_a", output, model=scorer)
+    written = json.loads(Path(output, outcome.annotated_transcript_path).read_text())
+    assert written["sentences"][0]["speaker_name"] == "ada"
+
+
 @pytest.mark.parametrize(("instance", "name"), [(None, "unlisted"), ("city_a", "b1")])
 def test_a_hash_that_was_not_pushed_is_refused(odd, tmp_path, instance, name):
     with pytest.raises(UnknownVersionError):

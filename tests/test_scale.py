@@ -9,13 +9,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from speakerlake.operators import joins
-from speakerlake.operators.audio import slice_audio
+from speakerlake.operators.audio import chunk_for_slicing, slice_audio
 from speakerlake.operators.clustering import cluster_vectors
 from speakerlake.operators.graphs import connected_components, page_rank
 from speakerlake.operators.neighbors import nearest_neighbors
 from speakerlake.operators.ranking import with_position
+from speakerlake.operators.transcripts import attach_transcripts, session_sentences
 from speakerlake.queries import annotation, debate, media, packages, preparation, scores, training
+from speakerlake.sources.files import read_folder, write_files
 from tests.compare import assert_same, plan_of, rows_of
+from tests.made_up import transcript
 
 NO_BROADCASTS = {joins.BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -64,6 +67,46 @@ def test_recordings_stay_put_for_few_chunks_and_are_never_broadcast(odd, configu
     assert not re.search("content|BroadcastExchange.*pcm", exchanged())
 
 
+@pytest.fixture
+def many_chunks(odd):
+    spans = odd.recordings.selectExpr("path audio_path", "explode(array(0L, 777L)) start_ms")
+    return chunk_for_slicing(spans.withColumn("end_ms", F.lit(90_000).cast("bigint")))
+
+
+def assert_sliced_in_place(chunks, recordings, table):
+    slices = slice_audio(chunks, recordings)
+    assert not re.search(r"Exchange\nInput.*(pcm|content)", plan_of(slices, "formatted"))
+    assert_same(slices, slice_audio(chunks, table))
+
+
+def test_loose_recordings_are_never_shuffled(odd, many_chunks, configure, tmp_path):
+    write_files(odd.recordings, {"path": str(tmp_path)})
+    configure(NO_BROADCASTS)
+    assert_sliced_in_place(many_chunks, read_folder(odd.spark, str(tmp_path)), odd.recordings)
+
+
+def test_recordings_bucketed_by_path_are_never_shuffled(odd, many_chunks, configure, tmp_path):
+    odd.recordings.write.bucketBy(8, "path").saveAsTable("bucketed", path=str(tmp_path / "table"))
+    configure({**NO_BROADCASTS, "spark.sql.requireAllClusterKeysForCoPartition": "false"})
+    configure({"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"})
+    assert_sliced_in_place(many_chunks, odd.spark.table("bucketed"), odd.recordings)
+
+
+def test_only_the_wanted_loose_transcripts_are_opened(spark, tmp_path):
+    for name in ("wanted", "other"):
+        (tmp_path / name).write_text(transcript((0, 1)))
+    files = read_folder(spark, str(tmp_path), as_text=True)
+    (tmp_path / "other").unlink()
+    sessions = spark.sql("SELECT 's' session_id, 'wanted' transcript_path")
+    assert len(attach_transcripts(sessions, files).collect()[0].sentences) == 1
+    assert len(session_sentences(sessions, files).collect()) == 1
+
+
+def test_an_absurd_end_time_stops_no_job(odd):
+    endless = odd.spark.sql("SELECT 'a/debate.wav' audio_path, 0L start_ms, bigint(1e15) end_ms")
+    assert slice_audio(chunk_for_slicing(endless), odd.recordings).count() == 8
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -73,6 +116,7 @@ def test_recordings_stay_put_for_few_chunks_and_are_never_broadcast(odd, configu
         packages.snapshot_training_data,
         packages.diff_versions,
         training.confusion_matrix,
+        debate.interruptions,
     ],
     ids=lambda query: query.__name__,
 )

@@ -80,7 +80,7 @@ def test_folders_of_files_read_like_the_tables(odd, tmp_path):
     tables = {"clips": odd.clips, "audio": odd.recordings, "notes": odd.annotations}
     for name, files in tables.items():
         write_files(files.selectExpr("path", "binary(content) content"), {"path": f"{folder}/{name}"})
-    clips = read_folder(odd.spark, f"{folder}/clips")
+    clips = read_folder(odd.spark, f"{folder}/clips").drop("folder")
     assert clips.dtypes == odd.clips.dtypes
     assert_same(clips.drop("modified_at"), odd.clips.drop("modified_at"))
     audio = read_folder(odd.spark, f"file://{folder}/audio/")
