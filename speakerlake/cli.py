@@ -39,7 +39,7 @@ _OPTIONS = {
     "conversations": {"help": "take clips of these conversations only", "nargs": "+"},
     "data-package": {"help": "take the clips from this package instead of the working folder"},
     "data-hash": {"help": "version of --data-package instead of its latest"},
-    "equalize": {"help": "give all labels of a split equally many examples", "action": "store_true"},
+    "equalize": {"help": "give the labels of a split equal counts", "action": "store_true"},
     "dataset": {"help": "folder of a prepared dataset"},
     "model-name": {"help": "name of the model's folder in a version", "default": MODEL_FOLDER},
     "n": {"help": "how many to list; 0 lists all", "type": int, "default": 10},
@@ -182,7 +182,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _archive(spark: SparkSession, args: argparse.Namespace) -> Archive:
     """The archive, with the given store in place of its package tables."""
-    return Archive(spark, args.archive or "", PackageStore(spark, args.store) if args.store else None)
+    store = PackageStore(spark, args.store) if args.store else None
+    return Archive(spark, args.archive or "", store)
 
 
 def _data_version(archive: Archive, args: argparse.Namespace) -> prepare.DataVersion | None:

@@ -12,7 +12,6 @@ import pyarrow.compute as pc
 from speakerlake.functions.wav import SAMPLE_BYTES
 
 WINDOWS_PER_SECOND = 10
-WINDOW_MS = 1000 // WINDOWS_PER_SECOND
 N_BANDS = 12
 N_FEATURES = 2 * N_BANDS
 

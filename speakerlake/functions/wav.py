@@ -97,7 +97,8 @@ def _header() -> str:
         'bits', {_read_uint("found.fmt + 14", 2)},
         'data_bytes', {_read_uint("found.data - 4", 4)})"""
     # Most files have a 16-byte format block and then their samples, which spares the search.
-    is_plain = f"substring(wav, 13, 8) = {_tag('fmt ')} || X'10000000' AND {_has_tag('36', 'data')}"
+    is_plain = f"""length(wav) >= {PLAIN_HEADER_BYTES}
+        AND substring(wav, 13, 8) = {_tag("fmt ")} || X'10000000' AND {_has_tag("36", "data")}"""
     return let(
         """named_struct(
             'problem', fault,

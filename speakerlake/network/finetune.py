@@ -30,7 +30,7 @@ from speakerlake.sources.store import PackageStore
 
 @dataclass(frozen=True)
 class Schedule:
-    """The size of the new hidden layer, and how long to train, with a checkpoint after each stage."""
+    """The size of the new hidden layer, and how long to train. Each stage ends in a checkpoint."""
 
     hidden_units: int = 48
     n_stages: int = 2
@@ -53,10 +53,9 @@ def finetune_network(
     """
     spark, started_at = examples.sparkSession, this_second()
     usable = decode_examples(examples.select("label", "split", "audio")).where("problem IS NULL")
-    embedded, observed = checkpoint_and_observe(
-        embed(usable.where("split = 'train'"), pretrained_folder), n_train="count(1)"
-    )
-    if not observed["n_train"]:
+    embedded = embed(usable.where("split = 'train'"), pretrained_folder)
+    embedded, observed = checkpoint_and_observe(embedded, n="count(1)")
+    if not observed["n"]:
         raise EmptySplitError("The dataset has no usable example in: train.")
 
     pretrained, work = (Folder(qualified(spark, f)) for f in (pretrained_folder, work_folder))
@@ -64,7 +63,7 @@ def finetune_network(
     work.write(ENCODER_FILE, pretrained.read(ENCODER_FILE))
     work.write(NETWORK_FILE, json.dumps(network).encode())
 
-    run = {"package": F.lit(package), "started_at": started_at, "n_train": F.lit(observed["n_train"])}
+    run = {"package": F.lit(package), "started_at": started_at, "n_train": F.lit(observed["n"])}
     files = read_folder(spark, work_folder).withColumnRenamed("path", "relative_path")
     files = checkpoint(files.withColumn("package", F.lit(package)))
     publish_unevaluated(store, files, spark.range(1).withColumns(run), model_name)

@@ -58,7 +58,8 @@ class NetworkScorer:
 
     def score(self, slices: DataFrame) -> DataFrame:
         scored = encode_audio(slices, partial(_load, self._uri, classify=True))
-        return scored.withColumns({"labels": F.lit(self._labels), "probabilities": F.col("features")})
+        labels = F.lit(self._labels)
+        return scored.withColumns({"labels": labels, "probabilities": F.col("features")})
 
 
 def embed(slices: DataFrame, folder: str) -> DataFrame:
@@ -112,7 +113,8 @@ def _open_session(encoder: bytes):
     providers = ["CPUExecutionProvider"]
     if "CUDAExecutionProvider" in onnxruntime.get_available_providers():
         gpu = task.resources().get("gpu")
-        providers.insert(0, ("CUDAExecutionProvider", {"device_id": gpu.addresses[0] if gpu else 0}))
+        device = {"device_id": gpu.addresses[0] if gpu else 0}
+        providers.insert(0, ("CUDAExecutionProvider", device))
     return onnxruntime.InferenceSession(encoder, options, providers)
 
 

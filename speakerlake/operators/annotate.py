@@ -64,7 +64,7 @@ class Annotation:
         return checked.select("*", error_code()).drop("has_audio", *flags)
 
     def sentences(self, *keep: str) -> DataFrame:
-        """The sentences of the sessions without an error, with votes and session columns to `keep`."""
+        """The sentences and votes of the sessions without an error, with columns to `keep`."""
         readable = self.votes.where(f"sentence_index = {_PROBE}").select("session_id")
         annotated = self.paired.where("model_hash IS NOT NULL").join(readable, "session_id")
         named = attach_speakers(explode_sentences(annotated, *keep), self.votes)
@@ -72,7 +72,7 @@ class Annotation:
 
 
 def attach_media(sessions: DataFrame, transcripts: DataFrame, recordings: DataFrame) -> DataFrame:
-    """Add each session's transcript, and of its recording just `has_audio` and `audio_arrived_at`."""
+    """Add each session's transcript, and of its recording `has_audio` and `audio_arrived_at`."""
     listing = recordings.selectExpr(
         "path AS audio_path", "true AS has_audio", "modified_at AS audio_arrived_at"
     )

@@ -63,8 +63,10 @@ def pair_annotations(
     )
     audio = recordings.selectExpr("path AS audio_path", "true AS has_audio")
     texts = transcripts.selectExpr("path AS transcript_path", "true AS has_transcript")
-    status = """CASE WHEN has_session IS NULL THEN 'no_session' WHEN has_audio IS NULL THEN 'no_audio'
-                     WHEN has_transcript IS NULL THEN 'no_transcript' ELSE 'paired' END AS status"""
+    status = """CASE WHEN has_session IS NULL THEN 'no_session'
+                     WHEN has_audio IS NULL THEN 'no_audio'
+                     WHEN has_transcript IS NULL THEN 'no_transcript'
+                     ELSE 'paired' END AS status"""
     return (
         annotations.join(splittable(media), "conversation_id", "left")
         .join(audio, "audio_path", "left")

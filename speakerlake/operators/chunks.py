@@ -21,9 +21,10 @@ class Chunking:
 
 
 def chunk_segments(segments: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """One row per chunk of each timed row, with a `chunk_index` and its own `start_ms`, `end_ms`."""
+    """One row per chunk of each timed row, with its `chunk_index`, `start_ms` and `end_ms`."""
     last_start = f"try_subtract(end_ms, {chunking.min_ms})"
-    starts = f"if({last_start} >= start_ms, sequence(start_ms, {last_start}, {chunking.max_ms}), NULL)"
+    starts = f"""CASE WHEN {last_start} >= start_ms
+        THEN sequence(start_ms, {last_start}, {chunking.max_ms}) END"""
     span = {
         "start_ms": F.col("chunk_start"),
         "end_ms": F.expr(f"chunk_start + least({chunking.max_ms}, end_ms - chunk_start)"),

@@ -34,7 +34,7 @@ def cluster_vectors(
     """Replace `vector` by `cluster_no` and the `distance` to the mean of that cluster.
 
     Lloyd's iteration runs on all rows until, in every group, at most the share `tolerance` of them
-    is nearer to another cluster's mean. A group with `k` or more distinct vectors uses `k` clusters.
+    is nearer to another cluster's mean. A group uses `k` clusters if it has `k` distinct vectors.
     """
     rows, observed = checkpoint_and_observe(rows, size="coalesce(max(size(vector)), 1)")
     centers = broadcast_if_small(_seed_centers(rows, group, key, k, seed))

@@ -91,7 +91,8 @@ def speaking_by_demographic(spoken: DataFrame, roster: DataFrame) -> DataFrame:
     # A sentence counts for its speaker and, if it interrupts, for the one who was cut short.
     sides = """stack(2,
         speaker_name, end_ms - start_ms, int(overlap_ms IS NOT NULL), 0,
-        from_speaker, 0L, 0, int(overlap_ms IS NOT NULL)) AS (label, spoken_ms, n_made, n_suffered)"""
+        from_speaker, 0L, 0, int(overlap_ms IS NOT NULL)
+    ) AS (label, spoken_ms, n_made, n_suffered)"""
     sums = [F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in ("spoken_ms", "n_made", "n_suffered")]
     per_name = _with_handovers(spoken).selectExpr("instance", sides).groupBy("instance", "label")
     return (
@@ -117,7 +118,8 @@ def out_of_term_speakers(spoken: DataFrame, roster: DataFrame) -> DataFrame:
     members = roster.withColumnRenamed("label", "speaker_name")
     return (
         spoken.where("speaker_name IS NOT NULL")
-        .groupBy("session_id", "speaker_name", "instance", utc_date("session_datetime").alias("day"))
+        .withColumn("day", utc_date("session_datetime"))
+        .groupBy("session_id", "speaker_name", "instance", "day")
         .agg(F.count("*").alias("n_sentences"), F.expr("count_if(source = 'vote') AS n_voted"))
         .join(members, ["instance", "speaker_name"], "left")
         .selectExpr("session_id", "speaker_name", reason, "n_sentences", "n_voted")
@@ -146,7 +148,7 @@ def _in_order() -> WindowSpec:
 
 
 def _with_handovers(spoken: DataFrame) -> DataFrame:
-    """The timed sentences, with `from_speaker` on a handover and `overlap_ms` on an interruption."""
+    """The timed sentences, with `from_speaker` on a handover and `overlap_ms` if it cuts in."""
     before = F.lag(F.struct("speaker_name", "start_ms", "end_ms")).over(_in_order())
     hands_over = "before.speaker_name != speaker_name"
     cuts_in = f"{hands_over} AND before.start_ms <= start_ms AND start_ms < before.end_ms"

@@ -22,7 +22,7 @@ _HAS_WINDOW = f"({_WINDOW_BYTES} > 0 AND length(pcm) >= {_WINDOW_BYTES})"
 
 
 def decode_examples(examples: DataFrame) -> DataFrame:
-    """Turn `audio` into `pcm`, `sample_rate` and `channels`; `problem` marks an unusable example."""
+    """Turn `audio` into `pcm`, `sample_rate` and `channels`; `problem` marks an unusable row."""
     decoded = examples.drop(*_AUDIO_COLUMNS).select("*", wav.decode("audio")).drop("audio")
     problem = F.expr(f"coalesce(problem, if({_HAS_WINDOW}, NULL, 'too_short'))")
     return decoded.withColumn("problem", problem)
@@ -41,7 +41,7 @@ def with_band_features(slices: DataFrame) -> DataFrame:
 
 
 def encode_audio(slices: DataFrame, load: Callable[[], Encoder]) -> DataFrame:
-    """Turn cut audio into `features`, null without samples, with an encoder loaded once per task."""
+    """Turn cut audio into `features`, null without samples. Each task loads its encoder once."""
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = load()

@@ -89,7 +89,8 @@ def _rank_by_joins(moves: DataFrame, steps: int) -> DataFrame:
     nodes = moves.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
     visits = start = scratch_table(nodes.withColumn("visits", F.lit(1.0)))
     for step in range(steps):
-        inflow = moves.join(splittable(visits.toDF("graph", "source", "visits")), ["graph", "source"])
+        at_source = splittable(visits.withColumnRenamed("node", "source"))
+        inflow = moves.join(at_source, ["graph", "source"])
         arrivals = start.union(inflow.selectExpr("graph", "target", "visits * chance"))
         visits = arrivals.groupBy("graph", "node").agg(F.sum("visits").alias("visits"))
         if (steps - step) % 4 == 1:

@@ -55,7 +55,7 @@ def select_prefix(files: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_training_artifacts(files: DataFrame) -> DataFrame:
-    """Leave out the top-level folders `runs/` and `checkpoint-*/`, judged by `relative_path`."""
+    """Leave out the top-level folders `runs/` and `checkpoint-*/`, going by `relative_path`."""
     return files.where(~F.col("relative_path").rlike(r"\A(?:runs|checkpoint-[^/]*)/"))
 
 

@@ -29,8 +29,9 @@ def evaluate(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.expr(f"sum(-ln(greatest(true_label_probability, {LEAST_PROBABILITY}))) AS loss"),
     )
     # Each pair counts once for its true label and once for the label that was predicted.
-    sides = """stack(2, label, n, if(label = prediction, n, 0L), loss, 0L, prediction, 0L, 0L, 0D, n)
-        AS (name, n_true, n_right, loss, n_predicted)"""
+    sides = """stack(2,
+        label, n, if(label = prediction, n, 0L), loss, 0L,
+        prediction, 0L, 0L, 0D, n) AS (name, n_true, n_right, loss, n_predicted)"""
     per_label = (
         pairs.selectExpr(*by, sides)
         .groupBy(*by, "name")

@@ -19,7 +19,8 @@ def first_rows(
     """
     limit = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
     if n <= limit:
-        rows = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+        in_order = Window.partitionBy(*group).orderBy(*order)
+        rows = rows.withColumn(name, F.row_number().over(in_order))
     else:
         rows = with_position(rows, group, order, name)
     return rows.where(F.col(name) <= n)

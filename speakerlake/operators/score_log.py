@@ -40,7 +40,7 @@ def unscored_chunks(
     )
 
 
-def judged_votes(log: DataFrame, labeled: DataFrame) -> DataFrame:
+def labeled_votes(log: DataFrame, labeled: DataFrame) -> DataFrame:
     """The votes on hand-labeled sentences, with the `label` and its `true_label_probability`."""
     truth = broadcast_if_small(labeled.selectExpr(*SENTENCE_KEY, "label AS true_label"))
     return elect(
@@ -50,14 +50,14 @@ def judged_votes(log: DataFrame, labeled: DataFrame) -> DataFrame:
     )
 
 
-def evaluate_scorers(judged: DataFrame) -> DataFrame:
-    """Each scorer's metrics on judged votes, taking its best label whatever the confidence."""
-    metrics = evaluate(judged.withColumnRenamed("best_label", "prediction"), ["scorer"])
+def evaluate_scorers(votes: DataFrame) -> DataFrame:
+    """Each scorer's metrics on labeled votes, taking its best label whatever the confidence."""
+    metrics = evaluate(votes.withColumnRenamed("best_label", "prediction"), ["scorer"])
     return metrics.withColumnRenamed("n_examples", "n_sentences")
 
 
-def sweep_thresholds(judged: DataFrame, percents: Sequence[int] = range(50, 100, 5)) -> DataFrame:
-    """Per scorer and threshold, how many judged votes would be named and how many of them rightly."""
+def sweep_thresholds(votes: DataFrame, percents: Sequence[int] = range(50, 100, 5)) -> DataFrame:
+    """Per scorer and threshold, how many labeled votes would be named, and how many rightly."""
     entries = ", ".join(
         f"""struct({percent:d} AS threshold_pct, count(*) AS n_sentences,
             count_if(confidence >= {percent / 100}D) AS n_named,
@@ -65,7 +65,7 @@ def sweep_thresholds(judged: DataFrame, percents: Sequence[int] = range(50, 100,
         for percent in percents
     )
     return (
-        judged.groupBy("scorer")
+        votes.groupBy("scorer")
         .agg(F.expr(f"array({entries}) AS by_threshold"))
         .selectExpr("scorer", "inline(by_threshold)")
         .selectExpr(

@@ -1,4 +1,4 @@
-"""The feed of recorded sessions: selecting them, and relating them to their files and each other."""
+"""The feed of recorded sessions: selecting them, and relating them to files and to each other."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -47,7 +47,8 @@ def training_runs(versions: DataFrame) -> DataFrame:
     """
     pushes = versions.where(is_model_package()).withColumns(training_message_fields())
     initial = "min(struct(created_at, top_hash)) FILTER (WHERE NOT evaluated) AS initial"
-    final = f"min(struct(created_at, top_hash, {', '.join(METRICS)})) FILTER (WHERE evaluated) final"
+    figures = ", ".join(METRICS)
+    final = f"min(struct(created_at, top_hash, {figures})) FILTER (WHERE evaluated) AS final"
     return (
         pushes.where("started_at IS NOT NULL")
         .groupBy("package", "started_at")
@@ -66,7 +67,8 @@ def training_runs(versions: DataFrame) -> DataFrame:
 def last_stopped_runs(runs: DataFrame) -> DataFrame:
     """`(package, started_at, initial_hash)` of each package's latest run without an evaluation."""
     latest = F.expr("max(struct(started_at, initial_hash)) AS run")
-    return runs.where("status = 'stopped'").groupBy("package").agg(latest).select("package", "run.*")
+    stopped = runs.where("status = 'stopped'")
+    return stopped.groupBy("package").agg(latest).select("package", "run.*")
 
 
 def best_models(runs: DataFrame, model_pins: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def label_means(log: DataFrame) -> DataFrame:
 
 
 def elect(means: DataFrame, *extra: Column) -> DataFrame:
-    """Per scorer and sentence, the `best_label` and its mean as `confidence`, and `extra` aggregates.
+    """Per scorer and sentence: the `best_label`, its mean as `confidence`, and `extra` aggregates.
 
     A tie goes to the smallest label.
     """

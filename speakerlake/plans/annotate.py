@@ -154,7 +154,8 @@ def write_transcripts(
     """
     sessions = annotation.sessions
     defaults = {"destination": F.lit(None).cast("string"), "written_before": F.lit(False)}
-    sessions = sessions.withColumns({k: v for k, v in defaults.items() if k not in sessions.columns})
+    for name in defaults.keys() - set(sessions.columns):
+        sessions = sessions.withColumn(name, defaults[name])
 
     file_name = paths.session_file_name("session_id")
     n_kept = "size(filter(sentences, s -> s.speaker_name IS NOT NULL))"

@@ -47,10 +47,8 @@ def reannotate(archive: Archive, folder: str, scorer: Scorer) -> DataFrame:
     used = before.selectExpr("session_id", "model_hash AS used_hash").distinct()
     sessions = session_meta(archive.sessions)
     candidates = scorer.with_model_hash(sessions.withColumn("package", model_package()))
-    stale, observed = checkpoint_and_observe(
-        candidates.join(used, "session_id").where("model_hash != used_hash").select(sessions.columns),
-        n="count(1)",
-    )
+    outdated = candidates.join(used, "session_id").where("model_hash != used_hash")
+    stale, observed = checkpoint_and_observe(outdated.select(sessions.columns), n="count(1)")
     merged = [table.append(_sentences(archive, stale, scorer))] if observed["n"] else []
     old = before.selectExpr(*SENTENCE_KEY, "speaker_name AS old_speaker")
     new = table.read(merged).selectExpr(

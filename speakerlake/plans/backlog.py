@@ -58,7 +58,7 @@ def annotate_resumably(
         table.append(outcomes.withColumn("run_no", run_no))
     if stop_after is None or stop_after >= len(waves):
         _refresh_reports(table, output)
-    return table.latest("session_id")
+    return read_outcomes(archive.spark, output)
 
 
 def annotate_incrementally(
@@ -86,7 +86,7 @@ def annotate_incrementally(
         outcomes = write_transcripts(annotation, output, None, "first_error")
         table.append(outcomes.withColumn("run_no", F.lit(run_no)))
     _refresh_reports(table, output)
-    return table.latest("session_id")
+    return read_outcomes(archive.spark, output)
 
 
 def unfinished(sessions: DataFrame, stored: DataFrame) -> DataFrame:

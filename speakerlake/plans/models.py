@@ -106,4 +106,5 @@ def pull_instance_models(
         version=without_folder.selectExpr("package || '@' || top_hash path", "'no_model' reason"),
         file=damaged_files(delivered),
     )
-    return delivered.where("intact").select("instance", "relative_path", "top_hash", "size", "sha256")
+    intact = delivered.where("intact")
+    return intact.select("instance", "relative_path", "top_hash", "size", "sha256")

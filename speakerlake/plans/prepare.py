@@ -130,7 +130,8 @@ def store_annotation_chunks(
 
     def report() -> None:
         unusable = annotations.unusable_segments(files, chunking.min_ms)
-        quarantine(output, "annotations", file=annotations.invalid_annotations(files), segment=unusable)
+        invalid = annotations.invalid_annotations(files)
+        quarantine(output, "annotations", file=invalid, segment=unusable)
 
     return run_together(archive.spark, cut, report)[0]
 
@@ -157,7 +158,7 @@ def store_clip_chunks(
 
 def as_chunks(slices: DataFrame, origin: str) -> DataFrame:
     """Cut audio in the shape in which it is stored. A clip counts as its own segment 0."""
-    chunks = as_wav(slices).withColumnRenamed("path", "source_path").withColumn("origin", F.lit(origin))
+    chunks = as_wav(slices).withColumns({"origin": F.lit(origin), "source_path": F.col("path")})
     if "segment_index" not in chunks.columns:
         chunks = chunks.withColumn("segment_index", F.lit(0))
     return chunks.select(StructType.fromDDL(schemas.CHUNKS).names)
@@ -172,11 +173,14 @@ def _uncut(wanted: DataFrame, stored: DataFrame, recordings: DataFrame) -> DataF
     key = ["path", "segment_index", "chunk_index"]
     cut = stored.withColumnRenamed("source_path", "path")
     fruitful = cut.selectExpr("conversation_id", "true AS gave_chunks").distinct()
-    reason = """CASE WHEN has_session IS NULL THEN 'no_session' WHEN has_audio IS NULL THEN 'no_audio'
-                     WHEN gave_chunks THEN 'past_end_of_audio' ELSE 'unusable_audio' END AS reason"""
+    listing = recordings.selectExpr("path AS audio_path", "true AS has_audio")
+    reason = """CASE WHEN has_session IS NULL THEN 'no_session'
+                     WHEN has_audio IS NULL THEN 'no_audio'
+                     WHEN gave_chunks THEN 'past_end_of_audio'
+                     ELSE 'unusable_audio' END AS reason"""
     return (
         wanted.join(cut, key, "left_anti")
-        .join(recordings.selectExpr("path AS audio_path", "true AS has_audio"), "audio_path", "left")
+        .join(listing, "audio_path", "left")
         .join(splittable(fruitful), "conversation_id", "left")
         .selectExpr(*key, reason)
     )

@@ -77,7 +77,8 @@ def capture_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that cannot be annotated and why, also written as an errors table."""
     checked = _checked_sessions(Archive(spark, data_dir))
     failed = checkpoint(checked.dropna(subset="error").select("session_id", "transcript", "error"))
-    errors_table(spark, new_folder(spark, "capture_errors")).replace(outcomes.failed_outcomes(failed))
+    table = errors_table(spark, new_folder(spark, "capture_errors"))
+    table.replace(outcomes.failed_outcomes(failed))
     return failed
 
 

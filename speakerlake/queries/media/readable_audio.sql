@@ -14,7 +14,8 @@ blocks(kind, path, tag, body_at, size) AS (
     SELECT kind, path, head[1:4], head_at + 8,
         ('0x' || hex(head[8:8] || head[7:7] || head[6:6] || head[5:5]))::BIGINT
     FROM (
-        SELECT kind, path, body_at + size + size % 2 AS head_at, content[head_at:head_at + 7] AS head
+        SELECT
+            kind, path, body_at + size + size % 2 AS head_at, content[head_at:head_at + 7] AS head
         FROM blocks JOIN files USING (kind, path)
         WHERE tag <> 'data'
     )
@@ -34,4 +35,5 @@ SELECT
     n_frames * 1000 // sample_rate AS duration_ms,
     d.body AS pcm
 FROM bodies f JOIN bodies d USING (kind, path)
-WHERE f.tag = 'fmt ' AND d.tag = 'data' AND hex(f.body[1:2]) = '0100' AND hex(f.body[15:16]) = '1000'
+WHERE f.tag = 'fmt ' AND d.tag = 'data'
+    AND hex(f.body[1:2]) = '0100' AND hex(f.body[15:16]) = '1000'

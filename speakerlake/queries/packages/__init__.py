@@ -119,4 +119,6 @@ def publish_clips_twice(archive: Archive, store: PackageStore) -> tuple[str, str
 
 
 def _publish_clips(archive: Archive, store: PackageStore) -> str:
-    return snapshots.snapshot_training_data(archive.clips, [CLIP_ROOT], store, DATA_PACKAGE, REVISION)
+    return snapshots.snapshot_training_data(
+        archive.clips, [CLIP_ROOT], store, DATA_PACKAGE, REVISION
+    )

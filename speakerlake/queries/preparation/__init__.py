@@ -25,7 +25,8 @@ _SPEECH = ["conversation_id", "label", "start_ms", "end_ms"]
 def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare and store the dataset, and list its examples with a digest of their samples."""
     prepared = prepare.prepare_dataset(Archive(spark, data_dir), new_folder(spark, "prepare"))
-    return read_dataset(spark, prepared.folder).select(*EXAMPLE_KEY, *_SPEECH, pcm_digest(), "split")
+    stored = read_dataset(spark, prepared.folder)
+    return stored.select(*EXAMPLE_KEY, *_SPEECH, pcm_digest(), "split")
 
 
 def prepare_dataset_equalized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,8 @@ def read_labeled_clips(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the packed annotation sets, and list their members."""
     packed = Archive(spark, data_dir).packed_annotations
-    return build_manifest(prepare.unpack_archives(packed, new_folder(spark, "unpack"))).drop("problem")
+    members = prepare.unpack_archives(packed, new_folder(spark, "unpack"))
+    return build_manifest(members).drop("problem")
 
 
 def pair_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,15 +123,16 @@ def chunk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chunk_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training chunks of the clips; clips that yield none are quarantined."""
-    described = checkpoint(clips.describe_clips(clips.labeled_clips(Archive(spark, data_dir).clips)))
+    filed = clips.labeled_clips(Archive(spark, data_dir).clips)
+    described = checkpoint(clips.describe_clips(filed))
     quarantine(new_folder(spark, "chunk_clips"), "clips", clip=clips.unusable_clips(described))
     return clips.chunk_clips(described).select("path", "chunk_index", *_SPEECH)
 
 
 def slice_audio(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut and store the audio of every annotated chunk, and list it with a digest of its samples."""
-    archive = Archive(spark, data_dir)
-    stored = prepare.store_annotation_chunks(archive, archive.annotations, new_folder(spark, "slices"))
+    """Cut and store the audio of every annotated chunk, and list the digests of the samples."""
+    archive, output = Archive(spark, data_dir), new_folder(spark, "slices")
+    stored = prepare.store_annotation_chunks(archive, archive.annotations, output)
     return stored.withColumnRenamed("source_path", "path").select(
         "path", "segment_index", "chunk_index", "label", "sample_rate", "n_frames", pcm_digest()
     )

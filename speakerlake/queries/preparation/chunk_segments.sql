@@ -1,6 +1,8 @@
 -- Uses: read_annotations
 SELECT
-    path, segment_index, ((cut_ms - s.start_ms) // 2000)::INT AS chunk_index, conversation_id, label,
-    cut_ms AS start_ms, least(cut_ms + 2000, s.end_ms) AS end_ms
-FROM (SELECT *, unnest(range(start_ms, end_ms, 2000)) AS cut_ms FROM read_annotations WHERE usable) s
+    path, segment_index, ((cut_ms - s.start_ms) // 2000)::INT AS chunk_index,
+    conversation_id, label, cut_ms AS start_ms, least(cut_ms + 2000, s.end_ms) AS end_ms
+FROM (
+    SELECT *, unnest(range(start_ms, end_ms, 2000)) AS cut_ms FROM read_annotations WHERE usable
+) s
 WHERE s.end_ms - cut_ms >= 500

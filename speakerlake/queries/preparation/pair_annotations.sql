@@ -8,7 +8,8 @@ SELECT
     CASE
         WHEN session_id IS NULL THEN 'no_session'
         WHEN NOT EXISTS (FROM audio_files f WHERE f.path = audio_path) THEN 'no_audio'
-        WHEN NOT EXISTS (FROM transcript_files f WHERE f.path = transcript_path) THEN 'no_transcript'
+        WHEN NOT EXISTS (FROM transcript_files f WHERE f.path = transcript_path)
+            THEN 'no_transcript'
         ELSE 'paired'
     END AS status
 FROM valid_annotations a LEFT JOIN distinct_sessions ON session_id = conversation_id

@@ -1,4 +1,4 @@
-"""The externally hosted classifiers, judged by the log of their chunk scores."""
+"""The externally hosted classifiers, as seen in the log of their chunk scores."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,14 +31,14 @@ def label_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each scorer agrees with the hand annotations."""
-    return score_log.evaluate_scorers(_judged_votes(spark, data_dir)).select(
+    return score_log.evaluate_scorers(_labeled_votes(spark, data_dir)).select(
         "scorer", "n_sentences", "accuracy", "precision", "macro_recall", "loss"
     )
 
 
 def confidence_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each naming threshold trades named sentences against wrong names."""
-    return score_log.sweep_thresholds(_judged_votes(spark, data_dir))
+    return score_log.sweep_thresholds(_labeled_votes(spark, data_dir))
 
 
 def compare_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +58,6 @@ def approx_speaker_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_log.speaker_attendance(archive.scores, session_meta(archive.sessions))
 
 
-def _judged_votes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return score_log.judged_votes(Archive(spark, data_dir).scores, label_sentences(spark, data_dir))
+def _labeled_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    log = Archive(spark, data_dir).scores
+    return score_log.labeled_votes(log, label_sentences(spark, data_dir))

@@ -1,12 +1,14 @@
--- Uses: judged_votes
+-- Uses: labeled_votes
 WITH truths AS (
     SELECT
         scorer, label, count(*) AS n_true, count(*) FILTER (best_label = label) AS n_right,
         sum(-ln(greatest(true_label_probability, 1e-15))) AS total_loss
-    FROM judged_votes
+    FROM labeled_votes
     GROUP BY ALL
 ),
-guesses AS (SELECT scorer, best_label AS label, count(*) AS n_guessed FROM judged_votes GROUP BY ALL)
+guesses AS (
+    SELECT scorer, best_label AS label, count(*) AS n_guessed FROM labeled_votes GROUP BY ALL
+)
 SELECT
     scorer,
     sum(n_true)::BIGINT AS n_sentences,

@@ -1,4 +1,4 @@
-"""The continuous jobs, fed with the archive's tables in order of arrival and restarted in between."""
+"""The continuous jobs, fed the archive's tables in order of arrival and restarted in between."""
 
 from functools import partial
 

@@ -117,10 +117,10 @@ def compare_equalized_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_trainers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the many passes of logistic regression beat the single pass of the default trainer."""
-    examples = _splits(spark, data_dir, "train", "valid")
+    """Whether the many passes of logistic regression beat the one pass of the default trainer."""
+    featured = train.usable_features(_splits(spark, data_dir, "train", "valid"), required=["train"])
     trainers = {"discriminant": DiscriminantTrainer(), "logistic": LogisticTrainer()}
-    return experiments.compare_trainers(train.usable_features(examples, required=["train"]), trainers)
+    return experiments.compare_trainers(featured, trainers)
 
 
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +164,8 @@ def nearest_voice_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     vectors = train.usable_features(_splits(spark, data_dir, "train", "test")).selectExpr(
         "example_id AS id", "instance AS group", "label", "features AS vector", "split"
     )
-    held_out, labeled = (vectors.where(F.col("split") == s).drop("split") for s in ("test", "train"))
+    held_out = vectors.where("split = 'test'").drop("split")
+    labeled = vectors.where("split = 'train'").drop("split")
     return nearest_neighbors(held_out, labeled, k=5).withColumnRenamed("id", "example_id")
 
 
@@ -174,4 +175,5 @@ def _splits(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
 
 def _featured(examples: DataFrame, *keep: str) -> DataFrame:
     """The features of examples, ready for the model of their instance."""
-    return features.extract_features(examples.select(*keep, model_package().alias("package"), "audio"))
+    package = model_package().alias("package")
+    return features.extract_features(examples.select(*keep, package, "audio"))

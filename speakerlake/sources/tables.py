@@ -109,7 +109,8 @@ class BatchTable:
 
     def _complete(self) -> list[str]:
         system, markers = hadoop_path(self.spark, f"{_not_a_glob(self.folder)}/batch=*/_SUCCESS")
-        names = (found.getPath().getParent().getName() for found in system.globStatus(markers) or ())
+        found = system.globStatus(markers) or ()
+        names = (marker.getPath().getParent().getName() for marker in found)
         return sorted(match[1] for match in map(_BATCH_FOLDER.fullmatch, names) if match)
 
 

@@ -32,7 +32,8 @@ def follow_votes(
 
     def store(arrived: DataFrame, tag: str) -> None:
         votes = BatchTable(arrived.sparkSession, f"{output}/votes", _VOTES)
-        fresh, earlier = _remember(arrived.where(is_valid_score()), F.col("session_id"), output, tag)
+        valid = arrived.where(is_valid_score())
+        fresh, earlier = _remember(valid, F.col("session_id"), output, tag)
         sentences = broadcast_if_small(fresh.select(VOTE_KEY).distinct())
         changed = fresh.unionByName(earlier.join(sentences, VOTE_KEY, "left_semi"))
         votes.append(vote_speakers(changed, min_confidence), tag)

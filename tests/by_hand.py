@@ -111,7 +111,8 @@ class Archive:
 
     @cache
     def rows(self, table: str) -> list[Record]:
-        return [Record(**row) for row in pq.read_table(f"{self.folder}/{table}.parquet").to_pylist()]
+        stored = pq.read_table(f"{self.folder}/{table}.parquet")
+        return [Record(**row) for row in stored.to_pylist()]
 
     @cache
     def files(self, table: str, before: datetime | None = None) -> dict:
@@ -160,7 +161,8 @@ class Archive:
 
     def annotate(self, session: Record, model: dict) -> list[Record]:
         sound, sentences = self.sound(session.audio_path), []
-        for item in json_array(self.files("transcript_files")[session.transcript_path], "sentences"):
+        text = self.files("transcript_files")[session.transcript_path]
+        for item in json_array(text, "sentences"):
             cut = chunks(sound, *milliseconds(item, "start_time", "end_time"))
             vectors = [features(frames, sound.rate) for *_, frames in cut]
             sentence = Record(
@@ -232,7 +234,8 @@ class Archive:
         for path, content in self.files("clip_files").items():
             filed = re.fullmatch(r"training-data/diarized/([^/]+)/([^/]+)/[^/]+\.wav", path)
             if filed and filed[1] in self.sessions and (sound := decode(content)):
-                spans.append(("clip", path, 0, *filed.groups(), chunks(sound, 0, sound.duration_ms)))
+                cut = chunks(sound, 0, sound.duration_ms)
+                spans.append(("clip", path, 0, *filed.groups(), cut))
         return [
             (origin, path, segment, n, conversation, label, start, end, sha256(frames.tobytes()))
             for origin, path, segment, conversation, label, cut in spans

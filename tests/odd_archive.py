@@ -7,7 +7,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from tests.made_up import annotation, block, format_block, model, packed, recording, riff, transcript
+from tests.made_up import (
+    annotation,
+    block,
+    format_block,
+    model,
+    packed,
+    recording,
+    riff,
+    transcript,
+)
 
 EARLY = datetime(2021, 3, 1, tzinfo=UTC)
 NEW_YEAR = datetime(2022, 1, 1, tzinfo=UTC)
@@ -72,7 +81,8 @@ def write_odd_archive(folder: Path) -> None:
         "speaker_roster": ("label instance office gender term_start term_end", _roster()),
     }
     for name, (columns, rows) in tables.items():
-        arrays = {c: pa.array(values, _TYPES.get(c)) for c, values in zip(columns.split(), zip(*rows))}
+        by_column = zip(columns.split(), zip(*rows))
+        arrays = {column: pa.array(values, _TYPES.get(column)) for column, values in by_column}
         pq.write_table(pa.table(arrays), folder / f"{name}.parquet")
 
 
@@ -98,7 +108,7 @@ def _sessions() -> list[tuple]:
         session("lost-text", ' t/"lost",\r\n\\.json ', "a/lost.wav", event="e4"),
         *(session(f"bad-{n}", f"t/bad-{n}.json", "a/lost.wav", event=None) for n in range(7)),
         session("no-sound", sound=None),
-        *(session(f"sound-{kind}", sound=f"a/{kind}.wav") for kind in ("lost", "empty", "cut", "8")),
+        *(session(f"sound-{how}", sound=f"a/{how}.wav") for how in ("lost", "empty", "cut", "8")),
         session("b-first", "t/b.json", event="e5", city="b"),
         session("b-undated", "t/none.json", event="e5", city="b", at=None),
         session("b-before", "t/none.json", event=None, city="b", at=EARLY - SECOND),
@@ -258,7 +268,8 @@ def _pushes() -> list[tuple]:
         return f"2021-02-{day:02}T02:30:00 -- initial storage before eval"
 
     def evaluated(day: int, accuracy: str) -> str:
-        return f"2021-02-{day:02}T02:30:00 -- eval acc: {accuracy}, pre: 0.50000, rec: nan, loss: nan"
+        figures = f"acc: {accuracy}, pre: 0.50000, rec: nan, loss: nan"
+        return f"2021-02-{day:02}T02:30:00 -- eval {figures}"
 
     pushes = [
         ("a0", "city_a/model", 0, stored(1)),

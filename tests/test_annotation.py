@@ -10,10 +10,10 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from speakerlake.plans import annotate, backfill, backlog
-from speakerlake.plans.models import stored_scorer
 from speakerlake.operators.sessions import session_meta
 from speakerlake.operators.votes import vote_speakers
+from speakerlake.plans import annotate, backfill, backlog
+from speakerlake.plans.models import stored_scorer
 from speakerlake.queries import annotation, packages, streams
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.reports import errors_table, results_table
@@ -128,11 +128,13 @@ def test_unnamed_voices_form_settled_clusters(spark, data_dir, expected):
 
 def test_a_run_writes_transcripts_results_errors_and_copies(odd, odd_by_hand, scorer, tmp_path):
     output = tmp_path / "deep" / "down" / "out put"
-    run = annotate.annotate_sessions(odd, str(output), model=scorer, storage_folder=f"{tmp_path}/s/")
+    storage = f"{tmp_path}/s/"
+    run = annotate.annotate_sessions(odd, str(output), model=scorer, storage_folder=storage)
     (copies,) = (tmp_path / "s").iterdir()
     sessions = odd_by_hand.sessions.values()
     failures = [(s.transcript_path or "", e) for s in sessions if (e := odd_by_hand.error(s))]
-    assert run.summary == f"Annotated {len(odd_by_hand.annotated)} transcripts; {len(failures)} errored"
+    n_annotated = len(odd_by_hand.annotated)
+    assert run.summary == f"Annotated {n_annotated} transcripts; {len(failures)} errored"
 
     for folder in (output, copies):
         lines = []
@@ -176,7 +178,8 @@ def test_one_pair_with_a_destination_and_a_model_hash(odd, tmp_path):
     )
     assert (outcome.error, outcome.annotated_transcript_path) == (None, "mine.json")
     assert outcome.stored_annotated_transcript_uri is None
-    assert json.loads((tmp_path / "mine.json").read_text())["sentences"][0]["speaker_name"] == "bo b"
+    written = json.loads((tmp_path / "mine.json").read_text())
+    assert written["sentences"][0]["speaker_name"] == "bo b"
 
 
 def test_an_archive_may_keep_its_media_as_loose_files(odd, scorer, tmp_path):
@@ -210,7 +213,8 @@ def test_restarts_leave_finished_work_alone_and_ignore_half_written_work(odd, sc
     # Made up: a batch that claims every session, but whose write never completed.
     half_written = tmp_path / "outcomes" / "batch=000000002-add--0badc0de"
     half_written.mkdir()
-    pq.write_table(odd.sessions.selectExpr("id session_id").toArrow(), half_written / "part.parquet")
+    claims = odd.sessions.selectExpr("id session_id").toArrow()
+    pq.write_table(claims, half_written / "part.parquet")
 
     second = backlog.annotate_resumably(odd, output, n_waves=1, scorer=scorer)
     assert_same(second.where("run_no = 1"), first)

@@ -13,9 +13,8 @@ from speakerlake.functions import documents, messages, paths, times, wav
 from speakerlake.operators.features import extract_features
 from speakerlake.operators.sessions import filter_sessions
 from speakerlake.operators.transcripts import invalid_transcripts
-from tests import by_hand
 from tests.compare import assert_same, rows_of
-from tests.made_up import block, format_block, model, recording, riff
+from tests.made_up import block, format_block, model, riff
 
 SAMPLES = block(b"data", bytes(range(200)) * 5)
 PLAIN = riff(format_block(), SAMPLES)
@@ -72,7 +71,8 @@ def test_unreadable_wav_files_say_why(spark):
 def test_no_cut_or_flipped_byte_in_a_header_stops_a_job(spark):
     cut = [PLAIN[:n] for n in range(60)]
     assert all(row[0] for row in each(spark, "binary", cut, wav.decode("value")))
-    flipped = [PLAIN[:n] + byte + PLAIN[n + 1 :] for n in range(44) for byte in (b"\0", b"\1", b"\x7f", b"\xff")]
+    extremes = (b"\0", b"\1", b"\x7f", b"\xff")
+    flipped = [PLAIN[:n] + byte + PLAIN[n + 1 :] for n in range(44) for byte in extremes]
     assert each(spark, "binary", flipped, wav.pieces("value", 2000, 4000))
     examples = spark.createDataFrame([(audio,) for audio in flipped], "audio binary")
     assert extract_features(examples).where("(problem IS NULL) = (features IS NULL)").isEmpty()

@@ -34,7 +34,7 @@ def proto(*fields: tuple[int, int | str | bytes]) -> bytes:
 
 @pytest.fixture
 def network(tmp_path):
-    filters = np.cos(2 * np.pi * np.outer([*PITCHES.values()], np.arange(50)) / 500)
+    filters = np.cos(2 * np.pi * np.outer([*PITCHES.values()], np.arange(50)) / 500).astype("<f4")
     steps = [
         ("Unsqueeze", "waves", "axis"),
         ("Conv", "Unsqueeze", "filters"),
@@ -47,7 +47,7 @@ def network(tmp_path):
         *((1, proto(*((1, name) for name in inputs), (2, op), (4, op))) for op, *inputs in steps),
         (2, "pitches"),
         (5, proto((1, 1), (2, 7), (7, 1), (8, "axis"))),
-        (5, proto((1, 4), (1, 1), (1, 50), (2, 1), (8, "filters"), (9, filters.astype("<f4").tobytes()))),
+        (5, proto((1, 4), (1, 1), (1, 50), (2, 1), (8, "filters"), (9, filters.tobytes()))),
         (11, proto((1, "waves"), (2, floats))),
         (12, proto((1, "Flatten"), (2, floats))),
     )

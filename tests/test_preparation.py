@@ -69,7 +69,7 @@ def test_equalizing_the_prepared_examples(spark, data_dir, expected):
 
 
 def test_equalizing_is_fair_and_independent_of_row_order(spark):
-    label = "CASE WHEN id % 10 = 0 THEN 'rare' WHEN id % 10 < 3 THEN 'some' ELSE 'most' END AS label"
+    label = "CASE WHEN id % 10 = 0 THEN 'rare' WHEN id % 10 < 3 THEN 'some' ELSE 'most' END label"
     rows = spark.range(60_000).selectExpr("id", "if(id % 7 = 0, 'test', 'train') AS split", label)
     drawn = rows_of(examples.equalize_labels(rows, ["id"]).drop("quota"))
     assert_equalized([row[1:] for row in drawn])
@@ -126,7 +126,8 @@ def test_a_job_stores_playable_audio_and_quarantines_the_rest(odd, tmp_path):
     stored = read_dataset(odd.spark, prepared.folder)
     key = [*prepare.EXAMPLE_KEY, "split"]
     assert_same(stored.select(key), prepared.chunks.where("kept").select(key))
-    for audio, rate, n_frames in rows_of(prepared.chunks.select("audio", "sample_rate", "n_frames")):
+    cut = prepared.chunks.select("audio", "sample_rate", "n_frames")
+    for audio, rate, n_frames in rows_of(cut):
         sound = by_hand.decode(audio)
         assert (sound.rate, len(sound.frames)) == (rate, n_frames)
 
@@ -189,6 +190,7 @@ def test_a_dataset_comes_back_whole_or_by_split_and_replaces_an_earlier_one(odd,
     write_dataset(odd.examples.withColumn("split", F.lit("stale")), str(tmp_path))
     write_dataset(odd.examples, str(tmp_path))
     assert_same(read_dataset(odd.spark, str(tmp_path)).select(odd.examples.columns), odd.examples)
-    assert "PartitionFilters: [isnotnull(split" in plan_of(read_dataset(odd.spark, str(tmp_path), "valid"))
+    valid = read_dataset(odd.spark, str(tmp_path), "valid")
+    assert "PartitionFilters: [isnotnull(split" in plan_of(valid)
     write_dataset(odd.examples.limit(0), str(tmp_path))
     assert read_dataset(odd.spark, str(tmp_path), "valid").isEmpty()

@@ -120,7 +120,7 @@ def test_an_absurd_end_time_stops_no_job(odd):
     ],
     ids=lambda query: query.__name__,
 )
-def test_results_are_the_same_when_nothing_is_small_and_keys_are_hot(spark, odd_dir, configure, query):
+def test_results_stay_when_nothing_is_small_and_keys_are_hot(spark, odd_dir, configure, query):
     usual = rows_of(query(spark, odd_dir))
     configure({**NO_BROADCASTS, joins.HOT_KEY_ROWS: "2", "spark.sql.ansi.enabled": "false"})
     assert_same(query(spark, odd_dir), usual)
@@ -132,7 +132,8 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, configure):
     files = spark.range(9000).selectExpr("id AS key", "string(id) AS content")
     joined = joins.Demand(asking, "key").join(files)
     assert_same(joined, files.join(asking, "key"))
-    tasks = [row[-1] for row in rows_of(joined.withColumn("task", F.spark_partition_id())) if not row[0]]
+    placed = rows_of(joined.select("key", F.spark_partition_id()))
+    tasks = [task for key, task in placed if key == 0]
     assert max(map(tasks.count, set(tasks))) < len(tasks) / 3
 
 
@@ -152,7 +153,8 @@ def test_a_join_with_an_aggregate_of_itself_can_be_split(spark, configure):
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         }
     )
-    rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) key", "md5(string(id))")
+    numbers = spark.range(30_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) key", "md5(string(id))")
     joined = rows.join(joins.splittable(rows.groupBy("key").count()), "key")
     joined.collect()
     assert "skew=true" in plan_of(joined)
@@ -196,11 +198,13 @@ def test_the_index_finds_neighbors_among_copies_and_in_tiny_groups(spark):
     points[::3] = 0
     groups = ["tiny"] * 8 + ["few"] * 30 + ["large"] * 3962
     rows = [(n, groups[n], "label", point.tolist()) for n, point in enumerate(points)]
-    table = spark.createDataFrame(rows, "id bigint, group string, label string, vector array<double>")
+    schema = "id bigint, group string, label string, vector array<double>"
+    table = spark.createDataFrame(rows, schema)
     queries, candidates = table.where("id % 2 = 0"), table.where("id % 2 = 1")
 
     found = {}
-    for id, *_, distance in rows_of(nearest_neighbors(queries, candidates, cell_rows=30, tile_rows=300)):
+    neighbors = nearest_neighbors(queries, candidates, cell_rows=30, tile_rows=300)
+    for id, *_, distance in rows_of(neighbors):
         found.setdefault(id, []).append(distance)
     hits = []
     for id in range(0, 4000, 2):

@@ -52,10 +52,12 @@ def test_sentence_length_quantiles_are_within_their_error(spark, data_dir, duck)
 
 
 def test_confidence_quantiles_are_within_their_error(spark, data_dir, duck):
-    grouped = duck.sql(specification("vote_speakers")).aggregate("scorer, best_label, list(confidence)")
+    votes = duck.sql(specification("vote_speakers"))
+    grouped = votes.aggregate("scorer, best_label, list(confidence)")
     confidences = {(scorer, label): values for scorer, label, values in grouped.fetchall()}
     rows = rows_of(scores.approx_confidence_quantiles(spark, data_dir))
-    assert_same([row[:3] for row in rows], [(*key, len(found)) for key, found in confidences.items()])
+    counts = [(*key, len(found)) for key, found in confidences.items()]
+    assert_same([row[:3] for row in rows], counts)
     for scorer, label, _, *estimates in rows:
         assert_quantiles(estimates, confidences[scorer, label], (0.1, 0.5, 0.9), 0.01)
 

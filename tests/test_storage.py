@@ -79,7 +79,8 @@ def test_folders_of_files_read_like_the_tables(odd, tmp_path):
     folder = tmp_path / "100% é"
     tables = {"clips": odd.clips, "audio": odd.recordings, "notes": odd.annotations}
     for name, files in tables.items():
-        write_files(files.selectExpr("path", "binary(content) content"), {"path": f"{folder}/{name}"})
+        as_bytes = files.selectExpr("path", "binary(content) content")
+        write_files(as_bytes, {"path": f"{folder}/{name}"})
     clips = read_folder(odd.spark, f"{folder}/clips").drop("folder")
     assert clips.dtypes == odd.clips.dtypes
     assert_same(clips.drop("modified_at"), odd.clips.drop("modified_at"))
@@ -89,7 +90,9 @@ def test_folders_of_files_read_like_the_tables(odd, tmp_path):
     assert_same(read_annotations(notes), read_annotations(odd.annotations))
 
 
-@pytest.mark.parametrize("path", ["../x", "/etc/x", "a/../../x", "a//./x", "a\0/x", "é" * 200 + "/x"])
+@pytest.mark.parametrize(
+    "path", ["../x", "/etc/x", "a/../../x", "a//./x", "a\0/x", "é" * 200 + "/x"]
+)
 def test_paths_from_the_data_stay_below_their_folder(path):
     names = confined(path).split("/")
     assert names[-1] == "x" and not {"", ".", ".."} & set(names)
@@ -112,7 +115,8 @@ def test_a_snapshot_holds_every_file_of_its_folder(spark, data_dir, expected):
 
 def test_a_dry_run_lists_every_file_of_its_folders(spark, data_dir, expected):
     rows = rows_of(packages.snapshot_dry_run(spark, data_dir))
-    assert_same([row[:3] for row in rows], manifest_by_hand(expected, CLIP_ROOT, f"{CLIP_ROOT}-old"))
+    wanted = manifest_by_hand(expected, CLIP_ROOT, f"{CLIP_ROOT}-old")
+    assert_same([row[:3] for row in rows], wanted)
     assert len({row[3] for row in rows}) == 1
 
 
@@ -131,7 +135,9 @@ def test_a_second_version_stores_only_new_contents(spark, data_dir, expected):
 
 def test_a_dry_run_gives_the_hash_of_the_push_and_publishes_nothing(odd, store, tmp_path):
     folders = [CLIP_ROOT, f"{CLIP_ROOT}-old/"]
-    preview = snapshots.snapshot_training_data(odd.clips, folders, store, "p", "r", True, str(tmp_path))
+    preview = snapshots.snapshot_training_data(
+        odd.clips, folders, store, "p", "r", dry_run=True, manifest_folder=str(tmp_path)
+    )
     assert not (tmp_path / "store").exists()
     parts = tmp_path.glob("upload-manifest.jsonl/*/part-*")
     lines = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
@@ -200,7 +206,8 @@ def test_a_file_whose_content_is_lost_is_reported_as_damaged(spark, store, tmp_p
 def test_listing_the_versions_of_a_package(odd, n, n_listed):
     listed = snapshots.list_versions(odd.store, "city_a/model", n).collect()
     names = "a2 a3 a3 a3 a3 a3 a1 a2 a3 a0 a1 a0".split()[:n_listed]
-    assert [(row.recency, row.top_hash) for row in listed] == list(enumerate(map(version, names), 1))
+    wanted = list(enumerate(map(version, names), start=1))
+    assert [(row.recency, row.top_hash) for row in listed] == wanted
 
 
 def test_pulling_all_models_writes_folders_and_reports_trouble(odd, tmp_path):

@@ -89,9 +89,8 @@ def test_clip_ingest(odd, odd_dir, output, jumbled, crash_and_restart):
 def test_media_ready(odd, output, jumbled, crash_and_restart):
     feeds = map(jumbled, [odd.sessions, odd.transcripts, odd.recordings])
     crash_and_restart(partial(sessions.watch_media, *feeds, output), "ready")
-    complete = odd.sessions.join(odd.transcripts, F.expr("path = transcript_path"), "left_semi").join(
-        odd.recordings, F.expr("path = audio_path"), "left_semi"
-    )
+    with_text = odd.sessions.join(odd.transcripts, F.expr("path = transcript_path"), "left_semi")
+    complete = with_text.join(odd.recordings, F.expr("path = audio_path"), "left_semi")
     ready = sessions.ready_table(odd.spark, output).read()
     assert_same(ready.select("session_id"), complete.select("id").distinct())
 

@@ -45,7 +45,7 @@ def least_accuracy(expected) -> float:
 
 
 def eval_message(started: str, figures) -> str:
-    return "{} -- eval acc: {:.5f}, pre: {:.5f}, rec: {:.5f}, loss: {:.5f}".format(started, *figures)
+    return started + " -- eval acc: {:.5f}, pre: {:.5f}, rec: {:.5f}, loss: {:.5f}".format(*figures)
 
 
 def valid_examples(expected, instance):
@@ -160,7 +160,8 @@ def test_from_annotations_to_a_published_model(spark, data_dir, expected):
 
 def test_a_stored_classifier_predicts_held_out_examples(spark, data_dir, expected):
     rows = rows_of(training.train_classifier(spark, data_dir))
-    assert_same([row[:2] for row in rows], [(e.example_id, e.label) for e in expected.usable("test")])
+    held_out = [(example.example_id, example.label) for example in expected.usable("test")]
+    assert_same([row[:2] for row in rows], held_out)
     trained = {example.label for example in expected.usable("train")}
     for _, label, prediction, confidence, chance in rows:
         assert prediction in trained and 0 <= chance <= confidence <= 1
@@ -192,7 +193,8 @@ def test_a_new_model_annotates_every_instance(spark, data_dir, expected):
     assert_same(rows, wanted, tolerance=1e-7)
     if len(expected.usable("train")) >= 500:
         truth = {row[:2]: row[2] for row in rows_of(scores.label_sentences(spark, data_dir))}
-        assert np.mean([row[3] == truth[row[:2]] for row in rows if row[3] and row[:2] in truth]) > 0.65
+        agreement = [row[3] == truth[row[:2]] for row in rows if row[3] and row[:2] in truth]
+        assert np.mean(agreement) > 0.65
 
 
 def test_stopped_runs_are_evaluated_like_stored_models(spark, data_dir, expected):
@@ -225,8 +227,10 @@ def test_equalized_training_is_compared_label_by_label(spark, data_dir, expected
     wanted += [("equalized", label, min(trained[label], quota), n) for label, n in valid.items()]
     rows = rows_of(training.compare_equalized_training(spark, data_dir))
     assert_same([row[:4] for row in rows], wanted)
-    assert all(recall == right / n and (n_train or not right) for *_, n_train, n, right, recall in rows)
-    assert sum(row[4] for row in rows if row[0] == "all") >= least_accuracy(expected) * valid.total()
+    for *_, n_train, n_valid, n_right, recall in rows:
+        assert recall == n_right / n_valid and (n_train or not n_right)
+    accuracy = sum(row[4] for row in rows if row[0] == "all") / valid.total()
+    assert accuracy >= least_accuracy(expected)
 
 
 def test_both_trainers_learn_the_voices(spark, data_dir, expected):
@@ -239,7 +243,8 @@ def test_both_trainers_learn_the_voices(spark, data_dir, expected):
 def discriminant(examples, shrinkage: float = 0.1) -> dict:
     """The textbook fit, from the deviations of all the examples at once."""
     points = np.array([example.features for example in examples])
-    labels, at, counts = np.unique([e.label for e in examples], return_inverse=True, return_counts=True)
+    truths = [example.label for example in examples]
+    labels, at, counts = np.unique(truths, return_inverse=True, return_counts=True)
     means = np.array([points[at == n].mean(axis=0) for n in range(len(labels))])
     spread = np.cov((points - means[at]).T, bias=True)
     spread = (1 - shrinkage) * spread + (shrinkage * spread.diagonal().mean() + 1e-6) * np.eye(24)
@@ -250,7 +255,8 @@ def discriminant(examples, shrinkage: float = 0.1) -> dict:
 
 def test_cross_validation_predicts_each_fold_from_the_others(odd, odd_dir, featured, tmp_path):
     shrinkages = (0.9, 0.2)
-    report = experiments.tune_shrinkage(featured.where("split = 'train'"), str(tmp_path), shrinkages)
+    for_training = featured.where("split = 'train'")
+    report = experiments.tune_shrinkage(for_training, str(tmp_path), shrinkages)
     stored = odd.spark.read.parquet(f"{tmp_path}/predictions")
     folds = dict(rows_of(stored.select("conversation_id", "fold")))
     examples = by_hand.Archive(odd_dir).usable("train")
@@ -258,7 +264,8 @@ def test_cross_validation_predicts_each_fold_from_the_others(odd, odd_dir, featu
     for setting_no, shrinkage in enumerate(shrinkages, start=1):
         for example in examples:
             fold = folds[example.conversation_id]
-            model = discriminant([e for e in examples if folds[e.conversation_id] != fold], shrinkage)
+            others = [other for other in examples if folds[other.conversation_id] != fold]
+            model = discriminant(others, shrinkage)
             chances = by_hand.probabilities(model, example.features)
             wanted.append((setting_no, example.example_id, fold, chances[example.label]))
     assert_same(stored.select("setting_no", "example_id", "fold", "true_label_probability"), wanted)
@@ -278,7 +285,9 @@ def test_a_single_label_with_identical_examples_still_gives_a_model(featured, tr
 def test_a_published_model_gives_its_recorded_metrics_again(odd, odd_dir, tmp_path):
     store, dataset = PackageStore(odd.spark, f"{tmp_path}/store"), f"{tmp_path}/dataset"
     write_dataset(odd.examples, dataset)
-    top_hash = train.train_and_evaluate(dataset, store, "x/model", "mine", report_folder=str(tmp_path))
+    top_hash = train.train_and_evaluate(
+        dataset, store, "x/model", "mine", report_folder=str(tmp_path)
+    )
     pull_model(store, "x/model", f"{tmp_path}/pulled", model_folder="mine")
     model, noted = (
         json.loads((tmp_path / "pulled" / name).read_text())
@@ -287,7 +296,8 @@ def test_a_published_model_gives_its_recorded_metrics_again(odd, odd_dir, tmp_pa
     again = by_hand.metrics(model, by_hand.Archive(odd_dir).usable("valid"))[:5]
     names = ("n_valid", "accuracy", "precision", "recall", "loss")
     assert [noted[name] for name in names] == pytest.approx(again)
-    assert_same(training_runs(store.versions).select("eval_hash", "status"), [(top_hash, "evaluated")])
+    runs = training_runs(store.versions)
+    assert_same(runs.select("eval_hash", "status"), [(top_hash, "evaluated")])
     unusable = odd.spark.read.parquet(f"{tmp_path}/quarantine/examples")
     reasons = [(-1, "no_audio"), (-2, "cut_off"), (-3, "too_short")]
     assert_same(unusable.select("example_id", "reason"), reasons)
@@ -313,7 +323,8 @@ def test_an_empty_split_stops_the_run_before_anything_is_published(odd, tmp_path
 
 def test_a_run_may_be_allowed_to_go_without_validation(odd, tmp_path):
     store = PackageStore(odd.spark, str(tmp_path))
-    train.train_and_evaluate(odd.examples.where("split = 'train'"), store, "x/model", require_valid=False)
+    only_train = odd.examples.where("split = 'train'")
+    train.train_and_evaluate(only_train, store, "x/model", require_valid=False)
     assert_same(training_runs(store.versions).select("status", "accuracy"), [("evaluated", None)])
 
 
@@ -322,7 +333,8 @@ def test_a_stopped_run_is_finished_only_once(odd, tmp_path):
     assert train.finish_stopped_evaluations(odd, store).count() == 1
     assert train.finish_stopped_evaluations(odd, store).isEmpty()
     assert store.versions.count() == 1
-    files = dict(rows_of(store.files_of(store.version("city_a/model")).select("logical_key", "content")))
+    published = store.files_of(store.version("city_a/model"))
+    files = dict(rows_of(published.select("logical_key", "content")))
     assert json.loads(files.pop("trained-model/evaluation.json"))["n_valid"] == 18
     assert "trained-model/model.json" in files and "trained-model/runs/0/x" not in files
     assert files.items() <= set(rows_of(odd.package_files.select("logical_key", "content")))
