@@ -33,8 +33,10 @@ def session_file_name(session_id: str) -> Column:
     return F.concat(F.sha2(session_id, 256), F.lit(".json"))
 
 
-def run_folder(storage_folder: str, started_at: datetime) -> str:
-    """The folder for one run's copies. It has no colons, which Hadoop paths do not tolerate."""
+def run_folder(storage_folder: str | None, started_at: datetime) -> str | None:
+    """The folder for one run's copies, if any. It has no colons, which Hadoop paths reject."""
+    if not storage_folder:
+        return None
     return f"{storage_folder.rstrip('/')}/{to_utc(started_at):%Y%m%dT%H%M%S}"
 
 

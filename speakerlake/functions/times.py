@@ -1,6 +1,8 @@
 """Times in UTC, whatever the time zone of the session or of the machine."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +39,23 @@ def day_number(column: str) -> str:
     return f"int(floor(unix_seconds({column}) / {SECONDS_PER_DAY}))"
 
 
+def around_days(column: str, day_numbers: Iterable[int], max_spans: int = 16) -> Column:
+    """A filter that null and all times of the given days pass, and by which a file scan can skip.
+
+    The days are covered by up to `max_spans` ranges, which leave out the widest gaps between them.
+    """
+    days = sorted(day_numbers)
+    gaps = [(before, after) for before, after in pairwise(days) if after > before + 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_spans - 1]
+    borders = sorted(days[:1] + [day for gap in widest for day in gap] + days[-1:])
+    spans = [
+        f"{column} >= timestamp_seconds({first * SECONDS_PER_DAY})"
+        f" AND {column} < timestamp_seconds({(last + 1) * SECONDS_PER_DAY})"
+        for first, last in zip(borders[::2], borders[1::2])
+    ]
+    return F.expr(" OR ".join([*spans, f"{column} IS NULL"]))
+
+
 def utc_date(column: str) -> Column:
     return F.expr(f"date_from_unix_date({day_number(column)})")
 

@@ -1,33 +1,31 @@
 """Naming the speaker of every sentence from the session's recording."""
 
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speakerlake.functions.times import SECONDS_PER_DAY, day_number
+from speakerlake.functions.times import around_days, day_number
 from speakerlake.operators.audio import chunk_for_slicing, slice_audio
 from speakerlake.operators.chunks import Chunking
 from speakerlake.operators.outcomes import error_code
 from speakerlake.operators.scoring import Scorer
 from speakerlake.operators.transcripts import (
     SENTENCE_KEY,
+    attach_names,
     attach_speakers,
     attach_transcripts,
     explode_sentences,
 )
 from speakerlake.operators.votes import MIN_CONFIDENCE, vote_on_chunks, with_speaker
 from speakerlake.scratch import checkpoint, checkpoint_and_observe
+from speakerlake.session import run_together
 
 # Each session also asks for an empty chunk under this sentence index. It comes back exactly if the
 # recording is readable, so checking the recordings takes no second pass over the audio.
 _PROBE = -1
 
-# The scan of the recordings is narrowed to at most this many spans of arrival time.
-_MAX_ARRIVAL_SPANS = 16
-
 
 @dataclass(frozen=True)
 class Rules:
@@ -47,20 +45,12 @@ class Annotation:
 
     @property
     def sessions(self) -> DataFrame:
-        """Every session with its `content`, `sentences`, `error` and the `names` that were voted.
-
-        `names` has at most one entry per sentence of the transcript.
-        """
-        heard = self.votes.groupBy("session_id").agg(
-            F.expr(
-                "collect_list(struct(sentence_index, speaker)) FILTER (WHERE speaker IS NOT NULL)"
-            ).alias("names")
-        )
+        """Every session with its `content`, `sentences`, `error` and the voted `names`."""
         flags = {
             "transcript_ok": F.expr("if(content IS NULL, NULL, sentences IS NOT NULL)"),
             "audio_ok": F.expr("if(has_audio, names IS NOT NULL, NULL)"),
         }
-        checked = self.paired.join(heard, "session_id", "left").withColumns(flags)
+        checked = attach_names(self.paired, self.votes).withColumns(flags)
         return checked.select("*", error_code()).drop("has_audio", *flags)
 
     def sentences(self, *keep: str) -> DataFrame:
@@ -83,19 +73,24 @@ def annotate(
     sessions: DataFrame,
     transcripts: DataFrame,
     recordings: DataFrame,
-    scorer: Scorer,
+    load_scorer: Callable[[], Scorer],
     rules: Rules = Rules(),
     keep_voices: bool = False,
 ) -> Annotation:
     """Score the chunks of every sentence and vote. A bad session never stops the others.
 
     `sessions` needs a unique `session_id`, a `transcript_path`, an `audio_path` and the `package`
-    of its model. With `keep_voices` each vote also has the sentence's mean features as `voice`.
+    of its model. The scorer is loaded while the sessions are matched with their files. With
+    `keep_voices` each vote also has the sentence's mean features as `voice`.
     """
-    paired, observed = checkpoint_and_observe(
-        attach_media(sessions, transcripts, recordings),
-        arrival_days=f"collect_set({day_number('audio_arrived_at')})",
-    )
+
+    def pair() -> tuple[DataFrame, dict]:
+        return checkpoint_and_observe(
+            attach_media(sessions, transcripts, recordings),
+            arrival_days=f"collect_set({day_number('audio_arrived_at')})",
+        )
+
+    scorer, (paired, observed) = run_together(sessions.sparkSession, load_scorer, pair)
     paired = scorer.with_model_hash(paired.drop("audio_arrived_at"))
 
     candidates = paired.where("sentences IS NOT NULL AND has_audio")
@@ -104,26 +99,9 @@ def annotate(
     chunks = chunk_for_slicing(sentences, rules.chunking).select(*asked)
     probes = candidates.selectExpr("session_id", f"{_PROBE}", "package", "audio_path", "0L", "0L")
 
-    recordings = recordings.where(_arrived_on(observed["arrival_days"]))
+    # In a table laid out by arrival, a date range or a micro-batch then reads only its own part.
+    recordings = recordings.where(around_days("modified_at", observed["arrival_days"]))
     slices = slice_audio(chunks.union(probes), recordings, rules.chunking)
     votes = vote_on_chunks(scorer.score(slices.drop("audio_path", "start_ms", "end_ms")))
     votes = with_speaker(votes, rules.min_confidence, rules.digits)
     return Annotation(paired, checkpoint(votes if keep_voices else votes.drop("voice")))
-
-
-def _arrived_on(days: Sequence[int]) -> str:
-    """A filter on `modified_at` that covers the given days and that a file scan can skip by.
-
-    A run over a date range or over newly listed sessions then reads little of an archive that is
-    laid out in order of arrival.
-    """
-    days = sorted(days)
-    gaps = sorted((gap for gap in pairwise(days) if gap[1] > gap[0] + 1), key=lambda g: g[0] - g[1])
-    widest = gaps[: _MAX_ARRIVAL_SPANS - 1]
-    borders = sorted(days[:1] + [day for gap in widest for day in gap] + days[-1:])
-    spans = [
-        f"modified_at >= timestamp_seconds({first * SECONDS_PER_DAY})"
-        f" AND modified_at < timestamp_seconds({(last + 1) * SECONDS_PER_DAY})"
-        for first, last in zip(borders[::2], borders[1::2])
-    ]
-    return " OR ".join([*spans, "modified_at IS NULL"])

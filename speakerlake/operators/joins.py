@@ -91,18 +91,25 @@ class Demand:
         bulky = split(bulky) if split else bulky
         on = [self.key, *also_on]
         lanes = self._lanes_of_hot_keys(on)
-        if lanes is None:
-            strategy = "broadcast" if self.observed["small"] else "shuffle_hash"
-            return bulky.join(self.rows.hint(strategy), on)
-
-        def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
-            hot = rows.join(F.broadcast(lanes), F.xxhash64(*on) == F.col("_hot"), "left")
-            return hot.select(*rows.columns, lane.alias("_lane")).repartition(*on, "_lane")
-
-        n_lanes = F.coalesce("_lanes", F.lit(1))
-        asking = in_lanes(self.rows, F.pmod(F.xxhash64(*self.rows.columns), n_lanes))
-        copies = in_lanes(bulky, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
-        return copies.join(asking.hint("shuffle_hash"), [*on, "_lane"]).drop("_lane")
+        if lanes is None and self.observed["small"]:
+            return bulky.join(F.broadcast(self.rows), on)
+
+        asking = self.rows
+        if lanes is not None:
+
+            def in_lanes(rows: DataFrame, lane: Column) -> DataFrame:
+                hot = rows.join(F.broadcast(lanes), F.xxhash64(*on) == F.col("_hot"), "left")
+                return hot.select(*rows.columns, lane.alias("_lane"))
+
+            n_lanes = F.coalesce("_lanes", F.lit(1))
+            asking = in_lanes(asking, F.pmod(F.xxhash64(*asking.columns), n_lanes))
+            bulky = in_lanes(bulky, F.explode(F.sequence(F.lit(0), n_lanes - 1)))
+            on = [*on, "_lane"]
+
+        # The number of tasks follows the work, which also keeps each task's hash table small.
+        n_cores = asking.sparkSession.sparkContext.defaultParallelism
+        asking = asking.repartition(max(n_cores, self.count // self._task_rows), *on)
+        return bulky.join(asking.hint("shuffle_hash"), on).drop("_lane")
 
     def left_join(
         self,

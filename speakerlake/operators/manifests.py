@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.operators.joins import splittable
+from speakerlake.scratch import checkpoint
 
 # A file set is summed up as the totals of this many 60-bit words of its entries' digests.
 _DIGEST_WORDS = 4
@@ -85,6 +86,6 @@ def fingerprint(manifest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def identical_versions(manifests: DataFrame) -> DataFrame:
     """Each version's fingerprint, and as `same_as` the smallest version with the same files."""
-    prints = fingerprint(manifests, ["top_hash"])
+    prints = checkpoint(fingerprint(manifests, ["top_hash"]))
     firsts = prints.groupBy("fingerprint").agg(F.min("top_hash").alias("same_as"))
     return prints.join(splittable(firsts), "fingerprint").select(*prints.columns, "same_as")

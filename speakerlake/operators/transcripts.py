@@ -68,15 +68,12 @@ def attach_speakers(sentences: DataFrame, votes: DataFrame) -> DataFrame:
 def attach_names(paired: DataFrame, votes: DataFrame) -> DataFrame:
     """Add `names`, the `(sentence_index, speaker)` entries to write into a session's transcript.
 
-    The votes must be for sentences of the transcript, so the list is never longer than it.
+    It is null for a session without any vote. The votes that name a speaker must be for sentences
+    of the transcript, so the list is never longer than the one in the session's row.
     """
-    names = (
-        votes.where("speaker IS NOT NULL")
-        .groupBy("session_id")
-        .agg(F.expr("collect_list(struct(sentence_index, speaker)) AS names"))
-    )
-    with_names = paired.join(names, "session_id", "left")
-    return with_names.withColumn("names", F.expr("coalesce(names, array())"))
+    names = "collect_list(struct(sentence_index, speaker)) FILTER (WHERE speaker IS NOT NULL)"
+    per_session = votes.groupBy("session_id").agg(F.expr(names).alias("names"))
+    return paired.join(per_session, "session_id", "left")
 
 
 def sentence_length_quantiles(sentences: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

@@ -1,6 +1,7 @@
 """Annotating transcripts: one pair, many pairs, or all sessions of a date range."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -67,12 +68,13 @@ def annotate_sessions(
     `output` receives the annotated transcripts, the results table and the errors table. A
     `storage_folder` receives copies of them in a subfolder named for the run.
     """
+    run_folder = paths.run_folder(storage_folder, datetime.now(UTC))
     archive.validate("meeting_sessions", "transcript_files", "audio_files")
     if instance is not None and isinstance(model, str):
         archive.store.resolve(instance + paths.MODEL_PACKAGE_SUFFIX, model)
     sessions = session_meta(filter_sessions(archive.sessions, instance, start, end))
-    scorer = _scorer(archive, model, model_cache)
-    return _run(archive, sessions, scorer, output, storage_folder, rules, start, end)
+    annotation = find_speakers(archive, sessions, model, model_cache, rules)
+    return _write_run(annotation, output, run_folder, start, end)
 
 
 def annotate_transcripts(
@@ -89,13 +91,14 @@ def annotate_transcripts(
     A row may name its own `destination` below `output`, and carry a unique `session_id`, an
     `event_id` and a `session_datetime` through to the results.
     """
+    run_folder = paths.run_folder(storage_folder, datetime.now(UTC))
     if lacking := {"instance", "transcript_path", "audio_path"} - set(pairs.columns):
         raise ValueError(f"The pairs lack the columns {sorted(lacking)}.")
     if "session_id" not in pairs.columns:
         pairs = pairs.distinct().withColumn("session_id", F.expr("sha2(to_json(struct(*)), 256)"))
     sessions = pairs.to(StructType.fromDDL(_PAIRS))
-    scorer = _scorer(archive, model, model_cache)
-    return _run(archive, sessions, scorer, output, storage_folder, rules)
+    annotation = find_speakers(archive, sessions, model, model_cache, rules)
+    return _write_run(annotation, output, run_folder)
 
 
 def annotate_transcript(
@@ -137,15 +140,27 @@ def annotate_from_votes(
 
 
 def find_speakers(
-    archive: Archive, sessions: DataFrame, scorer: Scorer, rules: Rules = Rules(), **options: bool
+    archive: Archive,
+    sessions: DataFrame,
+    model: str | Scorer | None = None,
+    model_cache: str | None = None,
+    rules: Rules = Rules(),
+    keep_voices: bool = False,
 ) -> Annotation:
     """Run each session through the model of its instance, without writing any output."""
+
+    def load_scorer() -> Scorer:
+        if isinstance(model, str | None):
+            return stored_scorer(archive, model, cache_folder=model_cache)
+        return model
+
     sessions = sessions.withColumn("package", paths.model_package())
-    return annotate(sessions, archive.transcripts, archive.recordings, scorer, rules, **options)
+    media = archive.transcripts, archive.recordings
+    return annotate(sessions, *media, load_scorer, rules, keep_voices)
 
 
 def write_transcripts(
-    annotation: Annotation, output: str, run_folder: str | None = None, *keep: str
+    annotation: Annotation, output: str, run_folder: str | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Write the transcript of every session without an error, and return all the outcomes.
 
@@ -204,27 +219,16 @@ def write_reports(
     return results.path(batch)
 
 
-def _scorer(archive: Archive, model: str | Scorer | None, model_cache: str | None) -> Scorer:
-    if isinstance(model, str | None):
-        return stored_scorer(archive, model, cache_folder=model_cache)
-    return model
-
-
-def _run(
-    archive: Archive,
-    sessions: DataFrame,
-    scorer: Scorer,
+def _write_run(
+    annotation: Annotation,
     output: str,
-    storage_folder: str | None,
-    rules: Rules,
+    run_folder: str | None,
     start: Moment | None = None,
     end: Moment | None = None,
 ) -> AnnotationRun:
-    run_folder = paths.run_folder(storage_folder, datetime.now(UTC)) if storage_folder else None
-    annotation = find_speakers(archive, sessions, scorer, rules)
     outcomes = write_transcripts(annotation, output, run_folder)
     counts, results_path, *_ = run_together(
-        archive.spark,
+        outcomes.sparkSession,
         outcome_counts(outcomes).first,
         *(partial(write_reports, outcomes, f, start, end) for f in (output, run_folder) if f),
     )

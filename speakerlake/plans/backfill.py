@@ -23,8 +23,8 @@ def read_sentences(spark: SparkSession, folder: str) -> DataFrame:
     return BatchTable(spark, folder, _SENTENCES).latest(*SENTENCE_KEY)
 
 
-def store_sentences(archive: Archive, folder: str, scorer: Scorer) -> None:
-    """Annotate the whole archive into a table of sentences."""
+def store_sentences(archive: Archive, folder: str, scorer: Scorer | None = None) -> None:
+    """Annotate the whole archive into a table of sentences, by default with the usual models."""
     sentences = _sentences(archive, session_meta(archive.sessions), scorer)
     BatchTable(archive.spark, folder, _SENTENCES).replace(sentences)
 
@@ -57,6 +57,6 @@ def reannotate(archive: Archive, folder: str, scorer: Scorer) -> DataFrame:
     return old.join(new, SENTENCE_KEY).where(~F.expr("old_speaker <=> new_speaker"))
 
 
-def _sentences(archive: Archive, sessions: DataFrame, scorer: Scorer) -> DataFrame:
+def _sentences(archive: Archive, sessions: DataFrame, scorer: Scorer | None) -> DataFrame:
     named = find_speakers(archive, sessions, scorer).sentences("model_hash")
     return named.select(*SENTENCE_KEY, "text", "speaker_name", "confidence", "model_hash")

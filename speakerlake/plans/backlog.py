@@ -54,7 +54,7 @@ def annotate_resumably(
         scorer = scorer or stored_scorer(archive)
         run_no = F.lit(stored.agg(F.expr("coalesce(max(run_no), 0) + 1")).first()[0])
     for wave in islice(waves, stop_after):
-        outcomes = write_transcripts(find_speakers(archive, wave, scorer, rules), output)
+        outcomes = write_transcripts(find_speakers(archive, wave, scorer, rules=rules), output)
         table.append(outcomes.withColumn("run_no", run_no))
     if stop_after is None or stop_after >= len(waves):
         _refresh_reports(table, output)
@@ -82,8 +82,8 @@ def annotate_incrementally(
     sessions = session_meta(archive.sessions).join(earlier, "session_id", "left")
     pending, observed = checkpoint_and_observe(sessions.where("settled IS NOT TRUE"), n="count(1)")
     if observed["n"]:
-        annotation = find_speakers(archive, pending, scorer or stored_scorer(archive), rules)
-        outcomes = write_transcripts(annotation, output, None, "first_error")
+        annotation = find_speakers(archive, pending, scorer, rules=rules)
+        outcomes = write_transcripts(annotation, output, keep=["first_error"])
         table.append(outcomes.withColumn("run_no", F.lit(run_no)))
     _refresh_reports(table, output)
     return read_outcomes(archive.spark, output)

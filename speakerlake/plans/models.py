@@ -103,7 +103,7 @@ def pull_instance_models(
         destination,
         "pull",
         pin=never_pushed.selectExpr("package || '@' || pinned_hash path", "'unknown_hash' reason"),
-        version=without_folder.selectExpr("package || '@' || top_hash path", "'no_model' reason"),
+        version=without_folder.selectExpr("package || '@' || top_hash path", "'no_folder' reason"),
         file=damaged_files(delivered),
     )
     intact = delivered.where("intact")

@@ -19,6 +19,7 @@ from speakerlake.functions.paths import (
     package_instance,
 )
 from speakerlake.functions.times import this_second
+from speakerlake.operators.examples import SPLITS
 from speakerlake.operators.features import extract_features
 from speakerlake.operators.manifests import (
     drop_training_artifacts,
@@ -59,13 +60,13 @@ def usable_features(
     featured, observed = checkpoint_and_observe(
         extract_features(examples),
         n_unusable="count(problem)",
-        splits="collect_set(if(problem IS NULL, split, NULL))",
+        **{split: f"count_if(problem IS NULL AND split = '{split}')" for split in SPLITS},
     )
     log.info("%d examples are not usable.", observed["n_unusable"])
     if report_folder is not None:
         unusable = featured.dropna(subset="problem").withColumnRenamed("problem", "reason")
         save_table(unusable.drop("features"), f"{report_folder}/quarantine/examples")
-    if empty := [split for split in required if split not in observed["splits"]]:
+    if empty := [split for split in required if not observed[split]]:
         raise EmptySplitError(f"The dataset has no usable example in: {', '.join(empty)}.")
     return featured.where("problem IS NULL").drop("problem")
 

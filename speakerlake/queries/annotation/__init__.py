@@ -67,7 +67,7 @@ def reannotate_with_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, folder = Archive(spark, data_dir), new_folder(spark, "sentences")
     _, best = run_together(
         spark,
-        lambda: backfill.store_sentences(archive, folder, stored_scorer(archive)),
+        lambda: backfill.store_sentences(archive, folder),
         lambda: backfill.most_accurate_scorer(archive),
     )
     return backfill.reannotate(archive, folder, best)
@@ -91,7 +91,7 @@ def cluster_unnamed_voices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentences that stay unnamed, grouped by voice so that they can be labeled in bulk."""
     archive = Archive(spark, data_dir)
     sessions = session_meta(archive.sessions)
-    found = annotate.find_speakers(archive, sessions, stored_scorer(archive), keep_voices=True)
+    found = annotate.find_speakers(archive, sessions, keep_voices=True)
     unnamed = found.sentences("instance").where("confidence IS NOT NULL AND speaker_name IS NULL")
     voices = unnamed.selectExpr(*SENTENCE_KEY, "instance", "voice AS vector")
     return cluster_vectors(voices, "instance", SENTENCE_KEY, k=8)

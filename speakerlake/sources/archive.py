@@ -58,15 +58,18 @@ class Archive:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._store = store
-        self._opened: dict[str, DataFrame] = {}
+        self._given: dict[str, DataFrame] = {}
+        self._listed: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        if name not in self._opened and self._is_loose(name):
+        if name in self._given:
+            return self._given[name]
+        if not self._is_loose(name):
+            return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        if name not in self._listed:
             as_text = TABLE_SCHEMAS[name] == schemas.TEXT_FILES
-            self._opened[name] = read_folder(self.spark, f"{self.folder}/{name}", as_text)
-        if name in self._opened:
-            return self._opened[name]
-        return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+            self._listed[name] = read_folder(self.spark, f"{self.folder}/{name}", as_text)
+        return self._listed[name]
 
     @property
     def store(self) -> PackageSource:
@@ -78,9 +81,15 @@ class Archive:
         if unknown := tables.keys() - TABLE_SCHEMAS.keys():
             raise ValueError(f"An archive has no tables named {sorted(unknown)}.")
         changed = copy.copy(self)
-        changed._opened = {**self._opened, **tables}
+        changed._given = {**self._given, **tables}
         return changed
 
+    def refreshed(self) -> Self:
+        """The same archive, with its folders of loose files to be listed anew."""
+        fresh = copy.copy(self)
+        fresh._listed = {}
+        return fresh
+
     def before(self, moment: Moment, *names: str) -> Self:
         """The archive with the named tables cut back to what had arrived before `moment`."""
 
@@ -95,7 +104,7 @@ class Archive:
         run_together(self.spark, *(partial(self._validate, name) for name in names))
 
     def _validate(self, name: str) -> None:
-        is_parquet = name not in self._opened and not self._is_loose(name)
+        is_parquet = name not in self._given and not self._is_loose(name)
         rows = self.spark.read.parquet(self._path(name)) if is_parquet else self.table(name)
         found = {field.name: type(field.dataType) for field in rows.schema}
         wrong = [

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from speakerlake.sources.files import hadoop_path
 
 # Number of the write, whether it adds to or replaces the table, its tag, and a random attempt id.
-_BATCH_FOLDER = re.compile(r"batch=(\d{9}-(?:add|all)-[0-9a-f]*-[0-9a-f]+)")
+_COMPLETE_BATCH = re.compile(r"/batch=(\d{9}-(?:add|all)-[0-9a-f]*-[0-9a-f]+)/_SUCCESS")
 
 # For tables of audio and whole files: small row groups, so that one fits in memory when unpacked.
 BULKY_PARQUET = {
@@ -109,9 +109,10 @@ class BatchTable:
 
     def _complete(self) -> list[str]:
         system, markers = hadoop_path(self.spark, f"{_not_a_glob(self.folder)}/batch=*/_SUCCESS")
-        found = system.globStatus(markers) or ()
-        names = (marker.getPath().getParent().getName() for marker in found)
-        return sorted(match[1] for match in map(_BATCH_FOLDER.fullmatch, names) if match)
+        # One string crosses from the JVM, where a list would take several calls for each batch.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(markers))
+        return sorted(_COMPLETE_BATCH.findall(apache.commons.lang3.ArrayUtils.toString(paths)))
 
 
 def save_table(rows: DataFrame, folder: str) -> DataFrame:

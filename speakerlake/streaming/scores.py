@@ -85,4 +85,5 @@ def _remember(
     (batches,), _ = run_together(
         spark, related.agg(F.collect_set("held_in")).first, lambda: index.append(topics, tag)
     )
+    index.compact("topic", "held_in", max_batches=COMPACT_AFTER)
     return fresh, records.read(batches)

@@ -14,7 +14,7 @@ from speakerlake.session import run_together
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.reports import errors_table, results_table
 from speakerlake.sources.tables import BatchTable
-from speakerlake.streaming.runner import Pace, start, start_into
+from speakerlake.streaming.runner import COMPACT_AFTER, Pace, start, start_into
 
 
 def annotate_feed(
@@ -37,7 +37,7 @@ def annotate_feed(
         batch = table.find(tag)
         if batch is None:
             pending = unfinished(session_meta(listed), table.read())
-            annotation = find_speakers(archive, pending, scorer, rules)
+            annotation = find_speakers(archive.refreshed(), pending, scorer, rules=rules)
             batch = table.append(write_transcripts(annotation, output), tag)
         outcomes = table.read([batch])
         run_together(
@@ -45,6 +45,7 @@ def annotate_feed(
             lambda: results_table(spark, output).append(successful_outcomes(outcomes), tag),
             lambda: errors_table(spark, output).append(failed_outcomes(outcomes), tag),
         )
+        table.compact("session_id", max_batches=COMPACT_AFTER)
 
     return start(feed, output, store, pace)
 

@@ -33,7 +33,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Far from UTC, so that any dependence on the session's time zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    # Each task may be tried twice, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

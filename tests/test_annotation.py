@@ -190,6 +190,8 @@ def test_an_archive_may_keep_its_media_as_loose_files(odd, scorer, tmp_path):
     outcome = annotate.annotate_transcript(loose, "city_a", "x/.t", "_a", output, model=scorer)
     written = json.loads(Path(output, outcome.annotated_transcript_path).read_text())
     assert written["sentences"][0]["speaker_name"] == "ada"
+    (tmp_path / "audio_files" / "late").write_bytes(SOUND)
+    assert (loose.recordings.count(), loose.refreshed().recordings.count()) == (1, 2)
 
 
 @pytest.mark.parametrize(("instance", "name"), [(None, "unlisted"), ("city_a", "b1")])

@@ -2,12 +2,17 @@
 
 import random
 import re
+from datetime import UTC, datetime, timedelta
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from speakerlake.functions.times import around_days
 from speakerlake.operators import joins
 from speakerlake.operators.audio import chunk_for_slicing, slice_audio
 from speakerlake.operators.clustering import cluster_vectors
@@ -15,7 +20,11 @@ from speakerlake.operators.graphs import connected_components, page_rank
 from speakerlake.operators.neighbors import nearest_neighbors
 from speakerlake.operators.ranking import with_position
 from speakerlake.operators.transcripts import attach_transcripts, session_sentences
+from speakerlake.plans.annotate import annotate_sessions
+from speakerlake.plans.prepare import prepare_dataset
 from speakerlake.queries import annotation, debate, media, packages, preparation, scores, training
+from speakerlake.sources.archive import TABLE_SCHEMAS
+from speakerlake.sources.datasets import read_dataset
 from speakerlake.sources.files import read_folder, write_files
 from tests.compare import assert_same, plan_of, rows_of
 from tests.made_up import transcript
@@ -126,6 +135,34 @@ def test_results_stay_when_nothing_is_small_and_keys_are_hot(spark, odd_dir, con
     assert_same(query(spark, odd_dir), usual)
 
 
+def test_tasks_that_die_halfway_change_no_result(odd, tmp_path):
+    def die_on_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made to fail")
+
+    def results(archive, output) -> list:
+        outcomes = annotate_sessions(archive, f"{output}/annotated").outcomes
+        dataset = read_dataset(odd.spark, prepare_dataset(archive, f"{output}/prepared").folder)
+        texts = {path.name: path.read_text() for path in output.rglob("*-annotated.json")}
+        return [rows_of(outcomes), rows_of(dataset), texts]
+
+    tables = {name: odd.table(name) for name in TABLE_SCHEMAS}
+    shaky = {name: t.mapInArrow(die_on_first_attempt, t.schema) for name, t in tables.items()}
+    assert results(odd.with_tables(**shaky), tmp_path / "shaky") == results(odd, tmp_path / "calm")
+
+
+def test_a_run_over_few_days_skips_the_rest_of_a_table_in_arrival_order(spark, tmp_path):
+    arrivals = [datetime(1970, 1, 1, 23, 59, 59, 999, UTC) + timedelta(day) for day in range(100)]
+    table = pa.table({"day": range(100), "modified_at": arrivals})
+    pq.write_table(table, tmp_path / "files.parquet", row_group_size=1)
+    nearby = around_days("modified_at", [90, 3, 4, 6, 50], max_spans=3)
+    scan = spark.read.parquet(str(tmp_path)).where(nearby)
+    assert [row.day for row in scan.collect()] == [3, 4, 5, 6, 50, 90]
+    leaf = scan._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert leaf.metrics().apply("numOutputRows").value() == 6
+
+
 def test_a_hot_key_is_spread_over_many_tasks(spark, configure):
     configure({joins.HOT_KEY_ROWS: "100", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     asking = spark.range(6000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
