@@ -42,6 +42,7 @@ _OPTIONS = {
     "equalize": {"help": "give the labels of a split equal counts", "action": "store_true"},
     "dataset": {"help": "folder of a prepared dataset"},
     "model-name": {"help": "name of the model's folder in a version", "default": MODEL_FOLDER},
+    "conf": {"help": "a Spark setting as NAME=VALUE; may be repeated", "action": "append"},
     "n": {"help": "how many to list; 0 lists all", "type": int, "default": 10},
 }
 
@@ -166,7 +167,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     for job, required, optional in _JOBS:
         command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
         command.set_defaults(job=job)
-        for name in f"{required} {optional}".split():
+        for name in f"{required} {optional} conf".split():
             command.add_argument(f"--{name}", required=name in required.split(), **_OPTIONS[name])
     args = parser.parse_args(argv)
     if not (vars(args).get("archive") or args.store):
@@ -176,7 +177,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("speakerlake").setLevel(logging.INFO)
-    if result := args.job(SparkSession.getActiveSession() or build_session(), args):
+    settings = dict(setting.partition("=")[::2] for setting in args.conf or ())
+    if result := args.job(SparkSession.getActiveSession() or build_session(None, settings), args):
         print(result)
 
 

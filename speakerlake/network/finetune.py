@@ -24,6 +24,7 @@ from speakerlake.operators.metrics import evaluate
 from speakerlake.operators.scoring import predict
 from speakerlake.plans.train import EmptySplitError, publish_evaluated, publish_unevaluated
 from speakerlake.scratch import checkpoint, checkpoint_and_observe
+from speakerlake.session import one_row
 from speakerlake.sources.files import Folder, qualified, read_folder
 from speakerlake.sources.store import PackageStore
 
@@ -63,14 +64,17 @@ def finetune_network(
     work.write(ENCODER_FILE, pretrained.read(ENCODER_FILE))
     work.write(NETWORK_FILE, json.dumps(network).encode())
 
-    run = {"package": F.lit(package), "started_at": started_at, "n_train": F.lit(observed["n"])}
+    run = one_row(spark, package=package).withColumns(
+        {"started_at": started_at, "n_train": F.lit(observed["n"])}
+    )
     files = read_folder(spark, work_folder).withColumnRenamed("path", "relative_path")
     files = checkpoint(files.withColumn("package", F.lit(package)))
-    publish_unevaluated(store, files, spark.range(1).withColumns(run), model_name)
+    publish_unevaluated(store, files, run, model_name)
 
     scored = NetworkScorer(spark, work_folder).score(usable.where("split = 'valid'"))
     metrics = evaluate(predict(scored)).withColumnRenamed("n_examples", "n_valid")
-    return publish_evaluated(store, files, metrics.withColumns(run), model_name).first().top_hash
+    run = run.withColumn("metrics", metrics.select(F.struct("*")).scalar()).select("*", "metrics.*")
+    return publish_evaluated(store, files, run, model_name).first().top_hash
 
 
 def _train_layers(embedded: DataFrame, work: Folder, schedule: Schedule) -> dict:

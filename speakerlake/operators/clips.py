@@ -40,8 +40,7 @@ def describe_clips(clips: DataFrame) -> DataFrame:
 
 def unusable_clips(described: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """`(path, reason)` for the described clips that yield no chunk."""
-    reason = f"coalesce(problem, if(duration_ms < {chunking.min_ms}, 'too_short', NULL)) AS reason"
-    return described.selectExpr("path", reason).dropna()
+    return described.selectExpr("path", f"{_problem(chunking)} AS reason").dropna()
 
 
 def restrict_conversations(rows: DataFrame, listed: DataFrame) -> DataFrame:
@@ -57,13 +56,17 @@ def chunk_clips(described: DataFrame, chunking: Chunking = Chunking()) -> DataFr
 
 
 def cut_clips(clips: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """The chunks of `chunk_clips` with their audio, cut where each clip is read."""
+    """The chunks of `chunk_clips` with their audio, cut where each clip is read.
+
+    A clip without any chunk gives one row with a `problem`, so it need not be read again to report.
+    """
     start = f"piece * {chunking.max_ms}"
     return (
         clips.select("*", wav.pieces("content", chunking.max_ms, chunking.max_ms))
-        .where(f"duration_ms - {start} >= {chunking.min_ms}")
+        .where(f"piece = 0 OR duration_ms - {start} >= {chunking.min_ms}")
         .selectExpr(
-            "* EXCEPT (content, piece, duration_ms)",
+            "* EXCEPT (content, piece, problem, duration_ms)",
+            f"{_problem(chunking)} AS problem",
             "int(piece) AS chunk_index",
             f"{start} AS start_ms",
             f"least({start} + {chunking.max_ms}, duration_ms) AS end_ms",
@@ -71,6 +74,10 @@ def cut_clips(clips: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     )
 
 
+def _problem(chunking: Chunking) -> str:
+    return f"coalesce(problem, if(duration_ms < {chunking.min_ms}, 'too_short', NULL))"
+
+
 def _is_clip(root: str) -> Column:
     below_root = F.expr(f"substring(path, {len(root) + 2})")
     return F.col("path").startswith(f"{root}/") & below_root.rlike(r"\A[^/]+/[^/]+/[^/]+\.wav\z")

@@ -1,6 +1,7 @@
 """Manifests: the keys, sizes and digests of the files of a version."""
 
 import hashlib
+import operator
 import posixpath
 from collections.abc import Sequence
 from functools import reduce
@@ -24,14 +25,16 @@ def select_folders(files: DataFrame, folders: Sequence[str]) -> DataFrame:
     names = [posixpath.basename(folder) for folder in folders]
     if not names or "" in names or len(set(names)) < len(names):
         raise ValueError(f"Give one or more folders with distinct base names, not {folders}.")
-    parts = [
-        files.where(F.col("path").startswith(f"{folder}/")).selectExpr(
-            f"substring(path, {len(folder) - len(name) + 1}) AS logical_key",
-            "binary(content) AS content",
-        )
-        for folder, name in zip(folders, names)
+    inside = [F.col("path").startswith(f"{folder}/") for folder in folders]
+    # Folders may be nested, so one file can have several keys.
+    keys = [
+        F.when(is_inside, F.expr(f"substring(path, {len(folder) - len(name) + 1})"))
+        for is_inside, folder, name in zip(inside, folders, names)
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return files.where(reduce(operator.or_, inside)).select(
+        F.explode(F.array_compact(F.array(keys))).alias("logical_key"),
+        F.col("content").cast("binary"),
+    )
 
 
 def build_manifest(files: DataFrame) -> DataFrame:

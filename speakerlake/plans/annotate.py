@@ -26,7 +26,7 @@ from speakerlake.operators.transcripts import (
 )
 from speakerlake.plans.models import stored_scorer
 from speakerlake.scratch import checkpoint
-from speakerlake.session import run_together
+from speakerlake.session import one_row, run_together
 from speakerlake.sources import schemas
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.files import write_files
@@ -113,10 +113,8 @@ def annotate_transcript(
     model_cache: str | None = None,
 ) -> Row:
     """Annotate one transcript. The outcome has its `annotated_transcript_path` or an `error`."""
-    pair = archive.spark.sql(
-        "SELECT ? AS instance, ? AS transcript_path, ? AS audio_path, string(?) AS destination",
-        [instance, transcript_path, audio_path, destination],
-    )
+    files = {"transcript_path": transcript_path, "audio_path": audio_path}
+    pair = one_row(archive.spark, instance=instance, **files, destination=destination)
     run = annotate_transcripts(archive, pair, output, model, storage_folder, model_cache)
     return run.outcomes.first()
 

@@ -123,8 +123,7 @@ def store_annotation_chunks(
 
     def cut() -> DataFrame:
         slices = slice_audio(wanted.drop("has_session"), archive.recordings, chunking)
-        write_chunks(as_chunks(slices, "annotation"), f"{output}/chunks", "annotation")
-        stored = read_chunks(archive.spark, f"{output}/chunks", "annotation")
+        stored = write_chunks(as_chunks(slices, "annotation"), f"{output}/chunks", "annotation")
         quarantine(output, "chunks", chunk=_uncut(wanted, stored, archive.recordings))
         return stored
 
@@ -148,12 +147,9 @@ def store_clip_chunks(
     if conversations is not None:
         taken = clips.restrict_conversations(taken, conversations)
     chunks = as_chunks(clips.cut_clips(taken, chunking), "clip")
-    unusable = clips.unusable_clips(clips.describe_clips(taken), chunking)
-    run_together(
-        files.sparkSession,
-        lambda: write_chunks(chunks, f"{output}/chunks", "clip"),
-        lambda: quarantine(output, "clips", file=clips.misfiled(files, root), clip=unusable),
-    )
+    stored = write_chunks(chunks, f"{output}/chunks", "clip")
+    unusable = stored.selectExpr("source_path AS path", "problem AS reason").dropna()
+    quarantine(output, "clips", file=clips.misfiled(files, root), clip=unusable)
 
 
 def as_chunks(slices: DataFrame, origin: str) -> DataFrame:
@@ -161,7 +157,7 @@ def as_chunks(slices: DataFrame, origin: str) -> DataFrame:
     chunks = as_wav(slices).withColumns({"origin": F.lit(origin), "source_path": F.col("path")})
     if "segment_index" not in chunks.columns:
         chunks = chunks.withColumn("segment_index", F.lit(0))
-    return chunks.select(StructType.fromDDL(schemas.CHUNKS).names)
+    return chunks.to(StructType.fromDDL(f"{schemas.CHUNKS}, problem string"))
 
 
 def _uncut(wanted: DataFrame, stored: DataFrame, recordings: DataFrame) -> DataFrame:

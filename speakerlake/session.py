@@ -1,11 +1,11 @@
-"""Spark sessions set up for tables that hold audio."""
+"""Spark sessions set up for tables that hold audio, and small helpers for using one."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; they only make the jobs faster and lighter on memory.
 RECOMMENDED_SETTINGS = {
@@ -35,6 +35,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def one_row(spark: SparkSession, **texts: str | None) -> DataFrame:
+    """A table of one row. Selected literals would fold into joins and make them cross joins."""
+    values = ", ".join("string(?)" for _ in texts)
+    return spark.sql(f"VALUES ({values})", list(texts.values())).toDF(*texts)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -26,18 +26,23 @@ def read_dataset(spark: SparkSession, folder: str, split: str | None = None) ->
     return examples if split is None else examples.where(F.col("split") == split)
 
 
-def write_chunks(chunks: DataFrame, folder: str, origin: str) -> None:
-    """Replace the stored chunks of one origin; those of the other are not rewritten."""
-    _chunk_table(chunks.sparkSession, folder, origin).replace(chunks)
+def write_chunks(chunks: DataFrame, folder: str, origin: str) -> DataFrame:
+    """Replace the stored chunks of one origin, without rewriting the other; return them as stored.
+
+    A row with a `problem` notes a source that gave no chunk. `read_chunks` leaves those out.
+    """
+    table = _chunk_table(chunks.sparkSession, folder, origin)
+    return table.read([table.replace(chunks)]).drop("batch")
 
 
 def read_chunks(spark: SparkSession, folder: str, *origins: str) -> DataFrame:
     """The stored chunks of the given origins, or of all."""
     parts = [_chunk_table(spark, folder, origin).read() for origin in origins or ORIGINS]
-    return reduce(DataFrame.unionByName, parts).drop("batch")
+    return reduce(DataFrame.unionByName, parts).where("problem IS NULL").drop("problem", "batch")
 
 
 def _chunk_table(spark: SparkSession, folder: str, origin: str) -> BatchTable:
     if origin not in ORIGINS:
         raise ValueError(f"The origin must be one of {ORIGINS}, not {origin!r}.")
-    return BatchTable(spark, f"{folder}/{origin}", schemas.CHUNKS, options=BULKY_PARQUET)
+    schema = f"{schemas.CHUNKS}, problem string"
+    return BatchTable(spark, f"{folder}/{origin}", schema, options=BULKY_PARQUET)

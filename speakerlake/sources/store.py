@@ -9,7 +9,7 @@ from speakerlake.operators.joins import Demand, broadcast_if_small, splittable
 from speakerlake.operators.manifests import EMPTY_FINGERPRINT, build_manifest, fingerprint
 from speakerlake.operators.versions import choose_versions
 from speakerlake.scratch import checkpoint
-from speakerlake.session import run_together
+from speakerlake.session import one_row, run_together
 from speakerlake.sources import schemas
 from speakerlake.sources.tables import BULKY_PARQUET, BatchTable
 
@@ -45,8 +45,8 @@ class PackageSource(ABC):
 
     def version(self, package: str, top_hash: str | None = None) -> DataFrame:
         """The result of `resolve` as a row `(package, top_hash)`."""
-        values = {"package": package, "top_hash": self.resolve(package, top_hash)}
-        return self.versions.sparkSession.sql("SELECT :package package, :top_hash top_hash", values)
+        resolved = self.resolve(package, top_hash)
+        return one_row(self.versions.sparkSession, package=package, top_hash=resolved)
 
 
 class PackageTables(PackageSource):
@@ -146,8 +146,7 @@ class PackageStore(PackageSource):
 
     def publish_one(self, files: DataFrame, package: str, message: str) -> str:
         """Publish `(logical_key, content)` rows as a version of `package`, and return its hash."""
-        values = {"package": package, "message": message}
-        push = self.spark.sql("SELECT :package package, :message message", values)
+        push = one_row(self.spark, package=package, message=message)
         return self.publish(files.withColumn("package", F.lit(package)), push).first().top_hash
 
     def growth(self) -> DataFrame:

@@ -28,7 +28,8 @@ def ingest_clips(
     def store(arrived: DataFrame, tag: str) -> None:
         spark = arrived.sparkSession
         taken = clips.labeled_clips(arrived, root)
-        examples = assign_splits(as_chunks(clips.cut_clips(taken, chunking), "clip"))
+        chunks = as_chunks(clips.cut_clips(taken, chunking), "clip")
+        examples = assign_splits(chunks.where("problem IS NULL").drop("problem"))
         unusable = clips.unusable_clips(clips.describe_clips(taken), chunking)
         rejects = as_rejects(file=clips.misfiled(arrived, root), clip=unusable)
         run_together(

@@ -51,6 +51,31 @@ def test_relational_work_needs_no_python_no_cross_join_and_no_single_task(spark,
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+def test_a_whole_job_reads_its_audio_once_and_has_no_cross_join(odd, tmp_path):
+    history = odd.spark._jsparkSession.sharedState().statusStore()
+
+    def plans() -> dict[int, str]:
+        odd.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(100)
+        runs = map(latest.apply, range(latest.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    def executed(job) -> str:
+        before = plans()
+        job()
+        new = [plan for id, plan in plans().items() if id not in before]
+        text = "".join(plan.partition("== Initial Plan ==")[0] for plan in new)
+        assert new and not re.search("NestedLoop|Cartesian|BatchEvalPython", text)
+        return text
+
+    file_scan = "ReadSchema: struct<path:string,(modified_at:timestamp,)?content:binary>"
+    annotating = executed(lambda: annotate_sessions(odd, str(tmp_path)))
+    assert len(re.findall(file_scan, annotating)) == 1
+    # Once each: the recordings, the clips and the packed annotations.
+    assert len(re.findall(file_scan, executed(lambda: prepare_dataset(odd, str(tmp_path))))) == 3
+    executed(lambda: preparation.prepare_from_pinned_snapshot(odd.spark, odd.folder))
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
     plan = plan_of(media.select_sessions(spark, odd_dir), "formatted")
     assert "EqualTo(instance,city_b)" in plan and "GreaterThanOrEqual(session_datetime" in plan
