@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 _SEED_ROWS = 1000
 _SEED_STEPS = 30
 
+# Vectors within this squared distance differ only by rounding, and are never told apart on purpose.
+_SAME_VECTOR = 1e-18
+
 
 def cluster_vectors(
     rows: DataFrame,
@@ -65,9 +68,10 @@ def _cluster_means(assigned: DataFrame, group: str, k: int, size: int) -> DataFr
     different vectors become further centers.
     """
     gap = squared_distance("vector", "centers[cluster_no]")
+    is_mixed = f"{squared_distance('min(vector)', 'max(vector)')} > {_SAME_VECTOR}"
     clusters = assigned.groupBy(group, "cluster_no").agg(
         F.expr(f"array({', '.join(f'avg(vector[{i}])' for i in range(size))}) AS mean"),
-        F.expr(f"if(min(vector) < max(vector), max(struct({gap}, vector)), NULL) AS farthest"),
+        F.expr(f"if({is_mixed}, max(struct({gap}, vector)), NULL) AS farthest"),
     )
     listed = clusters.groupBy(group).agg(
         F.expr("sort_array(collect_list(struct(cluster_no, mean))) AS entries"),
@@ -91,7 +95,7 @@ def _seed_centers(rows: DataFrame, group: str, key: Sequence[str], k: int, seed:
             return np.square(points[:, None] - np.asarray(centers)).sum(axis=2)
 
         centers = [points[0]]
-        while len(centers) < k and (nearest := gaps(centers).min(axis=1)).any():
+        while len(centers) < k and (nearest := gaps(centers).min(axis=1)).max() > _SAME_VECTOR:
             centers.append(random.choice(points, p=nearest / nearest.sum()))
         for _ in range(_SEED_STEPS):
             owners = gaps(centers).argmin(axis=1)

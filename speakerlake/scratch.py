@@ -1,12 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import queue
 import tempfile
+import threading
 import uuid
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+OBSERVATION_TIMEOUT_SECONDS = 10
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below `spark.checkpoint.dir`.
@@ -44,7 +48,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_observe(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows`, evaluating the named SQL aggregates in the same pass."""
-    observation = Observation()
+    """Checkpoint `rows`, evaluating the named SQL aggregates in the same pass.
+
+    Spark reports observed values through its event queue, which drops events when it is overrun.
+    If they do not arrive in time, they are computed from the checkpoint.
+    """
+    observation, arrived = Observation(), queue.SimpleQueue()
     aggregates = [F.expr(sql).alias(name) for name, sql in metrics.items()]
-    return checkpoint(rows.observe(observation, *aggregates)), observation.get
+    stored = checkpoint(rows.observe(observation, *aggregates))
+    threading.Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        return stored, arrived.get(timeout=OBSERVATION_TIMEOUT_SECONDS)
+    except queue.Empty:
+        return stored, stored.agg(*aggregates).first().asDict()

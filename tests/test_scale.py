@@ -2,6 +2,7 @@
 
 import random
 import re
+import threading
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
@@ -9,9 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
-from pyspark.sql import Window
+from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
+from speakerlake import scratch
 from speakerlake.functions.times import around_days
 from speakerlake.operators import joins
 from speakerlake.operators.audio import chunk_for_slicing, slice_audio
@@ -254,6 +256,18 @@ def test_rare_voices_get_clusters_even_if_one_vector_fills_the_sample(spark):
     assert found.where("id >= 6").select("cluster_no").distinct().count() == 1
 
 
+def test_vectors_that_differ_by_rounding_share_a_cluster(spark):
+    rows = spark.range(40).selectExpr("id", "'g' g", "array(1D + id % 2, 1D + id * 1e-15) vector")
+    found = cluster_vectors(rows, "g", ["id"], k=4)
+    assert found.selectExpr("id % 2", "cluster_no").distinct().count() == 2
+
+
+def test_a_lost_observation_does_not_hang_a_job(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "OBSERVATION_TIMEOUT_SECONDS", 0.1)
+    monkeypatch.setattr(Observation, "get", property(lambda _: threading.Event().wait()))
+    assert scratch.checkpoint_and_observe(spark.range(5), total="sum(id)")[1] == {"total": 10}
+
+
 def test_the_index_finds_neighbors_among_copies_and_in_tiny_groups(spark):
     draw = np.random.default_rng(0)
     points = draw.normal(size=(4000, 8)) + 3 * draw.normal(size=(10, 8))[np.arange(4000) % 10]
