@@ -10,10 +10,8 @@ from pyspark.sql.types import BinaryType
 from speakerlake.functions.spectrum import N_FEATURES
 from speakerlake.functions.sql import let
 
-TRANSCRIPT_FIELDS = (
-    "sentences array<struct<start_time double, end_time double, text string, speaker_name string>>"
-)
-ANNOTATION_FIELDS = "monologues array<struct<speaker struct<id string>, start double, end double>>"
+SENTENCE_FIELDS = "start_time double, end_time double, text string, speaker_name string"
+MONOLOGUE_FIELDS = "speaker struct<id string>, start double, end double"
 MODEL_FIELDS = "labels array<variant>, weights array<array<double>>, bias array<double>"
 
 TRANSCRIPT_INDENT = 4
@@ -22,7 +20,7 @@ TRANSCRIPT_INDENT = 4
 def transcript_sentences(content: str = "content") -> Column:
     """A transcript's sentences as `(start_ms, end_ms, text, speaker_name)`; null if invalid."""
     return F.expr(
-        f"""transform({_json_object(content, TRANSCRIPT_FIELDS)}.sentences, s -> struct(
+        f"""transform({_json_array(content, "sentences", SENTENCE_FIELDS)}, s -> struct(
             {_milliseconds("s.start_time")} AS start_ms, {_milliseconds("s.end_time")} AS end_ms,
             s.text, s.speaker_name))"""
     )
@@ -31,7 +29,7 @@ def transcript_sentences(content: str = "content") -> Column:
 def annotation_segments(content: str = "content") -> Column:
     """An annotation's monologues as `(label, start_ms, end_ms)`; null if it is invalid."""
     return F.expr(
-        f"""transform({_json_object(content, ANNOTATION_FIELDS)}.monologues, m -> struct(
+        f"""transform({_json_array(content, "monologues", MONOLOGUE_FIELDS)}, m -> struct(
             m.speaker.id AS label,
             {_milliseconds("m.start")} AS start_ms, {_milliseconds("m.end")} AS end_ms))"""
     )
@@ -85,10 +83,25 @@ def _rewrite(content: str | None, names: list[dict] | None) -> bytes | None:
     sentences = transcript["sentences"]
     for name in names or ():
         at = name["sentence_index"]
-        sentences[at] = {**(sentences[at] or {}), "speaker_name": name["speaker"]}
+        fields = sentences[at] if isinstance(sentences[at], dict) else {}
+        sentences[at] = fields | {"speaker_name": name["speaker"]}
     return json.dumps(transcript, indent=TRANSCRIPT_INDENT).encode()
 
 
+def _json_array(content: str, name: str, fields: str) -> str:
+    """SQL for the array `name` of a JSON object. An item that is not an object is null.
+
+    `from_json` gives up on the whole array at such an item. Only then is the slower, more tolerant
+    variant parser asked.
+    """
+    kind = f"array<struct<{fields}>>"
+    tolerant = f"try_variant_get(try_parse_json({content}), '$.{name}', '{kind}')"
+    return let(
+        f"if(document IS NULL, NULL, coalesce(document.{name}, {tolerant}))",
+        document=_json_object(content, f"{name} {kind}"),
+    )
+
+
 def _json_object(content: str, fields: str) -> str:
     """SQL for the `fields` of a text that is exactly one JSON object; null for any other text.
 

@@ -13,6 +13,7 @@ from speakerlake.functions import documents, messages, paths, times, wav
 from speakerlake.operators.features import extract_features
 from speakerlake.operators.sessions import filter_sessions
 from speakerlake.operators.transcripts import invalid_transcripts
+from tests import by_hand
 from tests.compare import assert_same, rows_of
 from tests.made_up import block, format_block, model, riff
 
@@ -78,7 +79,7 @@ def test_no_cut_or_flipped_byte_in_a_header_stops_a_job(spark):
     assert extract_features(examples).where("(problem IS NULL) = (features IS NULL)").isEmpty()
 
 
-@settings(max_examples=8, deadline=None, database=None)
+@settings(max_examples=8, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(st.binary(max_size=40), st.integers(1, 384_000), st.integers(1, 300))))
 def test_encoded_audio_decodes_to_itself(spark, formats):
     rows = [(pcm * 2 * channels, rate, channels) for pcm, rate, channels in formats]
@@ -114,6 +115,15 @@ def test_a_time_that_is_no_usable_number_is_null(spark):
     assert each(spark, "string", [text], sentences) == [(None,) * 4, (-1001, None, None, None)]
 
 
+def test_an_item_of_the_wrong_kind_keeps_its_place_and_spoils_no_other(spark):
+    text = '{"sentences": [1, "two", [3], {"text": "four", "end_time": 4}]}'
+    sentences = each(spark, "string", [text], F.inline(documents.transcript_sentences("value")))
+    assert sentences == [(None,) * 4] * 3 + [(None, 4000, "four", None)]
+    text = '{"monologues": [{"speaker": ["a"], "end": 1}, {"speaker": {"id": "b"}, "start": {}}]}'
+    segments = each(spark, "string", [text], F.inline(documents.annotation_segments("value")))
+    assert segments == [(None, None, 1000), ("b", None, None)]
+
+
 def test_only_well_formed_models_are_loaded(spark):
     good = json.loads(model({"b": "ada", "a": "guest"}))
     faults = [
@@ -180,3 +190,21 @@ def test_adjacent_date_ranges_share_no_session(odd):
     assert "1e3" in {row[0] for row in after}
     assert_same(before + after, odd.sessions.dropna(subset="session_datetime"))
     assert_same(filter_sessions(odd.sessions), odd.sessions)
+
+
+JSON_VALUES = st.recursive(
+    st.none() | st.booleans() | st.integers(-9, 9) | st.text(max_size=4),
+    lambda inner: st.lists(inner, max_size=3)
+    | st.dictionaries(st.sampled_from(["sentences", "text", "end_time", "x"]), inner, max_size=3),
+)
+SENTENCE_LISTS = st.fixed_dictionaries({"sentences": st.lists(JSON_VALUES), "x": JSON_VALUES})
+
+
+@settings(max_examples=10, deadline=None, database=None, derandomize=True)
+@given(st.lists(SENTENCE_LISTS | JSON_VALUES, min_size=5))
+def test_any_json_and_any_cut_of_it_is_taken_as_python_takes_it(spark, values):
+    whole = [json.dumps(value) for value in values]
+    texts = [text[:n] for text in whole for n in range(len(text) + 1)]
+    found = [by_hand.json_array(text, "sentences") for text in texts]
+    wanted = [(None if sentences is None else len(sentences),) for sentences in found]
+    assert each(spark, "string", texts, F.size(documents.transcript_sentences("value"))) == wanted

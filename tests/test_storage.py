@@ -59,6 +59,13 @@ def test_a_table_appends_upserts_replaces_and_compacts(spark, tmp_path):
     assert len(table.superseded()) == 2 and table.find("first")
 
 
+def test_an_empty_batch_does_not_disturb_a_partitioned_table(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), "id bigint, split string", partition_by=["split"])
+    for n_rows in (0, 2, 0):
+        table.append(spark.range(n_rows).withColumn("split", F.lit("007")))
+    assert_same(table.read().drop("batch"), [(0, "007"), (1, "007")])
+
+
 def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(3))
