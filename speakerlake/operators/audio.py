@@ -1,11 +1,9 @@
 """Recordings: describing them, and cutting chunks out of them."""
 
 import io
-import wave
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import cache
-from itertools import groupby
+from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from speakerlake.functions import wav
+from speakerlake.functions.wav_stream import open_recording
 from speakerlake.operators.chunks import Chunking, chunk_segments
 from speakerlake.operators.joins import Demand
 from speakerlake.scratch import checkpoint_and_observe
@@ -110,19 +109,13 @@ def _slice_files(chunks: DataFrame, recordings: DataFrame) -> DataFrame:
     cut_type = pa.struct(to_arrow_schema(added))
 
     def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folder_at = cache(Folder)
-        for whole in batches:
-            for at in range(0, len(whole), _CHUNKS_PER_BATCH):
-                batch, cuts = whole.slice(at, _CHUNKS_PER_BATCH), []
-                spans = batch.select(["_folder", "audio_path", "start_ms", "end_ms"]).to_pylist()
-                for (uri, path), own in groupby(spans, lambda s: (s["_folder"], s["audio_path"])):
-                    with _open_recording(folder_at(uri), path) as sound:
-                        cuts += [sound and _cut(sound, s["start_ms"], s["end_ms"]) for s in own]
-                audio = pa.array(cuts, cut_type)
-                columns = [*batch.columns, *audio.flatten()]
-                yield pa.record_batch(columns, batch.schema.names + added.names).filter(
-                    audio.is_valid()
-                )
+        for batch in batches:
+            cuts = _read_spans(batch.select(["_folder", "audio_path", "start_ms", "end_ms"]))
+            for at in range(0, len(batch), _CHUNKS_PER_BATCH):
+                audio = pa.array(islice(cuts, _CHUNKS_PER_BATCH), cut_type)
+                columns = [*batch.slice(at, len(audio)).columns, *audio.flatten()]
+                with_audio = pa.record_batch(columns, batch.schema.names + added.names)
+                yield with_audio.filter(audio.is_valid())
 
     cut = dealt.sortWithinPartitions(*order).mapInArrow(
         cut_batches, StructType([*located.schema, *added])
@@ -130,23 +123,11 @@ def _slice_files(chunks: DataFrame, recordings: DataFrame) -> DataFrame:
     return cut.select(*chunks.columns, *added.names)
 
 
-@contextmanager
-def _open_recording(folder: Folder, path: str) -> Iterator[wave.Wave_read | None]:
-    """A reader for a whole 16-bit PCM file, or else None. Trouble with the storage is raised."""
-    with folder.open(path) as raw, io.BufferedReader(raw, _READ_AHEAD_BYTES) as file:
-        try:
-            sound = wave.Wave_read(file)
-        except (wave.Error, EOFError, RuntimeError):
-            yield None
-            return
-        channels, width, rate, n_frames, *_ = sound.getparams()
-        is_whole = file.tell() + n_frames * channels * width <= raw.size()
-        yield sound if is_whole and rate and width == wav.SAMPLE_BYTES else None
-
-
-def _cut(sound: wave.Wave_read, start_ms: int, end_ms: int) -> tuple[int, int, bytes] | None:
-    rate = sound.getframerate()
-    if end_ms > sound.getnframes() * 1000 // rate:
-        return None
-    sound.setpos(start_ms * rate // 1000)
-    return rate, sound.getnchannels(), sound.readframes(end_ms * rate // 1000 - sound.tell())
+def _read_spans(spans: pa.RecordBatch) -> Iterator[tuple[int, int, bytes] | None]:
+    """The audio of each `(folder, path, start, end)`, opening a file once for its run of rows."""
+    folder_at = cache(Folder)
+    for (uri, path), own in groupby(zip(*spans.to_pydict().values()), lambda span: span[:2]):
+        with folder_at(uri).open(path) as raw, io.BufferedReader(raw, _READ_AHEAD_BYTES) as file:
+            recording = open_recording(file, raw.size())
+            for *_, start_ms, end_ms in own:
+                yield recording and recording.cut(start_ms, end_ms)

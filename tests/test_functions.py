@@ -1,5 +1,6 @@
 """The column expressions on their edge cases. All damaged input is made up."""
 
+import io
 import json
 import struct
 from datetime import UTC, date, datetime
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from speakerlake.functions import documents, messages, paths, times, wav
+from speakerlake.functions.wav_stream import open_recording
 from speakerlake.operators.features import extract_features
 from speakerlake.operators.sessions import filter_sessions
 from speakerlake.operators.transcripts import invalid_transcripts
@@ -27,6 +29,14 @@ def each(spark, kind: str, values, *columns) -> list[tuple]:
     return [tuple(row) for row in rows.coalesce(1).select(*columns).collect()]
 
 
+def assert_seeking_agrees(spark, files) -> None:
+    """Reading from an open file gives what cutting the same bytes in a table gives."""
+    opened = [open_recording(io.BytesIO(file or b""), len(file or b"")) for file in files]
+    wanted = [sound.cut(0, sound.duration_ms) if sound else (None,) * 3 for sound in opened]
+    whole = each(spark, "binary", files, wav.pieces("value", 10**9, 10**9))
+    assert [(rate, channels, pcm) for _, _, channels, rate, _, pcm in whole] == wanted
+
+
 def extensible(encoding: int) -> bytes:
     return format_block(encoding=0xFFFE, extra=struct.pack("<HHIH14x", 22, 16, 0, encoding))
 
@@ -47,6 +57,7 @@ def test_wav_files_are_described_whatever_their_layout(spark):
         riff(format_block(), block(b"data", b"odd"))[:-1]: (None, 1, 500, 1, 2),
     }
     assert each(spark, "binary", cases, wav.describe("value")) == list(cases.values())
+    assert_seeking_agrees(spark, cases)
 
 
 def test_unreadable_wav_files_say_why(spark):
@@ -67,6 +78,7 @@ def test_unreadable_wav_files_say_why(spark):
     }
     wanted = [(problem, None, None, None, None) for problem in cases.values()]
     assert each(spark, "binary", cases, wav.describe("value")) == wanted
+    assert_seeking_agrees(spark, cases)
 
 
 def test_no_cut_or_flipped_byte_in_a_header_stops_a_job(spark):
@@ -75,6 +87,7 @@ def test_no_cut_or_flipped_byte_in_a_header_stops_a_job(spark):
     extremes = (b"\0", b"\1", b"\x7f", b"\xff")
     flipped = [PLAIN[:n] + byte + PLAIN[n + 1 :] for n in range(44) for byte in extremes]
     assert each(spark, "binary", flipped, wav.pieces("value", 2000, 4000))
+    assert_seeking_agrees(spark, cut + flipped)
     examples = spark.createDataFrame([(audio,) for audio in flipped], "audio binary")
     assert extract_features(examples).where("(problem IS NULL) = (features IS NULL)").isEmpty()
 

@@ -2,6 +2,8 @@
 
 import random
 import re
+import subprocess
+import sys
 import threading
 from datetime import UTC, datetime, timedelta
 
@@ -9,12 +11,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import Observation, Window
 from pyspark.sql import functions as F
 
 from speakerlake import scratch
+from speakerlake.functions.spectrum import band_features
 from speakerlake.functions.times import around_days
+from speakerlake.functions.wav_stream import open_recording
 from speakerlake.operators import joins
 from speakerlake.operators.audio import chunk_for_slicing, slice_audio
 from speakerlake.operators.clustering import cluster_vectors
@@ -27,7 +31,7 @@ from speakerlake.plans.prepare import prepare_dataset
 from speakerlake.queries import annotation, debate, media, packages, preparation, scores, training
 from speakerlake.sources.archive import TABLE_SCHEMAS
 from speakerlake.sources.datasets import read_dataset
-from speakerlake.sources.files import read_folder, write_files
+from speakerlake.sources.files import Folder, read_folder, write_files
 from tests.compare import assert_same, plan_of, rows_of
 from tests.made_up import transcript
 
@@ -105,7 +109,8 @@ def test_recordings_stay_put_for_few_chunks_and_are_never_broadcast(odd, configu
 
 @pytest.fixture
 def many_chunks(odd):
-    spans = odd.recordings.selectExpr("path audio_path", "explode(array(0L, 777L)) start_ms")
+    starts = "explode(sequence(0L, 30000L, 777L)) AS start_ms"
+    spans = odd.recordings.selectExpr("path AS audio_path", starts)
     return chunk_for_slicing(spans.withColumn("end_ms", F.lit(90_000).cast("bigint")))
 
 
@@ -162,6 +167,12 @@ def test_results_stay_when_nothing_is_small_and_keys_are_hot(spark, odd_dir, con
     assert_same(query(spark, odd_dir), usual)
 
 
+def test_the_helpers_that_run_in_tasks_load_without_the_package(tmp_path):
+    helpers = cloudpickle.dumps([band_features, open_recording, Folder])
+    load = "import pickle, sys; sys.modules['speakerlake'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=helpers, cwd=tmp_path, check=True)
+
+
 def test_tasks_that_die_halfway_change_no_result(odd, tmp_path):
     def die_on_first_attempt(batches):
         yield from batches
