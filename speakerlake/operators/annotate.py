@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,7 +44,7 @@ class Annotation:
     paired: DataFrame
     votes: DataFrame
 
-    @property
+    @cached_property
     def sessions(self) -> DataFrame:
         """Every session with its `content`, `sentences`, `error` and the voted `names`."""
         flags = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from speakerlake.functions.documents import transcript_sentences, why_invalid
 from speakerlake.functions.times import is_timed
 from speakerlake.operators.chunks import Chunking
-from speakerlake.operators.joins import Demand
+from speakerlake.operators.joins import Demand, broadcast_if_small
 from speakerlake.sources.files import read_late
 
 SENTENCE_KEY = ["session_id", "sentence_index"]
@@ -73,7 +73,7 @@ def attach_names(paired: DataFrame, votes: DataFrame) -> DataFrame:
     """
     names = "collect_list(struct(sentence_index, speaker)) FILTER (WHERE speaker IS NOT NULL)"
     per_session = votes.groupBy("session_id").agg(F.expr(names).alias("names"))
-    return paired.join(per_session, "session_id", "left")
+    return paired.join(broadcast_if_small(per_session), "session_id", "left")
 
 
 def sentence_length_quantiles(sentences: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

@@ -9,8 +9,10 @@ import hashlib
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Mapping
-from functools import cache, reduce
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -30,6 +32,7 @@ _LISTING = "path string, is_folder boolean, size bigint, modified_us bigint"
 _URI = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _LONGEST_NAME_BYTES = 255
+_REQUESTS_IN_FLIGHT = 16
 
 
 def read_folder(spark: SparkSession, folder: str, as_text: bool = False) -> DataFrame:
@@ -77,8 +80,8 @@ def write_files(rows: DataFrame, folder_by_column: Mapping[str, str]) -> DataFra
             for name, folder in folders.items():
                 one_per_path = dict(zip(batch[name].to_pylist(), batch["content"]))
                 one_per_path.pop(None, None)
-                for path, content in one_per_path.items():
-                    folder.write(path, content.as_buffer())
+                contents = (content.as_buffer() for content in one_per_path.values())
+                folder.for_each(folder.write, one_per_path, contents)
             yield batch.drop_columns(["content"])
 
     return checkpoint(rows.mapInArrow(store, rows.drop("content").schema))
@@ -117,6 +120,13 @@ class Folder:
         for info in self._system.get_file_info(fs.FileSelector(self._prefix + path)):
             yield posixpath.join(path, info.base_name), info
 
+    def for_each(self, operation: Callable, *arguments: Iterable) -> list:
+        """Like `map`, with several requests under way at once where each one waits on a network."""
+        if self._system.type_name == "local":
+            return list(map(operation, *arguments))
+        with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
+            return list(pool.map(operation, *arguments))
+
     def has(self, path: str) -> bool:
         return self._system.get_file_info(self._prefix + path).is_file
 
@@ -159,9 +169,11 @@ def confined(path: str) -> str:
 
 def _content(folder: Column) -> Column:
     def load(uris: pa.Array, paths: pa.Array) -> pa.Array:
-        folder_at = cache(Folder)
-        pairs = zip(uris.to_pylist(), paths.to_pylist())
-        return pa.array((folder_at(uri).read(path) for uri, path in pairs), pa.binary())
+        contents = []
+        for uri, rows in groupby(zip(uris.to_pylist(), paths.to_pylist()), lambda row: row[0]):
+            source = Folder(uri)
+            contents += source.for_each(source.read, [path for _, path in rows])
+        return pa.array(contents, pa.binary())
 
     return F.arrow_udf(load, BinaryType())(folder, "path")
 

@@ -4,6 +4,7 @@ import json
 from types import SimpleNamespace
 
 import pytest
+from pyarrow import fs
 from pyspark.sql import functions as F
 
 from speakerlake.operators.annotations import read_annotations
@@ -18,7 +19,7 @@ from speakerlake.operators.manifests import (
 from speakerlake.plans import models, snapshots
 from speakerlake.queries import packages
 from speakerlake.scratch import shared_folder
-from speakerlake.sources.files import confined, read_folder, write_files
+from speakerlake.sources.files import Folder, confined, read_folder, write_files
 from speakerlake.sources.reports import errors_table, quarantine_table
 from speakerlake.sources.store import PackageStore, UnknownVersionError
 from speakerlake.sources.tables import BatchTable
@@ -97,6 +98,18 @@ def test_folders_of_files_read_like_the_tables(odd, tmp_path):
     assert_same(read_annotations(notes), read_annotations(odd.annotations))
 
 
+def test_remote_storage_is_written_and_read_with_several_requests_at_once(tmp_path, monkeypatch):
+    # A wrapped local folder stands in for an object store.
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    remote.create_dir("bucket/a b")
+    systems = {"s3://bucket/a%20b": (remote, "bucket/a b")}
+    monkeypatch.setattr(fs, "FileSystem", SimpleNamespace(from_uri=systems.get))
+    folder, files = Folder("s3a://bucket/a b"), {f"{n}.gz": bytes([n]) for n in range(40)}
+    folder.for_each(folder.write, files, files.values())
+    assert folder.for_each(folder.read, files) == list(files.values())
+    assert {path for path, _ in folder.children("")} == set(files)
+
+
 @pytest.mark.parametrize(
     "path", ["../x", "/etc/x", "a/../../x", "a//./x", "a\0/x", "é" * 200 + "/x"]
 )
