@@ -51,6 +51,7 @@ def results_name(start: Moment | None = None, end: Moment | None = None) -> str:
 
 
 def model_package(instance: str = "instance") -> Column:
+    """The package that holds an instance's models."""
     return F.concat(F.col(instance), F.lit(MODEL_PACKAGE_SUFFIX))
 
 

@@ -2,6 +2,11 @@
 
 Cut audio travels as three columns: `pcm` (the interleaved sample bytes), `sample_rate` and
 `channels`.
+
+A file is 'RIFF', a length and 'WAVE', followed by blocks: a 4-byte tag, a 4-byte length and a body
+padded to an even size. The body of 'data' is the samples. That of 'fmt ' has the encoding at byte
+0, the channels at 2, the rate at 4, the bits per sample at 14 and, if the encoding is "extensible",
+the true one at 24. Numbers are little-endian.
 """
 
 from pyspark.sql import Column
@@ -80,44 +85,60 @@ def encoded_pcm(audio: str) -> Column:
 
 def _header() -> str:
     """SQL for the format and the place of the samples of the binary value `wav`."""
-    problem = f"""CASE
-        WHEN wav IS NULL THEN 'no_audio'
-        WHEN length(wav) = 0 THEN 'empty'
-        WHEN found IS NULL THEN 'not_wav'
-        WHEN found.fmt IS NULL OR found.data IS NULL THEN 'incomplete_header'
-        WHEN least({_read_uint("found.fmt - 4", 4)}, length(wav) - found.fmt) < 16
-            THEN 'incomplete_header'
-        WHEN f.encoding IS DISTINCT FROM {PCM_FORMAT} OR f.bits != {8 * SAMPLE_BYTES}
-            OR f.channels = 0 OR coalesce(f.rate, 0) = 0 THEN 'not_16_bit_pcm'
-        WHEN found.data + f.data_bytes > length(wav) THEN 'cut_off' END"""
-    declared = f"""named_struct(
-        'encoding', if({_read_uint("found.fmt", 2)} = {EXTENSIBLE_FORMAT},
-                       {_read_uint("found.fmt + 24", 2)}, {_read_uint("found.fmt", 2)}),
-        'channels', int({_read_uint("found.fmt + 2", 2)}),
-        'rate', try_cast({_read_uint("found.fmt + 4", 4)} AS int),
-        'bits', {_read_uint("found.fmt + 14", 2)},
-        'data_bytes', {_read_uint("found.data - 4", 4)})"""
-    # Most files have a 16-byte format block and then their samples, which spares the search.
-    is_plain = f"""length(wav) >= {PLAIN_HEADER_BYTES}
-        AND substring(wav, 13, 8) = {_tag("fmt ")} || X'10000000' AND {_has_tag("36", "data")}"""
     return let(
         """named_struct(
             'problem', fault,
-            'channels', if(fault IS NULL, f.channels, NULL),
-            'sample_rate', if(fault IS NULL, f.rate, NULL),
+            'channels', if(fault IS NULL, declared.channels, NULL),
+            'sample_rate', if(fault IS NULL, declared.rate, NULL),
             'n_frames', frames,
-            'duration_ms', if(fault IS NULL, frames * 1000 div f.rate, NULL),
+            'duration_ms', if(fault IS NULL, frames * 1000 div declared.rate, NULL),
             'data_at', found.data)""",
-        found=f"""CASE WHEN NOT ({_has_tag("0", "RIFF")} AND {_has_tag("8", "WAVE")}) THEN NULL
-            WHEN {is_plain} THEN {_walk("0", "20", str(PLAIN_HEADER_BYTES))}
-            ELSE {_find_blocks()} END""",
-        f=declared,
-        fault=problem,
-        frames=f"if(fault IS NULL, f.data_bytes div ({SAMPLE_BYTES} * f.channels), NULL)",
+        found=_find_blocks(),
+        declared=_declared_format(),
+        fault=_first_fault(),
+        frames=f"""if(fault IS NULL,
+            declared.data_bytes div ({SAMPLE_BYTES} * declared.channels), NULL)""",
     )
 
 
+def _declared_format() -> str:
+    """SQL for the numbers in the blocks that were `found`."""
+    return f"""named_struct(
+        'encoding', if({_read_uint("found.fmt", 2)} = {EXTENSIBLE_FORMAT},
+                       {_read_uint("found.fmt + 24", 2)}, {_read_uint("found.fmt", 2)}),
+        'channels', int({_read_uint("found.fmt + 2", 2)}),
+        'rate', try_cast({_read_uint("found.fmt + 4", 4)} AS int),
+        'bits', {_read_uint("found.fmt + 14", 2)},
+        'format_bytes', {_read_uint("found.fmt - 4", 4)},
+        'data_bytes', {_read_uint("found.data - 4", 4)})"""
+
+
+def _first_fault() -> str:
+    return f"""CASE
+        WHEN wav IS NULL THEN 'no_audio'
+        WHEN length(wav) = 0 THEN 'empty'
+        WHEN found IS NULL THEN 'not_wav'
+        WHEN found.fmt IS NULL OR found.data IS NULL
+            OR least(declared.format_bytes, length(wav) - found.fmt) < 16 THEN 'incomplete_header'
+        WHEN declared.encoding IS DISTINCT FROM {PCM_FORMAT} OR declared.bits != {8 * SAMPLE_BYTES}
+            OR declared.channels = 0 OR coalesce(declared.rate, 0) = 0 THEN 'not_16_bit_pcm'
+        WHEN found.data + declared.data_bytes > length(wav) THEN 'cut_off' END"""
+
+
 def _find_blocks() -> str:
+    """SQL for where the bodies of the `fmt` and `data` blocks begin; null if this is no WAV file.
+
+    Most files have a 16-byte format block and then their samples, which spares the search.
+    """
+    return f"""CASE
+        WHEN NOT ({_has_tag("0", "RIFF")} AND {_has_tag("8", "WAVE")}) THEN NULL
+        WHEN length(wav) >= {PLAIN_HEADER_BYTES}
+            AND substring(wav, 13, 8) = {_tag("fmt ")} || X'10000000' AND {_has_tag("36", "data")}
+            THEN {_walk("0", "20", str(PLAIN_HEADER_BYTES))}
+        ELSE {_search_blocks()} END"""
+
+
+def _search_blocks() -> str:
     """SQL that hops from block to block and notes where the 'fmt ' and 'data' bodies begin.
 
     A fold cannot stop early, so the hops come in ever longer runs, each taken only if needed. The

@@ -9,6 +9,8 @@ from speakerlake.functions.wav import EXTENSIBLE_FORMAT, PCM_FORMAT, SAMPLE_BYTE
 
 @dataclass(frozen=True)
 class Recording:
+    """An open file whose samples begin at byte `data_at`."""
+
     file: BinaryIO
     sample_rate: int
     channels: int

@@ -28,6 +28,7 @@ def read_annotations(files: DataFrame) -> DataFrame:
 
 
 def usable_segments(files: DataFrame) -> DataFrame:
+    """The monologues that have a label and a valid span."""
     return read_annotations(files).where("usable").drop("usable")
 
 

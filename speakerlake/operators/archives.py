@@ -45,6 +45,7 @@ def members_as_files(expanded: DataFrame) -> DataFrame:
 
 
 def bad_archives(expanded: DataFrame) -> DataFrame:
+    """`(path, reason)` for the archives that could not be unpacked."""
     return expanded.dropna(subset="problem").selectExpr("archive_path AS path", "problem AS reason")
 
 

@@ -74,30 +74,11 @@ def fit_temperature(with_logits: DataFrame, by: Sequence[str]) -> DataFrame:
             *by, f"{below_peak} AS gaps", "int(array_position(labels, label)) - 1 AS true_at"
         )
     )
-    loss = "ln(aggregate(gaps, 0D, (s, gap) -> s + exp(gap * scale))) - gaps[true_at] * scale"
-    lowest, highest = _EXPONENT_RANGE
-
-    def best_on_grid(centered: DataFrame, spacing: float, reach: int) -> DataFrame:
-        losses = (
-            centered.selectExpr("*", f"explode(sequence({-reach}, {reach})) AS step")
-            .withColumn("exponent", F.expr(f"exponent + step * {spacing}D"))
-            .where(f"exponent BETWEEN {lowest} AND {highest}")
-            .withColumn("scale", F.expr("pow(2, -exponent)"))
-            .groupBy(*by, "loss_before", "exponent")
-            .agg(F.count("*").alias("n"), F.expr(f"avg({loss}) AS loss"))
-        )
-        return losses.groupBy(*by).agg(
-            F.max("n").alias("n_examples"),
-            F.expr("coalesce(max(loss_before), max(if(exponent = 0, loss, NULL))) AS loss_before"),
-            F.expr("min_by(exponent, struct(loss, abs(exponent))) AS exponent"),
-            F.min("loss").alias("loss_after"),
-        )
-
     start = rows.selectExpr("*", "0D AS exponent", "double(NULL) AS loss_before")
-    best = best_on_grid(start, *_GRIDS[0])
+    best = _best_on_grid(start, by, *_GRIDS[0])
     for grid in _GRIDS[1:]:
         centers = broadcast_if_small(best.select(*by, "exponent", "loss_before"))
-        best = best_on_grid(rows.join(centers, list(by)), *grid)
+        best = _best_on_grid(rows.join(centers, list(by)), by, *grid)
     return best.selectExpr(
         *by,
         "n_examples",
@@ -105,3 +86,22 @@ def fit_temperature(with_logits: DataFrame, by: Sequence[str]) -> DataFrame:
         "pow(2, exponent) AS temperature",
         "least(loss_after, loss_before) AS loss_after",
     )
+
+
+def _best_on_grid(rows: DataFrame, by: Sequence[str], spacing: float, reach: int) -> DataFrame:
+    """Per group, the `exponent` with the least loss within `reach` steps of its present one."""
+    loss = "ln(aggregate(gaps, 0D, (s, gap) -> s + exp(gap * scale))) - gaps[true_at] * scale"
+    losses = (
+        rows.selectExpr("*", f"explode(sequence({-reach}, {reach})) AS step")
+        .withColumn("exponent", F.expr(f"exponent + step * {spacing}D"))
+        .where(F.col("exponent").between(*_EXPONENT_RANGE))
+        .withColumn("scale", F.expr("pow(2, -exponent)"))
+        .groupBy(*by, "loss_before", "exponent")
+        .agg(F.count("*").alias("n"), F.expr(f"avg({loss}) AS loss"))
+    )
+    return losses.groupBy(*by).agg(
+        F.max("n").alias("n_examples"),
+        F.expr("coalesce(max(loss_before), max(if(exponent = 0, loss, NULL))) AS loss_before"),
+        F.expr("min_by(exponent, struct(loss, abs(exponent))) AS exponent"),
+        F.min("loss").alias("loss_after"),
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.functions.times import utc_date, utc_month
@@ -77,7 +77,7 @@ def sweep_thresholds(votes: DataFrame, percents: Sequence[int] = range(50, 100,
 def compare_scorers(log: DataFrame, old: str, new: str) -> DataFrame:
     """Per session, how the named speakers change from the scorer `old` to the scorer `new`."""
 
-    def speaker_of(scorer: str):
+    def speaker_of(scorer: str) -> Column:
         return F.max(F.when(F.col("scorer") == scorer, F.col("speaker")))
 
     return (

@@ -5,12 +5,10 @@ any number of models. Scoring adds `labels`, sorted, and their `probabilities`.
 """
 
 from collections.abc import Callable, Iterable
-from functools import cached_property
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -48,6 +46,9 @@ class LinearScorer:
         models, observed = measure(models.select("package", "top_hash", "model"))
         self._small = observed["small"]
         self._models = models.hint("broadcast" if self._small else "merge")
+        entries = models.selectExpr("package", _COEFFICIENTS).collect() if self._small else []
+        matrices = {package: np.array(coefficients) for package, coefficients in entries}
+        self._shared = models.sparkSession.sparkContext.broadcast(matrices)
 
     def with_model_hash(self, rows: DataFrame) -> DataFrame:
         hashes = self._models.selectExpr("package", "top_hash AS model_hash")
@@ -64,24 +65,20 @@ class LinearScorer:
         """Add `labels` and their `logits`, the scores before they are made probabilities."""
         return self._apply(featured, "logits", np.asarray)
 
-    @cached_property
-    def _shared(self) -> Broadcast:
-        entries = self._models.selectExpr("package", _COEFFICIENTS).collect() if self._small else []
-        matrices = {package: np.array(coefficients) for package, coefficients in entries}
-        return self._models.sparkSession.sparkContext.broadcast(matrices)
-
     def _apply(self, featured: DataFrame, name: str, finish: Callable) -> DataFrame:
         shared = self._shared
 
         def apply(packages: pa.Array, features: pa.Array, *joined: pa.Array) -> pa.Array:
+            # Scores are computed model by model and then put back in the order of the rows. Place 0
+            # holds the null that a row without a package gets.
             parts = [pa.nulls(1, pa.list_(pa.float64()))]
-            places, n_scored = np.zeros(len(packages), np.int64), 0
+            places, next_place = np.zeros(len(packages), np.int64), 1
             for package, rows in _rows_by_value(packages):
                 matrix = np.array(joined[0][rows[0]].as_py()) if joined else shared.value[package]
                 logits = to_matrix(features.take(rows)) @ matrix[:, :-1].T + matrix[:, -1]
                 parts.append(from_matrix(finish(logits)))
-                places[rows] = 1 + n_scored + np.arange(len(rows))
-                n_scored += len(rows)
+                places[rows] = next_place + np.arange(len(rows))
+                next_place += len(rows)
             return pa.concat_arrays(parts).take(places)
 
         scorable = F.expr("if(features IS NULL OR labels IS NULL, NULL, package)")

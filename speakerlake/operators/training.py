@@ -26,6 +26,8 @@ _LEAST_VARIANCE = 1e-6
 
 
 class Trainer(Protocol):
+    """What the training jobs need from a method of fitting models."""
+
     def fit(self, featured: DataFrame) -> DataFrame:
         """From `(package, label, features)` to `(package, n_train, document)`."""
 
@@ -122,6 +124,7 @@ def _solve(moments: pd.DataFrame) -> pd.DataFrame:
 
 
 def model_document(labels: Sequence[str], weights: np.ndarray, bias: np.ndarray) -> str:
+    """The text of a model file, with a row of weights and a bias for each label."""
     model = {"labels": list(labels), "weights": weights.tolist(), "bias": bias.tolist()}
     return json.dumps(model, allow_nan=False)
 

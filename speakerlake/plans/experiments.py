@@ -32,46 +32,19 @@ def tune_shrinkage(
     """
     folded = assign_folds(train, n_folds)
     moments = checkpoint(label_moments(folded, ["fold"]))
-    each_setting = F.explode(F.sequence(F.lit(1), F.lit(len(shrinkages))))
-    shrinkage = F.element_at(F.lit([float(value) for value in shrinkages]), F.col("setting_no"))
-
-    from_other_folds = (
-        moments.withColumn("held_out", F.explode(F.sequence(F.lit(0), F.lit(n_folds - 1))))
-        .where("held_out != fold")
-        .withColumn("setting_no", each_setting)
-        .withColumns({"package": F.expr("setting_no || '/' || held_out"), "shrinkage": shrinkage})
-    )
-    scorer = unpublished_scorer(solve_discriminants(from_other_folds))
-    trials = folded.withColumn("setting_no", each_setting)
-    trials = trials.withColumn("package", F.expr("setting_no || '/' || fold"))
-    predictions = save_table(
-        predict(scorer.score_features(trials)).drop("features", "package"), f"{output}/predictions"
-    )
 
-    tallies = ", ".join(
-        f"count_if(setting_no = {n + 1} AND prediction = label)" for n in range(len(shrinkages))
-    )
-    scores = checkpoint(
-        predictions.agg(F.expr(f"array({tallies}) AS tallies"))
-        .select("tallies", each_setting.alias("setting_no"))
-        .select(
-            "setting_no",
-            F.concat(F.lit("linear discriminant, shrinkage "), shrinkage).alias("setting"),
-            train.agg(F.count("*")).scalar().alias("n_examples"),
-            train.agg(F.count_distinct("conversation_id")).scalar().alias("n_conversations"),
-            F.expr("tallies[setting_no - 1] AS n_right"),
-            F.expr("setting_no = array_position(tallies, array_max(tallies)) AS chosen"),
-        )
-        .selectExpr("* EXCEPT (chosen)", "try_divide(n_right, n_examples) AS accuracy", "chosen")
-    )
+    # One model for each setting and held-out fold, which `package` names.
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {n_folds - 1:d}), fold))")
+    model_name = F.expr("setting_no || '/' || fold")
+    lessons = _per_setting(moments.withColumn("fold", other_folds), shrinkages)
+    scorer = unpublished_scorer(solve_discriminants(lessons.withColumn("package", model_name)))
+    trials = _per_setting(folded, shrinkages).withColumn("package", model_name)
+    predictions = predict(scorer.score_features(trials)).drop("features", "package")
 
-    best = shrinkages[scores.where("chosen").first().setting_no - 1]
-    final = moments.withColumns({"package": F.lit(MODEL_FOLDER), "shrinkage": F.lit(float(best))})
-    model = solve_discriminants(final).selectExpr(
-        f"'{MODEL_FOLDER}/{MODEL_FILE}' AS path", "binary(document) AS content"
-    )
-    write_files(model, {"path": output})
-    return scores
+    stored = save_table(predictions, f"{output}/predictions")
+    report = checkpoint(_score_settings(stored, train, shrinkages))
+    _save_model(moments, shrinkages[report.where("chosen").first().setting_no - 1], output)
+    return report
 
 
 def compare_equalized_training(featured: DataFrame, key: Sequence[str], output: str) -> DataFrame:
@@ -110,3 +83,38 @@ def compare_trainers(featured: DataFrame, trainers: Mapping[str, Trainer]) -> Da
     valid = featured.where("split = 'valid'").withColumn("package", F.explode(F.lit([*trainers])))
     scored = unpublished_scorer(union_examples(*fitted)).score_features(valid)
     return evaluate(predict(scored), ["package"]).withColumnRenamed("package", "trainer")
+
+
+def _per_setting(rows: DataFrame, shrinkages: Sequence[float]) -> DataFrame:
+    """Each row once for every `setting_no`, counted from 1, with its `shrinkage`."""
+    settings = ", ".join(f"struct({n}, {float(s)}D)" for n, s in enumerate(shrinkages, start=1))
+    return rows.selectExpr("*", f"inline(array({settings})) AS (setting_no, shrinkage)")
+
+
+def _score_settings(
+    predictions: DataFrame, train: DataFrame, shrinkages: Sequence[float]
+) -> DataFrame:
+    """Each setting's accuracy. An example whose other folds are empty counts as predicted wrong."""
+    tallies = ", ".join(
+        f"count_if(setting_no = {n + 1} AND prediction = label)" for n in range(len(shrinkages))
+    )
+    return (
+        _per_setting(predictions.agg(F.expr(f"array({tallies}) AS tallies")), shrinkages)
+        .select(
+            "setting_no",
+            F.expr("'linear discriminant, shrinkage ' || shrinkage AS setting"),
+            train.agg(F.count("*")).scalar().alias("n_examples"),
+            train.agg(F.count_distinct("conversation_id")).scalar().alias("n_conversations"),
+            F.expr("tallies[setting_no - 1] AS n_right"),
+            F.expr("setting_no = array_position(tallies, array_max(tallies)) AS chosen"),
+        )
+        .selectExpr("* EXCEPT (chosen)", "try_divide(n_right, n_examples) AS accuracy", "chosen")
+    )
+
+
+def _save_model(moments: DataFrame, shrinkage: float, output: str) -> None:
+    one_model = {"package": F.lit(MODEL_FOLDER), "shrinkage": F.lit(float(shrinkage))}
+    file = solve_discriminants(moments.withColumns(one_model)).selectExpr(
+        f"'{MODEL_FOLDER}/{MODEL_FILE}' AS path", "binary(document) AS content"
+    )
+    write_files(file, {"path": output})

@@ -90,4 +90,5 @@ def deliver(files: DataFrame, target: Column, destination: str) -> DataFrame:
 
 
 def damaged_files(delivered: DataFrame) -> DataFrame:
+    """`(path, reason)` for the files that `deliver` held back."""
     return delivered.where("NOT intact").selectExpr("path", "'damaged' AS reason")

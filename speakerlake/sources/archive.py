@@ -62,6 +62,7 @@ class Archive:
         self._listed: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """A table by its name, read with its declared schema."""
         if name in self._given:
             return self._given[name]
         if not self._is_loose(name):

@@ -12,6 +12,7 @@ ORIGINS = ("annotation", "clip")
 
 
 def dataset_table(spark: SparkSession, folder: str) -> BatchTable:
+    """The table behind a dataset, for jobs that add to it batch by batch."""
     return BatchTable(spark, folder, schemas.DATASET, partition_by=["split"], options=BULKY_PARQUET)
 
 

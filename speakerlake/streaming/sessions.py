@@ -51,6 +51,7 @@ def annotate_feed(
 
 
 def ready_table(spark: SparkSession, output: str) -> BatchTable:
+    """The sessions that `watch_media` has found ready, each exactly once."""
     schema = "session_id string, ready_at timestamp, waited_for string, wait_seconds bigint"
     return BatchTable(spark, f"{output}/ready", schema)
 
