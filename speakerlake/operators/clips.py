@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from speakerlake.functions import wav
 from speakerlake.operators.chunks import Chunking, chunk_segments
-from speakerlake.operators.joins import broadcast_if_small
+from speakerlake.operators.joins import keep_listed
 
 CLIP_ROOT = "training-data/diarized"
 
@@ -45,8 +45,7 @@ def unusable_clips(described: DataFrame, chunking: Chunking = Chunking()) -> Dat
 
 def restrict_conversations(rows: DataFrame, listed: DataFrame) -> DataFrame:
     """The rows whose `conversation_id` is in the one column of `listed`."""
-    ids = listed.toDF("conversation_id").distinct()
-    return rows.join(broadcast_if_small(ids), "conversation_id", "left_semi").select(rows.columns)
+    return keep_listed(rows, listed.toDF("conversation_id").distinct())
 
 
 def chunk_clips(described: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:

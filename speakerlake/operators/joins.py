@@ -58,6 +58,21 @@ def keep_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
 
 
+def keep_listed(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Exactly the `rows` that agree with a row of `listed` in all of its columns.
+
+    The rows stay where they are if the listed keys are few, and also if the other keys are few.
+    """
+    key = listed.columns
+    rows = rows.dropna(subset=key)
+    listed, observed = measure(listed)
+    if observed["small"]:
+        return rows.join(F.broadcast(listed), key, "left_semi").select(rows.columns)
+    others, observed = measure(rows.select(key).distinct().join(listed, key, "left_anti"))
+    strategy = "broadcast" if observed["small"] else "shuffle_hash"
+    return rows.join(others.hint(strategy), key, "left_anti").select(rows.columns)
+
+
 class Demand:
     """Narrow rows that each ask for the bulky rows (files, audio) that share their `key`.
 

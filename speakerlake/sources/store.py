@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speakerlake.operators.joins import Demand, broadcast_if_small, splittable
+from speakerlake.operators.joins import Demand, broadcast_if_small, keep_listed, splittable
 from speakerlake.operators.manifests import EMPTY_FINGERPRINT, build_manifest, fingerprint
 from speakerlake.operators.versions import choose_versions
 from speakerlake.scratch import checkpoint
@@ -130,18 +130,15 @@ class PackageStore(PackageSource):
         versions, new_batch = run_together(
             self.spark,
             lambda: broadcast_if_small(named),
-            lambda: F.lit(self._store_new_contents(entries, files)).cast("string"),
+            lambda: self.contents.append(_new_contents(entries, files)),
         )
+        located = _with_content_batch(entries, self.contents.read([new_batch]))
         self.manifests.append(
-            entries.join(versions, "package").select(
-                "top_hash",
-                "logical_key",
-                "size",
-                "sha256",
-                F.coalesce("content_batch", new_batch).alias("content_batch"),
+            located.join(versions, "package").select(
+                "top_hash", "logical_key", "size", "sha256", "content_batch"
             )
         )
-        stamps = {"created_at": F.current_timestamp(), "new_content_batch": new_batch}
+        stamps = {"created_at": F.current_timestamp(), "new_content_batch": F.lit(new_batch)}
         return self.history.read([self.history.append(versions.withColumns(stamps))]).drop("batch")
 
     def publish_one(self, files: DataFrame, package: str, message: str) -> str:
@@ -158,17 +155,22 @@ class PackageStore(PackageSource):
         )
         return self.versions.join(added, "new_content_batch", "left").fillna(0)
 
-    def _store_new_contents(self, entries: DataFrame, files: DataFrame) -> str | None:
-        one_file_per_content = (
-            entries.where("content_batch IS NULL")
-            .groupBy("sha256", "size")
-            .agg(F.min(F.struct("package", "logical_key")).alias("source"))
-            .select("sha256", "size", "source.*")
-        )
-        new = Demand(one_file_per_content, "logical_key")
-        if not new.count:
-            return None
-        unchanged = """if(sha2(content, 256) = sha256, content,
-            raise_error(concat('File changed during the push: ', logical_key))) AS content"""
-        copied = new.join(files.select("package", "logical_key", "content"), also_on=["package"])
-        return self.contents.append(copied.selectExpr("sha256", "size", unchanged))
+
+def _new_contents(entries: DataFrame, files: DataFrame) -> DataFrame:
+    """One copy of each content that the store lacks, named by the digest that it has now."""
+    sources = (
+        entries.where("content_batch IS NULL")
+        .groupBy("sha256")
+        .agg(F.min(F.struct("package", "logical_key")).alias("source"))
+    )
+    return keep_listed(files, sources.select("source.*")).selectExpr(
+        "sha2(content, 256) AS sha256", "bigint(length(content)) AS size", "content"
+    )
+
+
+def _with_content_batch(entries: DataFrame, added: DataFrame) -> DataFrame:
+    """Point the remaining entries to the contents just added, and fail if one is not among them."""
+    located = """coalesce(content_batch, batch,
+        raise_error(concat('File changed or vanished during the push: ', logical_key)))"""
+    joined = entries.join(added.select("sha256", "batch"), "sha256", "left")
+    return joined.withColumn("content_batch", F.expr(located))

@@ -219,6 +219,15 @@ def test_many_rows_without_a_hot_key_are_still_broadcast(spark, configure):
     assert "ShuffledHashJoin" not in plan_of(joins.Demand(asking, "key").join(files))
 
 
+@pytest.mark.parametrize(("n_listed", "stays_put"), [(10, True), (500, False), (990, True)])
+def test_rows_stay_put_if_few_keys_are_listed_or_few_are_not(spark, configure, n_listed, stays_put):
+    configure({joins.BROADCAST_LIMIT: "200"})
+    rows = spark.range(1001).selectExpr("string(id) AS content", "nullif(id, 1000) AS id")
+    kept = joins.keep_listed(rows, spark.range(n_listed))
+    assert ("Exchange hashpartitioning" not in plan_of(kept)) == stays_put
+    assert_same(kept, rows.where(F.col("id") < n_listed))
+
+
 def test_a_join_with_an_aggregate_of_itself_can_be_split(spark, configure):
     configure(
         {

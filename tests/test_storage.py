@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from speakerlake.operators.annotations import read_annotations
 from speakerlake.operators.audio import describe_audio
 from speakerlake.operators.clips import CLIP_ROOT
+from speakerlake.operators.joins import keep_listed
 from speakerlake.operators.manifests import (
     EMPTY_FINGERPRINT,
     build_manifest,
@@ -212,6 +213,19 @@ def test_a_stopped_push_is_not_listed_and_can_be_run_again(spark, store, monkeyp
     assert store.contents.read().count() == 2
 
 
+@pytest.mark.parametrize("later", [{"a": "1"}, {"a": "1", "b": "3"}], ids=["vanished", "changed"])
+def test_a_file_that_changes_between_hashing_and_copying_fails_the_push(
+    spark, store, monkeypatch, later
+):
+    changed = some_files(spark, **later).withColumn("package", F.lit("p"))
+    monkeypatch.setattr(
+        "speakerlake.sources.store.keep_listed", lambda _, listed: keep_listed(changed, listed)
+    )
+    with pytest.raises(Exception, match="during the push: b"):
+        store.publish_one(some_files(spark, a="1", b="2"), "p", "first")
+    assert store.versions.isEmpty()
+
+
 def test_a_file_whose_content_is_lost_is_reported_as_damaged(spark, store, tmp_path):
     top_hash = store.publish_one(some_files(spark, a="1"), "p", "first")
     # Made up: a manifest entry for a content that the store does not hold.

@@ -78,6 +78,14 @@ def test_version_feed_with_compaction(odd, output, jumbled, crash_and_restart, m
     assert odd.spark.conf.getAll == settings
 
 
+def test_a_query_with_an_interval_keeps_running(odd, output, jumbled):
+    query = versions.follow_versions(jumbled(odd.versions), output, Pace("1 second", partitions=2))
+    query.processAllAvailable()
+    assert query.isActive
+    query.stop()
+    assert_same(versions.read_packages(odd.spark, output), package_summaries(odd.versions))
+
+
 def test_clip_ingest(odd, odd_dir, output, jumbled, crash_and_restart):
     crash_and_restart(partial(clips.ingest_clips, jumbled(odd.clips), output), "dataset")
     stored = read_dataset(odd.spark, f"{output}/dataset").select("source_path", "chunk_index")
