@@ -11,6 +11,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from itertools import groupby
 from urllib.parse import quote
@@ -98,6 +99,14 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def new_output_folder(spark: SparkSession, folder: str) -> str:
+    """`folder` as a full URI, after making sure that writing there overwrites nothing."""
+    system, path = hadoop_path(spark, folder)
+    if system.exists(path) and system.listStatusIterator(path).hasNext():
+        raise FileExistsError(f"{folder} is not empty; name a new folder.")
+    return qualified(spark, folder)
+
+
 def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's `FileSystem` and `Path` for a location. PySpark has no API of its own for them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
@@ -138,7 +147,12 @@ class Folder:
             return file.read()
 
     def write(self, path: str, content: bytes | pa.Buffer) -> None:
-        """Write a file so that it appears whole or not at all."""
+        with self.create(path) as file:
+            file.write(content)
+
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """Open a file for writing so that it appears whole or not at all."""
         target = draft = self._prefix + confined(path)
         # Object stores publish an upload atomically; real file systems need a rename for that.
         if self._system.type_name in ("local", "hdfs"):
@@ -148,7 +162,7 @@ class Folder:
                 self._made.add(parent)
             draft = f"{parent}/.{uuid.uuid4().hex}.part"
         with self._system.open_output_stream(draft, compression=None) as file:
-            file.write(content)
+            yield file
         if draft != target:
             self._system.move(draft, target)
 
