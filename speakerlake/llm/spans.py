@@ -10,7 +10,7 @@ _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Spans(NamedTuple):
-    """The pieces `data[starts[k]:ends[k]]`; text i has those from `bounds[i]` to `bounds[i + 1]`."""
+    """The pieces `data[starts[k]:ends[k]]`; text i has those in `bounds[i]:bounds[i + 1]`."""
 
     data: np.ndarray
     starts: np.ndarray

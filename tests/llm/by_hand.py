@@ -62,7 +62,8 @@ def base_rules(text: str | None) -> tuple:
     covered = {at + k for at, window in enumerate(windows) if n_seen[window] > 1 for k in range(8)}
     n_symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(own) < 20 or 100 * len(covered) > 30 * len(own)
-    return len(own), len("".join(own)), n_symbols, len(lines) - len(set(lines)), len(covered), failed
+    n_dup_lines = len(lines) - len(set(lines))
+    return len(own), len("".join(own)), n_symbols, n_dup_lines, len(covered), failed
 
 
 def targets(sizes: dict, weights: dict, total: float, max_copies: int = 3) -> dict:

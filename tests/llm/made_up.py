@@ -56,7 +56,8 @@ def junk(seed: int) -> str:
 
 def write_corpus(folder: Path) -> None:
     """Prose, junk, copies and odd texts under scattered ids, and pages with repeated payloads."""
-    clean = [prose(n, 30 + 7 * n % 300) + "\nAll rights reserved." * (n % 3 == 0) for n in range(150)]
+    footer = "\nAll rights reserved."
+    clean = [prose(n, 30 + 7 * n % 300) + footer * (n % 3 == 0) for n in range(150)]
     labeled = [(text, 1) for text in clean] + [(junk(n), 0) for n in range(200, 260)]
     copies = [edited(clean[n % 10 + 30], n, n % 12) for n in range(40)]
     texts = [text for text, _ in labeled] + copies + 2 * ODD_TEXTS + [prose(999, 30_000)]

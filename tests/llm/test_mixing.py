@@ -67,7 +67,8 @@ def test_rates_are_tilted_and_do_not_depend_on_the_plan(spark, configure):
 
 
 def test_applying_a_plan_repeats_whole_rows_without_a_shuffle(spark):
-    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "a", None), (3, None, "w " * 10)]
+    rows = [(1, "a", "x y"), (1, "a", "x y"), (None, "a", "z"), (2, "a", None)]
+    rows.append((3, None, "w " * 10))
     docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
     docs = docs.selectExpr("*", *(f"'mine' AS {name}" for name in ("size", "row", "copies")))
     weights = spark.createDataFrame([("a", 1.0), ("absent", 1.0)], WEIGHTS)
