@@ -1,26 +1,16 @@
 """K-means within each of many groups, all groups in the same Spark jobs."""
 
-import logging
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.functions.sql import let
 from speakerlake.functions.vectors import squared_distance
 from speakerlake.operators.examples import SEED
 from speakerlake.operators.joins import broadcast_if_small
-from speakerlake.operators.ranking import first_rows
 from speakerlake.scratch import checkpoint_and_observe
 
-log = logging.getLogger(__name__)
-
-# The first centers are fitted to this many rows of a group, which saves passes over all of them.
-_SEED_ROWS = 1000
-_SEED_STEPS = 30
-
 # Vectors within this squared distance differ only by rounding, and are never told apart on purpose.
 _SAME_VECTOR = 1e-18
 
@@ -36,14 +26,18 @@ def cluster_vectors(
 ) -> DataFrame:
     """Replace `vector` by `cluster_no` and the `distance` to the mean of that cluster.
 
-    Lloyd's iteration runs on all rows until, in every group, at most the share `tolerance` of them
-    is nearer to another cluster's mean. A group uses `k` clusters if it has `k` distinct vectors.
+    A group starts as one cluster, and each pass over all rows doubles its clusters until it has `k`
+    of them, or as many as it has distinct vectors. Lloyd's iteration goes on until, in every group,
+    at most the share `tolerance` of the rows is nearer to another cluster's mean. It is an error if
+    that takes more than `max_passes`.
     """
     rows, observed = checkpoint_and_observe(rows, size="coalesce(max(size(vector)), 1)")
-    centers = broadcast_if_small(_seed_centers(rows, group, key, k, seed))
-    for _ in range(max_passes):
+    mean = F.expr(f"array({', '.join(f'avg(vector[{i}])' for i in range(observed['size']))})")
+    centers = broadcast_if_small(rows.groupBy(group).agg(F.array(mean).alias("centers")))
+    for number in range(max_passes):
         assigned = rows.join(centers, group).withColumn("cluster_no", F.expr(_nearest("centers")))
-        means = broadcast_if_small(_cluster_means(assigned, group, k, observed["size"]))
+        lot = F.xxhash64(F.lit(seed), F.lit(number), *key)
+        means = broadcast_if_small(_cluster_means(assigned, group, k, mean, lot))
         clustered = assigned.drop("centers").join(means, group)
         moved = f"avg(int(centers[{_nearest('centers')}] != means[cluster_no])) > {tolerance}"
         unsettled = F.expr(f"{moved} OR max(size(centers) - size(means)) > 0 AS unsettled")
@@ -51,7 +45,7 @@ def cluster_vectors(
             break
         centers = means.drop("means")
     else:
-        log.warning("Clusters had not settled after %d passes.", max_passes)
+        raise ArithmeticError(f"The clusters did not settle in {max_passes} passes.")
     distance = f"sqrt({squared_distance('vector', 'means[cluster_no]')}) AS distance"
     return clustered.selectExpr(*rows.drop("vector").columns, "cluster_no", distance)
 
@@ -61,48 +55,25 @@ def _nearest(centers: str) -> str:
     return let("int(array_position(gaps, array_min(gaps))) - 1", gaps=gaps)
 
 
-def _cluster_means(assigned: DataFrame, group: str, k: int, size: int) -> DataFrame:
+def _cluster_means(assigned: DataFrame, group: str, k: int, mean: Column, lot: Column) -> DataFrame:
     """Per group, the `means` by cluster number and the `centers` for the next pass.
 
-    While a group has fewer than `k` clusters, the farthest members of the clusters that hold
-    different vectors become further centers.
+    While a group has fewer than `k` clusters, each one that holds different vectors gives a further
+    center: a member drawn by `lot` in proportion to its squared distance, as in k-means++ (Arthur
+    and Vassilvitskii, 2007).
     """
-    gap = squared_distance("vector", "centers[cluster_no]")
-    is_mixed = f"{squared_distance('min(vector)', 'max(vector)')} > {_SAME_VECTOR}"
+    uniform = (F.shiftrightunsigned(lot, 12) + 0.5) / (1 << 52)
+    claim = F.expr(squared_distance("vector", "centers[cluster_no]")) / -F.log(uniform)
+    is_mixed = F.expr(f"{squared_distance('min(vector)', 'max(vector)')} > {_SAME_VECTOR}")
     clusters = assigned.groupBy(group, "cluster_no").agg(
-        F.expr(f"array({', '.join(f'avg(vector[{i}])' for i in range(size))}) AS mean"),
-        F.expr(f"if({is_mixed}, max(struct({gap}, vector)), NULL) AS farthest"),
+        mean.alias("mean"), F.when(is_mixed, F.max(F.struct(claim, "vector"))).alias("drawn")
     )
     listed = clusters.groupBy(group).agg(
         F.expr("sort_array(collect_list(struct(cluster_no, mean))) AS entries"),
-        F.expr("sort_array(collect_list(farthest), false) AS spares"),
+        F.expr("sort_array(collect_list(drawn), false) AS spares"),
     )
     return listed.selectExpr(
         group,
         "map_from_entries(entries) AS means",
         f"slice(concat(entries.mean, spares.vector), 1, {k:d}) AS centers",
     )
-
-
-def _seed_centers(rows: DataFrame, group: str, key: Sequence[str], k: int, seed: int) -> DataFrame:
-    """Up to `k` `centers` per group: k-means++ (Arthur and Vassilvitskii, 2007) on a sample."""
-
-    def fit(sample: pd.DataFrame) -> pd.DataFrame:
-        points = np.stack(sample.sort_values("_draw")["vector"])
-        random = np.random.default_rng(seed)
-
-        def gaps(centers: Sequence[np.ndarray]) -> np.ndarray:
-            return np.square(points[:, None] - np.asarray(centers)).sum(axis=2)
-
-        centers = [points[0]]
-        while len(centers) < k and (nearest := gaps(centers).min(axis=1)).max() > _SAME_VECTOR:
-            centers.append(random.choice(points, p=nearest / nearest.sum()))
-        for _ in range(_SEED_STEPS):
-            owners = gaps(centers).argmin(axis=1)
-            centers = [points[owners == owner].mean(axis=0) for owner in np.unique(owners)]
-        return pd.DataFrame({group: sample[group].iloc[:1], "centers": [centers]})
-
-    order = [F.xxhash64(F.lit(seed), *key)]
-    sample = first_rows(rows, [group], order, _SEED_ROWS, "_draw").select(group, "_draw", "vector")
-    shape = rows.selectExpr(group, "array(vector) AS centers").schema.toNullable()
-    return sample.groupBy(group).applyInPandas(fit, shape)

@@ -1,17 +1,13 @@
 """Connected components and PageRank on tables of edges."""
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.operators.joins import splittable
-from speakerlake.scratch import checkpoint_and_observe, scratch_table
+from speakerlake.scratch import scratch_table
 
-# A graph with up to this many edges is ranked within one task, a larger one by repeated joins.
-MAX_EDGES_PER_TASK = 1_000_000
+# Ranks are stored, and tested for convergence, after this many steps of the walk.
+_STEPS_PER_STAGE = 6
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -49,53 +45,54 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def page_rank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-13,
-    max_edges_per_task: int = MAX_EDGES_PER_TASK,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_steps: int = 1000
 ) -> DataFrame:
     """`(graph, node, rank)` for the weighted edges `(graph, source, target, weight)`.
 
     The walk follows an edge with probability `damping` and otherwise jumps to any node of its
-    graph, as it always does from a node without edges. A graph's ranks add up to 1.
+    graph, as it always does from a node without edges. A graph's ranks add up to 1. The iteration
+    stops once no graph's ranks change by more than `tolerance` in total.
     """
-    steps = math.ceil(math.log(tolerance) / math.log(damping))
     outflow = edges.groupBy("graph", "source").agg(F.sum("weight").alias("outflow"))
-    sizes = edges.groupBy("graph").agg((F.count("*") > max_edges_per_task).alias("large"))
-    moves, observed = checkpoint_and_observe(
-        edges.join(splittable(outflow), ["graph", "source"])
-        .join(splittable(sizes), "graph")
-        .selectExpr("graph", "source", "target", f"{damping}D * weight / outflow chance", "large"),
-        n_large="count_if(large)",
+    moves = scratch_table(
+        edges.join(splittable(outflow), ["graph", "source"]).selectExpr(
+            "graph", "source AS node", "target", f"{damping}D * weight / outflow AS chance"
+        )
     )
-
-    def rank_in_task(graph: pd.DataFrame) -> pd.DataFrame:
-        ends, nodes = pd.factorize(pd.concat([graph.source, graph.target]))
-        sources, targets = np.split(ends, 2)
-        chances, visits = graph.chance.to_numpy(), np.ones(len(nodes))
-        for _ in range(steps):
-            visits = 1 + np.bincount(targets, visits[sources] * chances, len(nodes))
-        return pd.DataFrame({"graph": graph.graph[0], "node": nodes, "rank": visits / visits.sum()})
-
-    shape = moves.selectExpr("graph", "source AS node", "chance AS rank").schema
-    ranks = moves.where("NOT large").groupBy("graph").applyInPandas(rank_in_task, shape)
-    if observed["n_large"]:
-        ranks = ranks.unionByName(_rank_by_joins(moves.where("large"), steps))
-    return ranks
-
-
-def _rank_by_joins(moves: DataFrame, steps: int) -> DataFrame:
+    ends = moves.selectExpr("graph", "stack(2, node, chance, target, 0D) AS (node, chance)")
+    nodes = ends.groupBy("graph", "node").agg(F.expr("1 - sum(chance) AS jumps"))
+    state = _rescaled(nodes.selectExpr("*", "1D AS visits", "0D AS rank"))
+    for _ in range(0, max_steps, _STEPS_PER_STAGE):
+        visits = scratch_table(_walk(state, moves))
+        state = _rescaled(state.drop("visits").join(visits, ["graph", "node"]))
+        changes = state.groupBy("graph").agg(F.sum("change").alias("change"))
+        if changes.where(F.col("change") > tolerance).isEmpty():
+            return state.select("graph", "node", "rank")
+    raise ArithmeticError(f"The ranks did not settle in {max_steps} steps.")
+
+
+def _walk(state: DataFrame, moves: DataFrame) -> DataFrame:
     """Iterate visits = 1 + inflow. Jumps reach all nodes alike, so ranks are shares of visits."""
-    nodes = moves.selectExpr("graph", "explode(array(source, target)) AS node").distinct()
-    visits = start = scratch_table(nodes.withColumn("visits", F.lit(1.0)))
-    for step in range(steps):
-        at_source = splittable(visits.withColumnRenamed("node", "source"))
-        inflow = moves.join(at_source, ["graph", "source"])
+    start, visits = (state.selectExpr("graph", "node", n) for n in ("1D AS visits", "visits"))
+    for _ in range(_STEPS_PER_STAGE):
+        inflow = moves.join(splittable(visits), ["graph", "node"])
         arrivals = start.union(inflow.selectExpr("graph", "target", "visits * chance"))
         visits = arrivals.groupBy("graph", "node").agg(F.sum("visits").alias("visits"))
-        if (steps - step) % 4 == 1:
-            visits = scratch_table(visits)
-    totals = visits.groupBy("graph").agg(F.sum("visits").alias("total"))
-    return visits.join(splittable(totals), "graph").selectExpr(
-        "graph", "node", "visits / total AS rank"
+    return visits
+
+
+def _rescaled(state: DataFrame) -> DataFrame:
+    """Scale the visits so that as many jumps leave as arrive, which removes the slowest error."""
+    totals = state.groupBy("graph").agg(
+        F.expr("count(*) / sum(visits * jumps) AS scale"), F.sum("visits").alias("total")
+    )
+    return scratch_table(
+        state.join(splittable(totals), "graph").selectExpr(
+            "graph",
+            "node",
+            "jumps",
+            "abs(visits / total - rank) AS change",
+            "visits / total AS rank",
+            "visits * scale AS visits",
+        )
     )
