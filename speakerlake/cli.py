@@ -7,12 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from speakerlake.functions.paths import MODEL_FOLDER
-from speakerlake.network.scorer import NetworkScorer
+from speakerlake.network.finetune import finetune_network
+from speakerlake.network.scorer import NETWORK_FILE, NetworkScorer
 from speakerlake.operators.outcomes import outcome_counts
-from speakerlake.plans import annotate, backlog, models, prepare, snapshots, train
+from speakerlake.operators.scoring import Scorer
+from speakerlake.plans import annotate, backlog, collect, models, prepare, snapshots, train
+from speakerlake.plans.annotate_files import annotate_file
 from speakerlake.session import build_session
 from speakerlake.sources.archive import Archive
-from speakerlake.sources.files import read_folder
+from speakerlake.sources.datasets import read_dataset
+from speakerlake.sources.files import exists, read_folder
 from speakerlake.sources.store import PackageStore
 
 _OPTIONS = {
@@ -25,11 +29,11 @@ _OPTIONS = {
     "end": {"help": "first time to leave out, in ISO format and UTC"},
     "top-hash": {"help": "version to use instead of the pinned or latest one"},
     "model-cache": {"help": "folder that keeps fetched models for later runs"},
-    "network": {"help": "folder of a neural model to use instead of the stored ones"},
+    "model-folder": {"help": "folder of a model or neural network that is at hand"},
     "storage": {"help": "folder that keeps a copy of each run's output"},
-    "transcript": {"help": "path of the transcript in the archive"},
-    "audio": {"help": "path of the recording in the archive"},
-    "destination": {"help": "path below the output folder for the annotated transcript"},
+    "transcript": {"help": "path of the transcript, in the archive if there is one"},
+    "audio": {"help": "path of the recording, in the archive if there is one"},
+    "destination": {"help": "path for the annotated transcript, below any output folder"},
     "waves": {"help": "how often to store progress", "type": int, "default": 10},
     "run-no": {"help": "a number that rises with each scheduled run", "type": int},
     "root": {"help": "folder that the --folders lie in"},
@@ -49,10 +53,14 @@ _OPTIONS = {
 
 def annotate_sessions(spark: SparkSession, args: argparse.Namespace) -> str:
     """Annotate the sessions of a date range; print the path of the results table."""
-    model = NetworkScorer(spark, args.network) if args.network else args.top_hash
-    scope = args.instance, args.start, args.end
     return annotate.annotate_sessions(
-        _archive(spark, args), args.output, *scope, model, args.storage, args.model_cache
+        _archive(spark, args),
+        args.output,
+        *(args.instance, args.start, args.end),
+        _scorer_at_hand(spark, args) or args.top_hash,
+        args.storage,
+        args.model_cache,
+        model_name=args.model_name,
     ).results_path
 
 
@@ -65,15 +73,31 @@ def annotate_transcript(spark: SparkSession, args: argparse.Namespace) -> str:
         args.audio,
         args.output,
         args.destination,
-        args.top_hash,
+        _scorer_at_hand(spark, args) or args.top_hash,
         args.storage,
         args.model_cache,
+        args.model_name,
     )
     if outcome.error:
         raise SystemExit(f"{args.transcript}: {outcome.error}")
     return f"{args.output}/{outcome.annotated_transcript_path}"
 
 
+def annotate_files(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Annotate a plain transcript file from a plain recording; print its new location."""
+    scorer = _scorer_at_hand(spark, args)
+    outcome = annotate_file(spark, args.transcript, args.audio, scorer, args.destination)
+    if outcome.error:
+        raise SystemExit(f"{args.transcript}: {outcome.error}")
+    return outcome.annotated_transcript_path
+
+
+def collect_runs(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Gather the stored annotation runs into one table of sentences; print its folder."""
+    collect.collect_runs(spark, args.storage, args.output)
+    return f"{args.output}/sentences"
+
+
 def annotate_backlog(spark: SparkSession, args: argparse.Namespace) -> str:
     """Annotate the whole archive, carrying on where an earlier start stopped."""
     outcomes = backlog.annotate_resumably(_archive(spark, args), args.output, args.waves)
@@ -120,6 +144,14 @@ def prepare_train_evaluate(spark: SparkSession, args: argparse.Namespace) -> str
     )
 
 
+def finetune(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Fine-tune a pretrained network on a dataset, evaluate and publish it; print its hash."""
+    examples, store = read_dataset(spark, args.dataset), PackageStore(spark, args.store)
+    return finetune_network(
+        examples, args.model_folder, args.output, store, args.package, args.model_name
+    )
+
+
 def pull_model(spark: SparkSession, args: argparse.Namespace) -> str:
     """Download a model folder; print the hash of its version."""
     store = _archive(spark, args).store
@@ -139,13 +171,15 @@ _JOBS = (
     (
         annotate_sessions,
         "archive output",
-        "instance start end store top-hash model-cache network storage",
+        "instance start end store top-hash model-name model-cache model-folder storage",
     ),
     (
         annotate_transcript,
         "archive output instance transcript audio",
-        "destination store top-hash model-cache storage",
+        "destination store top-hash model-name model-cache model-folder storage",
     ),
+    (annotate_files, "transcript audio model-folder", "destination"),
+    (collect_runs, "storage output", ""),
     (annotate_backlog, "archive output", "store waves"),
     (annotate_new, "archive output run-no", "store"),
     (snapshot, "root folders store package revision", "dry-run output"),
@@ -156,6 +190,7 @@ _JOBS = (
         "archive output store package",
         "data-package data-hash equalize model-name",
     ),
+    (finetune, "dataset model-folder output store package", "model-name"),
     (pull_model, "package output", "archive store top-hash model-name"),
     (list_versions, "package", "archive store n"),
 )
@@ -170,7 +205,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name in f"{required} {optional} conf".split():
             command.add_argument(f"--{name}", required=name in required.split(), **_OPTIONS[name])
     args = parser.parse_args(argv)
-    if not (vars(args).get("archive") or args.store):
+    if "store" in args and not (vars(args).get("archive") or args.store):
         parser.error("give --archive or --store")
     if vars(args).get("data_hash") and not args.data_package:
         parser.error("--data-hash needs --data-package")
@@ -188,6 +223,14 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> Archive:
     return Archive(spark, args.archive or "", store)
 
 
+def _scorer_at_hand(spark: SparkSession, args: argparse.Namespace) -> Scorer | None:
+    if not args.model_folder:
+        return None
+    if exists(spark, f"{args.model_folder}/{NETWORK_FILE}"):
+        return NetworkScorer.from_folder(spark, args.model_folder)
+    return models.folder_scorer(spark, args.model_folder)
+
+
 def _data_version(archive: Archive, args: argparse.Namespace) -> prepare.DataVersion | None:
     if not args.data_package:
         return None

@@ -1,11 +1,12 @@
 """Strict parsing of the JSON documents in the archive, and rewriting of transcripts."""
 
 import json
+import secrets
+from json.encoder import encode_basestring_ascii
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from speakerlake.functions.spectrum import N_FEATURES
 from speakerlake.functions.sql import let
@@ -16,6 +17,9 @@ MODEL_FIELDS = "labels array<variant>, weights array<array<double>>, bias array<
 
 TRANSCRIPT_INDENT = 4
 
+# Marks the end of a parsed text. It is drawn afresh in every process, so no text can hold it.
+_END_MARK = secrets.token_hex(16)
+
 
 def transcript_sentences(content: str = "content") -> Column:
     """A transcript's sentences as `(start_ms, end_ms, text, speaker_name)`; null if invalid."""
@@ -64,28 +68,63 @@ def linear_model(content: str = "content") -> Column:
     )
 
 
-def with_speaker_names(content: Column, names: Column) -> Column:
-    """A valid transcript as indented JSON, with `(sentence_index, speaker)` entries filled in.
+def with_speaker_names(sessions: DataFrame) -> DataFrame:
+    """Rewrite each `content` as indented JSON with its `(sentence_index, speaker)` `names` put in.
 
-    This runs in Python because a declared schema would drop the fields it does not know.
+    Numbers stay exactly as they were written. A row with an `error` gets no content, and one that
+    cannot be rewritten gets an error. This runs in Python because a declared schema would drop the
+    fields it does not know.
     """
-    return F.arrow_udf(_rewrite_transcripts, BinaryType())(content, names)
+    rewrite = F.arrow_udf(_rewrite_transcripts, "content binary, error string")
+    rewritten = sessions.withColumn(
+        "_rewritten", rewrite(F.expr("if(error IS NULL, content, NULL)"), "names")
+    )
+    outcome = {"content": F.col("_rewritten.content")}
+    outcome["error"] = F.coalesce("error", "_rewritten.error")
+    return rewritten.withColumns(outcome).drop("_rewritten")
 
 
 def _rewrite_transcripts(contents: pa.Array, names: pa.Array) -> pa.Array:
-    return pa.array(map(_rewrite, contents.to_pylist(), names.to_pylist()), pa.binary())
+    outcomes = []
+    for content, own_names in zip(contents.to_pylist(), names.to_pylist()):
+        try:
+            outcomes.append((content and _rewrite(content, own_names or ()), None))
+        # Whatever one document does to the parser, the others must still be written.
+        except Exception as error:
+            outcomes.append((None, f"rewrite_failed: {type(error).__name__}: {error}"))
+    return pa.array(outcomes, pa.struct({"content": pa.binary(), "error": pa.string()}))
+
+
+class _Number(str):
+    """A JSON number as it was written."""
 
 
-def _rewrite(content: str | None, names: list[dict] | None) -> bytes | None:
-    if content is None:
-        return None
-    transcript = json.loads(content)
+def _rewrite(content: str, names: list[dict]) -> bytes:
+    transcript = json.loads(content, parse_float=_Number, parse_int=_Number)
     sentences = transcript["sentences"]
-    for name in names or ():
+    for name in names:
         at = name["sentence_index"]
         fields = sentences[at] if isinstance(sentences[at], dict) else {}
         sentences[at] = fields | {"speaker_name": name["speaker"]}
-    return json.dumps(transcript, indent=TRANSCRIPT_INDENT).encode()
+    return _as_json(transcript, "\n").encode()
+
+
+def _as_json(value: object, line_start: str) -> str:
+    """What `json.dumps` gives with an indent, except that it keeps the text of numbers."""
+    kind = type(value)
+    if kind is _Number:
+        return value
+    if kind is str:
+        return encode_basestring_ascii(value)
+    if not value or kind is bool:
+        return json.dumps(value)
+    inner = line_start + " " * TRANSCRIPT_INDENT
+    if kind is list:
+        brackets, items = "[]", [_as_json(item, inner) for item in value]
+    else:
+        brackets = "{}"
+        items = [f"{encode_basestring_ascii(k)}: {_as_json(v, inner)}" for k, v in value.items()]
+    return f"{brackets[0]}{inner}{f',{inner}'.join(items)}{line_start}{brackets[1]}"
 
 
 def _json_array(content: str, name: str, fields: str) -> str:
@@ -109,10 +148,11 @@ def _json_object(content: str, fields: str) -> str:
     first item of a list, whose second item is reached only if nothing else stands between them.
     """
     items = f"""from_json(
-        concat('[', try_validate_utf8({content}), ',{{"end_of_text":true}}]'),
-        'array<struct<{fields}, end_of_text boolean>>',
+        concat('[', try_validate_utf8({content}), ',{{"end_of_text":"{_END_MARK}"}}]'),
+        'array<struct<{fields}, end_of_text string>>',
         map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-    return let("if(size(items) = 2 AND get(items, 1).end_of_text, items[0], NULL)", items=items)
+    is_alone = f"size(items) = 2 AND get(items, 1).end_of_text = '{_END_MARK}'"
+    return let(f"if({is_alone}, items[0], NULL)", items=items)
 
 
 def _milliseconds(seconds: str) -> str:

@@ -17,6 +17,10 @@ DATA_PACKAGE_SUFFIX = "/training-data"
 MODEL_FOLDER = "trained-model"
 MODEL_FILE = "model.json"
 EVALUATION_FILE = "evaluation.json"
+NETWORK_PACKAGE_SUFFIX = "/network"
+
+# Matches the names that `run_folder` gives.
+RUN_FOLDER_GLOB = f"{'[0-9]' * 8}T{'[0-9]' * 6}"
 
 
 def annotated_path(transcript_path: str) -> Column:

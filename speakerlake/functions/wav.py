@@ -37,16 +37,16 @@ def decode(content: str) -> Column:
     return F.expr(f"inline(array({let(fields, wav=content, h=_header())}))")
 
 
-def pieces(content: str, step_ms: int, length_ms: int) -> Column:
-    """Generate a row for each piece of a file, starting one every `step_ms`.
+def pieces(content: str, length_ms: int) -> Column:
+    """Generate a row for each consecutive piece of a short file, such as a clip.
 
     The columns are `piece` (counted from 0), the file's `problem`, `channels`, `sample_rate` and
-    `duration_ms`, and `pcm`. The last pieces end with the file. A file that cannot be decoded has a
+    `duration_ms`, and `pcm`. The last piece ends with the file. A file that cannot be decoded has a
     single piece, with nothing but its `problem`.
     """
-    first = byte_offset(f"n * {step_ms}", "h.")
-    last = byte_offset(f"least(n * {step_ms} + {length_ms}, h.duration_ms)", "h.")
-    cut = f"""transform(sequence(0, coalesce(h.duration_ms, 0) div {step_ms}), n -> struct(
+    first = byte_offset(f"n * {length_ms}", "h.")
+    last = byte_offset(f"least((n + 1) * {length_ms}, h.duration_ms)", "h.")
+    cut = f"""transform(sequence(0, coalesce(h.duration_ms, 0) div {length_ms}), n -> struct(
         n AS piece, h.problem, h.channels, h.sample_rate, h.duration_ms,
         substring(wav, int(h.data_at + {first} + 1), int({last} - {first})) AS pcm))"""
     return F.expr(f"inline({let(cut, wav=content, h=_header())})")

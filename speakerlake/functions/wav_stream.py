@@ -15,41 +15,47 @@ class Recording:
     sample_rate: int
     channels: int
     data_at: int
+    n_frames: int
     duration_ms: int
 
-    def cut(self, start_ms: int, end_ms: int) -> tuple[int, int, bytes] | None:
-        """`(sample_rate, channels, pcm)` of a span; None if it runs past the end."""
-        if end_ms > self.duration_ms:
-            return None
+    def cut(self, start_ms: int, end_ms: int) -> tuple[int, int, bytes]:
+        """`(sample_rate, channels, pcm)` of a span that ends within the recording."""
         frame_bytes = self.channels * SAMPLE_BYTES
         first, last = (ms * self.sample_rate // 1000 * frame_bytes for ms in (start_ms, end_ms))
         self.file.seek(self.data_at + first)
         return self.sample_rate, self.channels, self.file.read(last - first)
 
 
-def open_recording(file: BinaryIO, size: int) -> Recording | None:
-    """The recording in a file of `size` bytes; None unless it is whole 16-bit PCM."""
+def open_recording(file: BinaryIO | None, size: int) -> tuple[Recording | None, str | None]:
+    """The recording in a file of `size` bytes, or else the problem with it. Reads only headers."""
+    if file is None or not size:
+        return None, "no_audio" if file is None else "empty"
+    magic = file.read(12)
+    if magic[:4] + magic[8:] != b"RIFFWAVE":
+        return None, "not_wav"
     blocks = _find_blocks(file, size)
     if len(blocks) < 2:
-        return None
+        return None, "incomplete_header"
     (format_at, format_bytes), (data_at, data_bytes) = blocks[b"fmt "], blocks[b"data"]
     file.seek(format_at)
     fields = file.read(26)
-    if min(format_bytes, len(fields)) < 16 or data_at + data_bytes > size:
-        return None
+    if min(format_bytes, len(fields)) < 16:
+        return None, "incomplete_header"
     encoding, channels, rate, bits = struct.unpack_from("<HHi6xH", fields)
     if encoding == EXTENSIBLE_FORMAT:
         encoding = int.from_bytes(fields[24:], "little")
     if encoding != PCM_FORMAT or bits != 8 * SAMPLE_BYTES or min(channels, rate) < 1:
-        return None
+        return None, "not_16_bit_pcm"
+    if data_at + data_bytes > size:
+        return None, "cut_off"
     n_frames = data_bytes // (channels * SAMPLE_BYTES)
-    return Recording(file, rate, channels, data_at, n_frames * 1000 // rate)
+    return Recording(file, rate, channels, data_at, n_frames, n_frames * 1000 // rate), None
 
 
 def _find_blocks(file: BinaryIO, size: int) -> dict[bytes, tuple[int, int]]:
     """Where the bodies of the first 'fmt ' and 'data' blocks begin, and their declared lengths."""
-    magic, blocks, at = file.read(12), {}, 12
-    while magic[:4] + magic[8:] == b"RIFFWAVE" and len(blocks) < 2 and at <= size - 8:
+    blocks, at = {}, 12
+    while len(blocks) < 2 and at <= size - 8:
         file.seek(at)
         tag, length = struct.unpack("<4sI", file.read(8))
         if tag in (b"fmt ", b"data"):

@@ -1,12 +1,14 @@
 """Neural speaker models: annotating with your own, and adapting one to your speakers.
 
-A network is a folder with two files:
+A network is a folder that holds it in one or both of two forms:
 
-- `encoder.onnx` takes mono waveforms, float32 `[batch, samples]` in [-1, 1], and returns one vector
-  for each.
-- `network.json` has the `sample_rate` that the encoder expects, the speaker `labels`, and dense
-  `layers` (each `weights` by output, and `bias`; a sigmoid between them) that turn the vector into
-  one logit per label. An encoder that returns logits itself needs no layers.
+- `network.json` has the speaker `labels`. It may also spell out the network: convolutional `layers`
+  (`stride`, `activation`, `weights` by output, input and offset, and `bias`) and a linear `head`
+  (`weights` by label, and `bias`) on the last layer's mean over time. This form can be fine-tuned.
+- `network.onnx` is any graph from waveforms, float32 `[batch, samples]`, to `[batch, labels]`
+  probabilities. It is preferred for scoring. Executors then need `onnxruntime`, and use a GPU if
+  their build of it offers one.
 
-Executors need `onnxruntime`, and use a GPU if their build of it offers one.
+Waveforms are mono, lie in [-1, 1], and have 500 samples a second unless `network.json` gives
+another `sample_rate`.
 """

@@ -1,41 +1,45 @@
 """Adapting a pretrained network to the speakers of a dataset.
 
-The encoder stays frozen, so it runs over the audio just once, on all executors. New top layers are
-then trained on its vectors by MLlib, which sums the gradient across the cluster.
+First a new head is fitted to the vectors of the untouched network, and then all layers are trained
+together (Kumar et al., "Fine-Tuning can Distort Pretrained Features", 2022). In each epoch every
+task trains a copy on its own part of the audio, and the copies are averaged. Only weights travel;
+the audio is never shuffled. Training runs on the executors' CPUs.
 """
 
 import json
-from dataclasses import asdict, dataclass
-from itertools import pairwise
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import MultilayerPerceptronClassifier
-from pyspark.ml.feature import StandardScaler, StringIndexer
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.functions.paths import MODEL_FOLDER
 from speakerlake.functions.times import this_second
-from speakerlake.network.scorer import ENCODER_FILE, NETWORK_FILE, NetworkScorer, embed
-from speakerlake.operators.examples import SEED
-from speakerlake.operators.features import decode_examples
-from speakerlake.operators.metrics import evaluate
-from speakerlake.operators.scoring import predict
-from speakerlake.plans.train import EmptySplitError, publish_evaluated, publish_unevaluated
-from speakerlake.scratch import checkpoint, checkpoint_and_observe
+from speakerlake.network.layers import SAMPLE_RATE, Network, waveforms
+from speakerlake.network.scorer import NETWORK_FILE, NetworkScorer, waveform_encoder
+from speakerlake.operators.features import decode_examples, encode_audio
+from speakerlake.operators.training import LogisticTrainer
+from speakerlake.plans.train import EmptySplitError, publish_and_evaluate
+from speakerlake.scratch import checkpoint_and_observe
 from speakerlake.session import one_row
-from speakerlake.sources.files import Folder, qualified, read_folder
+from speakerlake.sources.files import Folder, qualified
 from speakerlake.sources.store import PackageStore
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """The size of the new hidden layer, and how long to train. Each stage ends in a checkpoint."""
+    """How long and how fast all layers are trained, by gradient descent with momentum.
 
-    hidden_units: int = 48
-    n_stages: int = 2
-    iterations_per_stage: int = 10
+    Gradients are shortened to `max_norm`, which keeps a sharp head from undoing the layers.
+    """
+
+    n_epochs: int = 3
+    batch_size: int = 32
+    learning_rate: float = 0.001
+    momentum: float = 0.9
+    max_norm: float = 1.0
 
 
 def finetune_network(
@@ -49,74 +53,105 @@ def finetune_network(
 ) -> str:
     """Train on the split 'train', publish, evaluate on 'valid', publish again; return that hash.
 
-    `work_folder` becomes the new network's folder. It also keeps `checkpoint-N/` and `runs/`, which
-    are not published; a run that died continues from the last checkpoint there.
+    Examples that are unreadable, or too short for the network, are left out. `work_folder` gets a
+    network folder `checkpoint-N/` after each epoch and the losses in `runs/`; a run that died
+    continues from the last checkpoint there.
     """
     spark, started_at = examples.sparkSession, this_second()
-    usable = decode_examples(examples.select("label", "split", "audio")).where("problem IS NULL")
-    embedded = embed(usable.where("split = 'train'"), pretrained_folder)
-    embedded, observed = checkpoint_and_observe(embedded, n="count(1)")
-    if not observed["n"]:
-        raise EmptySplitError("The dataset has no usable example in: train.")
-
-    pretrained, work = (Folder(qualified(spark, f)) for f in (pretrained_folder, work_folder))
-    network = json.loads(pretrained.read(NETWORK_FILE)) | _train_layers(embedded, work, schedule)
-    work.write(ENCODER_FILE, pretrained.read(ENCODER_FILE))
-    work.write(NETWORK_FILE, json.dumps(network).encode())
-
-    run = one_row(spark, package=package).withColumns(
-        {"started_at": started_at, "n_train": F.lit(observed["n"])}
+    pretrained = json.loads(Folder(qualified(spark, pretrained_folder)).read(NETWORK_FILE))
+    rate = pretrained.get("sample_rate", SAMPLE_RATE)
+    n_samples = f"length(pcm) div (2 * channels) * {rate:d} div sample_rate"
+    usable = decode_examples(examples.select("label", "split", "audio")).where(
+        f"problem IS NULL AND {n_samples} >= {_shortest_input(pretrained)}"
+    )
+    usable = usable.withColumn("package", F.lit(package))
+    train, valid = (usable.where(F.col("split") == split) for split in ("train", "valid"))
+    counts = {"n_train": train.count(), "n_valid": valid.count()}
+    if empty := [name.removeprefix("n_") for name, n in counts.items() if not n]:
+        raise EmptySplitError(f"The dataset has no usable example in: {', '.join(empty)}.")
+
+    work, document = Folder(qualified(spark, work_folder)), pretrained
+    for epoch in range(schedule.n_epochs + 1):
+        saved = f"checkpoint-{epoch}/{NETWORK_FILE}"
+        if not work.has(saved):
+            if epoch == 0:
+                document = _with_new_head(document, train)
+            else:
+                document, loss = _train_epoch(document, train, schedule, seed=epoch)
+                work.write(f"runs/epoch-{epoch}.json", json.dumps({"loss": loss}).encode())
+            work.write(saved, json.dumps(document, allow_nan=False).encode())
+        document = json.loads(work.read(saved))
+
+    figures = {"started_at": started_at} | {name: F.lit(n) for name, n in counts.items()}
+    last = f"{work_folder}/checkpoint-{schedule.n_epochs}"
+    return publish_and_evaluate(
+        store,
+        one_row(spark, package=package).withColumns(figures),
+        {NETWORK_FILE: work.read(saved)},
+        lambda: NetworkScorer.from_folder(spark, last).score(valid),
+        model_name,
+    )
+
+
+def _shortest_input(document: dict) -> int:
+    """The number of samples from which the last layer makes one step."""
+    needed = 1
+    for layer in reversed(document["layers"]):
+        needed = (needed - 1) * layer["stride"] + len(layer["weights"][0][0])
+    return needed
+
+
+def _with_new_head(document: dict, train: DataFrame) -> dict:
+    network, rate = Network.from_document(document), document.get("sample_rate", SAMPLE_RATE)
+    embedded, observed = checkpoint_and_observe(
+        encode_audio(train, lambda: waveform_encoder(network.embed, rate)), failure="min(failure)"
     )
-    files = read_folder(spark, work_folder).withColumnRenamed("path", "relative_path")
-    files = checkpoint(files.withColumn("package", F.lit(package)))
-    publish_unevaluated(store, files, run, model_name)
-
-    scored = NetworkScorer(spark, work_folder).score(usable.where("split = 'valid'"))
-    metrics = evaluate(predict(scored)).withColumnRenamed("n_examples", "n_valid")
-    run = run.withColumn("metrics", metrics.select(F.struct("*")).scalar()).select("*", "metrics.*")
-    return publish_evaluated(store, files, run, model_name).first().top_hash
-
-
-def _train_layers(embedded: DataFrame, work: Folder, schedule: Schedule) -> dict:
-    """The `labels` and `layers` of the network, with the scaling of its input folded in."""
-    rows = embedded.select("label", array_to_vector("features").alias("vector"))
-    indexer = StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc")
-    labels = indexer.fit(rows)
-    scaler = StandardScaler(inputCol="vector", outputCol="features", withMean=True).fit(rows)
-    rows = scaler.transform(labels.transform(rows))
-    sizes = [len(scaler.mean), schedule.hidden_units, len(labels.labels)]
-    shape = {"labels": labels.labels, "sizes": sizes}
-
-    trainer = MultilayerPerceptronClassifier(
-        labelCol="target", layers=sizes, maxIter=schedule.iterations_per_stage, seed=SEED
+    if observed["failure"]:
+        raise ValueError(f"The pretrained network fails on the examples: {observed['failure']}")
+    head = json.loads(LogisticTrainer(max_iterations=30).fit(embedded).first().document)
+    return document | {"labels": head.pop("labels"), "head": head}
+
+
+def _train_epoch(
+    document: dict, train: DataFrame, schedule: Schedule, seed: int
+) -> tuple[dict, float]:
+    """One pass over the examples: the averaged network, and the mean loss on the way."""
+    start, rate = Network.from_document(document), document.get("sample_rate", SAMPLE_RATE)
+    number_of = {label: n for n, label in enumerate(document["labels"])}
+
+    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, draw, n_seen, total_loss = start.flat(), np.random.default_rng(seed), 0, 0.0
+        network, velocity = start.viewing(weights), np.zeros_like(weights)
+        for batch in batches:
+            batch = batch.take(draw.permutation(len(batch)))
+            for at in range(0, len(batch), schedule.batch_size):
+                some = batch.slice(at, schedule.batch_size)
+                loss, slope = _gradient(network, some, number_of, rate)
+                slope /= max(schedule.batch_size, np.linalg.norm(slope) / schedule.max_norm)
+                velocity = schedule.momentum * velocity + slope
+                weights -= schedule.learning_rate * velocity
+                n_seen, total_loss = n_seen + len(some), total_loss + loss
+        if n_seen:
+            yield pa.record_batch({"n": [n_seen], "values": [[total_loss / n_seen, *weights]]})
+
+    copies = train.select("label", "sample_rate", "channels", "pcm").mapInArrow(
+        descend, "n bigint, values array<double>"
     )
-    for stage in range(1, schedule.n_stages + 1):
-        path = f"checkpoint-{stage}/weights.json"
-        if not work.has(path):
-            fitted = trainer.fit(rows)
-            losses = {**asdict(schedule), "loss": fitted.summary().objectiveHistory}
-            work.write(f"runs/stage-{stage}.json", json.dumps(losses).encode())
-            work.write(path, json.dumps({**shape, "weights": fitted.weights.tolist()}).encode())
-        saved = json.loads(work.read(path))
-        weights = saved.pop("weights")
-        if saved != shape:
-            raise ValueError(f"{path} was trained for other labels or layers; use a new folder.")
-        trainer.setInitialWeights(weights)
-
-    (first, first_bias), *others = _dense_layers(np.array(weights), sizes)
-    spread = scaler.std.toArray()
-    first = first / np.where(spread > 0, spread, np.inf)
-    layers = [(first, first_bias - first @ scaler.mean.toArray()), *others]
-    return {
-        "labels": labels.labels,
-        "layers": [{"weights": w.tolist(), "bias": b.tolist()} for w, b in layers],
-    }
-
-
-def _dense_layers(flat: np.ndarray, sizes: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """MLlib keeps each layer's weights input by input, followed by its biases."""
-    layers = []
-    for n_in, n_out in pairwise(sizes):
-        weights, bias, flat = np.split(flat, [n_in * n_out, (n_in + 1) * n_out])
-        layers.append((weights.reshape(n_in, n_out).T, bias))
-    return layers
+    each = copies.select("n", F.posexplode("values").alias("at", "value"))
+    means = each.groupBy("at").agg(F.expr("sum(n * value) / sum(n) AS mean")).toArrow()
+    loss, *weights = means.sort_by("at")["mean"].to_pylist()
+    return document | start.viewing(np.array(weights)).document(), loss
+
+
+def _gradient(
+    network: Network, examples: pa.RecordBatch, number_of: dict[str, int], wanted_rate: int
+) -> tuple[float, np.ndarray]:
+    targets = np.array([number_of[label] for label in examples["label"].to_pylist()])
+    formats = np.column_stack([examples["sample_rate"], examples["channels"]])
+    parts = []
+    for form in np.unique(formats, axis=0):
+        alike = np.flatnonzero((formats == form).all(axis=1))
+        for rows, waves in waveforms(examples["pcm"].take(alike), *form.tolist(), wanted_rate):
+            parts.append(network.gradient(waves, targets[alike[rows]]))
+    losses, slopes = zip(*parts)
+    return sum(losses), sum(slopes)

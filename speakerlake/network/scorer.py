@@ -1,40 +1,55 @@
-"""Running a network over cut audio. Each task loads it from shared storage once."""
+"""Running networks over cut audio. A task loads those it needs from shared storage."""
 
 import json
-from functools import partial
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speakerlake.functions.paths import MODEL_FOLDER
-from speakerlake.functions.vectors import softmax
+from speakerlake.functions.paths import MODEL_FOLDER, MODEL_PACKAGE_SUFFIX, NETWORK_PACKAGE_SUFFIX
+from speakerlake.network.layers import SAMPLE_RATE, Network, waveforms
 from speakerlake.operators.features import Encoder, encode_audio
+from speakerlake.operators.joins import broadcast_if_small
+from speakerlake.operators.scoring import Scorer, SingleModel
+from speakerlake.operators.versions import choose_versions
 from speakerlake.plans.models import pull_model
-from speakerlake.sources.files import Folder, qualified
+from speakerlake.plans.snapshots import damaged_files, deliver
+from speakerlake.session import one_row
+from speakerlake.sources.files import Folder, named_files, qualified
+from speakerlake.sources.reports import quarantine
 from speakerlake.sources.store import PackageSource
 
-ENCODER_FILE = "encoder.onnx"
 NETWORK_FILE = "network.json"
+ONNX_FILE = "network.onnx"
 
 _PULLED_MARK = "_PULLED"
-_FULL_SCALE = 1 << 15
-_WAVEFORMS_PER_RUN = 64
 
 
 class NetworkScorer:
-    """Scores the sessions of every instance with the network in `folder`."""
+    """Scores each row with its package's network, from rows `(package, top_hash, folder)`.
 
-    def __init__(self, spark: SparkSession, folder: str, top_hash: str | None = None):
-        self._uri = qualified(spark, folder)
-        self._name = top_hash or self._uri
-        labels = json.loads(Folder(self._uri).read(NETWORK_FILE)).get("labels")
-        if not labels or len(set(labels)) < len(labels):
+    A folder, given as a URI, counts as no model unless it lists one or more distinct labels.
+    """
+
+    def __init__(self, networks: DataFrame):
+        wanted = networks.withColumn("path", F.expr(f"folder || '/{NETWORK_FILE}'"))
+        documents = named_files(wanted.select("path"), as_text=True)
+        labels = F.sort_array(F.from_json("content", "labels array<string>")["labels"])
+        labeled = wanted.join(documents.select("path", labels.alias("labels")), "path")
+        is_usable = "size(labels) > 0 AND array_distinct(array_compact(labels)) = labels"
+        self._networks = broadcast_if_small(labeled.where(is_usable))
+
+    @classmethod
+    def from_folder(cls, spark: SparkSession, folder: str, top_hash: str | None = None) -> Scorer:
+        """The network in `folder`, for the sessions of every instance."""
+        uri = qualified(spark, folder)
+        scorer = cls(one_row(spark, package=uri, top_hash=top_hash or uri, folder=uri))
+        if scorer._networks.isEmpty():
             raise ValueError(f"{NETWORK_FILE} in {folder} must list one or more distinct labels.")
-        self._labels = sorted(labels)
+        return SingleModel(scorer, uri)
 
     @classmethod
     def from_store(
@@ -43,65 +58,74 @@ class NetworkScorer:
         package: str,
         cache_folder: str,
         top_hash: str | None = None,
-        model_folder: str = MODEL_FOLDER,
-    ) -> "NetworkScorer":
+        model_name: str = MODEL_FOLDER,
+    ) -> Scorer:
         """A stored version, or the latest, pulled below `cache_folder` unless it is there."""
         spark, top_hash = store.versions.sparkSession, store.resolve(package, top_hash)
-        folder = qualified(spark, f"{cache_folder}/{top_hash}/{model_folder}")
+        folder = qualified(spark, f"{cache_folder}/{top_hash}/{model_name}")
         if not Folder(folder).has(_PULLED_MARK):
-            pull_model(store, package, folder, top_hash, model_folder)
+            pull_model(store, package, folder, top_hash, model_name)
             Folder(folder).write(_PULLED_MARK, b"")
-        return cls(spark, folder, top_hash)
+        return cls.from_folder(spark, folder, top_hash)
+
+    @classmethod
+    def per_instance(
+        cls, store: PackageSource, cache_folder: str, model_name: str = MODEL_FOLDER
+    ) -> Scorer:
+        """Each instance's latest version of `{instance}/network`, if all its files are intact.
+
+        Damaged files are listed in the quarantine table 'networks' of `cache_folder`.
+        """
+        root = qualified(store.versions.sparkSession, cache_folder)
+        pushes = store.versions.where(F.col("package").endswith(NETWORK_PACKAGE_SUFFIX))
+        files = store.files_of(choose_versions(pushes))
+        delivered = deliver(files, F.concat_ws("/", "top_hash", "logical_key"), root)
+        quarantine(root, "networks", file=damaged_files(delivered))
+        versions = delivered.groupBy("package", "top_hash").agg(F.bool_and("intact").alias("whole"))
+        package = F.regexp_replace("package", rf"{NETWORK_PACKAGE_SUFFIX}\z", MODEL_PACKAGE_SUFFIX)
+        folder = F.concat_ws("/", F.lit(root), "top_hash", F.lit(model_name))
+        whole = versions.where("whole").select(package, "top_hash", folder)
+        return cls(whole.toDF("package", "top_hash", "folder"))
 
     def with_model_hash(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("model_hash", F.lit(self._name))
+        hashes = self._networks.selectExpr("package", "top_hash AS model_hash")
+        return rows.join(hashes, "package", "left")
 
     def score(self, slices: DataFrame) -> DataFrame:
-        scored = encode_audio(slices, partial(_load, self._uri, classify=True))
-        labels = F.lit(self._labels)
-        return scored.withColumns({"labels": labels, "probabilities": F.col("features")})
+        networks = self._networks.selectExpr("package", "folder AS _folder", "labels")
+        scored = encode_audio(slices.join(networks, "package", "left"), load_network, "_folder")
+        return scored.withColumn("probabilities", F.col("features")).drop("_folder")
 
 
-def embed(slices: DataFrame, folder: str) -> DataFrame:
-    """Turn cut audio into the `features` that a network's encoder gives, before any layers."""
-    uri = qualified(slices.sparkSession, folder)
-    return encode_audio(slices, partial(_load, uri, classify=False))
+def load_network(uri: str) -> Encoder:
+    """An encoder that gives the probabilities of the network in a folder, by sorted label."""
+    folder = Folder(uri)
+    document = json.loads(folder.read(NETWORK_FILE))
+    labels = document["labels"]
+    if folder.has(ONNX_FILE):
+        classify = _onnx_classifier(folder.read(ONNX_FILE))
+    else:
+        classify = Network.from_document(document).classify
 
+    def by_label(waves: np.ndarray) -> np.ndarray:
+        chances = classify(waves)
+        if chances.shape != (len(waves), len(labels)) or not np.isfinite(chances).all():
+            raise ValueError("The network must give one finite probability for each label.")
+        return chances[:, sorted(range(len(labels)), key=labels.__getitem__)]
+
+    return waveform_encoder(by_label, document.get("sample_rate", SAMPLE_RATE))
 
-def _load(uri: str, classify: bool) -> Encoder:
-    """An encoder that gives the network's vectors, or its probabilities in the order of labels."""
-    folder = Folder(uri)
-    network = json.loads(folder.read(NETWORK_FILE))
-    session = _open_session(folder.read(ENCODER_FILE))
-    input_name = session.get_inputs()[0].name
-    layers = network.get("layers", []) if classify else []
-    layers = [(np.array(layer["weights"]).T, np.array(layer["bias"])) for layer in layers]
 
+def waveform_encoder(run: Callable[[np.ndarray], np.ndarray], wanted_rate: int) -> Encoder:
     def encode(pcm: pa.Array, sample_rate: int, channels: int) -> np.ndarray:
-        # Padding would change the result, so only waveforms of equal length run together.
-        lengths = pc.binary_length(pcm).to_numpy()
-        order = np.argsort(lengths, kind="stable")
-        vectors = []
-        for alike in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1):
-            for at in range(0, len(alike), _WAVEFORMS_PER_RUN):
-                some = pcm.take(alike[at : at + _WAVEFORMS_PER_RUN]).to_pylist()
-                frames = np.frombuffer(b"".join(some), "<i2").reshape(len(some), -1, channels)
-                waves = _resample(frames.mean(axis=2), network["sample_rate"] / sample_rate)
-                feed = {input_name: (waves / _FULL_SCALE).astype(np.float32)}
-                vectors.append(session.run(None, feed)[0])
-        values = np.concatenate(vectors)[np.argsort(order)].astype(np.float64)
-        for n, (weights, bias) in enumerate(layers):
-            values = ((1 + np.tanh(values / 2)) / 2 if n else values) @ weights + bias
-        if not classify:
-            return values
-        if values.shape[1] != len(network["labels"]):
-            raise ValueError(f"The network gives {values.shape[1]} logits, not one per label.")
-        return softmax(values)[:, np.argsort(network["labels"])]
+        batches = waveforms(pcm, sample_rate, channels, wanted_rate)
+        positions, vectors = zip(*((rows, run(waves)) for rows, waves in batches))
+        return np.concatenate(vectors)[np.argsort(np.concatenate(positions))]
 
     return encode
 
 
-def _open_session(encoder: bytes):
+def _onnx_classifier(graph: bytes) -> Callable[[np.ndarray], np.ndarray]:
     try:
         import onnxruntime
     except ImportError as error:
@@ -110,17 +134,13 @@ def _open_session(encoder: bytes):
     task = TaskContext.get()
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = task.cpus()
+    # Failures are raised as well as logged, and end up in the errors table.
+    options.log_severity_level = 4
     providers = ["CPUExecutionProvider"]
     if "CUDAExecutionProvider" in onnxruntime.get_available_providers():
         gpu = task.resources().get("gpu")
         device = {"device_id": gpu.addresses[0] if gpu else 0}
         providers.insert(0, ("CUDAExecutionProvider", device))
-    return onnxruntime.InferenceSession(encoder, options, providers)
-
-
-def _resample(waves: np.ndarray, ratio: float) -> np.ndarray:
-    """Change the rate by cutting or padding the spectrum, which adds no aliases."""
-    if ratio == 1:
-        return waves
-    length = max(1, round(waves.shape[1] * ratio))
-    return np.fft.irfft(np.fft.rfft(waves, norm="forward"), length, norm="forward")
+    session = onnxruntime.InferenceSession(graph, options, providers)
+    name = session.get_inputs()[0].name
+    return lambda waves: session.run(None, {name: waves.astype(np.float32)})[0]

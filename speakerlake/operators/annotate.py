@@ -7,24 +7,25 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speakerlake.functions.times import around_days, day_number
-from speakerlake.operators.audio import chunk_for_slicing, slice_audio
+from speakerlake.functions.times import is_timed
+from speakerlake.operators.audio import cut_segments
 from speakerlake.operators.chunks import Chunking
 from speakerlake.operators.outcomes import error_code
 from speakerlake.operators.scoring import Scorer
 from speakerlake.operators.transcripts import (
     SENTENCE_KEY,
-    attach_names,
     attach_speakers,
     attach_transcripts,
     explode_sentences,
+    session_names,
 )
 from speakerlake.operators.votes import MIN_CONFIDENCE, vote_on_chunks, with_speaker
-from speakerlake.scratch import checkpoint, checkpoint_and_observe
+from speakerlake.scratch import checkpoint, scratch_table
 from speakerlake.session import run_together
+from speakerlake.sources.in_place import locate
 
-# Each session also asks for an empty chunk under this sentence index. It comes back exactly if the
-# recording is readable, so checking the recordings takes no second pass over the audio.
+# Each session also asks after its recording under this sentence index. The row is kept exactly if
+# the recording is readable, so checking the recordings takes no second pass over the audio.
 _PROBE = -1
 
 
@@ -39,7 +40,7 @@ class Rules:
 
 @dataclass(frozen=True)
 class Annotation:
-    """What one pass over the audio found. Both tables are checkpointed."""
+    """What one pass over the audio found. Both tables are stored in the shared folder."""
 
     paired: DataFrame
     votes: DataFrame
@@ -47,27 +48,26 @@ class Annotation:
     @cached_property
     def sessions(self) -> DataFrame:
         """Every session with its `content`, `sentences`, `error` and the voted `names`."""
-        flags = {
-            "transcript_ok": F.expr("if(content IS NULL, NULL, sentences IS NOT NULL)"),
-            "audio_ok": F.expr("if(has_audio, names IS NOT NULL, NULL)"),
-        }
-        checked = attach_names(self.paired, self.votes).withColumns(flags)
-        return checked.select("*", error_code()).drop("has_audio", *flags)
+        names = session_names(self.votes, F.min("failure").alias("failure"))
+        checked = self.paired.join(names, "session_id", "left").withColumn(
+            "audio_ok", F.expr("if(place IS NULL, NULL, names IS NOT NULL)")
+        )
+        error = F.coalesce(error_code(), F.expr("'model_failed: ' || failure"))
+        return checked.withColumn("error", error).drop(
+            "place", "transcript_ok", "audio_ok", "failure"
+        )
 
     def sentences(self, *keep: str) -> DataFrame:
         """The sentences and votes of the sessions without an error, with columns to `keep`."""
-        readable = self.votes.where(f"sentence_index = {_PROBE}").select("session_id")
-        annotated = self.paired.where("model_hash IS NOT NULL").join(readable, "session_id")
-        named = attach_speakers(explode_sentences(annotated, *keep), self.votes)
-        return named.fillna(0, "n_chunks")
+        spoken = explode_sentences(self.sessions.where("error IS NULL"), *keep)
+        return attach_speakers(spoken, self.votes.drop("failure")).fillna(0, "n_chunks")
 
 
 def attach_media(sessions: DataFrame, transcripts: DataFrame, recordings: DataFrame) -> DataFrame:
-    """Add each session's transcript, and of its recording `has_audio` and `audio_arrived_at`."""
-    listing = recordings.selectExpr(
-        "path AS audio_path", "true AS has_audio", "modified_at AS audio_arrived_at"
-    )
-    return attach_transcripts(sessions.join(listing, "audio_path", "left"), transcripts)
+    """Add each session's transcript, `transcript_ok`, and the `place` of its recording."""
+    paired = attach_transcripts(locate(sessions, recordings, "audio_path"), transcripts)
+    is_valid = F.expr("if(content IS NULL, NULL, sentences IS NOT NULL)")
+    return paired.withColumn("transcript_ok", is_valid)
 
 
 def annotate(
@@ -84,25 +84,19 @@ def annotate(
     of its model. The scorer is loaded while the sessions are matched with their files. With
     `keep_voices` each vote also has the sentence's mean features as `voice`.
     """
+    scorer, paired = run_together(
+        sessions.sparkSession,
+        load_scorer,
+        lambda: scratch_table(attach_media(sessions, transcripts, recordings)),
+    )
+    paired = scorer.with_model_hash(paired)
 
-    def pair() -> tuple[DataFrame, dict]:
-        return checkpoint_and_observe(
-            attach_media(sessions, transcripts, recordings),
-            arrival_days=f"collect_set({day_number('audio_arrived_at')})",
-        )
-
-    scorer, (paired, observed) = run_together(sessions.sparkSession, load_scorer, pair)
-    paired = scorer.with_model_hash(paired.drop("audio_arrived_at"))
-
-    candidates = paired.where("sentences IS NOT NULL AND has_audio")
-    asked = [*SENTENCE_KEY, "package", "audio_path", "start_ms", "end_ms"]
-    sentences = explode_sentences(candidates.dropna(subset="model_hash"), "package", "audio_path")
-    chunks = chunk_for_slicing(sentences, rules.chunking).select(*asked)
-    probes = candidates.selectExpr("session_id", f"{_PROBE}", "package", "audio_path", "0L", "0L")
+    candidates = paired.where("transcript_ok AND place IS NOT NULL")
+    sentences = explode_sentences(candidates.dropna(subset="model_hash"), "package", "place")
+    spans = sentences.where(is_timed()).drop("text", "speaker_name")
+    probes = candidates.selectExpr("session_id", f"{_PROBE}", "package", "place", "NULL", "NULL")
+    slices = cut_segments(spans.union(probes), rules.chunking).where("problem IS NULL")
 
-    # In a table laid out by arrival, a date range or a micro-batch then reads only its own part.
-    recordings = recordings.where(around_days("modified_at", observed["arrival_days"]))
-    slices = slice_audio(chunks.union(probes), recordings, rules.chunking)
-    votes = vote_on_chunks(scorer.score(slices.drop("audio_path", "start_ms", "end_ms")))
-    votes = with_speaker(votes, rules.min_confidence, rules.digits)
+    scored = scorer.score(slices.select(*SENTENCE_KEY, "package", "sample_rate", "channels", "pcm"))
+    votes = with_speaker(vote_on_chunks(scored), rules.min_confidence, rules.digits)
     return Annotation(paired, checkpoint(votes if keep_voices else votes.drop("voice")))

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from speakerlake.functions.documents import annotation_segments, why_invalid
 from speakerlake.functions.times import is_timed
-from speakerlake.operators.joins import splittable
+from speakerlake.operators.joins import broadcast_if_small, left_join, splittable
 from speakerlake.operators.transcripts import SENTENCE_KEY
+from speakerlake.scratch import checkpoint
+from speakerlake.session import run_together
 
 SUFFIX = ".json"
 
-# Overlaps are sought within bins of this length. All times past two days share the last bin, so an
-# absurd end time cannot multiply its row without bound.
+# Overlaps are sought within bins of this length. A span that would take more than 2^6 of them uses
+# bins that many times longer, and so on, so no end time can multiply its row without bound.
 _BIN_MS = 10_000
-_LAST_BIN = 48 * 3_600_000 // _BIN_MS
+_LEVEL_BITS = 6
 
 
 def read_annotations(files: DataFrame) -> DataFrame:
@@ -34,16 +36,28 @@ def usable_segments(files: DataFrame) -> DataFrame:
 
 def invalid_annotations(files: DataFrame) -> DataFrame:
     """`(path, reason)` for the files that `read_annotations` passes over."""
-    reason = F.when(_is_json(), why_invalid("content", "monologues")).otherwise("not_a_json_file")
     invalid = files.where(~_is_json() | annotation_segments().isNull())
-    return invalid.select("path", reason.alias("reason"))
+    return invalid.select("path", _why_passed_over().alias("reason"))
 
 
-def unusable_segments(files: DataFrame, min_ms: int) -> DataFrame:
-    """The monologues that yield no training chunk, each with a `reason`."""
-    reason = f"""CASE WHEN coalesce(label, '') = '' THEN 'no_label' WHEN NOT usable THEN 'bad_times'
+def check_annotations(files: DataFrame, min_ms: int) -> DataFrame:
+    """From one parse: a row per monologue, and one without a `segment_index` per invalid file.
+
+    `reason` is null for the monologues that yield a training chunk.
+    """
+    parsed = F.explode(F.array(F.when(_is_json(), annotation_segments()))).alias("segments")
+    monologues = (
+        files.select("path", "content", parsed)
+        .where("segments IS NULL OR size(segments) > 0")
+        .withColumn("file_reason", F.when(F.col("segments").isNull(), _why_passed_over()))
+        .select("path", "file_reason", F.posexplode_outer("segments").alias("segment_index", "s"))
+        .select("path", "file_reason", "segment_index", _conversation_id(), "s.*")
+    )
+    reason = f"""CASE WHEN file_reason IS NOT NULL THEN file_reason
+                      WHEN coalesce(label, '') = '' THEN 'no_label'
+                      WHEN NOT {_usable()} THEN 'bad_times'
                       WHEN end_ms - start_ms < {min_ms} THEN 'too_short' END"""
-    return read_annotations(files).withColumn("reason", F.expr(reason)).dropna(subset="reason")
+    return monologues.withColumn("reason", F.expr(reason)).drop("file_reason")
 
 
 def pair_annotations(
@@ -68,11 +82,10 @@ def pair_annotations(
                      WHEN has_audio IS NULL THEN 'no_audio'
                      WHEN has_transcript IS NULL THEN 'no_transcript'
                      ELSE 'paired' END AS status"""
-    return (
-        annotations.join(splittable(media), "conversation_id", "left")
-        .join(audio, "audio_path", "left")
-        .join(texts, "transcript_path", "left")
-        .selectExpr("path", "conversation_id", "n_usable", "audio_path", "transcript_path", status)
+    paired = annotations.join(splittable(media), "conversation_id", "left")
+    paired = left_join(left_join(paired, audio, "audio_path"), texts, "transcript_path")
+    return paired.selectExpr(
+        "path", "conversation_id", "n_usable", "audio_path", "transcript_path", status
     )
 
 
@@ -80,18 +93,27 @@ def label_sentences(sentences: DataFrame, segments: DataFrame) -> DataFrame:
     """Give each sentence the hand label that overlaps it most, if that covers half of it or more.
 
     A sentence meets only the segments in its own time bins, and repeated segments travel as one
-    row with a count. A pair counts in the bin where its overlap begins, hence exactly once.
+    row with a count. A pair meets in the `grid` of bins that the longer one uses, and counts in the
+    bin where its overlap begins, hence exactly once. Sentences have even grids and segments odd
+    ones, apart from the finest, so two short spans never meet in a long one's grid.
     """
-    spans = sentences.where(is_timed()).selectExpr(*SENTENCE_KEY, "start_ms", "end_ms", _bins())
-    labeled = (
-        segments.groupBy("conversation_id", "label", "start_ms", "end_ms")
-        .count()
-        .selectExpr("*", _bins())
-        .toDF("session_id", "label", "from_ms", "to_ms", "copies", "bin")
+    timed = sentences.where(is_timed()).select(*SENTENCE_KEY, "start_ms", "end_ms")
+    copies = segments.groupBy(F.expr("conversation_id session_id"), "label", "start_ms", "end_ms")
+    spans, labeled = run_together(
+        sentences.sparkSession,
+        lambda: checkpoint(timed.withColumn("own", F.expr(f"2 * {_level()}"))),
+        lambda: checkpoint(copies.count().selectExpr("*", f"greatest(2 * {_level()} - 1, 0) own")),
+    )
+    both = spans.select("session_id", "own").union(labeled.select("session_id", "own"))
+    coarse = both.where("own > 0").groupBy("session_id").agg(F.collect_set("own").alias("grids"))
+    coarse = broadcast_if_small(coarse)
+    labeled = _in_bins(labeled, coarse, other_parity=0).withColumnsRenamed(
+        {"start_ms": "from_ms", "end_ms": "to_ms", "count": "copies"}
     )
     begins, ends = "greatest(start_ms, from_ms)", "least(end_ms, to_ms)"
     per_label = (
-        spans.join(labeled, ["session_id", "bin"])
+        _in_bins(spans, coarse, other_parity=1)
+        .join(labeled, ["session_id", "grid", "bin"])
         .where(f"{begins} < {ends} AND bin = {_bin(begins)}")
         .groupBy(*SENTENCE_KEY, F.expr("end_ms - start_ms AS length_ms"), "label")
         .agg(F.expr(f"sum(({ends} - {begins}) * copies) AS overlap_ms"))
@@ -121,9 +143,24 @@ def _usable(of: str = "") -> str:
     return f"coalesce({of}label != '' AND 0 <= {of}start_ms AND {of}start_ms < {of}end_ms, false)"
 
 
+def _why_passed_over() -> Column:
+    return F.when(_is_json(), why_invalid("content", "monologues")).otherwise("not_a_json_file")
+
+
+def _level() -> str:
+    return f"int(log2(greatest((end_ms - start_ms) / {_BIN_MS}, 1)) / {_LEVEL_BITS})"
+
+
 def _bin(ms: str) -> str:
-    return f"least(({ms}) div {_BIN_MS}, {_LAST_BIN})"
+    return f"shiftright(({ms}) div {_BIN_MS}, {_LEVEL_BITS} * int((grid + 1) / 2))"
 
 
-def _bins() -> str:
-    return f"explode(sequence({_bin('start_ms')}, {_bin('end_ms - 1')})) AS bin"
+def _in_bins(spans: DataFrame, coarse: DataFrame, other_parity: int) -> DataFrame:
+    """A row per bin of a span's `own` grid, and of its session's coarser ones of that parity."""
+    coarser = f"filter(coalesce(grids, array()), g -> g > own AND g % 2 = {other_parity})"
+    return (
+        spans.join(coarse, "session_id", "left")
+        .withColumn("grid", F.expr(f"explode(array_append({coarser}, own))"))
+        .withColumn("bin", F.expr(f"explode(sequence({_bin('start_ms')}, {_bin('end_ms - 1')}))"))
+        .drop("own", "grids")
+    )

@@ -1,6 +1,8 @@
 """Unpacking ZIP archives of annotations."""
 
+import hashlib
 import io
+import shutil
 import zipfile
 from collections.abc import Iterator
 
@@ -10,25 +12,32 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from speakerlake.sources import schemas
+from speakerlake.sources.files import Folder, qualified
+
+LARGEST_CELL_BYTES = 1 << 30
 
 _BATCH_BYTES = 32 << 20
-_LARGEST_CELL_BYTES = (1 << 31) - (1 << 26)
 
 
-def expand_archives(archives: DataFrame) -> DataFrame:
-    """`(archive_path, member, content, problem)`: a row for each file in each archive.
+def expand_archives(
+    archives: DataFrame, large_folder: str, largest_cell: int = LARGEST_CELL_BYTES
+) -> DataFrame:
+    """A row for each file in each archive, with its `size`, `sha256` and `content`.
 
-    An archive that cannot be unpacked completely gives a single row, with only a `problem`.
+    A member of more than `largest_cell` bytes is streamed to a file below `large_folder` instead,
+    and has its address in `stored_at`. An archive that cannot be unpacked completely gives a single
+    row, with only a `problem`.
     """
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schemas.MEMBERS)))
+    root = qualified(archives.sparkSession, large_folder)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, n_bytes = [], 0
             for path, packed in zip(batch["path"].to_pylist(), batch["content"]):
-                for member, content, problem in _members(packed.as_py()):
-                    rows.append((path, member, content, problem))
-                    n_bytes += len(content or b"")
+                for member in _members(packed.as_py(), root, largest_cell):
+                    rows.append({"archive_path": path, **member})
+                    n_bytes += len(member.get("content", b""))
                     if n_bytes > _BATCH_BYTES:
                         yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
                         rows, n_bytes = [], 0
@@ -38,33 +47,45 @@ def expand_archives(archives: DataFrame) -> DataFrame:
 
 
 def members_as_files(expanded: DataFrame) -> DataFrame:
-    """The members as text files, each under the path `{archive_path}/{member}`."""
-    return expanded.where("problem IS NULL").selectExpr(
+    """The members that fit a cell as text files, each under the path `{archive_path}/{member}`."""
+    return expanded.where("content IS NOT NULL").selectExpr(
         "concat(archive_path, '/', member) AS path", "string(content) AS content"
     )
 
 
+def large_members(expanded: DataFrame) -> DataFrame:
+    """`(path, reason)` for the members that are stored as files, and so cannot be parsed."""
+    return expanded.dropna(subset="stored_at").selectExpr(
+        "concat(archive_path, '/', member) AS path", "'too_large_to_parse' AS reason"
+    )
+
+
 def bad_archives(expanded: DataFrame) -> DataFrame:
     """`(path, reason)` for the archives that could not be unpacked."""
     return expanded.dropna(subset="problem").selectExpr("archive_path AS path", "problem AS reason")
 
 
-def _members(packed: bytes | None) -> Iterator[tuple[str | None, bytes | None, str | None]]:
+def _members(packed: bytes | None, large_root: str, largest_cell: int) -> Iterator[dict]:
     """All checksums are tested first, so that only one member at a time has to be in memory."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(packed or b""))
+        archive, digests = zipfile.ZipFile(io.BytesIO(packed or b"")), {}
         for entry in archive.infolist():
-            if entry.file_size > _LARGEST_CELL_BYTES:
-                raise ValueError(f"{entry.filename} is too large for a table cell")
             with archive.open(entry) as stream:
-                while stream.read(1 << 20):
-                    pass
+                digest = hashlib.file_digest(stream, "sha256").hexdigest()
+                digests[entry.filename] = stream.tell(), digest
     # Damage surfaces as many unrelated types, from the ZIP reader and from each decompressor.
     except Exception as error:
         if isinstance(error, MemoryError):
             raise
-        yield None, None, f"{type(error).__name__}: {error}"
+        yield {"problem": f"{type(error).__name__}: {error}"}
         return
-    for name in dict.fromkeys(archive.namelist()):
-        if not name.endswith("/"):
-            yield name, archive.read(name), None
+    for name, (size, digest) in digests.items():
+        member = {"member": name, "size": size, "sha256": digest}
+        if name.endswith("/"):
+            continue
+        if size <= largest_cell:
+            yield member | {"content": archive.read(name)}
+        else:
+            with archive.open(name) as stream, Folder(large_root).create(digest) as file:
+                shutil.copyfileobj(stream, file)
+            yield member | {"stored_at": f"{large_root}/{digest}"}

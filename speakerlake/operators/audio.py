@@ -1,57 +1,57 @@
 """Recordings: describing them, and cutting chunks out of them."""
 
-import io
-from collections.abc import Iterator
-from functools import cache
-from itertools import groupby, islice
+from collections.abc import Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from speakerlake.functions import wav
 from speakerlake.functions.wav_stream import open_recording
-from speakerlake.operators.chunks import Chunking, chunk_segments
-from speakerlake.operators.joins import Demand
-from speakerlake.scratch import checkpoint_and_observe
-from speakerlake.sources.files import Folder, is_loose
+from speakerlake.operators.chunks import Chunking
+from speakerlake.sources.files import is_loose
+from speakerlake.sources.in_place import locate, read_ahead, visit, with_place
 
-# A WAV file holds under 2^32 bytes, and at 500 Hz or more each millisecond takes at least one.
-_LONGEST_RECORDING_MS = 1 << 32
-
-_CUT_AUDIO = "sample_rate int, channels int, pcm binary"
-_CHUNKS_PER_BLOCK = 16
-_CHUNKS_PER_TASK = 5_000
-_CHUNKS_PER_BATCH = 500
-_READ_AHEAD_BYTES = 1 << 20
+_DESCRIPTION = """size bigint, problem string, channels int, sample_rate int, n_frames bigint,
+    duration_ms bigint"""
+_CUT = """chunk_index int, start_ms bigint, end_ms bigint, problem string, n_missing bigint,
+    sample_rate int, channels int, pcm binary"""
+_USUAL_CHUNKS_PER_SEGMENT = 3
 
 
 def describe_audio(files: DataFrame) -> DataFrame:
-    """Each file's size, format and length; `problem` says why one is not `readable`."""
-    size = F.expr("bigint(length(content)) AS size")
-    described = files.select("path", size, wav.describe("content"))
-    return described.withColumn("readable", F.col("problem").isNull())
-
+    """Each file's size, format and length; `problem` says why one is not `readable`.
 
-def chunk_for_slicing(segments: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """`chunk_segments` as far as any recording can reach, so an absurd end time stops no job."""
-    end_ms = F.expr(f"if(end_ms > {_LONGEST_RECORDING_MS}, {_LONGEST_RECORDING_MS}, end_ms)")
-    return chunk_segments(segments.withColumn("end_ms", end_ms), chunking)
+    Of loose files only the headers are read.
+    """
+    if is_loose(files):
+        described = visit(with_place(files).select("path", "place"), [], _describe, _DESCRIPTION)
+    else:
+        size = F.expr("bigint(length(content)) AS size")
+        described = files.select("path", size, wav.describe("content"))
+    return described.withColumn("readable", F.col("problem").isNull())
 
 
 def slice_audio(
-    chunks: DataFrame, recordings: DataFrame, chunking: Chunking = Chunking()
+    segments: DataFrame, recordings: DataFrame, chunking: Chunking = Chunking()
 ) -> DataFrame:
-    """Add `sample_rate`, `channels` and `pcm` to chunks with an `audio_path`, exact to the sample.
+    """Cut rows with an `audio_path`, a `start_ms` and an `end_ms`; see `cut_segments`."""
+    return cut_segments(locate(segments, recordings, "audio_path"), chunking)
+
 
-    A chunk gives no row unless it lies wholly within a readable recording. The work on a recording
-    that lasts hours, or that many sessions share, spreads over many tasks.
+def cut_segments(located: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """Cut segments into chunks, exact to the sample, in the tasks that read their recordings.
+
+    A chunk that lies wholly within a readable recording gives a row with its own `chunk_index`,
+    `start_ms` and `end_ms`, and with `sample_rate`, `channels` and `pcm`. A segment's other chunks
+    give one row together: the first one's index, their number `n_missing`, and the `problem`. So
+    the work depends on the recording's real length, however absurd an end time is.
+
+    A row without a valid span just asks after its recording, and comes back with any `problem`.
     """
-    if is_loose(recordings):
-        return _slice_files(chunks, recordings)
-    return _slice_table(chunks, recordings, chunking.max_ms)
+    cut = partial(_cut, chunking=chunking)
+    return visit(located, ["start_ms", "end_ms"], cut, _CUT, _USUAL_CHUNKS_PER_SEGMENT)
 
 
 def as_wav(slices: DataFrame) -> DataFrame:
@@ -60,74 +60,26 @@ def as_wav(slices: DataFrame) -> DataFrame:
     return slices.withColumns({"n_frames": n_frames, "audio": wav.encode()}).drop("pcm", "channels")
 
 
-def _slice_table(chunks: DataFrame, recordings: DataFrame, longest_ms: int) -> DataFrame:
-    """Join the chunks to blocks of the recordings, and cut them out without leaving the JVM.
-
-    Blocks overlap by one chunk length, so a chunk lies inside the block in which it starts.
-    """
-    block_ms = _CHUNKS_PER_BLOCK * longest_ms
-
-    def into_blocks(files: DataFrame) -> DataFrame:
-        return files.select("audio_path", wav.pieces("content", block_ms, block_ms + longest_ms))
-
-    demand = Demand(
-        chunks.withColumn("piece", F.expr(f"start_ms div {block_ms}")),
-        "audio_path",
-        n_unfit=f"count_if(start_ms < 0 OR end_ms - start_ms NOT BETWEEN 0 AND {longest_ms})",
-    )
-    if demand.observed["n_unfit"]:
-        raise ValueError(f"Chunks must start at 0 or later and last up to {longest_ms} ms.")
-
-    files = recordings.selectExpr("path AS audio_path", "content")
-    first, last = wav.byte_offset("start_ms"), wav.byte_offset("end_ms")
-    within_block = f"{first} - {wav.byte_offset(f'piece * {block_ms}')}"
-    return (
-        demand.join(files, also_on=["piece"], split=into_blocks)
-        .where("end_ms <= duration_ms")
-        .selectExpr(
-            *chunks.columns,
-            "sample_rate",
-            "channels",
-            f"substring(pcm, int({within_block} + 1), int({last} - {first})) AS pcm",
-        )
-    )
-
-
-def _slice_files(chunks: DataFrame, recordings: DataFrame) -> DataFrame:
-    """Deal the chunks out in order of file and time, and let each task read just their bytes.
-
-    No audio is shuffled, and no recording is ever held whole.
-    """
-    listing = recordings.selectExpr("path AS audio_path", "folder AS _folder")
-    located, observed = checkpoint_and_observe(
-        chunks.where("start_ms BETWEEN 0 AND end_ms").join(listing, "audio_path"), n="count(1)"
-    )
-    n_cores = chunks.sparkSession.sparkContext.defaultParallelism
-    order = ["audio_path", "start_ms", F.xxhash64(*chunks.columns)]
-    dealt = located.repartitionByRange(max(n_cores, observed["n"] // _CHUNKS_PER_TASK), *order)
-    added = StructType.fromDDL(_CUT_AUDIO)
-    cut_type = pa.struct(to_arrow_schema(added))
-
-    def cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cuts = _read_spans(batch.select(["_folder", "audio_path", "start_ms", "end_ms"]))
-            for at in range(0, len(batch), _CHUNKS_PER_BATCH):
-                audio = pa.array(islice(cuts, _CHUNKS_PER_BATCH), cut_type)
-                columns = [*batch.slice(at, len(audio)).columns, *audio.flatten()]
-                with_audio = pa.record_batch(columns, batch.schema.names + added.names)
-                yield with_audio.filter(audio.is_valid())
-
-    cut = dealt.sortWithinPartitions(*order).mapInArrow(
-        cut_batches, StructType([*located.schema, *added])
-    )
-    return cut.select(*chunks.columns, *added.names)
-
-
-def _read_spans(spans: pa.RecordBatch) -> Iterator[tuple[int, int, bytes] | None]:
-    """The audio of each `(folder, path, start, end)`, opening a file once for its run of rows."""
-    folder_at = cache(Folder)
-    for (uri, path), own in groupby(zip(*spans.to_pydict().values()), lambda span: span[:2]):
-        with folder_at(uri).open(path) as raw, io.BufferedReader(raw, _READ_AHEAD_BYTES) as file:
-            recording = open_recording(file, raw.size())
-            for *_, start_ms, end_ms in own:
-                yield recording and recording.cut(start_ms, end_ms)
+def _describe(file: BinaryIO | None, size: int, requests: Iterable[tuple]) -> Iterator[tuple]:
+    found, problem = open_recording(file, size)
+    shape = found and (found.channels, found.sample_rate, found.n_frames, found.duration_ms)
+    return ((number, file and size, problem, *(shape or [None] * 4)) for (number,) in requests)
+
+
+def _cut(
+    file: BinaryIO | None, size: int, requests: Iterable[tuple], chunking: Chunking
+) -> Iterator[tuple]:
+    recording, problem = open_recording(file and read_ahead(file), size)
+    no_audio = None, None, None
+    for number, start, end in requests:
+        if start is None or end is None or not 0 <= start < end:
+            yield number, None, start, end, problem, 0, *no_audio
+            continue
+        starts = range(start, end - chunking.min_ms + 1, chunking.max_ms)
+        for index, first in enumerate(starts):
+            last = min(first + chunking.max_ms, end)
+            if problem or last > recording.duration_ms:
+                reason = problem or "past_end_of_audio"
+                yield number, index, first, end, reason, len(starts) - index, *no_audio
+                break
+            yield number, index, first, last, None, 0, *recording.cut(first, last)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from speakerlake.functions.times import is_timed
 
+# A long segment is divided in steps, so that no list of starts is longer than this.
+_FAN_OUT = 1 << 16
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -21,17 +24,27 @@ class Chunking:
 
 
 def chunk_segments(segments: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
-    """One row per chunk of each timed row, with its `chunk_index`, `start_ms` and `end_ms`."""
-    last_start = f"try_subtract(end_ms, {chunking.min_ms})"
-    starts = f"""CASE WHEN {last_start} >= start_ms
-        THEN sequence(start_ms, {last_start}, {chunking.max_ms}) END"""
-    span = {
-        "start_ms": F.col("chunk_start"),
-        "end_ms": F.expr(f"chunk_start + least({chunking.max_ms}, end_ms - chunk_start)"),
+    """One row per chunk of each timed row, with its `chunk_index`, `start_ms` and `end_ms`.
+
+    A segment of any length works: it is first cut into stretches, which are dealt out to all tasks.
+    An index that does not fit 32 bits, over a century into a segment, is null.
+    """
+
+    def starts_every(step: int, rows: DataFrame) -> DataFrame:
+        reach = min(step * _FAN_OUT, 1 << 63) - 1
+        last = f"_start + least(end_ms - {chunking.min_ms} - _start, {reach}L)"
+        return rows.withColumn("_start", F.expr(f"explode(sequence(_start, {last}, {step}L))"))
+
+    long_enough = F.expr(f"try_subtract(end_ms, start_ms) >= {chunking.min_ms}")
+    rows = segments.where(is_timed() & long_enough).withColumn("_start", F.col("start_ms"))
+    for level in (3, 2, 1):
+        if (step := chunking.max_ms * _FAN_OUT**level) < 1 << 63:
+            rows = starts_every(step, rows)
+    n_tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    chunk = {
+        "start_ms": F.col("_start"),
+        "end_ms": F.expr(f"_start + least({chunking.max_ms}, end_ms - _start)"),
+        "chunk_index": F.expr(f"try_cast((_start - start_ms) div {chunking.max_ms} AS int)"),
     }
-    return (
-        segments.where(is_timed())
-        .selectExpr("*", f"posexplode({starts}) AS (chunk_index, chunk_start)")
-        .withColumns(span)
-        .drop("chunk_start")
-    )
+    starts = starts_every(chunking.max_ms, rows.repartition(n_tasks))
+    return starts.withColumns(chunk).drop("_start")

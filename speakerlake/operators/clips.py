@@ -61,7 +61,7 @@ def cut_clips(clips: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """
     start = f"piece * {chunking.max_ms}"
     return (
-        clips.select("*", wav.pieces("content", chunking.max_ms, chunking.max_ms))
+        clips.select("*", wav.pieces("content", chunking.max_ms))
         .where(f"piece = 0 OR duration_ms - {start} >= {chunking.min_ms}")
         .selectExpr(
             "* EXCEPT (content, piece, problem, duration_ms)",

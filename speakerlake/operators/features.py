@@ -1,13 +1,14 @@
 """From audio to feature vectors."""
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from speakerlake.functions import wav
 from speakerlake.functions.spectrum import N_BANDS, WINDOWS_PER_SECOND, band_features
@@ -16,6 +17,7 @@ from speakerlake.functions.vectors import from_matrix
 # Takes the `pcm` values of one sample rate and channel count; returns a row of numbers for each.
 Encoder = Callable[[pa.Array, int, int], np.ndarray]
 
+_ENCODERS_PER_TASK = 8
 _AUDIO_COLUMNS = ["pcm", "sample_rate", "channels"]
 _WINDOW_BYTES = f"(sample_rate div {WINDOWS_PER_SECOND} * channels * {wav.SAMPLE_BYTES})"
 _HAS_WINDOW = f"({_WINDOW_BYTES} > 0 AND length(pcm) >= {_WINDOW_BYTES})"
@@ -30,7 +32,8 @@ def decode_examples(examples: DataFrame) -> DataFrame:
 
 def extract_features(examples: DataFrame) -> DataFrame:
     """Turn each example's `audio` into `features`, or else name the `problem` with it."""
-    return with_band_features(decode_examples(examples))
+    featured = with_band_features(decode_examples(examples))
+    return featured.withColumn("problem", F.coalesce("problem", "failure")).drop("failure")
 
 
 def with_band_features(slices: DataFrame) -> DataFrame:
@@ -40,28 +43,23 @@ def with_band_features(slices: DataFrame) -> DataFrame:
     return encode_audio(trimmed, lambda: band_features)
 
 
-def encode_audio(slices: DataFrame, load: Callable[[], Encoder]) -> DataFrame:
-    """Turn cut audio into `features`, null without samples. Each task loads its encoder once."""
+def encode_audio(slices: DataFrame, load: Callable[..., Encoder], *by: str) -> DataFrame:
+    """Turn cut audio into `features`, with the encoder that `load` gives for the columns `by`.
+
+    Features are null without samples, or if one of those columns is. If loading or running the
+    encoder raises, the text goes into `failure` for just the rows that it fails on.
+    """
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load()
+        encoder_for = lru_cache(_ENCODERS_PER_TASK)(partial(_attempt, load))
         for batch in batches:
-            missing = pc.binary_length(batch["pcm"]).fill_null(0).to_numpy() == 0
-            rates = batch["sample_rate"].fill_null(0).to_numpy()
-            channels = batch["channels"].fill_null(0).to_numpy()
-            features = np.zeros((len(batch), 0))
-            for rate, n in set(zip(rates[~missing].tolist(), channels[~missing].tolist())):
-                alike = (rates == rate) & (channels == n) & ~missing
-                vectors = encode(batch["pcm"].filter(alike), rate, n)
-                if not features.size:
-                    features = np.zeros((len(batch), vectors.shape[1]))
-                features[alike] = vectors
+            features, failures = _encode_batch(batch, encoder_for, by)
             others = batch.drop_columns(_AUDIO_COLUMNS)
-            yield others.append_column("features", from_matrix(features, missing))
+            yield others.append_column("features", features).append_column("failure", failures)
 
     kept = [field for field in slices.schema if field.name not in _AUDIO_COLUMNS]
-    schema = StructType([*kept, StructField("features", ArrayType(DoubleType()))])
-    return slices.mapInArrow(encode_batches, schema)
+    added = StructType.fromDDL("features array<double>, failure string")
+    return slices.mapInArrow(encode_batches, StructType([*kept, *added]))
 
 
 def band_levels(featured: DataFrame, *keep: str) -> DataFrame:
@@ -70,3 +68,40 @@ def band_levels(featured: DataFrame, *keep: str) -> DataFrame:
     return featured.selectExpr(*keep, "features", bands).selectExpr(
         *keep, "n + 1 AS band", "mean_level", f"features[n + {N_BANDS}] AS sd_level"
     )
+
+
+def _encode_batch(
+    batch: pa.RecordBatch, encoder_for: Callable, by: tuple[str, ...]
+) -> tuple[pa.Array, pa.Array]:
+    """Encode rows of one kind together. If that fails, halve them until the culprits are found."""
+    lengths = pc.binary_length(batch["pcm"]).fill_null(0).to_numpy()
+    kinds = batch.select([*by, "sample_rate", "channels"]).to_pandas()[lengths > 0]
+    # Place 0 holds the null that a row without features gets.
+    parts, places = [pa.nulls(1, pa.list_(pa.float64()))], np.zeros(len(batch), np.int64)
+    failures, n_placed = np.full(len(batch), None), 1
+    for (*which, rate, channels), alike in kinds.groupby(list(kinds)):
+        rows = alike.index.to_numpy()
+        encode, failures[rows] = encoder_for(*which)
+        # Models mostly fail on short audio, so this order keeps the culprits together.
+        waiting = [rows[np.argsort(lengths[rows], kind="stable")]] if encode else []
+        while waiting:
+            rows = waiting.pop()
+            vectors, failure = _attempt(encode, batch["pcm"].take(rows), int(rate), int(channels))
+            if failure is None:
+                parts.append(from_matrix(np.asarray(vectors, np.float64)))
+                places[rows], n_placed = n_placed + np.arange(len(rows)), n_placed + len(rows)
+            elif len(rows) > 1:
+                waiting += np.array_split(rows, 2)
+            else:
+                failures[rows] = failure
+    return pa.concat_arrays(parts).take(places), pa.array(failures, pa.string())
+
+
+def _attempt(function: Callable, *arguments) -> tuple[object, str | None]:
+    """The result of a caller's code, or the text of whatever it raises about its input."""
+    try:
+        return function(*arguments), None
+    except (MemoryError, ImportError):
+        raise
+    except Exception as error:
+        return None, f"{type(error).__name__}: {error}"

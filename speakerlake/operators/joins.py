@@ -18,6 +18,9 @@ _DEFAULTS = {BROADCAST_LIMIT: 64 << 20, HOT_KEY_ROWS: 50_000}
 _FILTER_SLOTS = 1 << 22
 _MAX_HOT_KEYS = 1 << 16
 
+# Up to this many keys are handed to a scan as a filter.
+_MAX_PUSHED_KEYS = 1000
+
 # Lanes are hashed to tasks, so they are made small enough for a task to get several.
 _LANES_PER_TASK = 8
 
@@ -28,7 +31,7 @@ def measure(rows: DataFrame, **metrics: str) -> tuple[DataFrame, dict]:
     return checkpoint_and_observe(
         rows,
         n_rows="count(1)",
-        small=f"coalesce(sum({row_bytes}), 0) <= {_setting(rows, BROADCAST_LIMIT)}",
+        small=f"coalesce(sum({row_bytes}), 0) <= {setting(rows, BROADCAST_LIMIT)}",
         **metrics,
     )
 
@@ -48,6 +51,26 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join on a text `key`, in which rows without a key do not all meet in one task."""
+    scattered = F.coalesce(key, F.xxhash64(*rows.columns).cast("string"))
+    matches = (scattered == F.col("_key")) & F.col(key).isNotNull()
+    return rows.join(lookup.withColumnRenamed(key, "_key"), matches, "left").drop("_key")
+
+
+def among(column: str, keys: DataFrame, n_keys: int) -> Column:
+    """A filter that all values in the one column of `keys` pass, and by which a scan can skip.
+
+    `n_keys` is the number of rows of `keys`. Many keys would skip nothing, and then all rows pass.
+    """
+    if n_keys > _MAX_PUSHED_KEYS:
+        return F.lit(True)
+    # As SQL text the list crosses to the JVM in one call, and not in one for each key.
+    texts = sorted({key.encode().hex() for (key,) in keys.collect() if key is not None})
+    listed = ", ".join(f"string(X'{text}')" for text in texts)
+    return F.expr(f"{column} IN ({listed})" if texts else "false")
+
+
 def keep_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop, at the scan, most `rows` whose `key` is not in `wanted`, and no other row.
 
@@ -86,7 +109,16 @@ class Demand:
         self.key = key
         self.rows, self.observed = measure(rows, **metrics)
         self.count: int = self.observed["n_rows"]
-        self._task_rows = max(1, _setting(rows, HOT_KEY_ROWS) // cost, self.count // _MAX_HOT_KEYS)
+        self._task_rows = max(1, setting(rows, HOT_KEY_ROWS) // cost, self.count // _MAX_HOT_KEYS)
+
+    @property
+    def is_light(self) -> bool:
+        """Whether a join is sure to broadcast the rows, and so to leave the bulky side in place."""
+        return self.observed["small"] and self.count <= self._task_rows
+
+    def pruned(self, bulky: DataFrame) -> DataFrame:
+        """`bulky` with the wanted keys, if they are few, pushed down to its scan."""
+        return bulky.where(among(self.key, self.rows.select(self.key), self.count))
 
     def join(
         self,
@@ -169,5 +201,6 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8L"
 
 
-def _setting(rows: DataFrame, name: str) -> int:
+def setting(rows: DataFrame, name: str) -> int:
+    """One of the session settings above, or its default."""
     return int(rows.sparkSession.conf.get(name, str(_DEFAULTS[name])))

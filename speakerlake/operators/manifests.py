@@ -3,7 +3,7 @@
 import hashlib
 import operator
 import posixpath
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from speakerlake.operators.joins import splittable
 from speakerlake.scratch import checkpoint
+from speakerlake.sources.in_place import with_place
 
 # A file set is summed up as the totals of this many 60-bit words of its entries' digests.
 _DIGEST_WORDS = 4
 _WORD_DIGITS = 15
 
-EMPTY_FINGERPRINT = hashlib.sha256(":".join("0" * (1 + _DIGEST_WORDS)).encode()).hexdigest()
-
 
 def select_folders(files: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """`(logical_key, content)` of the files below `folders`, keyed from each folder's base name."""
+    """`(logical_key, content)` of the files below `folders`, keyed from each folder's base name.
+
+    Files that are loose or come straight from Parquet also have their `place`.
+    """
     folders = [folder.rstrip("/") for folder in folders]
     names = [posixpath.basename(folder) for folder in folders]
     if not names or "" in names or len(set(names)) < len(names):
@@ -31,9 +33,11 @@ def select_folders(files: DataFrame, folders: Sequence[str]) -> DataFrame:
         F.when(is_inside, F.expr(f"substring(path, {len(folder) - len(name) + 1})"))
         for is_inside, folder, name in zip(inside, folders, names)
     ]
-    return files.where(reduce(operator.or_, inside)).select(
+    placed = with_place(files)
+    return placed.where(reduce(operator.or_, inside)).select(
         F.explode(F.array_compact(F.array(keys))).alias("logical_key"),
         F.col("content").cast("binary"),
+        *{"place"} & {*placed.columns},
     )
 
 
@@ -87,6 +91,16 @@ def fingerprint(manifest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def fingerprint_of(entries: Collection[tuple[str, int, str]]) -> str:
+    """The `fingerprint` of a few `(logical_key, size, sha256)` entries that are in memory."""
+    totals = [0] * _DIGEST_WORDS
+    for key, size, digest in entries:
+        entry = hashlib.sha256(f"{size}:{len(digest)}:{digest}{key}".encode()).hexdigest()
+        for n in range(_DIGEST_WORDS):
+            totals[n] += int(entry[n * _WORD_DIGITS : (n + 1) * _WORD_DIGITS], 16)
+    return hashlib.sha256(":".join(map(str, [len(entries), *totals])).encode()).hexdigest()
+
+
 def identical_versions(manifests: DataFrame) -> DataFrame:
     """Each version's fingerprint, and as `same_as` the smallest version with the same files."""
     prints = checkpoint(fingerprint(manifests, ["top_hash"]))

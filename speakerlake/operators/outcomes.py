@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from speakerlake.functions.documents import transcript_sentences
 from speakerlake.operators.audio import describe_audio
+from speakerlake.operators.joins import left_join
 from speakerlake.operators.scoring import Scorer
 
 SUMMARY = "Annotated %d transcripts; %d errored"
@@ -35,13 +36,27 @@ def capture_errors(
     """
     texts = transcripts.select("path", transcript_sentences().isNotNull())
     audio = describe_audio(recordings).select("path", "readable")
-    return (
-        scorer.with_model_hash(sessions)
-        .join(texts.toDF("transcript_path", "transcript_ok"), "transcript_path", "left")
-        .join(audio.toDF("audio_path", "audio_ok"), "audio_path", "left")
-        .select(*sessions.columns, error_code())
-        .withColumnRenamed("transcript_path", "transcript")
-    )
+    checked = scorer.with_model_hash(sessions)
+    for kind, flags in {"transcript": texts, "audio": audio}.items():
+        checked = left_join(checked, flags.toDF(f"{kind}_path", f"{kind}_ok"), f"{kind}_path")
+    outcomes = checked.select(*sessions.columns, error_code())
+    return outcomes.withColumnRenamed("transcript_path", "transcript")
+
+
+def speaker_counts() -> dict[str, Column]:
+    """From a session's `sentences` and voted `names`: `n_sentences`, `n_named` and `n_speakers`."""
+    unvoted = "array_except(transform(sentences, (s, n) -> n), names.sentence_index)"
+    kept = f"array_compact(transform({unvoted}, n -> sentences[n].speaker_name))"
+    return {
+        "n_sentences": F.expr("bigint(size(sentences))"),
+        "n_named": F.expr(f"bigint(size(names) + size({kept}))"),
+        "n_speakers": F.expr(f"bigint(size(array_union(names.speaker, {kept})))"),
+    }
+
+
+def unless_failed(outcomes: DataFrame, *columns: str) -> DataFrame:
+    """Make `columns` null in the rows with an `error`."""
+    return outcomes.withColumns({c: F.expr(f"if(error IS NULL, {c}, NULL)") for c in columns})
 
 
 def failed_outcomes(outcomes: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ any number of models. Scoring adds `labels`, sorted, and their `probabilities`.
 """
 
 from collections.abc import Callable, Iterable
+from dataclasses import dataclass
 from typing import Protocol
 
 import numpy as np
@@ -31,10 +32,25 @@ class Scorer(Protocol):
     def score(self, slices: DataFrame) -> DataFrame:
         """Turn cut audio into `features`, `labels` and `probabilities`, keeping every row.
 
-        The probabilities are null for a row without a model or without samples.
+        The probabilities are null for a row without a model or without samples. If the model fails
+        on a row, the text is in a column `failure`; `features.encode_audio` sees to that.
         """
 
 
+@dataclass(frozen=True)
+class SingleModel:
+    """Scores every row, whatever its instance, with the model that `scorer` has for `package`."""
+
+    scorer: Scorer
+    package: str
+
+    def with_model_hash(self, rows: DataFrame) -> DataFrame:
+        return self.scorer.with_model_hash(rows.withColumn("package", F.lit(self.package)))
+
+    def score(self, slices: DataFrame) -> DataFrame:
+        return self.scorer.score(slices.withColumn("package", F.lit(self.package)))
+
+
 class LinearScorer:
     """Softmax models over the band features, given as rows `(package, top_hash, model)`.
 

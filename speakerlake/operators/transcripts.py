@@ -1,12 +1,12 @@
 """Transcripts as tables of sentences, and putting speakers into them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.functions.documents import transcript_sentences, why_invalid
-from speakerlake.functions.times import is_timed
+from speakerlake.functions.times import around_days, day_number, is_timed
 from speakerlake.operators.chunks import Chunking
-from speakerlake.operators.joins import Demand, broadcast_if_small
+from speakerlake.operators.joins import Demand, broadcast_if_small, left_join
 from speakerlake.sources.files import read_late
 
 SENTENCE_KEY = ["session_id", "sentence_index"]
@@ -32,20 +32,30 @@ def invalid_transcripts(files: DataFrame) -> DataFrame:
 
 def session_sentences(sessions: DataFrame, files: DataFrame) -> DataFrame:
     """Each session's row with each sentence of its transcript."""
-    demand = _ask_for_transcripts(sessions)
+    demand = Demand(sessions.withColumnRenamed("transcript_path", "path"), "path", _TRANSCRIPT_COST)
     sentences = demand.join(files, split=lambda wanted: read_transcripts(read_late(wanted)))
     return sentences.withColumnRenamed("path", "transcript_path")
 
 
 def attach_transcripts(sessions: DataFrame, files: DataFrame) -> DataFrame:
-    """Add each session's transcript as `content`, null if missing, and `sentences`, null if bad."""
+    """Add each session's transcript as `content`, null if missing, and `sentences`, null if bad.
+
+    The transcripts' arrival times are looked up first. In a table that is laid out by arrival, a
+    date range or a micro-batch then reads only its own part of the contents.
+    """
 
     def parse(wanted: DataFrame) -> DataFrame:
         sentences = transcript_sentences().alias("sentences")
         return read_late(wanted).select("path", "content", sentences)
 
-    paired = _ask_for_transcripts(sessions).left_join(files, split=parse)
-    return paired.withColumnRenamed("path", "transcript_path")
+    listing = files.selectExpr("path", "modified_at AS _arrived", "true AS _listed")
+    asking = left_join(sessions.withColumnRenamed("transcript_path", "path"), listing, "path")
+    demand = Demand(asking, "path", _TRANSCRIPT_COST, days=f"collect_set({day_number('_arrived')})")
+    nearby = files.where(around_days("modified_at", demand.observed["days"]))
+    paired = demand.join(nearby, split=parse).unionByName(
+        demand.rows.where("_listed IS NULL"), allowMissingColumns=True
+    )
+    return paired.drop("_arrived", "_listed").withColumnRenamed("path", "transcript_path")
 
 
 def explode_sentences(paired: DataFrame, *keep: str) -> DataFrame:
@@ -65,15 +75,14 @@ def attach_speakers(sentences: DataFrame, votes: DataFrame) -> DataFrame:
     return sentences.join(votes, SENTENCE_KEY, "left").withColumns(changes)
 
 
-def attach_names(paired: DataFrame, votes: DataFrame) -> DataFrame:
-    """Add `names`, the `(sentence_index, speaker)` entries to write into a session's transcript.
+def session_names(votes: DataFrame, *extra: Column) -> DataFrame:
+    """Per session, the `names` `(sentence_index, speaker)` to write, and `extra` aggregates.
 
-    It is null for a session without any vote. The votes that name a speaker must be for sentences
-    of the transcript, so the list is never longer than the one in the session's row.
+    The votes that name a speaker must be for sentences of the transcript, so the list is never
+    longer than the one in the session's row. The result is measured, ready to be joined.
     """
     names = "collect_list(struct(sentence_index, speaker)) FILTER (WHERE speaker IS NOT NULL)"
-    per_session = votes.groupBy("session_id").agg(F.expr(names).alias("names"))
-    return paired.join(broadcast_if_small(per_session), "session_id", "left")
+    return broadcast_if_small(votes.groupBy("session_id").agg(F.expr(names).alias("names"), *extra))
 
 
 def sentence_length_quantiles(sentences: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
@@ -91,7 +100,3 @@ def sentence_length_quantiles(sentences: DataFrame, chunking: Chunking = Chunkin
     )
     quantiles = [f"q[{n}] AS p{percent}_ms" for n, percent in enumerate(percents)]
     return summary.selectExpr("* EXCEPT (q)", *quantiles)
-
-
-def _ask_for_transcripts(sessions: DataFrame) -> Demand:
-    return Demand(sessions.withColumnRenamed("transcript_path", "path"), "path", _TRANSCRIPT_COST)

@@ -63,11 +63,15 @@ def vote_speakers(log: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Dat
 def vote_on_chunks(scored: DataFrame) -> DataFrame:
     """Per sentence of freshly scored chunks: `n_chunks`, `best_label`, `confidence` and `voice`.
 
+    `failure` is that of any chunk on which the model failed.
+
     `voice` is the mean of the features. The lists that are averaged hold one short vector per chunk
     of one sentence, a small fraction of the single recording they came from.
     """
+    failure = F.col("failure") if "failure" in scored.columns else F.lit(None).cast("string")
     sentences = scored.groupBy(*SENTENCE_KEY).agg(
         F.count("*").alias("n_chunks"),
+        F.min(failure).alias("failure"),
         F.first("labels").alias("labels"),
         F.collect_list("probabilities").alias("probabilities"),
         F.collect_list("features").alias("features"),
@@ -75,6 +79,7 @@ def vote_on_chunks(scored: DataFrame) -> DataFrame:
     return sentences.withColumn("means", F.expr(mean_of("probabilities"))).selectExpr(
         *SENTENCE_KEY,
         "n_chunks",
+        "failure",
         "labels[int(array_position(means, array_max(means))) - 1] AS best_label",
         "array_max(means) AS confidence",
         f"{mean_of('features')} AS voice",

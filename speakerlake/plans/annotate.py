@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Row
@@ -14,22 +14,28 @@ from speakerlake.functions import paths
 from speakerlake.functions.documents import with_speaker_names
 from speakerlake.functions.times import Moment
 from speakerlake.operators.annotate import Annotation, Rules, annotate
-from speakerlake.operators.outcomes import failed_outcomes, outcome_counts, successful_outcomes
+from speakerlake.operators.outcomes import (
+    failed_outcomes,
+    outcome_counts,
+    speaker_counts,
+    successful_outcomes,
+    unless_failed,
+)
 from speakerlake.operators.scoring import Scorer
 from speakerlake.operators.sessions import filter_sessions, session_meta
 from speakerlake.operators.transcripts import (
     SENTENCE_KEY,
-    attach_names,
     attach_speakers,
     attach_transcripts,
     explode_sentences,
+    session_names,
 )
 from speakerlake.plans.models import stored_scorer
 from speakerlake.scratch import checkpoint
 from speakerlake.session import one_row, run_together
 from speakerlake.sources import schemas
 from speakerlake.sources.archive import Archive
-from speakerlake.sources.files import write_files
+from speakerlake.sources.files import confined_path, exists, write_files
 from speakerlake.sources.reports import errors_table, results_table
 
 log = logging.getLogger(__name__)
@@ -58,22 +64,24 @@ def annotate_sessions(
     storage_folder: str | None = None,
     model_cache: str | None = None,
     rules: Rules = Rules(),
+    model_name: str = paths.MODEL_FOLDER,
 ) -> AnnotationRun:
     """Annotate the sessions of an instance, or of all, that began in `[start, end)`.
 
-    `model` is the hash of a stored version or a scorer of your own; by default each instance gets
-    its pinned or latest model. With a `model_cache` folder, a version is fetched only by the first
-    run that needs it.
+    `model` is the hash of a stored version, or a scorer such as `plans.models.folder_scorer` gives;
+    by default each instance gets its pinned or latest model. `model_name` is the folder that the
+    model has in a version. With a `model_cache` folder, a version is fetched only by the first run
+    that needs it.
 
     `output` receives the annotated transcripts, the results table and the errors table. A
     `storage_folder` receives copies of them in a subfolder named for the run.
     """
-    run_folder = paths.run_folder(storage_folder, datetime.now(UTC))
+    run_folder = _new_run_folder(archive, storage_folder)
     archive.validate("meeting_sessions", "transcript_files", "audio_files")
     if instance is not None and isinstance(model, str):
         archive.store.resolve(instance + paths.MODEL_PACKAGE_SUFFIX, model)
     sessions = session_meta(filter_sessions(archive.sessions, instance, start, end))
-    annotation = find_speakers(archive, sessions, model, model_cache, rules)
+    annotation = find_speakers(archive, sessions, model, model_cache, rules, model_name)
     return _write_run(annotation, output, run_folder, start, end)
 
 
@@ -85,19 +93,20 @@ def annotate_transcripts(
     storage_folder: str | None = None,
     model_cache: str | None = None,
     rules: Rules = Rules(),
+    model_name: str = paths.MODEL_FOLDER,
 ) -> AnnotationRun:
     """Like `annotate_sessions`, for rows with an `instance`, `transcript_path` and `audio_path`.
 
     A row may name its own `destination` below `output`, and carry a unique `session_id`, an
     `event_id` and a `session_datetime` through to the results.
     """
-    run_folder = paths.run_folder(storage_folder, datetime.now(UTC))
+    run_folder = _new_run_folder(archive, storage_folder)
     if lacking := {"instance", "transcript_path", "audio_path"} - set(pairs.columns):
         raise ValueError(f"The pairs lack the columns {sorted(lacking)}.")
     if "session_id" not in pairs.columns:
         pairs = pairs.distinct().withColumn("session_id", F.expr("sha2(to_json(struct(*)), 256)"))
     sessions = pairs.to(StructType.fromDDL(_PAIRS))
-    annotation = find_speakers(archive, sessions, model, model_cache, rules)
+    annotation = find_speakers(archive, sessions, model, model_cache, rules, model_name)
     return _write_run(annotation, output, run_folder)
 
 
@@ -111,11 +120,14 @@ def annotate_transcript(
     model: str | Scorer | None = None,
     storage_folder: str | None = None,
     model_cache: str | None = None,
+    model_name: str = paths.MODEL_FOLDER,
 ) -> Row:
     """Annotate one transcript. The outcome has its `annotated_transcript_path` or an `error`."""
     files = {"transcript_path": transcript_path, "audio_path": audio_path}
     pair = one_row(archive.spark, instance=instance, **files, destination=destination)
-    run = annotate_transcripts(archive, pair, output, model, storage_folder, model_cache)
+    run = annotate_transcripts(
+        archive, pair, output, model, storage_folder, model_cache, model_name=model_name
+    )
     return run.outcomes.first()
 
 
@@ -124,16 +136,20 @@ def annotate_from_votes(
 ) -> DataFrame:
     """Put an external classifier's votes into the transcripts, and return their sentences.
 
-    Each session with a valid transcript gets the document `{output}/{session_id}.json`.
+    Each session with a valid transcript gets the document `{output}/{session_id}.json`; any that
+    cannot be written are listed in the errors table there.
     """
     paired = checkpoint(attach_transcripts(sessions, transcripts)).where("sentences IS NOT NULL")
     votes = votes.where("speaker IS NOT NULL").select(*SENTENCE_KEY, "speaker")
     spoken = checkpoint(attach_speakers(explode_sentences(paired), votes))
-    documents = attach_names(paired, spoken).select(
-        F.expr("concat(url_encode(session_id), '.json') AS path"),
-        with_speaker_names(F.col("content"), F.col("names")).alias("content"),
+    named = paired.join(session_names(spoken), "session_id", "left").selectExpr(
+        "*", "string(NULL) AS error", "concat(url_encode(session_id), '.json') AS path"
+    )
+    documents = with_speaker_names(named).selectExpr(
+        "transcript_path AS transcript", "error", "path", "content"
     )
-    write_files(documents, {"path": output})
+    written = write_files(documents, {"path": output}, "error")
+    errors_table(sessions.sparkSession, output).replace(failed_outcomes(written))
     return spoken.drop("speaker")
 
 
@@ -143,18 +159,20 @@ def find_speakers(
     model: str | Scorer | None = None,
     model_cache: str | None = None,
     rules: Rules = Rules(),
+    model_name: str = paths.MODEL_FOLDER,
     keep_voices: bool = False,
 ) -> Annotation:
     """Run each session through the model of its instance, without writing any output."""
 
     def load_scorer() -> Scorer:
         if isinstance(model, str | None):
-            return stored_scorer(archive, model, cache_folder=model_cache)
+            return stored_scorer(archive, model, model_name, model_cache)
         return model
 
     sessions = sessions.withColumn("package", paths.model_package())
-    media = archive.transcripts, archive.recordings
-    return annotate(sessions, *media, load_scorer, rules, keep_voices)
+    transcripts = archive.files_at("transcript_files", sessions.select("transcript_path"))
+    recordings = archive.files_at("audio_files", sessions.select("audio_path"))
+    return annotate(sessions, transcripts, recordings, load_scorer, rules, keep_voices)
 
 
 def write_transcripts(
@@ -163,7 +181,8 @@ def write_transcripts(
     """Write the transcript of every session without an error, and return all the outcomes.
 
     Two optional columns of the sessions steer this: a `destination` replaces the usual path, and
-    `written_before` leaves that file alone. The columns to `keep` are added to the outcomes.
+    `written_before` leaves that file alone. The columns to `keep` are added to the outcomes. The
+    path reported is the one written to, and a session whose file cannot be written gets an error.
     """
     sessions = annotation.sessions
     defaults = {"destination": F.lit(None).cast("string"), "written_before": F.lit(False)}
@@ -171,32 +190,28 @@ def write_transcripts(
         sessions = sessions.withColumn(name, defaults[name])
 
     file_name = paths.session_file_name("session_id")
-    n_kept = "size(filter(sentences, s -> s.speaker_name IS NOT NULL))"
-    n_new = "size(filter(names, n -> sentences[n.sentence_index].speaker_name IS NULL))"
-    path = F.coalesce("destination", paths.annotated_path("transcript_path"))
+    path = confined_path(F.coalesce("destination", paths.annotated_path("transcript_path")))
+    counts = speaker_counts()
     on_success = {
         "annotated_transcript_path": path,
-        "n_sentences": F.expr("bigint(size(sentences))"),
-        "n_named": F.expr(f"bigint({n_kept} + {n_new})"),
+        "n_sentences": counts["n_sentences"],
+        "n_named": counts["n_named"],
         "stored_annotated_transcript_uri": paths.stored_uri(run_folder, file_name),
-        "content": F.col("content"),
-        "_path": F.when(~F.col("written_before"), path),
-        "_copy": file_name,
     }
-    succeeded = F.col("error").isNull()
     documents = (
-        sessions.withColumns({name: F.when(succeeded, value) for name, value in on_success.items()})
+        with_speaker_names(sessions.withColumns(on_success))
         .withColumnRenamed("transcript_path", "transcript")
         .select(
             *StructType.fromDDL(schemas.OUTCOMES).names,
             *keep,
-            "_path",
-            "_copy",
-            with_speaker_names(F.col("content"), F.col("names")).alias("content"),
+            F.expr("if(written_before, NULL, annotated_transcript_path) AS _path"),
+            file_name.alias("_copy"),
+            "content",
         )
     )
     folders = {"_path": output} | ({"_copy": run_folder} if run_folder else {})
-    return write_files(documents, folders).drop("_path", "_copy")
+    written = write_files(documents, folders, "error").drop("_path", "_copy")
+    return unless_failed(written, *on_success)
 
 
 def write_reports(
@@ -209,12 +224,20 @@ def write_reports(
     """Replace the results table and the errors table in `folder`; return the path of the first."""
     spark = outcomes.sparkSession
     results = results_table(spark, folder, start, end)
-    batch, _ = run_together(
+    run_together(
         spark,
         lambda: results.replace(successful_outcomes(outcomes), tag),
         lambda: errors_table(spark, folder).replace(failed_outcomes(outcomes), tag),
     )
-    return results.path(batch)
+    return results.folder
+
+
+def _new_run_folder(archive: Archive, storage_folder: str | None) -> str | None:
+    """A run that starts in the same second as an earlier one takes the next free second."""
+    moment = datetime.now(UTC)
+    while (folder := paths.run_folder(storage_folder, moment)) and exists(archive.spark, folder):
+        moment += timedelta(seconds=1)
+    return folder
 
 
 def _write_run(

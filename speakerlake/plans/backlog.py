@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from speakerlake.functions.paths import annotated_path
 from speakerlake.operators.annotate import Rules
-from speakerlake.operators.joins import splittable
+from speakerlake.operators.joins import among, left_join, splittable
 from speakerlake.operators.scoring import Scorer
 from speakerlake.operators.sessions import session_meta
 from speakerlake.plans.annotate import find_speakers, write_reports, write_transcripts
@@ -20,13 +20,21 @@ from speakerlake.plans.models import stored_scorer
 from speakerlake.scratch import checkpoint_and_observe
 from speakerlake.sources import schemas
 from speakerlake.sources.archive import Archive
+from speakerlake.sources.files import confined_path
 from speakerlake.sources.tables import BatchTable
 
+# Lets a scan for a few sessions skip the row groups that hold none of them.
+_FINDABLE = {
+    "parquet.bloom.filter.enabled#session_id": "true",
+    "parquet.bloom.filter.enabled#annotated_transcript_path": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 
 def outcome_table(spark: SparkSession, output: str) -> BatchTable:
     """Outcomes with the `run_no` that stored them and the `first_error` of an earlier run."""
     schema = f"{schemas.OUTCOMES}, run_no int, first_error string"
-    return BatchTable(spark, f"{output}/outcomes", schema)
+    return BatchTable(spark, f"{output}/outcomes", schema, _FINDABLE)
 
 
 def read_outcomes(spark: SparkSession, output: str) -> DataFrame:
@@ -92,13 +100,18 @@ def annotate_incrementally(
 def unfinished(sessions: DataFrame, stored: DataFrame) -> DataFrame:
     """The sessions without a stored outcome.
 
-    `written_before` marks those that share their annotated transcript with a finished session.
+    `written_before` marks those that share their annotated transcript with a finished session. For
+    a few sessions, such as a micro-batch, only the parts of `stored` that concern them are read.
     """
-    written = stored.selectExpr("annotated_transcript_path AS _written").dropna().distinct()
-    return (
-        sessions.join(stored, "session_id", "left_anti")
-        .join(splittable(written), annotated_path("transcript_path") == F.col("_written"), "left")
-        .selectExpr("* EXCEPT (_written)", "_written IS NOT NULL AS written_before")
+    sessions, observed = checkpoint_and_observe(
+        sessions.withColumn("_path", confined_path(annotated_path("transcript_path"))), n="count(1)"
+    )
+    ids = among("session_id", sessions.select("session_id"), observed["n"])
+    paths = among("annotated_transcript_path", sessions.select("_path"), observed["n"])
+    written = stored.where(paths).selectExpr("annotated_transcript_path _path", "true _written")
+    pending = sessions.join(stored.where(ids), "session_id", "left_anti")
+    return left_join(pending, splittable(written.dropna().distinct()), "_path").selectExpr(
+        "* EXCEPT (_path, _written)", "_written IS NOT NULL AS written_before"
     )
 
 
@@ -114,7 +127,7 @@ def _waves(pending: DataFrame, archive: Archive, n_waves: int) -> Iterator[DataF
     turn = "coalesce(unix_seconds(_arrived), 0) * 1048576 + pmod(xxhash64(session_id), 1048576)"
     shares = ", ".join(f"{n / n_waves}D" for n in range(1, n_waves + 1))
     ordered, observed = checkpoint_and_observe(
-        pending.join(arrivals, "audio_path", "left").selectExpr(*pending.columns, f"{turn} _turn"),
+        left_join(pending, arrivals, "audio_path").selectExpr(*pending.columns, f"{turn} _turn"),
         ends=f"percentile_approx(_turn, array({shares}), {100 * n_waves})",
     )
     ends = sorted(set(observed["ends"] or ()))

@@ -18,7 +18,7 @@ from speakerlake.operators.training import (
 )
 from speakerlake.scratch import checkpoint
 from speakerlake.sources.files import write_files
-from speakerlake.sources.tables import save_table
+from speakerlake.sources.outputs import save_table
 
 
 def tune_shrinkage(

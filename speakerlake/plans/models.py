@@ -1,15 +1,17 @@
 """Getting speaker models out of a package store, as files or ready for scoring."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speakerlake.functions.documents import linear_model
 from speakerlake.functions.paths import MODEL_FILE, MODEL_FOLDER, is_model_package, package_instance
 from speakerlake.operators.manifests import in_folder, is_intact, select_prefix
-from speakerlake.operators.scoring import LinearScorer
+from speakerlake.operators.scoring import LinearScorer, Scorer, SingleModel
 from speakerlake.operators.versions import choose_versions, package_pins
 from speakerlake.plans.snapshots import damaged_files, deliver
+from speakerlake.session import one_row
 from speakerlake.sources.archive import Archive
+from speakerlake.sources.files import named_files, qualified
 from speakerlake.sources.reports import quarantine
 from speakerlake.sources.store import PackageSource, UnknownVersionError
 from speakerlake.sources.tables import BatchTable
@@ -50,8 +52,27 @@ def load_models(
         if not lacking.isEmpty():
             cache.append(store.files_of(lacking, key).where(is_intact()))
         documents = chosen.join(cache.read().where(key), "top_hash")
-    well_formed = F.explode(F.array_compact(F.array(linear_model())))
-    return documents.select(*chosen.columns, well_formed.alias("model"))
+    return _well_formed(documents, *chosen.columns)
+
+
+def folder_models(folders: DataFrame) -> DataFrame:
+    """`(package, top_hash, model)` for the URIs in the one column of `folders` that hold a model.
+
+    The folder stands in for the package, and the digest of its model file for the version.
+    """
+    files = named_files(folders.toDF("folder").selectExpr(f"folder || '/{MODEL_FILE}'"))
+    folder = F.expr(f"left(path, length(path) - {len(MODEL_FILE) + 1})")
+    named = files.withColumns({"package": folder, "top_hash": F.sha2("content", 256)})
+    return _well_formed(named, "package", "top_hash")
+
+
+def folder_scorer(spark: SparkSession, folder: str) -> Scorer:
+    """A scorer for every instance from a model folder at hand, such as `pull_model` writes."""
+    uri = qualified(spark, folder)
+    models = folder_models(one_row(spark, folder=uri))
+    if models.isEmpty():
+        raise FileNotFoundError(f"{folder} holds no well-formed {MODEL_FILE}.")
+    return SingleModel(LinearScorer(models), uri)
 
 
 def stored_scorer(
@@ -108,3 +129,8 @@ def pull_instance_models(
     )
     intact = delivered.where("intact")
     return intact.select("instance", "relative_path", "top_hash", "size", "sha256")
+
+
+def _well_formed(documents: DataFrame, *keep: str) -> DataFrame:
+    model = F.explode(F.array_compact(F.array(linear_model())))
+    return documents.select(*keep, model.alias("model"))

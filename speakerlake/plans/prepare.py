@@ -1,7 +1,8 @@
 """Preparing a training dataset from annotated recordings and labeled clips.
 
 Below the output folder, `dataset` holds the examples by split, `chunks` the cut audio by origin,
-`unpacked` the members of the annotation archives, and `quarantine` whatever was unusable.
+`unpacked` the members of the annotation archives, `large-members` any that are too large for that
+table, and `quarantine` whatever was unusable.
 """
 
 from collections.abc import Sequence
@@ -11,21 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from speakerlake.operators import annotations, clips
-from speakerlake.operators.archives import bad_archives, expand_archives, members_as_files
-from speakerlake.operators.audio import as_wav, chunk_for_slicing, slice_audio
+from speakerlake.operators import annotations, archives, clips
+from speakerlake.operators.audio import as_wav, slice_audio
 from speakerlake.operators.chunks import Chunking
 from speakerlake.operators.examples import SEED, assign_splits, equalize_labels, union_examples
 from speakerlake.operators.joins import splittable
 from speakerlake.operators.sessions import session_meta
 from speakerlake.plans.snapshots import read_snapshot
+from speakerlake.scratch import checkpoint
 from speakerlake.session import run_together
 from speakerlake.sources import schemas
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.datasets import read_chunks, write_chunks, write_dataset
+from speakerlake.sources.outputs import OutputTable
 from speakerlake.sources.reports import quarantine
 from speakerlake.sources.store import PackageSource
-from speakerlake.sources.tables import BULKY_PARQUET, BatchTable
+from speakerlake.sources.tables import BULKY_PARQUET
 
 EXAMPLE_KEY = ["origin", "source_path", "segment_index", "chunk_index"]
 
@@ -77,7 +79,7 @@ def prepare_dataset(
         clip_files, root = data_version.files(), data_version.folder
 
     def from_annotations() -> None:
-        members = members_as_files(unpack_archives(archive.packed_annotations, output))
+        members = archives.members_as_files(unpack_archives(archive.packed_annotations, output))
         files = union_examples(archive.annotations.select("path", "content"), members)
         store_annotation_chunks(archive, files, output, chunking)
 
@@ -102,35 +104,44 @@ def assemble_dataset(
     return PreparedDataset(f"{output}/dataset", chunks)
 
 
-def unpack_archives(archives: DataFrame, output: str) -> DataFrame:
+def unpack_archives(packed: DataFrame, output: str) -> DataFrame:
     """Store the members of ZIP archives in place of earlier ones, and return them."""
-    spark = archives.sparkSession
-    table = BatchTable(spark, f"{output}/unpacked", schemas.MEMBERS, options=BULKY_PARQUET)
-    expanded = table.read([table.replace(expand_archives(archives))]).drop("batch")
-    quarantine(output, "archives", archive=bad_archives(expanded))
+    spark = packed.sparkSession
+    table = OutputTable(spark, f"{output}/unpacked", schemas.MEMBERS, options=BULKY_PARQUET)
+    table.replace(archives.expand_archives(packed, f"{output}/large-members"))
+    expanded = table.read()
+    unusable = {"archive": archives.bad_archives, "member": archives.large_members}
+    quarantine(output, "archives", **{kind: find(expanded) for kind, find in unusable.items()})
     return expanded.where("problem IS NULL")
 
 
 def store_annotation_chunks(
     archive: Archive, files: DataFrame, output: str, chunking: Chunking = Chunking()
 ) -> DataFrame:
-    """Replace the chunks of origin 'annotation' by those of the annotation `files`; return them."""
+    """Replace the chunks of origin 'annotation' by those of the annotation `files`; return them.
+
+    Every chunk of a usable monologue is either stored or counted in the quarantine table 'chunks'.
+    """
+    checked = checkpoint(annotations.check_annotations(files, chunking.min_ms))
     recording_of = session_meta(archive.sessions).selectExpr(
         "session_id AS conversation_id", "audio_path", "true AS has_session"
     )
-    chunks = chunk_for_slicing(annotations.usable_segments(files), chunking)
-    wanted = chunks.join(splittable(recording_of), "conversation_id", "left")
 
     def cut() -> DataFrame:
-        slices = slice_audio(wanted.drop("has_session"), archive.recordings, chunking)
+        usable = checked.where("reason IS NULL").drop("reason")
+        wanted = usable.join(splittable(recording_of), "conversation_id", "left")
+        slices = slice_audio(wanted, archive.recordings, chunking)
+        slices = slices.withColumn("problem", F.expr("if(has_session, problem, 'no_session')"))
         stored = write_chunks(as_chunks(slices, "annotation"), f"{output}/chunks", "annotation")
-        quarantine(output, "chunks", chunk=_uncut(wanted, stored, archive.recordings))
-        return stored
+        names = {"source_path": "path", "problem": "reason", "n_missing": "n_chunks"}
+        uncut = stored.dropna(subset="problem").withColumnsRenamed(names)
+        quarantine(output, "chunks", chunk=uncut)
+        return stored.where("problem IS NULL")
 
     def report() -> None:
-        unusable = annotations.unusable_segments(files, chunking.min_ms)
-        invalid = annotations.invalid_annotations(files)
-        quarantine(output, "annotations", file=invalid, segment=unusable)
+        unusable, is_file = checked.dropna(subset="reason"), F.col("segment_index").isNull()
+        by_kind = {"file": unusable.where(is_file), "segment": unusable.where(~is_file)}
+        quarantine(output, "annotations", **by_kind)
 
     return run_together(archive.spark, cut, report)[0]
 
@@ -157,26 +168,4 @@ def as_chunks(slices: DataFrame, origin: str) -> DataFrame:
     chunks = as_wav(slices).withColumns({"origin": F.lit(origin), "source_path": F.col("path")})
     if "segment_index" not in chunks.columns:
         chunks = chunks.withColumn("segment_index", F.lit(0))
-    return chunks.to(StructType.fromDDL(f"{schemas.CHUNKS}, problem string"))
-
-
-def _uncut(wanted: DataFrame, stored: DataFrame, recordings: DataFrame) -> DataFrame:
-    """The wanted chunks that were not stored, with a reason that needs no second look at audio.
-
-    If other chunks of its conversation were cut, a chunk lies past the end of the recording. If
-    none was, the recording is damaged or shorter than all of them.
-    """
-    key = ["path", "segment_index", "chunk_index"]
-    cut = stored.withColumnRenamed("source_path", "path")
-    fruitful = cut.selectExpr("conversation_id", "true AS gave_chunks").distinct()
-    listing = recordings.selectExpr("path AS audio_path", "true AS has_audio")
-    reason = """CASE WHEN has_session IS NULL THEN 'no_session'
-                     WHEN has_audio IS NULL THEN 'no_audio'
-                     WHEN gave_chunks THEN 'past_end_of_audio'
-                     ELSE 'unusable_audio' END AS reason"""
-    return (
-        wanted.join(cut, key, "left_anti")
-        .join(listing, "audio_path", "left")
-        .join(splittable(fruitful), "conversation_id", "left")
-        .selectExpr(*key, reason)
-    )
+    return chunks.to(StructType.fromDDL(schemas.CUTS))

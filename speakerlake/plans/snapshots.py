@@ -10,10 +10,10 @@ from speakerlake.functions.messages import data_message
 from speakerlake.functions.paths import DRY_RUN_MANIFEST_NAME
 from speakerlake.operators.manifests import build_manifest, fingerprint, is_intact, select_folders
 from speakerlake.operators.versions import recent_versions
-from speakerlake.sources.files import write_files
+from speakerlake.sources.files import confined_path, write_files
+from speakerlake.sources.outputs import OutputTable
 from speakerlake.sources.reports import quarantine
 from speakerlake.sources.store import PackageSource, PackageStore
-from speakerlake.sources.tables import BatchTable
 
 log = logging.getLogger(__name__)
 
@@ -35,15 +35,16 @@ def snapshot_training_data(
     selected = select_folders(files, folders)
     if dry_run:
         manifest = dry_run_manifest(files.sparkSession, manifest_folder)
-        log.info("Wrote %s", manifest.path(manifest.replace(build_manifest(selected))))
+        manifest.replace(build_manifest(selected.drop("place")))
+        log.info("Wrote %s", manifest.folder)
         return fingerprint(manifest.read()).first().fingerprint
     return store.publish_one(selected, package, data_message(revision))
 
 
-def dry_run_manifest(spark: SparkSession, folder: str) -> BatchTable:
+def dry_run_manifest(spark: SparkSession, folder: str) -> OutputTable:
     """The manifest of a dry run, as one JSON line per file."""
     schema = "logical_key string, size bigint, sha256 string"
-    return BatchTable(spark, f"{folder}/{DRY_RUN_MANIFEST_NAME}", schema, file_format="json")
+    return OutputTable(spark, f"{folder}/{DRY_RUN_MANIFEST_NAME}", schema, file_format="json")
 
 
 def list_versions(store: PackageSource, package: str, n: int = 10) -> DataFrame:
@@ -80,7 +81,7 @@ def deliver(files: DataFrame, target: Column, destination: str) -> DataFrame:
     """
     checked = files.withColumns(
         {
-            "path": target,
+            "path": confined_path(target),
             "intact": is_intact(),
             "size": F.expr("bigint(length(content))"),
             "sha256": F.sha2("content", 256),

@@ -5,7 +5,7 @@ model with its evaluation. Both messages carry the time at which the run began.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,10 +34,11 @@ from speakerlake.operators.versions import last_stopped_runs, training_runs
 from speakerlake.plans.models import load_models
 from speakerlake.plans.prepare import DataVersion, prepare_dataset
 from speakerlake.scratch import checkpoint, checkpoint_and_observe
+from speakerlake.session import local_table
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.datasets import read_dataset
+from speakerlake.sources.outputs import save_table
 from speakerlake.sources.store import PackageStore
-from speakerlake.sources.tables import save_table
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +58,12 @@ def usable_features(
 
     The others are counted in the log, and listed with their reasons below any `report_folder`.
     """
+    return _counted_features(examples, report_folder, required)[0]
+
+
+def _counted_features(
+    examples: DataFrame, report_folder: str | None, required: Sequence[str]
+) -> tuple[DataFrame, dict[str, int]]:
     featured, observed = checkpoint_and_observe(
         extract_features(examples),
         n_unusable="count(problem)",
@@ -68,7 +75,7 @@ def usable_features(
         save_table(unusable.drop("features"), f"{report_folder}/quarantine/examples")
     if empty := [split for split in required if not observed[split]]:
         raise EmptySplitError(f"The dataset has no usable example in: {', '.join(empty)}.")
-    return featured.where("problem IS NULL").drop("problem")
+    return featured.where("problem IS NULL").drop("problem"), observed
 
 
 def train_and_evaluate(
@@ -78,34 +85,53 @@ def train_and_evaluate(
     model_name: str = MODEL_FOLDER,
     trainer: Trainer = DiscriminantTrainer(),
     report_folder: str | None = None,
-    require_valid: bool = True,
 ) -> str:
     """Train on the split 'train', publish, evaluate on 'valid', publish again; return that hash.
 
-    `dataset` is a stored dataset's folder or a table of examples. Without `require_valid`, an empty
-    validation split gives null metrics instead of an error.
+    `dataset` is a stored dataset's folder or a table of examples. Neither split may be empty.
     """
     started_at = this_second()
     if not isinstance(dataset, DataFrame):
         dataset = read_dataset(store.spark, dataset)
-    featured = usable_features(
-        dataset.where("split IN ('train', 'valid')").withColumn("package", F.lit(package)),
-        report_folder,
-        required=["train", "valid"] if require_valid else ["train"],
+    examples = dataset.where("split IN ('train', 'valid')").withColumn("package", F.lit(package))
+    featured, n_usable = _counted_features(examples, report_folder, ["train", "valid"])
+    fitted = trainer.fit(featured.where("split = 'train'"))
+    (model,) = fitted.collect()
+    run = local_table(store.spark, [model], fitted.schema.toDDL()).withColumns(
+        {"started_at": started_at, "n_valid": F.lit(n_usable["valid"])}
     )
     valid = featured.where("split = 'valid'")
-    fitted = checkpoint(
-        trainer.fit(featured.where("split = 'train'")).withColumns(
-            {"started_at": started_at, "n_valid": valid.agg(F.count("*")).scalar()}
-        )
+    return publish_and_evaluate(
+        store,
+        run,
+        {MODEL_FILE: model.document.encode()},
+        lambda: unpublished_scorer(run).score_features(valid),
+        model_name,
     )
-    publish_unevaluated(store, _model_files(fitted), fitted, model_name)
 
-    metrics = evaluate(predict(unpublished_scorer(fitted).score_features(valid)), ["package"])
-    runs = fitted.join(metrics, "package", "left")
-    version = publish_evaluated(store, _model_files(fitted), runs, model_name).first()
-    log.info("%s: %s", version.top_hash, version.message)
-    return version.top_hash
+
+def publish_and_evaluate(
+    store: PackageStore,
+    run: DataFrame,
+    files: Mapping[str, bytes],
+    score_valid: Callable[[], DataFrame],
+    model_name: str = MODEL_FOLDER,
+) -> str:
+    """Publish one model's files, evaluate it, and publish it with its metrics; return that hash.
+
+    `run` is one row with `package`, `started_at`, `n_train` and `n_valid`.
+    """
+    keyed = {f"{model_name}/{name}": content for name, content in files.items()}
+    store.publish_files(keyed, _pushes(run, initial_message()))
+
+    (metrics,) = evaluate(predict(score_valid())).collect()
+    run = run.withColumns({name: F.lit(metrics[name]).cast("double") for name in METRICS})
+    push = _pushes(run, eval_message())
+    (told,) = push.collect()
+    report = {f"{model_name}/{EVALUATION_FILE}": told.details.encode()}
+    top_hash = store.publish_files(keyed | report, push)
+    log.info("%s: %s", top_hash, told.message)
+    return top_hash
 
 
 def prepare_train_evaluate(
@@ -119,13 +145,11 @@ def prepare_train_evaluate(
 ) -> str:
     """Prepare a dataset in `output`, then train on what was stored; return the model's hash.
 
-    Splits are drawn by conversation, so a small archive may leave nothing to validate on. The model
-    is then published with null metrics.
+    Splits are drawn by conversation, so a small archive may leave one of them empty. That raises an
+    `EmptySplitError`; the dataset stays written, and nothing is published.
     """
     prepared = prepare_dataset(archive, output, data_version=data_version, equalize=equalize)
-    return train_and_evaluate(
-        prepared.folder, store, package, model_name, report_folder=output, require_valid=False
-    )
+    return train_and_evaluate(prepared.folder, store, package, model_name, report_folder=output)
 
 
 def train_and_publish(
@@ -212,8 +236,12 @@ def _publish(
     store: PackageStore, files: DataFrame, runs: DataFrame, message: Column, model_name: str
 ) -> DataFrame:
     key = F.concat(F.lit(f"{model_name}/"), "relative_path")
-    pushes = runs.select("package", message.alias("message"), _details(runs).alias("details"))
-    return store.publish(drop_training_artifacts(files).withColumn("logical_key", key), pushes)
+    keyed = drop_training_artifacts(files).withColumn("logical_key", key)
+    return store.publish(keyed, _pushes(runs, message))
+
+
+def _pushes(runs: DataFrame, message: Column) -> DataFrame:
+    return runs.select("package", message.alias("message"), _details(runs).alias("details"))
 
 
 def _details(runs: DataFrame) -> Column:

@@ -1,17 +1,23 @@
 """Applying the stored models to the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speakerlake.functions.paths import model_package
+from speakerlake.network.scorer import NetworkScorer
 from speakerlake.operators import outcomes
+from speakerlake.operators.annotate import Rules
 from speakerlake.operators.clustering import cluster_vectors
 from speakerlake.operators.sessions import session_meta
 from speakerlake.operators.transcripts import SENTENCE_KEY
 from speakerlake.plans import annotate, backfill, backlog
-from speakerlake.plans.models import stored_scorer
+from speakerlake.plans.annotate_files import annotate_files
+from speakerlake.plans.collect import collect_runs
+from speakerlake.plans.models import pull_instance_models, stored_scorer
 from speakerlake.scratch import checkpoint, new_folder
 from speakerlake.session import run_together
 from speakerlake.sources.archive import Archive
+from speakerlake.sources.files import confined_path, write_files
 from speakerlake.sources.reports import errors_table
 
 
@@ -36,6 +42,50 @@ def annotate_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.annotation.sentences().select(*SENTENCE_KEY, "text", "speaker_name", "confidence")
 
 
+def annotate_with_speech_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotate the whole archive with each instance's own network, and list the sentences."""
+    archive, folder = Archive(spark, data_dir), new_folder(spark, "annotate_network")
+    scorer = NetworkScorer.per_instance(archive.networks, f"{folder}/networks")
+    output, unrounded = f"{folder}/output", Rules(digits=None)
+    run = annotate.annotate_sessions(archive, output, model=scorer, rules=unrounded)
+    return run.annotation.sentences().select(
+        *SENTENCE_KEY, "n_chunks", "best_label", "confidence", "speaker_name"
+    )
+
+
+def annotate_file_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the media and the models as plain files, and annotate each pair from those alone."""
+    archive, folder = Archive(spark, data_dir), new_folder(spark, "file_pairs")
+    texts = archive.transcripts.selectExpr("path", "binary(content) AS content")
+    run_together(
+        spark,
+        lambda: write_files(texts, {"path": f"{folder}/transcript"}),
+        lambda: write_files(archive.recordings, {"path": f"{folder}/audio"}),
+        lambda: pull_instance_models(archive, f"{folder}/model"),
+    )
+    sources = {"model": "instance", "transcript": "transcript_path", "audio": "audio_path"}
+    pairs = archive.sessions.select(*sources.values()).dropna().distinct()
+    for kind, name in sources.items():
+        location = F.concat(F.lit(f"{folder}/{kind}/"), confined_path(F.col(name)))
+        pairs = pairs.withColumn(kind, location)
+    return annotate_files(pairs).selectExpr(
+        "instance",
+        "transcript_path AS transcript",
+        "audio_path AS audio",
+        "error IS NOT NULL AS failed",
+        *("error", "annotated_transcript_path", "n_sentences", "n_named", "n_speakers"),
+    )
+
+
+def collect_annotated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annotate two overlapping date ranges, and gather the stored runs into one sentence table."""
+    archive, folder = Archive(spark, data_dir), new_folder(spark, "collect_runs")
+    scorer, storage = stored_scorer(archive), f"{folder}/storage"
+    for start, end in [(None, "2022-03-01"), ("2021-11-01", None)]:
+        annotate.annotate_sessions(archive, f"{folder}/output", None, start, end, scorer, storage)
+    return collect_runs(spark, storage, f"{folder}/collected")
+
+
 def annotate_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annotate the archive in two starts: the first stops halfway, and the second carries on."""
     archive, output = Archive(spark, data_dir), new_folder(spark, "annotate_resume")

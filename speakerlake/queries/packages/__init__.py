@@ -40,7 +40,7 @@ def snapshot_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
         manifest_folder=folder,
     )
     written = snapshots.dry_run_manifest(spark, folder).read()
-    return written.drop("batch").withColumn("top_hash", F.lit(top_hash))
+    return written.withColumn("top_hash", F.lit(top_hash))
 
 
 def snapshot_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

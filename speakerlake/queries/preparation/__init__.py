@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from speakerlake.functions import wav
 from speakerlake.operators import annotations, chunks, clips, examples
-from speakerlake.operators.manifests import build_manifest
 from speakerlake.operators.sessions import session_meta
 from speakerlake.plans import prepare
 from speakerlake.plans.prepare import EXAMPLE_KEY, DataVersion
@@ -97,7 +96,7 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the packed annotation sets, and list their members."""
     packed = Archive(spark, data_dir).packed_annotations
     members = prepare.unpack_archives(packed, new_folder(spark, "unpack"))
-    return build_manifest(members).drop("problem")
+    return members.select("archive_path", "member", "size", "sha256")
 
 
 def pair_annotations(spark: SparkSession, data_dir: str) -> DataFrame:

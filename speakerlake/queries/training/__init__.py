@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from speakerlake.functions.messages import METRICS
 from speakerlake.functions.paths import model_package, package_instance
+from speakerlake.network.finetune import finetune_network
 from speakerlake.operators import features, metrics
 from speakerlake.operators.annotate import Rules
 from speakerlake.operators.examples import SPLITS
@@ -14,13 +15,15 @@ from speakerlake.operators.training import DiscriminantTrainer, LogisticTrainer
 from speakerlake.operators.transcripts import SENTENCE_KEY
 from speakerlake.plans import experiments, train
 from speakerlake.plans.annotate import annotate_sessions
-from speakerlake.plans.models import load_models, stored_scorer
+from speakerlake.plans.models import load_models, pull_model, stored_scorer
 from speakerlake.scratch import new_folder
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.datasets import read_dataset
 from speakerlake.sources.store import PackageStore
 
 MODEL_PACKAGE = "meetings/model"
+NETWORK_PACKAGE = "meetings/network"
+PRETRAINED_PACKAGE = "pretrained/network"
 
 
 def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,9 +32,16 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     store = PackageStore(spark, f"{folder}/store")
     examples = Archive(spark, data_dir).examples
     train.train_and_evaluate(examples, store, MODEL_PACKAGE, report_folder=folder)
-    return train.with_details(store.versions).select(
-        "version_no", "top_hash", "message", "n_train", "n_valid", *METRICS
-    )
+    return _published_versions(store)
+
+
+def finetune_speech_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fine-tune the pretrained network on the examples, and list the two published versions."""
+    archive, folder = Archive(spark, data_dir), new_folder(spark, "finetune")
+    store, pretrained = PackageStore(spark, f"{folder}/store"), f"{folder}/pretrained"
+    pull_model(archive.networks, PRETRAINED_PACKAGE, pretrained)
+    finetune_network(archive.examples, pretrained, f"{folder}/work", store, NETWORK_PACKAGE)
+    return _published_versions(store)
 
 
 def prepare_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +179,12 @@ def nearest_voice_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbors(held_out, labeled, k=5).withColumnRenamed("id", "example_id")
 
 
+def _published_versions(store: PackageStore) -> DataFrame:
+    return train.with_details(store.versions).select(
+        "version_no", "top_hash", "message", "n_train", "n_valid", *METRICS
+    )
+
+
 def _splits(spark: SparkSession, data_dir: str, *splits: str) -> DataFrame:
     return Archive(spark, data_dir).examples.where(F.col("split").isin(*splits))
 

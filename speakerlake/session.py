@@ -1,11 +1,15 @@
 """Spark sessions set up for tables that hold audio, and small helpers for using one."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Results never depend on these settings; they only make the jobs faster and lighter on memory.
 RECOMMENDED_SETTINGS = {
@@ -41,6 +45,19 @@ def one_row(spark: SparkSession, **texts: str | None) -> DataFrame:
     return spark.sql(f"VALUES ({values})", list(texts.values())).toDF(*texts)
 
 
+def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a table of one partition, which is read without starting Python workers."""
+    shape = StructType.fromDDL(schema)
+    columns = pa.array(list(rows), pa.struct(to_arrow_schema(shape)))
+    return spark.createDataFrame(pa.Table.from_struct_array(columns), shape).coalesce(1)
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nothing = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
+    return spark.range(1).select(nothing).select("row.*").where("false")
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

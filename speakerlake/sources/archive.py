@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 from speakerlake.functions.times import Moment, within
 from speakerlake.session import run_together
 from speakerlake.sources import schemas
-from speakerlake.sources.files import exists, read_folder
+from speakerlake.sources.files import exists, named_files, read_folder
+from speakerlake.sources.in_place import as_stored
 from speakerlake.sources.store import PackageSource, PackageTables
 
 TABLE_SCHEMAS = {
@@ -26,6 +27,8 @@ TABLE_SCHEMAS = {
     "package_files": schemas.PACKAGE_FILES,
     "model_pins": schemas.PINS,
     "speaker_roster": schemas.ROSTER,
+    "network_versions": schemas.VERSIONS,
+    "network_files": schemas.PACKAGE_FILES,
 }
 
 
@@ -38,7 +41,8 @@ class Archive:
 
     A table of files may instead be a folder `{name}` with the files themselves. Tables are opened
     when used, so a job needs only those it reads. `with_tables` puts any DataFrame in a table's
-    place, such as a catalog table.
+    place. Pass one that scans Parquet files through `sources.in_place.as_stored` first, or the
+    recordings that a job needs will be copied to the shared folder.
     """
 
     sessions = _table("meeting_sessions")
@@ -66,12 +70,26 @@ class Archive:
         if name in self._given:
             return self._given[name]
         if not self._is_loose(name):
-            return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+            rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+            is_bulky = "content binary" in TABLE_SCHEMAS[name]
+            return as_stored(rows, self._path(name)) if is_bulky else rows
         if name not in self._listed:
             as_text = TABLE_SCHEMAS[name] == schemas.TEXT_FILES
             self._listed[name] = read_folder(self.spark, f"{self.folder}/{name}", as_text)
         return self._listed[name]
 
+    def files_at(self, name: str, paths: DataFrame) -> DataFrame:
+        """A table of files with at least those at `paths`. Loose ones are looked up, not listed."""
+        if name in self._given or not self._is_loose(name):
+            return self.table(name)
+        as_text = TABLE_SCHEMAS[name] == schemas.TEXT_FILES
+        return named_files(paths, f"{self.folder}/{name}", as_text)
+
+    @property
+    def networks(self) -> PackageSource:
+        """The store of neural networks."""
+        return PackageTables(self.table("network_versions"), self.table("network_files"))
+
     @property
     def store(self) -> PackageSource:
         """Where models and training data come from: the store given, or the package tables."""
@@ -105,8 +123,12 @@ class Archive:
         run_together(self.spark, *(partial(self._validate, name) for name in names))
 
     def _validate(self, name: str) -> None:
-        is_parquet = name not in self._given and not self._is_loose(name)
-        rows = self.spark.read.parquet(self._path(name)) if is_parquet else self.table(name)
+        if name in self._given:
+            rows = self._given[name]
+        elif self._is_loose(name):
+            return
+        else:
+            rows = self.spark.read.parquet(self._path(name))
         found = {field.name: type(field.dataType) for field in rows.schema}
         wrong = [
             f"{field.name} {field.dataType.simpleString()}"

@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speakerlake.sources import schemas
-from speakerlake.sources.tables import BULKY_PARQUET, BatchTable
+from speakerlake.sources.outputs import OutputTable
+from speakerlake.sources.tables import BULKY_PARQUET
 
 ORIGINS = ("annotation", "clip")
 
 
-def dataset_table(spark: SparkSession, folder: str) -> BatchTable:
+def dataset_table(spark: SparkSession, folder: str) -> OutputTable:
     """The table behind a dataset, for jobs that add to it batch by batch."""
-    return BatchTable(spark, folder, schemas.DATASET, partition_by=["split"], options=BULKY_PARQUET)
+    return OutputTable(spark, folder, schemas.DATASET, ["split"], options=BULKY_PARQUET)
 
 
 def write_dataset(examples: DataFrame, folder: str) -> None:
@@ -23,27 +24,28 @@ def write_dataset(examples: DataFrame, folder: str) -> None:
 
 def read_dataset(spark: SparkSession, folder: str, split: str | None = None) -> DataFrame:
     """A stored dataset, or one split of it without touching the files of the others."""
-    examples = dataset_table(spark, folder).read().drop("batch")
+    examples = dataset_table(spark, folder).read()
     return examples if split is None else examples.where(F.col("split") == split)
 
 
 def write_chunks(chunks: DataFrame, folder: str, origin: str) -> DataFrame:
     """Replace the stored chunks of one origin, without rewriting the other; return them as stored.
 
-    A row with a `problem` notes a source that gave no chunk. `read_chunks` leaves those out.
+    A row with a `problem` stands for chunks that could not be cut. `read_chunks` leaves those out.
     """
     table = _chunk_table(chunks.sparkSession, folder, origin)
-    return table.read([table.replace(chunks)]).drop("batch")
+    table.replace(chunks)
+    return table.read()
 
 
 def read_chunks(spark: SparkSession, folder: str, *origins: str) -> DataFrame:
     """The stored chunks of the given origins, or of all."""
     parts = [_chunk_table(spark, folder, origin).read() for origin in origins or ORIGINS]
-    return reduce(DataFrame.unionByName, parts).where("problem IS NULL").drop("problem", "batch")
+    cut = reduce(DataFrame.unionByName, parts).where("problem IS NULL")
+    return cut.drop("problem", "n_missing")
 
 
-def _chunk_table(spark: SparkSession, folder: str, origin: str) -> BatchTable:
+def _chunk_table(spark: SparkSession, folder: str, origin: str) -> OutputTable:
     if origin not in ORIGINS:
         raise ValueError(f"The origin must be one of {ORIGINS}, not {origin!r}.")
-    schema = f"{schemas.CHUNKS}, problem string"
-    return BatchTable(spark, f"{folder}/{origin}", schema, options=BULKY_PARQUET)
+    return OutputTable(spark, f"{folder}/{origin}", schemas.CUTS, options=BULKY_PARQUET)

@@ -5,15 +5,16 @@ and its writers choose their own file names. These functions go through Arrow's
 instead (local or mounted folders, HDFS, S3, GCS, Azure), with each executor's own credentials.
 """
 
+import errno
 import hashlib
 import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from functools import reduce
-from itertools import groupby
+from itertools import batched, groupby
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,11 +30,19 @@ from speakerlake.scratch import checkpoint, checkpoint_and_observe
 # Files are spread over enough tasks that each reads about this much.
 BYTES_PER_READ_TASK = 128 << 20
 
+# In place of a folder: the paths are full URIs.
+ANYWHERE = ""
+
+# Faults of one file that trying the task again would not cure. Such a file counts as missing.
+LASTING_FAULTS = (FileNotFoundError, PermissionError, NotADirectoryError)
+
 _LISTING = "path string, is_folder boolean, size bigint, modified_us bigint"
 _URI = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_OPEN_TO_TASKS = {"file", "hdfs", "s3", "gs", "abfs", "abfss", *_ARROW_SCHEMES}
 _LONGEST_NAME_BYTES = 255
 _REQUESTS_IN_FLIGHT = 16
+_ENTRIES_PER_BATCH = 10_000
 
 
 def read_folder(spark: SparkSession, folder: str, as_text: bool = False) -> DataFrame:
@@ -45,16 +54,33 @@ def read_folder(spark: SparkSession, folder: str, as_text: bool = False) -> Data
     root = qualified(spark, folder)
     listing, total_bytes = _list_files(spark, root)
     n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_READ_TASK)
-    return listing.repartition(n_tasks, "path").select(
-        "path",
-        F.timestamp_micros("modified_us").alias("modified_at"),
-        _content(F.lit(root)).cast("string" if as_text else "binary").alias("content"),
-        F.lit(root).alias("folder"),
-    )
+    return _as_files(listing.repartition(n_tasks, "path"), root, as_text)
+
+
+def named_files(paths: DataFrame, folder: str = ANYWHERE, as_text: bool = False) -> DataFrame:
+    """Like `read_folder`, for those of the paths in the one column of `paths` that name a file.
+
+    Nothing is listed, so the cost follows the number of paths and not the size of the folder.
+    """
+    spark = paths.sparkSession
+    root = folder and qualified(spark, folder)
+    entry = pa.struct(to_arrow_schema(StructType.fromDDL(_LISTING)))
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        source = Folder(root)
+        for batch in batches:
+            asked = batch["path"].to_pylist()
+            infos = zip(asked, source.for_each(source.file_info, asked))
+            found = [(path, False, info.size, _microseconds(info)) for path, info in infos if info]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, entry))
+
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = paths.toDF("path").dropna().distinct().repartition(n_tasks, "path")
+    return _as_files(checkpoint(wanted.mapInArrow(look_up, _LISTING)), root, as_text)
 
 
 def is_loose(files: DataFrame) -> bool:
-    """Whether a table of files came from `read_folder`."""
+    """Whether a table of files came from `read_folder` or `named_files`."""
     return "folder" in files.columns
 
 
@@ -66,23 +92,36 @@ def read_late(files: DataFrame) -> DataFrame:
     return files.withColumn("content", content)
 
 
-def write_files(rows: DataFrame, folder_by_column: Mapping[str, str]) -> DataFrame:
+def write_files(
+    rows: DataFrame, folder_by_column: Mapping[str, str], error_column: str | None = None
+) -> DataFrame:
     """Write each row's `content` now, and return the rows without it.
 
     `folder_by_column` names the columns that hold paths and the folder that each is relative to.
     A null path writes nothing, and of rows with the same path any one wins. A retried task writes
     the same files again, which is harmless.
+
+    A failed write fails the job, unless the rows have an `error_column`. It is then noted there,
+    and a row with an error writes nothing further.
     """
-    roots = {name: qualified(rows.sparkSession, f) for name, f in folder_by_column.items()}
+    spark = rows.sparkSession
+    roots = {name: f and qualified(spark, f) for name, f in folder_by_column.items()}
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folders = {name: Folder(root) for name, root in roots.items()}
         for batch in batches:
+            errors = batch[error_column].to_pylist() if error_column else [None] * len(batch)
             for name, folder in folders.items():
-                one_per_path = dict(zip(batch[name].to_pylist(), batch["content"]))
+                paths = [None if e else path for path, e in zip(batch[name].to_pylist(), errors)]
+                one_per_path = dict(zip(paths, batch["content"]))
                 one_per_path.pop(None, None)
                 contents = (content.as_buffer() for content in one_per_path.values())
-                folder.for_each(folder.write, one_per_path, contents)
+                write = folder.try_to_write if error_column else folder.write
+                faults = dict(zip(one_per_path, folder.for_each(write, one_per_path, contents)))
+                errors = [error or faults.get(path) for path, error in zip(paths, errors)]
+            if error_column:
+                at = batch.schema.get_field_index(error_column)
+                batch = batch.set_column(at, error_column, pa.array(errors, pa.string()))
             yield batch.drop_columns(["content"])
 
     return checkpoint(rows.mapInArrow(store, rows.drop("content").schema))
@@ -94,15 +133,45 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def as_uri(spark: SparkSession, location: str) -> Column:
+    """`qualified` for a column of locations."""
+    root, here = (F.lit(qualified(spark, base).rstrip("/") + "/") for base in ("/", "."))
+    path = F.col(location)
+    return (
+        F.when(path.rlike(r"\A[A-Za-z][\w+.-]*:/"), path)
+        .when(path.startswith("/"), F.concat(root, F.regexp_replace(path, r"\A/+", "")))
+        .otherwise(F.concat(here, path))
+    )
+
+
+def tasks_can_open(spark: SparkSession, location: str) -> bool:
+    """Whether a location is on storage that Arrow knows, and not only Spark's own readers."""
+    return _URI.fullmatch(qualified(spark, location))["scheme"] in _OPEN_TO_TASKS
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The locations that match a glob pattern."""
+    system, path = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(path) or ()]
+
+
+def not_a_glob(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     system, path = hadoop_path(spark, location)
     return system.exists(path)
 
 
+def is_in_use(spark: SparkSession, folder: str) -> bool:
+    system, path = hadoop_path(spark, folder)
+    return system.exists(path) and system.listStatusIterator(path).hasNext()
+
+
 def new_output_folder(spark: SparkSession, folder: str) -> str:
     """`folder` as a full URI, after making sure that writing there overwrites nothing."""
-    system, path = hadoop_path(spark, folder)
-    if system.exists(path) and system.listStatusIterator(path).hasNext():
+    if is_in_use(spark, folder):
         raise FileExistsError(f"{folder} is not empty; name a new folder.")
     return qualified(spark, folder)
 
@@ -114,57 +183,98 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
 
 
 class Folder:
-    """A folder on shared storage, as one task sees it."""
+    """A folder on shared storage, or `ANYWHERE`, as one task sees it."""
 
     def __init__(self, uri: str):
-        parts = _URI.fullmatch(uri)
-        scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
-        self._system, root = fs.FileSystem.from_uri(
-            f"{scheme}://{parts['host'] or ''}{quote(parts['path'])}"
-        )
-        self._prefix = root.rstrip("/") + "/"
+        self._uri = uri
+        self._opened: dict[str, tuple[fs.FileSystem, str]] = {}
         self._made: set[str] = set()
 
     def children(self, path: str) -> Iterator[tuple[str, fs.FileInfo]]:
-        for info in self._system.get_file_info(fs.FileSelector(self._prefix + path)):
+        system, location = self._find(path)
+        for info in system.get_file_info(fs.FileSelector(location)):
             yield posixpath.join(path, info.base_name), info
 
     def for_each(self, operation: Callable, *arguments: Iterable) -> list:
         """Like `map`, with several requests under way at once where each one waits on a network."""
-        if self._system.type_name == "local":
+        if self._uri.startswith("file:"):
             return list(map(operation, *arguments))
         with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
             return list(pool.map(operation, *arguments))
 
+    def file_info(self, path: str) -> fs.FileInfo | None:
+        """What is known of a file; None if the path names none, or makes no sense."""
+        try:
+            system, location = self._find(path)
+            info = system.get_file_info(location)
+        except (*LASTING_FAULTS, ValueError):
+            return None
+        except OSError as error:
+            if error.errno not in (errno.ENAMETOOLONG, errno.ELOOP):
+                raise
+            return None
+        return info if info.is_file else None
+
     def has(self, path: str) -> bool:
-        return self._system.get_file_info(self._prefix + path).is_file
+        return self.file_info(path) is not None
 
     def open(self, path: str) -> pa.NativeFile:
-        return self._system.open_input_file(self._prefix + path)
+        system, location = self._find(path)
+        return system.open_input_file(location)
 
     def read(self, path: str) -> bytes:
         with self.open(path) as file:
             return file.read()
 
+    def try_to_read(self, path: str) -> bytes | None:
+        with suppress(*LASTING_FAULTS):
+            return self.read(path)
+
     def write(self, path: str, content: bytes | pa.Buffer) -> None:
         with self.create(path) as file:
             file.write(content)
 
+    def try_to_write(self, path: str, content: bytes | pa.Buffer) -> str | None:
+        """Write a file, or else say why that failed."""
+        try:
+            self.write(path, content)
+        except (OSError, ValueError) as error:
+            return f"write_failed: {error}"
+
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """Open a file for writing so that it appears whole or not at all."""
-        target = draft = self._prefix + confined(path)
+        system, target = self._find(confined(path) if self._uri else path)
+        draft = target
         # Object stores publish an upload atomically; real file systems need a rename for that.
-        if self._system.type_name in ("local", "hdfs"):
+        if system.type_name in ("local", "hdfs"):
             parent = posixpath.dirname(target)
             if parent not in self._made:
-                self._system.create_dir(parent)
+                system.create_dir(parent)
                 self._made.add(parent)
             draft = f"{parent}/.{uuid.uuid4().hex}.part"
-        with self._system.open_output_stream(draft, compression=None) as file:
-            yield file
-        if draft != target:
-            self._system.move(draft, target)
+        try:
+            with system.open_output_stream(draft, compression=None) as file:
+                yield file
+            if draft != target:
+                system.move(draft, target)
+        except Exception:
+            if draft != target:
+                with suppress(OSError):
+                    system.delete_file(draft)
+            raise
+
+    def _find(self, path: str) -> tuple[fs.FileSystem, str]:
+        root = self._uri
+        if root == ANYWHERE:
+            scheme, host, path = _parts(path)
+            root, path = f"{scheme}://{host}/", posixpath.normpath(path).lstrip("/")
+        if root not in self._opened:
+            scheme, host, folder = _parts(root)
+            address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(folder)}"
+            self._opened[root] = fs.FileSystem.from_uri(address)
+        system, prefix = self._opened[root]
+        return system, f"{prefix.rstrip('/')}/{path}"
 
 
 def confined(path: str) -> str:
@@ -181,12 +291,38 @@ def confined(path: str) -> str:
     return "/".join(safe(name) for name in path.split("/") if name)
 
 
+def confined_path(path: Column) -> Column:
+    """Where `write_files` puts a path, still relative to its folder: `confined` as a column."""
+
+    def safe(name: Column) -> Column:
+        too_long = F.octet_length(name) > _LONGEST_NAME_BYTES
+        unusable = name.isin(".", "..") | name.contains("\0") | too_long
+        return F.when(unusable, F.sha2(name, 256)).otherwise(name)
+
+    return F.array_join(F.transform(F.split(path, "/"), safe), "/")
+
+
+def _parts(uri: str) -> tuple[str, str, str]:
+    if not (parts := _URI.fullmatch(uri)):
+        raise ValueError(f"{uri!r} is not a URI.")
+    return parts["scheme"], parts["host"] or "", parts["path"]
+
+
+def _as_files(listing: DataFrame, root: str, as_text: bool) -> DataFrame:
+    return listing.select(
+        "path",
+        F.timestamp_micros("modified_us").alias("modified_at"),
+        _content(F.lit(root)).cast("string" if as_text else "binary").alias("content"),
+        F.lit(root).alias("folder"),
+    )
+
+
 def _content(folder: Column) -> Column:
     def load(uris: pa.Array, paths: pa.Array) -> pa.Array:
         contents = []
         for uri, rows in groupby(zip(uris.to_pylist(), paths.to_pylist()), lambda row: row[0]):
             source = Folder(uri)
-            contents += source.for_each(source.read, [path for _, path in rows])
+            contents += source.for_each(source.try_to_read, [path for _, path in rows])
         return pa.array(contents, pa.binary())
 
     return F.arrow_udf(load, BinaryType())(folder, "path")
@@ -200,11 +336,12 @@ def _list_files(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
         folder = Folder(root)
         for batch in batches:
             for parent in batch["path"].to_pylist():
-                entries = [
+                entries = (
                     (path, info.type == fs.FileType.Directory, info.size, _microseconds(info))
                     for path, info in folder.children(parent)
-                ]
-                yield pa.RecordBatch.from_struct_array(pa.array(entries, pa.struct(schema)))
+                )
+                for some in batched(entries, _ENTRIES_PER_BATCH):
+                    yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
 
     levels, total_bytes, n_folders = [], 0, 1
     folders = spark.sql("SELECT '' AS path")

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from speakerlake.functions.paths import ERRORS_NAME, results_name
 from speakerlake.functions.times import Moment
 from speakerlake.sources import schemas
-from speakerlake.sources.tables import BatchTable
+from speakerlake.sources.outputs import OutputTable
 
 # CSV as spreadsheets and pandas read it (RFC 4180), with values kept to the last blank.
 _PLAIN_CSV = {
@@ -24,14 +24,14 @@ _PLAIN_CSV = {
 
 def results_table(
     spark: SparkSession, folder: str, start: Moment | None = None, end: Moment | None = None
-) -> BatchTable:
+) -> OutputTable:
     """One row for each annotated session of a date range."""
-    return BatchTable(spark, f"{folder}/{results_name(start, end)}", schemas.RESULTS)
+    return OutputTable(spark, f"{folder}/{results_name(start, end)}", schemas.RESULTS)
 
 
-def errors_table(spark: SparkSession, folder: str) -> BatchTable:
+def errors_table(spark: SparkSession, folder: str) -> OutputTable:
     """One CSV line, `transcript,error`, for each session that could not be annotated."""
-    return BatchTable(
+    return OutputTable(
         spark,
         f"{folder}/{ERRORS_NAME}",
         schemas.ERRORS,
@@ -42,9 +42,9 @@ def errors_table(spark: SparkSession, folder: str) -> BatchTable:
     )
 
 
-def quarantine_table(spark: SparkSession, folder: str, source: str) -> BatchTable:
+def quarantine_table(spark: SparkSession, folder: str, source: str) -> OutputTable:
     """What was unusable in one source of a job, and why."""
-    return BatchTable(spark, f"{folder}/quarantine/{source}", schemas.REJECTS)
+    return OutputTable(spark, f"{folder}/quarantine/{source}", schemas.REJECTS)
 
 
 def as_rejects(**by_kind: DataFrame) -> DataFrame:

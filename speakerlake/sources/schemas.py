@@ -29,13 +29,20 @@ CHUNKS = """origin string, source_path string, segment_index int, chunk_index in
     conversation_id string, label string, start_ms bigint, end_ms bigint, sample_rate int,
     n_frames bigint, audio binary"""
 
+# Chunks, and rows that say why `n_missing` others, from their `chunk_index` on, could not be cut.
+CUTS = f"{CHUNKS}, problem string, n_missing bigint"
+
 # A stored dataset holds chunks or numbered examples; the columns of the other kind read as null.
 DATASET = f"example_id bigint, instance string, {CHUNKS}, split string"
 
-MEMBERS = "archive_path string, member string, content binary, problem string"
+# A member too large for a table cell has no `content`, and lies in the file `stored_at`.
+MEMBERS = """archive_path string, member string, size bigint, sha256 string, stored_at string,
+    problem string, content binary"""
 
-# Input that was set aside. The indexes are null where a whole file is meant.
-REJECTS = "kind string, path string, segment_index int, chunk_index int, reason string"
+# Input that was set aside. The indexes are null where a whole file is meant, and a row about chunks
+# stands for `n_chunks` of them, from `chunk_index` to the end of their segment.
+REJECTS = """kind string, path string, segment_index int, chunk_index int, n_chunks bigint,
+    reason string"""
 
 OUTCOMES = """session_id string, event_id string, session_datetime timestamp, transcript string,
     error string, annotated_transcript_path string, n_sentences bigint, n_named bigint,

@@ -1,16 +1,18 @@
 """Versioned packages of files: models and training data, named by the hash of their contents."""
 
+import hashlib
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speakerlake.operators.joins import Demand, broadcast_if_small, keep_listed, splittable
-from speakerlake.operators.manifests import EMPTY_FINGERPRINT, build_manifest, fingerprint
+from speakerlake.operators.joins import Demand, broadcast_if_small, keep_listed, measure, splittable
+from speakerlake.operators.manifests import build_manifest, fingerprint, fingerprint_of
 from speakerlake.operators.versions import choose_versions
-from speakerlake.scratch import checkpoint
-from speakerlake.session import one_row, run_together
+from speakerlake.session import local_table, one_row, run_together
 from speakerlake.sources import schemas
+from speakerlake.sources.in_place import as_stored, read_contents, with_place
 from speakerlake.sources.tables import BULKY_PARQUET, BatchTable
 
 
@@ -62,7 +64,11 @@ class PackageTables(PackageSource):
 
     def files_of(self, chosen: DataFrame, keys: Column | None = None) -> DataFrame:
         files = self._files if keys is None else self._files.where(keys)
-        return Demand(chosen, "top_hash").join(files)
+        wanted = Demand(chosen, "top_hash")
+        files = wanted.pruned(files)
+        if wanted.is_light or "place" not in (placed := with_place(files)).columns:
+            return wanted.join(files)
+        return read_contents(wanted.rows.join(placed.drop("content"), "top_hash"))
 
 
 class PackageStore(PackageSource):
@@ -98,32 +104,39 @@ class PackageStore(PackageSource):
         return self.history.read().withColumn("version_no", version_no).drop("batch")
 
     def files_of(self, chosen: DataFrame, keys: Column | None = None) -> DataFrame:
-        entries = self.manifests.read().drop("batch")
-        entries = entries if keys is None else entries.where(keys)
+        versions = Demand(chosen, "top_hash")
+        entries = versions.pruned(self.manifests.read().drop("batch"))
+        entries = versions.rows.join(entries if keys is None else entries.where(keys), "top_hash")
         wanted = Demand(
-            chosen.join(entries, "top_hash").dropDuplicates([*chosen.columns, "logical_key"]),
+            entries.dropDuplicates([*chosen.columns, "logical_key"]),
             "sha256",
             batches="collect_set(content_batch)",
         )
-        contents = self.contents.read(wanted.observed["batches"]).selectExpr(
-            "sha256", "batch AS content_batch", "content"
-        )
-        return wanted.left_join(contents, also_on=["content_batch"]).drop("content_batch")
+        contents = as_stored(self.contents.read(wanted.observed["batches"]), self.contents.folder)
+        contents = wanted.pruned(contents).withColumnRenamed("batch", "content_batch").drop("size")
+        if wanted.is_light or "place" not in (placed := with_place(contents)).columns:
+            return wanted.left_join(contents, also_on=["content_batch"]).drop("content_batch")
+        located = wanted.rows.join(placed.drop("content"), ["sha256", "content_batch"], "left")
+        return read_contents(located.drop("content_batch"))
 
     def publish(self, files: DataFrame, pushes: DataFrame) -> DataFrame:
         """Add one version to each package of `pushes`, and return the new history rows.
 
         `files` has `package`, `logical_key` and `content`; `pushes` has `package`, `message` and
         perhaps `details`, a JSON text. The files are hashed where they lie, and only the contents
-        that are new to the store are then copied.
+        that are new to the store are then copied. With a `place` for each file, as `select_folders`
+        gives it, that copy never needs a shuffle.
         """
         held = self.contents.read().groupBy("sha256").agg(F.min("batch").alias("content_batch"))
-        manifest = build_manifest(files.select("package", "logical_key", "content"))
-        entries = checkpoint(manifest.join(splittable(held), "sha256", "left"))
+        needed = {"package", "logical_key", "content", "place"}
+        manifest = build_manifest(files.select(*(c for c in files.columns if c in needed)))
+        entries, observed = measure(manifest.join(splittable(held), "sha256", "left"))
+        if observed["small"]:
+            entries = entries.drop("place")
 
         named = pushes.join(fingerprint(entries, ["package"]), "package", "left").select(
             *pushes.columns,
-            F.coalesce("fingerprint", F.lit(EMPTY_FINGERPRINT)).alias("top_hash"),
+            F.coalesce("fingerprint", F.lit(fingerprint_of([]))).alias("top_hash"),
             F.zeroifnull("n_files").alias("n_files"),
             F.zeroifnull("total_bytes").alias("total_bytes"),
         )
@@ -138,8 +151,27 @@ class PackageStore(PackageSource):
                 "top_hash", "logical_key", "size", "sha256", "content_batch"
             )
         )
-        stamps = {"created_at": F.current_timestamp(), "new_content_batch": F.lit(new_batch)}
-        return self.history.read([self.history.append(versions.withColumns(stamps))]).drop("batch")
+        return self.history.read([self._record(versions, new_batch)]).drop("batch")
+
+    def publish_files(self, files: Mapping[str, bytes], push: DataFrame) -> str:
+        """Like `publish`, for a few files in memory by their keys and one push; returns the hash.
+
+        The store is only asked for their digests, so its size hardly matters.
+        """
+        digests = {key: hashlib.sha256(content).hexdigest() for key, content in files.items()}
+        entries = [(key, len(files[key]), digest) for key, digest in digests.items()]
+        stored = self.contents.read().where(F.col("sha256").isin(*digests.values()))
+        held = dict(stored.select("sha256", "batch").collect())
+        new = {digest: (digest, size, files[key]) for key, size, digest in entries}
+        rows = [row for digest, row in new.items() if digest not in held]
+        new_batch = self.contents.append(local_table(self.spark, rows, self.contents.schema))
+
+        top_hash = fingerprint_of(entries)
+        rows = [(top_hash, *entry, held.get(entry[-1], new_batch)) for entry in entries]
+        self.manifests.append(local_table(self.spark, rows, self.manifests.schema))
+        sizes = f"{len(files)}L AS n_files", f"{sum(map(len, files.values()))}L AS total_bytes"
+        self._record(push.selectExpr("*", f"'{top_hash}' AS top_hash", *sizes), new_batch)
+        return top_hash
 
     def publish_one(self, files: DataFrame, package: str, message: str) -> str:
         """Publish `(logical_key, content)` rows as a version of `package`, and return its hash."""
@@ -155,15 +187,18 @@ class PackageStore(PackageSource):
         )
         return self.versions.join(added, "new_content_batch", "left").fillna(0)
 
+    def _record(self, versions: DataFrame, new_batch: str) -> str:
+        stamps = {"created_at": F.current_timestamp(), "new_content_batch": F.lit(new_batch)}
+        return self.history.append(versions.withColumns(stamps))
+
 
 def _new_contents(entries: DataFrame, files: DataFrame) -> DataFrame:
     """One copy of each content that the store lacks, named by the digest that it has now."""
-    sources = (
-        entries.where("content_batch IS NULL")
-        .groupBy("sha256")
-        .agg(F.min(F.struct("package", "logical_key")).alias("source"))
-    )
-    return keep_listed(files, sources.select("source.*")).selectExpr(
+    source = ["place"] if "place" in entries.columns else ["package", "logical_key"]
+    lacking = entries.where("content_batch IS NULL").groupBy("sha256")
+    sources = lacking.agg(F.min(F.struct(*source)).alias("source")).select("source.*")
+    found = read_contents(sources) if source == ["place"] else keep_listed(files, sources)
+    return found.selectExpr(
         "sha2(content, 256) AS sha256", "bigint(length(content)) AS size", "content"
     )
 

@@ -1,8 +1,8 @@
-"""Output tables that are appended to, replaced or upserted safely on plain file storage.
+"""The state that jobs keep between runs, appended to or upserted safely on plain file storage.
 
 Every write goes to a new subfolder, `batch=...`, which counts once Spark has marked it complete.
-Readers thus never see half a write, a failed replacement leaves the old contents in force, and
-nothing has to be deleted: `superseded` names what a retention policy may expire.
+Readers thus never see half a write, and nothing has to be deleted: `superseded` names what a
+retention policy may expire. Results that are meant for other tools are in `sources.outputs`.
 """
 
 import hashlib
@@ -13,9 +13,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from speakerlake.sources.files import hadoop_path
+from speakerlake.session import no_rows
+from speakerlake.sources.files import hadoop_path, not_a_glob
 
 # Number of the write, whether it adds to or replaces the table, its tag, and a random attempt id.
 _COMPLETE_BATCH = re.compile(r"/batch=(\d{9}-(?:add|all)-[0-9a-f]*-[0-9a-f]+)/_SUCCESS")
@@ -32,15 +32,12 @@ BULKY_PARQUET = {
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table with one writer at a time. Its rows gain a `batch` column that sorts by age."""
+    """A Parquet table with one writer at a time. Its rows gain a `batch` that sorts by age."""
 
     spark: SparkSession
     folder: str
     schema: str
-    partition_by: Sequence[str] = ()
-    file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> str:
         """Add rows and return their batch. A write whose `tag` is already stored is skipped."""
@@ -55,11 +52,9 @@ class BatchTable:
         schema = f"{self.schema}, batch string"
         paths = [self.path(batch) for batch in (self.batches() if batches is None else batches)]
         if not paths:
-            nothing = F.lit(None).cast(StructType.fromDDL(schema)).alias("row")
-            return self.spark.range(1).select(nothing).select("row.*").where("false")
-        reader = self.spark.read.format(self.file_format).schema(schema)
-        reader = reader.options(basePath=self.folder, **self.options, **self.read_options)
-        return reader.load([_not_a_glob(path) for path in paths])
+            return no_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*map(not_a_glob, paths))
 
     def latest(self, *key: str) -> DataFrame:
         """The newest row of each key, which turns `append` into an upsert.
@@ -99,31 +94,17 @@ class BatchTable:
             return written
         number = 1 + max((int(batch.split("-")[0]) for batch in self._complete()), default=0)
         batch = f"{number:09d}-{kind}-{_digest(tag) if tag else ''}-{uuid.uuid4().hex[:8]}"
-        (
-            rows.write.format(self.file_format)
-            .options(**self.options)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(self.path(batch), partitionBy=list(self.partition_by) or None)
-        )
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.options(**self.options).parquet(self.path(batch))
         return batch
 
     def _complete(self) -> list[str]:
-        system, markers = hadoop_path(self.spark, f"{_not_a_glob(self.folder)}/batch=*/_SUCCESS")
+        system, markers = hadoop_path(self.spark, f"{not_a_glob(self.folder)}/batch=*/_SUCCESS")
         # One string crosses from the JVM, where a list would take several calls for each batch.
         apache = self.spark._jvm.org.apache
         paths = apache.hadoop.fs.FileUtil.stat2Paths(system.globStatus(markers))
         return sorted(_COMPLETE_BATCH.findall(apache.commons.lang3.ArrayUtils.toString(paths)))
 
 
-def save_table(rows: DataFrame, folder: str) -> DataFrame:
-    """Make `rows` the contents of the table in `folder`, and return them as stored."""
-    table = BatchTable(rows.sparkSession, folder, rows.schema.toNullable().toDDL())
-    return table.read([table.replace(rows)]).drop("batch")
-
-
-def _not_a_glob(path: str) -> str:
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def _digest(tag: str) -> str:
     return hashlib.sha256(tag.encode()).hexdigest()[:16]

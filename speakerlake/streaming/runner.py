@@ -55,7 +55,7 @@ def start(
 ) -> StreamingQuery:
     """Start a query that hands each micro-batch to `store`, with a tag for its table writes.
 
-    A micro-batch that is replayed after a crash has the same tag, so a `BatchTable` skips whatever
+    A micro-batch that is replayed after a crash has the same tag, so the tables skip whatever
     it has stored already.
     """
 

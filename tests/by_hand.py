@@ -63,6 +63,26 @@ def probabilities(model: dict, vector: np.ndarray) -> dict[str, float]:
     return dict(zip(model["labels"], (odds / odds.sum()).tolist()))
 
 
+def network_probabilities(network: dict, frames: np.ndarray, rate: int) -> dict[str, float] | None:
+    """None if the network fails on the audio."""
+    size = len(frames) * 500 // rate
+    samples = frames.mean(axis=1) / 32768
+    if rate != 500:
+        samples = [samples[n * rate // 500 : (n + 1) * rate // 500].mean() for n in range(size)]
+    values = np.array([samples]) / math.sqrt(np.mean(np.square(samples)) + 1e-7)
+    for layer in network.get("layers", []):
+        weights = np.asarray(layer["weights"])
+        width = weights.shape[2]
+        starts = range(0, values.shape[1] - width + 1, layer["stride"])
+        if not starts:
+            return None
+        seen = np.array([values[:, at : at + width].ravel() for at in starts])
+        z = (seen @ weights.reshape(len(weights), -1).T + layer["bias"]).T
+        values = np.tanh(z) if layer["activation"] == "tanh" else np.log(1 + z * z)
+    head = network.get("head")
+    return head and probabilities({"labels": network["labels"], **head}, values.mean(axis=1))
+
+
 def likeliest(chances: dict[str, float]) -> str:
     return min(chances, key=lambda label: (-chances[label], label))
 
@@ -195,7 +215,8 @@ class Archive:
         if error := self.error(session):
             return error, None, None, None
         named = [sentence.speaker is not None for sentence in self.annotated[session.id]]
-        return None, annotated_path(session.transcript_path), len(named), sum(named)
+        path = annotated_path(session.transcript_path).replace("../", f"{sha256(b'..')}/")
+        return None, path, len(named), sum(named)
 
     @cache
     def usable(self, *splits: str) -> list[Record]:

@@ -67,6 +67,19 @@ def model(voices: dict[str, str], gain: float = 1.0) -> bytes:
     return json.dumps(document, ensure_ascii=False).encode()
 
 
+def network(voices: Sequence[str], width: int = 1) -> bytes:
+    """A network that listens for each voice's pitch. It needs `40 + 10 * width` samples or more."""
+    angles = 2 * np.pi * np.outer([PITCHES[voice] for voice in voices], np.arange(50)) / 500
+    filters, each = np.concatenate([np.cos(angles), np.sin(angles)]), np.eye(len(voices))
+    pooling = np.repeat(np.hstack([each, each])[:, :, None], width, axis=2) / (8 * width)
+    layers = [
+        {"stride": stride, "activation": name, "weights": w.tolist(), "bias": [0.01] * len(w)}
+        for stride, name, w in [(10, "log_power", filters[:, None] / 5), (2, "tanh", pooling)]
+    ]
+    head = {"weights": (9 * each).tolist(), "bias": [0] * len(voices)}
+    return json.dumps({"labels": voices, "layers": layers, "head": head}).encode()
+
+
 def packed(*members: tuple[str, str | bytes], method: int = zipfile.ZIP_DEFLATED) -> bytes:
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", method) as archive, warnings.catch_warnings(action="ignore"):

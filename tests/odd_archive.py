@@ -12,6 +12,7 @@ from tests.made_up import (
     block,
     format_block,
     model,
+    network,
     packed,
     recording,
     riff,
@@ -79,6 +80,8 @@ def write_odd_archive(folder: Path) -> None:
         "package_files": ("top_hash logical_key size sha256 content", _package_files()),
         "model_pins": ("instance top_hash", [("city_a", version("a1")), ("city_e", version("a2"))]),
         "speaker_roster": ("label instance office gender term_start term_end", _roster()),
+        "network_versions": ("top_hash package created_at message", _network_pushes()),
+        "network_files": ("top_hash logical_key size sha256 content", _network_files()),
     }
     for name, (columns, rows) in tables.items():
         by_column = zip(columns.split(), zip(*rows))
@@ -106,7 +109,7 @@ def _sessions() -> list[tuple]:
         session("late-sound", "t/twin.json", "a/late.wav", event=None),
         session("no-text", None, None, event=False),
         session("lost-text", ' t/"lost",\r\n\\.json ', "a/lost.wav", event="e4"),
-        *(session(f"bad-{n}", f"t/bad-{n}.json", "a/lost.wav", event=None) for n in range(7)),
+        *(session(f"bad-{n}", f"t/bad-{n}.json", "a/lost.wav", event=None) for n in range(8)),
         session("no-sound", sound=None),
         *(session(f"sound-{how}", sound=f"a/{how}.wav") for how in ("lost", "empty", "cut", "8")),
         session("b-first", "t/b.json", event="e5", city="b"),
@@ -121,6 +124,7 @@ def _transcripts() -> list[tuple]:
     alike = ["t/talk.json", "t/a.b.json", "t/dot.", 't/é "q",\n.json', "../../up.json"]
     across_blocks = transcript(*((n * 3.1, n * 3.1 + 4.7) for n in range(30)))
     broken = ["", TALK[:-20], "<html>", TALK + "{}", f"[{TALK}]", "{'sentences': []}", "{}"]
+    broken.append(TALK + ',{"end_of_text":true}] junk')
     return [
         *((path, EARLY, TALK) for path in [*alike, "t/twin.json", "t/b.json", "t/stray.json"]),
         ("t/.hidden", EARLY, across_blocks),
@@ -318,6 +322,31 @@ def _package_files() -> list[tuple]:
         ("d1", "trained-model/model.json", right, right + b" "),
         ("t1", "diarized/altered", b"one", b"two"),
     ]
+    return _as_stored(intact, damaged)
+
+
+def _network_pushes() -> list[tuple]:
+    pushes = ["n0 city_a 0", "n1 city_a 1", "n2 city_b 0", "n3 city_b 0", "n4 city_c 0"]
+    pushes += ["n1 city_d 0", "n3 city_d 1", "n0 pretrained 0"]
+    return [
+        (version(name), f"{owner}/network", EARLY + int(n) * SECOND, "pushed")
+        for name, owner, n in map(str.split, pushes)
+    ]
+
+
+def _network_files() -> list[tuple]:
+    networks = {
+        "n0": network(["guest", *MEMBERS]),
+        "n1": network(MEMBERS[::-1]),
+        "n2": network(MEMBERS, width=30),
+        "n3": network(MEMBERS),
+        "n4": b'{"labels": ["ada"]}',
+    }
+    intact = [(name, "trained-model/network.json", content) for name, content in networks.items()]
+    return _as_stored(intact, [("n3", "note.txt", b"whole", b"cut")])
+
+
+def _as_stored(intact: list[tuple], damaged: list[tuple]) -> list[tuple]:
     return [
         (version(name), key, len(pushed), hashlib.sha256(pushed).hexdigest(), now)
         for name, key, pushed, now in [(*row, row[-1]) for row in intact] + damaged

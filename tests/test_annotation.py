@@ -4,23 +4,31 @@ import csv
 import json
 import re
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from speakerlake.functions.spectrum import band_features
+from speakerlake.operators import features
 from speakerlake.operators.sessions import session_meta
 from speakerlake.operators.votes import vote_speakers
 from speakerlake.plans import annotate, backfill, backlog
+from speakerlake.plans.annotate_files import annotate_file, annotate_files
+from speakerlake.plans.collect import collect_runs
 from speakerlake.plans.models import stored_scorer
 from speakerlake.queries import annotation, packages, streams
 from speakerlake.sources.archive import Archive
-from speakerlake.sources.reports import errors_table, results_table
+from speakerlake.sources.reports import errors_table, quarantine_table, results_table
 from speakerlake.sources.store import UnknownVersionError
+from speakerlake.streaming.runner import read_feed
+from speakerlake.streaming.sessions import annotate_feed
 from tests import by_hand
 from tests.compare import assert_same, rows_of
-from tests.odd_archive import EARLY, LATE, NEW_YEAR, SOUND, TALK, version
+from tests.made_up import model
+from tests.odd_archive import EARLY, LATE, MEMBERS, NEW_YEAR, SOUND, TALK, version
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +73,36 @@ def test_sentences_get_the_speakers_that_brute_force_finds(spark, data_dir, expe
     assert_same(annotation.annotate_transcripts(spark, data_dir), wanted)
 
 
+def test_plain_files_are_annotated_like_the_archive(spark, data_dir, expected):
+    wanted = set()
+    for session in expected.sessions.values():
+        pair = session.instance, session.transcript_path, session.audio_path
+        if None not in pair and expected.error(session):
+            wanted.add((*pair, True, None, None, None))
+        elif None not in pair:
+            names = [sentence.speaker for sentence in expected.annotated[session.id]]
+            counts = len(names), len(names) - names.count(None), len({*names} - {None})
+            wanted.add((*pair, False, *counts))
+    rows = annotation.annotate_file_pairs(spark, data_dir).collect()
+    assert_same([row[:4] + row[6:] for row in rows], wanted)
+    for row in rows:
+        assert bool(row.error) == row.failed == (row.annotated_transcript_path is None)
+        assert row.failed or Path(row.annotated_transcript_path.removeprefix("file:")).is_file()
+
+
+def test_overlapping_runs_give_each_sentence_once(spark, data_dir, expected):
+    first_end, second_start = datetime(2022, 3, 1, tzinfo=UTC), datetime(2021, 11, 1, tzinfo=UTC)
+    wanted = []
+    for id, sentences in expected.annotated.items():
+        session = expected.sessions[id]
+        if began := session.session_datetime:
+            runs = began < first_end, began >= second_start
+            of_session = event_id(session), began, 1 + runs[1], sum(runs)
+            wanted += [(id, n, *of_session, s.text, s.speaker) for n, s in enumerate(sentences)]
+    collected = annotation.collect_annotated_runs(spark, data_dir)
+    assert_same(collected.drop("start_ms", "end_ms"), wanted)
+
+
 def test_a_resumed_run_ends_like_one_that_never_stopped(spark, data_dir, expected):
     rows = rows_of(annotation.annotate_resume(spark, data_dir))
     wanted = [(id, *expected.outcome(session)) for id, session in expected.sessions.items()]
@@ -138,7 +176,7 @@ def test_a_run_writes_transcripts_results_errors_and_copies(odd, odd_by_hand, sc
 
     for folder in (output, copies):
         lines = []
-        for part in folder.glob("errors.csv/*/part-*.csv"):
+        for part in folder.glob("errors.csv/part-*.csv"):
             with open(part, newline="", encoding="utf-8") as file:
                 header, *rest = csv.reader(file)
             assert header == ["transcript", "error"]
@@ -157,8 +195,7 @@ def test_a_run_writes_transcripts_results_errors_and_copies(odd, odd_by_hand, sc
         text = json.dumps(document, indent=4)
         assert Path(row["stored_annotated_transcript_uri"]).parent == copies
         assert Path(row["stored_annotated_transcript_uri"]).read_text() == text
-        if session.id != "escapes":
-            assert (output / row["annotated_transcript_path"]).read_text() == text
+        assert (output / row["annotated_transcript_path"]).read_text() == text
     written = list(tmp_path.rglob("*-annotated.json"))
     assert len(written) == len({row["annotated_transcript_path"] for row in results})
     assert all(output in path.parents for path in written)
@@ -182,6 +219,80 @@ def test_one_pair_with_a_destination_and_a_model_hash(odd, tmp_path):
     assert written["sentences"][0]["speaker_name"] == "bo b"
 
 
+def test_any_failure_of_a_plain_pair_is_its_own_and_numbers_stay_as_written(spark, tmp_path):
+    numbers = ["1612345678.123456789012", "1e999", "-0.0", "1.50", "12345678901234567890123"]
+    # Made up: a document that Spark's parser accepts, but that nests too deeply for Python's.
+    deep = f'{TALK[:-1]}, "more": {"[" * 990}{"]" * 990}}}'
+    files = {"t.json": f'{TALK[:-1]}, "more": [{", ".join(numbers)}]}}', "deep.json": deep}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    (tmp_path / "a.wav").write_bytes(SOUND)
+    (tmp_path / "my model").mkdir()
+    (tmp_path / "my model" / "model.json").write_bytes(model({who: who for who in MEMBERS}))
+    before = stamps(tmp_path)
+    cases = {
+        ("t.json", "a.wav", "my model/", "new/../new/exactly here"): None,
+        ("t.json", "a.wav", "my model", "a.wav/below a file"): "write_failed",
+        ("t.json", "a.wav", "my model", "x" * 300): "write_failed",
+        ("deep.json", "a.wav", "my model", None): "rewrite_failed",
+        ("t.json", "t.json", "my model", None): "bad_audio",
+        ("t.json", "my model", "my model", None): "missing_audio",
+        ("x" * 300, "a.wav", "my model", None): "missing_transcript",
+        (None, "nul\0", None, None): "missing_transcript",
+        ("t.json", "a.wav", "nowhere", None): "no_model",
+    }
+    rows = {tuple(name and f"{tmp_path}/{name}" for name in case): e for case, e in cases.items()}
+    pairs = spark.createDataFrame(list(rows), ["transcript", "audio", "model", "destination"])
+    outcomes = annotate_files(pairs).selectExpr(*pairs.columns, "split(error, ':')[0]")
+    assert_same(outcomes, [(*pair, error) for pair, error in rows.items()])
+    (written,) = stamps(tmp_path).keys() - before.keys()
+    assert written == tmp_path / "new" / "exactly here"
+    assert json.loads(written.read_text(), parse_float=str, parse_int=str)["more"] == numbers
+
+    outcome = annotate_file(spark, *(f"{tmp_path}/{n}" for n in ("t.json", "a.wav", "my model")))
+    assert outcome.annotated_transcript_path == f"file:{tmp_path}/t-annotated.json"
+    assert (tmp_path / "t-annotated.json").read_text() == written.read_text()
+
+
+def test_a_raising_model_fails_only_its_sessions(odd, odd_by_hand, scorer, tmp_path, monkeypatch):
+    def mono_only(pcm, sample_rate, channels):
+        if channels > 1:
+            raise RuntimeError("made to fail")
+        return band_features(pcm, sample_rate, channels)
+
+    monkeypatch.setattr(features, "band_features", mono_only)
+    run = annotate.annotate_sessions(odd, f"{tmp_path}/batch", model=scorer)
+    odd.sessions.write.parquet(f"{tmp_path}/feed")
+    feed = read_feed(odd.spark, f"{tmp_path}/feed", odd.sessions.schema)
+    annotate_feed(feed, odd, scorer, f"{tmp_path}/stream").awaitTermination()
+
+    others = [(id,) for id in odd_by_hand.annotated.keys() - {"7", "late-text"}]
+    assert_same(run.annotation.sentences().where("session_id IN ('7', 'late-text')"), [])
+    for output in (f"{tmp_path}/batch", f"{tmp_path}/stream"):
+        errors = errors_table(odd.spark, output).read()
+        failed = errors.where("error = 'model_failed: RuntimeError: made to fail'")
+        assert_same(failed.select("transcript"), [("t/a.b.json",), ("t/late.json",)])
+        assert_same(results_table(odd.spark, output).read().select("session_id"), others)
+
+
+def test_collecting_reports_what_it_cannot_use_and_can_be_repeated(odd, scorer, tmp_path):
+    storage, output = tmp_path / "runs [1]", str(tmp_path / "collected")
+    assert collect_runs(odd.spark, str(storage), output).isEmpty()
+    run = annotate.annotate_sessions(odd, output, "city_b", None, None, scorer, str(storage))
+    uris = dict(rows_of(run.outcomes.select("session_id", "stored_annotated_transcript_uri")))
+    Path(uris["b-undated"]).unlink()
+    Path(uris["b-before"]).write_text("{")
+    (storage / "20200101T000000").mkdir()
+
+    collect_runs(odd.spark, f"{storage}/", output)
+    sentences = odd.spark.read.parquet(f"{output}/sentences")
+    assert_same(sentences.groupBy("session_id", "run_no").count(), [("b-first", 2, 14)])
+    assert_same(
+        quarantine_table(odd.spark, output, "runs").read().select("reason"),
+        [("no_results_table",), ("missing_transcript",), ("bad_transcript",)],
+    )
+
+
 def test_an_archive_may_keep_its_media_as_loose_files(odd, scorer, tmp_path):
     for path, content in {"transcript_files/x/.t": TALK.encode(), "audio_files/_a": SOUND}.items():
         (tmp_path / path).parent.mkdir(parents=True)
@@ -190,6 +301,7 @@ def test_an_archive_may_keep_its_media_as_loose_files(odd, scorer, tmp_path):
     outcome = annotate.annotate_transcript(loose, "city_a", "x/.t", "_a", output, model=scorer)
     written = json.loads(Path(output, outcome.annotated_transcript_path).read_text())
     assert written["sentences"][0]["speaker_name"] == "ada"
+    assert loose.recordings.count() == 1
     (tmp_path / "audio_files" / "late").write_bytes(SOUND)
     assert (loose.recordings.count(), loose.refreshed().recordings.count()) == (1, 2)
 
@@ -233,11 +345,11 @@ def test_restarts_leave_finished_work_alone_and_ignore_half_written_work(odd, sc
 def test_a_late_file_clears_its_error_and_a_repeated_run_changes_nothing(odd, scorer, tmp_path):
     output, errors = str(tmp_path), errors_table(odd.spark, str(tmp_path))
     backlog.annotate_incrementally(odd.before(NEW_YEAR, "transcript_files"), output, 1, scorer)
-    assert ("t/late.json", "missing_transcript") in rows_of(errors.read().drop("batch"))
+    assert ("t/late.json", "missing_transcript") in rows_of(errors.read())
     finished = stamps(tmp_path, "*-annotated.json")
 
     outcomes = backlog.annotate_incrementally(odd, output, 2, scorer)
-    assert errors.read().where("transcript = 't/late.json'").isEmpty()
+    assert not any("late.json" in p.read_text() for p in tmp_path.glob("errors.csv/**/part-*"))
     rewritten = stamps(tmp_path, "*-annotated.json").items() - finished.items()
     assert [path.name for path, _ in rewritten] == ["late-annotated.json"]
 

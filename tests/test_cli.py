@@ -7,6 +7,7 @@ import pytest
 
 from speakerlake.cli import main
 from speakerlake.sources.files import write_files
+from tests.odd_archive import SOUND, TALK
 
 
 @pytest.fixture
@@ -26,17 +27,27 @@ def test_snapshot_prepare_train_list_pull_and_annotate(odd, odd_dir, tmp_path, r
     folders = f"--root {tmp_path}/clips --folders training-data/diarized"
     data_hash = run(f"snapshot {folders} {store} --package data --revision abc")
     dataset = run(f"prepare-dataset {archive} {store} --data-package data --data-hash {data_hash}")
-    top_hash = run(f"train-and-evaluate --dataset {dataset} {model}")
+    top_hash = run(f"train-and-evaluate --dataset {dataset} {model} --model-name mine")
 
     newest, oldest = run(f"list-versions {model}").splitlines()
     assert newest.startswith(f"hash: {top_hash} -- message: '") and "eval acc" in newest
     assert oldest.endswith("-- initial storage before eval'")
-    assert run(f"pull-model {model} --output {tmp_path}/model") == top_hash
+    assert run(f"pull-model {model} --model-name mine --output {tmp_path}/model") == top_hash
     assert "ada" in json.loads((tmp_path / "model" / "model.json").read_text())["labels"]
 
     scope = "--instance city_a --start 2022-01-01 --end 2022-11-01"
-    results = run(f"annotate-sessions {archive} {store} --top-hash {top_hash} {scope}")
-    assert sorted(pq.read_table(results)["session_id"].to_pylist()) == ["1e3", "7"]
+    scope += f" --storage {tmp_path}/runs"
+    for chosen in (f"--top-hash {top_hash} --model-name mine", f"--model-folder {tmp_path}/model"):
+        results = run(f"annotate-sessions {archive} {store} {chosen} {scope}")
+        assert sorted(pq.read_table(results)["session_id"].to_pylist()) == ["1e3", "7"]
+    sentences = run(f"collect-runs --storage {tmp_path}/runs --output {tmp_path}/all")
+    assert pq.read_table(sentences)["n_runs"].unique().to_pylist() == [2]
+
+    (tmp_path / "talk.json").write_text(TALK)
+    (tmp_path / "talk.wav").write_bytes(SOUND)
+    pair = f"--transcript {tmp_path}/talk.json --audio {tmp_path}/talk.wav"
+    written = run(f"annotate-files {pair} --model-folder {tmp_path}/model")
+    assert written == f"file:{tmp_path}/talk-annotated.json"
 
 
 def test_a_failed_pair_ends_with_its_error(spark, odd_dir, tmp_path, run):

@@ -31,10 +31,12 @@ def each(spark, kind: str, values, *columns) -> list[tuple]:
 
 def assert_seeking_agrees(spark, files) -> None:
     """Reading from an open file gives what cutting the same bytes in a table gives."""
-    opened = [open_recording(io.BytesIO(file or b""), len(file or b"")) for file in files]
-    wanted = [sound.cut(0, sound.duration_ms) if sound else (None,) * 3 for sound in opened]
-    whole = each(spark, "binary", files, wav.pieces("value", 10**9, 10**9))
-    assert [(rate, channels, pcm) for _, _, channels, rate, _, pcm in whole] == wanted
+    wanted = []
+    for file in files:
+        sound, problem = open_recording(None if file is None else io.BytesIO(file), len(file or ""))
+        wanted.append((problem, *(sound.cut(0, sound.duration_ms) if sound else [None] * 3)))
+    whole = each(spark, "binary", files, wav.pieces("value", 10**9))
+    assert [(problem, rate, n, pcm) for _, problem, n, rate, _, pcm in whole] == wanted
 
 
 def extensible(encoding: int) -> bytes:
@@ -86,7 +88,7 @@ def test_no_cut_or_flipped_byte_in_a_header_stops_a_job(spark):
     assert all(row[0] for row in each(spark, "binary", cut, wav.decode("value")))
     extremes = (b"\0", b"\1", b"\x7f", b"\xff")
     flipped = [PLAIN[:n] + byte + PLAIN[n + 1 :] for n in range(44) for byte in extremes]
-    assert each(spark, "binary", flipped, wav.pieces("value", 2000, 4000))
+    assert each(spark, "binary", flipped, wav.pieces("value", 2000))
     assert_seeking_agrees(spark, cut + flipped)
     examples = spark.createDataFrame([(audio,) for audio in flipped], "audio binary")
     assert extract_features(examples).where("(problem IS NULL) = (features IS NULL)").isEmpty()
@@ -112,6 +114,7 @@ def test_a_transcript_must_be_exactly_one_json_object(spark):
         '{"sentences": []} x': "not_a_json_object",
         '{"sentences": []},{"sentences": []}': "not_a_json_object",
         '{"sentences": []},{}]': "not_a_json_object",
+        '{"sentences": []},{"end_of_text":true}] junk': "not_a_json_object",
         '{"sentences": [{"start_time": NaN}]}': "not_a_json_object",
         '{"sentences": [{"text": "a"}], "more":': "not_a_json_object",
         '{"sentences": null}': "no_sentences_array",

@@ -1,4 +1,4 @@
-"""Neural models. The network here is made up: it measures the power at each test voice's pitch."""
+"""Neural models. The networks built here are made up: they listen for each test voice's pitch."""
 
 import json
 
@@ -6,17 +6,32 @@ import numpy as np
 import pytest
 
 from speakerlake.network.finetune import Schedule, finetune_network
+from speakerlake.network.layers import Network
 from speakerlake.network.scorer import NetworkScorer
 from speakerlake.operators.sessions import session_meta
-from speakerlake.plans.annotate import find_speakers
+from speakerlake.plans.annotate import annotate_sessions, find_speakers
 from speakerlake.plans.train import with_details
+from speakerlake.queries import annotation, training
 from speakerlake.sources.store import PackageStore
+from tests import by_hand, made_up
 from tests.compare import assert_same, rows_of
 from tests.made_up import PITCHES
 
 pytest.importorskip("onnxruntime")
 
 
+def instance_network(expected: by_hand.Archive, instance: str) -> dict | None:
+    pushes = [p for p in expected.rows("network_versions") if p.package == f"{instance}/network"]
+    latest = min(pushes, key=lambda p: (-p.created_at.timestamp(), p.top_hash), default=None)
+    files = [f for f in expected.rows("network_files") if latest and f.top_hash == latest.top_hash]
+    if not files or any(by_hand.sha256(file.content) != file.sha256 for file in files):
+        return None
+    (document,) = (json.loads(f.content) for f in files if f.logical_key.endswith("network.json"))
+    for layer in document.get("layers", []):
+        layer["weights"] = np.array(layer["weights"])
+    return document
+
+
 def proto(*fields: tuple[int, int | str | bytes]) -> bytes:
     """A protobuf message from `(field number, value)` pairs."""
 
@@ -41,6 +56,7 @@ def network(tmp_path):
         ("Mul", "Conv", "Conv"),
         ("GlobalMaxPool", "Mul"),
         ("Flatten", "GlobalMaxPool"),
+        ("Softmax", "Flatten"),
     ]
     floats = proto((1, proto((1, 1))))
     graph = proto(
@@ -49,17 +65,18 @@ def network(tmp_path):
         (5, proto((1, 1), (2, 7), (7, 1), (8, "axis"))),
         (5, proto((1, 4), (1, 1), (1, 50), (2, 1), (8, "filters"), (9, filters.tobytes()))),
         (11, proto((1, "waves"), (2, floats))),
-        (12, proto((1, "Flatten"), (2, floats))),
+        (12, proto((1, "Softmax"), (2, floats))),
     )
     folder = tmp_path / "network"
     folder.mkdir()
-    (folder / "encoder.onnx").write_bytes(proto((1, 7), (7, graph), (8, proto((2, 13)))))
+    (folder / "network.onnx").write_bytes(proto((1, 7), (7, graph), (8, proto((2, 13)))))
     (folder / "network.json").write_text(json.dumps({"sample_rate": 500, "labels": [*PITCHES]}))
     return str(folder)
 
 
 def test_a_callers_network_names_speakers_at_any_sample_rate(odd, network):
-    found = find_speakers(odd, session_meta(odd.sessions), NetworkScorer(odd.spark, network))
+    scorer = NetworkScorer.from_folder(odd.spark, network)
+    found = find_speakers(odd, session_meta(odd.sessions), scorer)
     ids, speakers = ("007", "7", "of-f"), {0: "ada", 4: "çel'o", 7: "guest"}
     sentences = found.sentences().where(f"session_id IN {ids} AND sentence_index IN {(*speakers,)}")
     wanted = [(id, *item) for id in ids for item in speakers.items()]
@@ -67,21 +84,70 @@ def test_a_callers_network_names_speakers_at_any_sample_rate(odd, network):
     assert found.sessions.where("session_id = 'sound-cut'").first().error == "bad_audio"
 
 
-def test_finetuning_resumes_from_checkpoints_and_publishes_without_them(odd, network, tmp_path):
+def test_each_instances_network_gives_what_brute_force_gives(spark, data_dir, expected):
+    instances = {session.instance for session in expected.sessions.values()}
+    networks, wanted = {name: instance_network(expected, name) for name in instances}, []
+    for id, session in expected.sessions.items():
+        own, sound = networks[session.instance], expected.sound(session.audio_path)
+        if not own or expected.error(session) not in (None, "no_model"):
+            continue
+        rows, text = [], expected.files("transcript_files")[session.transcript_path]
+        for n, item in enumerate(by_hand.json_array(text, "sentences")):
+            cut = by_hand.chunks(sound, *by_hand.milliseconds(item, "start_time", "end_time"))
+            chances = [by_hand.network_probabilities(own, part, sound.rate) for *_, part in cut]
+            if None in chances:
+                break
+            means = {k: np.mean([c[k] for c in chances]) for k in own["labels"] if chances}
+            best = by_hand.likeliest(means) if means else None
+            name = best if means and means[best] >= 0.75 else item.get("speaker_name")
+            rows.append((id, n, len(cut), best, means and float(means[best]) or None, name))
+        else:
+            wanted += rows
+    assert_same(annotation.annotate_with_speech_network(spark, data_dir), wanted, tolerance=1e-4)
+
+
+def test_a_failure_of_a_network_is_the_error_of_its_session(odd, tmp_path):
+    scorer = NetworkScorer.per_instance(odd.networks, f"{tmp_path}/networks")
+    outcomes = annotate_sessions(odd, f"{tmp_path}/output", model=scorer).outcomes
+    errors = dict(rows_of(outcomes.select("session_id", "error")))
+    assert errors["b-first"] == "model_failed: ValueError: 250 samples are too few for layer 1."
+    assert errors["of-c"] == "model_failed: KeyError: 'layers'"
+    assert [errors[id] for id in ("007", "b-undated", "of-d")] == [None, None, "no_model"]
+
+
+def test_the_gradient_is_the_slope_of_the_loss():
+    draw = np.random.default_rng(0)
+    start = Network.from_document(json.loads(made_up.network([*PITCHES], width=3)))
+    weights = start.flat() + draw.normal(0, 0.1, len(start.flat()))
+    examples = draw.normal(size=(3, 137)), np.array([0, 3, 1])
+    _, slope = start.viewing(weights).gradient(*examples)
+    for step in draw.normal(0, 1e-6, (5, len(weights))):
+        above, below = (start.viewing(weights + s).gradient(*examples)[0] for s in (step, -step))
+        assert (above - below) / 2 == pytest.approx(slope @ step, rel=1e-5)
+
+
+def test_the_finetuned_network_does_well_on_held_out_examples(spark, data_dir):
+    first, second = sorted(training.finetune_speech_network(spark, data_dir).collect())
+    assert first.message.endswith("initial storage before eval") and first.accuracy is None
+    assert first.top_hash != second.top_hash and second.accuracy >= 0.65
+
+
+def test_finetuning_changes_all_layers_and_resumes_from_checkpoints(odd, tmp_path):
+    (tmp_path / "network.json").write_bytes(made_up.network([*PITCHES]))
     store, work = PackageStore(odd.spark, str(tmp_path / "store")), tmp_path / "work"
-    finetune_network(odd.examples, network, str(work), store, "x/model", schedule=Schedule(8, 1, 3))
-    first_stage = (work / "checkpoint-1" / "weights.json").stat().st_mtime_ns
-    top_hash = finetune_network(
-        odd.examples, network, str(work), store, "x/model", schedule=Schedule(8, 2, 10)
-    )
-    assert (work / "checkpoint-1" / "weights.json").stat().st_mtime_ns == first_stage
-    losses = [json.loads((work / "runs" / f"stage-{n}.json").read_text())["loss"] for n in (1, 2)]
-    assert losses[1][0] == pytest.approx(losses[0][-1], rel=0.05)
+    arguments = odd.examples, str(tmp_path), str(work), store, "x/network"
+    finetune_network(*arguments, schedule=Schedule(n_epochs=1))
+    first_epoch = (work / "checkpoint-1" / "network.json").stat().st_mtime_ns
+    top_hash = finetune_network(*arguments, schedule=Schedule(n_epochs=2))
+    assert (work / "checkpoint-1" / "network.json").stat().st_mtime_ns == first_epoch
     assert with_details(store.versions).where("version_no = 4").first().accuracy >= 0.85
 
-    NetworkScorer.from_store(store, "x/model", str(tmp_path / "cache"))
+    NetworkScorer.from_store(store, "x/network", str(tmp_path / "cache"))
     pulled = {path: path.stat().st_mtime_ns for path in (tmp_path / "cache").rglob("*.*")}
-    assert {path.name for path in pulled} == {"encoder.onnx", "network.json", "evaluation.json"}
-    scorer = NetworkScorer.from_store(store, "x/model", str(tmp_path / "cache"))
+    assert {path.name for path in pulled} == {"network.json", "evaluation.json"}
+    scorer = NetworkScorer.from_store(store, "x/network", str(tmp_path / "cache"))
     assert pulled == {path: path.stat().st_mtime_ns for path in pulled}
-    assert rows_of(scorer.with_model_hash(odd.spark.range(1))) == [(0, top_hash)]
+    assert scorer.with_model_hash(odd.spark.range(1)).first().model_hash == top_hash
+
+    before, after = (json.loads(p.read_text()) for p in (tmp_path / "network.json", max(pulled)))
+    assert all(a["weights"] != b["weights"] for a, b in zip(before["layers"], after["layers"]))

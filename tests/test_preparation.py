@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from speakerlake.operators import examples
+from speakerlake.operators.archives import expand_archives
 from speakerlake.operators.audio import slice_audio
 from speakerlake.operators.chunks import Chunking, chunk_segments
 from speakerlake.operators.clips import CLIP_ROOT
@@ -17,6 +18,7 @@ from speakerlake.sources.reports import quarantine_table
 from speakerlake.sources.store import PackageStore
 from tests import by_hand
 from tests.compare import assert_same, plan_of, rows_of
+from tests.made_up import annotation, packed
 from tests.odd_archive import NEW_YEAR
 
 
@@ -114,16 +116,54 @@ def test_chunk_lengths_can_be_chosen(spark):
         Chunking(max_ms=100, min_ms=101)
 
 
-def test_a_chunk_longer_than_agreed_is_refused_rather_than_shortened(odd):
-    chunk = odd.spark.sql("SELECT 'a/long.wav' audio_path, 31000L start_ms, 36000L end_ms")
-    with pytest.raises(ValueError, match="up to 2000 ms"):
-        slice_audio(chunk, odd.recordings)
-    assert len(slice_audio(chunk, odd.recordings, Chunking(5000)).first().pcm) == 5000
+def test_audio_is_cut_to_the_chosen_chunk_length(odd):
+    span = odd.spark.sql("SELECT 'a/long.wav' audio_path, 31000L start_ms, 36000L end_ms")
+    for chunking, lengths in [(Chunking(), [2000, 2000, 1000]), (Chunking(5000), [5000])]:
+        slices = slice_audio(span, odd.recordings, chunking)
+        assert_same(slices.selectExpr("chunk_index", "length(pcm)"), enumerate(lengths))
+
+
+def test_a_very_long_segment_is_chunked_in_full_by_many_tasks(spark):
+    segment = spark.sql("SELECT 7L start_ms, 1612345678507L end_ms")
+    chunks = chunk_segments(segment, Chunking(200_000)).withColumn("task", F.spark_partition_id())
+    figures = "count(*)", "max(chunk_index)", "sum(end_ms - start_ms)", "count(DISTINCT task)"
+    assert chunks.selectExpr(*figures).first() == (8_061_729, 8_061_728, 1_612_345_678_500, 8)
+    assert chunk_segments(spark.sql("SELECT 0L start_ms, bigint(1e13) end_ms")).first()
+
+
+def test_every_chunk_is_stored_or_counted_in_the_quarantine_with_its_reason(odd, tmp_path):
+    epoch = 1_612_345_678
+    spans = {"007": [(0, 2), (epoch, epoch + 6), (0, epoch)], "7": [(20, 24)]}
+    spans["sound-cut"] = [(0, 3)]
+    rows = [(f"{n}.json", annotation(*(("ada", *s) for s in own))) for n, own in spans.items()]
+    files = odd.spark.createDataFrame(rows, "path string, content string")
+    stored = prepare.store_annotation_chunks(odd, files, str(tmp_path))
+    assert_same(stored.groupBy("segment_index").count(), [(0, 1), (2, 8)])
+    assert_same(
+        quarantine_table(odd.spark, str(tmp_path), "chunks").read().drop("kind"),
+        [
+            ("007.json", 1, 0, 3, "past_end_of_audio"),
+            ("007.json", 2, 8, epoch // 2 - 8, "past_end_of_audio"),
+            ("7.json", 0, 0, 2, "past_end_of_audio"),
+            ("sound-cut.json", 0, 0, 2, "cut_off"),
+        ],
+    )
+
+
+def test_a_member_too_large_for_a_cell_becomes_a_file_and_the_others_stay(spark, tmp_path):
+    archive = [("a.zip", packed(("small", "abc"), ("large", "x" * 100)))]
+    archives = spark.createDataFrame(archive, "path string, content binary")
+    members, digest = expand_archives(archives, str(tmp_path), 10), by_hand.sha256(b"x" * 100)
+    wanted = [("small", 3, b"abc", None), ("large", 100, None, f"file:{tmp_path}/{digest}")]
+    assert_same(members.select("member", "size", "content", "stored_at"), wanted)
+    assert (tmp_path / digest).read_text() == "x" * 100
 
 
 def test_a_job_stores_playable_audio_and_quarantines_the_rest(odd, tmp_path):
+    prepare.prepare_dataset(odd, str(tmp_path))
     prepared = prepare.prepare_dataset(odd, str(tmp_path), equalize=True)
-    stored = read_dataset(odd.spark, prepared.folder)
+    stored = odd.spark.read.parquet(prepared.folder)
+    assert odd.spark.read.parquet(f"{tmp_path}/unpacked").where("problem IS NULL").count() == 4
     key = [*prepare.EXAMPLE_KEY, "split"]
     assert_same(stored.select(key), prepared.chunks.where("kept").select(key))
     cut = prepared.chunks.select("audio", "sample_rate", "n_frames")
@@ -132,8 +172,8 @@ def test_a_job_stores_playable_audio_and_quarantines_the_rest(odd, tmp_path):
         assert (sound.rate, len(sound.frames)) == (rate, n_frames)
 
     def reasons(source: str) -> Counter:
-        rejects = quarantine_table(odd.spark, str(tmp_path), source).read()
-        return Counter(reason.partition(":")[0] for (reason,) in rows_of(rejects.select("reason")))
+        rejects = odd.spark.read.parquet(f"{tmp_path}/quarantine/{source}").collect()
+        return Counter(r.reason.partition(":")[0] for r in rejects for _ in range(r.n_chunks or 1))
 
     assert reasons("archives") == {"BadZipFile": 3}
     assert reasons("annotations") == {
@@ -147,8 +187,8 @@ def test_a_job_stores_playable_audio_and_quarantines_the_rest(odd, tmp_path):
     assert reasons("chunks") == {
         "no_session": 1,
         "no_audio": 3,
-        "unusable_audio": 2,
-        "past_end_of_audio": 8,
+        "cut_off": 1,
+        "past_end_of_audio": 9,
     }
     assert reasons("clips") == {
         "outside_clip_folder": 1,

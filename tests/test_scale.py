@@ -5,6 +5,7 @@ import re
 import subprocess
 import sys
 import threading
+from collections import Counter
 from datetime import UTC, datetime, timedelta
 
 import numpy as np
@@ -20,7 +21,8 @@ from speakerlake.functions.spectrum import band_features
 from speakerlake.functions.times import around_days
 from speakerlake.functions.wav_stream import open_recording
 from speakerlake.operators import joins
-from speakerlake.operators.audio import chunk_for_slicing, slice_audio
+from speakerlake.operators.annotations import label_sentences
+from speakerlake.operators.audio import describe_audio, slice_audio
 from speakerlake.operators.clustering import cluster_vectors
 from speakerlake.operators.graphs import connected_components, page_rank
 from speakerlake.operators.neighbors import nearest_neighbors
@@ -29,11 +31,11 @@ from speakerlake.operators.transcripts import attach_transcripts, session_senten
 from speakerlake.plans.annotate import annotate_sessions
 from speakerlake.plans.prepare import prepare_dataset
 from speakerlake.queries import annotation, debate, media, packages, preparation, scores, training
-from speakerlake.sources.archive import TABLE_SCHEMAS
+from speakerlake.sources.archive import TABLE_SCHEMAS, Archive
 from speakerlake.sources.datasets import read_dataset
 from speakerlake.sources.files import Folder, read_folder, write_files
 from tests.compare import assert_same, plan_of, rows_of
-from tests.made_up import transcript
+from tests.made_up import format_block, riff, transcript
 
 NO_BROADCASTS = {joins.BROADCAST_LIMIT: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -57,31 +59,76 @@ def test_relational_work_needs_no_python_no_cross_join_and_no_single_task(spark,
     assert not re.search("Python|InArrow|InPandas|Cartesian|NestedLoop|SinglePartition", plan)
 
 
-def test_a_whole_job_reads_its_audio_once_and_has_no_cross_join(odd, tmp_path):
-    history = odd.spark._jsparkSession.sharedState().statusStore()
+@pytest.fixture
+def executed(spark):
+    """Runs a job and gives the plans of all its steps, none of which may be a cross join."""
+    history = spark._jsparkSession.sharedState().statusStore()
 
     def plans() -> dict[int, str]:
-        odd.spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         latest = history.executionsList().takeRight(100)
         runs = map(latest.apply, range(latest.size()))
         return {run.executionId(): run.physicalPlanDescription() for run in runs}
 
-    def executed(job) -> str:
+    def run(job) -> str:
         before = plans()
         job()
         new = [plan for id, plan in plans().items() if id not in before]
-        text = "".join(plan.partition("== Initial Plan ==")[0] for plan in new)
+        text = "".join(plan.partition("== Initial Plan ==")[0] + _details(plan) for plan in new)
         assert new and not re.search("NestedLoop|Cartesian|BatchEvalPython", text)
         return text
 
-    file_scan = "ReadSchema: struct<path:string,(modified_at:timestamp,)?content:binary>"
+    return run
+
+
+def _details(plan: str) -> str:
+    """The list of steps that follows both trees of an adaptive plan in the formatted mode."""
+    return plan.partition("== Initial Plan ==")[2].partition("\n(1) ")[2]
+
+
+def test_a_whole_job_reads_its_files_once_and_has_no_cross_join(odd, tmp_path, executed):
+    file_scan = "ReadSchema: struct<path:string,(?:modified_at:timestamp,)?content:(\\w+)>"
     annotating = executed(lambda: annotate_sessions(odd, str(tmp_path)))
-    assert len(re.findall(file_scan, annotating)) == 1
-    # Once each: the recordings, the clips and the packed annotations.
-    assert len(re.findall(file_scan, executed(lambda: prepare_dataset(odd, str(tmp_path))))) == 3
+    assert annotating.count("MapInArrow reply") == 1
+    assert re.findall(file_scan, annotating) == ["string"]
+    preparing = executed(lambda: prepare_dataset(odd, str(tmp_path)))
+    assert preparing.count("MapInArrow reply") == 1
+    # Once each: the clips, the packed annotations and the single annotations.
+    assert sorted(re.findall(file_scan, preparing)) == ["binary", "binary", "string"]
     executed(lambda: preparation.prepare_from_pinned_snapshot(odd.spark, odd.folder))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        annotation.annotate_transcripts,
+        preparation.slice_audio,
+        packages.snapshot_training_data,
+        packages.snapshot_incremental,
+        packages.fetch_snapshot,
+    ],
+    ids=lambda query: query.__name__,
+)
+def test_no_audio_or_stored_content_is_shuffled_when_nothing_is_small(
+    spark, odd_dir, configure, executed, query
+):
+    usual = rows_of(query(spark, odd_dir))
+    configure({**NO_BROADCASTS, joins.HOT_KEY_ROWS: "40", "spark.sql.ansi.enabled": "false"})
+    configure({"spark.sql.ui.explainMode": "formatted"})
+    plans = executed(lambda: assert_same(query(spark, odd_dir), usual))
+    exchanged = re.findall(r"Exchange\nInput.*", plans)
+    # A transcript travels with its sentences; it is text, and small beside its recording.
+    bulky = [line for line in exchanged if re.search(r"\b(pcm|audio|content)#", line)]
+    assert exchanged and all("sentences#" in line for line in bulky)
+
+
+def test_wanted_hashes_reach_the_scan_of_the_store(spark, odd_dir, executed, configure):
+    configure({"spark.sql.ui.explainMode": "formatted"})
+    for query in (packages.fetch_snapshot, packages.pull_model):
+        plans = executed(lambda: query(spark, odd_dir))
+        assert re.search(r"PushedFilters: .*In\(top_hash, .*\nReadSchema: .*content", plans)
+
+
 def test_filters_and_column_choices_reach_the_scan(spark, odd_dir):
     plan = plan_of(media.select_sessions(spark, odd_dir), "formatted")
     assert "EqualTo(instance,city_b)" in plan and "GreaterThanOrEqual(session_datetime" in plan
@@ -94,43 +141,84 @@ def test_the_latest_versions_are_picked_before_the_shuffle(spark, odd_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(packages.list_versions(spark, odd_dir)))
 
 
-def test_recordings_stay_put_for_few_chunks_and_are_never_broadcast(odd, configure):
-    chunks = odd.spark.sql("SELECT 'a/long.wav' audio_path, 0L start_ms, 2000L end_ms")
-
-    def exchanged() -> str:
-        plan = plan_of(slice_audio(chunks, odd.recordings), "formatted")
-        return "\n".join(" ".join(found) for found in re.findall(r"(\w*Exchange)\n(Input.*)", plan))
-
-    assert not re.search("pcm|content", exchanged())
-    configure({joins.BROADCAST_LIMIT: "0"})
-    assert re.search("(?m)^Exchange.*pcm", exchanged())
-    assert not re.search("content|BroadcastExchange.*pcm", exchanged())
-
-
-@pytest.fixture
-def many_chunks(odd):
+def test_loose_stored_and_computed_recordings_give_the_same_slices(odd, configure, tmp_path):
     starts = "explode(sequence(0L, 30000L, 777L)) AS start_ms"
-    spans = odd.recordings.selectExpr("path AS audio_path", starts)
-    return chunk_for_slicing(spans.withColumn("end_ms", F.lit(90_000).cast("bigint")))
-
-
-def assert_sliced_in_place(chunks, recordings, table):
-    slices = slice_audio(chunks, recordings)
-    assert not re.search(r"Exchange\nInput.*(pcm|content)", plan_of(slices, "formatted"))
-    assert_same(slices, slice_audio(chunks, table))
-
-
-def test_loose_recordings_are_never_shuffled(odd, many_chunks, configure, tmp_path):
-    write_files(odd.recordings, {"path": str(tmp_path)})
+    spans = odd.recordings.selectExpr("path AS audio_path", starts, "90000L AS end_ms")
+    wanted = rows_of(slice_audio(spans, odd.recordings))
+    write_files(odd.recordings, {"path": f"{tmp_path}/loose"})
+    (tmp_path / "100% é").mkdir()
+    pq.write_table(odd.recordings.toArrow(), tmp_path / "100% é" / "audio_files.parquet", 2)
     configure(NO_BROADCASTS)
-    assert_sliced_in_place(many_chunks, read_folder(odd.spark, str(tmp_path)), odd.recordings)
-
-
-def test_recordings_bucketed_by_path_are_never_shuffled(odd, many_chunks, configure, tmp_path):
-    odd.recordings.write.bucketBy(8, "path").saveAsTable("bucketed", path=str(tmp_path / "table"))
-    configure({**NO_BROADCASTS, "spark.sql.requireAllClusterKeysForCoPartition": "false"})
-    configure({"spark.sql.sources.bucketing.autoBucketedScan.enabled": "false"})
-    assert_sliced_in_place(many_chunks, odd.spark.table("bucketed"), odd.recordings)
+    for recordings in (
+        read_folder(odd.spark, f"{tmp_path}/loose"),
+        Archive(odd.spark, str(tmp_path / "100% é")).recordings,
+        odd.recordings.withColumn("content", F.expr("unhex(hex(content))")),
+        scratch.checkpoint(odd.recordings),
+    ):
+        slices = slice_audio(spans, recordings)
+        assert not re.search(r"Exchange\nInput.*(pcm|content)", plan_of(slices, "formatted"))
+        assert_same(slices, wanted)
+    emptied = odd.recordings.withColumn("content", F.lit(b""))
+    assert_same(slice_audio(spans, emptied).select("problem").distinct(), [("empty",)])
+
+
+def test_a_recording_in_heavy_demand_is_cut_by_many_tasks(odd, configure):
+    configure({joins.HOT_KEY_ROWS: "300"})
+    spans = odd.spark.range(900).selectExpr("*", "'a/long.wav' audio_path", "0L start_ms")
+    slices = slice_audio(spans.selectExpr("*", "900L end_ms"), odd.recordings)
+    assert max(n for _, n in rows_of(slices.groupBy(F.spark_partition_id()).count())) <= 150
+
+
+def test_only_the_header_of_a_loose_recording_is_read(spark, tmp_path):
+    # Made up: a sparse file of silence that is too large for a table cell.
+    with open(tmp_path / "long.wav", "wb") as file:
+        file.write(riff(format_block()) + b"data" + (3 * 10**9).to_bytes(4, "little"))
+        file.truncate(44 + 3 * 10**9)
+    described = describe_audio(read_folder(spark, str(tmp_path)))
+    assert_same(described.select("duration_ms", "readable"), [(3 * 10**9, True)])
+
+
+def test_one_day_reads_only_its_own_transcripts(spark, tmp_path):
+    arrivals = [datetime(2022, 1, 1, tzinfo=UTC) + timedelta(day) for day in range(50)]
+    files = {"path": list(map(str, range(50))), "modified_at": arrivals}
+    pq.write_table(pa.table(files | {"content": [transcript()] * 50}), tmp_path / "t.parquet", 1)
+    sessions = spark.sql("VALUES ('s', '7'), ('t', NULL) AS t(session_id, transcript_path)")
+    paired = attach_transcripts(sessions, spark.read.parquet(str(tmp_path)))
+    assert_same(paired.select("session_id", "sentences"), [("s", []), ("t", None)])
+    assert "GreaterThanOrEqual(modified_at,2022-01-0" in plan_of(paired, "formatted")
+
+
+def test_rows_without_a_key_do_not_meet_in_one_task(spark, configure):
+    configure({**NO_BROADCASTS, "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, string(id), NULL) AS key")
+    lookup = spark.range(30).selectExpr("string(id) AS key", "true AS found")
+    joined = joins.left_join(rows, lookup, "key")
+    assert_same(joined, rows.join(lookup, "key", "left").select(joined.columns))
+    assert max(n for _, n in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 600
+
+
+def test_spans_of_any_length_and_time_get_the_label_that_overlaps_most(spark):
+    draw = random.Random(0)
+
+    def span() -> tuple[int, int]:
+        start = draw.choice([0, 1_612_345_678_000]) + int(10 ** draw.uniform(0, 8))
+        return start, start + int(10 ** draw.uniform(2, 15))
+
+    sentences = [(str(n % 9), n, *span()) for n in range(300)]
+    segments = [(str(n % 9), f"label {n % 4}", *span()) for n in range(60)]
+    wanted = []
+    for session, n, start, end in sentences:
+        overlaps = Counter()
+        for other, label, first, last in segments:
+            overlaps[label] += (other == session) * max(0, min(end, last) - max(start, first))
+        label, most = min(overlaps.items(), key=lambda item: (-item[1], item[0]))
+        wanted += [(session, n, label, most, len(+overlaps))] * (2 * most >= end - start)
+    times = "start_ms bigint, end_ms bigint"
+    labeled = label_sentences(
+        spark.createDataFrame(sentences, f"session_id string, sentence_index int, {times}"),
+        spark.createDataFrame(segments, f"conversation_id string, label string, {times}"),
+    )
+    assert_same(labeled, wanted)
 
 
 def test_only_the_wanted_loose_transcripts_are_opened(spark, tmp_path):
@@ -145,16 +233,14 @@ def test_only_the_wanted_loose_transcripts_are_opened(spark, tmp_path):
 
 def test_an_absurd_end_time_stops_no_job(odd):
     endless = odd.spark.sql("SELECT 'a/debate.wav' audio_path, 0L start_ms, bigint(1e15) end_ms")
-    assert slice_audio(chunk_for_slicing(endless), odd.recordings).count() == 8
+    counts = slice_audio(endless, odd.recordings).selectExpr("count(pcm)", "sum(n_missing)")
+    assert_same(counts, [(8, 10**15 // 2000 - 8)])
 
 
 @pytest.mark.parametrize(
     "query",
     [
-        annotation.annotate_transcripts,
-        preparation.slice_audio,
         preparation.equalize_labels,
-        packages.snapshot_training_data,
         packages.diff_versions,
         training.confusion_matrix,
         debate.interruptions,
@@ -260,20 +346,23 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     assert_same(found, [*wanted, (2, 1), (3, 1)])
 
 
-def test_a_large_graph_gets_the_ranks_of_a_small_one(spark):
+def test_ranks_that_do_not_settle_are_an_error(spark):
     edges = spark.sql(
         """VALUES ('g', 'a', 'b', 3), ('g', 'a', 'c', 1), ('g', 'b', 'a', 1), ('g', 'd', 'a', 2),
             ('h', 'a', 'b', 1) AS edges(graph, source, target, weight)"""
     )
-    in_tasks = page_rank(edges, damping=0.5, tolerance=0.02)
-    assert_same(page_rank(edges, damping=0.5, tolerance=0.02, max_edges_per_task=1), in_tasks)
+    assert_same(page_rank(edges.where("graph = 'h'"), 0.5), [("h", "a", 0.4), ("h", "b", 0.6)])
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        page_rank(edges, max_steps=12)
 
 
-def test_rare_voices_get_clusters_even_if_one_vector_fills_the_sample(spark):
+def test_rare_voices_get_clusters_even_if_one_vector_is_nearly_all(spark):
     rows = spark.range(40_000).selectExpr("id", "'g' g", "array(if(id < 6, id * 10D, -1D)) vector")
     found = cluster_vectors(rows, "g", ["id"], k=4)
     assert_same(found.select("cluster_no").distinct(), [(0,), (1,), (2,), (3,)])
     assert found.where("id >= 6").select("cluster_no").distinct().count() == 1
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        cluster_vectors(rows, "g", ["id"], k=4, max_passes=1)
 
 
 def test_vectors_that_differ_by_rounding_share_a_cluster(spark):
@@ -288,7 +377,8 @@ def test_a_lost_observation_does_not_hang_a_job(spark, monkeypatch):
     assert scratch.checkpoint_and_observe(spark.range(5), total="sum(id)")[1] == {"total": 10}
 
 
-def test_the_index_finds_neighbors_among_copies_and_in_tiny_groups(spark):
+@pytest.mark.parametrize(("reach", "recall"), [(0.5, 0.97), (1.0, 1.0)])
+def test_the_index_finds_neighbors_among_copies_and_in_tiny_groups(spark, reach, recall):
     draw = np.random.default_rng(0)
     points = draw.normal(size=(4000, 8)) + 3 * draw.normal(size=(10, 8))[np.arange(4000) % 10]
     points[::3] = 0
@@ -299,7 +389,7 @@ def test_the_index_finds_neighbors_among_copies_and_in_tiny_groups(spark):
     queries, candidates = table.where("id % 2 = 0"), table.where("id % 2 = 1")
 
     found = {}
-    neighbors = nearest_neighbors(queries, candidates, cell_rows=30, tile_rows=300)
+    neighbors = nearest_neighbors(queries, candidates, reach=reach, cell_rows=30, tile_rows=300)
     for id, *_, distance in rows_of(neighbors):
         found.setdefault(id, []).append(distance)
     hits = []
@@ -308,4 +398,4 @@ def test_the_index_finds_neighbors_among_copies_and_in_tiny_groups(spark):
         nearest = np.sort(np.linalg.norm(others - points[id], axis=1))[:5]
         assert len(found[id]) == len(nearest)
         hits += [distance <= nearest[-1] + 1e-9 for distance in found[id]]
-    assert np.mean(hits) >= 0.94
+    assert np.mean(hits) >= recall

@@ -12,15 +12,17 @@ from speakerlake.operators.audio import describe_audio
 from speakerlake.operators.clips import CLIP_ROOT
 from speakerlake.operators.joins import keep_listed
 from speakerlake.operators.manifests import (
-    EMPTY_FINGERPRINT,
     build_manifest,
     fingerprint,
+    fingerprint_of,
     select_folders,
 )
 from speakerlake.plans import models, snapshots
 from speakerlake.queries import packages
 from speakerlake.scratch import shared_folder
-from speakerlake.sources.files import Folder, confined, read_folder, write_files
+from speakerlake.session import one_row
+from speakerlake.sources.files import Folder, confined, confined_path, read_folder, write_files
+from speakerlake.sources.outputs import OutputTable
 from speakerlake.sources.reports import errors_table, quarantine_table
 from speakerlake.sources.store import PackageStore, UnknownVersionError
 from speakerlake.sources.tables import BatchTable
@@ -61,19 +63,30 @@ def test_a_table_appends_upserts_replaces_and_compacts(spark, tmp_path):
     assert len(table.superseded()) == 2 and table.find("first")
 
 
-def test_an_empty_batch_does_not_disturb_a_partitioned_table(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "id bigint, split string", partition_by=["split"])
-    for n_rows in (0, 2, 0):
-        table.append(spark.range(n_rows).withColumn("split", F.lit("007")))
-    assert_same(table.read().drop("batch"), [(0, "007"), (1, "007")])
+def test_empty_and_repeated_micro_batches_do_not_disturb_a_partitioned_table(spark, tmp_path):
+    table = OutputTable(spark, str(tmp_path / "a [b] *"), "id bigint, split string", ["split"])
+    for tag, n_rows in [("a", 0), ("b", 2), ("b", 5), ("c", 0)]:
+        table.append(spark.range(n_rows).withColumn("split", F.lit("007")), tag)
+    assert_same(table.read(), [(0, "007"), (1, "007")])
 
 
-def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path):
-    table = BatchTable(spark, str(tmp_path), "id bigint")
+@pytest.mark.parametrize("kind", [BatchTable, OutputTable])
+def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path, kind):
+    table = kind(spark, str(tmp_path / "table"), "id bigint")
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="made to fail"):
         table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('made to fail')) id"))
-    assert_same(table.latest("id"), spark.range(3))
+    assert_same(table.read().select("id"), spark.range(3))
+
+
+def test_a_replaced_table_is_set_aside_and_a_callers_folder_is_left_alone(spark, tmp_path):
+    for n_rows in (3, 2):
+        OutputTable(spark, str(tmp_path / "table"), "id bigint").replace(spark.range(n_rows))
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    counts = [spark.read.parquet(str(folder)).count() for folder in (earlier, tmp_path / "table")]
+    assert counts == [3, 2]
+    with pytest.raises(FileExistsError, match="holds other files"):
+        OutputTable(spark, str(tmp_path), "id bigint").replace(spark.range(1))
 
 
 def test_awkward_values_survive_the_errors_table(spark, tmp_path):
@@ -81,7 +94,7 @@ def test_awkward_values_survive_the_errors_table(spark, tmp_path):
     rows = [(name, "bad_audio") for name in names]
     table = errors_table(spark, str(tmp_path))
     table.replace(spark.createDataFrame(rows, "transcript string, error string"))
-    assert_same(table.read().drop("batch"), rows)
+    assert_same(table.read(), rows)
 
 
 def test_folders_of_files_read_like_the_tables(odd, tmp_path):
@@ -114,8 +127,10 @@ def test_remote_storage_is_written_and_read_with_several_requests_at_once(tmp_pa
 @pytest.mark.parametrize(
     "path", ["../x", "/etc/x", "a/../../x", "a//./x", "a\0/x", "é" * 200 + "/x"]
 )
-def test_paths_from_the_data_stay_below_their_folder(path):
+def test_paths_from_the_data_stay_below_their_folder(spark, path):
     names = confined(path).split("/")
+    (reported,) = one_row(spark, path=path).select(confined_path(F.col("path"))).first()
+    assert [name for name in reported.split("/") if name] == names
     assert names[-1] == "x" and not {"", ".", ".."} & set(names)
     assert all(len(name.encode()) <= 255 and "\0" not in name for name in names)
 
@@ -160,7 +175,7 @@ def test_a_dry_run_gives_the_hash_of_the_push_and_publishes_nothing(odd, store,
         odd.clips, folders, store, "p", "r", dry_run=True, manifest_folder=str(tmp_path)
     )
     assert not (tmp_path / "store").exists()
-    parts = tmp_path.glob("upload-manifest.jsonl/*/part-*")
+    parts = tmp_path.glob("upload-manifest.jsonl/part-*")
     lines = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert len(lines) == odd.clips.count()
     assert preview == snapshots.snapshot_training_data(odd.clips, folders[::-1], store, "p", "r")
@@ -179,7 +194,7 @@ def test_a_fingerprint_depends_on_keys_and_contents_alone(spark):
     usual = of(some_files(spark, a="1", b="2"))
     assert usual == of(some_files(spark, b="2", a="1").coalesce(1))
     assert len({usual, *(of(some_files(spark, **files)) for files in others)}) == 1 + len(others)
-    assert of(some_files(spark, a="1").limit(0)) == EMPTY_FINGERPRINT
+    assert of(some_files(spark, a="1").limit(0)) == fingerprint_of([])
 
 
 def test_versions_read_back_unchanged_and_contents_are_stored_once(spark, store):
@@ -196,8 +211,18 @@ def test_versions_read_back_unchanged_and_contents_are_stored_once(spark, store)
             store.resolve(package, top_hash)
 
 
+def test_files_in_memory_give_the_same_version_as_a_table_of_them(spark, store):
+    store.publish_one(some_files(spark, old="1"), "p", "first")
+    push = one_row(spark, package="p", message="second")
+    top_hash = store.publish_files({"a": b"1", "é": b"22", "c": b"22"}, push)
+    assert_same(snapshots.read_snapshot(store, "p"), [("a", b"1"), ("é", b"22"), ("c", b"22")])
+    assert top_hash == store.publish_one(some_files(spark, a="1", é="22", c="22"), "p", "third")
+    growth = store.growth().select("version_no", "total_bytes", "n_new_contents")
+    assert_same(growth, [(1, 1, 1), (2, 5, 1), (3, 5, 0)])
+
+
 def test_a_version_may_be_empty(spark, store):
-    assert store.publish_one(some_files(spark, a="1").limit(0), "p", "none") == EMPTY_FINGERPRINT
+    assert store.publish_one(some_files(spark, a="1").limit(0), "p", "-") == fingerprint_of([])
     assert_same(store.growth().select("n_files", "total_bytes", "new_bytes"), [(0, 0, 0)])
     assert snapshots.read_snapshot(store, "p").isEmpty()
 

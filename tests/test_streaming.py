@@ -12,6 +12,7 @@ from speakerlake.operators.votes import vote_speakers
 from speakerlake.plans.models import stored_scorer
 from speakerlake.queries import annotation, preparation
 from speakerlake.sources.datasets import read_dataset
+from speakerlake.sources.outputs import OutputTable
 from speakerlake.sources.reports import errors_table, quarantine_table, results_table
 from speakerlake.sources.tables import BatchTable
 from speakerlake.streaming import clips, runner, scores, sessions, versions
@@ -43,16 +44,18 @@ def crash_and_restart(monkeypatch):
     """Runs a job that dies right after its first write to a table, and then runs it to its end."""
 
     def run(start, table_name: str) -> None:
-        append = BatchTable.append
+        def then_die(append):
+            def append_and_die(table, rows, tag=None):
+                batch = append(table, rows, tag)
+                if table_name in table.folder.rpartition("/")[2]:
+                    raise RuntimeError("made to crash")
+                return batch
 
-        def append_and_die(table, rows, tag=None):
-            batch = append(table, rows, tag)
-            if table_name in table.folder.rpartition("/")[2]:
-                raise RuntimeError("made to crash")
-            return batch
+            return append_and_die
 
         with monkeypatch.context() as patch:
-            patch.setattr(BatchTable, "append", append_and_die)
+            for kind in (BatchTable, OutputTable):
+                patch.setattr(kind, "append", then_die(kind.append))
             with pytest.raises(StreamingQueryException, match="made to crash"):
                 start(pace=PACE).awaitTermination()
         start(pace=PACE).awaitTermination()
@@ -107,6 +110,6 @@ def test_annotation(odd, odd_dir, output, jumbled, crash_and_restart):
     job = partial(sessions.annotate_feed, jumbled(odd.sessions), odd, stored_scorer(odd), output)
     crash_and_restart(job, "results")
     failed = annotation.capture_errors(odd.spark, odd_dir)
-    assert_same(errors_table(odd.spark, output).read().drop("batch"), failed.drop("session_id"))
+    assert_same(errors_table(odd.spark, output).read(), failed.drop("session_id"))
     annotated = results_table(odd.spark, output).read().select("session_id")
     assert_same(annotated, odd.sessions.select("id").subtract(failed.select("session_id")))

@@ -321,11 +321,12 @@ def test_an_empty_split_stops_the_run_before_anything_is_published(odd, tmp_path
     assert store.versions.isEmpty()
 
 
-def test_a_run_may_be_allowed_to_go_without_validation(odd, tmp_path):
-    store = PackageStore(odd.spark, str(tmp_path))
-    only_train = odd.examples.where("split = 'train'")
-    train.train_and_evaluate(only_train, store, "x/model", require_valid=False)
-    assert_same(training_runs(store.versions).select("status", "accuracy"), [("evaluated", None)])
+def test_the_one_command_job_keeps_its_dataset_if_a_split_is_empty(odd, tmp_path):
+    store = PackageStore(odd.spark, str(tmp_path / "store"))
+    one_conversation = odd.with_tables(meeting_sessions=odd.sessions.where("id = '007'"))
+    with pytest.raises(train.EmptySplitError):
+        train.prepare_train_evaluate(one_conversation, str(tmp_path), store, "x/model")
+    assert store.versions.isEmpty() and odd.spark.read.parquet(f"{tmp_path}/dataset").count()
 
 
 def test_a_stopped_run_is_finished_only_once(odd, tmp_path):
