@@ -9,6 +9,7 @@ from speakerlake.operators.manifests import in_folder, is_intact, select_prefix
 from speakerlake.operators.scoring import LinearScorer, Scorer, SingleModel
 from speakerlake.operators.versions import choose_versions, package_pins
 from speakerlake.plans.snapshots import damaged_files, deliver
+from speakerlake.scratch import checkpoint
 from speakerlake.session import one_row
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.files import named_files, qualified
@@ -113,7 +114,7 @@ def pull_instance_models(
 
     One instance's trouble does not stop the others; it goes to the quarantine table 'pull'.
     """
-    chosen = instance_versions(archive)
+    chosen = checkpoint(instance_versions(archive))
     files = select_prefix(archive.store.files_of(chosen, in_folder(model_folder)), model_folder)
     files = files.withColumn("instance", package_instance())
     delivered = deliver(files, F.concat_ws("/", "instance", "relative_path"), destination)
