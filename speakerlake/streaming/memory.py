@@ -1,0 +1,83 @@
+"""What a stream has seen, kept in Parquet so that a micro-batch reads only the files it needs."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from speakerlake.session import no_rows, run_together
+from speakerlake.sources.files import not_a_glob
+from speakerlake.sources.tables import BatchTable
+
+_INDEX = "topic string, held_in string, file string, level int"
+
+
+class RecordMemory:
+    """Records below `folder`, with an index of the files that hold each `topic`.
+
+    Every `fan_in` micro-batches are merged into one batch that is sorted by topic and has no exact
+    copies, every `fan_in` of those into a larger one, and so on. The batches that can hold a topic,
+    and the times that a record is rewritten, thus grow only with the logarithm of the stream's age.
+    The index alone says which batches count, so a merge that breaks off changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, topic: Column, fan_in: int):
+        if fan_in < 2:
+            raise ValueError("A merge takes at least two batches.")
+        self._spark, self._topic, self._fan_in = spark, topic, fan_in
+        self._records = BatchTable(spark, f"{folder}/records", schema)
+        self._index = BatchTable(spark, f"{folder}/index", _INDEX)
+
+    def add(self, arrived: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
+        """Store a micro-batch. Return it, and the earlier files that share a topic with it.
+
+        Null is a topic like any other. A replay under the same `tag` stores nothing again, and gets
+        the same answer.
+        """
+        batch = self._records.find(tag)
+        if batch is None:
+            if sum("-add-" in name for name in self._index.batches()) >= self._fan_in:
+                self._merge()
+            batch = self._records.append(arrived, tag)
+        entries = self._entries(batch, level=0)
+        earlier = self._index.read().where(F.col("held_in") < batch)
+        asked = entries.selectExpr("topic AS asked")
+        related = earlier.join(asked, F.expr("topic <=> asked"), "left_semi")
+        files, _ = run_together(
+            self._spark,
+            related.select("held_in", "file").distinct().collect,
+            lambda: self._index.append(entries, tag),
+        )
+        return self._records.read([batch]).drop("batch"), self._read(files)
+
+    def superseded(self) -> list[str]:
+        """The folders that merges have made obsolete, which a retention policy may expire."""
+        live = {batch for (batch,) in self._index.read().select("held_in").distinct().collect()}
+        older = (batch for batch in self._records.batches() if batch < max(live, default=""))
+        merged = [self._records.path(batch) for batch in older if batch not in live]
+        return merged + self._index.superseded()
+
+    def _read(self, files: list[tuple[str, str]]) -> DataFrame:
+        if not files:
+            return no_rows(self._spark, self._records.schema)
+        paths = (not_a_glob(f"{self._records.path(batch)}/{name}") for batch, name in files)
+        return self._spark.read.schema(self._records.schema).parquet(*paths)
+
+    def _entries(self, batch: str, level: int) -> DataFrame:
+        places = self._records.read([batch]).select(
+            self._topic.cast("string").alias("topic"),
+            F.col("batch").alias("held_in"),
+            F.col("_metadata.file_name").alias("file"),
+        )
+        return places.distinct().withColumn("level", F.lit(level))
+
+    def _merge(self) -> None:
+        """Merge the lowest level, along with each further one that the result would fill up."""
+        entries = self._index.read().drop("batch")
+        by_level = dict(entries.groupBy("level").agg(F.collect_set("held_in")).collect())
+        batches, level = by_level.get(0, []), 1
+        while len(by_level.get(level, [])) + 1 >= self._fan_in:
+            batches, level = batches + by_level[level], level + 1
+        rows = self._records.read(batches).drop("batch").distinct()
+        # The second key lets a topic with very many records span several tasks.
+        merged = self._records.append(rows.orderBy(self._topic, F.xxhash64(*rows.columns)))
+        untouched = entries.where(F.col("level") >= level)
+        self._index.replace(untouched.union(self._entries(merged, level)))

@@ -5,7 +5,7 @@ jobs therefore remember it in Parquet rather than in query state, which would co
 record and could never be expired.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,9 +14,9 @@ from speakerlake.operators.joins import broadcast_if_small, keep_wanted, splitta
 from speakerlake.operators.score_log import DAY_KEY, add_daily_volumes, daily_volume
 from speakerlake.operators.votes import MIN_CONFIDENCE, VOTE_KEY, is_valid_score, vote_speakers
 from speakerlake.scratch import checkpoint
-from speakerlake.session import run_together
 from speakerlake.sources import schemas
 from speakerlake.sources.tables import BatchTable
+from speakerlake.streaming.memory import RecordMemory
 from speakerlake.streaming.runner import COMPACT_AFTER, Pace, start
 
 _VOTES = """scorer string, session_id string, sentence_index int, n_chunks bigint,
@@ -32,8 +32,8 @@ def follow_votes(
 
     def store(arrived: DataFrame, tag: str) -> None:
         votes = BatchTable(arrived.sparkSession, f"{output}/votes", _VOTES)
-        valid = arrived.where(is_valid_score())
-        fresh, earlier = _remember(valid, F.col("session_id"), output, tag)
+        memory = vote_memory(arrived.sparkSession, output)
+        fresh, earlier = memory.add(arrived.where(is_valid_score()), tag)
         sentences = broadcast_if_small(fresh.select(VOTE_KEY).distinct())
         changed = fresh.unionByName(earlier.join(sentences, VOTE_KEY, "left_semi"))
         votes.append(vote_speakers(changed, min_confidence), tag)
@@ -47,13 +47,18 @@ def read_votes(spark: SparkSession, output: str) -> DataFrame:
     return BatchTable(spark, f"{output}/votes", _VOTES).latest(*VOTE_KEY)
 
 
+def vote_memory(spark: SparkSession, output: str) -> RecordMemory:
+    """The valid scores that `follow_votes` has seen, by session."""
+    return RecordMemory(spark, output, schemas.SCORES, F.col("session_id"), COMPACT_AFTER)
+
+
 def monitor_scoring(log: DataFrame, output: str, pace: Pace = Pace()) -> StreamingQuery:
     """Keep each scorer's daily volume, failures and confidence current, adding unseen records."""
 
     def store(arrived: DataFrame, tag: str) -> None:
         days = BatchTable(arrived.sparkSession, f"{output}/days", _DAYS)
-        ids = arrived.select("score_id", "scored_at")
-        fresh, earlier = _remember(ids, utc_date("scored_at"), output, tag)
+        memory = monitor_memory(arrived.sparkSession, output)
+        fresh, earlier = memory.add(arrived.select("score_id", "scored_at"), tag)
         seen = keep_wanted(earlier, fresh, "score_id").select("score_id").distinct()
         added = checkpoint(daily_volume(arrived.join(splittable(seen), "score_id", "left_anti")))
         so_far = days.latest(*DAY_KEY).join(added, DAY_KEY, "left_semi")
@@ -68,22 +73,7 @@ def read_scoring_days(spark: SparkSession, output: str) -> DataFrame:
     return BatchTable(spark, f"{output}/days", _DAYS).latest(*DAY_KEY)
 
 
-def _remember(
-    arrived: DataFrame, topic: Column, output: str, tag: str
-) -> tuple[DataFrame, DataFrame]:
-    """Store a micro-batch of records. Return it, and the earlier batches that share a `topic`.
-
-    A small index of which batches hold which topics spares reading the others.
-    """
-    spark = arrived.sparkSession
-    records = BatchTable(spark, f"{output}/scores", schemas.SCORES)
-    index = BatchTable(spark, f"{output}/index", "topic string, held_in string")
-    batch = records.append(arrived, tag)
-    fresh = records.read([batch])
-    topics = fresh.select(topic.cast("string"), "batch").toDF("topic", "held_in").distinct()
-    related = index.read().where(F.col("held_in") < batch).join(topics, "topic", "left_semi")
-    (batches,), _ = run_together(
-        spark, related.agg(F.collect_set("held_in")).first, lambda: index.append(topics, tag)
-    )
-    index.compact("topic", "held_in", max_batches=COMPACT_AFTER)
-    return fresh, records.read(batches)
+def monitor_memory(spark: SparkSession, output: str) -> RecordMemory:
+    """The ids that `monitor_scoring` has seen, by day."""
+    schema = "score_id bigint, scored_at timestamp"
+    return RecordMemory(spark, output, schema, utc_date("scored_at"), COMPACT_AFTER)

@@ -16,6 +16,7 @@ from speakerlake.sources.outputs import OutputTable
 from speakerlake.sources.reports import errors_table, quarantine_table, results_table
 from speakerlake.sources.tables import BatchTable
 from speakerlake.streaming import clips, runner, scores, sessions, versions
+from speakerlake.streaming.memory import RecordMemory
 from speakerlake.streaming.runner import Pace, read_feed
 from tests.compare import assert_same
 
@@ -29,11 +30,11 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def jumbled(spark, tmp_path_factory):
-    """Turns a table into a stream of two batches in which neighbors and copies are torn apart."""
+    """Turns a table into a stream of batches in which neighbors and copies are torn apart."""
 
-    def stream(table):
+    def stream(table, n_batches=2):
         folder = str(tmp_path_factory.mktemp("feed"))
-        table.coalesce(1).repartition(2).write.parquet(folder, "append")
+        table.coalesce(1).repartition(n_batches).write.parquet(folder, "append")
         return read_feed(spark, folder, table.schema, files_per_batch=1)
 
     return stream
@@ -64,7 +65,7 @@ def crash_and_restart(monkeypatch):
 
 
 def test_votes(odd, output, jumbled, crash_and_restart):
-    crash_and_restart(partial(scores.follow_votes, jumbled(odd.scores), output), "scores")
+    crash_and_restart(partial(scores.follow_votes, jumbled(odd.scores), output), "records")
     assert_same(scores.read_votes(odd.spark, output), vote_speakers(odd.scores))
 
 
@@ -73,6 +74,50 @@ def test_scoring_monitor(odd, output, jumbled, crash_and_restart):
     assert_same(scores.read_scoring_days(odd.spark, output), daily_volume(odd.scores))
 
 
+@pytest.mark.parametrize(
+    "follow, read, memory, at_once",
+    [
+        (scores.follow_votes, scores.read_votes, scores.vote_memory, vote_speakers),
+        (scores.monitor_scoring, scores.read_scoring_days, scores.monitor_memory, daily_volume),
+    ],
+)
+def test_merging_the_memory_changes_no_result(
+    odd, output, jumbled, monkeypatch, follow, read, memory, at_once
+):
+    monkeypatch.setattr(scores, "COMPACT_AFTER", 2)
+    follow(jumbled(odd.scores, 3), output, pace=PACE).awaitTermination()
+    assert memory(odd.spark, output).superseded()
+    assert_same(read(odd.spark, output), at_once(odd.scores))
+
+
+def test_an_aged_memory_is_read_from_few_files_even_after_a_broken_merge(
+    spark, output, monkeypatch
+):
+    memory = RecordMemory(spark, output, "topic string, n int", F.col("topic"), fan_in=2)
+
+    def add(n: int):
+        rows = spark.sql(f"VALUES (NULL, {n}), (NULL, -1), ('only {n}', {n}) AS t(topic, n)")
+        return memory.add(rows.coalesce(1), f"tag {n}")
+
+    def crash(*_):
+        raise RuntimeError("made to crash")
+
+    for n in range(4):
+        add(n)
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to crash"):
+        patch.setattr(BatchTable, "replace", crash)
+        add(4)
+    for fresh, earlier in (add(4), add(4)):
+        assert fresh.count() == 3
+        assert_same(earlier.where("topic IS NULL").select("n"), [(n,) for n in range(-1, 4)])
+        (file,) = earlier.inputFiles()
+    obsolete = memory.superseded()
+    assert sum("/records/" in folder for folder in obsolete) == 6
+    assert not any(folder in file for folder in obsolete)
+    _, unrelated = memory.add(spark.sql("SELECT 'new' AS topic, 5 AS n"), "tag 5")
+    assert not unrelated.inputFiles()
+
+
 def test_version_feed_with_compaction(odd, output, jumbled, crash_and_restart, monkeypatch):
     monkeypatch.setattr(runner, "COMPACT_AFTER", 1)
     settings = odd.spark.conf.getAll
