@@ -1,7 +1,7 @@
 """Byte-level BPE as Spark columns: texts to token ids, and token ids back to texts."""
 
 import base64
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -10,6 +10,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers
 
 from speakerlake.llm.pretokens import CachedEncoder, Encode, pack_ids, require_cuttable
 from speakerlake.llm.spans import bounds_of, utf8
@@ -21,6 +22,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _IDS_PER_FEED = 4096
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
+_FIRST_UNASSIGNED, _NEVER_ASSIGNED = "\u0378", "\uffff"
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -32,9 +34,26 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
+def splitter(pattern: str) -> Callable[[str], list[str]]:
+    """Find the matches of `pattern`, by the Unicode version that the tokenizer libraries know.
+
+    The `regex` package knows newer letters and digits. To the libraries these are unassigned code
+    points, so each is matched as one here too.
+    """
+    compiled = regex.compile(pattern)
+    masked = normalizers.Replace(Regex(r"\p{Cn}"), _NEVER_ASSIGNED).normalize_str
+
+    def split(text: str) -> list[str]:
+        if text.isascii() or max(text) < _FIRST_UNASSIGNED:
+            return compiled.findall(text)
+        return [text[match.start() : match.end()] for match in compiled.finditer(masked(text))]
+
+    return split
+
+
 def transducer_encoder(ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> Encode:
     """Run each match of `pattern` through the transducer of the merges."""
-    encode, split = MergeTransducer(ranks).encode, regex.compile(pattern).findall
+    encode, split = MergeTransducer(ranks).encode, splitter(pattern)
     return lambda texts: [
         [rank for match in split(text) for rank in encode(match.encode())] for text in texts
     ]
@@ -71,8 +90,7 @@ class BytePairCodec:
 
     Each Python worker keeps the part of the transducer that it has needed so far, and in front of
     it a cache of the pieces it has seen; both are bounded. The methods give columns, so rows stay
-    as they are, whatever else they hold and however often they repeat. Letters and digits are
-    those of the Unicode version that the `regex` package knows.
+    as they are, whatever else they hold and however often they repeat.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN):

@@ -14,6 +14,7 @@ from speakerlake.llm.byte_pairs import (
     BytePairCodec,
     StreamingDecoder,
     read_ranks,
+    splitter,
     transducer_encoder,
 )
 from speakerlake.llm.pretokens import (
@@ -32,6 +33,8 @@ from tests.llm.made_up import ODD_TEXTS, prose
 WORDS, BYTES, RANKS = "word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
 
 _BITS = [*"aAst19.,!?:'-<|> \n\r\t\x1c\x85\xa0 　́éΣİ語😀", "  ", "'ll", "<|endoftext|>"]
+# A letter and a digit that only recent versions of Unicode have.
+_BITS += ["\U000323b0", "\U00011de0"]
 tricky_texts = st.lists(st.lists(st.sampled_from(_BITS), max_size=30).map("".join), max_size=5)
 
 
@@ -63,6 +66,14 @@ def test_the_transducer_follows_any_ranks(merges, text):
     assert MergeTransducer(ranks, max_entries=40).encode(text.encode()) == theirs.encode(text)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_code_point_is_of_the_same_kind_as_in_the_rank_library(kind):
+    points = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    theirs = tiktoken.Encoding("bytes", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    assert not set(splitter(kind)(points)) ^ set(theirs.decode(theirs.encode_ordinary(points)))
+
+
 @pytest.mark.parametrize("unit", ["a", "-", "ab", "theremustbenoend", "語"])
 def test_the_lookahead_does_not_grow_with_the_input(unit):
     transducer, state, longest = MergeTransducer(read_ranks(vocabulary_path(RANKS))), b"", 0
