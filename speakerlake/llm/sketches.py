@@ -36,11 +36,30 @@ def sketch(text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_
     return summarize(kernel, "array<bigint>", whole_text(text))
 
 
-def sketch_texts(texts: pa.Array, scale: int, shingle_words: int) -> pa.ListArray:
+def fingerprint(
+    text: Column | str, scale: int = SCALE, shingle_words: int = SHINGLE_WORDS
+) -> Column:
+    """The `sketch`, or the least hash of a text that has words but no hash below the fraction.
+
+    Unrelated short texts then differ, where their empty sketches would look like copies. Only null
+    and blank texts have an empty fingerprint. `rescale` gives the plain sketch back, which is the
+    one to use for `merge` and `containment`.
+    """
+    kernel = partial(sketch_texts, scale=scale, shingle_words=shingle_words, keep_least=True)
+    return summarize(kernel, "array<bigint>", whole_text(text))
+
+
+def sketch_texts(
+    texts: pa.Array, scale: int, shingle_words: int, keep_least: bool = False
+) -> pa.ListArray:
     words = spans.words(pc.ascii_lower(texts))
     hashes, bounds = spans.shingles(words.hashes(), words.bounds, shingle_words)
     hashes = (hashes >> 1).astype(np.int64)
-    low = np.flatnonzero(hashes <= _LARGEST_HASH // scale)
+    is_low = hashes <= _LARGEST_HASH // scale
+    if keep_least:
+        filled = np.unique(bounds)
+        is_low |= hashes == np.repeat(np.minimum.reduceat(hashes, filled[:-1]), np.diff(filled))
+    low = np.flatnonzero(is_low)
     owner = np.searchsorted(bounds, low, side="right") - 1
     kept = hashes[low][np.lexsort((hashes[low], owner))]
     distinct = np.ones(len(kept), bool)

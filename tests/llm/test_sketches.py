@@ -24,6 +24,19 @@ def test_a_sketch_depends_on_its_own_text_alone():
     assert all(values == sorted(set(values)) for values in together)
 
 
+def test_fingerprints_tell_short_texts_apart_and_hold_the_sketch(documents):
+    texts = [*ODD_TEXTS, *(f"note {n}" for n in range(200)), prose(1, 500)]
+    both = sketches.fingerprint("text").alias("own"), sketch("text").alias("plain")
+    table = documents(enumerate(texts)).select("text", *both)
+    rows = table.withColumn("rescaled", sketches.rescale("own", sketches.SCALE)).collect()
+    for row in rows:
+        assert row.rescaled == row.plain
+        assert len(row.own) == max(len(row.plain), bool(by_hand.words(row.text)))
+    n_sets = len({frozenset(by_hand.shingle_set(text, 5)) for text in texts})
+    assert len({tuple(row.own) for row in rows}) == n_sets
+    assert sketches.sketch_texts(pa.array(["", " "]), 8, 5, True).to_pylist() == [[], []]
+
+
 def test_sketches_merge_rescale_and_estimate_containment_in_far_longer_texts(spark):
     book, outside = prose(1, 60_000), prose(2, 300)
     excerpt = " ".join(book.split()[5000:5600])
