@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. `sf_dir` is
 the folder with `documents.parquet` and `labels.parquet`. All stages but the last return the
-columns of the documents.
+columns of the documents. Those that run Python lower the size of the session's Arrow batches, so
+that the workers fit beside a heap that the joins have filled.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,11 +16,13 @@ from speakerlake.llm.near_duplicates import Similarity, drop_near_duplicates
 from speakerlake.llm.pretokens import vocabulary_path
 from speakerlake.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
 from speakerlake.llm.rule_ensemble import fit_rule_ensemble
+from speakerlake.llm.tasks import use_small_batches
 from speakerlake.scratch import scratch_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a rule ensemble, trained on labeled ones, rejects."""
+    use_small_batches(spark)
     labels = training_labels(read_table(spark, sf_dir, "labels"))
     return fit_rule_ensemble(docs, labels).keep_good(docs)
 
@@ -37,17 +40,20 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources weigh 5, 2, 1; a copy is a repeated row."""
+    use_small_batches(spark)
     sizes = mixing.measure_sizes(docs)
     return mixing.plan_mixture(sizes, mixing.repeating_weights(sizes, SOURCE_WEIGHTS)).apply(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, as little-endian 32-bit integers, and whether they give its text."""
+    use_small_batches(spark)
     codec = BytePairCodec(spark, vocabulary_path("byte_bpe_50k.tiktoken"))
     rows = docs.select("doc_id", "source", "text", codec.round_trip("text").alias("trip"))
     return rows.selectExpr(

@@ -13,6 +13,15 @@ from pyspark.sql import functions as F
 # Working arrays take some tens of times the bytes that they describe.
 PORTION_BYTES = 1 << 20
 
+# A task holds a batch several times over, outside the JVM's heap, and Spark's own limit is 64 MB.
+BATCH_BYTES = 4 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, send Python `BATCH_BYTES` at a time, unless the session has chosen a limit."""
+    spark.conf.set(BATCH_LIMIT, spark.conf.get(BATCH_LIMIT, str(BATCH_BYTES)))
+
 
 def whole_text(text: Column | str) -> Column:
     """The text as every operator sees it: never null, and valid UTF-8."""

@@ -1,7 +1,10 @@
 from collections import Counter
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from speakerlake.llm import queries
+from speakerlake.llm import queries, tasks
 from speakerlake.scratch import scratch_table
 from tests.compare import assert_same
 from tests.llm import by_hand
@@ -60,3 +63,18 @@ def test_an_empty_corpus_passes_through(spark, made_up_corpus, tmp_path):
         table = queries.read_table(spark, made_up_corpus, name)
         table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_batches_are_small_unless_the_session_chose_their_size(spark, configure):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    def largest_batch() -> int:
+        tasks.use_small_batches(spark)
+        texts = spark.range(200, numPartitions=1).selectExpr("repeat('x', 100000) || id AS text")
+        return texts.select(F.max(F.arrow_udf(batch_bytes, "bigint")("text"))).first()[0]
+
+    configure({tasks.BATCH_LIMIT: "32m"})
+    assert largest_batch() > 20_000_000
+    spark.conf.unset(tasks.BATCH_LIMIT)
+    assert largest_batch() < 1.1 * tasks.BATCH_BYTES
