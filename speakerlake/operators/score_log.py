@@ -17,6 +17,7 @@ from speakerlake.operators.votes import (
     label_means,
     vote_speakers,
 )
+from speakerlake.scratch import scratch_table
 
 DAY_KEY = ["scorer", "scored_on"]
 
@@ -42,9 +43,11 @@ def unscored_chunks(
 
 def labeled_votes(log: DataFrame, labeled: DataFrame) -> DataFrame:
     """The votes on hand-labeled sentences, with the `label` and its `true_label_probability`."""
-    truth = broadcast_if_small(labeled.selectExpr(*SENTENCE_KEY, "label AS true_label"))
+    # A table has its true size. Taking the labels for huge, Spark would scan the log to prune them.
+    truth = scratch_table(labeled.selectExpr(*SENTENCE_KEY, "label AS true_label"))
+    means = label_means(keep_wanted(log, truth, "session_id"))
     return elect(
-        label_means(keep_wanted(log, truth, "session_id")).join(truth, SENTENCE_KEY),
+        means.join(broadcast_if_small(truth), SENTENCE_KEY),
         F.expr("first(true_label) AS label"),
         F.expr("max(if(label = true_label, mean, 0D)) AS true_label_probability"),
     )
