@@ -32,13 +32,19 @@ _LINKS_PER_BATCH = 1 << 16
 
 
 def link_within_groups(
-    members: DataFrame, matcher: Matcher, block_members: int = BLOCK_MEMBERS
+    members: DataFrame,
+    matcher: Matcher,
+    block_members: int = BLOCK_MEMBERS,
+    lists: DataFrame | None = None,
 ) -> DataFrame:
     """`(node, root)` for `members` `(group, node, payload)`; nodes that are roots have no row.
 
     A group that fits into a block is settled in one tile. A larger one is dealt into blocks twice,
     which ties most of a family together. The members that are then still outside the group's main
     component are compared with all the others, a pair of blocks at a time.
+
+    If members can only match when they share one of the `lists` `(group, node)`, that last step
+    stays within the lists. A group that is one long chain then costs its length, not the square.
     """
     load = f"greatest(length(payload) / {BLOCK_BYTES}, 1 / {block_members})"
     members = scratch_table(members.withColumn("load", F.expr(f"least({load}, 1)")))
@@ -60,6 +66,9 @@ def link_within_groups(
         .join(broadcast_if_small(components), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
+    if lists is not None:
+        labeled = labeled.join(lists.toDF("list", "node"), "node")
+        labeled = labeled.withColumn("group", F.xxhash64("group", "list"))
     divided, observed = measure(_divided_groups(labeled))
     if not observed["n_rows"]:
         return components

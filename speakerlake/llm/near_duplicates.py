@@ -8,7 +8,8 @@
    signature (the DivideSkip of Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for
    Approximate String Searches", 2008). A candidate that is connected already is skipped too.
 4. Pairs with enough collisions form neighborhoods, within which links are confirmed on the
-   shingles themselves.
+   shingles themselves. Where drifting versions chain into one large neighborhood, only members of
+   the same list have to meet.
 
 No link is false. A true one is missed with a chance of about `MISS_CHANCE` right at the threshold,
 and far less above it.
@@ -87,16 +88,19 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     representatives = signed.join(broadcast_if_small(copies), ["node", "identity"], "left_anti")
 
     prefixes = scratch_table(_prefix_postings(representatives, similarity))
+    lists = scratch_table(_merge_lists(prefixes))
     neighborhoods = link_within_groups(
-        _with_payload(_merge_lists(prefixes), signed.selectExpr("node", "low_bytes AS payload")),
+        _with_payload(lists, signed.selectExpr("node", "low_bytes AS payload")),
         partial(collision_matcher, required=similarity.required_collisions),
         similarity.block_members,
     )
     neighbors = neighborhoods.selectExpr("root AS group", "explode(array(node, root)) AS node")
+    neighbors = scratch_table(neighbors.distinct())
     confirmed = link_within_groups(
         _with_payload(neighbors, texts.selectExpr("node", "binary(text) AS payload")),
         partial(overlap_matcher, similarity=similarity),
         similarity.block_members,
+        lists,
     )
 
     roots = components_of(confirmed.union(copies.select("node", "root")).toDF("a", "b"))
@@ -205,10 +209,9 @@ def _merge_lists(postings: DataFrame) -> DataFrame:
     """Merge the lists that begin with the same document, so that two documents meet less often."""
     ends = postings.groupBy("key").agg(F.min("node").alias("group"), F.max("node").alias("last"))
     heads = splittable(ends.where("`group` < last").drop("last"))
-    return postings.join(heads, "key").select("group", "node")
+    return postings.join(heads, "key").select("group", "node").distinct()
 
 
 def _with_payload(members: DataFrame, payloads: DataFrame) -> DataFrame:
-    members = scratch_table(members.distinct())
     wanted = keep_wanted(payloads.where("payload IS NOT NULL"), members, "node")
     return wanted.join(members.hint("shuffle_hash"), "node")

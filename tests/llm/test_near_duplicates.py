@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from speakerlake.llm import queries
+from speakerlake.llm import linking, queries
 from speakerlake.llm.linking import components_of, link_within_groups, spanning_links
 from speakerlake.llm.near_duplicates import (
     Similarity,
@@ -34,6 +34,26 @@ def test_large_families_near_the_threshold_lose_no_link(documents, configure):
     assert 50 < sum(kept for *_, kept in expected) < 200
 
 
+def test_a_chain_of_drifting_versions_costs_its_length(documents, monkeypatch):
+    compare, n_copied = linking._compare, []
+
+    def counting(tiles, matcher):
+        if matcher.func is overlap_matcher:
+            n_copied.append(tiles.count())
+        return compare(tiles, matcher)
+
+    # Versions are in turn just above and just below the threshold from the one before.
+    words = prose(1, 9000, 9000).split()
+    starts = [at + step for at in range(0, 8800, 22) for step in (0, 10)]
+    ids = np.random.default_rng(0).permutation(len(starts)).tolist()
+    texts = {n: " ".join(words[at : at + 100]) for n, at in zip(ids, starts)}
+    monkeypatch.setattr(linking, "_compare", counting)
+    groups = near_duplicate_groups(documents(texts.items()), Similarity(block_members=16))
+    assert_same(groups, by_hand.components(dict(sorted(texts.items())), width=5))
+    assert groups.where("kept").count() == len(texts) // 2
+    assert sum(n_copied) < 8 * len(texts)
+
+
 def test_one_match_between_distant_blocks_is_found(spark):
     def equal_payloads(payloads):
         return lambda one, others: np.array([payloads[k] == payloads[one] for k in others])
