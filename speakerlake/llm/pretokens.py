@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from speakerlake.llm.spans import Spans, bounds_of, is_blank, ranges, utf8
 
 Encode = Callable[[list[str]], list[list[int]]]
+Cut = Callable[[pa.Array], Spans]
 
 # A worker's cache has 2^21 slots (32 MB) and starts afresh beyond this many ids (32 MB).
 CACHE_SLOT_BITS = 21
@@ -33,31 +34,39 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def cut(texts: pa.Array) -> Spans:
+def cut(texts: pa.Array, only_at_spaces: bool = False) -> Spans:
     """Cut before each run of white space, and between a word and the sentence mark after it.
 
     These are boundaries of pre-tokens, though not all of them; the tokenizer finds the others
-    within a piece. Leaving a cut out is always safe.
+    within a piece. Leaving a cut out is always safe, and `only_at_spaces` leaves out all but those
+    before a plain space.
     """
     data, text_bounds = utf8(texts)
     opens = np.zeros(len(data) + 1, bool)
-    opens[1:-1] = is_blank(data[1:]) & (data[:-1] > 0x20)
+    is_gap = data[1:] == 0x20 if only_at_spaces else is_blank(data[1:])
+    opens[1:-1] = is_gap & (data[:-1] > 0x20)
     # White space beyond ASCII begins with one of the bytes C2, E1, E2 and E3.
     opens[2:-1] &= data[:-2] != 0xC2
     opens[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
-    marks = np.flatnonzero(_SENTENCE_MARK[data[1:]])
-    opens[marks[_ALPHANUMERIC[data[marks]]] + 1] = True
+    if not only_at_spaces:
+        marks = np.flatnonzero(_SENTENCE_MARK[data[1:]])
+        opens[marks[_ALPHANUMERIC[data[marks]]] + 1] = True
     opens[text_bounds] = True
     cuts = np.flatnonzero(opens)
     return Spans(data, cuts[:-1], cuts[1:], np.searchsorted(cuts, text_bounds))
 
 
-def require_cuttable(encode: Encode, special_tokens: Sequence[str] = ()) -> None:
+def require_cuttable(
+    encode: Encode,
+    special_tokens: Sequence[str] = (),
+    cut: Cut = cut,
+    encode_whole: Encode | None = None,
+) -> None:
     """Refuse a tokenizer whose tokens cross the places that `cut` takes for boundaries."""
     text = _PROBE + "".join(f"a {token} b{token}. {token}" for token in special_tokens)
     pieces = cut(pa.array([text]))
     piecewise = encode(pieces.strings(np.arange(len(pieces.starts))))
-    if list(chain.from_iterable(piecewise)) != encode([text])[0]:
+    if list(chain.from_iterable(piecewise)) != (encode_whole or encode)([text])[0]:
         raise ValueError("The tokenizer must split texts before white space and sentence marks.")
 
 
@@ -134,15 +143,21 @@ def random_seed() -> int:
 class CachedEncoder:
     """Encodes whole texts, calling `encode` only for pieces that it does not remember."""
 
-    def __init__(self, encode: Encode, slot_bits: int = CACHE_SLOT_BITS, max_ids: int = CACHE_IDS):
-        self._encode, self._slot_bits, self._max_ids = encode, slot_bits, max_ids
+    def __init__(
+        self,
+        encode: Encode,
+        cut: Cut = cut,
+        slot_bits: int = CACHE_SLOT_BITS,
+        max_ids: int = CACHE_IDS,
+    ):
+        self._encode, self._cut, self._slot_bits, self._max_ids = encode, cut, slot_bits, max_ids
         self._seed = random_seed()
         self._forget()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._used > self._max_ids:
             self._forget()
-        pieces = cut(texts)
+        pieces = self._cut(texts)
         places = self._places.get_or_compute(
             pieces.hashes(self._seed), lambda chosen: self._store(pieces.strings(chosen))
         )

@@ -7,6 +7,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,10 +69,11 @@ class PerWorker:
 
     def __init__(self, spark: SparkSession, build: Callable[..., Any], *arguments: Any):
         self._build = build
-        self._shared = spark.sparkContext.broadcast({"arguments": arguments})
+        # A broadcast pickles functions by name, and executors need not have this package.
+        self._shared = spark.sparkContext.broadcast({"arguments": cloudpickle.dumps(arguments)})
 
     def get(self) -> Any:
         held = self._shared.value
         if "built" not in held:
-            held["built"] = self._build(*held["arguments"])
+            held["built"] = self._build(*cloudpickle.loads(held["arguments"]))
         return held["built"]

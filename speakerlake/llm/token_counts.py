@@ -13,16 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from speakerlake.llm.pretokens import (
-    CACHE_SLOT_BITS,
-    SlotTable,
-    cut,
-    library_encoder,
-    random_seed,
-    read_tokenizer,
-)
-from speakerlake.llm.spans import totals
+from speakerlake.llm.pretokens import CACHE_SLOT_BITS, Cut, SlotTable, cut, random_seed
+from speakerlake.llm.spans import Spans, totals, utf8
 from speakerlake.llm.tasks import PerWorker, portions, summarize, whole_text
+from speakerlake.llm.vocabularies import Vocabulary, read_vocabulary
 from speakerlake.scratch import scratch_table
 
 # The broadcast table has 2^19 slots of nine bytes, whatever the size of the corpus.
@@ -38,38 +32,38 @@ _BACKLOG_SUMMARIES = 8
 def count_tokens(docs: DataFrame, path: str, name: str = "n_tokens") -> DataFrame:
     """`docs` with the number of tokens of each whole text in the column `name`.
 
-    `path` is a file of the `tokenizers` library. No special tokens are added, but their strings in
-    a text count as one token each. A null text has no tokens. All rows stay, repeated ones too,
-    and a column that is already called `name` is replaced.
+    `path` is any file that `read_vocabulary` takes. No special tokens are added, and a null text
+    has no tokens. All rows stay, repeated ones too, and a column that is already called `name` is
+    replaced.
     """
-    counts = token_count(docs.sparkSession, path, "text", frequent_pretokens(docs))
-    return docs.withColumn(name, counts)
+    vocabulary = read_vocabulary(path)
+    frequent = frequent_pretokens(docs, cut=vocabulary.cut)
+    return docs.withColumn(name, token_count(docs.sparkSession, vocabulary, "text", frequent))
 
 
 def token_count(
-    spark: SparkSession, path: str, text: Column | str, frequent: Sequence[str] = ()
+    spark: SparkSession, vocabulary: Vocabulary, text: Column | str, frequent: Sequence[str] = ()
 ) -> Column:
     """The count as a column. `frequent` may be kept from an earlier corpus, which saves a pass."""
-    definition, seed = read_tokenizer(path), random_seed()
-    pieces = cut(pa.array(frequent, pa.string()))
-    ids = library_encoder(definition)(pieces.strings(np.arange(len(pieces.starts))))
-    counts = np.array([len(piece) for piece in ids], np.int64)
+    (data, bounds), seed = utf8(pa.array(frequent, pa.string())), random_seed()
+    pieces = Spans(data, bounds[:-1], bounds[1:], np.arange(len(bounds)))
+    counts = np.array([len(ids) for ids in vocabulary.new_encoder()(list(frequent))], np.int64)
     table = SlotTable.empty(_FREQUENT_SLOT_BITS, np.uint8)
     table.put(pieces.hashes(seed)[counts < 256], counts[counts < 256])
-    counter = PerWorker(spark, TwoTierCounter, definition, seed, table.keys, table.values)
+    counter = PerWorker(spark, TwoTierCounter, vocabulary, seed, table.keys, table.values)
     return summarize(lambda texts: counter.get().count(texts), "bigint", whole_text(text))
 
 
 class TwoTierCounter:
     """A worker's view: the broadcast table, its own cache, and the tokenizer behind them."""
 
-    def __init__(self, definition: str, seed: int, keys: np.ndarray, counts: np.ndarray):
-        self._encode, self._seed = library_encoder(definition), seed
+    def __init__(self, vocabulary: Vocabulary, seed: int, keys: np.ndarray, counts: np.ndarray):
+        self._cut, self._encode, self._seed = vocabulary.cut, vocabulary.new_encoder(), seed
         self._frequent = SlotTable(keys, counts)
         self._cache = SlotTable.empty(CACHE_SLOT_BITS)
 
     def count(self, texts: pa.Array) -> pa.Array:
-        pieces = cut(texts)
+        pieces = self._cut(texts)
         keys = pieces.hashes(self._seed)
         counts, rare = self._frequent.get(keys)
 
@@ -80,7 +74,7 @@ class TwoTierCounter:
         return pa.array(totals(counts, pieces.bounds))
 
 
-def frequent_pretokens(docs: DataFrame, n: int = FREQUENT_PRETOKENS) -> list[str]:
+def frequent_pretokens(docs: DataFrame, n: int = FREQUENT_PRETOKENS, cut: Cut = cut) -> list[str]:
     """About the `n` most frequent pre-tokens of all texts, the most frequent first.
 
     Each task reduces its texts to a summary of `n` heavy hitters, and the summaries are merged in
@@ -89,7 +83,7 @@ def frequent_pretokens(docs: DataFrame, n: int = FREQUENT_PRETOKENS) -> list[str
 
     def count_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = (batch["text"][part] for batch in batches for part in portions(batch["text"]))
-        return _heaviest(map(_piece_counts, texts), n)
+        return _heaviest((_piece_counts(cut(some)) for some in texts), n)
 
     texts = docs.select(whole_text("text").alias("text"))
     summaries, n_tasks = texts.mapInArrow(count_pieces, _SUMMARY), None
@@ -100,8 +94,8 @@ def frequent_pretokens(docs: DataFrame, n: int = FREQUENT_PRETOKENS) -> list[str
     return summaries.toArrow()["piece"].to_pylist()
 
 
-def _piece_counts(texts: pa.Array) -> pa.RecordBatch:
-    data, starts, _, _ = cut(texts)
+def _piece_counts(cut_texts: Spans) -> pa.RecordBatch:
+    data, starts, _, _ = cut_texts
     buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
     counted = pc.value_counts(pa.Array.from_buffers(pa.large_string(), len(starts), buffers))
     is_short = pc.less_equal(pc.binary_length(counted.field(0)), _LONGEST_FREQUENT_BYTES)

@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from speakerlake.llm.pretokens import CachedEncoder, library_encoder, pack_ids, read_tokenizer
+from speakerlake.llm.pretokens import CachedEncoder, pack_ids
 from speakerlake.llm.tasks import PerWorker, portions, whole_text
+from speakerlake.llm.vocabularies import read_vocabulary
 from speakerlake.sources.files import Folder, new_output_folder, qualified
 
 SEQUENCE_LENGTH = 2048
@@ -47,13 +47,14 @@ def write_token_files(
     The texts are shuffled once, into balanced ranges of ids, and each task streams one shard; a
     retried task writes the same file again. A null or empty text gives the end id alone. Null ids
     come first, rows with equal ids are all written, in the order of their texts, and an empty
-    table gives an empty manifest. Other columns are ignored.
+    table gives an empty manifest. Other columns are ignored. The tokenizer may be any file that
+    `read_vocabulary` takes.
     """
-    spark, definition = docs.sparkSession, read_tokenizer(tokenizer_path)
+    spark, vocabulary = docs.sparkSession, read_vocabulary(tokenizer_path)
     root = new_output_folder(spark, folder)
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
+    largest_id = max(end_id, vocabulary.largest_id)
     schema = _file_schema(pa.uint16() if largest_id < 1 << 16 else pa.uint32(), sequence_length)
-    encoder = PerWorker(spark, lambda text: CachedEncoder(library_encoder(text)), definition)
+    encoder = PerWorker(spark, lambda own: CachedEncoder(own.new_encoder(), own.cut), vocabulary)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:

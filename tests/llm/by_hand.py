@@ -2,11 +2,13 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from functools import cache
 from itertools import combinations
 
 import pyarrow.parquet as pq
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from speakerlake.llm.byte_pairs import SPLIT_PATTERN, read_ranks
@@ -79,9 +81,17 @@ def targets(sizes: dict, weights: dict, total: float, max_copies: int = 3) -> di
 
 
 def library_ids(name: str, texts: list[str | None]) -> list[list[int]]:
+    return [_library(name)(text or "") for text in texts]
+
+
+@cache
+def _library(name: str) -> Callable[[str], list[int]]:
+    if name.endswith(".tiktoken"):
+        return rank_encoding(name).encode_ordinary
+    if name.endswith(".model"):
+        return SentencePieceProcessor(model_file=vocabulary_path(name)).encode
     tokenizer = Tokenizer.from_file(vocabulary_path(name))
-    encoded = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [encoding.ids for encoding in encoded]
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 @cache

@@ -1,5 +1,6 @@
 import hashlib
 import zlib
+from functools import partial
 from itertools import accumulate, chain
 
 import numpy as np
@@ -17,37 +18,31 @@ from speakerlake.llm.byte_pairs import (
     splitter,
     transducer_encoder,
 )
-from speakerlake.llm.pretokens import (
-    CachedEncoder,
-    library_encoder,
-    read_tokenizer,
-    require_cuttable,
-    vocabulary_path,
-)
+from speakerlake.llm.pretokens import CachedEncoder, require_cuttable, vocabulary_path
 from speakerlake.llm.token_counts import count_tokens, frequent_pretokens, token_count
 from speakerlake.llm.transducer import MergeTransducer, Utf8Stream
+from speakerlake.llm.vocabularies import read_vocabulary
 from tests.compare import assert_same, plan_of
 from tests.llm import by_hand
 from tests.llm.made_up import ODD_TEXTS, prose
 
 WORDS, BYTES, RANKS = "word_bpe_49k.json", "byte_bpe_50k.json", "byte_bpe_50k.tiktoken"
+PIECES = "piece_bpe_32k.model"
 
 _BITS = [*"aAst19.,!?:'-<|> \n\r\t\x1c\x85\xa0 　́éΣİ語😀", "  ", "'ll", "<|endoftext|>"]
 # A letter and a digit that only recent versions of Unicode have.
 _BITS += ["\U000323b0", "\U00011de0"]
+# The mark that SentencePiece writes for a space, and one of its special tokens.
+_BITS += ["\u2581", "<s>"]
 tricky_texts = st.lists(st.lists(st.sampled_from(_BITS), max_size=30).map("".join), max_size=5)
 
 
-@pytest.fixture(scope="module", params=[WORDS, BYTES, RANKS, "byte_bpe_multi_50k.tiktoken"])
+@pytest.fixture(scope="module", params=[WORDS, BYTES, PIECES, RANKS, "byte_bpe_multi_50k.tiktoken"])
 def encoders(request):
     """Our encoder with a cache so small that it keeps overflowing, and the one to agree with."""
-    path = vocabulary_path(request.param)
-    if path.endswith(".json"):
-        ours = theirs = library_encoder(read_tokenizer(path))
-    else:
-        ours = transducer_encoder(read_ranks(path))
-        theirs = by_hand.rank_encoding(request.param).encode_ordinary_batch
-    return CachedEncoder(ours, slot_bits=4, max_ids=200), theirs
+    vocabulary = read_vocabulary(vocabulary_path(request.param))
+    ours = CachedEncoder(vocabulary.new_encoder(), vocabulary.cut, slot_bits=4, max_ids=200)
+    return ours, partial(by_hand.library_ids, request.param)
 
 
 @settings(max_examples=300, deadline=None)
@@ -137,12 +132,28 @@ def test_counts_do_not_depend_on_the_frequent_table(spark, documents):
     docs = documents([(None, text) for text in 2 * ODD_TEXTS], "n_tokens", "piece", "count")
     assert frequent_pretokens(docs, 2) == [" la", " #*$%&|<>"]
     counted = count_tokens(docs, vocabulary_path(WORDS))
-    without = token_count(spark, vocabulary_path(WORDS), "text")
+    without = token_count(spark, read_vocabulary(vocabulary_path(WORDS)), "text")
     expected = [(len(ids), len(ids), "mine") for ids in by_hand.library_ids(WORDS, 2 * ODD_TEXTS)]
     assert_same(counted.select("n_tokens", without, "piece"), expected)
     assert not count_tokens(documents([]), vocabulary_path(WORDS)).collect()
 
 
+@pytest.mark.parametrize("name", [PIECES, RANKS])
+def test_counts_and_files_take_the_other_formats(spark, documents, texts, tmp_path, name):
+    docs, path = documents(texts.items()), vocabulary_path(name)
+    ids = dict(zip(texts, by_hand.library_ids(name, list(texts.values()))))
+    assert_same(count_tokens(docs, path).drop("text"), [(n, len(own)) for n, own in ids.items()])
+    token_files.write_token_files(docs, str(tmp_path), path, end_id=2)
+    stored = token_files.read_token_files(spark, str(tmp_path)).select("doc_id", "ids")
+    assert_same(stored, [(n, by_hand.packed([*own, 2])) for n, own in ids.items()])
+    assert not count_tokens(documents([]), path).collect()
+
+
+def test_an_unknown_format_is_refused():
+    with pytest.raises(ValueError, match="not a .json"):
+        read_vocabulary("merges.txt")
+
+
 def test_token_files_give_back_every_document(spark, corpus, texts):
     encoded = [[*ids, 0] for ids in by_hand.library_ids(BYTES, list(texts.values()))]
     starts = accumulate(map(len, encoded), initial=0)
