@@ -1,5 +1,7 @@
 """Connected components and PageRank on tables of edges."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from speakerlake.scratch import scratch_table
 # Ranks are stored, and tested for convergence, after this many steps of the walk.
 _STEPS_PER_STAGE = 6
 
+# The first guess at the ranks is worked out in blocks of about this many nodes.
+BLOCK_NODES = 256
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`(node, root)` for the links `(a, b)`, where `root` is the smallest node of the component.
@@ -45,7 +50,11 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_steps: int = 1000
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    max_steps: int = 1000,
+    block_nodes: int = BLOCK_NODES,
 ) -> DataFrame:
     """`(graph, node, rank)` for the weighted edges `(graph, source, target, weight)`.
 
@@ -61,7 +70,9 @@ def page_rank(
     )
     ends = moves.selectExpr("graph", "stack(2, node, chance, target, 0D) AS (node, chance)")
     nodes = ends.groupBy("graph", "node").agg(F.expr("1 - sum(chance) AS jumps"))
-    state = _rescaled(nodes.selectExpr("*", "1D AS visits", "0D AS rank"))
+    nodes = scratch_table(nodes)
+    guess = nodes.join(_visits_within_blocks(nodes, moves, block_nodes), ["graph", "node"], "left")
+    state = _rescaled(guess.fillna(1.0, "visits").withColumn("rank", F.lit(0.0)))
     for _ in range(0, max_steps, _STEPS_PER_STAGE):
         visits = scratch_table(_walk(state, moves))
         state = _rescaled(state.drop("visits").join(visits, ["graph", "node"]))
@@ -71,6 +82,32 @@ def page_rank(
     raise ArithmeticError(f"The ranks did not settle in {max_steps} steps.")
 
 
+def _visits_within_blocks(nodes: DataFrame, moves: DataFrame, block_nodes: int) -> DataFrame:
+    """The visits if only the moves inside a block counted; a node without such moves has no row.
+
+    This is only where the walk starts (Kamvar et al., "Exploiting the Block Structure of the Web
+    for Computing PageRank", 2003). The fewer blocks a graph has, the less is left to correct.
+    """
+
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        ends, names = pd.factorize(pd.concat([block["target"], block["node"]]))
+        system = np.eye(len(names))
+        np.subtract.at(system, tuple(ends.reshape(2, -1)), block["chance"].to_numpy())
+        visits = np.linalg.solve(system, np.ones(len(names)))
+        return pd.DataFrame({"graph": block["graph"].iloc[0], "node": names, "visits": visits})
+
+    sizes = nodes.groupBy("graph").agg(F.ceil(F.count("*") / block_nodes).alias("n_blocks"))
+    inside = (
+        moves.join(splittable(sizes), "graph")
+        .withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
+        .where("block = pmod(xxhash64(target), n_blocks)")
+        .groupBy("graph", "block", "node", "target")
+        .agg(F.sum("chance").alias("chance"))
+    )
+    schema = nodes.selectExpr("graph", "node", "1D AS visits").schema
+    return scratch_table(inside.groupBy("graph", "block").applyInPandas(solve, schema))
+
+
 def _walk(state: DataFrame, moves: DataFrame) -> DataFrame:
     """Iterate visits = 1 + inflow. Jumps reach all nodes alike, so ranks are shares of visits."""
     start, visits = (state.selectExpr("graph", "node", n) for n in ("1D AS visits", "visits"))

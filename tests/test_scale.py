@@ -353,7 +353,20 @@ def test_ranks_that_do_not_settle_are_an_error(spark):
     )
     assert_same(page_rank(edges.where("graph = 'h'"), 0.5), [("h", "a", 0.4), ("h", "b", 0.6)])
     with pytest.raises(ArithmeticError, match="did not settle"):
-        page_rank(edges, max_steps=12)
+        page_rank(edges, max_steps=12, block_nodes=1)
+
+
+@pytest.mark.parametrize("block_nodes, max_steps", [(8, 1000), (100, 1)])
+def test_ranks_do_not_depend_on_the_blocks(spark, block_nodes, max_steps):
+    draw, n, weights = random.Random(0), 40, np.zeros((40, 40))
+    edges = [("g", draw.randrange(n - 3), k % n, draw.randint(1, 9)) for k in range(400)]
+    for _, source, target, weight in edges:
+        weights[source, target] += weight
+    weights[weights.sum(axis=1) == 0] = 1
+    walk = 0.85 * weights / weights.sum(axis=1, keepdims=True) + 0.15 / n
+    expected = [("g", *pair) for pair in enumerate(np.linalg.matrix_power(walk, 500)[0].tolist())]
+    table = spark.createDataFrame(edges, "graph string, source int, target int, weight int")
+    assert_same(page_rank(table, max_steps=max_steps, block_nodes=block_nodes), expected)
 
 
 def test_rare_voices_get_clusters_even_if_one_vector_is_nearly_all(spark):
