@@ -61,29 +61,32 @@ def watch_media(
     transcripts: DataFrame,
     recordings: DataFrame,
     output: str,
-    lanes: int = 4,
+    lanes: int = 4096,
     pace: Pace = Pace(),
 ) -> StreamingQuery:
     """Add a session to `ready_table` once it, its transcript and its recording have all arrived.
 
-    The joins keep only paths and times. Each file is filed in all `lanes` and each session in one,
-    which spreads the sessions of a much shared file over that many tasks. Like the number of
-    partitions, `lanes` must stay the same across restarts.
+    The joins keep only paths and times. Each session waits in one of the `lanes`, and a file is
+    handed to just the lanes that ask for it. The sessions of a much shared file are thus spread
+    over that many tasks, at no cost to the other files. Like the number of partitions, `lanes` must
+    stay the same across restarts.
     """
-    sessions = feed.selectExpr(
+    listed = feed.dropna(subset=["transcript_path", "audio_path"]).selectExpr(
         "id AS session_id",
         "listed_at",
         "transcript_path",
         "audio_path",
         f"int(pmod(xxhash64(id), {lanes:d})) AS lane",
-    ).dropDuplicates(["session_id"])
+    )
 
     def arrivals(files: DataFrame, kind: str) -> DataFrame:
-        lane = f"explode(sequence(0, {lanes - 1:d})) AS lane"
-        return files.selectExpr(f"path AS {kind}_path", f"modified_at AS {kind}_at", lane)
+        path = f"{kind}_path"
+        asking = listed.select(path, "lane").distinct()
+        return asking.join(files.selectExpr(f"path AS {path}", f"modified_at AS {kind}_at"), path)
 
     ready = (
-        sessions.join(arrivals(transcripts, "transcript"), ["transcript_path", "lane"])
+        listed.dropDuplicates(["session_id"])
+        .join(arrivals(transcripts, "transcript"), ["transcript_path", "lane"])
         .join(arrivals(recordings, "audio"), ["audio_path", "lane"])
         .withColumn("ready_at", F.greatest("listed_at", "transcript_at", "audio_at"))
         .selectExpr(

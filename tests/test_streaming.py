@@ -151,6 +151,20 @@ def test_media_ready(odd, output, jumbled, crash_and_restart):
     assert_same(ready.select("session_id"), complete.select("id").distinct())
 
 
+def test_a_file_is_kept_only_in_the_lanes_that_ask_for_it(spark, output, jumbled):
+    at = "timestamp_seconds(id)"
+    feed = spark.range(200).selectExpr(
+        "string(id) id", f"{at} listed_at", "'0' transcript_path", "'1' audio_path"
+    )
+    files = spark.range(1000).selectExpr("string(id) path", f"{at} modified_at")
+    query = sessions.watch_media(*map(jumbled, [feed, files, files]), output, pace=PACE)
+    query.awaitTermination()
+    ready = sessions.ready_table(spark, output).read()
+    assert_same(ready.select("session_id"), feed.select("id"))
+    states = [state for batch in query.recentProgress for state in batch.stateOperators]
+    assert 2 * 1000 < sum(state.numRowsUpdated for state in states) <= 2 * 1000 + 9 * 200
+
+
 def test_annotation(odd, odd_dir, output, jumbled, crash_and_restart):
     job = partial(sessions.annotate_feed, jumbled(odd.sessions), odd, stored_scorer(odd), output)
     crash_and_restart(job, "results")
