@@ -7,6 +7,7 @@ instead (local or mounted folders, HDFS, S3, GCS, Azure), with each executor's o
 
 import errno
 import hashlib
+import os
 import posixpath
 import re
 import uuid
@@ -192,7 +193,7 @@ class Folder:
 
     def children(self, path: str) -> Iterator[tuple[str, fs.FileInfo]]:
         system, location = self._find(path)
-        for info in system.get_file_info(fs.FileSelector(location)):
+        for info in _entries(system, location):
             yield posixpath.join(path, info.base_name), info
 
     def for_each(self, operation: Callable, *arguments: Iterable) -> list:
@@ -302,6 +303,16 @@ def confined_path(path: Column) -> Column:
     return F.array_join(F.transform(F.split(path, "/"), safe), "/")
 
 
+def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """A mounted folder is listed a batch at a time. Arrow lists other storage only all at once."""
+    if system.type_name != "local":
+        yield from system.get_file_info(fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as entries:
+        for some in batched(entries, _ENTRIES_PER_BATCH):
+            yield from system.get_file_info([entry.path for entry in some])
+
+
 def _parts(uri: str) -> tuple[str, str, str]:
     if not (parts := _URI.fullmatch(uri)):
         raise ValueError(f"{uri!r} is not a URI.")
