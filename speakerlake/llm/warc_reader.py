@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from speakerlake.llm.warc_records import parse_record, record_places
 from speakerlake.llm.zip_directory import DEFLATED, STORED, data_offset, read_members
 from speakerlake.operators.joins import splittable
 from speakerlake.scratch import scratch_table
@@ -38,26 +39,30 @@ _ROW_BYTES = 1 << 10
 _DAMAGE = (ValueError, KeyError, TypeError, EOFError, OverflowError, zlib.error, gzip.BadGzipFile)
 
 _ORIGIN = "folder string, package string, error string"
-_MEMBERS = f"{_ORIGIN}, name string, kind string, method int, offset bigint, length bigint"
+_MEMBERS = (
+    f"{_ORIGIN}, name string, kind string, method int, offset bigint, length bigint, "
+    "has_index boolean"
+)
 _INDEX = (
     f"{_ORIGIN}, url string, timestamp string, mime string, digest string, "
     "offset bigint, length bigint"
 )
 _RECORDS = (
     f"{_ORIGIN}, offset bigint, record_type string, record_id string, refers_to string, "
-    "url string, headers map<string, string>, payload binary"
+    "url string, headers map<string, string>, http_status int, http_headers map<string, string>, "
+    "payload binary"
 )
 
 
 def read_packages(spark: SparkSession, folder: str) -> DataFrame:
-    """All indexed records of all packages below `folder`; see `read_records`."""
+    """The records of all packages below `folder`; see `read_index` and `read_records`."""
     return read_records(read_index(list_members(spark, folder)))
 
 
 def list_members(spark: SparkSession, folder: str) -> DataFrame:
     """The members of each `.wacz` or `.zip` file below `folder`, and where their bytes lie.
 
-    `kind` is 'archive', 'index' or null. A package that has archives but no index gets an error.
+    `kind` is 'archive', 'index' or null, and `has_index` says whether the package has any index.
     """
 
     def members(file: pa.NativeFile, _: Iterable[dict]) -> Iterator[dict]:
@@ -65,9 +70,8 @@ def list_members(spark: SparkSession, folder: str) -> DataFrame:
             rows = _members(file)
         except _DAMAGE as damage:
             rows = [{"error": f"unreadable package: {damage}"}]
-        yield from rows
-        if {row.get("kind") for row in rows} - {None} == {"archive"}:
-            yield {"error": "the package has no index"}
+        has_index = any(row.get("kind") == "index" for row in rows)
+        yield from (row | {"has_index": has_index} for row in rows)
 
     files = read_folder(spark, folder).where(F.col("path").rlike(r"(?i)\.(wacz|zip)$"))
     packages = files.selectExpr("folder", "path AS package", "string(NULL) AS error")
@@ -75,27 +79,36 @@ def list_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_index(members: DataFrame) -> DataFrame:
-    """One row per index line, with its record's `offset` and `length` in the package itself."""
+    """One row per index line, with its record's `offset` and `length` in the package itself.
+
+    The archives of a package without an index are walked through instead, each by one task. That
+    gives places alone, and an error for the rest of an archive from its first damaged record on.
+    """
 
-    def entries(file: pa.NativeFile, indexes: Iterable[dict]) -> Iterator[dict]:
+    def entries(file: pa.NativeFile, sources: Iterable[dict]) -> Iterator[dict]:
         archives = {basename(m["name"]): m for m in _members(file) if m["kind"] == "archive"}
-        for index in indexes:
+        for source in sources:
             try:
-                for line in _lines(file, index):
+                if source["kind"] == "archive":
+                    yield from _walk(file, source)
+                    continue
+                for line in _lines(file, source):
                     if line.strip() and not line.startswith(b"!"):
                         yield _index_entry(line, archives)
             except _DAMAGE as damage:
-                yield {"error": f"unreadable index {index['name']}: {damage}"}
+                yield {"error": f"unreadable {source['kind']} {source['name']}: {damage}"}
 
-    indexes = members.where("kind = 'index' OR error IS NOT NULL")
-    return scratch_table(_per_package(indexes.repartition(_n_tasks(indexes)), entries, _INDEX))
+    wanted = members.where("kind = if(has_index, 'index', 'archive') OR error IS NOT NULL")
+    n_tasks = max(1, min(_n_tasks(wanted), wanted.count()))
+    return scratch_table(_per_package(wanted.repartition(n_tasks), entries, _INDEX))
 
 
 def read_records(index: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
     """Range-read the record of each row of `index`, which may have been filtered.
 
-    `headers` has the WARC headers under lower-case names. `payload` is the block as it was
-    recorded, without HTTP headers if it has any. A revisit has none; see `resolve_revisits`.
+    `headers` and `http_headers` have lower-case names. `payload` is the block, or the body of an
+    HTTP message with its chunks joined and any content encoding left on. A revisit has none; see
+    `resolve_revisits`.
     """
 
     def records(file: pa.NativeFile, entries: Iterable[dict]) -> Iterator[dict]:
@@ -133,34 +146,6 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     return others.unionByName(resolved, allowMissingColumns=True)
 
 
-def parse_record(raw: bytes) -> dict:
-    """The fields of one WARC record, which may be a gzip member."""
-    if raw.startswith(b"\x1f\x8b"):
-        raw = zlib.decompress(raw, wbits=31)
-    head, _, rest = raw.partition(b"\r\n\r\n")
-    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    version, *lines = unfolded.split("\r\n")
-    if not version.startswith("WARC/"):
-        raise ValueError("it does not begin with a WARC version")
-    fields = (line.partition(":") for line in lines)
-    headers = {name.strip().lower(): value.strip() for name, _, value in fields}
-    size = int(headers["content-length"])
-    if not 0 <= size <= len(rest):
-        raise ValueError("its block is cut off")
-    payload = rest[:size]
-    if headers.get("content-type", "").startswith("application/http"):
-        payload = payload.partition(b"\r\n\r\n")[2]
-    is_revisit = headers["warc-type"] == "revisit"
-    return {
-        "record_type": headers["warc-type"],
-        "record_id": headers.get("warc-record-id"),
-        "refers_to": headers.get("warc-refers-to") if is_revisit else None,
-        "url": headers.get("warc-target-uri"),
-        "headers": headers,
-        "payload": None if is_revisit else payload,
-    }
-
-
 def _members(file: pa.NativeFile) -> list[dict]:
     def kind(name: str) -> str | None:
         name = name.removesuffix(".gz")
@@ -178,6 +163,17 @@ def _members(file: pa.NativeFile) -> list[dict]:
     return rows
 
 
+def _walk(file: pa.NativeFile, archive: dict) -> Iterator[dict]:
+    if archive["method"] != STORED:
+        raise ValueError("it is compressed, so it cannot be read by range")
+    start, buffered = archive["offset"], io.BufferedReader(file, _READ_AHEAD_BYTES)
+    try:
+        for offset, length in record_places(buffered, start, start + archive["length"]):
+            yield {"offset": offset, "length": length}
+    finally:
+        buffered.detach()
+
+
 def _index_entry(line: bytes, archives: dict[str, dict]) -> dict:
     try:
         _, timestamp, block = line.decode().split(" ", 2)

@@ -2,12 +2,14 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import zipfile
 
 import pyarrow as pa
 import pytest
 
 from speakerlake.llm import queries, warc_reader, warc_writer
+from speakerlake.llm.warc_records import parse_record
 from speakerlake.llm.zip_directory import data_offset, read_members
 from speakerlake.operators.joins import BROADCAST_LIMIT
 from tests.compare import assert_same
@@ -74,6 +76,8 @@ def test_packages_suit_other_tools_and_a_hot_payload_is_stored_once(spark, tmp_p
     )
     assert_same(resolved, [(page_id, html) for page_id, _, html in rows])
     assert records.where("record_type = 'revisit'").count() == 40
+    answers = records.selectExpr("http_status", "http_headers['content-type']").distinct()
+    assert_same(answers, [(200, "text/html; charset=utf-8")])
     with pytest.raises(FileExistsError):
         warc_writer.write_packages(pages, str(tmp_path))
 
@@ -111,12 +115,47 @@ def test_foreign_packages_are_read_by_range_and_damage_becomes_rows(spark, tmp_p
             *3 * [("good.wacz", None, None, "unusable index line")],
             ("cut.wacz", None, None, "unreadable package"),
             ("empty.zip", None, None, "unreadable package"),
-            ("unindexed.wacz", None, None, "the package has no index"),
+            ("unindexed.wacz", "a", "first", None),
         ],
     )
     assert_same(warc_reader.read_records(index.where("url = 'wanted'")).select("url"), [("b",)])
 
 
+def test_archives_without_an_index_are_walked_up_to_any_damage(spark, tmp_path):
+    # This package is made up, and three of its archives are unfit on purpose.
+    bodies = [b"", b"\r\n\r\nWARC/1.0\r\n", random.Random(0).randbytes(3 << 20), b"\0" * 10**6]
+    records = [record(str(n), body) for n, body in enumerate(bodies)]
+    with zipfile.ZipFile(tmp_path / "crawl.zip", "w") as package:
+        package.writestr("cut.warc", b"".join(records[:2])[:-9])
+        package.writestr("plain.warc", b"".join(records))
+        package.writestr("packed.warc.gz", b"".join(map(gzip.compress, records)))
+        package.writestr("solid.warc.gz", gzip.compress(b"".join(records)))
+        package.writestr("squeezed.warc", records[0], zipfile.ZIP_DEFLATED)
+        package.writestr("empty.warc", b"")
+    whole = [(str(n), hashlib.sha1(body).hexdigest(), None) for n, body in enumerate(bodies)]
+    unfit = [f"unreadable archive {n}" for n in ("cut.warc", "solid.warc.gz", "squeezed.warc")]
+    found = warc_reader.read_packages(spark, str(tmp_path))
+    assert_same(
+        found.selectExpr("url", "sha1(payload)", "split(error, ':')[0]"),
+        [whole[0], *whole, *whole, *((None, None, error) for error in unfit)],
+    )
+
+
+@pytest.mark.parametrize(
+    "body, payload",
+    [
+        (b"2\r\nab\r\nA;note=1\r\n0\r\n3456789\r\n0\r\n\r\n", b"ab0\r\n3456789"),
+        (b"joined already", b"joined already"),
+        (b"face\r\nis a word", b"face\r\nis a word"),
+    ],
+)
+def test_chunked_bodies_are_joined(body, payload):
+    block = b"HTTP/1.1 404 Not Found\r\nTransfer-Encoding: Chunked\r\n\r\n" + body
+    raw = record("a", block).replace(b"resource", b"response\r\nContent-Type: application/http")
+    parsed = parse_record(raw)
+    assert (parsed["http_status"], parsed["payload"]) == (404, payload)
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc_writer.write_packages(spark.createDataFrame([], PAGES), str(tmp_path)).isEmpty()
     assert warc_reader.read_packages(spark, str(tmp_path)).isEmpty()
