@@ -35,7 +35,7 @@ def link_within_groups(
     members: DataFrame,
     matcher: Matcher,
     block_members: int = BLOCK_MEMBERS,
-    lists: DataFrame | None = None,
+    lists_for: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """`(node, root)` for `members` `(group, node, payload)`; nodes that are roots have no row.
 
@@ -43,8 +43,9 @@ def link_within_groups(
     which ties most of a family together. The members that are then still outside the group's main
     component are compared with all the others, a pair of blocks at a time.
 
-    If members can only match when they share one of the `lists` `(group, node)`, that last step
-    stays within the lists. A group that is one long chain then costs its length, not the square.
+    `lists_for` may narrow that last step. Given the `(node, payload)` rows that take part in it, it
+    returns lists `(group, node)` such that members can only match when they share one. A group that
+    is one long chain, or whose members are only alike, then costs its size and not the square.
     """
     load = f"greatest(length(payload) / {BLOCK_BYTES}, 1 / {block_members})"
     members = scratch_table(members.withColumn("load", F.expr(f"least({load}, 1)")))
@@ -66,10 +67,13 @@ def link_within_groups(
         .join(broadcast_if_small(components), "node", "left")
         .withColumn("root", F.coalesce("root", "node"))
     )
-    if lists is not None:
+    divided, observed = measure(_divided_groups(labeled))
+    if observed["n_rows"] and lists_for:
+        labeled = labeled.join(divided, "group", "left_semi")
+        lists = lists_for(labeled.select("node", "payload").distinct())
         labeled = labeled.join(lists.toDF("list", "node"), "node")
         labeled = labeled.withColumn("group", F.xxhash64("group", "list"))
-    divided, observed = measure(_divided_groups(labeled))
+        divided, observed = measure(_divided_groups(labeled))
     if not observed["n_rows"]:
         return components
     divided = divided.hint("broadcast" if observed["small"] else "merge")

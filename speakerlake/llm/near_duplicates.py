@@ -8,29 +8,28 @@
    signature (the DivideSkip of Li, Lu and Lu, "Efficient Merging and Filtering Algorithms for
    Approximate String Searches", 2008). A candidate that is connected already is skipped too.
 4. Pairs with enough collisions form neighborhoods, within which links are confirmed on the
-   shingles themselves. Where drifting versions chain into one large neighborhood, only members of
-   the same list have to meet.
+   shingles themselves. Where drifting versions or a shared template make a large neighborhood,
+   only the members that share a rare shingle early enough to match have to meet.
 
 No link is false. A true one is missed with a chance of about `MISS_CHANCE` right at the threshold,
 and far less above it.
 """
 
-import hashlib
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from speakerlake.llm import spans
+from speakerlake.llm import shingle_sets, spans
 from speakerlake.llm.linking import BLOCK_MEMBERS, components_of, link_within_groups
+from speakerlake.llm.shingle_sets import Overlap, overlap_matcher
 from speakerlake.llm.tasks import convert, whole_text
 from speakerlake.operators.joins import broadcast_if_small, keep_wanted, splittable
 from speakerlake.scratch import scratch_table
@@ -49,15 +48,9 @@ _SIGNED = pa.struct(
 
 
 @dataclass(frozen=True)
-class Similarity:
-    """Documents are linked if their sets of `shingle_words` words overlap by `percent` (Jaccard).
+class Similarity(Overlap):
+    """The `Overlap` that links documents, and two settings that affect only the cost."""
 
-    Words are compared with A to Z in lower case. A text with fewer words has them all as one
-    shingle. The other two settings affect only the cost.
-    """
-
-    shingle_words: int = 5
-    percent: int = 80
     n_coordinates: int = 128
     block_members: int = BLOCK_MEMBERS
 
@@ -84,11 +77,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
     signing = convert(partial(sign, similarity=similarity), from_arrow_type(_SIGNED), texts.text)
     signed = scratch_table(texts.select("node", signing.alias("s")).select("node", "s.*"))
-    copies = scratch_table(_copies(signed))
+    copies = scratch_table(shingle_sets.equal_sets(signed))
     representatives = signed.join(broadcast_if_small(copies), ["node", "identity"], "left_anti")
 
     prefixes = scratch_table(_prefix_postings(representatives, similarity))
-    lists = scratch_table(_merge_lists(prefixes))
+    lists = scratch_table(shingle_sets.merge_lists(prefixes))
     neighborhoods = link_within_groups(
         _with_payload(lists, signed.selectExpr("node", "low_bytes AS payload")),
         partial(collision_matcher, required=similarity.required_collisions),
@@ -98,9 +91,9 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     neighbors = scratch_table(neighbors.distinct())
     confirmed = link_within_groups(
         _with_payload(neighbors, texts.selectExpr("node", "binary(text) AS payload")),
-        partial(overlap_matcher, similarity=similarity),
+        partial(overlap_matcher, overlap=similarity),
         similarity.block_members,
-        lists,
+        lambda undecided: scratch_table(shingle_sets.rare_prefix_lists(undecided, similarity)),
     )
 
     roots = components_of(confirmed.union(copies.select("node", "root")).toDF("a", "b"))
@@ -132,21 +125,17 @@ def sign(texts: pa.Array, similarity: Similarity) -> pa.Array:
     The lower half of a shingle's hash ranks it under each permutation, and the upper half of the
     winner is the value. The least rank itself is a small number, and would collide by chance.
     """
-    words = spans.words(pc.ascii_lower(texts))
-    hashes, bounds = spans.shingles(words.hashes(), words.bounds, similarity.shingle_words)
     coordinates = np.arange(similarity.n_coordinates)
     multipliers = spans.scramble(coordinates.astype(np.uint64) + 1).astype(np.uint32)[:, None] | 1
     rows = []
-    for start, end in pairwise(bounds.tolist()):
-        if start == end:
+    for own in shingle_sets.hashed_sets(texts, similarity.shingle_words):
+        if not len(own):
             rows.append((0, None, None, None))
             continue
-        own = np.sort(hashes[start:end])
-        own = own[np.append(True, own[1:] != own[:-1])]
         stretches = np.split(own, range(_SHINGLES_AT_ONCE, len(own), _SHINGLES_AT_ONCE))
         best = np.array([s[(multipliers * s.astype(np.uint32)).argmin(1)] for s in stretches]).T
         values = best[coordinates, (multipliers * best.astype(np.uint32)).argmin(1)] >> 32
-        identity, low_bytes = hashlib.sha256(own).digest()[:16], values.astype(np.uint8).tobytes()
+        identity, low_bytes = shingle_sets.identity_of(own), values.astype(np.uint8).tobytes()
         rows.append((len(own), identity, values.astype(np.int32), low_bytes))
     return pa.array(rows, _SIGNED)
 
@@ -157,36 +146,6 @@ def collision_matcher(signatures: list[bytes], required: int) -> Callable:
     return lambda one, others: (matrix[others] == matrix[one]).sum(axis=1) >= required
 
 
-def overlap_matcher(texts: list[bytes], similarity: Similarity) -> Callable:
-    """Compare full shingle sets. They are numbered by their words, so no hash can mislead."""
-    numbers: dict[tuple[bytes, ...], int] = {}
-    sets = []
-    for text in texts:
-        words = text.lower().split()
-        width = min(similarity.shingle_words, len(words))
-        shingles = set(zip(*(words[shift:] for shift in range(width))))
-        sets.append(np.array([numbers.setdefault(s, len(numbers)) for s in shingles], np.intp))
-    sizes, in_one = np.array([len(own) for own in sets]), np.zeros(len(numbers), bool)
-
-    def matches(one: int, others: np.ndarray) -> np.ndarray:
-        in_one[sets[one]] = True
-        hits = in_one[np.concatenate([sets[other] for other in others.tolist()])]
-        in_one[sets[one]] = False
-        shared = spans.totals(hits, spans.bounds_of(sizes[others]))
-        union = sizes[one] + sizes[others] - shared
-        return (shared > 0) & (100 * shared >= similarity.percent * union)
-
-    return matches
-
-
-def _copies(signed: DataFrame) -> DataFrame:
-    """`(identity, node, root)` for the texts whose set a smaller id, `root`, has too."""
-    sets = signed.where("n_shingles > 0").select("identity", "node")
-    ends = sets.groupBy("identity").agg(F.min("node").alias("root"), F.max("node").alias("last"))
-    repeated = splittable(ends.where("root < last").drop("last"))
-    return sets.join(repeated, "identity").where("node > root")
-
-
 def _prefix_postings(signed: DataFrame, similarity: Similarity) -> DataFrame:
     """`(node, key)` for each document's shortest lists, except those that hold it alone."""
     values = signed.selectExpr("node", "posexplode(signature) AS (coordinate, value)")
@@ -205,13 +164,6 @@ def _prefix_postings(signed: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _merge_lists(postings: DataFrame) -> DataFrame:
-    """Merge the lists that begin with the same document, so that two documents meet less often."""
-    ends = postings.groupBy("key").agg(F.min("node").alias("group"), F.max("node").alias("last"))
-    heads = splittable(ends.where("`group` < last").drop("last"))
-    return postings.join(heads, "key").select("group", "node").distinct()
-
-
 def _with_payload(members: DataFrame, payloads: DataFrame) -> DataFrame:
     wanted = keep_wanted(payloads.where("payload IS NOT NULL"), members, "node")
     return wanted.join(members.hint("shuffle_hash"), "node")

@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 
 from speakerlake.llm import mixing, token_files, warc_reader, warc_writer
 from speakerlake.llm.byte_pairs import BytePairCodec
+from speakerlake.llm.collocations import Mining, top_collocations
+from speakerlake.llm.jaccard_join import jaccard_components
 from speakerlake.llm.labels import is_held_out
 from speakerlake.llm.line_dedup import remove_repeated_runs
 from speakerlake.llm.near_duplicates import Similarity, near_duplicate_groups
 from speakerlake.llm.pretokens import vocabulary_path
 from speakerlake.llm.quality_rules import fit_line_model, quality_verdict
 from speakerlake.llm.rule_ensemble import fit_rule_ensemble
-from speakerlake.llm.tasks import whole_text
+from speakerlake.llm.shingle_sets import Overlap
+from speakerlake.llm.tasks import small_batches, whole_text
 from speakerlake.llm.token_counts import count_tokens
 from speakerlake.scratch import new_folder, scratch_table
 
 CONTEXT_TOKENS = 2048
 END_ID = 0
 SOURCE_WEIGHTS = (5, 2, 1)
+COLLOCATIONS_PER_LANGUAGE = 2000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -157,3 +161,54 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixture.assign(sizes).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "copies"
     )
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two or three words that occur ten times or more."""
+    mining = Mining(max_words=3, min_count=10, subsumed_percent=50)
+    docs = read_table(spark, data_dir, "documents")
+    with small_batches(spark):
+        return top_collocations(docs, COLLOCATIONS_PER_LANGUAGE, mining)
+
+
+COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents)
+), counts AS (
+    SELECT lang, words, count(*) AS f FROM (
+        SELECT lang, unnest([words[i:i + more] FOR i IN range(1, len(words) - more + 1)]) AS words
+        FROM (SELECT *, unnest([0, 1, 2]) AS more FROM pieces))
+    GROUP BY ALL
+), candidates AS (
+    FROM counts WHERE len(words) > 1 AND f >= 10
+), inside AS (
+    SELECT lang, unnest([words[1:2], words[2:3]]) AS words, f FROM candidates WHERE len(words) = 3
+), cuts AS (
+    SELECT lang, words, f AS a, unnest(range(1, len(words))) AS k
+    FROM candidates c
+    WHERE NOT EXISTS (
+        FROM inside i WHERE i.lang = c.lang AND i.words = c.words AND 100 * i.f >= 50 * c.f)
+), scored AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, a, head.f AS l, tail.f AS r,
+        (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[:k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents by exact links, between any that share 80% of their five-word runs."""
+    docs = read_table(spark, data_dir, "documents")
+    with small_batches(spark):
+        return jaccard_components(docs, Overlap(shingle_words=5, percent=80))

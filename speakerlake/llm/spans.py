@@ -82,9 +82,10 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
-def words(texts: pa.Array) -> Spans:
+def words(texts: pa.Array, in_words: np.ndarray | None = None) -> Spans:
+    """The runs of bytes that are not blank, or that are true in the table `in_words`."""
     data, text_bounds = utf8(texts)
-    filled = ~is_blank(data)
+    filled = ~is_blank(data) if in_words is None else in_words[data]
     gap = np.ones(len(data) + 1, bool)
     gap[1:-1] = ~(filled[1:] & filled[:-1])
     gap[text_bounds] = True

@@ -1,6 +1,7 @@
 """Running array code on texts inside Spark tasks, in bounded memory."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from typing import Any
 
@@ -24,6 +25,18 @@ def use_small_batches(spark: SparkSession) -> None:
     spark.conf.set(BATCH_LIMIT, spark.conf.get(BATCH_LIMIT, str(BATCH_BYTES)))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """`use_small_batches` for the jobs that run in this block, and then the setting as it was."""
+    was_set = spark.conf.get(BATCH_LIMIT, None) is not None
+    use_small_batches(spark)
+    try:
+        yield
+    finally:
+        if not was_set:
+            spark.conf.unset(BATCH_LIMIT)
+
+
 def whole_text(text: Column | str) -> Column:
     """The text as every operator sees it: never null, and valid UTF-8."""
     return F.coalesce(F.make_valid_utf8(text), F.lit(""))

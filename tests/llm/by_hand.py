@@ -1,5 +1,6 @@
 """Plain and slow versions of the corpus operators, to hold the real ones to."""
 
+import hashlib
 import re
 from collections import Counter
 from collections.abc import Callable
@@ -102,3 +103,78 @@ def rank_encoding(name: str = "byte_bpe_50k.tiktoken") -> tiktoken.Encoding:
 
 def packed(ids: list[int]) -> bytes:
     return b"".join(number.to_bytes(4, "little") for number in ids)
+
+
+def phrase_counts(texts: list[str | None], max_words: int) -> Counter:
+    counts = Counter()
+    for text in texts:
+        lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+        for own in map(words, re.split(r"[.,;:!?\x0A-\x0D]", lowered)):
+            for width in range(1, max_words + 1):
+                counts.update(zip(*(own[shift:] for shift in range(width))))
+    return counts
+
+
+def collocations(rows: list[tuple], max_words=3, min_count=10, percent=50, top=2000) -> list[tuple]:
+    """The ranked collocations of `(lang, text)` rows."""
+    rows, found = [("und" if lang is None else lang, text) for lang, text in rows], []
+    for lang in {lang for lang, _ in rows}:
+        f = phrase_counts([text for own, text in rows if own == lang], max_words)
+        n = sum(count for phrase, count in f.items() if len(phrase) == 1)
+        candidates = {phrase for phrase, a in f.items() if len(phrase) > 1 and a >= min_count}
+        subsumed = {
+            longer[start:end]
+            for longer in candidates
+            for start, end in combinations(range(len(longer) + 1), 2)
+            if end - start < len(longer) and 100 * f[longer] >= percent * f[longer[start:end]]
+        }
+        scored = []
+        for p in candidates - subsumed:
+            cuts = [(k, f[p[:k]], f[p[k:]]) for k in range(1, len(p))]
+            score, _, *parts = min((10**6 * f[p] ** 2 // (x * y), k, x, y) for k, x, y in cuts)
+            scored.append((" ".join(p), f[p], *parts, n, score))
+        scored.sort(key=lambda row: (-row[-1], -row[1], row[0].encode()))
+        found += [(lang, rank, *row) for rank, row in enumerate(scored[:top], 1)]
+    return found
+
+
+def sha256(*texts: str) -> str:
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def merkle_leaf(doc: dict) -> str:
+    values = (doc[name] for name in ("doc_id", "source", "lang", "n_chars", "text"))
+    return sha256(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in values))
+
+
+def merkle_tree(leaves: list[str], fan_out: int) -> tuple[str, list[list[tuple[str, str]]]]:
+    """The root, and for each leaf the digests before and after its path at each level."""
+    layer, proofs, places = leaves, [[] for _ in leaves], range(len(leaves))
+    while len(layer) > 1:
+        runs = [layer[at : at + fan_out] for at in range(0, len(layer), fan_out)]
+        for proof, place in zip(proofs, places):
+            run, own = runs[place // fan_out], place % fan_out
+            proof.append(("".join(run[:own]), "".join(run[own + 1 :])))
+        layer, places = [sha256(*run) for run in runs], [place // fan_out for place in places]
+    return layer[0], proofs
+
+
+def merkle_proofs(docs: list[dict], fan_out: int = 2) -> list[tuple]:
+    """`(document, leaf, subroot, root, proof)` for each document."""
+    trees = []
+    for lang in sorted({d["lang"] for d in docs}, key=lambda v: (v is not None, v or "")):
+        own = [(d, merkle_leaf(d)) for d in docs if d["lang"] == lang]
+        own.sort(key=lambda one: (one[0]["doc_id"] is not None, one[0]["doc_id"] or 0, one[1]))
+        trees.append((own, *merkle_tree([leaf for _, leaf in own], fan_out)))
+    root, uppers = merkle_tree([subroot for _, subroot, _ in trees], fan_out)
+    return [
+        (doc, leaf, subroot, root, lower + upper)
+        for (own, subroot, lowers), upper in zip(trees, uppers)
+        for (doc, leaf), lower in zip(own, lowers)
+    ]
+
+
+def merkle_fold(leaf: str, proof: list[tuple[str, str]]) -> str:
+    for before, after in proof:
+        leaf = sha256(before, leaf, after)
+    return leaf

@@ -44,6 +44,13 @@ def edited(text: str, seed: int, n_changes: int) -> str:
     return " ".join(words)
 
 
+def templated_pages(n_pages: int) -> list[str]:
+    """Pages that share about 70% of their shingles. One in 50 is a near copy of the one before."""
+    template = prose(0, 200, 200)
+    bodies = [prose(n - (n % 50 == 0), 38 + n % 2, 50) for n in range(1, n_pages + 1)]
+    return [f"{template} {body}" for body in bodies]
+
+
 def junk(seed: int) -> str:
     words = prose(seed, 60 + seed % 90).split(" ")
     spoiled = [

@@ -8,13 +8,13 @@ from speakerlake.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
     near_duplicate_groups,
-    overlap_matcher,
     sign,
 )
+from speakerlake.llm.shingle_sets import overlap_matcher
 from speakerlake.operators.joins import BROADCAST_LIMIT
 from tests.compare import assert_same
 from tests.llm import by_hand
-from tests.llm.made_up import edited, prose
+from tests.llm.made_up import edited, prose, templated_pages
 
 
 def test_groups_agree_with_comparing_all_pairs(spark, corpus, texts):
@@ -34,20 +34,35 @@ def test_large_families_near_the_threshold_lose_no_link(documents, configure):
     assert 50 < sum(kept for *_, kept in expected) < 200
 
 
-def test_a_chain_of_drifting_versions_costs_its_length(documents, monkeypatch):
-    compare, n_copied = linking._compare, []
+@pytest.fixture
+def n_copied(monkeypatch) -> list[int]:
+    """How many texts each step of the confirmation copies into tiles."""
+    compare, counts = linking._compare, []
 
     def counting(tiles, matcher):
         if matcher.func is overlap_matcher:
-            n_copied.append(tiles.count())
+            counts.append(tiles.count())
         return compare(tiles, matcher)
 
+    monkeypatch.setattr(linking, "_compare", counting)
+    return counts
+
+
+def test_pages_of_one_template_cost_their_number(documents, n_copied):
+    texts = dict(enumerate(templated_pages(600)))
+    groups = near_duplicate_groups(documents(texts.items()), Similarity(block_members=16))
+    expected = by_hand.components(texts, width=5)
+    assert_same(groups, expected)
+    assert 0 < sum(not kept for *_, kept in expected) < 100
+    assert sum(n_copied) < 3 * len(texts)
+
+
+def test_a_chain_of_drifting_versions_costs_its_length(documents, n_copied):
     # Versions are in turn just above and just below the threshold from the one before.
     words = prose(1, 9000, 9000).split()
     starts = [at + step for at in range(0, 8800, 22) for step in (0, 10)]
     ids = np.random.default_rng(0).permutation(len(starts)).tolist()
     texts = {n: " ".join(words[at : at + 100]) for n, at in zip(ids, starts)}
-    monkeypatch.setattr(linking, "_compare", counting)
     groups = near_duplicate_groups(documents(texts.items()), Similarity(block_members=16))
     assert_same(groups, by_hand.components(dict(sorted(texts.items())), width=5))
     assert groups.where("kept").count() == len(texts) // 2
