@@ -24,7 +24,8 @@ from speakerlake.operators.training import LogisticTrainer
 from speakerlake.plans.train import EmptySplitError, publish_and_evaluate
 from speakerlake.scratch import checkpoint_and_observe
 from speakerlake.session import one_row
-from speakerlake.sources.files import Folder, qualified
+from speakerlake.sources.files import qualified
+from speakerlake.sources.storage import Folder
 from speakerlake.sources.store import PackageStore
 
 

@@ -1,10 +1,10 @@
 """Annotating transcripts: one pair, many pairs, or all sessions of a date range."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -35,8 +35,9 @@ from speakerlake.scratch import checkpoint
 from speakerlake.session import one_row, run_together
 from speakerlake.sources import schemas
 from speakerlake.sources.archive import Archive
-from speakerlake.sources.files import confined_path, exists, write_files
-from speakerlake.sources.reports import errors_table, results_table
+from speakerlake.sources.files import as_folder, confined_path, write_files
+from speakerlake.sources.reports import copy_reports, errors_table, results_table
+from speakerlake.sources.storage import Folder
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +55,17 @@ class AnnotationRun:
     summary: str
 
 
+@dataclass(frozen=True)
+class RunCopies:
+    """Where a run keeps copies: the folder, and its `address` in the caller's own words."""
+
+    folder: Folder
+    address: str
+
+
 def annotate_sessions(
     archive: Archive,
-    output: str,
+    output: str | Folder,
     instance: str | None = None,
     start: Moment | None = None,
     end: Moment | None = None,
@@ -65,6 +74,7 @@ def annotate_sessions(
     model_cache: str | None = None,
     rules: Rules = Rules(),
     model_name: str = paths.MODEL_FOLDER,
+    storage_options: Mapping[str, Any] | None = None,
 ) -> AnnotationRun:
     """Annotate the sessions of an instance, or of all, that began in `[start, end)`.
 
@@ -74,40 +84,46 @@ def annotate_sessions(
     that needs it.
 
     `output` receives the annotated transcripts, the results table and the errors table. A
-    `storage_folder` receives copies of them in a subfolder named for the run.
+    `storage_folder` receives copies of them in a subfolder named for the run. `storage_options`
+    name its account or endpoint for this call alone; see `sources.storage.Folder`.
+
+    A transcript appears in neither folder until it is completely written to both, and the tables
+    come last. Failed loads and writes are tried again. If they keep failing the job fails, so a
+    fault of the storage never becomes the error of a session.
     """
-    run_folder = _new_run_folder(archive, storage_folder)
+    copies = _new_run_copies(archive, storage_folder, storage_options)
     archive.validate("meeting_sessions", "transcript_files", "audio_files")
     if instance is not None and isinstance(model, str):
         archive.store.resolve(instance + paths.MODEL_PACKAGE_SUFFIX, model)
     sessions = session_meta(filter_sessions(archive.sessions, instance, start, end))
     annotation = find_speakers(archive, sessions, model, model_cache, rules, model_name)
-    return _write_run(annotation, output, run_folder, start, end)
+    return _write_run(annotation, output, copies, start, end)
 
 
 def annotate_transcripts(
     archive: Archive,
     pairs: DataFrame,
-    output: str,
+    output: str | Folder,
     model: str | Scorer | None = None,
     storage_folder: str | None = None,
     model_cache: str | None = None,
     rules: Rules = Rules(),
     model_name: str = paths.MODEL_FOLDER,
+    storage_options: Mapping[str, Any] | None = None,
 ) -> AnnotationRun:
     """Like `annotate_sessions`, for rows with an `instance`, `transcript_path` and `audio_path`.
 
     A row may name its own `destination` below `output`, and carry a unique `session_id`, an
     `event_id` and a `session_datetime` through to the results.
     """
-    run_folder = _new_run_folder(archive, storage_folder)
+    copies = _new_run_copies(archive, storage_folder, storage_options)
     if lacking := {"instance", "transcript_path", "audio_path"} - set(pairs.columns):
         raise ValueError(f"The pairs lack the columns {sorted(lacking)}.")
     if "session_id" not in pairs.columns:
         pairs = pairs.distinct().withColumn("session_id", F.expr("sha2(to_json(struct(*)), 256)"))
     sessions = pairs.to(StructType.fromDDL(_PAIRS))
     annotation = find_speakers(archive, sessions, model, model_cache, rules, model_name)
-    return _write_run(annotation, output, run_folder)
+    return _write_run(annotation, output, copies)
 
 
 def annotate_transcript(
@@ -121,13 +137,13 @@ def annotate_transcript(
     storage_folder: str | None = None,
     model_cache: str | None = None,
     model_name: str = paths.MODEL_FOLDER,
+    storage_options: Mapping[str, Any] | None = None,
 ) -> Row:
     """Annotate one transcript. The outcome has its `annotated_transcript_path` or an `error`."""
     files = {"transcript_path": transcript_path, "audio_path": audio_path}
     pair = one_row(archive.spark, instance=instance, **files, destination=destination)
-    run = annotate_transcripts(
-        archive, pair, output, model, storage_folder, model_cache, model_name=model_name
-    )
+    named = {"model_name": model_name, "storage_options": storage_options}
+    run = annotate_transcripts(archive, pair, output, model, storage_folder, model_cache, **named)
     return run.outcomes.first()
 
 
@@ -176,13 +192,16 @@ def find_speakers(
 
 
 def write_transcripts(
-    annotation: Annotation, output: str, run_folder: str | None = None, keep: Sequence[str] = ()
+    annotation: Annotation,
+    output: str | Folder,
+    copies: RunCopies | None = None,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Write the transcript of every session without an error, and return all the outcomes.
 
     Two optional columns of the sessions steer this: a `destination` replaces the usual path, and
     `written_before` leaves that file alone. The columns to `keep` are added to the outcomes. The
-    path reported is the one written to, and a session whose file cannot be written gets an error.
+    path reported is the one written to, and a session whose path is impossible gets an error.
     """
     sessions = annotation.sessions
     defaults = {"destination": F.lit(None).cast("string"), "written_before": F.lit(False)}
@@ -196,7 +215,7 @@ def write_transcripts(
         "annotated_transcript_path": path,
         "n_sentences": counts["n_sentences"],
         "n_named": counts["n_named"],
-        "stored_annotated_transcript_uri": paths.stored_uri(run_folder, file_name),
+        "stored_annotated_transcript_uri": paths.stored_uri(copies and copies.address, file_name),
     }
     documents = (
         with_speaker_names(sessions.withColumns(on_success))
@@ -209,7 +228,7 @@ def write_transcripts(
             "content",
         )
     )
-    folders = {"_path": output} | ({"_copy": run_folder} if run_folder else {})
+    folders = {"_path": output} | ({"_copy": copies.folder} if copies else {})
     written = write_files(documents, folders, "error").drop("_path", "_copy")
     return unless_failed(written, *on_success)
 
@@ -232,26 +251,38 @@ def write_reports(
     return results.folder
 
 
-def _new_run_folder(archive: Archive, storage_folder: str | None) -> str | None:
+def _new_run_copies(
+    archive: Archive, storage_folder: str | None, options: Mapping[str, Any] | None
+) -> RunCopies | None:
     """A run that starts in the same second as an earlier one takes the next free second."""
+    if options and not storage_folder:
+        raise ValueError("Storage options need a storage folder.")
     moment = datetime.now(UTC)
-    while (folder := paths.run_folder(storage_folder, moment)) and exists(archive.spark, folder):
+    while address := paths.run_folder(storage_folder, moment):
+        folder = as_folder(archive.spark, address, options)
+        if not folder.has_folder():
+            return RunCopies(folder, address)
         moment += timedelta(seconds=1)
-    return folder
+    return None
 
 
 def _write_run(
     annotation: Annotation,
-    output: str,
-    run_folder: str | None,
+    output: str | Folder,
+    copies: RunCopies | None,
     start: Moment | None = None,
     end: Moment | None = None,
 ) -> AnnotationRun:
-    outcomes = write_transcripts(annotation, output, run_folder)
-    counts, results_path, *_ = run_together(
-        outcomes.sparkSession,
-        outcome_counts(outcomes).first,
-        *(partial(write_reports, outcomes, f, start, end) for f in (output, run_folder) if f),
+    """The output's results table comes last of all, so it stands for a complete delivery."""
+    outcomes = write_transcripts(annotation, output, copies)
+
+    def report() -> str:
+        if copies:
+            copy_reports(outcomes, copies.folder, start, end)
+        return write_reports(outcomes, str(output), start, end)
+
+    counts, results_path = run_together(
+        outcomes.sparkSession, outcome_counts(outcomes).first, report
     )
     log.info(counts.summary)
     return AnnotationRun(annotation, outcomes, results_path, counts.summary)

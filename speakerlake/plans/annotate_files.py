@@ -12,7 +12,8 @@ from speakerlake.operators.scoring import LinearScorer, Scorer
 from speakerlake.plans.models import folder_models
 from speakerlake.scratch import checkpoint
 from speakerlake.session import one_row
-from speakerlake.sources.files import ANYWHERE, as_uri, named_files, write_files
+from speakerlake.sources.files import as_uri, named_files, write_files
+from speakerlake.sources.storage import ANYWHERE
 
 _PAIRS = "_pair string, transcript string, audio string, model string, destination string"
 
@@ -27,8 +28,8 @@ def annotate_files(
     one, or else beside the transcript; where rows share one, any of them wins.
 
     Every row comes back with an `error`, or else with `annotated_transcript_path`, `n_sentences`,
-    `n_named` and `n_speakers`. A row that fails, for whatever reason, writes no file and does not
-    affect the others.
+    `n_named` and `n_speakers`. A row that fails, for whatever reason of its own, writes no file and
+    does not affect the others. Only storage that keeps failing stops the job.
     """
     spark, needed = pairs.sparkSession, {"transcript", "audio"} | (set() if scorer else {"model"})
     if lacking := needed - set(pairs.columns):

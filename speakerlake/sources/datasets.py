@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speakerlake.sources import schemas
+from speakerlake.sources.files import matching, not_a_glob
 from speakerlake.sources.outputs import OutputTable
 from speakerlake.sources.tables import BULKY_PARQUET
 
@@ -23,7 +24,12 @@ def write_dataset(examples: DataFrame, folder: str) -> None:
 
 
 def read_dataset(spark: SparkSession, folder: str, split: str | None = None) -> DataFrame:
-    """A stored dataset, or one split of it without touching the files of the others."""
+    """A stored dataset, or one split of it without touching the files of the others.
+
+    A folder in which no write has ever finished is an error, not an empty dataset.
+    """
+    if not matching(spark, f"{not_a_glob(folder)}/{{_SUCCESS,_appended,split=*,*.parquet}}"):
+        raise FileNotFoundError(f"{folder} holds no dataset.")
     examples = dataset_table(spark, folder).read()
     return examples if split is None else examples.where(F.col("split") == split)
 

@@ -5,18 +5,11 @@ and its writers choose their own file names. These functions go through Arrow's
 instead (local or mounted folders, HDFS, S3, GCS, Azure), with each executor's own credentials.
 """
 
-import errno
-import hashlib
-import os
-import posixpath
 import re
-import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager, suppress
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import batched, groupby
-from urllib.parse import quote
+from typing import Any
 
 import pyarrow as pa
 from py4j.java_gateway import JavaObject
@@ -27,23 +20,21 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
 from speakerlake.scratch import checkpoint, checkpoint_and_observe
+from speakerlake.sources.storage import (
+    ANYWHERE,
+    ENTRIES_PER_BATCH,
+    FILE_SYSTEMS,
+    LONGEST_NAME_BYTES,
+    Folder,
+    microseconds,
+    scheme_of,
+    write_together,
+)
 
 # Files are spread over enough tasks that each reads about this much.
 BYTES_PER_READ_TASK = 128 << 20
 
-# In place of a folder: the paths are full URIs.
-ANYWHERE = ""
-
-# Faults of one file that trying the task again would not cure. Such a file counts as missing.
-LASTING_FAULTS = (FileNotFoundError, PermissionError, NotADirectoryError)
-
 _LISTING = "path string, is_folder boolean, size bigint, modified_us bigint"
-_URI = re.compile(r"(?P<scheme>[^:/]+):(?://(?P<host>[^/]*))?(?P<path>.*)", re.DOTALL)
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-_OPEN_TO_TASKS = {"file", "hdfs", "s3", "gs", "abfs", "abfss", *_ARROW_SCHEMES}
-_LONGEST_NAME_BYTES = 255
-_REQUESTS_IN_FLIGHT = 16
-_ENTRIES_PER_BATCH = 10_000
 
 
 def read_folder(spark: SparkSession, folder: str, as_text: bool = False) -> DataFrame:
@@ -53,9 +44,7 @@ def read_folder(spark: SparkSession, folder: str, as_text: bool = False) -> Data
     `folder` lets an operator put off opening files until it knows which of them it needs.
     """
     root = qualified(spark, folder)
-    listing, total_bytes = _list_files(spark, root)
-    n_tasks = max(spark.sparkContext.defaultParallelism, total_bytes // BYTES_PER_READ_TASK)
-    return _as_files(listing.repartition(n_tasks, "path"), root, as_text)
+    return as_files(spread_by_size(*_list_files(spark, root)), root, as_text)
 
 
 def named_files(paths: DataFrame, folder: str = ANYWHERE, as_text: bool = False) -> DataFrame:
@@ -63,8 +52,12 @@ def named_files(paths: DataFrame, folder: str = ANYWHERE, as_text: bool = False)
 
     Nothing is listed, so the cost follows the number of paths and not the size of the folder.
     """
-    spark = paths.sparkSession
-    root = folder and qualified(spark, folder)
+    root = folder and qualified(paths.sparkSession, folder)
+    return as_files(checkpoint(look_up_files(paths, root)), root, as_text)
+
+
+def look_up_files(paths: DataFrame, root: str = ANYWHERE) -> DataFrame:
+    """The `path`, `size` and `modified_us` of the files that the one column of `paths` names."""
     entry = pa.struct(to_arrow_schema(StructType.fromDDL(_LISTING)))
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,16 +65,31 @@ def named_files(paths: DataFrame, folder: str = ANYWHERE, as_text: bool = False)
         for batch in batches:
             asked = batch["path"].to_pylist()
             infos = zip(asked, source.for_each(source.file_info, asked))
-            found = [(path, False, info.size, _microseconds(info)) for path, info in infos if info]
+            found = [(path, False, info.size, microseconds(info)) for path, info in infos if info]
             yield pa.RecordBatch.from_struct_array(pa.array(found, entry))
 
-    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = int(paths.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = paths.toDF("path").dropna().distinct().repartition(n_tasks, "path")
-    return _as_files(checkpoint(wanted.mapInArrow(look_up, _LISTING)), root, as_text)
+    return wanted.mapInArrow(look_up, _LISTING)
+
+
+def as_files(listing: DataFrame, root: str, as_text: bool = False) -> DataFrame:
+    """A listing of `path` and `modified_us` below the URI `root` as a table of loose files."""
+    return listing.select(
+        "path",
+        F.timestamp_micros("modified_us").alias("modified_at"),
+        _content(F.lit(root)).cast("string" if as_text else "binary").alias("content"),
+        F.lit(root).alias("folder"),
+    )
+
+
+def spread_by_size(listing: DataFrame, total_bytes: int) -> DataFrame:
+    n_cores = listing.sparkSession.sparkContext.defaultParallelism
+    return listing.repartition(max(n_cores, total_bytes // BYTES_PER_READ_TASK), "path")
 
 
 def is_loose(files: DataFrame) -> bool:
-    """Whether a table of files came from `read_folder` or `named_files`."""
+    """Whether a table of files stands for loose files, as those of `read_folder` do."""
     return "folder" in files.columns
 
 
@@ -94,32 +102,30 @@ def read_late(files: DataFrame) -> DataFrame:
 
 
 def write_files(
-    rows: DataFrame, folder_by_column: Mapping[str, str], error_column: str | None = None
+    rows: DataFrame, folder_by_column: Mapping[str, str | Folder], error_column: str | None = None
 ) -> DataFrame:
     """Write each row's `content` now, and return the rows without it.
 
-    `folder_by_column` names the columns that hold paths and the folder that each is relative to.
-    A null path writes nothing, and of rows with the same path any one wins. A retried task writes
-    the same files again, which is harmless.
+    `folder_by_column` names the columns that hold paths and the folder that each is relative to. No
+    copy of a row appears until all of them are completely written. A null path writes nothing, and
+    of rows with the same path any one wins. A retried task writes the same files again, which is
+    harmless.
 
-    A failed write fails the job, unless the rows have an `error_column`. It is then noted there,
-    and a row with an error writes nothing further.
+    Storage that keeps failing fails the job. So does a path that can never be written, unless the
+    rows have an `error_column`: it is then noted there, and a row with an error writes nothing.
     """
-    spark = rows.sparkSession
-    roots = {name: f and qualified(spark, f) for name, f in folder_by_column.items()}
+    folders = [as_folder(rows.sparkSession, folder) for folder in folder_by_column.values()]
+    names = list(folder_by_column)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        folders = {name: Folder(root) for name, root in roots.items()}
         for batch in batches:
             errors = batch[error_column].to_pylist() if error_column else [None] * len(batch)
-            for name, folder in folders.items():
-                paths = [None if e else path for path, e in zip(batch[name].to_pylist(), errors)]
-                one_per_path = dict(zip(paths, batch["content"]))
-                one_per_path.pop(None, None)
-                contents = (content.as_buffer() for content in one_per_path.values())
-                write = folder.try_to_write if error_column else folder.write
-                faults = dict(zip(one_per_path, folder.for_each(write, one_per_path, contents)))
-                errors = [error or faults.get(path) for path, error in zip(paths, errors)]
+            paths = enumerate(zip(*(batch[name].to_pylist() for name in names)))
+            wanted = {row: own for row, own in paths if not errors[row]}
+            for row, fault in _write_rows(folders, wanted, batch["content"]).items():
+                if not error_column:
+                    raise fault
+                errors[row] = f"write_failed: {fault}"
             if error_column:
                 at = batch.schema.get_field_index(error_column)
                 batch = batch.set_column(at, error_column, pa.array(errors, pa.string()))
@@ -128,6 +134,16 @@ def write_files(
     return checkpoint(rows.mapInArrow(store, rows.drop("content").schema))
 
 
+def as_folder(
+    spark: SparkSession, folder: str | Folder, options: Mapping[str, Any] | None = None
+) -> Folder:
+    """A location as a `Folder`. Spark need not know the storage of a URI that has `options`."""
+    if isinstance(folder, Folder):
+        return folder
+    as_given = folder == ANYWHERE or (options and scheme_of(folder))
+    return Folder(folder if as_given else qualified(spark, folder), options)
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """`folder` as a full URI, resolved the way Spark's own readers and writers resolve it."""
     system, path = hadoop_path(spark, folder)
@@ -147,7 +163,7 @@ def as_uri(spark: SparkSession, location: str) -> Column:
 
 def tasks_can_open(spark: SparkSession, location: str) -> bool:
     """Whether a location is on storage that Arrow knows, and not only Spark's own readers."""
-    return _URI.fullmatch(qualified(spark, location))["scheme"] in _OPEN_TO_TASKS
+    return scheme_of(qualified(spark, location)) in FILE_SYSTEMS
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -170,6 +186,13 @@ def is_in_use(spark: SparkSession, folder: str) -> bool:
     return system.exists(path) and system.listStatusIterator(path).hasNext()
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure that a folder exists, so that it can be listed before any file is written to it."""
+    system, path = hadoop_path(spark, folder)
+    system.mkdirs(path)
+    return folder
+
+
 def new_output_folder(spark: SparkSession, folder: str) -> str:
     """`folder` as a full URI, after making sure that writing there overwrites nothing."""
     if is_in_use(spark, folder):
@@ -183,149 +206,41 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-class Folder:
-    """A folder on shared storage, or `ANYWHERE`, as one task sees it."""
-
-    def __init__(self, uri: str):
-        self._uri = uri
-        self._opened: dict[str, tuple[fs.FileSystem, str]] = {}
-        self._made: set[str] = set()
-
-    def children(self, path: str) -> Iterator[tuple[str, fs.FileInfo]]:
-        system, location = self._find(path)
-        for info in _entries(system, location):
-            yield posixpath.join(path, info.base_name), info
-
-    def for_each(self, operation: Callable, *arguments: Iterable) -> list:
-        """Like `map`, with several requests under way at once where each one waits on a network."""
-        if self._uri.startswith("file:"):
-            return list(map(operation, *arguments))
-        with ThreadPoolExecutor(_REQUESTS_IN_FLIGHT) as pool:
-            return list(pool.map(operation, *arguments))
-
-    def file_info(self, path: str) -> fs.FileInfo | None:
-        """What is known of a file; None if the path names none, or makes no sense."""
-        try:
-            system, location = self._find(path)
-            info = system.get_file_info(location)
-        except (*LASTING_FAULTS, ValueError):
-            return None
-        except OSError as error:
-            if error.errno not in (errno.ENAMETOOLONG, errno.ELOOP):
-                raise
-            return None
-        return info if info.is_file else None
-
-    def has(self, path: str) -> bool:
-        return self.file_info(path) is not None
-
-    def open(self, path: str) -> pa.NativeFile:
-        system, location = self._find(path)
-        return system.open_input_file(location)
-
-    def read(self, path: str) -> bytes:
-        with self.open(path) as file:
-            return file.read()
-
-    def try_to_read(self, path: str) -> bytes | None:
-        with suppress(*LASTING_FAULTS):
-            return self.read(path)
-
-    def write(self, path: str, content: bytes | pa.Buffer) -> None:
-        with self.create(path) as file:
-            file.write(content)
-
-    def try_to_write(self, path: str, content: bytes | pa.Buffer) -> str | None:
-        """Write a file, or else say why that failed."""
-        try:
-            self.write(path, content)
-        except (OSError, ValueError) as error:
-            return f"write_failed: {error}"
-
-    @contextmanager
-    def create(self, path: str) -> Iterator[pa.NativeFile]:
-        """Open a file for writing so that it appears whole or not at all."""
-        system, target = self._find(confined(path) if self._uri else path)
-        draft = target
-        # Object stores publish an upload atomically; real file systems need a rename for that.
-        if system.type_name in ("local", "hdfs"):
-            parent = posixpath.dirname(target)
-            if parent not in self._made:
-                system.create_dir(parent)
-                self._made.add(parent)
-            draft = f"{parent}/.{uuid.uuid4().hex}.part"
-        try:
-            with system.open_output_stream(draft, compression=None) as file:
-                yield file
-            if draft != target:
-                system.move(draft, target)
-        except Exception:
-            if draft != target:
-                with suppress(OSError):
-                    system.delete_file(draft)
-            raise
-
-    def _find(self, path: str) -> tuple[fs.FileSystem, str]:
-        root = self._uri
-        if root == ANYWHERE:
-            scheme, host, path = _parts(path)
-            root, path = f"{scheme}://{host}/", posixpath.normpath(path).lstrip("/")
-        if root not in self._opened:
-            scheme, host, folder = _parts(root)
-            address = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}{quote(folder)}"
-            self._opened[root] = fs.FileSystem.from_uri(address)
-        system, prefix = self._opened[root]
-        return system, f"{prefix.rstrip('/')}/{path}"
-
-
-def confined(path: str) -> str:
-    """A path from the data, made safe to use below an output folder.
-
-    A name that would leave the folder, or that no file system accepts, becomes its digest.
-    """
-
-    def safe(name: str) -> str:
-        raw = name.encode()
-        unusable = name in (".", "..") or "\0" in name or len(raw) > _LONGEST_NAME_BYTES
-        return hashlib.sha256(raw).hexdigest() if unusable else name
-
-    return "/".join(safe(name) for name in path.split("/") if name)
-
-
 def confined_path(path: Column) -> Column:
     """Where `write_files` puts a path, still relative to its folder: `confined` as a column."""
 
     def safe(name: Column) -> Column:
-        too_long = F.octet_length(name) > _LONGEST_NAME_BYTES
+        too_long = F.octet_length(name) > LONGEST_NAME_BYTES
         unusable = name.isin(".", "..") | name.contains("\0") | too_long
         return F.when(unusable, F.sha2(name, 256)).otherwise(name)
 
     return F.array_join(F.transform(F.split(path, "/"), safe), "/")
 
 
-def _entries(system: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
-    """A mounted folder is listed a batch at a time. Arrow lists other storage only all at once."""
-    if system.type_name != "local":
-        yield from system.get_file_info(fs.FileSelector(folder))
-        return
-    with os.scandir(folder) as entries:
-        for some in batched(entries, _ENTRIES_PER_BATCH):
-            yield from system.get_file_info([entry.path for entry in some])
-
+def _write_rows(
+    folders: Sequence[Folder], paths: Mapping[int, tuple], contents: pa.Array
+) -> dict[int, Exception]:
+    """Write rows by their numbers, and return the faults of those whose path is impossible.
 
-def _parts(uri: str) -> tuple[str, str, str]:
-    if not (parts := _URI.fullmatch(uri)):
-        raise ValueError(f"{uri!r} is not a URI.")
-    return parts["scheme"], parts["host"] or "", parts["path"]
+    Of rows that share their first path one writes that file. The others then write only their
+    further copies, unless it has failed.
+    """
+    leaders = {own[0]: row for row, own in paths.items() if own[0] is not None}
 
+    def write(row: int) -> Exception | None:
+        copies = list(zip(folders, paths[row]))[0 if leaders.get(paths[row][0]) == row else 1 :]
+        try:
+            if copies := [(folder, path) for folder, path in copies if path is not None]:
+                write_together(copies, contents[row].as_buffer())
+        except (OSError, ValueError) as fault:
+            return fault
 
-def _as_files(listing: DataFrame, root: str, as_text: bool) -> DataFrame:
-    return listing.select(
-        "path",
-        F.timestamp_micros("modified_us").alias("modified_at"),
-        _content(F.lit(root)).cast("string" if as_text else "binary").alias("content"),
-        F.lit(root).alias("folder"),
-    )
+    slowest = min(folders, key=lambda folder: folder.is_mounted)
+    by_path = dict(zip(leaders, slowest.for_each(write, leaders.values())))
+    faults = {row: by_path.get(own[0]) for row, own in paths.items()}
+    others = [row for row in paths.keys() - leaders.values() if not faults[row]]
+    faults |= zip(others, slowest.for_each(write, others))
+    return {row: fault for row, fault in faults.items() if fault}
 
 
 def _content(folder: Column) -> Column:
@@ -348,10 +263,10 @@ def _list_files(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
         for batch in batches:
             for parent in batch["path"].to_pylist():
                 entries = (
-                    (path, info.type == fs.FileType.Directory, info.size, _microseconds(info))
+                    (path, info.type == fs.FileType.Directory, info.size, microseconds(info))
                     for path, info in folder.children(parent)
                 )
-                for some in batched(entries, _ENTRIES_PER_BATCH):
+                for some in batched(entries, ENTRIES_PER_BATCH):
                     yield pa.RecordBatch.from_struct_array(pa.array(some, pa.struct(schema)))
 
     levels, total_bytes, n_folders = [], 0, 1
@@ -367,7 +282,3 @@ def _list_files(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
         folders = level.where("is_folder").select("path")
         total_bytes, n_folders = total_bytes + seen["n_bytes"], seen["n_folders"]
     return reduce(DataFrame.unionByName, levels), total_bytes
-
-
-def _microseconds(info: fs.FileInfo) -> int | None:
-    return None if info.mtime_ns is None else info.mtime_ns // 1000

@@ -16,14 +16,15 @@ from urllib.parse import unquote
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from speakerlake.operators.joins import HOT_KEY_ROWS, keep_wanted, left_join, setting
 from speakerlake.scratch import checkpoint_and_observe, new_folder
-from speakerlake.sources.files import ANYWHERE, LASTING_FAULTS, Folder, is_loose, tasks_can_open
+from speakerlake.sources.files import is_loose, tasks_can_open
+from speakerlake.sources.storage import ANYWHERE, LASTING_FAULTS, READ_AHEAD_BYTES, Folder
 from speakerlake.sources.tables import BULKY_PARQUET
 
 # Given an open file or None, its size, and numbered requests: `(number, *values)` for each answer.
@@ -31,7 +32,6 @@ Answer = Callable[[BinaryIO | None, int, Iterable[tuple]], Iterator[tuple]]
 
 _AS_STORED = "as_stored"
 _LOOSE_FILES_PER_TASK = 64
-_READ_AHEAD_BYTES = 1 << 20
 _BATCH_BYTES = 8 << 20
 _ANSWER_BYTES = 1 << 10
 
@@ -47,7 +47,9 @@ def as_stored(files: DataFrame, location: str) -> DataFrame:
 
 
 def with_place(files: DataFrame) -> DataFrame:
-    """Add each file's `place`, if the files are loose or `as_stored`."""
+    """Add each file's `place`, if the files are loose or `as_stored` and do not have one yet."""
+    if "place" in files.columns:
+        return files
     if is_loose(files):
         place = "struct(folder, path AS file, bigint(NULL) AS row, bigint(NULL) AS block)"
         return files.withColumn("place", F.expr(place))
@@ -78,6 +80,19 @@ def locate(rows: DataFrame, files: DataFrame, path: str) -> DataFrame:
     return left_join(rows, placed.select(path, "place"), path)
 
 
+def locate_all(files: DataFrame, *keep: str) -> DataFrame:
+    """The `path`, the columns to `keep` and the `place` of every file."""
+    if "place" in (placed := with_place(files)).columns:
+        return placed.select("path", *keep, "place")
+    return locate(files.select("path", *keep), files, "path")
+
+
+def address(place: str = "place") -> Column:
+    """A place as text: the URI of a file, with `#row=N` for a row of a Parquet file."""
+    file = f"concat_ws('/', nullif({place}.folder, '{ANYWHERE}'), {place}.file)"
+    return F.expr(f"nullif(concat_ws('#row=', {file}, {place}.row), '')")
+
+
 def visit(
     located: DataFrame, arguments: Sequence[str], answer: Answer, added: str, cost: int = 1
 ) -> DataFrame:
@@ -157,7 +172,7 @@ class _Opener:
 
 def read_ahead(file: BinaryIO) -> BinaryIO:
     """A file from `visit` that is read in many small pieces, with few requests to the storage."""
-    return file if isinstance(file, pa.BufferReader) else io.BufferedReader(file, _READ_AHEAD_BYTES)
+    return file if isinstance(file, pa.BufferReader) else io.BufferedReader(file, READ_AHEAD_BYTES)
 
 
 class _ParquetContents:
@@ -165,7 +180,7 @@ class _ParquetContents:
 
     def __init__(self, name: str, file: pa.NativeFile):
         self.name = name
-        self._file = pq.ParquetFile(file, buffer_size=_READ_AHEAD_BYTES, pre_buffer=False)
+        self._file = pq.ParquetFile(file, buffer_size=READ_AHEAD_BYTES, pre_buffer=False)
         self._groups = [self._file.metadata.row_group(n) for n in range(self._file.num_row_groups)]
         self._firsts = list(accumulate((group.num_rows for group in self._groups), initial=0))
         self._group = None

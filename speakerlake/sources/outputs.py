@@ -66,7 +66,7 @@ class OutputTable:
         """Add the rows of a micro-batch exactly once, however often its `tag` comes again."""
         landed = f"{self.folder}/_appended/{_mark(tag)}"
         if not exists(self.spark, landed):
-            self._touch(f"{self.folder}/{_OURS}")
+            self._claim(self.folder)
             draft = f"{self.folder}/_appended/_draft-{uuid.uuid4().hex}"
             self._write(rows, draft)
             self._move(draft, landed)
@@ -75,11 +75,14 @@ class OutputTable:
             self._move(part, posixpath.join(self.folder, *part.split("/")[-depth - 1 :]))
 
     def _write(self, rows: DataFrame, folder: str) -> None:
-        self._touch(f"{folder}/{_OURS}")
+        self._claim(folder)
         writer = rows.write.format(self.file_format).options(**self.options)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.save(folder, mode="append", partitionBy=list(self.partition_by) or None)
 
+    def _claim(self, folder: str) -> None:
+        self._touch(f"{folder}/{_OURS}")
+
     def _touch(self, location: str) -> None:
         system, path = hadoop_path(self.spark, location)
         system.createNewFile(path)

@@ -1,15 +1,26 @@
 """What a job reports: its results table, its errors table and the input it set aside."""
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import batched
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import csv
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from speakerlake.functions.paths import ERRORS_NAME, results_name
 from speakerlake.functions.times import Moment
 from speakerlake.sources import schemas
 from speakerlake.sources.outputs import OutputTable
+from speakerlake.sources.storage import Folder
+
+_BATCHES_PER_FILE = 16
 
 # CSV as spreadsheets and pandas read it (RFC 4180), with values kept to the last blank.
 _PLAIN_CSV = {
@@ -42,6 +53,40 @@ def errors_table(spark: SparkSession, folder: str) -> OutputTable:
     )
 
 
+def copy_reports(
+    outcomes: DataFrame, folder: Folder, start: Moment | None = None, end: Moment | None = None
+) -> None:
+    """Write the results and errors tables of stored `outcomes` to a new folder, with its options.
+
+    Spark's own writers know only the session's credentials, so the tasks write these files as they
+    do the transcripts. A retried task writes the same files again, and `_SUCCESS` comes last.
+    """
+    results, errors = (
+        to_arrow_schema(StructType.fromDDL(ddl)) for ddl in (schemas.RESULTS, schemas.ERRORS)
+    )
+    tables = [
+        (ERRORS_NAME, "csv", errors, True, _as_csv),
+        (results_name(start, end), "parquet", results, False, _as_parquet),
+    ]
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, some in enumerate(batched(batches, _BATCHES_PER_FILE)):
+            part = f"part-{TaskContext.get().partitionId():05d}-{number}"
+            rows = pa.Table.from_batches(some)
+            for name, suffix, schema, failed, encode in tables:
+                if len(own := rows.filter(pc.equal(rows["error"].is_valid(), failed))):
+                    content = encode(own.select(schema.names).cast(schema))
+                    folder.write(f"{name}/{part}.{suffix}", content)
+        yield from ()
+
+    reported = outcomes.select(*results.names, *errors.names)
+    reported.mapInArrow(store, "unused int").write.format("noop").mode("append").save()
+    for name, suffix, schema, _, encode in tables:
+        if not folder.has_folder(name):
+            folder.write(f"{name}/part-00000.{suffix}", encode(schema.empty_table()))
+        folder.write(f"{name}/_SUCCESS", b"")
+
+
 def quarantine_table(spark: SparkSession, folder: str, source: str) -> OutputTable:
     """What was unusable in one source of a job, and why."""
     return OutputTable(spark, f"{folder}/quarantine/{source}", schemas.REJECTS)
@@ -58,3 +103,16 @@ def quarantine(folder: str, source: str, **by_kind: DataFrame) -> None:
     """Record the rejects of one source in place of those of an earlier run."""
     rejects = as_rejects(**by_kind)
     quarantine_table(rejects.sparkSession, folder, source).replace(rejects)
+
+
+def _as_parquet(rows: pa.Table) -> pa.Buffer:
+    sink = pa.BufferOutputStream()
+    pq.write_table(rows, sink)
+    return sink.getvalue()
+
+
+def _as_csv(rows: pa.Table) -> pa.Buffer:
+    sink = pa.BufferOutputStream()
+    sink.write(f"{','.join(rows.column_names)}\n".encode())
+    csv.write_csv(rows, sink, csv.WriteOptions(include_header=False))
+    return sink.getvalue()

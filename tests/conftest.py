@@ -1,11 +1,13 @@
 import os
 from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
+from speakerlake.plans.models import stored_scorer
 from speakerlake.session import build_session
-from speakerlake.sources.archive import Archive
+from speakerlake.sources.archive import TABLE_SCHEMAS, Archive
 from tests import by_hand
 from tests.odd_archive import write_odd_archive
 
@@ -51,6 +53,16 @@ def odd(spark, odd_dir) -> Archive:
     return Archive(spark, odd_dir)
 
 
+@pytest.fixture(scope="session")
+def odd_by_hand(odd_dir) -> by_hand.Archive:
+    return by_hand.Archive(odd_dir)
+
+
+@pytest.fixture(scope="session")
+def scorer(odd):
+    return stored_scorer(odd)
+
+
 @pytest.fixture(scope="session")
 def data_dir(request, odd_dir) -> str:
     """Each archive that the queries are checked on."""
@@ -64,6 +76,14 @@ def expected(data_dir) -> by_hand.Archive:
     return by_hand.Archive(data_dir)
 
 
+@pytest.fixture(scope="session")
+def duck(data_dir):
+    with duckdb.connect() as connection:
+        for table in TABLE_SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        yield connection
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

@@ -18,29 +18,17 @@ from speakerlake.operators.votes import vote_speakers
 from speakerlake.plans import annotate, backfill, backlog
 from speakerlake.plans.annotate_files import annotate_file, annotate_files
 from speakerlake.plans.collect import collect_runs
-from speakerlake.plans.models import stored_scorer
 from speakerlake.queries import annotation, packages, streams
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.reports import errors_table, quarantine_table, results_table
 from speakerlake.sources.store import UnknownVersionError
 from speakerlake.streaming.runner import read_feed
 from speakerlake.streaming.sessions import annotate_feed
-from tests import by_hand
 from tests.compare import assert_same, rows_of
 from tests.made_up import model
 from tests.odd_archive import EARLY, LATE, MEMBERS, NEW_YEAR, SOUND, TALK, version
 
 
-@pytest.fixture(scope="module")
-def scorer(odd):
-    return stored_scorer(odd)
-
-
-@pytest.fixture(scope="module")
-def odd_by_hand(odd_dir):
-    return by_hand.Archive(odd_dir)
-
-
 def event_id(session):
     return (session.event or {}).get("id")
 

@@ -33,7 +33,8 @@ from speakerlake.plans.prepare import prepare_dataset
 from speakerlake.queries import annotation, debate, media, packages, preparation, scores, training
 from speakerlake.sources.archive import TABLE_SCHEMAS, Archive
 from speakerlake.sources.datasets import read_dataset
-from speakerlake.sources.files import Folder, read_folder, write_files
+from speakerlake.sources.files import read_folder, write_files
+from speakerlake.sources.storage import Folder
 from tests.compare import assert_same, plan_of, rows_of
 from tests.made_up import format_block, riff, transcript
 

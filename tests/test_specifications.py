@@ -2,12 +2,10 @@
 
 import importlib
 
-import duckdb
 import numpy as np
 import pytest
 
 from speakerlake.queries import SPECIFICATIONS, debate, media, packages, scores, specification
-from speakerlake.sources.archive import TABLE_SCHEMAS
 from tests.compare import assert_same, rows_of
 
 SPECIFIED_QUERIES = {
@@ -17,14 +15,6 @@ SPECIFIED_QUERIES = {
 }
 
 
-@pytest.fixture(scope="session")
-def duck(data_dir):
-    with duckdb.connect() as connection:
-        for table in TABLE_SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        yield connection
-
-
 @pytest.mark.parametrize("name", SPECIFIED_QUERIES)
 def test_query_meets_its_specification(spark, data_dir, duck, name):
     result, wanted = SPECIFIED_QUERIES[name](spark, data_dir), duck.sql(specification(name))
