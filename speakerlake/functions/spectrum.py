@@ -1,4 +1,4 @@
-"""The voice features that the speaker models take, computed for a batch of audio at a time.
+"""The linear bands that the stored models take, computed for a batch of audio at a time.
 
 Audio is cut into windows of 100 ms, whose Fourier coefficients lie 10 Hz apart. Coefficients 1 to
 24 are paired into 12 bands, and a band's level is ln(1 + its power). The features are the 12 mean
@@ -16,20 +16,25 @@ N_BANDS = 12
 N_FEATURES = 2 * N_BANDS
 
 # Samples are widened to doubles this many at a time, which keeps the work in the CPU cache.
-_SLAB_SAMPLES = 1 << 16
+SLAB_SAMPLES = 1 << 16
 
 
 def band_features(pcm: pa.Array, sample_rate: int, channels: int) -> np.ndarray:
-    """A row of features for each value of `pcm`, which must hold one or more whole windows."""
+    """A row of features for each value of `pcm`, which must hold at least one window."""
     width = sample_rate // WINDOWS_PER_SECOND
-    counts = pc.binary_length(pcm).to_numpy() // (width * channels * SAMPLE_BYTES)
-    samples = np.frombuffer(b"".join(pcm.to_pylist()), "<i2")
-    levels = _band_levels(samples.reshape(-1, width, channels))
+    window_bytes = width * channels * SAMPLE_BYTES
+    counts = pc.binary_length(pcm).to_numpy() // window_bytes
+    whole = (value[: n * window_bytes] for value, n in zip(pcm.to_pylist(), counts.tolist()))
+    samples = np.frombuffer(b"".join(whole), "<i2")
+    return np.hstack(mean_and_spread(_band_levels(samples.reshape(-1, width, channels)), counts))
 
+
+def mean_and_spread(levels: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean and the standard deviation of each run of `counts` rows."""
     firsts = np.cumsum(counts) - counts
     means = np.add.reduceat(levels, firsts) / counts[:, None]
     squares = np.square(levels - np.repeat(means, counts, axis=0))
-    return np.hstack([means, np.sqrt(np.add.reduceat(squares, firsts) / counts[:, None])])
+    return means, np.sqrt(np.add.reduceat(squares, firsts) / counts[:, None])
 
 
 def _band_levels(windows: np.ndarray) -> np.ndarray:
@@ -41,7 +46,7 @@ def _band_levels(windows: np.ndarray) -> np.ndarray:
     basis = np.repeat(waves, channels, axis=0) / (width * channels)
 
     levels = np.empty((n_windows, N_BANDS))
-    step = max(1, _SLAB_SAMPLES // (width * channels))
+    step = max(1, SLAB_SAMPLES // (width * channels))
     for at in range(0, n_windows, step):
         slab = windows[at : at + step].reshape(-1, width * channels).astype(np.float64)
         parts = (slab @ basis).reshape(len(slab), N_BANDS, -1)

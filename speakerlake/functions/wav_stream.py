@@ -1,10 +1,25 @@
-"""Cutting samples out of an open WAV file by seeking, under the same rules as `functions.wav`."""
+"""Cutting samples out of an open WAV file by seeking, under the same rules as `functions.wav`.
+
+A file of more than 4 GiB, which no table cell could hold, is in the variant RF64: its 32-bit
+lengths are all ones, and the true ones stand in a first block 'ds64'.
+"""
 
 import struct
 from dataclasses import dataclass
 from typing import BinaryIO
 
-from speakerlake.functions.wav import EXTENSIBLE_FORMAT, PCM_FORMAT, SAMPLE_BYTES
+import numpy as np
+
+from speakerlake.functions.wav import (
+    EXTENSIBLE_FORMAT,
+    PCM_FORMAT,
+    PLAIN_HEADER_BYTES,
+    SAMPLE_BYTES,
+)
+
+_SEE_DS64 = 0xFFFFFFFF
+# Its tag and length, the lengths of the file and of the data, the frames, and an empty table.
+_DS64 = "<4sIQQQI"
 
 
 @dataclass(frozen=True)
@@ -25,18 +40,46 @@ class Recording:
         self.file.seek(self.data_at + first)
         return self.sample_rate, self.channels, self.file.read(last - first)
 
+    def mono(self, first: int, last: int) -> np.ndarray:
+        """The frames from `first` up to `last` with their channels averaged; silence outside."""
+        frame_bytes = self.channels * SAMPLE_BYTES
+        signal, start, end = np.zeros(last - first), max(first, 0), min(last, self.n_frames)
+        if start < end:
+            self.file.seek(self.data_at + start * frame_bytes)
+            samples = np.frombuffer(self.file.read((end - start) * frame_bytes), "<i2")
+            for channel in range(self.channels):
+                signal[start - first : end - first] += samples[channel :: self.channels]
+        return signal / self.channels
+
+
+def mono_header(sample_rate: int, n_frames: int) -> bytes:
+    """All that comes before the samples in a file of one channel."""
+    layout = PCM_FORMAT, 1, sample_rate, sample_rate * SAMPLE_BYTES, SAMPLE_BYTES, 8 * SAMPLE_BYTES
+    blocks, data_bytes = struct.pack("<4sIHHIIHH", b"fmt ", 16, *layout), n_frames * SAMPLE_BYTES
+    magic, file_bytes = b"RIFF", data_bytes + PLAIN_HEADER_BYTES - 8
+    if file_bytes >= _SEE_DS64:
+        extra = struct.calcsize(_DS64)
+        sizes = file_bytes + extra, data_bytes, n_frames
+        blocks = struct.pack(_DS64, b"ds64", extra - 8, *sizes, 0) + blocks
+        magic, file_bytes, data_bytes = b"RF64", _SEE_DS64, _SEE_DS64
+    opening = struct.pack("<4sI4s", magic, file_bytes, b"WAVE")
+    return opening + blocks + struct.pack("<4sI", b"data", data_bytes)
+
 
 def open_recording(file: BinaryIO | None, size: int) -> tuple[Recording | None, str | None]:
     """The recording in a file of `size` bytes, or else the problem with it. Reads only headers."""
     if file is None or not size:
         return None, "no_audio" if file is None else "empty"
-    magic = file.read(12)
-    if magic[:4] + magic[8:] != b"RIFFWAVE":
+    magic, wide = file.read(12), file.read(struct.calcsize(_DS64))
+    is_wide = size > _SEE_DS64 and magic[:4] + magic[8:] + wide[:4] == b"RF64WAVEds64"
+    if magic[:4] + magic[8:] != b"RIFFWAVE" and not is_wide:
         return None, "not_wav"
     blocks = _find_blocks(file, size)
     if len(blocks) < 2:
         return None, "incomplete_header"
     (format_at, format_bytes), (data_at, data_bytes) = blocks[b"fmt "], blocks[b"data"]
+    if is_wide:
+        data_bytes = struct.unpack(_DS64, wide)[3]
     file.seek(format_at)
     fields = file.read(26)
     if min(format_bytes, len(fields)) < 16:

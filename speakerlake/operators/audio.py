@@ -1,22 +1,26 @@
 """Recordings: describing them, and cutting chunks out of them."""
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import BinaryIO
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.functions import wav
+from speakerlake.functions.resampling import BLOCK_FRAMES
 from speakerlake.functions.wav_stream import open_recording
 from speakerlake.operators.chunks import Chunking
 from speakerlake.sources.files import is_loose
-from speakerlake.sources.in_place import locate, read_ahead, visit, with_place
+from speakerlake.sources.in_place import locate, locate_all, read_ahead, visit
 
 _DESCRIPTION = """size bigint, problem string, channels int, sample_rate int, n_frames bigint,
     duration_ms bigint"""
 _CUT = """chunk_index int, start_ms bigint, end_ms bigint, problem string, n_missing bigint,
     sample_rate int, channels int, pcm binary"""
+_LEVELS = "n_frames bigint, rms double, step_rms double"
 _USUAL_CHUNKS_PER_SEGMENT = 3
 
 
@@ -25,14 +29,24 @@ def describe_audio(files: DataFrame) -> DataFrame:
 
     Of loose files only the headers are read.
     """
-    if is_loose(files):
-        described = visit(with_place(files).select("path", "place"), [], _describe, _DESCRIPTION)
+    if is_loose(files) or "place" in files.columns:
+        described = visit(locate_all(files), [], _describe, _DESCRIPTION)
     else:
         size = F.expr("bigint(length(content)) AS size")
         described = files.select("path", size, wav.describe("content"))
     return described.withColumn("readable", F.col("problem").isNull())
 
 
+def measure_levels(files: DataFrame, *keep: str) -> DataFrame:
+    """Each file's `n_frames` and loudness, with the columns to `keep`; null if it is unreadable.
+
+    `rms` is the root mean square of the samples, with the channels averaged, and `step_rms` that of
+    the differences between neighbors, which grows with the share of high frequencies. Both are null
+    under two frames. A file is read block by block, so it may have any length.
+    """
+    return visit(locate_all(files, *keep), [], _measure, _LEVELS)
+
+
 def slice_audio(
     segments: DataFrame, recordings: DataFrame, chunking: Chunking = Chunking()
 ) -> DataFrame:
@@ -66,6 +80,20 @@ def _describe(file: BinaryIO | None, size: int, requests: Iterable[tuple]) -> It
     return ((number, file and size, problem, *(shape or [None] * 4)) for (number,) in requests)
 
 
+def _measure(file: BinaryIO | None, size: int, requests: Iterable[tuple]) -> Iterator[tuple]:
+    recording, _ = open_recording(file, size)
+    n_frames, levels = recording and recording.n_frames, (None, None)
+    if n_frames and n_frames > 1:
+        power = step_power = 0.0
+        for first in range(0, n_frames, BLOCK_FRAMES):
+            # One frame more gives the step into the next block.
+            signal = recording.mono(first, min(first + BLOCK_FRAMES + 1, n_frames))
+            power += np.square(signal[:BLOCK_FRAMES]).sum()
+            step_power += np.square(np.diff(signal)).sum()
+        levels = math.sqrt(power / n_frames), math.sqrt(step_power / (n_frames - 1))
+    return ((number, n_frames, *levels) for (number,) in requests)
+
+
 def _cut(
     file: BinaryIO | None, size: int, requests: Iterable[tuple], chunking: Chunking
 ) -> Iterator[tuple]:

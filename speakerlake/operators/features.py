@@ -1,28 +1,95 @@
 """From audio to feature vectors."""
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import asdict, dataclass
 from functools import lru_cache, partial
+from typing import Any, ClassVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from speakerlake.functions import wav
+from speakerlake.functions.mel import mel_corners, mel_features
 from speakerlake.functions.spectrum import N_BANDS, WINDOWS_PER_SECOND, band_features
 from speakerlake.functions.vectors import from_matrix
+from speakerlake.sources.retries import Patience, StorageError
 
 # Takes the `pcm` values of one sample rate and channel count; returns a row of numbers for each.
 Encoder = Callable[[pa.Array, int, int], np.ndarray]
 
-_ENCODERS_PER_TASK = 8
+_ENCODERS_KEPT = 8
 _AUDIO_COLUMNS = ["pcm", "sample_rate", "channels"]
 _WINDOW_BYTES = f"(sample_rate div {WINDOWS_PER_SECOND} * channels * {wav.SAMPLE_BYTES})"
 _HAS_WINDOW = f"({_WINDOW_BYTES} > 0 AND length(pcm) >= {_WINDOW_BYTES})"
 
 
+@dataclass(frozen=True)
+class Features:
+    """A kind of features: the mean levels of `n_bands` bands, followed by their deviations."""
+
+    kind: ClassVar[str]
+
+    @property
+    def size(self) -> int:
+        return 2 * self.n_bands
+
+    def settings(self) -> dict[str, Any]:
+        """What a model records of its features, and `parse_features` takes."""
+        return {"kind": self.kind, **asdict(self)}
+
+    def encoder(self) -> Encoder:
+        raise NotImplementedError
+
+
+@dataclass(frozen=True)
+class LinearBands(Features):
+    """The 12 bands from 10 to 240 Hz that linear models take; see `functions.spectrum`."""
+
+    kind = "bands"
+    n_bands = N_BANDS
+
+    def encoder(self) -> Encoder:
+        return band_features
+
+
+@dataclass(frozen=True)
+class MelBands(Features):
+    """Mel bands from 0 Hz to `top_hz`, for real speech at any rate; see `functions.mel`."""
+
+    kind = "mel"
+    n_bands: int = 80
+    top_hz: float = 8000.0
+
+    def __post_init__(self) -> None:
+        if self.n_bands < 1 or self.top_hz <= 0:
+            raise ValueError(f"Mel features need a band and a positive top, unlike {self}.")
+
+    def encoder(self) -> Encoder:
+        return partial(mel_features, n_bands=self.n_bands, top_hz=self.top_hz)
+
+    def n_heard(self, sample_rate: str) -> Column:
+        """How many bands begin below half of a sample rate. The others are always zero."""
+        lower_corners = F.lit(mel_corners(self.n_bands, self.top_hz)[:-2].tolist())
+        return F.size(F.filter(lower_corners, lambda hertz: hertz < F.col(sample_rate) / 2))
+
+
+def parse_features(settings: Mapping[str, Any] | None) -> Features:
+    """The features that a model has recorded. One that records none takes the linear bands."""
+    if settings is None:
+        return LinearBands()
+    try:
+        arguments = dict(settings)
+        kinds = {kind.kind: kind for kind in (LinearBands, MelBands)}
+        return kinds[arguments.pop("kind")](**arguments)
+    except (KeyError, TypeError) as error:
+        raise ValueError(f"Unknown features: {settings}.") from error
+
+
 def decode_examples(examples: DataFrame) -> DataFrame:
     """Turn `audio` into `pcm`, `sample_rate` and `channels`; `problem` marks an unusable row."""
     decoded = examples.drop(*_AUDIO_COLUMNS).select("*", wav.decode("audio")).drop("audio")
@@ -30,47 +97,65 @@ def decode_examples(examples: DataFrame) -> DataFrame:
     return decoded.withColumn("problem", problem)
 
 
-def extract_features(examples: DataFrame) -> DataFrame:
+def extract_features(examples: DataFrame, features: Features = LinearBands()) -> DataFrame:
     """Turn each example's `audio` into `features`, or else name the `problem` with it."""
-    featured = with_band_features(decode_examples(examples))
+    featured = with_features(decode_examples(examples), features)
     return featured.withColumn("problem", F.coalesce("problem", "failure")).drop("failure")
 
 
-def with_band_features(slices: DataFrame) -> DataFrame:
-    """Turn cut audio into the `features` of `functions.spectrum`; null if it is under 100 ms."""
-    whole_windows = f"substring(pcm, 1, int(length(pcm) div {_WINDOW_BYTES} * {_WINDOW_BYTES}))"
-    trimmed = slices.withColumn("pcm", F.expr(f"if({_HAS_WINDOW}, {whole_windows}, NULL)"))
-    return encode_audio(trimmed, lambda: band_features)
+def with_features(slices: DataFrame, features: Features = LinearBands()) -> DataFrame:
+    """Turn cut audio into `features`, which are null if it is under 100 ms."""
+    return encode_audio(_with_a_window(slices), features.encoder)
+
+
+def with_own_features(slices: DataFrame, settings: Column) -> DataFrame:
+    """Like `with_features`, giving each row the kind that its `settings`, a JSON text, name."""
+
+    def load(text: str) -> Encoder:
+        return parse_features(json.loads(text)).encoder()
+
+    described = _with_a_window(slices).withColumn("_settings", settings)
+    return encode_audio(described, load, "_settings").drop("_settings")
 
 
 def encode_audio(slices: DataFrame, load: Callable[..., Encoder], *by: str) -> DataFrame:
     """Turn cut audio into `features`, with the encoder that `load` gives for the columns `by`.
 
     Features are null without samples, or if one of those columns is. If loading or running the
-    encoder raises, the text goes into `failure` for just the rows that it fails on.
+    encoder raises, the text goes into `failure` for just the rows that it fails on. Faults of input
+    and output are no row's failure: they are tried again, and fail the task if they last.
     """
+    dropped = ["pcm", "channels"]
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder_for = lru_cache(_ENCODERS_PER_TASK)(partial(_attempt, load))
+        encoder_for = keep_loaded(load)
         for batch in batches:
-            features, failures = _encode_batch(batch, encoder_for, by)
-            others = batch.drop_columns(_AUDIO_COLUMNS)
+            features, failures = encode_batch(batch, encoder_for, by)
+            others = batch.drop_columns(dropped)
             yield others.append_column("features", features).append_column("failure", failures)
 
-    kept = [field for field in slices.schema if field.name not in _AUDIO_COLUMNS]
+    kept = [field for field in slices.schema if field.name not in dropped]
     added = StructType.fromDDL("features array<double>, failure string")
     return slices.mapInArrow(encode_batches, StructType([*kept, *added]))
 
 
-def band_levels(featured: DataFrame, *keep: str) -> DataFrame:
-    """`features` in long form: `band` from 1, with its `mean_level` and `sd_level`."""
-    bands = f"posexplode(slice(features, 1, {N_BANDS})) AS (n, mean_level)"
-    return featured.selectExpr(*keep, "features", bands).selectExpr(
-        *keep, "n + 1 AS band", "mean_level", f"features[n + {N_BANDS}] AS sd_level"
+def band_levels(featured: DataFrame, *keep: str, n_listed: Column | None = None) -> DataFrame:
+    """`features` in long form: `band` from 1, up to any `n_listed`, `mean_level` and `sd_level`."""
+    n_bands = F.expr("int(size(features) / 2)")
+    means = F.slice("features", 1, n_bands if n_listed is None else n_listed)
+    spreads = F.slice("features", n_bands + 1, F.size(means))
+    levels = F.arrays_zip(means, spreads).cast("array<struct<mean_level double, sd_level double>>")
+    return featured.select(*keep, F.posexplode(levels).alias("n", "levels")).selectExpr(
+        *keep, "n + 1 AS band", "levels.*"
     )
 
 
-def _encode_batch(
+def keep_loaded(load: Callable[..., Encoder]) -> Callable:
+    """`load` as `encode_batch` takes it: remembering a few encoders, or why a model has none."""
+    return lru_cache(_ENCODERS_KEPT)(partial(_attempt, load))
+
+
+def encode_batch(
     batch: pa.RecordBatch, encoder_for: Callable, by: tuple[str, ...]
 ) -> tuple[pa.Array, pa.Array]:
     """Encode rows of one kind together. If that fails, halve them until the culprits are found."""
@@ -97,11 +182,15 @@ def _encode_batch(
     return pa.concat_arrays(parts).take(places), pa.array(failures, pa.string())
 
 
+def _with_a_window(slices: DataFrame) -> DataFrame:
+    return slices.withColumn("pcm", F.expr(f"if({_HAS_WINDOW}, pcm, NULL)"))
+
+
 def _attempt(function: Callable, *arguments) -> tuple[object, str | None]:
     """The result of a caller's code, or the text of whatever it raises about its input."""
     try:
-        return function(*arguments), None
-    except (MemoryError, ImportError):
+        return Patience().attempt(function, *arguments), None
+    except (MemoryError, ImportError, StorageError):
         raise
     except Exception as error:
         return None, f"{type(error).__name__}: {error}"

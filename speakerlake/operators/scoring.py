@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from speakerlake.functions.vectors import from_matrix, softmax, to_matrix
-from speakerlake.operators.features import with_band_features
+from speakerlake.operators.features import with_features
 from speakerlake.operators.joins import measure
 
 # A row per label: its weights, then its bias.
@@ -71,7 +71,7 @@ class LinearScorer:
         return rows.join(hashes, "package", "left")
 
     def score(self, slices: DataFrame) -> DataFrame:
-        return self.score_features(with_band_features(slices))
+        return self.score_features(with_features(slices))
 
     def score_features(self, featured: DataFrame) -> DataFrame:
         """Like `score`, for rows that have their `features` already."""

@@ -20,7 +20,7 @@ from speakerlake.functions.paths import (
 )
 from speakerlake.functions.times import this_second
 from speakerlake.operators.examples import SPLITS
-from speakerlake.operators.features import extract_features
+from speakerlake.operators.features import Features, LinearBands, extract_features
 from speakerlake.operators.manifests import (
     drop_training_artifacts,
     in_folder,
@@ -52,20 +52,26 @@ class EmptySplitError(ValueError):
 
 
 def usable_features(
-    examples: DataFrame, report_folder: str | None = None, required: Sequence[str] = ()
+    examples: DataFrame,
+    report_folder: str | None = None,
+    required: Sequence[str] = (),
+    features: Features = LinearBands(),
 ) -> DataFrame:
     """The usable examples with `features` for audio, checkpointed so that audio is read once.
 
     The others are counted in the log, and listed with their reasons below any `report_folder`.
     """
-    return _counted_features(examples, report_folder, required)[0]
+    return _counted_features(examples, report_folder, required, features)[0]
 
 
 def _counted_features(
-    examples: DataFrame, report_folder: str | None, required: Sequence[str]
+    examples: DataFrame,
+    report_folder: str | None,
+    required: Sequence[str],
+    features: Features = LinearBands(),
 ) -> tuple[DataFrame, dict[str, int]]:
     featured, observed = checkpoint_and_observe(
-        extract_features(examples),
+        extract_features(examples, features),
         n_unusable="count(problem)",
         **{split: f"count_if(problem IS NULL AND split = '{split}')" for split in SPLITS},
     )

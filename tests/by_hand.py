@@ -53,6 +53,31 @@ def features(frames: np.ndarray, rate: int) -> np.ndarray:
     return np.concatenate([levels.mean(axis=0), levels.std(axis=0)])
 
 
+def mel_corners() -> list[float]:
+    return [700 * (math.exp(corner / 81 * math.log(1 + 8000 / 700)) - 1) for corner in range(82)]
+
+
+def mel_features(frames: np.ndarray, rate: int) -> np.ndarray:
+    """By the definition of the Fourier transform, without a fast one."""
+    n, signal, corners = rate // 10, frames.mean(axis=1), mel_corners()
+    j, k = np.arange(n), np.arange(n // 2 + 1)
+    waves = np.exp(-2j * np.pi * np.outer(k, j) / n) * (0.5 - 0.5 * np.cos(2 * np.pi * j / n))
+    triangles = [np.interp(k * rate / n, corners[b : b + 3], [0, 1, 0]) for b in range(80)]
+    windows = (signal[at : at + n] for at in range(0, len(signal) - n + 1, n // 2))
+    levels = [np.log(1 + triangles @ np.abs(waves @ window) ** 2 / n**2) for window in windows]
+    return np.concatenate([np.mean(levels, axis=0), np.std(levels, axis=0)])
+
+
+def ideal_levels(sound: Record, rate: int, cut_off: float) -> tuple[float, float]:
+    """`rms` and `step_rms` after a conversion to `rate` that cuts off sharply at `cut_off` Hz."""
+    seconds = 2 * (len(sound.frames) // sound.rate + 2)
+    spectrum = np.fft.rfft(sound.frames.mean(axis=1), seconds * sound.rate)
+    kept = spectrum[: math.ceil(cut_off * seconds)]
+    signal = np.fft.irfft(kept, seconds * rate)[: len(sound.frames) * rate // sound.rate]
+    samples = np.rint(signal * rate / sound.rate).clip(-32768, 32767)
+    return math.sqrt(np.mean(samples**2)), math.sqrt(np.mean(np.diff(samples) ** 2))
+
+
 def logits(model: dict, vector: np.ndarray) -> np.ndarray:
     return np.array(model["weights"]) @ vector + model["bias"]
 

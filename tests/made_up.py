@@ -40,6 +40,16 @@ def recording(turns, rate: int = 500, channels: int = 1, seed: int = 0, notes: b
     return riff(format_block(rate, channels), notes, samples)
 
 
+def tones(pitches: Sequence[float], n_frames: int, rate: int) -> np.ndarray:
+    return sum(3000 * np.sin(2 * np.pi * pitch * np.arange(n_frames) / rate) for pitch in pitches)
+
+
+def wav_of(signal: np.ndarray, rate: int) -> bytes:
+    """A file of frames, which have a column for each channel if there are several."""
+    frames = np.rint(signal).astype("<i2").reshape(len(signal), -1)
+    return riff(format_block(rate, frames.shape[1]), block(b"data", frames.tobytes()))
+
+
 def transcript(*sentences: tuple | dict | None, **fields) -> str:
     """A sentence is `(start, end)` or `(start, end, speaker)` in seconds, or its JSON value."""
 
