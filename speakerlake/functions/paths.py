@@ -16,9 +16,14 @@ MODEL_PACKAGE_SUFFIX = "/model"
 DATA_PACKAGE_SUFFIX = "/training-data"
 MODEL_FOLDER = "trained-model"
 MODEL_FILE = "model.json"
+PIPELINE_FILE = "pipeline.json"
+PIPELINE_FOLDER = "pipeline"
 EVALUATION_FILE = "evaluation.json"
 NETWORK_PACKAGE_SUFFIX = "/network"
 
+# Marks a model folder in a cache as completely fetched.
+PULLED_MARK = "_PULLED"
+
 # Matches the names that `run_folder` gives.
 RUN_FOLDER_GLOB = f"{'[0-9]' * 8}T{'[0-9]' * 6}"
 

@@ -1,22 +1,36 @@
 """Getting speaker models out of a package store, as files or ready for scoring."""
 
+import logging
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speakerlake.functions.documents import linear_model
-from speakerlake.functions.paths import MODEL_FILE, MODEL_FOLDER, is_model_package, package_instance
+from speakerlake.functions.paths import (
+    MODEL_FILE,
+    MODEL_FOLDER,
+    PIPELINE_FILE,
+    PULLED_MARK,
+    is_model_package,
+    package_instance,
+)
 from speakerlake.operators.manifests import in_folder, is_intact, select_prefix
+from speakerlake.operators.pipelines import PipelineScorer, SpeakerPipeline
 from speakerlake.operators.scoring import LinearScorer, Scorer, SingleModel
 from speakerlake.operators.versions import choose_versions, package_pins
 from speakerlake.plans.snapshots import damaged_files, deliver
-from speakerlake.scratch import checkpoint
-from speakerlake.session import one_row
+from speakerlake.scratch import checkpoint, checkpoint_and_observe, new_folder
+from speakerlake.session import local_table, one_row, run_together
 from speakerlake.sources.archive import Archive
-from speakerlake.sources.files import named_files, qualified
+from speakerlake.sources.files import as_folder, named_files, qualified
 from speakerlake.sources.reports import quarantine
+from speakerlake.sources.retries import despite_storage_faults
 from speakerlake.sources.store import PackageSource, UnknownVersionError
 from speakerlake.sources.tables import BatchTable
 
+log = logging.getLogger(__name__)
+
 
 def instance_versions(archive: Archive, model_hash: str | None = None) -> DataFrame:
     """`(package, top_hash)` of each instance's model: the pinned version, or else the latest.
@@ -38,22 +52,47 @@ def load_models(
     model_folder: str = MODEL_FOLDER,
     cache_folder: str | None = None,
 ) -> DataFrame:
-    """The rows of `chosen` whose `top_hash` holds an intact, well-formed model, with that `model`.
+    """The rows of `chosen` whose `top_hash` holds an intact linear model, with that `model`.
 
     With a `cache_folder`, the store is asked only for versions that no earlier run has fetched.
     """
-    key = F.col("logical_key") == f"{model_folder}/{MODEL_FILE}"
-    if cache_folder is None:
-        documents = store.files_of(chosen, key).where(is_intact())
-    else:
-        schema = "top_hash string, logical_key string, content binary"
-        cache = BatchTable(chosen.sparkSession, cache_folder, schema)
-        wanted = chosen.select("top_hash").distinct()
-        lacking = wanted.join(cache.read().where(key), "top_hash", "left_anti")
-        if not lacking.isEmpty():
-            cache.append(store.files_of(lacking, key).where(is_intact()))
-        documents = chosen.join(cache.read().where(key), "top_hash")
-    return _well_formed(documents, *chosen.columns)
+    documents = _model_documents(store, chosen, model_folder, cache_folder)
+    return _well_formed(documents.where("NOT is_pipeline"), *chosen.columns)
+
+
+def pull_pipelines(
+    store: PackageSource,
+    chosen: DataFrame,
+    model_folder: str = MODEL_FOLDER,
+    cache_folder: str | None = None,
+) -> dict[str, SpeakerPipeline]:
+    """Load the MLlib models of the versions `(package, top_hash)`, by package.
+
+    A version with a damaged file or an unusable description is left out, with a warning. With a
+    `cache_folder`, the store is asked only for versions that no earlier run has fetched.
+    """
+    spark, versions = chosen.sparkSession, dict(chosen.select("package", "top_hash").collect())
+    cache = as_folder(spark, f"{cache_folder or new_folder(spark, 'models')}/pipelines")
+    marks = {top_hash: f"{top_hash}/{model_folder}/{PULLED_MARK}" for top_hash in versions.values()}
+    if lacking := [(top_hash,) for top_hash, mark in marks.items() if not cache.has(mark)]:
+        wanted = local_table(spark, lacking, "top_hash string")
+        target = F.concat_ws("/", "top_hash", "logical_key")
+        delivered = deliver(store.files_of(wanted, in_folder(model_folder)), target, cache.uri)
+        for top_hash, is_whole in delivered.groupBy("top_hash").agg(F.bool_and("intact")).collect():
+            if is_whole:
+                cache.write(marks[top_hash], b"")
+
+    def load(top_hash: str) -> SpeakerPipeline | None:
+        try:
+            if not cache.has(marks[top_hash]):
+                raise ValueError("Its files are missing or damaged.")
+            return SpeakerPipeline.load(spark, f"{cache}/{top_hash}/{model_folder}", top_hash)
+        except ValueError as fault:
+            log.warning("Version %s holds no usable model. %s", top_hash, fault)
+            return None
+
+    loaded = dict(zip(marks, run_together(spark, *(partial(load, one) for one in marks))))
+    return {package: loaded[one] for package, one in sorted(versions.items()) if loaded[one]}
 
 
 def folder_models(folders: DataFrame) -> DataFrame:
@@ -71,6 +110,9 @@ def folder_scorer(spark: SparkSession, folder: str) -> Scorer:
     """A scorer for every instance from a model folder at hand, such as `pull_model` writes."""
     uri = qualified(spark, folder)
     models = folder_models(one_row(spark, folder=uri))
+    if as_folder(spark, uri).has(PIPELINE_FILE):
+        pipelines = {uri: SpeakerPipeline.load(spark, uri, top_hash=uri)}
+        return SingleModel(PipelineScorer(pipelines, LinearScorer(models)), uri)
     if models.isEmpty():
         raise FileNotFoundError(f"{folder} holds no well-formed {MODEL_FILE}.")
     return SingleModel(LinearScorer(models), uri)
@@ -81,10 +123,30 @@ def stored_scorer(
     model_hash: str | None = None,
     model_folder: str = MODEL_FOLDER,
     cache_folder: str | None = None,
-) -> LinearScorer:
-    """A scorer with the model of every instance, each fetched once."""
-    chosen = instance_versions(archive, model_hash)
-    return LinearScorer(load_models(archive.store, chosen, model_folder, cache_folder))
+) -> LinearScorer | PipelineScorer:
+    """A scorer with the model of every instance, linear or MLlib, each fetched once.
+
+    A load that the storage breaks off is tried again.
+    """
+
+    def load() -> LinearScorer | PipelineScorer:
+        store, chosen = archive.store, instance_versions(archive, model_hash)
+        documents, observed = checkpoint_and_observe(
+            _model_documents(store, chosen, model_folder, cache_folder),
+            n_pipelines="count_if(is_pipeline)",
+        )
+        linear = LinearScorer(_well_formed(documents.where("NOT is_pipeline"), *chosen.columns))
+        if not observed["n_pipelines"]:
+            return linear
+        wanted = documents.where("is_pipeline")
+        return PipelineScorer(pull_pipelines(store, wanted, model_folder, cache_folder), linear)
+
+    return despite_storage_faults(load)
+
+
+def stored_linear_scorer(archive: Archive) -> LinearScorer:
+    """The linear ones of the instances' models, which can also score features that are at hand."""
+    return LinearScorer(load_models(archive.store, instance_versions(archive)))
 
 
 def pull_model(
@@ -132,6 +194,26 @@ def pull_instance_models(
     return intact.select("instance", "relative_path", "top_hash", "size", "sha256")
 
 
+def _model_documents(
+    store: PackageSource, chosen: DataFrame, model_folder: str, cache_folder: str | None
+) -> DataFrame:
+    """`chosen` with the `content` of the intact file that states its model, and `is_pipeline`."""
+    linear_key, pipeline_key = (f"{model_folder}/{name}" for name in (MODEL_FILE, PIPELINE_FILE))
+    keys = F.col("logical_key").isin(linear_key, pipeline_key)
+    if cache_folder is None:
+        documents = store.files_of(chosen, keys).where(is_intact())
+    else:
+        schema = "top_hash string, logical_key string, content binary"
+        cache = BatchTable(chosen.sparkSession, cache_folder, schema)
+        wanted = chosen.select("top_hash").distinct()
+        lacking = wanted.join(cache.read().where(keys), "top_hash", "left_anti")
+        if not lacking.isEmpty():
+            cache.append(store.files_of(lacking, keys).where(is_intact()))
+        documents = chosen.join(cache.read().where(keys), "top_hash")
+    is_pipeline = (F.col("logical_key") == pipeline_key).alias("is_pipeline")
+    return documents.select(*chosen.columns, "content", is_pipeline)
+
+
 def _well_formed(documents: DataFrame, *keep: str) -> DataFrame:
     model = F.explode(F.array_compact(F.array(linear_model())))
     return documents.select(*keep, model.alias("model"))

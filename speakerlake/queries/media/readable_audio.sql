@@ -1,10 +1,12 @@
--- The recordings and clips that are whole 16-bit PCM WAV files, with their format and samples.
+-- The recordings, clips and examples that are whole 16-bit PCM WAV files, with format and samples.
 -- Positions count from 1. Numbers are little-endian, hence the reversed bytes.
 WITH RECURSIVE files AS (
     SELECT * FROM (
         SELECT 'recording' AS kind, path, content FROM audio_files
         UNION ALL
         SELECT 'clip', path, content FROM clip_files
+        UNION ALL
+        SELECT 'example', example_id::VARCHAR, audio FROM prepared_examples
     )
     WHERE content[1:4] = 'RIFF' AND content[9:12] = 'WAVE'
 ),

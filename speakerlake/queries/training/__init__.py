@@ -10,12 +10,13 @@ from speakerlake.operators import features, metrics
 from speakerlake.operators.annotate import Rules
 from speakerlake.operators.examples import SPLITS
 from speakerlake.operators.neighbors import nearest_neighbors
+from speakerlake.operators.pipelines import random_forest
 from speakerlake.operators.scoring import LinearScorer, label_probabilities, predict
 from speakerlake.operators.training import DiscriminantTrainer, LogisticTrainer
 from speakerlake.operators.transcripts import SENTENCE_KEY
-from speakerlake.plans import experiments, train
+from speakerlake.plans import experiments, rollout, train
 from speakerlake.plans.annotate import annotate_sessions
-from speakerlake.plans.models import load_models, pull_model, stored_scorer
+from speakerlake.plans.models import load_models, pull_model, stored_linear_scorer
 from speakerlake.scratch import new_folder
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.datasets import read_dataset
@@ -35,6 +36,29 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return _published_versions(store)
 
 
+def train_and_evaluate_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and evaluate a random forest on mel features, and list the two published versions."""
+    folder = new_folder(spark, "train_forest")
+    store, examples = PackageStore(spark, f"{folder}/store"), Archive(spark, data_dir).examples
+    rollout.train_and_evaluate_pipeline(
+        examples, random_forest(), store, MODEL_PACKAGE, report_folder=folder
+    )
+    return _published_versions(store)
+
+
+def roll_out_speech_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each instance with labeled audio a forest on mel features, and annotate the archive."""
+    archive, folder = Archive(spark, data_dir), new_folder(spark, "roll_out")
+    store = PackageStore(spark, f"{folder}/store")
+    done = rollout.roll_out(archive, archive.examples, random_forest(), store, f"{folder}/output")
+    return done.run.annotation.sentences("package", "model_hash").select(
+        *SENTENCE_KEY,
+        done.scorer.feature_kind().alias("features"),
+        F.col("model_hash").alias("top_hash"),
+        *("n_chunks", "best_label", "confidence", "speaker_name"),
+    )
+
+
 def finetune_speech_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune the pretrained network on the examples, and list the two published versions."""
     archive, folder = Archive(spark, data_dir), new_folder(spark, "finetune")
@@ -140,17 +164,25 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.band_levels(featured, "example_id")
 
 
+def extract_mel_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mel levels of every usable example, in the bands that its sample rate reaches."""
+    examples = Archive(spark, data_dir).examples.select("example_id", "split", "audio")
+    mel = features.MelBands()
+    featured = train.usable_features(examples, new_folder(spark, "mel_features"), features=mel)
+    return features.band_levels(featured, "example_id", n_listed=mel.n_heard("sample_rate"))
+
+
 def score_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each speaker's probability for every example, by the stored model of its instance."""
     archive = Archive(spark, data_dir)
-    scored = stored_scorer(archive).score_features(_featured(archive.examples, "example_id"))
-    return label_probabilities(scored, "example_id")
+    featured = _featured(archive.examples, "example_id")
+    return label_probabilities(stored_linear_scorer(archive).score_features(featured), "example_id")
 
 
 def evaluate_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and loss of each instance's stored model on validation data."""
     valid = _featured(_splits(spark, data_dir, "valid"), "instance", "label")
-    scored = stored_scorer(Archive(spark, data_dir)).score_features(valid)
+    scored = stored_linear_scorer(Archive(spark, data_dir)).score_features(valid)
     return metrics.evaluate(predict(scored), ["instance"])
 
 
@@ -158,14 +190,14 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which speakers the stored models take for one another."""
     archive = Archive(spark, data_dir)
     featured = _featured(archive.examples, "instance", "split", "label")
-    predictions = predict(stored_scorer(archive).score_features(featured))
+    predictions = predict(stored_linear_scorer(archive).score_features(featured))
     return metrics.confusion_matrix(predictions, ["instance", "split"])
 
 
 def calibrate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The temperature that makes each stored model's confidence match how often it is right."""
     valid = _featured(_splits(spark, data_dir, "valid"), "instance", "label")
-    with_logits = stored_scorer(Archive(spark, data_dir)).with_logits(valid)
+    with_logits = stored_linear_scorer(Archive(spark, data_dir)).with_logits(valid)
     return metrics.fit_temperature(with_logits, ["instance"])
 
 
