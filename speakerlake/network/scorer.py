@@ -1,31 +1,47 @@
-"""Running networks over cut audio. A task loads those it needs from shared storage."""
+"""Running networks over cut audio.
+
+A Python worker loads a network when it first needs it, and keeps it for all later tasks and jobs of
+the same scorer. Spark ships the networks' files to the executors if they measure less than the
+broadcast limit; larger ones are read from shared storage, still once per worker.
+"""
 
 import json
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from speakerlake.functions.paths import MODEL_FOLDER, MODEL_PACKAGE_SUFFIX, NETWORK_PACKAGE_SUFFIX
+from pyspark.sql.types import StructType
+
+from speakerlake.functions.paths import (
+    MODEL_FOLDER,
+    MODEL_PACKAGE_SUFFIX,
+    NETWORK_PACKAGE_SUFFIX,
+    PULLED_MARK,
+)
 from speakerlake.network.layers import SAMPLE_RATE, Network, waveforms
-from speakerlake.operators.features import Encoder, encode_audio
-from speakerlake.operators.joins import broadcast_if_small
+from speakerlake.operators.features import Encoder, encode_batch, keep_loaded
+from speakerlake.operators.joins import BROADCAST_LIMIT, broadcast_if_small, setting
 from speakerlake.operators.scoring import Scorer, SingleModel
 from speakerlake.operators.versions import choose_versions
 from speakerlake.plans.models import pull_model
 from speakerlake.plans.snapshots import damaged_files, deliver
+from speakerlake.scratch import checkpoint_and_observe
 from speakerlake.session import one_row
-from speakerlake.sources.files import Folder, named_files, qualified
+from speakerlake.sources.files import as_files, look_up_files, named_files, qualified
 from speakerlake.sources.reports import quarantine
+from speakerlake.sources.storage import ANYWHERE, Folder
 from speakerlake.sources.store import PackageSource
 
 NETWORK_FILE = "network.json"
 ONNX_FILE = "network.onnx"
 
-_PULLED_MARK = "_PULLED"
+_CHUNKS_PER_CALL = 2048
+_PREDICTION = "probabilities array<double>, failure string"
 
 
 class NetworkScorer:
@@ -41,6 +57,11 @@ class NetworkScorer:
         labeled = wanted.join(documents.select("path", labels.alias("labels")), "path")
         is_usable = "size(labels) > 0 AND array_distinct(array_compact(labels)) = labels"
         self._networks = broadcast_if_small(labeled.where(is_usable))
+        make_predictor = partial(_predictor, _ship(networks))
+        # The mark keeps Spark from repeating the call for each use of its result.
+        self._predict = predict_batch_udf(
+            make_predictor, return_type=StructType.fromDDL(_PREDICTION), batch_size=_CHUNKS_PER_CALL
+        ).asNondeterministic()
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, top_hash: str | None = None) -> Scorer:
@@ -63,9 +84,9 @@ class NetworkScorer:
         """A stored version, or the latest, pulled below `cache_folder` unless it is there."""
         spark, top_hash = store.versions.sparkSession, store.resolve(package, top_hash)
         folder = qualified(spark, f"{cache_folder}/{top_hash}/{model_name}")
-        if not Folder(folder).has(_PULLED_MARK):
+        if not Folder(folder).has(PULLED_MARK):
             pull_model(store, package, folder, top_hash, model_name)
-            Folder(folder).write(_PULLED_MARK, b"")
+            Folder(folder).write(PULLED_MARK, b"")
         return cls.from_folder(spark, folder, top_hash)
 
     @classmethod
@@ -93,19 +114,22 @@ class NetworkScorer:
 
     def score(self, slices: DataFrame) -> DataFrame:
         networks = self._networks.selectExpr("package", "folder AS _folder", "labels")
-        scored = encode_audio(slices.join(networks, "package", "left"), load_network, "_folder")
-        return scored.withColumn("probabilities", F.col("features")).drop("_folder")
+        audio = "pcm", F.zeroifnull("sample_rate"), F.zeroifnull("channels")
+        predicted = slices.join(networks, "package", "left").withColumn(
+            "_prediction", self._predict("_folder", *audio)
+        )
+        chances = F.expr("if(size(_prediction.probabilities) > 0, _prediction.probabilities, NULL)")
+        failure = F.expr("nullif(_prediction.failure, '')")
+        added = {"features": chances, "probabilities": chances, "failure": failure}
+        return predicted.withColumns(added).drop("pcm", "channels", "_folder", "_prediction")
 
 
-def load_network(uri: str) -> Encoder:
+def load_network(read: Callable[[str], bytes | None], folder: str) -> Encoder:
     """An encoder that gives the probabilities of the network in a folder, by sorted label."""
-    folder = Folder(uri)
-    document = json.loads(folder.read(NETWORK_FILE))
-    labels = document["labels"]
-    if folder.has(ONNX_FILE):
-        classify = _onnx_classifier(folder.read(ONNX_FILE))
-    else:
-        classify = Network.from_document(document).classify
+    document = json.loads(read(f"{folder}/{NETWORK_FILE}"))
+    labels, graph = document["labels"], read(f"{folder}/{ONNX_FILE}")
+    is_spelled_out = graph is None
+    classify = Network.from_document(document).classify if is_spelled_out else _run_onnx(graph)
 
     def by_label(waves: np.ndarray) -> np.ndarray:
         chances = classify(waves)
@@ -125,7 +149,47 @@ def waveform_encoder(run: Callable[[np.ndarray], np.ndarray], wanted_rate: int)
     return encode
 
 
-def _onnx_classifier(graph: bytes) -> Callable[[np.ndarray], np.ndarray]:
+def _ship(networks: DataFrame) -> Broadcast:
+    """Broadcast the networks' files by their URIs, or None if they are too large for that."""
+    names = F.explode(F.lit([NETWORK_FILE, ONNX_FILE]))
+    paths = networks.select("folder", names.alias("name")).selectExpr("folder || '/' || name")
+    listing, observed = checkpoint_and_observe(look_up_files(paths), size="coalesce(sum(size), 0)")
+    files = None
+    if observed["size"] <= setting(networks, BROADCAST_LIMIT):
+        files = dict(as_files(listing, ANYWHERE).select("path", "content").collect())
+    return networks.sparkSession.sparkContext.broadcast(files)
+
+
+def _predictor(shipped: Broadcast) -> Callable[..., list[dict]]:
+    """The function that a worker keeps. It cannot return nulls, so empty values stand for them."""
+    files, storage = shipped.value, Folder(ANYWHERE)
+
+    def read(uri: str) -> bytes | None:
+        if files is not None:
+            return files.get(uri)
+        is_optional = uri.endswith(ONNX_FILE)
+        return None if is_optional and not storage.has(uri) else storage.read(uri)
+
+    encoder_for, nothing = keep_loaded(partial(load_network, read)), np.zeros(0)
+
+    def predict(
+        folders: np.ndarray, pcm: np.ndarray, rates: np.ndarray, channels: np.ndarray
+    ) -> list[dict]:
+        columns = {
+            "folder": pa.array(folders, pa.string(), from_pandas=True),
+            "pcm": pa.array(pcm, pa.binary(), from_pandas=True),
+        }
+        batch = pa.record_batch(columns | {"sample_rate": rates, "channels": channels})
+        chances, failures = encode_batch(batch, encoder_for, ("folder",))
+        return [
+            {"probabilities": nothing if own is None else own, "failure": failure or ""}
+            for own, failure in zip(chances.to_numpy(zero_copy_only=False), failures.to_pylist())
+        ]
+
+    return predict
+
+
+def _run_onnx(graph: bytes) -> Callable[[np.ndarray], np.ndarray]:
     try:
         import onnxruntime
     except ImportError as error:

@@ -1,13 +1,19 @@
 """Neural models. The networks built here are made up: they listen for each test voice's pitch."""
 
 import json
+import os
+import uuid
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from speakerlake.network import scorer as network_scorer
 from speakerlake.network.finetune import Schedule, finetune_network
 from speakerlake.network.layers import Network
 from speakerlake.network.scorer import NetworkScorer
+from speakerlake.operators.features import decode_examples
+from speakerlake.operators.joins import BROADCAST_LIMIT
 from speakerlake.operators.sessions import session_meta
 from speakerlake.plans.annotate import annotate_sessions, find_speakers
 from speakerlake.plans.train import with_details
@@ -115,6 +121,38 @@ def test_a_failure_of_a_network_is_the_error_of_its_session(odd, tmp_path):
     assert [errors[id] for id in ("007", "b-undated", "of-d")] == [None, None, "no_model"]
 
 
+@pytest.mark.parametrize("is_shipped", [True, False])
+def test_a_worker_loads_a_network_once_and_outlasts_a_failed_load(
+    odd, odd_by_hand, tmp_path, configure, monkeypatch, is_shipped
+):
+    load, document = network_scorer.load_network, made_up.network([*PITCHES])
+
+    def fail_at_first(*arguments):
+        is_first = not any(tmp_path.glob(f"load-{os.getpid()}-*"))
+        (tmp_path / f"load-{os.getpid()}-{uuid.uuid4().hex}").touch()
+        if is_first:
+            raise TimeoutError("made to fail once")
+        return load(*arguments)
+
+    monkeypatch.setattr(network_scorer, "load_network", fail_at_first)
+    configure({} if is_shipped else {BROADCAST_LIMIT: "1000"})
+    (tmp_path / "network.json").write_bytes(document)
+    scorer = NetworkScorer.from_folder(odd.spark, str(tmp_path))
+    if is_shipped:
+        (tmp_path / "network.json").write_text("no longer needed")
+
+    wanted = {}
+    for example in odd_by_hand.usable():
+        sound = by_hand.decode(example.audio)
+        chances = by_hand.network_probabilities(json.loads(document), sound.frames, sound.rate)
+        wanted[example.example_id] = pytest.approx([chances[label] for label in sorted(chances)])
+    slices = decode_examples(odd.examples).where("problem IS NULL").repartition(30)
+    for _ in range(2):
+        assert dict(scorer.score(slices).select("example_id", "probabilities").collect()) == wanted
+    attempts = Counter(path.name.split("-")[1] for path in tmp_path.glob("load-*"))
+    assert set(attempts.values()) == {2} and len(attempts) < 60
+
+
 def test_the_gradient_is_the_slope_of_the_loss():
     draw = np.random.default_rng(0)
     start = Network.from_document(json.loads(made_up.network([*PITCHES], width=3)))
