@@ -8,10 +8,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speakerlake.functions.json_stream import refuse_constant
 from speakerlake.functions.spectrum import N_FEATURES
 from speakerlake.functions.sql import let
+from speakerlake.functions.variants import FIELDS
 
 SENTENCE_FIELDS = "start_time double, end_time double, text string, speaker_name string"
+MONOLOGUES = "monologues"
 MONOLOGUE_FIELDS = "speaker struct<id string>, start double, end double"
 MODEL_FIELDS = "labels array<variant>, weights array<array<double>>, bias array<double>"
 
@@ -33,12 +36,49 @@ def transcript_sentences(content: str = "content") -> Column:
 def annotation_segments(content: str = "content") -> Column:
     """An annotation's monologues as `(label, start_ms, end_ms)`; null if it is invalid."""
     return F.expr(
-        f"""transform({_json_array(content, "monologues", MONOLOGUE_FIELDS)}, m -> struct(
+        f"""transform({_json_array(content, MONOLOGUES, MONOLOGUE_FIELDS)}, m -> struct(
             m.speaker.id AS label,
             {_milliseconds("m.start")} AS start_ms, {_milliseconds("m.end")} AS end_ms))"""
     )
 
 
+def json_fields(content: str = "content") -> Column:
+    """The fields of a text that is exactly one JSON object, as a map of VARIANTs, or else null.
+
+    The end is checked as in `_json_object`. A VARIANT has a limited size, and takes no object that
+    gives a name twice; see `split_transcript` for such texts.
+    """
+    listed = f"""try_parse_json(concat('[', try_validate_utf8({content}), ',"{_END_MARK}"]'))"""
+    is_alone = f"try_variant_get(items, '$[1]', 'string') = '{_END_MARK}'"
+    fields = f"if({is_alone}, try_variant_get(items, '$[0]', '{FIELDS}'), NULL)"
+    return F.expr(let(fields, items=listed))
+
+
+def split_transcript(content: str = "content") -> Column:
+    """A transcript as JSON texts: its `sentences` one by one and the rest as `head`; or else null.
+
+    Of a name that is given twice the last value stays. Numbers stay as they were written.
+    """
+
+    def split(text: str | None) -> dict | None:
+        numbers = {"parse_float": _Number, "parse_int": _Number, "parse_constant": refuse_constant}
+        try:
+            head = json.loads(text or "", **numbers)
+            if not (isinstance(head, dict) and isinstance(head.get("sentences"), list)):
+                return None
+            sentences = [_as_json(sentence, "") for sentence in head.pop("sentences")]
+            return {"head": _as_json(head, ""), "sentences": sentences}
+        except (ValueError, RecursionError):
+            return None
+
+    def split_all(texts: pa.Array) -> pa.Array:
+        parts = pa.struct({"head": pa.string(), "sentences": pa.list_(pa.string())})
+        return pa.array(map(split, texts.to_pylist()), parts)
+
+    text = F.try_validate_utf8(content)
+    return F.arrow_udf(split_all, "head string, sentences array<string>")(text)
+
+
 def why_invalid(content: str, array_name: str) -> Column:
     """The reason that a document gave no `array_name` array."""
     return F.expr(

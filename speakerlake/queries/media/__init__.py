@@ -1,14 +1,23 @@
 """What the archive holds: sessions, transcripts and recordings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from speakerlake.functions.variants import FIELDS, as_declared
 from speakerlake.operators import transcripts
-from speakerlake.operators.audio import describe_audio
+from speakerlake.operators.audio import describe_audio, measure_levels
 from speakerlake.operators.sessions import audit_media, filter_sessions, link_sessions, session_meta
+from speakerlake.plans import resample
+from speakerlake.plans.transcript_fields import sentences_of, store_transcript_fields
 from speakerlake.scratch import new_folder
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.reports import quarantine
 
+TARGET_RATE = 800
+WORDS_SCHEMA = """source string,
+    sentences array<struct<text string, confidence double, words array<struct<text string>>>>"""
+
 
 def select_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions of `city_b` from March 2021 on, with what annotation needs to know of them."""
@@ -24,6 +33,21 @@ def read_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     return transcripts.read_transcripts(files)
 
 
+def read_transcript_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sentence with its words and confidence, and the fields that no schema has declared."""
+    files, output = Archive(spark, data_dir).transcripts, new_folder(spark, "transcript_fields")
+    sentences = sentences_of(store_transcript_fields(files, WORDS_SCHEMA, output))
+    others = F.expr("coalesce(sentence.other_fields, parse_json('{}'))")
+    return sentences.select(
+        *("path", "sentence_index", "document.source", "sentence.text", "sentence.confidence"),
+        F.array_size("sentence.words").cast("bigint").alias("n_words"),
+        F.array_join("sentence.words.text", " ").alias("words"),
+        F.to_json(others).alias("other_fields"),
+        F.array_join(F.sort_array(F.map_keys(others.cast(FIELDS))), ",").alias("other_names"),
+        as_declared(F.variant_get(others, "$.index", "variant"), LongType()).alias("stated_index"),
+    )
+
+
 def read_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every recording with its format and length, or flagged as not readable."""
     return describe_audio(Archive(spark, data_dir).recordings).select(
@@ -31,6 +55,13 @@ def read_audio(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resample_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert every readable recording to mono at 800 Hz, and measure the files as written."""
+    recordings, output = Archive(spark, data_dir).recordings, new_folder(spark, "resampled")
+    converted = resample.resample_recordings(recordings, TARGET_RATE, output)
+    return measure_levels(converted, "source_rate")
+
+
 def media_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which files are missing, shared between sessions, or of no session."""
     archive = Archive(spark, data_dir)
