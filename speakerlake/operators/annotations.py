@@ -1,4 +1,8 @@
-"""Hand annotations of who spoke when."""
+"""Hand annotations of who spoke when.
+
+A file that is too large for a table cell may come as several rows with the same path. Each is then
+a document with a run of its monologues, and the column `first_index` says where that run begins.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +16,8 @@ from speakerlake.session import run_together
 
 SUFFIX = ".json"
 
+_SEGMENT_INDEX = "first_index + n AS segment_index"
+
 # Overlaps are sought within bins of this length. A span that would take more than 2^6 of them uses
 # bins that many times longer, and so on, so no end time can multiply its row without bound.
 _BIN_MS = 10_000
@@ -20,11 +26,11 @@ _LEVEL_BITS = 6
 
 def read_annotations(files: DataFrame) -> DataFrame:
     """One row per monologue of every valid file; `usable` ones have a label and a valid span."""
-    numbered = F.posexplode(annotation_segments()).alias("segment_index", "segment")
+    numbered = F.posexplode(annotation_segments()).alias("n", "segment")
     return (
         files.where(_is_json())
-        .select("path", numbered)
-        .select("path", "segment_index", _conversation_id(), "segment.*")
+        .select("path", _first_index(files), numbered)
+        .select("path", F.expr(_SEGMENT_INDEX), _conversation_id(), "segment.*")
         .withColumn("usable", F.expr(_usable()))
     )
 
@@ -47,11 +53,11 @@ def check_annotations(files: DataFrame, min_ms: int) -> DataFrame:
     """
     parsed = F.explode(F.array(F.when(_is_json(), annotation_segments()))).alias("segments")
     monologues = (
-        files.select("path", "content", parsed)
+        files.select("path", "content", _first_index(files), parsed)
         .where("segments IS NULL OR size(segments) > 0")
         .withColumn("file_reason", F.when(F.col("segments").isNull(), _why_passed_over()))
-        .select("path", "file_reason", F.posexplode_outer("segments").alias("segment_index", "s"))
-        .select("path", "file_reason", "segment_index", _conversation_id(), "s.*")
+        .selectExpr("path", "file_reason", "first_index", "posexplode_outer(segments) AS (n, s)")
+        .select("path", "file_reason", F.expr(_SEGMENT_INDEX), _conversation_id(), "s.*")
     )
     reason = f"""CASE WHEN file_reason IS NOT NULL THEN file_reason
                       WHEN coalesce(label, '') = '' THEN 'no_label'
@@ -134,6 +140,11 @@ def _is_json() -> Column:
     return F.col("path").endswith(SUFFIX)
 
 
+def _first_index(files: DataFrame) -> Column:
+    first = F.zeroifnull("first_index") if "first_index" in files.columns else F.lit(0)
+    return first.alias("first_index")
+
+
 def _conversation_id() -> Column:
     stem = f"left(path, length(path) - {len(SUFFIX)})"
     return F.expr(f"substring_index({stem}, '/', -1) AS conversation_id")

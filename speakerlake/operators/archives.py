@@ -1,22 +1,34 @@
-"""Unpacking ZIP archives of annotations."""
+"""Unpacking ZIP archives of annotations, with members of any size."""
 
 import hashlib
 import io
+import posixpath
 import shutil
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from speakerlake.functions.documents import MONOLOGUE_FIELDS, MONOLOGUES
+from speakerlake.functions.json_stream import WINDOW_CHARS, Fields, split_document
+from speakerlake.operators.annotations import SUFFIX
 from speakerlake.sources import schemas
-from speakerlake.sources.files import Folder, qualified
+from speakerlake.sources.files import is_loose, qualified
+from speakerlake.sources.retries import StorageError
+from speakerlake.sources.storage import LASTING_FAULTS, Folder
 
-LARGEST_CELL_BYTES = 1 << 30
+LARGEST_CELL_BYTES = 32 << 20
 
 _BATCH_BYTES = 32 << 20
+_ROW_BYTES = 1 << 10
+_PATH = "concat(archive_path, '/', member) AS path"
+_PIECES = "path string, first_index int, content string"
 
 
 def expand_archives(
@@ -25,39 +37,47 @@ def expand_archives(
     """A row for each file in each archive, with its `size`, `sha256` and `content`.
 
     A member of more than `largest_cell` bytes is streamed to a file below `large_folder` instead,
-    and has its address in `stored_at`. An archive that cannot be unpacked completely gives a single
-    row, with only a `problem`.
+    and has its address in `stored_at`. An archive that is a loose file is read by seeking, so it
+    need not fit in memory either. One that cannot be unpacked completely gives a single row, with
+    only a `problem`.
     """
-    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(schemas.MEMBERS)))
-    root = qualified(archives.sparkSession, large_folder)
+    large, loose = Folder(qualified(archives.sparkSession, large_folder)), is_loose(archives)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            rows, n_bytes = [], 0
-            for path, packed in zip(batch["path"].to_pylist(), batch["content"]):
-                for member in _members(packed.as_py(), root, largest_cell):
-                    rows.append({"archive_path": path, **member})
-                    n_bytes += len(member.get("content", b""))
-                    if n_bytes > _BATCH_BYTES:
-                        yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
-                        rows, n_bytes = [], 0
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+            for path, source in zip(batch["path"].to_pylist(), batch.column(1)):
+                source = source.as_py()
+                with _open_loose(source, path) if loose else io.BytesIO(source or b"") as packed:
+                    for member in _members(packed, large, largest_cell):
+                        yield {"archive_path": path, **member}
 
-    return archives.select("path", "content").mapInArrow(unpack, schemas.MEMBERS)
+    sources = archives.select("path", "folder" if loose else "content")
+    return _map_to_rows(sources, unpack, schemas.MEMBERS)
 
 
-def members_as_files(expanded: DataFrame) -> DataFrame:
-    """The members that fit a cell as text files, each under the path `{archive_path}/{member}`."""
-    return expanded.where("content IS NOT NULL").selectExpr(
-        "concat(archive_path, '/', member) AS path", "string(content) AS content"
-    )
+def members_as_annotations(expanded: DataFrame, piece_chars: int = WINDOW_CHARS) -> DataFrame:
+    """The members as text files for `operators.annotations`, under `{archive_path}/{member}`.
 
+    A member that is stored as a file comes as several documents of about `piece_chars`, each with a
+    run of its monologues that begins at `first_index`. One task streams through the file, and the
+    pieces are dealt out to all. They give the same monologues and faults as the whole text would.
+    """
+    wanted = _field_names(StructType.fromDDL(MONOLOGUE_FIELDS))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for member in (row for batch in batches for row in batch.to_pylist()):
+            folder, name = posixpath.split(member["stored_at"])
+            open_file = partial(Folder(folder).open_buffered, name)
+            for first, text in split_document(open_file, MONOLOGUES, wanted, piece_chars):
+                yield {"path": member["path"], "first_index": first, "content": text}
 
-def large_members(expanded: DataFrame) -> DataFrame:
-    """`(path, reason)` for the members that are stored as files, and so cannot be parsed."""
-    return expanded.dropna(subset="stored_at").selectExpr(
-        "concat(archive_path, '/', member) AS path", "'too_large_to_parse' AS reason"
-    )
+    # A member with another suffix is passed over for its name, so it need not be read.
+    is_streamed = F.col("stored_at").isNotNull() & F.col("member").endswith(SUFFIX)
+    cells = expanded.dropna(subset="member").where(~is_streamed)
+    whole = cells.selectExpr(_PATH, "0 AS first_index", "string(content) AS content")
+    stored = expanded.where(is_streamed).selectExpr(_PATH, "stored_at")
+    n_tasks = int(expanded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return whole.union(_map_to_rows(stored.repartition(n_tasks), split, _PIECES).hint("rebalance"))
 
 
 def bad_archives(expanded: DataFrame) -> DataFrame:
@@ -65,18 +85,25 @@ def bad_archives(expanded: DataFrame) -> DataFrame:
     return expanded.dropna(subset="problem").selectExpr("archive_path AS path", "problem AS reason")
 
 
-def _members(packed: bytes | None, large_root: str, largest_cell: int) -> Iterator[dict]:
+def _open_loose(folder: str, path: str) -> BinaryIO:
+    try:
+        return Folder(folder).open_buffered(path)
+    except LASTING_FAULTS:
+        return io.BytesIO()
+
+
+def _members(packed: BinaryIO, large: Folder, largest_cell: int) -> Iterator[dict]:
     """All checksums are tested first, so that only one member at a time has to be in memory."""
     try:
-        archive, digests = zipfile.ZipFile(io.BytesIO(packed or b"")), {}
+        archive, digests = zipfile.ZipFile(packed), {}
         for entry in archive.infolist():
             with archive.open(entry) as stream:
                 digest = hashlib.file_digest(stream, "sha256").hexdigest()
                 digests[entry.filename] = stream.tell(), digest
+    except (MemoryError, StorageError):
+        raise
     # Damage surfaces as many unrelated types, from the ZIP reader and from each decompressor.
     except Exception as error:
-        if isinstance(error, MemoryError):
-            raise
         yield {"problem": f"{type(error).__name__}: {error}"}
         return
     for name, (size, digest) in digests.items():
@@ -86,6 +113,28 @@ def _members(packed: bytes | None, large_root: str, largest_cell: int) -> Iterat
         if size <= largest_cell:
             yield member | {"content": archive.read(name)}
         else:
-            with archive.open(name) as stream, Folder(large_root).create(digest) as file:
+            with archive.open(name) as stream, large.create(digest) as file:
                 shutil.copyfileobj(stream, file)
-            yield member | {"stored_at": f"{large_root}/{digest}"}
+            yield member | {"stored_at": f"{large}/{digest}"}
+
+
+def _map_to_rows(rows: DataFrame, make_rows: Callable, schema: str) -> DataFrame:
+    """`mapInArrow` for a function that yields rows with a bulky `content`, in bounded batches."""
+    shape = to_arrow_schema(StructType.fromDDL(schema))
+
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ready, n_bytes = [], 0
+        for row in make_rows(batches):
+            ready.append(row)
+            n_bytes += _ROW_BYTES + len(row.get("content", ""))
+            if n_bytes > _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(ready, shape)
+                ready, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(ready, shape)
+
+    return rows.mapInArrow(in_batches, schema)
+
+
+def _field_names(shape: StructType) -> Fields:
+    nested = {f.name: f.dataType for f in shape if isinstance(f.dataType, StructType)}
+    return {name: _field_names(nested.get(name, StructType())) for name in shape.names}

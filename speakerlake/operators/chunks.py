@@ -2,12 +2,15 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.functions.times import is_timed
 
-# A long segment is divided in steps, so that no list of starts is longer than this.
+# Chunks are numbered with 32 bits, which at the usual length is enough for 136 years.
+MAX_CHUNKS = 1 << 31
+
+# A long segment is divided in two steps, so that no list of starts is longer than this.
 _FAN_OUT = 1 << 16
 
 
@@ -26,8 +29,8 @@ class Chunking:
 def chunk_segments(segments: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """One row per chunk of each timed row, with its `chunk_index`, `start_ms` and `end_ms`.
 
-    A segment of any length works: it is first cut into stretches, which are dealt out to all tasks.
-    An index that does not fit 32 bits, over a century into a segment, is null.
+    A long segment is first cut into stretches, which are dealt out to all tasks. One with more than
+    `MAX_CHUNKS` can only have a wrong end time; it gives none, and `overlong_segments` reports it.
     """
 
     def starts_every(step: int, rows: DataFrame) -> DataFrame:
@@ -36,15 +39,25 @@ def chunk_segments(segments: DataFrame, chunking: Chunking = Chunking()) -> Data
         return rows.withColumn("_start", F.expr(f"explode(sequence(_start, {last}, {step}L))"))
 
     long_enough = F.expr(f"try_subtract(end_ms, start_ms) >= {chunking.min_ms}")
-    rows = segments.where(is_timed() & long_enough).withColumn("_start", F.col("start_ms"))
-    for level in (3, 2, 1):
-        if (step := chunking.max_ms * _FAN_OUT**level) < 1 << 63:
-            rows = starts_every(step, rows)
+    rows = segments.where(is_timed() & long_enough & (_n_chunks(chunking) <= MAX_CHUNKS))
+    stretch = min(chunking.max_ms * _FAN_OUT, (1 << 63) - 1)
+    rows = starts_every(stretch, rows.withColumn("_start", F.col("start_ms")))
     n_tasks = int(segments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunk = {
         "start_ms": F.col("_start"),
         "end_ms": F.expr(f"_start + least({chunking.max_ms}, end_ms - _start)"),
-        "chunk_index": F.expr(f"try_cast((_start - start_ms) div {chunking.max_ms} AS int)"),
+        "chunk_index": F.expr(f"int((_start - start_ms) div {chunking.max_ms})"),
     }
     starts = starts_every(chunking.max_ms, rows.repartition(n_tasks))
     return starts.withColumns(chunk).drop("_start")
+
+
+def overlong_segments(segments: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
+    """The timed rows whose chunks cannot be numbered, with their `n_chunks` and that `reason`."""
+    counted = segments.where(is_timed()).withColumn("n_chunks", _n_chunks(chunking))
+    return counted.where(f"n_chunks > {MAX_CHUNKS}").withColumn("reason", F.lit("too_many_chunks"))
+
+
+def _n_chunks(chunking: Chunking) -> Column:
+    spare = f"try_subtract(try_subtract(end_ms, start_ms), {chunking.min_ms})"
+    return F.expr(f"{spare} div {chunking.max_ms} + 1")

@@ -61,12 +61,14 @@ def prepare_dataset(
     equalize: bool = False,
     chunking: Chunking = Chunking(),
     seed: int = SEED,
+    largest_cell: int = archives.LARGEST_CELL_BYTES,
 ) -> PreparedDataset:
     """Cut both sources of labeled speech into examples, split them and store them.
 
     Clips come from `data_version`, or else from the archive's working folder, and only from the
     listed `conversations`, by default those that are sessions of the archive. With `equalize`,
-    every label of a split gets as many examples as its rarest.
+    every label of a split gets as many examples as its rarest. A packed annotation of more than
+    `largest_cell` bytes is parsed as a stream, which bounds the memory and changes no example.
     """
     spark = archive.spark
     if conversations is None:
@@ -74,12 +76,13 @@ def prepare_dataset(
     elif not isinstance(conversations, DataFrame):
         conversations = spark.createDataFrame([(c,) for c in conversations], "id string")
     if data_version is None:
-        clip_files, root = archive.clips, clips.CLIP_ROOT
+        clip_files, root = archive.files_below("clip_files", clips.CLIP_ROOT), clips.CLIP_ROOT
     else:
         clip_files, root = data_version.files(), data_version.folder
 
     def from_annotations() -> None:
-        members = archives.members_as_files(unpack_archives(archive.packed_annotations, output))
+        unpacked = unpack_archives(archive.packed_annotations, output, largest_cell)
+        members = archives.members_as_annotations(unpacked)
         files = union_examples(archive.annotations.select("path", "content"), members)
         store_annotation_chunks(archive, files, output, chunking)
 
@@ -104,14 +107,15 @@ def assemble_dataset(
     return PreparedDataset(f"{output}/dataset", chunks)
 
 
-def unpack_archives(packed: DataFrame, output: str) -> DataFrame:
+def unpack_archives(
+    packed: DataFrame, output: str, largest_cell: int = archives.LARGEST_CELL_BYTES
+) -> DataFrame:
     """Store the members of ZIP archives in place of earlier ones, and return them."""
     spark = packed.sparkSession
     table = OutputTable(spark, f"{output}/unpacked", schemas.MEMBERS, options=BULKY_PARQUET)
-    table.replace(archives.expand_archives(packed, f"{output}/large-members"))
+    table.replace(archives.expand_archives(packed, f"{output}/large-members", largest_cell))
     expanded = table.read()
-    unusable = {"archive": archives.bad_archives, "member": archives.large_members}
-    quarantine(output, "archives", **{kind: find(expanded) for kind, find in unusable.items()})
+    quarantine(output, "archives", archive=archives.bad_archives(expanded))
     return expanded.where("problem IS NULL")
 
 

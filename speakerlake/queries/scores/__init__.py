@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from speakerlake.operators import annotations, score_log, votes
+from speakerlake.operators.chunks import overlong_segments
 from speakerlake.operators.sessions import session_meta
 from speakerlake.queries.media import all_sentences
+from speakerlake.scratch import checkpoint, new_folder
 from speakerlake.sources.archive import Archive
+from speakerlake.sources.reports import quarantine
 
 PREVIOUS_SCORER = "main-v1"
 CURRENT_SCORER = "main-v2"
@@ -19,7 +22,12 @@ def vote_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
 def unscored_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The work list for a catch-up run: chunks that the current scorer skipped or failed on."""
     archive = Archive(spark, data_dir)
-    return score_log.unscored_chunks(all_sentences(archive), archive.scores, CURRENT_SCORER)
+    spans = ["session_id", "sentence_index", "transcript_path", "start_ms", "end_ms"]
+    sentences = checkpoint(all_sentences(archive).select(spans))
+    names = {"transcript_path": "path", "sentence_index": "segment_index"}
+    endless = overlong_segments(sentences).withColumnsRenamed(names)
+    quarantine(new_folder(spark, "unscored_chunks"), "chunks", sentence=endless)
+    return score_log.unscored_chunks(sentences, archive.scores, CURRENT_SCORER)
 
 
 def label_sentences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ WITH chunks AS (
     FROM (
         SELECT *, unnest(range(start_ms, end_ms, 2000)) AS cut_ms
         FROM session_sentences
-        WHERE length_ms IS NOT NULL
+        WHERE length_ms - 500 < 2000 * 2 ** 31
     ) s
     WHERE s.end_ms - cut_ms >= 500
 ),

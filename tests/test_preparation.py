@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from speakerlake.operators import examples
 from speakerlake.operators.archives import expand_archives
 from speakerlake.operators.audio import slice_audio
-from speakerlake.operators.chunks import Chunking, chunk_segments
+from speakerlake.operators.chunks import Chunking, chunk_segments, overlong_segments
 from speakerlake.operators.clips import CLIP_ROOT
 from speakerlake.plans import prepare
 from speakerlake.plans.snapshots import snapshot_training_data
@@ -128,7 +128,16 @@ def test_a_very_long_segment_is_chunked_in_full_by_many_tasks(spark):
     chunks = chunk_segments(segment, Chunking(200_000)).withColumn("task", F.spark_partition_id())
     figures = "count(*)", "max(chunk_index)", "sum(end_ms - start_ms)", "count(DISTINCT task)"
     assert chunks.selectExpr(*figures).first() == (8_061_729, 8_061_728, 1_612_345_678_500, 8)
-    assert chunk_segments(spark.sql("SELECT 0L start_ms, bigint(1e13) end_ms")).first()
+
+
+def test_a_segment_with_more_chunks_than_numbers_is_reported_and_gives_no_null_key(spark):
+    longest = 2000 * 2**31 + 499
+    spans = [(0, 2500), (0, longest), (0, longest + 1), (0, 2**63 - 1), (0, -(2**63)), (0, None)]
+    segments = spark.createDataFrame(spans, "start_ms bigint, end_ms bigint")
+    reported = overlong_segments(segments).select("end_ms", "n_chunks")
+    assert_same(reported, [(longest + 1, 2**31 + 1), (2**63 - 1, (2**63 - 501) // 2000 + 1)])
+    others = segments.where(f"end_ms != {longest}")
+    assert_same(chunk_segments(others), [(0, 2000, 0), (2000, 2500, 1)])
 
 
 def test_every_chunk_is_stored_or_counted_in_the_quarantine_with_its_reason(odd, tmp_path):
@@ -234,3 +243,12 @@ def test_a_dataset_comes_back_whole_or_by_split_and_replaces_an_earlier_one(odd,
     assert "PartitionFilters: [isnotnull(split" in plan_of(valid)
     write_dataset(odd.examples.limit(0), str(tmp_path))
     assert read_dataset(odd.spark, str(tmp_path), "valid").isEmpty()
+
+
+def test_a_missing_or_never_finished_dataset_is_an_error(odd, tmp_path):
+    failing = odd.examples.withColumn("label", F.expr("string(raise_error('made to fail'))"))
+    with pytest.raises(Exception, match="made to fail"):
+        write_dataset(failing, f"{tmp_path}/broken")
+    for name in ("mistyped", "broken"):
+        with pytest.raises(FileNotFoundError, match="holds no dataset"):
+            read_dataset(odd.spark, f"{tmp_path}/{name}")
