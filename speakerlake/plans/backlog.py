@@ -123,7 +123,8 @@ def _waves(pending: DataFrame, archive: Archive, n_waves: int) -> Iterator[DataF
     """
     if n_waves < 1:
         raise ValueError(f"There must be at least one wave, not {n_waves}.")
-    arrivals = archive.recordings.selectExpr("path AS audio_path", "modified_at AS _arrived")
+    recordings = archive.files_at("audio_files", pending.select("audio_path"))
+    arrivals = recordings.selectExpr("path AS audio_path", "modified_at AS _arrived")
     turn = "coalesce(unix_seconds(_arrived), 0) * 1048576 + pmod(xxhash64(session_id), 1048576)"
     shares = ", ".join(f"{n / n_waves}D" for n in range(1, n_waves + 1))
     ordered, observed = checkpoint_and_observe(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speakerlake.functions import wav
-from speakerlake.operators import annotations, chunks, clips, examples
+from speakerlake.operators import annotations, archives, chunks, clips, examples
 from speakerlake.operators.sessions import session_meta
 from speakerlake.plans import prepare
 from speakerlake.plans.prepare import EXAMPLE_KEY, DataVersion
@@ -15,6 +15,8 @@ from speakerlake.scratch import checkpoint, new_folder
 from speakerlake.session import run_together
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.datasets import read_chunks, read_dataset, write_dataset
+from speakerlake.sources.files import make_folder, write_files
+from speakerlake.sources.folder_source import scan_folder
 from speakerlake.sources.reports import quarantine
 from speakerlake.sources.store import PackageStore
 
@@ -92,6 +94,14 @@ def read_labeled_clips(spark: SparkSession, data_dir: str) -> DataFrame:
     return clips.describe_clips(clips.labeled_clips(files)).drop("problem")
 
 
+def read_clip_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the working folder as plain files, and find its clips without listing the rest."""
+    folder = make_folder(spark, new_folder(spark, "clip_folder"))
+    write_files(Archive(spark, data_dir).clips, {"path": folder})
+    files = scan_folder(spark, folder, F.col("path").startswith(f"{clips.CLIP_ROOT}/"))
+    return clips.describe_clips(clips.labeled_clips(files)).drop("problem")
+
+
 def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the packed annotation sets, and list their members."""
     packed = Archive(spark, data_dir).packed_annotations
@@ -99,6 +109,15 @@ def expand_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.select("archive_path", "member", "size", "sha256")
 
 
+def read_packed_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every monologue of the packed sets, with each member read as a stream, whatever its size."""
+    packed, output = Archive(spark, data_dir).packed_annotations, new_folder(spark, "read_packed")
+    members = prepare.unpack_archives(packed, output, largest_cell=0)
+    files = checkpoint(archives.members_as_annotations(members))
+    quarantine(output, "annotations", file=annotations.invalid_annotations(files))
+    return annotations.read_annotations(files)
+
+
 def pair_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each annotation has its session, recording and transcript."""
     archive = Archive(spark, data_dir)
@@ -115,9 +134,10 @@ def restrict_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chunk_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training chunks of the usable annotated segments."""
-    cut = chunks.chunk_segments(annotations.usable_segments(Archive(spark, data_dir).annotations))
-    return cut.select("path", "segment_index", "chunk_index", *_SPEECH)
+    """The training chunks of the usable annotated segments; endless ones are quarantined."""
+    segments = checkpoint(annotations.usable_segments(Archive(spark, data_dir).annotations))
+    quarantine(new_folder(spark, "chunks"), "chunks", segment=chunks.overlong_segments(segments))
+    return chunks.chunk_segments(segments).select("path", "segment_index", "chunk_index", *_SPEECH)
 
 
 def chunk_clips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,24 @@
 """The continuous jobs, fed the archive's tables in order of arrival and restarted in between."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from speakerlake.operators.clips import CLIP_ROOT
+from speakerlake.operators.manifests import build_manifest
 from speakerlake.plans.backlog import outcome_table
 from speakerlake.plans.models import stored_scorer
 from speakerlake.queries.preparation import pcm_digest
 from speakerlake.scratch import new_folder
+from speakerlake.session import run_together
 from speakerlake.sources.archive import Archive
+from speakerlake.sources.catalog import KINDS, MediaCatalog
 from speakerlake.sources.datasets import read_dataset
 from speakerlake.streaming import clips, scores, sessions, versions
-from speakerlake.streaming.replay import replay
+from speakerlake.streaming.catalog import catalog_media
+from speakerlake.streaming.replay import replay, replay_as_files
+from speakerlake.streaming.runner import Pace
 
 
 def stream_annotate_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +68,34 @@ def stream_clip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     files, output = Archive(spark, data_dir).clips, new_folder(spark, "stream_clips")
     job = partial(clips.ingest_clips, output=output)
     replay([(files, "modified_at")], f"{output}/landing", job)
-    stored = read_dataset(spark, f"{output}/dataset").withColumnRenamed("source_path", "path")
-    return stored.select("path", "chunk_index", "conversation_id", "label", pcm_digest(), "split")
+    return _ingested_chunks(spark, output)
+
+
+def stream_clip_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow a dataset from clips that land as plain files in nested folders, and list it."""
+    files, output = Archive(spark, data_dir).clips, new_folder(spark, "stream_clip_folder")
+    job = partial(clips.ingest_clips, output=output)
+    replay_as_files(files, f"{output}/landing", job, prefix=f"{CLIP_ROOT}/")
+    return _ingested_chunks(spark, output)
+
+
+def stream_media_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog all files as they arrive, and then measure each one as the catalog fetches it."""
+    archive, output = Archive(spark, data_dir), new_folder(spark, "stream_catalog")
+    catalog = MediaCatalog(spark, f"{output}/catalog")
+
+    def job(*streams: DataFrame, pace: Pace) -> StreamingQuery:
+        return catalog_media(dict(zip(KINDS.values(), streams)), catalog, pace)
+
+    def measured(kind: str) -> DataFrame:
+        paths = catalog.entries().where(f"kind = '{kind}'").select("path")
+        return build_manifest(catalog.fetch(kind, paths)).selectExpr(
+            f"'{kind}' AS kind", "path", "modified_at", "address AS place", "size", "sha256"
+        )
+
+    replay([(archive.table(name), "modified_at") for name in KINDS], f"{output}/landing", job)
+    parts = run_together(spark, *(partial(measured, kind) for kind in KINDS.values()))
+    return reduce(DataFrame.union, parts)
 
 
 def stream_version_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +104,8 @@ def stream_version_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     job = partial(versions.follow_versions, output=output)
     replay([(pushes, "created_at")], f"{output}/landing", job)
     return versions.read_packages(spark, output)
+
+
+def _ingested_chunks(spark: SparkSession, output: str) -> DataFrame:
+    stored = read_dataset(spark, f"{output}/dataset").withColumnRenamed("source_path", "path")
+    return stored.select("path", "chunk_index", "conversation_id", "label", pcm_digest(), "split")

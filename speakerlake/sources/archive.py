@@ -5,12 +5,16 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from speakerlake.functions.times import Moment, within
+from speakerlake.scratch import scratch_table
 from speakerlake.session import run_together
 from speakerlake.sources import schemas
+from speakerlake.sources.catalog import KINDS, MediaCatalog
 from speakerlake.sources.files import exists, named_files, read_folder
+from speakerlake.sources.folder_source import scan_folder
 from speakerlake.sources.in_place import as_stored
 from speakerlake.sources.store import PackageSource, PackageTables
 
@@ -32,6 +36,10 @@ TABLE_SCHEMAS = {
 }
 
 
+def holds_texts(name: str) -> bool:
+    return TABLE_SCHEMAS[name] == schemas.TEXT_FILES
+
+
 def _table(name: str) -> property:
     return property(lambda archive: archive.table(name), doc=f"The table `{name}`.")
 
@@ -43,6 +51,9 @@ class Archive:
     when used, so a job needs only those it reads. `with_tables` puts any DataFrame in a table's
     place. Pass one that scans Parquet files through `sources.in_place.as_stored` first, or the
     recordings that a job needs will be copied to the shared folder.
+
+    With a `catalog`, the annotation jobs ask that for their transcripts and recordings, and never
+    list or scan those tables.
     """
 
     sessions = _table("meeting_sessions")
@@ -58,10 +69,17 @@ class Archive:
     pins = _table("model_pins")
     roster = _table("speaker_roster")
 
-    def __init__(self, spark: SparkSession, folder: str, store: PackageSource | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        store: PackageSource | None = None,
+        catalog: MediaCatalog | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._store = store
+        self._catalog = catalog
         self._given: dict[str, DataFrame] = {}
         self._listed: dict[str, DataFrame] = {}
 
@@ -69,21 +87,40 @@ class Archive:
         """A table by its name, read with its declared schema."""
         if name in self._given:
             return self._given[name]
-        if not self._is_loose(name):
-            rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._path(name))
+        if not self.is_loose(name):
+            rows = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self.path(name))
             is_bulky = "content binary" in TABLE_SCHEMAS[name]
-            return as_stored(rows, self._path(name)) if is_bulky else rows
+            return as_stored(rows, self.path(name)) if is_bulky else rows
         if name not in self._listed:
-            as_text = TABLE_SCHEMAS[name] == schemas.TEXT_FILES
-            self._listed[name] = read_folder(self.spark, f"{self.folder}/{name}", as_text)
+            self._listed[name] = read_folder(self.spark, f"{self.folder}/{name}", holds_texts(name))
         return self._listed[name]
 
     def files_at(self, name: str, paths: DataFrame) -> DataFrame:
         """A table of files with at least those at `paths`. Loose ones are looked up, not listed."""
-        if name in self._given or not self._is_loose(name):
+        if self._is_catalogued(name) and holds_texts(name):
+            found = self._catalog.fetch(KINDS[name], paths).where("problem IS NULL")
+            return scratch_table(found.selectExpr("path", "modified_at", "string(content) content"))
+        if self._is_catalogued(name):
+            return self._catalog.look_up(KINDS[name], paths).dropna(subset="place")
+        if name in self._given or not self.is_loose(name):
             return self.table(name)
-        as_text = TABLE_SCHEMAS[name] == schemas.TEXT_FILES
-        return named_files(paths, f"{self.folder}/{name}", as_text)
+        return named_files(paths, f"{self.folder}/{name}", holds_texts(name))
+
+    def files_below(self, name: str, folder: str) -> DataFrame:
+        """A table of files with at least those below `folder`. No other loose ones are listed."""
+        if name in self._given or not self.is_loose(name):
+            return self.table(name)
+        wanted = F.col("path").startswith(f"{folder}/")
+        return scan_folder(self.spark, f"{self.folder}/{name}", wanted, holds_texts(name))
+
+    def is_loose(self, name: str) -> bool:
+        """Whether a table of files is a folder of the files themselves."""
+        holds_files = TABLE_SCHEMAS[name] in (schemas.TEXT_FILES, schemas.BINARY_FILES)
+        return holds_files and exists(self.spark, f"{self.folder}/{name}")
+
+    def path(self, name: str) -> str:
+        """Where a table lies that is not loose."""
+        return f"{self.folder}/{name}.parquet"
 
     @property
     def networks(self) -> PackageSource:
@@ -125,10 +162,12 @@ class Archive:
     def _validate(self, name: str) -> None:
         if name in self._given:
             rows = self._given[name]
-        elif self._is_loose(name):
+        elif self._is_catalogued(name) or self.is_loose(name):
             return
         else:
-            rows = self.spark.read.parquet(self._path(name))
+            rows = self.spark.read.parquet(self.path(name))
+        if name == "audio_files" and "place" in rows.columns:
+            rows = rows.withColumn("content", F.lit(b""))
         found = {field.name: type(field.dataType) for field in rows.schema}
         wrong = [
             f"{field.name} {field.dataType.simpleString()}"
@@ -138,9 +177,5 @@ class Archive:
         if wrong:
             raise ValueError(f"Table {name} lacks the columns: {', '.join(wrong)}.")
 
-    def _is_loose(self, name: str) -> bool:
-        holds_files = TABLE_SCHEMAS[name] in (schemas.TEXT_FILES, schemas.BINARY_FILES)
-        return holds_files and exists(self.spark, f"{self.folder}/{name}")
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+    def _is_catalogued(self, name: str) -> bool:
+        return self._catalog is not None and name in KINDS and name not in self._given

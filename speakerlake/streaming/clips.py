@@ -1,14 +1,17 @@
 """Growing a training dataset as labeled clips land in the working folder."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from speakerlake.operators import clips
 from speakerlake.operators.chunks import Chunking
 from speakerlake.operators.examples import assign_splits
 from speakerlake.plans.prepare import as_chunks
+from speakerlake.scratch import checkpoint
 from speakerlake.session import run_together
 from speakerlake.sources.datasets import dataset_table
+from speakerlake.sources.files import is_loose, read_late
 from speakerlake.sources.reports import as_rejects, quarantine_table
 from speakerlake.streaming.runner import Pace, start
 
@@ -22,11 +25,16 @@ def ingest_clips(
 ) -> StreamingQuery:
     """Append the chunks of each new clip to `{output}/dataset`, and quarantine unusable files.
 
-    A split follows from the conversation alone, so the query needs no state and no shuffle.
+    `files` is a stream of table rows or of loose files, as `runner.follow_table` gives it. A split
+    follows from the conversation alone, so no audio is kept in state or shuffled.
     """
+    if is_loose(files):
+        files = files.withColumn("content", F.lit(None).cast("binary"))
 
     def store(arrived: DataFrame, tag: str) -> None:
         spark = arrived.sparkSession
+        # The state that tells new files from known ones must be read exactly once.
+        arrived = read_late(checkpoint(arrived)) if is_loose(arrived) else arrived
         taken = clips.labeled_clips(arrived, root)
         chunks = as_chunks(clips.cut_clips(taken, chunking), "clip")
         examples = assign_splits(chunks.where("problem IS NULL").drop("problem"))

@@ -5,11 +5,13 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from speakerlake.session import run_together
+from speakerlake.sources.files import make_folder, write_files
+from speakerlake.sources.folder_source import stream_folder
 from speakerlake.streaming.runner import Pace, read_feed
 
 # Each state partition has a fixed cost in every micro-batch, so small replays get few.
@@ -30,8 +32,7 @@ def replay(
     """
     spark = feeds[0][0].sparkSession
     cut = run_together(spark, *(partial(_in_parts, *feed, n_deliveries) for feed in feeds))
-    wanted = max(_LEAST_PARTITIONS, math.ceil(sum(n for n, _ in cut) / _ROWS_PER_PARTITION))
-    pace = Pace(partitions=min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    pace = _pace(spark, sum(n_rows for n_rows, _ in cut))
 
     folders = [f"{landing}/feed-{n}" for n in range(len(feeds))]
     for delivery in zip(*(parts for _, parts in cut)):
@@ -41,6 +42,27 @@ def replay(
         start(*streams, pace=pace).awaitTermination()
 
 
+def replay_as_files(
+    files: DataFrame,
+    landing: str,
+    start: Callable[..., StreamingQuery],
+    prefix: str = "",
+    n_deliveries: int = 3,
+) -> None:
+    """Like `replay`, for a table of files that land as plain files, followed below `prefix`."""
+    spark, (n_rows, parts) = files.sparkSession, _in_parts(files, "modified_at", n_deliveries)
+    folder = make_folder(spark, f"{landing}/files")
+    stream = stream_folder(spark, folder, f"{landing}/journal", prefix)
+    for part in parts:
+        write_files(part, {"path": folder})
+        start(stream, pace=_pace(spark, n_rows)).awaitTermination()
+
+
+def _pace(spark: SparkSession, n_rows: int) -> Pace:
+    wanted = max(_LEAST_PARTITIONS, math.ceil(n_rows / _ROWS_PER_PARTITION))
+    return Pace(partitions=min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def _in_parts(table: DataFrame, arrival: str, n_parts: int) -> tuple[int, list[DataFrame]]:
     """The number of rows, and the table cut by arrival time into parts of about equal size."""
     at = F.expr(f"coalesce(unix_seconds({arrival}), 0)")

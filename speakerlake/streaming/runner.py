@@ -1,13 +1,18 @@
 """Starting streaming queries whose output is written exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from speakerlake.session import changed_settings
+from speakerlake.sources.archive import TABLE_SCHEMAS, Archive, holds_texts
+from speakerlake.sources.files import hadoop_path, not_a_glob
+from speakerlake.sources.folder_source import stream_folder
+from speakerlake.sources.in_place import as_stored
 from speakerlake.sources.tables import BatchTable
 
 # An upserted table is folded into one batch whenever it has grown to more than this many.
@@ -43,7 +48,22 @@ def read_feed(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    system, path = hadoop_path(spark, folder)
+    # Spark follows a table that is a single file only if it is named by a pattern.
+    rows = reader.parquet(f"{not_a_glob(folder)}{{}}" if system.isFile(path) else folder)
+    return as_stored(rows, folder) if "content" in rows.columns else rows
+
+
+def follow_table(archive: Archive, name: str, journal: str, prefix: str = "") -> DataFrame:
+    """An archive's table of files as a stream of those whose paths begin with `prefix`.
+
+    A folder of loose files keeps its listing below `journal`; see `stream_folder`.
+    """
+    if archive.is_loose(name):
+        folder = f"{archive.folder}/{name}"
+        return stream_folder(archive.spark, folder, f"{journal}/{name}", prefix, holds_texts(name))
+    files = read_feed(archive.spark, archive.path(name), TABLE_SCHEMAS[name])
+    return files.where(F.col("path").startswith(prefix)) if prefix else files
 
 
 def start(
@@ -63,7 +83,7 @@ def start(
         spark = batch.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         # Spark turns this off for the stream itself; the batch jobs in `store` need it for skew.
-        with _settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+        with changed_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
             store(batch, f"{query_id}/{batch_id}")
 
     spark = stream.sparkSession
@@ -73,36 +93,29 @@ def start(
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
     # A query copies the session's settings when it starts.
-    with _settings(spark, settings):
+    with changed_settings(spark, settings):
         return writer.option("checkpointLocation", f"{output}/checkpoint").start()
 
 
 def start_into(
-    stream: DataFrame, output: str, table: BatchTable, pace: Pace, key: Sequence[str] = ()
+    stream: DataFrame,
+    output: str,
+    table: BatchTable,
+    pace: Pace,
+    key: Sequence[str] = (),
+    finish: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Append a stream to `table`, or with a `key`, upsert the changed rows of an aggregate."""
+    """Append a stream to `table`, or with a `key`, upsert the rows that its state has changed.
+
+    `finish` may first turn each micro-batch into the rows to store, reading it once.
+    """
 
     def store(batch: DataFrame, tag: str) -> None:
         if table.find(tag):
             # The rows are stored already, but the query's state advances only if they are read.
             batch.write.format("noop").mode("append").save()
-        table.append(batch, tag)
+        table.append(finish(batch) if finish else batch, tag)
         if key:
             table.compact(*key, max_batches=COMPACT_AFTER)
 
     return start(stream, output, store, pace, "update" if key else "append")
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

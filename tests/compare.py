@@ -33,6 +33,14 @@ def plan_of(table: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def scan_metric(table: DataFrame, name: str) -> int:
+    """A metric of a table's Parquet scans, summed after running it. Its plan must not adapt."""
+    table.collect()
+    leaves = table._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(n) for n in range(leaves.size())]
+    return sum(s.metrics().apply(name).value() for s in scans if "parquet" in s.nodeName())
+
+
 def _plain(value):
     if isinstance(value, datetime) and value.tzinfo:
         return value.astimezone(UTC).replace(tzinfo=None)
