@@ -130,7 +130,10 @@ def speaker_attendance(
 
 
 def daily_volume(log: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """Records, failures and confident scores per scorer and UTC day; copies count once."""
+    """Records, failures and confident scores per scorer and UTC day; copies count once.
+
+    It works on a stream, whose state then holds each record's id and one row per day.
+    """
     confident = F.when(is_valid_score() & (F.col("score") >= min_confidence), F.col("score"))
     records = log.select(
         "score_id",
@@ -140,7 +143,7 @@ def daily_volume(log: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Data
         confident.alias("confident_score"),
     )
     return (
-        records.distinct()
+        records.dropDuplicates(["score_id"])
         .groupBy(*DAY_KEY)
         .agg(
             F.count("*").alias("n_records"),
@@ -149,11 +152,3 @@ def daily_volume(log: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> Data
             F.avg("confident_score").alias("mean_confident_score"),
         )
     )
-
-
-def add_daily_volumes(one: DataFrame, other: DataFrame) -> DataFrame:
-    """The `daily_volume` of two logs that share no record, from that of each."""
-    mean = "try_divide(sum(mean_confident_score * n_confident), sum(n_confident))"
-    counts = [F.sum(name).alias(name) for name in ("n_records", "n_invalid", "n_confident")]
-    both = one.unionByName(other).groupBy(*DAY_KEY)
-    return both.agg(*counts, F.expr(f"{mean} AS mean_confident_score"))

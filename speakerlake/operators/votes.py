@@ -32,11 +32,14 @@ def label_means(log: DataFrame) -> DataFrame:
     together, so no sentence has more rows than chunks times labels. Scores are added in chunk
     order, which makes the sums, and thus the ties, the same on every run.
     """
+    return _label_means(current_scores(log))
+
+
+def _label_means(current: DataFrame) -> DataFrame:
     chunk_no = F.dense_rank().over(Window.partitionBy(*VOTE_KEY).orderBy("chunk_index"))
     whole_sentence = Window.partitionBy(*VOTE_KEY)
     return (
-        current_scores(log)
-        .withColumn("chunk_no", chunk_no)
+        current.withColumn("chunk_no", chunk_no)
         .withColumn("n_chunks", F.max("chunk_no").over(whole_sentence).cast("bigint"))
         .groupBy(*VOTE_KEY, "n_chunks", "label")
         .agg(F.expr("sum(score) / n_chunks AS mean"))
@@ -55,7 +58,12 @@ def elect(means: DataFrame, *extra: Column) -> DataFrame:
 
 def vote_speakers(log: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One vote per scorer and sentence of a score log; `speaker` is null where it is uncertain."""
-    return with_speaker(elect(label_means(log)), min_confidence).select(
+    return vote_on_current(current_scores(log), min_confidence)
+
+
+def vote_on_current(current: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+    """Like `vote_speakers`, for one valid `score` of each scorer, chunk and label."""
+    return with_speaker(elect(_label_means(current)), min_confidence).select(
         "scorer", *SENTENCE_KEY, "n_chunks", "best_label", "confidence", "speaker"
     )
 

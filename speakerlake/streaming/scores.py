@@ -1,45 +1,57 @@
 """Following the log of chunk scores: current votes, and daily figures per classifier.
 
-Any record may be corrected or repeated months on, and the log is the archive's longest table. Both
-jobs therefore remember it in Parquet rather than in query state, which would cost far more for each
-record and could never be expired.
+Any record may be corrected or repeated months on, so both jobs remember what they need of it in
+keyed state, on disk. A micro-batch looks up only the keys that it brings, however old the stream.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-
-from speakerlake.functions.times import utc_date
-from speakerlake.operators.joins import broadcast_if_small, keep_wanted, splittable
-from speakerlake.operators.score_log import DAY_KEY, add_daily_volumes, daily_volume
-from speakerlake.operators.votes import MIN_CONFIDENCE, VOTE_KEY, is_valid_score, vote_speakers
-from speakerlake.scratch import checkpoint
-from speakerlake.sources import schemas
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from speakerlake.operators.score_log import DAY_KEY, daily_volume
+from speakerlake.operators.votes import (
+    MIN_CONFIDENCE,
+    SCORE_KEY,
+    VOTE_KEY,
+    is_valid_score,
+    vote_on_current,
+)
 from speakerlake.sources.tables import BatchTable
-from speakerlake.streaming.memory import RecordMemory
-from speakerlake.streaming.runner import COMPACT_AFTER, Pace, start
+from speakerlake.streaming.runner import Pace, start_into
+
+# One row of state holds the current scores of this many sentences of one scorer and session.
+SENTENCES_PER_STATE = 32
 
 _VOTES = """scorer string, session_id string, sentence_index int, n_chunks bigint,
     best_label string, confidence double, speaker string"""
 _DAYS = """scorer string, scored_on date, n_records bigint, n_invalid bigint, n_confident bigint,
     mean_confident_score double"""
 
+# What a score is for, and then the record, which sorts by age.
+_SCORE = {
+    "sentence_index": "int",
+    "chunk_index": "int",
+    "label": "string",
+    "scored_at": "bigint",
+    "score_id": "bigint",
+    "score": "double",
+}
+_CURRENT = """scorer string, session_id string, sentence_index int, chunk_index int, label string,
+    score double"""
+
 
 def follow_votes(
     log: DataFrame, output: str, min_confidence: float = MIN_CONFIDENCE, pace: Pace = Pace()
 ) -> StreamingQuery:
-    """Keep every sentence's vote current, voting again only where a micro-batch adds scores."""
-
-    def store(arrived: DataFrame, tag: str) -> None:
-        votes = BatchTable(arrived.sparkSession, f"{output}/votes", _VOTES)
-        memory = vote_memory(arrived.sparkSession, output)
-        fresh, earlier = memory.add(arrived.where(is_valid_score()), tag)
-        sentences = broadcast_if_small(fresh.select(VOTE_KEY).distinct())
-        changed = fresh.unionByName(earlier.join(sentences, VOTE_KEY, "left_semi"))
-        votes.append(vote_speakers(changed, min_confidence), tag)
-        votes.compact(*VOTE_KEY, max_batches=COMPACT_AFTER)
-
-    return start(log, output, store, pace)
+    """Keep every sentence's vote current, voting again only where a micro-batch changes a score."""
+    votes = BatchTable(log.sparkSession, f"{output}/votes", _VOTES)
+    vote = partial(vote_on_current, min_confidence=min_confidence)
+    return start_into(changed_sentences(log), output, votes, pace, VOTE_KEY, vote)
 
 
 def read_votes(spark: SparkSession, output: str) -> DataFrame:
@@ -47,25 +59,32 @@ def read_votes(spark: SparkSession, output: str) -> DataFrame:
     return BatchTable(spark, f"{output}/votes", _VOTES).latest(*VOTE_KEY)
 
 
-def vote_memory(spark: SparkSession, output: str) -> RecordMemory:
-    """The valid scores that `follow_votes` has seen, by session."""
-    return RecordMemory(spark, output, schemas.SCORES, F.col("session_id"), COMPACT_AFTER)
+def changed_sentences(log: DataFrame) -> DataFrame:
+    """In each micro-batch, all current scores of the sentences for which it brings a newer one.
+
+    Copies and superseded records are dropped before the shuffle, and again in the state, which is
+    therefore no larger for a chunk that is scored over and over.
+    """
+    valid = log.where(is_valid_score()).withColumns(
+        {
+            "scored_at": F.unix_micros("scored_at"),
+            "stretch": F.expr(f"sentence_index div {SENTENCES_PER_STATE}"),
+        }
+    )
+    groups = valid.mapInPandas(_latest, valid.schema).groupBy("scorer", "session_id", "stretch")
+    return groups.applyInPandasWithState(
+        _keep_current,
+        _CURRENT,
+        ", ".join(f"{name} array<{kind}>" for name, kind in _SCORE.items()),
+        "update",
+        GroupStateTimeout.NoTimeout,
+    )
 
 
 def monitor_scoring(log: DataFrame, output: str, pace: Pace = Pace()) -> StreamingQuery:
-    """Keep each scorer's daily volume, failures and confidence current, adding unseen records."""
-
-    def store(arrived: DataFrame, tag: str) -> None:
-        days = BatchTable(arrived.sparkSession, f"{output}/days", _DAYS)
-        memory = monitor_memory(arrived.sparkSession, output)
-        fresh, earlier = memory.add(arrived.select("score_id", "scored_at"), tag)
-        seen = keep_wanted(earlier, fresh, "score_id").select("score_id").distinct()
-        added = checkpoint(daily_volume(arrived.join(splittable(seen), "score_id", "left_anti")))
-        so_far = days.latest(*DAY_KEY).join(added, DAY_KEY, "left_semi")
-        days.append(add_daily_volumes(so_far, added), tag)
-        days.compact(*DAY_KEY, max_batches=COMPACT_AFTER)
-
-    return start(log, output, store, pace)
+    """Keep each scorer's daily volume, failures and confidence current; copies count once."""
+    days = BatchTable(log.sparkSession, f"{output}/days", _DAYS)
+    return start_into(daily_volume(log), output, days, pace, DAY_KEY)
 
 
 def read_scoring_days(spark: SparkSession, output: str) -> DataFrame:
@@ -73,7 +92,22 @@ def read_scoring_days(spark: SparkSession, output: str) -> DataFrame:
     return BatchTable(spark, f"{output}/days", _DAYS).latest(*DAY_KEY)
 
 
-def monitor_memory(spark: SparkSession, output: str) -> RecordMemory:
-    """The ids that `monitor_scoring` has seen, by day."""
-    schema = "score_id bigint, scored_at timestamp"
-    return RecordMemory(spark, output, schema, utc_date("scored_at"), COMPACT_AFTER)
+def _latest(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for part in parts:
+        yield part.sort_values(["scored_at", "score_id"]).drop_duplicates(SCORE_KEY, keep="last")
+
+
+def _keep_current(
+    key: tuple, arrivals: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    current = {score[:3]: score for score in zip(*state.get)} if state.exists else {}
+    changed = set()
+    for part in arrivals:
+        for score in zip(*(part[name].tolist() for name in _SCORE)):
+            if score > current.get(score[:3], ()):
+                current[score[:3]] = score
+                changed.add(score[0])
+    if changed:
+        state.update(tuple(map(list, zip(*current.values()))))
+        rows = [(*key[:2], *of, score[-1]) for of, score in current.items() if of[0] in changed]
+        yield pd.DataFrame(rows, columns=["scorer", "session_id", *list(_SCORE)[:3], "score"])

@@ -16,7 +16,6 @@ from speakerlake.sources.outputs import OutputTable
 from speakerlake.sources.reports import errors_table, quarantine_table, results_table
 from speakerlake.sources.tables import BatchTable
 from speakerlake.streaming import clips, runner, scores, sessions, versions
-from speakerlake.streaming.memory import RecordMemory
 from speakerlake.streaming.runner import Pace, read_feed
 from tests.compare import assert_same
 
@@ -65,7 +64,7 @@ def crash_and_restart(monkeypatch):
 
 
 def test_votes(odd, output, jumbled, crash_and_restart):
-    crash_and_restart(partial(scores.follow_votes, jumbled(odd.scores), output), "records")
+    crash_and_restart(partial(scores.follow_votes, jumbled(odd.scores, 3), output), "votes")
     assert_same(scores.read_votes(odd.spark, output), vote_speakers(odd.scores))
 
 
@@ -75,47 +74,32 @@ def test_scoring_monitor(odd, output, jumbled, crash_and_restart):
 
 
 @pytest.mark.parametrize(
-    "follow, read, memory, at_once",
+    "follow, read, at_once, n_touched",
     [
-        (scores.follow_votes, scores.read_votes, scores.vote_memory, vote_speakers),
-        (scores.monitor_scoring, scores.read_scoring_days, scores.monitor_memory, daily_volume),
+        (scores.follow_votes, scores.read_votes, vote_speakers, 1),
+        (scores.monitor_scoring, scores.read_scoring_days, daily_volume, 2),
     ],
 )
-def test_merging_the_memory_changes_no_result(
-    odd, output, jumbled, monkeypatch, follow, read, memory, at_once
+def test_a_micro_batch_touches_only_its_own_state(
+    spark, output, tmp_path, follow, read, at_once, n_touched
 ):
-    monkeypatch.setattr(scores, "COMPACT_AFTER", 2)
-    follow(jumbled(odd.scores, 3), output, pace=PACE).awaitTermination()
-    assert memory(odd.spark, output).superseded()
-    assert_same(read(odd.spark, output), at_once(odd.scores))
-
-
-def test_an_aged_memory_is_read_from_few_files_even_after_a_broken_merge(
-    spark, output, monkeypatch
-):
-    memory = RecordMemory(spark, output, "topic string, n int", F.col("topic"), fan_in=2)
-
-    def add(n: int):
-        rows = spark.sql(f"VALUES (NULL, {n}), (NULL, -1), ('only {n}', {n}) AS t(topic, n)")
-        return memory.add(rows.coalesce(1), f"tag {n}")
-
-    def crash(*_):
-        raise RuntimeError("made to crash")
-
-    for n in range(4):
-        add(n)
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made to crash"):
-        patch.setattr(BatchTable, "replace", crash)
-        add(4)
-    for fresh, earlier in (add(4), add(4)):
-        assert fresh.count() == 3
-        assert_same(earlier.where("topic IS NULL").select("n"), [(n,) for n in range(-1, 4)])
-        (file,) = earlier.inputFiles()
-    obsolete = memory.superseded()
-    assert sum("/records/" in folder for folder in obsolete) == 6
-    assert not any(folder in file for folder in obsolete)
-    _, unrelated = memory.add(spark.sql("SELECT 'new' AS topic, 5 AS n"), "tag 5")
-    assert not unrelated.inputFiles()
+    def deliver(first: int, last: int):
+        log = spark.range(first, last).selectExpr(
+            *("id + 4611686018427387904 AS score_id", "'s' scorer", "string(id % 100) session_id"),
+            *("int(id % 3) sentence_index", "0 chunk_index", "'ada' label", "id / 4000D score"),
+            "timestamp_seconds(id div 1000 * 86400) AS scored_at",
+        )
+        log.write.parquet(f"{tmp_path}/log", "append")
+        query = follow(read_feed(spark, f"{tmp_path}/log", log.schema), output, pace=PACE)
+        query.awaitTermination()
+        return query.lastProgress
+
+    deliver(0, 3000)
+    # Ten records come again, and one is new.
+    progress = deliver(2990, 3001)
+    assert progress.numInputRows == 11
+    assert sum(state.numRowsUpdated for state in progress.stateOperators) == n_touched
+    assert_same(read(spark, output), at_once(spark.read.parquet(f"{tmp_path}/log")))
 
 
 def test_version_feed_with_compaction(odd, output, jumbled, crash_and_restart, monkeypatch):
