@@ -1,22 +1,18 @@
 """Manifests: the keys, sizes and digests of the files of a version."""
 
-import hashlib
 import operator
 import posixpath
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from speakerlake.operators.hash_trees import fingerprint
 from speakerlake.operators.joins import splittable
 from speakerlake.scratch import checkpoint
 from speakerlake.sources.in_place import with_place
 
-# A file set is summed up as the totals of this many 60-bit words of its entries' digests.
-_DIGEST_WORDS = 4
-_WORD_DIGITS = 15
-
 
 def select_folders(files: DataFrame, folders: Sequence[str]) -> DataFrame:
     """`(logical_key, content)` of the files below `folders`, keyed from each folder's base name.
@@ -67,40 +63,6 @@ def drop_training_artifacts(files: DataFrame) -> DataFrame:
     return files.where(~F.col("relative_path").rlike(r"\A(?:runs|checkpoint-[^/]*)/"))
 
 
-def fingerprint(manifest: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """`n_files`, `total_bytes` and one `fingerprint` for each group's set of manifest entries.
-
-    The digests of the entries are added up, not chained (a multiset hash; Clarke et al., 2003), so
-    order does not matter and a version of any size reduces to a few numbers before the shuffle. It
-    tells file sets apart, but is not meant to resist someone who crafts a collision.
-    """
-    entry = "sha2(concat(size, ':', length(sha256), ':', sha256, logical_key), 256)"
-    words = (
-        f"bigint(conv(substring(entry, {n * _WORD_DIGITS + 1}, {_WORD_DIGITS}), 16, 10))"
-        for n in range(_DIGEST_WORDS)
-    )
-    totals = ", ".join(f"coalesce(sum(cast({word} AS decimal(28))), 0)" for word in words)
-    return (
-        manifest.withColumn("entry", F.expr(entry))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_files"),
-            F.expr("coalesce(sum(size), 0) AS total_bytes"),
-            F.expr(f"sha2(concat_ws(':', count(*), {totals}), 256) AS fingerprint"),
-        )
-    )
-
-
-def fingerprint_of(entries: Collection[tuple[str, int, str]]) -> str:
-    """The `fingerprint` of a few `(logical_key, size, sha256)` entries that are in memory."""
-    totals = [0] * _DIGEST_WORDS
-    for key, size, digest in entries:
-        entry = hashlib.sha256(f"{size}:{len(digest)}:{digest}{key}".encode()).hexdigest()
-        for n in range(_DIGEST_WORDS):
-            totals[n] += int(entry[n * _WORD_DIGITS : (n + 1) * _WORD_DIGITS], 16)
-    return hashlib.sha256(":".join(map(str, [len(entries), *totals])).encode()).hexdigest()
-
-
 def identical_versions(manifests: DataFrame) -> DataFrame:
     """Each version's fingerprint, and as `same_as` the smallest version with the same files."""
     prints = checkpoint(fingerprint(manifests, ["top_hash"]))

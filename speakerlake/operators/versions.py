@@ -8,6 +8,8 @@ from speakerlake.functions.paths import is_model_package, model_package, package
 from speakerlake.operators.manifests import is_intact
 from speakerlake.operators.ranking import first_rows, with_position
 
+CHANGE_KEY = ["package", "created_at", "top_hash", "logical_key"]
+
 # Sorts the newest push first; within one second the smallest hash counts as the newest.
 _NEWEST_FIRST = "-unix_micros(created_at), top_hash"
 
@@ -128,39 +130,42 @@ def verify_versions(versions: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def diff_versions(versions: DataFrame, manifests: DataFrame) -> DataFrame:
-    """The keys that each push added, removed or changed, compared with the push before it."""
+def push_steps(versions: DataFrame) -> DataFrame:
+    """Each push that moves its package to another version, with the `previous_hash` before it."""
     oldest_first = ["created_at", F.desc("top_hash")]
     pushes = with_position(
         versions.select("package", "created_at", "top_hash"), ["package"], oldest_first, "number"
     )
     earlier = pushes.selectExpr("package", "number + 1 AS number", "top_hash AS previous_hash")
-    step = ["package", "created_at", "top_hash", "previous_hash"]
-    sides = (
-        pushes.join(earlier, ["package", "number"])
-        .where("top_hash != previous_hash")
-        .selectExpr(*step, "stack(2, top_hash, true, previous_hash, false) AS (version, is_new)")
-    )
+    steps = pushes.join(earlier, ["package", "number"])
+    return steps.where("top_hash != previous_hash").drop("number")
+
+
+def diff_versions(versions: DataFrame, manifests: DataFrame) -> DataFrame:
+    """The keys that each push added, removed or changed, compared with the push before it.
+
+    This reads all manifests once. `plans.version_trees` compares chosen versions without that.
+    """
+    both = "stack(2, top_hash, true, previous_hash, false) AS (version, is_new)"
     entries = manifests.selectExpr("top_hash AS version", "logical_key", "size", "sha256")
-    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
-    return (
-        sides.join(entries, "version")
+    paired = (
+        push_steps(versions)
+        .selectExpr("*", both)
+        .join(entries, "version")
         .groupBy("created_at", "logical_key", "package", "top_hash", "previous_hash")
         .agg(
             F.expr("first(struct(size, sha256)) FILTER (WHERE NOT is_new) AS old"),
             F.expr("first(struct(size, sha256)) FILTER (WHERE is_new) AS new"),
         )
-        .where("old.sha256 IS DISTINCT FROM new.sha256")
-        .selectExpr(
-            "package",
-            "created_at",
-            "top_hash",
-            "logical_key",
-            "previous_hash",
-            f"{change} AS change",
-            "old.size AS old_size",
-            "new.size AS new_size",
-        )
+    )
+    return file_changes(paired, *CHANGE_KEY, "previous_hash")
+
+
+def file_changes(paired: DataFrame, *keep: str) -> DataFrame:
+    """From a key's `old` and `new` entries to its `change`, `old_size` and `new_size`, if any."""
+    change = "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END"
+    return paired.where("old.sha256 IS DISTINCT FROM new.sha256").selectExpr(
+        *keep, f"{change} AS change", "old.size AS old_size", "new.size AS new_size"
     )
 
 

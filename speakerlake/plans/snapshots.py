@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from speakerlake.functions.messages import data_message
 from speakerlake.functions.paths import DRY_RUN_MANIFEST_NAME
-from speakerlake.operators.manifests import build_manifest, fingerprint, is_intact, select_folders
+from speakerlake.operators.hash_trees import fingerprint
+from speakerlake.operators.manifests import build_manifest, is_intact, select_folders
 from speakerlake.operators.versions import recent_versions
 from speakerlake.sources.files import confined_path, write_files
 from speakerlake.sources.outputs import OutputTable

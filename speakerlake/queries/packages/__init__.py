@@ -9,6 +9,7 @@ from speakerlake.operators.clips import CLIP_ROOT
 from speakerlake.operators.joins import splittable
 from speakerlake.plans import snapshots
 from speakerlake.plans.models import pull_instance_models
+from speakerlake.plans.version_trees import VersionTrees
 from speakerlake.scratch import new_folder
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.store import PackageStore
@@ -101,6 +102,14 @@ def diff_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.diff_versions(archive.versions, archive.package_files)
 
 
+def diff_version_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version's hash tree, and find each push's changes by descending those."""
+    store, trees = Archive(spark, data_dir).store, VersionTrees(spark, new_folder(spark, "trees"))
+    trees.add(store.entries)
+    changes = trees.diff(versions.push_steps(store.versions))
+    return changes.select(*versions.CHANGE_KEY, "previous_hash", "change", "old_size", "new_size")
+
+
 def training_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every training run with its metrics, or marked as stopped before evaluation."""
     return versions.training_runs(Archive(spark, data_dir).versions)

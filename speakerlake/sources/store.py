@@ -7,8 +7,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from speakerlake.operators.hash_trees import fingerprint, fingerprint_of
 from speakerlake.operators.joins import Demand, broadcast_if_small, keep_listed, measure, splittable
-from speakerlake.operators.manifests import build_manifest, fingerprint, fingerprint_of
+from speakerlake.operators.manifests import build_manifest
 from speakerlake.operators.versions import choose_versions
 from speakerlake.session import local_table, one_row, run_together
 from speakerlake.sources import schemas
@@ -28,6 +29,11 @@ class PackageSource(ABC):
     def versions(self) -> DataFrame:
         """One row per push: `package`, `top_hash`, `created_at` and `message`."""
 
+    @property
+    @abstractmethod
+    def entries(self) -> DataFrame:
+        """One row per file of a version: `top_hash`, `logical_key`, `size` and `sha256`."""
+
     @abstractmethod
     def files_of(self, chosen: DataFrame, keys: Column | None = None) -> DataFrame:
         """Each row of `chosen` with the files of its `top_hash` whose `logical_key` passes `keys`.
@@ -62,6 +68,10 @@ class PackageTables(PackageSource):
     def versions(self) -> DataFrame:
         return self._versions
 
+    @property
+    def entries(self) -> DataFrame:
+        return self._files.drop("content")
+
     def files_of(self, chosen: DataFrame, keys: Column | None = None) -> DataFrame:
         files = self._files if keys is None else self._files.where(keys)
         wanted = Demand(chosen, "top_hash")
@@ -103,6 +113,11 @@ class PackageStore(PackageSource):
         version_no = F.substring_index("batch", "-", 1).cast("int")
         return self.history.read().withColumn("version_no", version_no).drop("batch")
 
+    @property
+    def entries(self) -> DataFrame:
+        """A version that was pushed again has written its manifest again, which counts once."""
+        return self.manifests.read().drop("content_batch", "batch").distinct()
+
     def files_of(self, chosen: DataFrame, keys: Column | None = None) -> DataFrame:
         versions = Demand(chosen, "top_hash")
         entries = versions.pruned(self.manifests.read().drop("batch"))

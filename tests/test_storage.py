@@ -10,20 +10,17 @@ from pyspark.sql import functions as F
 from speakerlake.operators.annotations import read_annotations
 from speakerlake.operators.audio import describe_audio
 from speakerlake.operators.clips import CLIP_ROOT
+from speakerlake.operators.hash_trees import fingerprint, fingerprint_of
 from speakerlake.operators.joins import keep_listed
-from speakerlake.operators.manifests import (
-    build_manifest,
-    fingerprint,
-    fingerprint_of,
-    select_folders,
-)
+from speakerlake.operators.manifests import build_manifest, select_folders
 from speakerlake.plans import models, snapshots
 from speakerlake.queries import packages
 from speakerlake.scratch import shared_folder
 from speakerlake.session import one_row
-from speakerlake.sources.files import Folder, confined, confined_path, read_folder, write_files
+from speakerlake.sources.files import confined_path, read_folder, write_files
 from speakerlake.sources.outputs import OutputTable
 from speakerlake.sources.reports import errors_table, quarantine_table
+from speakerlake.sources.storage import Folder, confined
 from speakerlake.sources.store import PackageStore, UnknownVersionError
 from speakerlake.sources.tables import BatchTable
 from tests.by_hand import sha256
