@@ -5,13 +5,19 @@ over sentences run per session, whose sentences all came out of one table cell,
 whatever share of the archive an instance, a meeting or a speaker has.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from speakerlake.functions.times import is_timed, utc_date, utc_month
 from speakerlake.operators.graphs import page_rank
+from speakerlake.operators.regression import fit_logistic
 from speakerlake.scratch import checkpoint
 
+# The groups that the others are compared with.
+BASELINES = {"gender": "man", "office": "member"}
+
 
 def annotation_coverage(sessions: DataFrame, spoken: DataFrame) -> DataFrame:
     """Per instance and month, how many sentences there are and how much speech has a speaker."""
@@ -110,6 +116,34 @@ def speaking_by_demographic(spoken: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def interruption_odds(
+    spoken: DataFrame, roster: DataFrame, baselines: Mapping[str, str] = BASELINES
+) -> DataFrame:
+    """How the traits of both speakers change the log-odds that a handover is an interruption.
+
+    Handovers between members of the roster count, pooled over all instances. `baselines` names the
+    roster's columns to use, each with the value that gets no term; the others get terms such as
+    'to_office=chair'. The standard errors allow for dependence within a session.
+    """
+    handovers = _with_handovers(spoken).withColumnRenamed("speaker_name", "to_speaker")
+    members = roster.fillna("unknown", list(baselines))
+    for side in ("from", "to"):
+        terms = (
+            F.when(F.col(trait) != usual, F.concat(F.lit(f"{side}_{trait}="), trait))
+            for trait, usual in baselines.items()
+        )
+        traits = members.select("instance", "label", F.array_compact(F.array(*terms)))
+        key = ["instance", f"{side}_speaker"]
+        handovers = handovers.join(traits.toDF(*key, f"{side}_terms"), key)
+    observations = handovers.selectExpr(
+        "session_id AS cluster",
+        "array('intercept') || from_terms || to_terms AS terms",
+        "overlap_ms IS NOT NULL AS outcome",
+    )
+    counts = {"n": "n_handovers", "n_positive": "n_interruptions"}
+    return fit_logistic(observations).withColumnsRenamed(counts)
+
+
 def out_of_term_speakers(spoken: DataFrame, roster: DataFrame) -> DataFrame:
     """The speakers of each session who were not in office there and then, with the `reason`."""
     reason = """CASE WHEN term_start IS NULL THEN 'not_on_roster'

@@ -48,6 +48,12 @@ def speaking_by_demographic(spark: SparkSession, data_dir: str) -> DataFrame:
     return debate.speaking_by_demographic(_spoken(archive), archive.roster)
 
 
+def interruption_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How gender and office change the odds of interrupting, and of being interrupted."""
+    archive = Archive(spark, data_dir)
+    return debate.interruption_odds(_spoken(archive), archive.roster)
+
+
 def out_of_term_speakers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Speakers named in sessions outside their term of office, a sign of a stale model."""
     archive = Archive(spark, data_dir)
