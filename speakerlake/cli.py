@@ -1,6 +1,7 @@
 """Run the main jobs from a shell or a scheduler: `python -m speakerlake JOB ...`."""
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
 
@@ -9,15 +10,23 @@ from pyspark.sql import SparkSession
 from speakerlake.functions.paths import MODEL_FOLDER
 from speakerlake.network.finetune import finetune_network
 from speakerlake.network.scorer import NETWORK_FILE, NetworkScorer
+from speakerlake.operators.features import MelBands
 from speakerlake.operators.outcomes import outcome_counts
+from speakerlake.operators.pipelines import random_forest
 from speakerlake.operators.scoring import Scorer
-from speakerlake.plans import annotate, backlog, collect, models, prepare, snapshots, train
+from speakerlake.plans import annotate, backlog, collect, models, prepare, rollout, snapshots, train
 from speakerlake.plans.annotate_files import annotate_file
+from speakerlake.plans.resample import resample_recordings
+from speakerlake.plans.transcript_fields import store_transcript_fields
+from speakerlake.plans.version_trees import VersionTrees
 from speakerlake.session import build_session
 from speakerlake.sources.archive import Archive
+from speakerlake.sources.catalog import KINDS, MediaCatalog
 from speakerlake.sources.datasets import read_dataset
 from speakerlake.sources.files import exists, read_folder
 from speakerlake.sources.store import PackageStore
+from speakerlake.streaming.catalog import catalog_archive
+from speakerlake.streaming.runner import Pace
 
 _OPTIONS = {
     "archive": {"help": "folder with the archive's tables"},
@@ -31,6 +40,19 @@ _OPTIONS = {
     "model-cache": {"help": "folder that keeps fetched models for later runs"},
     "model-folder": {"help": "folder of a model or neural network that is at hand"},
     "storage": {"help": "folder that keeps a copy of each run's output"},
+    "storage-options": {
+        "help": "JSON file with the storage's account or endpoint, as Arrow's file system takes it",
+        "type": argparse.FileType(encoding="utf-8"),
+    },
+    "catalog": {"help": "folder of the catalog that says where each media file lies"},
+    "tables": {"help": "tables of files to follow", "nargs": "+", "choices": KINDS},
+    "prefix": {"help": "take only the files whose paths begin so", "default": ""},
+    "interval": {"help": "keep running, and look for files this often, such as '5 minutes'"},
+    "rate": {"help": "sample rate to convert to, in Hz", "type": int, "default": 16_000},
+    "schema": {"help": "fields to declare, such as 'sentences array<struct<text string>>'"},
+    "trees": {"help": "size of the random forest", "type": int, "default": 48},
+    "bands": {"help": "number of mel bands", "type": int, "default": MelBands.n_bands},
+    "previous-hash": {"help": "version to compare with"},
     "transcript": {"help": "path of the transcript, in the archive if there is one"},
     "audio": {"help": "path of the recording, in the archive if there is one"},
     "destination": {"help": "path for the annotated transcript, below any output folder"},
@@ -61,6 +83,7 @@ def annotate_sessions(spark: SparkSession, args: argparse.Namespace) -> str:
         args.storage,
         args.model_cache,
         model_name=args.model_name,
+        storage_options=args.storage_options and json.load(args.storage_options),
     ).results_path
 
 
@@ -77,6 +100,7 @@ def annotate_transcript(spark: SparkSession, args: argparse.Namespace) -> str:
         args.storage,
         args.model_cache,
         args.model_name,
+        args.storage_options and json.load(args.storage_options),
     )
     if outcome.error:
         raise SystemExit(f"{args.transcript}: {outcome.error}")
@@ -110,6 +134,26 @@ def annotate_new(spark: SparkSession, args: argparse.Namespace) -> str:
     return outcome_counts(outcomes).first().summary
 
 
+def catalog_media(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Enter the media files that have arrived in a catalog; print its folder."""
+    archive, catalog = Archive(spark, args.archive), MediaCatalog(spark, args.catalog)
+    tables, pace = args.tables or tuple(KINDS), Pace(args.interval)
+    catalog_archive(archive, catalog, tables, args.prefix, pace).awaitTermination()
+    return args.catalog
+
+
+def resample(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Convert all recordings to mono at one sample rate; print the folder of their list."""
+    resample_recordings(Archive(spark, args.archive).recordings, args.rate, args.output)
+    return f"{args.output}/recordings"
+
+
+def read_transcripts(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Parse all transcripts into a table with your own schema; print its folder."""
+    store_transcript_fields(Archive(spark, args.archive).transcripts, args.schema, args.output)
+    return f"{args.output}/transcripts"
+
+
 def snapshot(spark: SparkSession, args: argparse.Namespace) -> str:
     """Publish folders of training data as a version; print its hash."""
     files, store = read_folder(spark, args.root), PackageStore(spark, args.store)
@@ -144,6 +188,14 @@ def prepare_train_evaluate(spark: SparkSession, args: argparse.Namespace) -> str
     )
 
 
+def roll_out(spark: SparkSession, args: argparse.Namespace) -> str:
+    """Train and publish a forest on mel features for each instance, and annotate the archive."""
+    archive, store = Archive(spark, args.archive), PackageStore(spark, args.store)
+    dataset, forest = args.dataset or archive.examples, random_forest(args.trees)
+    done = rollout.roll_out(archive, dataset, forest, store, args.output, MelBands(args.bands))
+    return done.run.summary
+
+
 def finetune(spark: SparkSession, args: argparse.Namespace) -> str:
     """Fine-tune a pretrained network on a dataset, evaluate and publish it; print its hash."""
     examples, store = read_dataset(spark, args.dataset), PackageStore(spark, args.store)
@@ -166,22 +218,35 @@ def list_versions(spark: SparkSession, args: argparse.Namespace) -> None:
         print(version.line)
 
 
+def diff_versions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the files that differ between two versions, keeping their hash trees in --output."""
+    trees, store = VersionTrees(spark, args.output), _archive(spark, args).store
+    changes = trees.diff_stored(store, args.package, args.previous_hash, args.top_hash)
+    for file in changes.orderBy("logical_key").toLocalIterator():
+        print(file.change, file.logical_key)
+
+
 # Each job with its required options and its optional ones.
 _JOBS = (
     (
         annotate_sessions,
         "archive output",
-        "instance start end store top-hash model-name model-cache model-folder storage",
+        "instance start end store top-hash model-name model-cache model-folder catalog "
+        "storage storage-options",
     ),
     (
         annotate_transcript,
         "archive output instance transcript audio",
-        "destination store top-hash model-name model-cache model-folder storage",
+        "destination store top-hash model-name model-cache model-folder catalog "
+        "storage storage-options",
     ),
     (annotate_files, "transcript audio model-folder", "destination"),
     (collect_runs, "storage output", ""),
-    (annotate_backlog, "archive output", "store waves"),
-    (annotate_new, "archive output run-no", "store"),
+    (annotate_backlog, "archive output", "store catalog waves"),
+    (annotate_new, "archive output run-no", "store catalog"),
+    (catalog_media, "archive catalog", "tables prefix interval"),
+    (resample, "archive output", "rate"),
+    (read_transcripts, "archive output schema", ""),
     (snapshot, "root folders store package revision", "dry-run output"),
     (prepare_dataset, "archive output", "conversations store data-package data-hash equalize"),
     (train_and_evaluate, "dataset store package", "model-name output"),
@@ -190,9 +255,11 @@ _JOBS = (
         "archive output store package",
         "data-package data-hash equalize model-name",
     ),
+    (roll_out, "archive output store", "dataset trees bands"),
     (finetune, "dataset model-folder output store package", "model-name"),
     (pull_model, "package output", "archive store top-hash model-name"),
     (list_versions, "package", "archive store n"),
+    (diff_versions, "package previous-hash top-hash output", "archive store"),
 )
 
 
@@ -220,7 +287,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _archive(spark: SparkSession, args: argparse.Namespace) -> Archive:
     """The archive, with the given store in place of its package tables."""
     store = PackageStore(spark, args.store) if args.store else None
-    return Archive(spark, args.archive or "", store)
+    catalog = MediaCatalog(spark, args.catalog) if vars(args).get("catalog") else None
+    return Archive(spark, args.archive or "", store, catalog)
 
 
 def _scorer_at_hand(spark: SparkSession, args: argparse.Namespace) -> Scorer | None:

@@ -1,13 +1,14 @@
 """The command line, from a folder of clips to annotated transcripts."""
 
 import json
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from speakerlake.cli import main
 from speakerlake.sources.files import write_files
-from tests.odd_archive import SOUND, TALK
+from tests.odd_archive import SOUND, TALK, version
 
 
 @pytest.fixture
@@ -60,3 +61,23 @@ def test_a_failed_pair_ends_with_its_error(spark, odd_dir, tmp_path, run):
 def test_a_job_without_a_source_is_refused(run):
     with pytest.raises(SystemExit):
         run("list-versions --package city_a/model")
+
+
+def test_catalog_resample_read_and_diff(spark, odd_dir, tmp_path, run):
+    archive, catalog = f"--archive {odd_dir}", f"--catalog {tmp_path}/catalog"
+    run(f"catalog-media {archive} {catalog} --tables transcript_files audio_files")
+    (tmp_path / "options.json").write_text('{"use_mmap": true}')
+    pair = "--instance city_a --transcript t/talk.json --audio a/debate.wav"
+    storage = f"--storage {tmp_path}/runs --storage-options {tmp_path}/options.json"
+    written = run(f"annotate-transcript {archive} {catalog} {pair} {storage} --output {tmp_path}/a")
+    (copy,) = tmp_path.glob("runs/*/*.json")
+    assert copy.read_text() == Path(written).read_text()
+
+    converted = pq.read_table(run(f"resample {archive} --output {tmp_path}/b --rate 1000"))
+    assert 16_000 in converted["n_frames"].to_pylist()
+    parsed = run(f"read-transcripts {archive} --output {tmp_path}/c --schema source:string")
+    assert spark.read.parquet(parsed).select("document.source").count() == 12
+
+    hashes = f"--previous-hash {version('t1')} --top-hash {version('t2')} --output {tmp_path}/d"
+    changes = run(f"diff-versions {archive} --package city_a/training-data {hashes}").splitlines()
+    assert changes[:2] == ["removed diarized/altered", "added diarized/new name"]
