@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from speakerlake.llm.pretokens import CachedEncoder, pack_ids
 from speakerlake.llm.tasks import PerWorker, portions, whole_text
 from speakerlake.llm.vocabularies import read_vocabulary
-from speakerlake.sources.files import Folder, new_output_folder, qualified
+from speakerlake.sources.files import new_output_folder, qualified
+from speakerlake.sources.storage import Folder
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256

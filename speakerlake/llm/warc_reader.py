@@ -12,14 +12,16 @@ Damage never ends a job. A package, index line or record that cannot be read giv
 import gzip
 import io
 import json
+import posixpath
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache, partial
 from itertools import groupby
 from operator import itemgetter
-from posixpath import basename
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,7 +30,8 @@ from speakerlake.llm.warc_records import parse_record, record_places
 from speakerlake.llm.zip_directory import DEFLATED, STORED, data_offset, read_members
 from speakerlake.operators.joins import splittable
 from speakerlake.scratch import scratch_table
-from speakerlake.sources.files import Folder, read_folder
+from speakerlake.sources.files import read_folder
+from speakerlake.sources.storage import Folder
 
 # A task is given the records of about this many bytes of archives.
 STRETCH_BYTES = 8 << 20
@@ -39,13 +42,10 @@ _ROW_BYTES = 1 << 10
 _DAMAGE = (ValueError, KeyError, TypeError, EOFError, OverflowError, zlib.error, gzip.BadGzipFile)
 
 _ORIGIN = "folder string, package string, error string"
-_MEMBERS = (
-    f"{_ORIGIN}, name string, kind string, method int, offset bigint, length bigint, "
-    "has_index boolean"
-)
+_MEMBERS = f"{_ORIGIN}, name string, kind string, method int, offset bigint, length bigint"
 _INDEX = (
     f"{_ORIGIN}, url string, timestamp string, mime string, digest string, "
-    "offset bigint, length bigint"
+    "archive string, offset bigint, length bigint"
 )
 _RECORDS = (
     f"{_ORIGIN}, offset bigint, record_type string, record_id string, refers_to string, "
@@ -62,16 +62,14 @@ def read_packages(spark: SparkSession, folder: str) -> DataFrame:
 def list_members(spark: SparkSession, folder: str) -> DataFrame:
     """The members of each `.wacz` or `.zip` file below `folder`, and where their bytes lie.
 
-    `kind` is 'archive', 'index' or null, and `has_index` says whether the package has any index.
+    `kind` is 'archive', 'index' or null.
     """
 
     def members(file: pa.NativeFile, _: Iterable[dict]) -> Iterator[dict]:
         try:
-            rows = _members(file)
+            yield from _members(file)
         except _DAMAGE as damage:
-            rows = [{"error": f"unreadable package: {damage}"}]
-        has_index = any(row.get("kind") == "index" for row in rows)
-        yield from (row | {"has_index": has_index} for row in rows)
+            yield {"error": f"unreadable package: {damage}"}
 
     files = read_folder(spark, folder).where(F.col("path").rlike(r"(?i)\.(wacz|zip)$"))
     packages = files.selectExpr("folder", "path AS package", "string(NULL) AS error")
@@ -79,28 +77,37 @@ def list_members(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_index(members: DataFrame) -> DataFrame:
-    """One row per index line, with its record's `offset` and `length` in the package itself.
+    """One row per index line: its record's `archive`, and `offset` and `length` in the package.
 
-    The archives of a package without an index are walked through instead, each by one task. That
-    gives places alone, and an error for the rest of an archive from its first damaged record on.
+    A line names its archive by the full path or by an ending of it, and is an error if that fits
+    several. Each archive that no line names is walked through instead, by one task. That gives
+    places alone, and one error for each damaged stretch, after which the walk goes on.
     """
 
-    def entries(file: pa.NativeFile, sources: Iterable[dict]) -> Iterator[dict]:
-        archives = {basename(m["name"]): m for m in _members(file) if m["kind"] == "archive"}
-        for source in sources:
+    def entries(file: pa.NativeFile, indexes: Iterable[dict]) -> Iterator[dict]:
+        archives = _archives_by_name(_members(file))
+        for index in indexes:
+            find = lru_cache(partial(_archive_named, index=index["name"], archives=archives))
             try:
-                if source["kind"] == "archive":
-                    yield from _walk(file, source)
-                    continue
-                for line in _lines(file, source):
+                for line in _lines(file, index):
                     if line.strip() and not line.startswith(b"!"):
-                        yield _index_entry(line, archives)
+                        yield _index_entry(line, find)
             except _DAMAGE as damage:
-                yield {"error": f"unreadable {source['kind']} {source['name']}: {damage}"}
+                yield {"error": f"unreadable index {index['name']}: {damage}"}
+
+    def places(file: pa.NativeFile, archives: Iterable[dict]) -> Iterator[dict]:
+        return (place for archive in archives for place in _walk(file, archive))
 
-    wanted = members.where("kind = if(has_index, 'index', 'archive') OR error IS NOT NULL")
-    n_tasks = max(1, min(_n_tasks(wanted), wanted.count()))
-    return scratch_table(_per_package(wanted.repartition(n_tasks), entries, _INDEX))
+    def spread(rows: DataFrame) -> DataFrame:
+        return rows.repartition(max(1, min(_n_tasks(rows), rows.count())))
+
+    indexes = members.where("kind = 'index' OR error IS NOT NULL")
+    listed = scratch_table(_per_package(spread(indexes), entries, _INDEX))
+    named = listed.selectExpr("folder", "package", "archive AS name").distinct()
+    others = members.where("kind = 'archive'").join(named, named.columns, "left_anti")
+    if (others := scratch_table(others)).isEmpty():
+        return listed
+    return listed.union(scratch_table(_per_package(spread(others), places, _INDEX)))
 
 
 def read_records(index: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
@@ -135,15 +142,40 @@ def read_records(index: DataFrame, stretch_bytes: int = STRETCH_BYTES) -> DataFr
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """Add the struct `original`: the `columns` of the record that a revisit refers to, else null.
 
-    Only revisits enter the join, which splits a much revisited record over tasks. `records` is
-    read three times, so store it first, without payloads unless they are wanted.
+    A revisit names its original by record id. If that finds none and `records` still has its
+    `headers`, the original's address and date are tried, and then the digest of the payload.
+
+    Only revisits enter the joins, which split a much revisited record over tasks. `records` is
+    read several times, so store it first, without payloads unless they are wanted.
     """
     records = records.drop("original")
-    others, revisits = records.where("refers_to IS NULL"), records.where("refers_to IS NOT NULL")
-    by_id = others.groupBy(F.col("record_id").alias("refers_to"))
-    originals = splittable(by_id.agg(F.min(F.struct(*columns)).alias("original")))
-    resolved = revisits.join(originals, "refers_to", "left")
-    return others.unionByName(resolved, allowMissingColumns=True)
+    others = records.where("record_type IS DISTINCT FROM 'revisit'")
+    revisits = records.where("record_type = 'revisit'").withColumn("original", F.lit(None))
+    for own, wanted in _ways_to_refer(has_headers="headers" in records.columns):
+        by_key = others.where(own.isNotNull()).groupBy(own.alias("_key"))
+        originals = splittable(by_key.agg(F.min(F.struct(*columns)).alias("_found")))
+        # No header holds a line break, so revisits without this key meet nothing, in many tasks.
+        key = F.coalesce(wanted, F.concat(F.lit("\r\n"), "record_id"))
+        joined = revisits.join(originals, key == F.col("_key"), "left")
+        revisits = joined.withColumn("original", F.coalesce("original", "_found"))
+        revisits = revisits.drop("_key", "_found")
+    return others.unionByName(revisits, allowMissingColumns=True)
+
+
+def _ways_to_refer(has_headers: bool) -> Iterator[tuple[Column, Column]]:
+    """Pairs of an original's key and the one that a revisit gives, the most exact first."""
+
+    def headers(*names: str) -> Column:
+        values = (f"trim(BOTH '<>' FROM headers['warc-{name}'])" for name in names)
+        return F.expr(" || ' ' || ".join(values))
+
+    yield F.col("record_id"), F.col("refers_to")
+    if has_headers:
+        # A request has the address and the date of its response.
+        has_payload = F.col("record_type").isin("response", "resource")
+        capture = headers("refers-to-target-uri", "refers-to-date")
+        yield F.when(has_payload, headers("target-uri", "date")), capture
+        yield F.when(has_payload, headers("payload-digest")), headers("payload-digest")
 
 
 def _members(file: pa.NativeFile) -> list[dict]:
@@ -164,21 +196,49 @@ def _members(file: pa.NativeFile) -> list[dict]:
 
 
 def _walk(file: pa.NativeFile, archive: dict) -> Iterator[dict]:
+    name, start, size = archive["name"], archive["offset"], archive["length"]
+    buffered = io.BufferedReader(file, _READ_AHEAD_BYTES)
+    places = record_places(buffered, start, start + size)
     if archive["method"] != STORED:
-        raise ValueError("it is compressed, so it cannot be read by range")
-    start, buffered = archive["offset"], io.BufferedReader(file, _READ_AHEAD_BYTES)
+        places = [(start, size, "it is compressed, so it cannot be read by range")]
     try:
-        for offset, length in record_places(buffered, start, start + archive["length"]):
-            yield {"offset": offset, "length": length}
+        for offset, length, fault in places:
+            error = fault and f"unreadable archive {name}: {length} bytes at {offset}: {fault}"
+            yield {"archive": name, "offset": offset, "length": length, "error": error}
     finally:
         buffered.detach()
 
 
-def _index_entry(line: bytes, archives: dict[str, dict]) -> dict:
+def _archives_by_name(members: list[dict]) -> dict[str, list[dict]]:
+    """The archives under each ending of their paths, and under the whole after a slash."""
+    archives = defaultdict(list)
+    for member in members:
+        if member["kind"] == "archive":
+            names = ["", *member["name"].split("/")]
+            for first in range(len(names)):
+                archives["/".join(names[first:])].append(member)
+    return archives
+
+
+def _archive_named(filename: str, index: str, archives: dict[str, list[dict]]) -> dict:
+    """Look beside the index's folder as the layout has it, then from the top, and then anywhere."""
+    usual = posixpath.join("/", index, "../../archive", filename)
+    for name in map(posixpath.normpath, (usual, posixpath.join("/", filename), filename)):
+        if fitting := archives.get(name):
+            break
+    else:
+        fitting = archives.get(posixpath.basename(filename), [])
+    if len(fitting) != 1:
+        raise ValueError(f"{len(fitting)} archives are named {filename}")
+    return fitting[0]
+
+
+def _index_entry(line: bytes, find_archive: Callable[[str], dict]) -> dict:
+    archive = {"name": None}
     try:
         _, timestamp, block = line.decode().split(" ", 2)
         entry = json.loads(block)
-        archive = archives[basename(entry["filename"])]
+        archive = find_archive(entry["filename"])
         offset, length = int(entry["offset"]), int(entry["length"])
         if archive["method"] != STORED:
             raise ValueError(f"{archive['name']} is compressed, so it cannot be read by range")
@@ -186,8 +246,9 @@ def _index_entry(line: bytes, archives: dict[str, dict]) -> dict:
             raise ValueError(f"the record lies outside {archive['name']}")
         about = {key: str(entry[key]).encode() for key in entry.keys() & {"url", "mime", "digest"}}
     except _DAMAGE as damage:
-        return {"error": f"unusable index line: {damage}"}
-    return {**about, "timestamp": timestamp, "offset": archive["offset"] + offset, "length": length}
+        return {"archive": archive["name"], "error": f"unusable index line: {damage}"}
+    place = {"archive": archive["name"], "offset": archive["offset"] + offset, "length": length}
+    return {**about, **place, "timestamp": timestamp}
 
 
 class _MemberStream(io.RawIOBase):

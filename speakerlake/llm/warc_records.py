@@ -9,7 +9,10 @@ from typing import BinaryIO
 _GZIP_MAGIC = b"\x1f\x8b"
 _BLANK_LINE = b"\r\n\r\n"
 _STEP_BYTES = 1 << 13
-_LONGEST_HEAD_BYTES = 1 << 20
+_SEARCH_BYTES = 1 << 16
+# How a record begins, plain or as a gzip member, and a length that covers both.
+_RECORD_START = re.compile(rb"WARC/[01]\.[0-9]{1,2}\r\n|\x1f\x8b\x08")
+_START_BYTES = 16
 _STATUS = re.compile(r"HTTP/\S+ +([0-9]{3})\b")
 _CHUNK_SIZE = re.compile(rb"(?:\r\n)?([0-9A-Fa-f]{1,15}) *(?:;[^\r\n]*)?\r\n")
 
@@ -35,40 +38,103 @@ def parse_record(raw: bytes) -> dict:
     }
 
 
-def record_places(file: BinaryIO, start: int, end: int) -> Iterator[tuple[int, int]]:
-    """The offset and length of each record from `start` to `end`, without holding any of them."""
+def record_places(file: BinaryIO, start: int, end: int) -> Iterator[tuple[int, int, str | None]]:
+    """`(offset, length, fault)` for all bytes from `start` to `end`, without holding any record.
+
+    A sound record has no fault. A damaged stretch has that of its first record, and reaches to
+    where the next sound record begins.
+    """
+    damage = None
     while start < end:
-        file.seek(start)
-        is_packed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-        file.seek(start)
-        following = _skip_gzip_member(file) if is_packed else start + _plain_length(file)
-        if following > end:
-            raise EOFError("its last record is cut off")
-        yield start, following - start
-        start = following
-
-
-def _skip_gzip_member(file: BinaryIO) -> int:
-    inflater, beginning, n_bytes = zlib.decompressobj(wbits=31), b"", 0
-    while not inflater.eof:
-        if not (packed := file.read(_STEP_BYTES)):
-            raise EOFError("its last record is cut off")
-        plain = inflater.decompress(packed)
-        beginning += plain[: _LONGEST_HEAD_BYTES - len(beginning)]
-        n_bytes += len(plain)
-    if n_bytes > _plain_length(io.BytesIO(beginning)):
-        raise ValueError("several records are compressed as one, so none can be read by range")
-    return file.tell() - len(inflater.unused_data)
-
-
-def _plain_length(file: BinaryIO) -> int:
-    read = b""
-    while _BLANK_LINE not in read:
-        if len(read) > _LONGEST_HEAD_BYTES or not (more := file.read(_STEP_BYTES)):
+        try:
+            following = _end_of_record(file, start, end)
+        except (ValueError, EOFError, zlib.error) as fault:
+            damage = damage or (start, str(fault))
+            start = _next_start(file, start + 1, end)
+            continue
+        if damage:
+            yield damage[0], start - damage[0], damage[1]
+        yield start, following - start, None
+        start, damage = following, None
+    if damage:
+        yield damage[0], end - damage[0], damage[1]
+
+
+class _GzipMember(io.RawIOBase):
+    """The plain bytes of the one gzip member at a file's position."""
+
+    def __init__(self, file: BinaryIO, end: int):
+        self._file, self._end, self._inflater = file, end, zlib.decompressobj(wbits=31)
+        self.n_plain = 0
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        plain = b""
+        while not plain and not self._inflater.eof:
+            left = self._end - self._file.tell()
+            packed = self._inflater.unconsumed_tail or self._file.read(min(_STEP_BYTES, left))
+            plain = self._inflater.decompress(packed, len(buffer))
+            if not (packed or plain or self._inflater.eof):
+                raise EOFError("a record is cut off")
+        buffer[: len(plain)] = plain
+        self.n_plain += len(plain)
+        return len(plain)
+
+    def skip_to_end(self) -> int:
+        """Where the member ends in the file."""
+        while self.read(8 * _STEP_BYTES):
+            pass
+        return self._file.tell() - len(self._inflater.unused_data)
+
+
+def _end_of_record(file: BinaryIO, start: int, end: int) -> int:
+    file.seek(start)
+    is_packed = file.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    file.seek(start)
+    if is_packed:
+        with io.BufferedReader(member := _GzipMember(file, end)) as plain:
+            declared, following = _declared_length(plain), member.skip_to_end()
+        if member.n_plain > declared:
+            raise ValueError("several records are compressed as one, so none can be read by range")
+        return following
+    if (following := start + _declared_length(file)) > end:
+        raise EOFError("a record is cut off")
+    file.seek(following - len(_BLANK_LINE))
+    if file.read(len(_BLANK_LINE)) != _BLANK_LINE:
+        raise ValueError("a record does not end where its length says")
+    return following
+
+
+def _declared_length(record: BinaryIO) -> int:
+    """A record's length by its headers, which are read to their end however long they are."""
+    line = record.readline(_STEP_BYTES)
+    if not _RECORD_START.fullmatch(line):
+        raise ValueError("it does not begin with a WARC version")
+    n_bytes, size = len(line), None
+    while True:
+        is_line_start, line = line.endswith(b"\n"), record.readline(_STEP_BYTES)
+        n_bytes += len(line)
+        if not line or (is_line_start and _RECORD_START.fullmatch(line)):
             raise ValueError("a record's headers do not end")
-        read += more
-    head = read.partition(_BLANK_LINE)[0]
-    return len(head) + _warc_head(head)[1] + 2 * len(_BLANK_LINE)
+        if is_line_start and line == b"\r\n":
+            break
+        name, _, value = line.partition(b":")
+        if is_line_start and name.rstrip().lower() == b"content-length":
+            size = int(value)
+    if size is None or size < 0:
+        raise ValueError("a record has no usable length")
+    return n_bytes + size + len(_BLANK_LINE)
+
+
+def _next_start(file: BinaryIO, start: int, end: int) -> int:
+    """The next place that looks like the beginning of a record, or else `end`."""
+    for at in range(start, end, _SEARCH_BYTES):
+        file.seek(at)
+        if found := _RECORD_START.search(file.read(min(_SEARCH_BYTES + _START_BYTES, end - at))):
+            return at + found.start()
+    return end
 
 
 def _warc_head(head: bytes) -> tuple[dict[str, str], int]:

@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from speakerlake.llm.tasks import portions, whole_text
 from speakerlake.operators.joins import measure, splittable
 from speakerlake.scratch import scratch_table
-from speakerlake.sources.files import Folder, new_output_folder
+from speakerlake.sources.files import new_output_folder
+from speakerlake.sources.storage import Folder
 
 PAGE_ID_HEADER = "WARC-Page-ID"
 

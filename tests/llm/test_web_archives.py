@@ -1,6 +1,7 @@
 import base64
 import gzip
 import hashlib
+import io
 import json
 import random
 import zipfile
@@ -9,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from speakerlake.llm import queries, warc_reader, warc_writer
-from speakerlake.llm.warc_records import parse_record
+from speakerlake.llm.warc_records import parse_record, record_places
 from speakerlake.llm.zip_directory import data_offset, read_members
 from speakerlake.operators.joins import BROADCAST_LIMIT
 from tests.compare import assert_same
@@ -18,8 +19,9 @@ from tests.llm import by_hand
 PAGES = "page_id bigint, url string, html string"
 
 
-def record(url: str, body: bytes) -> bytes:
-    head = f"WARC/1.0\r\nwarc-type: resource\r\nWARC-Target-URI:\r\n {url}\r\n"
+def record(url: str, body: bytes, kind: str = "resource", **headers: str) -> bytes:
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\nWARC-Target-URI:\r\n {url}\r\n"
+    head += "".join(f"WARC-{name.replace('_', '-')}: {text}\r\n" for name, text in headers.items())
     return f"{head}Content-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"
 
 
@@ -58,7 +60,7 @@ def test_the_directory_agrees_with_the_standard_library(tmp_path, monkeypatch, z
 def test_packages_suit_other_tools_and_a_hot_payload_is_stored_once(spark, tmp_path, configure):
     configure({BROADCAST_LIMIT: "0"})
     rows = [(n, f"http://example.com/{n}", "hot page" if n % 3 else f"{n % 2}") for n in range(60)]
-    rows += [rows[1], rows[2], (None, None, "hot page")]
+    rows += [rows[1], rows[2], (None, None, "hot page"), (99, None, "é long page " * 1_000_000)]
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS payload", "2 AS identity")
     listing = warc_writer.write_packages(pages, str(tmp_path), min_revisit_bytes=2).collect()
     assert sum(package.n_records for package in listing) == len(rows)
@@ -121,7 +123,7 @@ def test_foreign_packages_are_read_by_range_and_damage_becomes_rows(spark, tmp_p
     assert_same(warc_reader.read_records(index.where("url = 'wanted'")).select("url"), [("b",)])
 
 
-def test_archives_without_an_index_are_walked_up_to_any_damage(spark, tmp_path):
+def test_archives_without_an_index_are_walked(spark, tmp_path):
     # This package is made up, and three of its archives are unfit on purpose.
     bodies = [b"", b"\r\n\r\nWARC/1.0\r\n", random.Random(0).randbytes(3 << 20), b"\0" * 10**6]
     records = [record(str(n), body) for n, body in enumerate(bodies)]
@@ -141,6 +143,65 @@ def test_archives_without_an_index_are_walked_up_to_any_damage(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress], ids=["plain", "gzip"])
+def test_a_walk_reads_headers_of_any_length_and_resumes_after_damage(pack):
+    # These records are made up, and every other one is damaged on purpose.
+    usual = record("u", random.Random(0).randbytes(100_000))
+    sound = [pack(record("a", b"x", note="n" * size)) for size in (8179, 8180, 8181, 3 << 20, 0, 1)]
+    damaged = [
+        b"garbage \x1f\x8b\x08 WARC/1.0\r\n",
+        pack(usual)[:-5000],
+        pack(usual.replace(b"Length: 100000", b"Length: 99")),
+        pack(usual.replace(b"Content-Length", b"Content-Width")),
+        b"\0" * 65_530,
+        pack(usual)[:30],
+    ]
+    parts = [part for pair in zip(sound, damaged) for part in pair]
+    content = b"".join(parts)
+    places = record_places(io.BytesIO(content + sound[0]), 0, len(content))
+    found = [(content[at : at + length], fault is None) for at, length, fault in places]
+    assert found == [(part, part in sound) for part in parts]
+    assert len(parse_record(sound[3])["headers"]["warc-note"]) == 3 << 20
+
+
+def test_every_archive_is_read_once_whatever_the_index_calls_it_or_leaves_out(spark, tmp_path):
+    names = ["d1/data", "d2/data", "d1/twin", "d2/twin", "left-out", "p/archive/x", "q/archive/x"]
+    records = {name: record(name, b"body") for name in names}
+    called = {"d1/data": "d1/data.warc", "d2/data": "./d2/data.warc", "d1/twin": "twin.warc"}
+    with zipfile.ZipFile(tmp_path / "crawl.wacz", "w") as package:
+        for name, content in records.items():
+            package.writestr(f"{name}.warc", content)
+        lines = (index_line(file, 0, len(records[name])) for name, file in called.items())
+        package.writestr("indexes/a.cdx", b"".join(lines))
+        package.writestr("q/indexes/a.cdx", index_line("x.warc", 0, len(records["q/archive/x"])))
+    found = warc_reader.read_packages(spark, str(tmp_path)).select("url", "error")
+    ambiguous = None, "unusable index line: 2 archives are named twin.warc"
+    assert_same(found, [*((name, None) for name in names), ambiguous])
+
+
+def test_a_revisit_finds_its_original_by_id_by_capture_or_by_digest(spark, tmp_path):
+    capture = {"refers_to_target_uri": "<page>", "refers_to_date": "2020"}
+    revisits = {
+        "first": {"refers_to": "<1>", **capture},
+        "second": {"refers_to": "<lost>", "payload_digest": "sha1:A", **capture},
+        "third": {"payload_digest": "sha1:C", **capture, "refers_to_date": "1999"},
+        None: {"payload_digest": "sha1:unknown"},
+    }
+    records = [
+        record("page", b"first", record_id="<1>", date="2019", payload_digest="sha1:A"),
+        record("page", b"a request", "request", date="2020"),
+        record("page", b"second", date="2020"),
+        record("other", b"third", payload_digest="sha1:C"),
+        *(record(str(name), b"", "revisit", **headers) for name, headers in revisits.items()),
+    ]
+    with zipfile.ZipFile(tmp_path / "crawl.wacz", "w") as package:
+        package.writestr("data.warc", b"".join(records))
+    read = warc_reader.read_packages(spark, str(tmp_path))
+    resolved = warc_reader.resolve_revisits(read, "payload")
+    found = resolved.where("record_type = 'revisit'").selectExpr("url", "string(original.payload)")
+    assert_same(found, [(str(name), name) for name in revisits])
+
+
 @pytest.mark.parametrize(
     "body, payload",
     [
