@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.llm import spans
@@ -89,6 +89,24 @@ def resemblance(one: Column | str, other: Column | str) -> Column:
     return F.coalesce(F.try_divide(shared, F.size(one) + F.size(other) - shared), F.lit(1.0))
 
 
+def compare_texts(rows: DataFrame, text: str, *others: str) -> DataFrame:
+    """Replace the columns `text` and `others` by structs that say how like `text` each one is.
+
+    A struct has that column's `fingerprint` as a string, its `resemblance` to `text`, and the
+    `containment` of `text` in it. Each text is fingerprinted once; all else stays as it is.
+    """
+    prints = rows.withColumns({name: fingerprint(name) for name in (text, *others)})
+
+    def compared(name: str) -> Column:
+        return F.struct(
+            as_text(name).alias("fingerprint"),
+            resemblance(text, name).alias("resemblance"),
+            containment(rescale(text, SCALE), name).alias("containment"),
+        )
+
+    return prints.withColumns({name: compared(name) for name in (text, *others)})
+
+
 def as_text(values: Column | str) -> Column:
     """A sketch as one string: its numbers, separated by commas."""
     values = F.col(values) if isinstance(values, str) else values

@@ -1,4 +1,8 @@
-"""Running array code on texts inside Spark tasks, in bounded memory."""
+"""Running array code on texts inside Spark tasks, in bounded memory.
+
+A batch is worked through in portions, but a single text is never split. A task therefore needs up
+to some tens of times its longest text: the statistics of a text of 20 MB take about 400 MB.
+"""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager

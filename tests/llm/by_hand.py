@@ -1,11 +1,13 @@
 """Plain and slow versions of the corpus operators, to hold the real ones to."""
 
 import hashlib
+import math
 import re
+import unicodedata
 from collections import Counter
 from collections.abc import Callable
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import pyarrow.parquet as pq
 import tiktoken
@@ -15,6 +17,9 @@ from tokenizers import Tokenizer
 from speakerlake.llm.byte_pairs import SPLIT_PATTERN, read_ranks
 from speakerlake.llm.pretokens import vocabulary_path
 
+# A longer run of lines that repeats is made of repeated runs of this length.
+LONGEST_RUN = 50
+
 
 def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(f"{folder}/{table}.parquet").to_pylist()
@@ -43,12 +48,14 @@ def components(texts: dict[int, str | None], width: int, percent: int = 80) -> l
 
 
 def removed_lines(texts: dict[int, str], min_lines: int, min_chars: int) -> dict[int, list[int]]:
-    """Try every run of every length against all runs before it."""
+    """Try every run against all runs before it."""
     seen, removed = set(), {}
     for doc_id, text in sorted(texts.items()):
         lines = [(n, line) for n, line in enumerate((text or "").split("\n")) if words(line)]
         gone = set()
         for start, end in combinations(range(len(lines) + 1), 2):
+            if end - start > LONGEST_RUN:
+                continue
             run = tuple(line for _, line in lines[start:end])
             if run in seen and (len(run) >= min_lines or len("".join(run)) >= min_chars):
                 gone.update(range(lines[start][0], lines[end - 1][0] + 1))
@@ -69,6 +76,26 @@ def base_rules(text: str | None) -> tuple:
     return len(own), len("".join(own)), n_symbols, n_dup_lines, len(covered), failed
 
 
+def statistics(text: str | None) -> dict[str, float]:
+    def kind(character: str) -> str:
+        category = unicodedata.category(character)
+        names = {"L": "letter", "M": "letter", "N": "digit", "P": "punctuation"}
+        plain = "upper" if category == "Lu" else names.get(category[0], "other")
+        return "symbol" if character in "#*$%&|<>" else plain
+
+    own = words(text)
+    kinds, n_words = Counter(map(kind, "".join(own))), max(len(own), 1)
+    shared = ("upper", "digit", "symbol", "punctuation", "other")
+    return {
+        "log_words": math.log1p(len(own)),
+        "word_length": kinds.total() / n_words,
+        **{f"{name}_share": kinds[name] / max(kinds.total(), 1) for name in shared},
+        "distinct_share": len(set(own)) / n_words,
+        "stutter_share": sum(a == b for a, b in pairwise(own)) / n_words,
+        "repeat_share": base_rules(text)[4] / n_words,
+    }
+
+
 def targets(sizes: dict, weights: dict, total: float, max_copies: int = 3) -> dict:
     full: dict = {}
     while True:

@@ -1,8 +1,9 @@
 import pyarrow as pa
 import pytest
 
-from speakerlake.llm import sketches
+from speakerlake.llm import queries, sketches
 from speakerlake.llm.sketches import sketch
+from speakerlake.llm.successors import with_next_text
 from tests.compare import assert_same
 from tests.llm import by_hand
 from tests.llm.made_up import ODD_TEXTS, edited, prose
@@ -58,3 +59,31 @@ def test_sketches_merge_rescale_and_estimate_containment_in_far_longer_texts(spa
     assert row[:5] == (1.0, 0.0, None, 1.0, True)
     assert row[5] == pytest.approx(2 / 3, abs=0.12) and row[6] >= 0.96
     assert row[7] == pytest.approx(len(one & other) / len(one | other), abs=0.02)
+
+
+def test_each_document_is_compared_with_the_next_as_its_chosen_shingles_are(spark, corpus, texts):
+    # A shingle is hashed as a text of its own, so the threshold and the sets are applied by hand.
+    sets = [{" ".join(words) for words in by_hand.shingle_set(text, 5)} for text in texts.values()]
+    shingles = list(set().union(*sets))
+    hashes = sketches.sketch_texts(pa.array(shingles), 1, 5).flatten().to_pylist()
+    hash_of = dict(zip(shingles, hashes, strict=True))
+    low = [{hash_of[one] for one in own if hash_of[one] < 2**63 / sketches.SCALE} for own in sets]
+    prints = [kept or set(sorted(map(hash_of.get, own))[:1]) for kept, own in zip(low, sets)]
+
+    expected = []
+    for doc_id, kept, own, other in zip(texts, low, prints, prints[1:] + prints[:1]):
+        likeness = len(own & other) / len(own | other) if own | other else 1.0
+        contained = len(kept & other) / len(kept) if kept else None
+        expected.append((doc_id, ",".join(map(str, sorted(other))), likeness, contained))
+    pairs = with_next_text(queries.read_table(spark, corpus, "documents"))
+    compared = sketches.compare_texts(pairs, "text", "next_text")
+    assert_same(compared.select("doc_id", "next_text.*"), expected)
+
+
+@pytest.mark.parametrize("n_rows", [0, 1, 600])
+def test_equal_ids_follow_each_other_in_the_order_of_their_texts(documents, n_rows):
+    rows = [(n % 41 - 20, None if n % 50 == 0 else f"text {n % 7}") for n in range(n_rows)]
+    ordered = sorted((doc_id, text or "") for doc_id, text in rows)
+    expected = [(*row, after[1]) for row, after in zip(ordered, ordered[1:] + ordered[:1])]
+    docs = documents([*rows, (None, "no id")], "block", "next_text")
+    assert_same(with_next_text(docs), expected)
