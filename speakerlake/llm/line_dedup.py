@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speakerlake.functions.sql import let
-from speakerlake.operators.joins import splittable
+from speakerlake.operators.joins import keep_listed, splittable
 from speakerlake.scratch import scratch_table
 
 # A run is long enough to be deleted if it has this many lines, or this many characters.
@@ -48,6 +48,25 @@ def remove_repeated_runs(
     return rewritten.select(changed.alias("row")).select("row.*").union(untouched)
 
 
+def texts_before_removal(trimmed: DataFrame, sources: DataFrame) -> DataFrame:
+    """`(doc_id, text)` of those `sources` that have become a row of `trimmed` by losing lines.
+
+    A source counts only if it has the row's id and all of its lines, so one that merely shares the
+    id does not. Only hashes of lines are shuffled.
+    """
+
+    def hashed(rows: DataFrame, name: str) -> DataFrame:
+        lines = f"transform({_LINES}, line -> hash(line)) AS {name}"
+        return rows.selectExpr("doc_id", "xxhash64(text) AS version", lines)
+
+    before = hashed(sources, "before").distinct()
+    after = hashed(trimmed, "after").drop("version").distinct()
+    has_lost_lines = "size(after) < size(before) AND size(array_except(after, before)) = 0"
+    cut = before.join(after, "doc_id").where(has_lost_lines).select(_ROW)
+    versions = sources.selectExpr("doc_id", "text", "xxhash64(text) AS version")
+    return keep_listed(versions, cut).drop("version")
+
+
 def line_hashes(docs: DataFrame) -> DataFrame:
     """Each row's `lines` that are not blank, with two hashes: 64 bits collide in a large corpus."""
     described = (

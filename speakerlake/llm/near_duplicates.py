@@ -106,12 +106,18 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), earlier: DataFrame | None = None
+) -> DataFrame:
     """One row of each group, the one with the smallest id, with all its columns.
 
     Of several rows with that id, the one with the least text stays. Rows without an id all stay.
+    `earlier` may give further texts `(doc_id, text)` of these documents, such as those from before
+    a cleaning step, which link them just as their present texts do.
     """
-    dropped = near_duplicate_groups(docs, similarity).where("NOT kept").select("doc_id")
+    texts = docs.select("doc_id", "text")
+    texts = texts if earlier is None else texts.union(earlier.select("doc_id", "text"))
+    dropped = near_duplicate_groups(texts, similarity).where("NOT kept").select("doc_id")
     rows = docs.where("doc_id IS NOT NULL").selectExpr("struct(*) AS row")
     rows = rows.withColumn("doc_id", F.col("row.doc_id").cast("bigint"))
     nth = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))

@@ -8,6 +8,9 @@ from speakerlake.llm import queries, tasks
 from speakerlake.scratch import scratch_table
 from tests.compare import assert_same
 from tests.llm import by_hand
+from tests.llm.made_up import edited, prose
+
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
 def run_stages(spark, docs, folder: str) -> list[list]:
@@ -20,8 +23,18 @@ def run_stages(spark, docs, folder: str) -> list[list]:
     return results
 
 
+def firsts_by_hand(versions: set[tuple[int, str]]) -> set[int]:
+    """The smallest id of each group, where any text of a document may link it."""
+    groups = {doc_id: {doc_id} for doc_id, _ in versions}
+    texts = {(doc_id, text or ""): text for doc_id, text in versions}
+    for (doc_id, _), _, (linked, _), _ in by_hand.components(texts, width=5):
+        joined = groups[doc_id] | groups[linked]
+        groups |= dict.fromkeys(joined, joined)
+    return {min(group) for group in groups.values()}
+
+
 def test_every_stage_acts_on_what_the_one_before_kept(spark, made_up_corpus):
-    docs = queries.read_table(spark, made_up_corpus, "documents").where("doc_id < 1e9")
+    docs = queries.read_table(spark, made_up_corpus, "documents")
     # Copies with other line breaks get past the line stage, so the next one has work to do.
     reflowed = docs.where("n_chars > 1500").selectExpr(
         "doc_id + 10000", r"replace(text, '\n', ' ') || ' more'", *docs.columns[2:]
@@ -42,8 +55,8 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, made_up_corpus):
             expected.append((doc_id, text, None if text is None else len(text)))
     assert_same([(row.doc_id, row.text, row.n_chars) for row in trimmed], expected)
 
-    groups = by_hand.components({row.doc_id: row.text for row in trimmed}, width=5)
-    firsts = {doc_id for doc_id, *_, kept in groups if kept}
+    remaining = {row.doc_id for row in trimmed}
+    firsts = firsts_by_hand({row[:2] for row in good + trimmed if row.doc_id in remaining})
     assert_same(unique, [row for row in trimmed if row.doc_id in firsts])
     assert len(unique) < len(trimmed) < len(good)
 
@@ -58,11 +71,47 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, made_up_corpus):
     )
 
 
+def test_near_copies_go_although_the_line_stage_has_taken_their_shared_lines(spark, tmp_path):
+    texts = {n: prose(n, 600, words_per_line=12) for n in range(12)}
+    texts |= {100 + n: edited(texts[n], n, 2 + 2 * n) for n in range(12)}
+    rows = [(doc_id, text, None, None, len(text)) for doc_id, text in texts.items()]
+    spark.createDataFrame(rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = queries.read_table(spark, str(tmp_path), "documents")
+    trimmed = corpus_pipeline.deduplicate_lines(spark, docs, str(tmp_path))
+    # This one has only the id of a near copy, and must not be taken for it.
+    trimmed = scratch_table(trimmed.withColumn("text", F.expr("if(doc_id = 100, 'other', text)")))
+    assert len(firsts_by_hand({row[:2] for row in trimmed.collect()})) == len(texts)
+
+    wanted = firsts_by_hand(set(texts.items())) | {100}
+    unique = corpus_pipeline.deduplicate_documents(spark, trimmed, str(tmp_path))
+    assert_same(unique, [row for row in trimmed.collect() if row.doc_id in wanted])
+    assert 14 < len(wanted) < len(texts) - 3
+
+
+def test_each_stage_does_with_null_and_repeated_rows_what_it_states(spark, made_up_corpus):
+    text = prose(1, 90)
+    first, later = (9001, text, "x", "a", len(text)), (9002, text, "x", "a", len(text))
+    nameless, blank = (None, text, None, None, len(text)), (9003, " ", None, None, 1)
+    nothing = (None,) * 5
+    rows = [first, first, later, nameless, blank, nothing]
+    docs = scratch_table(spark.createDataFrame(rows, DOCUMENTS).coalesce(1))
+    stages = (stage(spark, docs, made_up_corpus) for _, stage in corpus_pipeline.STAGES)
+    # None of these rows has a label, so all have the score one half.
+    assert_same(next(stages), rows)
+    assert_same(next(stages), [first, first, nameless, blank, nothing])
+    assert_same(next(stages), [first, nameless, blank, nothing])
+    assert Counter(row.source for row in next(stages).collect()) == {"a": 3, None: 1}
+    counts = [(row[0], len(by_hand.rank_encoding().encode(row[1] or "")), True) for row in rows]
+    assert_same(next(stages).select("doc_id", "n_tokens", "lossless"), counts)
+
+
 def test_an_empty_corpus_passes_through(spark, made_up_corpus, tmp_path):
+    spark.conf.unset(tasks.BATCH_LIMIT)
     for name in ("documents", "labels"):
         table = queries.read_table(spark, made_up_corpus, name)
         table.limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert spark.conf.get(tasks.BATCH_LIMIT, None) is None
 
 
 def test_batches_are_small_unless_the_session_chose_their_size(spark, configure):
