@@ -3,7 +3,10 @@
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. `sf_dir` is
 the folder with `documents.parquet` and `labels.parquet`. All stages but the last return the
 columns of the documents. Those that run Python lower the size of the session's Arrow batches, so
-that the workers fit beside a heap that the joins have filled.
+that the workers fit beside a heap that the joins have filled; `run` puts that setting back.
+
+Every stage takes texts of any length whole, gives no rows for an empty table, and is not misled by
+further columns, whatever their names. All but the last pass those on unchanged.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,24 +14,32 @@ from pyspark.sql import functions as F
 
 from speakerlake.llm import mixing
 from speakerlake.llm.byte_pairs import BytePairCodec
-from speakerlake.llm.line_dedup import remove_repeated_runs
+from speakerlake.llm.line_dedup import remove_repeated_runs, texts_before_removal
 from speakerlake.llm.near_duplicates import Similarity, drop_near_duplicates
 from speakerlake.llm.pretokens import vocabulary_path
 from speakerlake.llm.queries import SOURCE_WEIGHTS, read_table, training_labels
 from speakerlake.llm.rule_ensemble import fit_rule_ensemble
-from speakerlake.llm.tasks import use_small_batches
+from speakerlake.llm.tasks import small_batches, use_small_batches
 from speakerlake.scratch import scratch_table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a rule ensemble, trained on labeled ones, rejects."""
+    """Drop the documents that a rule ensemble, trained on labeled ones, rejects.
+
+    Only the text counts, so repeated rows share one fate. A null text is judged as an empty one,
+    and a score of exactly one half is enough to stay.
+    """
     use_small_batches(spark)
     labels = training_labels(read_table(spark, sf_dir, "labels"))
     return fit_rule_ensemble(docs, labels).keep_good(docs)
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier, and the documents that this leaves without a word."""
+    """Delete runs of lines that came earlier, and the documents that this leaves without a word.
+
+    Earlier means under a smaller id or further up. Null and blank texts, and rows without an id,
+    stay as they are. Copies of a row all stay, and lose the same lines. `n_chars` is counted anew.
+    """
     others = F.struct("*").dropFields("text").alias("others")
     rows = remove_repeated_runs(docs.select("doc_id", "text", others))
     rows = rows.where(r"size(removed_lines) = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'")
@@ -39,20 +50,33 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents that share 80% of their five-word shingles."""
+    """Keep the first of each group of documents that share 80% of their five-word shingles.
+
+    The stage before has taken from a near copy just the lines that give it away, so a document that
+    has lost lines is compared both as it is and as it was. Texts without a word, and rows without
+    an id, all stay. Of rows with the same id, one with the least text stays.
+    """
     use_small_batches(spark)
-    return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
+    earlier = texts_before_removal(docs, read_table(spark, sf_dir, "documents"))
+    return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80), earlier)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources weigh 5, 2, 1; a copy is a repeated row."""
+    """Repeat or leave out documents so that the sources weigh 5, 2, 1; a copy is a repeated row.
+
+    A null source is one more source, the last. A text without words weighs nothing and is left out.
+    Repeated rows each count, and a rerun chooses the same copies.
+    """
     use_small_batches(spark)
     sizes = mixing.measure_sizes(docs)
     return mixing.plan_mixture(sizes, mixing.repeating_weights(sizes, SOURCE_WEIGHTS)).apply(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, as little-endian 32-bit integers, and whether they give its text."""
+    """Each row's token ids, as little-endian 32-bit integers, and whether they give its text.
+
+    Every row gives one row, repeated ones too. A null text is empty, and has no ids.
+    """
     use_small_batches(spark)
     codec = BytePairCodec(spark, vocabulary_path("byte_bpe_50k.tiktoken"))
     rows = docs.select("doc_id", "source", "text", codec.round_trip("text").alias("trip"))
@@ -77,6 +101,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents. Each one's result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, stage in STAGES:
+            docs = scratch_table(stage(spark, docs, sf_dir))
     return docs
