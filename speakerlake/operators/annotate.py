@@ -28,6 +28,9 @@ from speakerlake.sources.in_place import locate
 # the recording is readable, so checking the recordings takes no second pass over the audio.
 _PROBE = -1
 
+# Rewriting a transcript is much work for its size, so the stored ones can be split finely.
+_SHORT_GROUPS = {"parquet.block.row.count.limit": "128"}
+
 
 @dataclass(frozen=True)
 class Rules:
@@ -84,11 +87,11 @@ def annotate(
     of its model. The scorer is loaded while the sessions are matched with their files. With
     `keep_voices` each vote also has the sentence's mean features as `voice`.
     """
-    scorer, paired = run_together(
-        sessions.sparkSession,
-        load_scorer,
-        lambda: scratch_table(attach_media(sessions, transcripts, recordings)),
-    )
+
+    def pair() -> DataFrame:
+        return scratch_table(attach_media(sessions, transcripts, recordings), options=_SHORT_GROUPS)
+
+    scorer, paired = run_together(sessions.sparkSession, load_scorer, pair)
     paired = scorer.with_model_hash(paired)
 
     candidates = paired.where("transcript_ok AND place IS NOT NULL")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 DEPTH = 3
 
 _DIGITS = [f"_digits_{n}" for n in range(DEPTH)]
-# A task builds whole subtrees from this depth down, which saves a shuffle for each further level.
+# One shuffle builds the subtrees from this depth down, and one more brings their roots together.
 _SHARED_DEPTH = 2
 
 
@@ -53,30 +53,27 @@ def tree_levels(
     A node has a `depth`, a `digest`, and `children` with a `name` and a `digest` each. Those of a
     bucket are its files, and also `carry` the named columns. `keep` may store each level.
     """
-    leaf = "name", F.expr("sha2(concat(size, ':', sha256), 256) AS digest"), *carry
-    rows = manifest.withColumn("name", F.sha2("logical_key", 256)).select(
+    rows = manifest.withColumn("name", F.sha2("logical_key", 256)).selectExpr(
         *by,
-        *(F.substring("name", 2 * n + 1, 2).alias(digits) for n, digits in enumerate(_DIGITS)),
-        F.struct(*leaf).alias("child"),
-        F.lit(1).alias("n_files"),
-        F.col("size").alias("total_bytes"),
+        *(f"substring(name, {2 * n + 1}, 2) AS {digits}" for n, digits in enumerate(_DIGITS)),
+        *("name", "sha2(concat(size, ':', sha256), 256) AS digest", *carry),
+        *("1L AS n_files", "size AS total_bytes"),
     )
-    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("n_files", "total_bytes")]
-    children = F.sort_array(F.collect_list("child")).alias("children")
-    listed = "array_join(transform(children, child -> child.name || child.digest), '')"
-    rows = rows.repartition(*by, *_DIGITS[:_SHARED_DEPTH])
+    rows, name = rows.repartition(*by, *_DIGITS[:_SHARED_DEPTH]), "name"
     for depth in range(DEPTH, -1, -1):
-        address = [*by, *_DIGITS[:depth]]
         if depth == _SHARED_DEPTH - 1:
-            rows = rows.repartition(*by or [1])
-        digest = f"sha2('{depth}' || {listed}, 256) AS digest"
-        nodes = rows.groupBy(*address).agg(children, *sums)
-        nodes = nodes.selectExpr("*", f"{depth} AS depth", digest)
-        nodes = keep(nodes) if keep else nodes
-        yield nodes
-        if depth:
-            child = F.struct(F.col(address[-1]).alias("name"), "digest").alias("child")
-            rows = nodes.select(*address, child, "n_files", "total_bytes")
+            rows = rows.repartition(*by) if by else rows.repartition(1)
+        child = ", ".join([f"{name} AS name", "digest", *(carry if depth == DEPTH else ())])
+        listed = f"concat_ws('', '{depth}', sort_array(collect_list({name} || digest)))"
+        columns = [
+            f"{depth} AS depth",
+            f"sha2({listed}, 256) AS digest",
+            f"collect_list(struct({child})) AS children",
+            *(f"coalesce(sum({total}), 0) AS {total}" for total in ("n_files", "total_bytes")),
+        ]
+        rows = rows.groupBy(*by, *_DIGITS[:depth]).agg(*map(F.expr, columns))
+        rows, name = keep(rows) if keep else rows, _DIGITS[depth - 1]
+        yield rows
 
 
 def _sha256(text: str) -> str:

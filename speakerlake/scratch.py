@@ -6,6 +6,7 @@ import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,13 +44,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def scratch_table(
+    rows: DataFrame, partition_by: str | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Like `checkpoint`, but as a Parquet table, which is the one to use in a loop.
 
     A checkpoint inherits the size estimate of its plan, and joins multiply that on every pass.
     """
     folder = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(folder, partitionBy=partition_by)
+    rows.write.options(**options or {}).parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 
 import duckdb
@@ -100,3 +101,30 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def executed(spark):
+    """Runs a job and gives the plans of all its steps, none of which may be a cross join."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def plans() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(100)
+        runs = map(latest.apply, range(latest.size()))
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    def run(job) -> str:
+        before = plans()
+        job()
+        new = [plan for id, plan in plans().items() if id not in before]
+        text = "".join(plan.partition("== Initial Plan ==")[0] + _details(plan) for plan in new)
+        assert new and not re.search("NestedLoop|Cartesian|BatchEvalPython", text)
+        return text
+
+    return run
+
+
+def _details(plan: str) -> str:
+    """The list of steps that follows both trees of an adaptive plan in the formatted mode."""
+    return plan.partition("== Initial Plan ==")[2].partition("\n(1) ")[2]
