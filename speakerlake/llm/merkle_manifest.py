@@ -176,8 +176,12 @@ class Manifest:
     def _descend(self, requests: DataFrame, tallest: int) -> DataFrame:
         """From `(tree, height, digest, rank)` to the `digest` at that rank and the `path` down."""
         k = self.layout.fan_out
-        blocks = requests.groupBy("tree", "height", "digest", F.expr(f"rank div {self._block}"))
-        walkers = blocks.agg(F.collect_set("rank").alias("ranks"), F.expr(_NO_PATH).alias("path"))
+        # As a grouping key, the constant root would fold into its join and make that a cross join.
+        walkers = requests.groupBy("tree", "height", F.expr(f"rank div {self._block}")).agg(
+            F.min("digest").alias("digest"),
+            F.collect_set("rank").alias("ranks"),
+            F.expr(_NO_PATH).alias("path"),
+        )
         step = f"""struct(unhex(array_join(slice(children, 1, digit), '')) AS before,
             unhex(array_join(slice(children, digit + 2, {k}), '')) AS after)"""
         for level in range(tallest, 0, -1):

@@ -21,10 +21,11 @@ def assert_all_proven(manifest: Manifest, docs, rows: list[dict]) -> None:
     assert_same(manifest.audit(docs).withColumn("proof", proof_digest("proof")), expected)
 
 
-def test_proofs_agree_with_a_tree_built_by_hand(spark, corpus, tmp_path):
+def test_proofs_agree_with_a_tree_built_by_hand(spark, corpus, tmp_path, executed):
     docs = read_table(spark, corpus, "documents")
     write_manifest(docs, str(tmp_path))
-    assert_all_proven(Manifest(spark, str(tmp_path)), docs, by_hand.read_rows(corpus, "documents"))
+    rows = by_hand.read_rows(corpus, "documents")
+    executed(lambda: assert_all_proven(Manifest(spark, str(tmp_path)), docs, rows))
 
 
 @pytest.mark.parametrize("fan_out", [2, 3])
