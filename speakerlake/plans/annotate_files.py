@@ -23,9 +23,9 @@ def annotate_files(
 ) -> DataFrame:
     """Annotate each row's `transcript` from its `audio` with the model in its folder `model`.
 
-    All three are paths or URIs on storage that the executors share. A `scorer`, such as a network,
-    takes the place of the model folders. The result goes to the row's `destination`, if it has
-    one, or else beside the transcript; where rows share one, any of them wins.
+    All three are paths or URIs on storage that the executors share. The folders hold linear
+    models; a `scorer`, such as a network or an MLlib model, takes their place. The result goes to
+    the row's `destination`, or else beside the transcript; where rows share one, any of them wins.
 
     Every row comes back with an `error`, or else with `annotated_transcript_path`, `n_sentences`,
     `n_named` and `n_speakers`. A row that fails, for whatever reason of its own, writes no file and
