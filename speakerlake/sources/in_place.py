@@ -2,7 +2,8 @@
 
 A file's `place` says where its bytes lie: in a loose file, or in a row of a Parquet file. Places
 are found from the key columns alone. The asking rows are then dealt out in order of place, and
-each task opens just what its rows need. A file in heavy demand is opened by several tasks.
+each task opens just what its rows need. A row group is decoded by one task, unless it is in heavy
+demand; then several tasks share its rows, and even the requests for a single file.
 """
 
 import io
@@ -21,7 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from speakerlake.operators.joins import HOT_KEY_ROWS, keep_wanted, left_join, setting
+from speakerlake.operators.joins import (
+    HOT_KEY_ROWS,
+    broadcast_if_small,
+    keep_wanted,
+    left_join,
+    setting,
+)
 from speakerlake.scratch import checkpoint_and_observe, new_folder
 from speakerlake.sources.files import is_loose, tasks_can_open
 from speakerlake.sources.storage import ANYWHERE, LASTING_FAULTS, READ_AHEAD_BYTES, Folder
@@ -101,17 +108,6 @@ def visit(
     A request is a row's number followed by its `arguments`. `cost` is the work that one row brings,
     counted in chunks of audio.
     """
-    located, observed = checkpoint_and_observe(
-        located,
-        n_rows="count(1)",
-        n_blocks="approx_count_distinct(concat(place.file, place.block))",
-        n_loose="approx_count_distinct(if(place.row IS NULL, place.file, NULL))",
-    )
-    n_tasks = max(
-        located.sparkSession.sparkContext.defaultParallelism,
-        observed["n_rows"] * cost // setting(located, HOT_KEY_ROWS),
-        observed["n_blocks"] + observed["n_loose"] // _LOOSE_FILES_PER_TASK,
-    )
     new = StructType.fromDDL(added)
     kept = StructType([f for f in located.schema if f.name not in ["place", *new.names]])
     reply_type = pa.struct([pa.field("number", pa.int64()), *to_arrow_schema(new)])
@@ -131,9 +127,7 @@ def visit(
                 columns = [*batch.select(kept.names).take(numbers).columns, *values]
                 yield pa.record_batch(columns, kept.names + new.names)
 
-    order = ["place.folder", "place.file", "place.row", *arguments, F.xxhash64(*located.columns)]
-    dealt = located.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order[:-1])
-    return dealt.mapInArrow(reply, StructType([*kept, *new]))
+    return _deal(located, arguments, cost).mapInArrow(reply, StructType([*kept, *new]))
 
 
 def read_contents(located: DataFrame) -> DataFrame:
@@ -146,6 +140,37 @@ def read_contents(located: DataFrame) -> DataFrame:
     return visit(located, [], whole, "content binary")
 
 
+def _deal(located: DataFrame, arguments: Sequence[str], cost: int) -> DataFrame:
+    """Deal rows out to tasks in order of place, and sort them there.
+
+    A row group can only be decoded from its start, so tasks that share one repeat each other's
+    work. Tasks therefore end between blocks, the runs of whole row groups that a scan gives to one
+    task. Only a block with more than a task's share of the rows is cut. If there are too few blocks
+    to occupy half the cores, all are cut without counting.
+    """
+    located, observed = checkpoint_and_observe(
+        located,
+        n_rows="count(1)",
+        n_blocks="approx_count_distinct(concat(place.file, place.block))",
+        n_loose="approx_count_distinct(if(place.row IS NULL, place.file, NULL))",
+    )
+    n_cores = located.sparkSession.sparkContext.defaultParallelism
+    n_shares = max(n_cores, observed["n_rows"] * cost // setting(located, HOT_KEY_ROWS))
+    n_tasks = max(n_shares, observed["n_blocks"] + observed["n_loose"] // _LOOSE_FILES_PER_TASK)
+
+    file, request = ["place.folder", "place.file"], ["place.row", *arguments]
+    marked, cuts = located, [*map(F.col, request), F.xxhash64(*located.columns)]
+    if 2 * observed["n_blocks"] > n_cores:
+        block = F.xxhash64("place.file", "place.block")
+        demand = located.where("place.row IS NOT NULL").groupBy(block.alias("_hot")).count()
+        hot = demand.where(F.col("count") * n_shares > observed["n_rows"]).select("_hot")
+        marked = located.join(broadcast_if_small(hot), block == F.col("_hot"), "left")
+        may_cut = F.expr("_hot IS NOT NULL OR place.row IS NULL")
+        cuts = ["place.block", *(F.when(may_cut, cut) for cut in cuts)]
+    dealt = marked.repartitionByRange(n_tasks, *file, *cuts).select(located.columns)
+    return dealt.sortWithinPartitions(*file, *request)
+
+
 class _Opener:
     """Opens places in ascending order, keeping its position in the Parquet file at hand."""
 

@@ -34,6 +34,7 @@ from speakerlake.queries import annotation, debate, media, packages, preparation
 from speakerlake.sources.archive import TABLE_SCHEMAS, Archive
 from speakerlake.sources.datasets import read_dataset
 from speakerlake.sources.files import read_folder, write_files
+from speakerlake.sources.in_place import as_stored, locate, read_contents
 from speakerlake.sources.storage import Folder
 from tests.compare import assert_same, plan_of, rows_of
 from tests.made_up import format_block, riff, transcript
@@ -143,6 +144,28 @@ def test_a_recording_in_heavy_demand_is_cut_by_many_tasks(odd, configure):
     assert max(n for _, n in rows_of(slices.groupBy(F.spark_partition_id()).count())) <= 150
 
 
+@pytest.mark.parametrize("settings", [{}, NO_BROADCASTS], ids=["broadcast", "shuffle"])
+def test_only_row_groups_in_heavy_demand_are_shared_by_tasks(spark, configure, tmp_path, settings):
+    # Made up: 24 row groups of 10 files of noise, each group larger than a block of the scan.
+    draw = random.Random(0)
+    contents = {str(n): draw.randbytes(1000) for n in range(240)}
+    table = pa.table({"path": list(contents), "content": list(contents.values())})
+    pq.write_table(table, tmp_path / "files.parquet", row_group_size=10)
+    configure({**settings, "spark.sql.files.maxPartitionBytes": "8k", joins.HOT_KEY_ROWS: "300"})
+    files = as_stored(spark.read.parquet(str(tmp_path)), str(tmp_path))
+    requests = spark.range(4000).selectExpr("id", "string(if(id <= 240, id, 77)) AS path")
+
+    read = read_contents(locate(requests, files, "path"))
+    replies = rows_of(read.select("id", "path", "content", F.spark_partition_id()))
+    assert sorted(id for id, *_ in replies) == list(range(4000))
+    tasks = {}
+    for _, path, content, task in replies:
+        assert content == contents.get(path)
+        tasks.setdefault(int(path) // 10, Counter())[task] += 1
+    assert max(tasks.pop(7).values()) < 600
+    assert [len(own) for own in tasks.values()] == [1] * 24
+
+
 def test_only_the_header_of_a_loose_recording_is_read(spark, tmp_path):
     # Made up: a sparse file of silence that is too large for a table cell.
     with open(tmp_path / "long.wav", "wb") as file:
