@@ -6,8 +6,8 @@ A network is a folder that holds it in one or both of two forms:
   (`stride`, `activation`, `weights` by output, input and offset, and `bias`) and a linear `head`
   (`weights` by label, and `bias`) on the last layer's mean over time. This form can be fine-tuned.
 - `network.onnx` is any graph from waveforms, float32 `[batch, samples]`, to `[batch, labels]`
-  probabilities. It is preferred for scoring. Executors then need `onnxruntime`, and use a GPU if
-  their build of it offers one.
+  probabilities. Executors that have `onnxruntime` prefer it for scoring, on a GPU if their build
+  of it offers one. Fine-tuning publishes both forms.
 
 Waveforms are mono, lie in [-1, 1], and have 500 samples a second unless `network.json` gives
 another `sample_rate`.

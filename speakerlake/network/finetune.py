@@ -3,12 +3,13 @@
 First a new head is fitted to the vectors of the untouched network, and then all layers are trained
 together (Kumar et al., "Fine-Tuning can Distort Pretrained Features", 2022). In each epoch every
 task trains a copy on its own part of the audio, and the copies are averaged. Only weights travel;
-the audio is never shuffled. Training runs on the executors' CPUs.
+the audio is never shuffled. A task trains on the GPU that Spark has given it, or else on its CPU.
 """
 
+import hashlib
 import json
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +18,22 @@ from pyspark.sql import functions as F
 
 from speakerlake.functions.paths import MODEL_FOLDER
 from speakerlake.functions.times import this_second
+from speakerlake.network.devices import ToDevice, on_device, task_gpu
+from speakerlake.network.export import to_onnx
 from speakerlake.network.layers import SAMPLE_RATE, Network, waveforms
-from speakerlake.network.scorer import NETWORK_FILE, NetworkScorer, waveform_encoder
+from speakerlake.network.scorer import NETWORK_FILE, ONNX_FILE, NetworkScorer, waveform_encoder
 from speakerlake.operators.features import decode_examples, encode_audio
 from speakerlake.operators.training import LogisticTrainer
 from speakerlake.plans.train import EmptySplitError, publish_and_evaluate
 from speakerlake.scratch import checkpoint_and_observe
 from speakerlake.session import one_row
 from speakerlake.sources.files import qualified
+from speakerlake.sources.outputs import save_table
 from speakerlake.sources.storage import Folder
 from speakerlake.sources.store import PackageStore
 
+_INPUTS = "runs/inputs.json"
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -54,24 +60,32 @@ def finetune_network(
 ) -> str:
     """Train on the split 'train', publish, evaluate on 'valid', publish again; return that hash.
 
-    Examples that are unreadable, or too short for the network, are left out. `work_folder` gets a
-    network folder `checkpoint-N/` after each epoch and the losses in `runs/`; a run that died
-    continues from the last checkpoint there.
+    The network is published both spelled out and as ONNX. `work_folder` gets a network folder
+    `checkpoint-N/` after each epoch, the losses in `runs/`, and in `quarantine/examples` those
+    that are unreadable, unlabeled, or too short or coarse for the network.
+
+    A run that died continues from the last checkpoint there, and may be given more epochs. It is an
+    error if those checkpoints came from other training examples, settings or pretrained weights.
     """
     spark, started_at = examples.sparkSession, this_second()
-    pretrained = json.loads(Folder(qualified(spark, pretrained_folder)).read(NETWORK_FILE))
-    rate = pretrained.get("sample_rate", SAMPLE_RATE)
-    n_samples = f"length(pcm) div (2 * channels) * {rate:d} div sample_rate"
-    usable = decode_examples(examples.select("label", "split", "audio")).where(
-        f"problem IS NULL AND {n_samples} >= {_shortest_input(pretrained)}"
-    )
-    usable = usable.withColumn("package", F.lit(package))
-    train, valid = (usable.where(F.col("split") == split) for split in ("train", "valid"))
-    counts = {"n_train": train.count(), "n_valid": valid.count()}
+    pretrained = Folder(qualified(spark, pretrained_folder)).read(NETWORK_FILE)
+    work, document = Folder(qualified(spark, work_folder)), json.loads(pretrained)
+    decoded = _decode_for(document, examples)
+    unusable, counts = _take_stock(decoded)
+    inputs = asdict(replace(schedule, n_epochs=0)) | {
+        "examples": counts.pop("checksum"),
+        "pretrained": hashlib.sha256(pretrained).hexdigest(),
+    }
+    _refuse_other_run(work, inputs)
+    save_table(unusable, f"{work_folder}/quarantine/examples")
     if empty := [name.removeprefix("n_") for name, n in counts.items() if not n]:
         raise EmptySplitError(f"The dataset has no usable example in: {', '.join(empty)}.")
 
-    work, document = Folder(qualified(spark, work_folder)), pretrained
+    usable = decoded.where("problem IS NULL").select(
+        "label", "split", "sample_rate", "channels", "pcm", F.lit(package).alias("package")
+    )
+    train, valid = (usable.where(F.col("split") == split) for split in ("train", "valid"))
+    work.write(_INPUTS, json.dumps(inputs).encode())
     for epoch in range(schedule.n_epochs + 1):
         saved = f"checkpoint-{epoch}/{NETWORK_FILE}"
         if not work.has(saved):
@@ -83,17 +97,77 @@ def finetune_network(
             work.write(saved, json.dumps(document, allow_nan=False).encode())
         document = json.loads(work.read(saved))
 
+    last, graph = f"checkpoint-{schedule.n_epochs}", to_onnx(Network.from_document(document))
+    work.write(f"{last}/{ONNX_FILE}", graph)
     figures = {"started_at": started_at} | {name: F.lit(n) for name, n in counts.items()}
-    last = f"{work_folder}/checkpoint-{schedule.n_epochs}"
     return publish_and_evaluate(
         store,
         one_row(spark, package=package).withColumns(figures),
-        {NETWORK_FILE: work.read(saved)},
-        lambda: NetworkScorer.from_folder(spark, last).score(valid),
+        {NETWORK_FILE: work.read(saved), ONNX_FILE: graph},
+        lambda: NetworkScorer.from_folder(spark, f"{work_folder}/{last}").score(valid),
         model_name,
     )
 
 
+def train_copy(
+    document: dict,
+    batches: Iterable[pa.RecordBatch],
+    schedule: Schedule,
+    seed: int,
+    gpu: int | None = None,
+) -> tuple[int, float, list[float]]:
+    """One task's part of an epoch: its number of examples, their summed loss, and its weights."""
+    start, rate = Network.from_document(document), document.get("sample_rate", SAMPLE_RATE)
+    number_of = {label: n for n, label in enumerate(document["labels"])}
+    draw, n_seen, total_loss = np.random.default_rng(seed), 0, 0.0
+    with on_device(gpu) as to_device:
+        weights = to_device(start.flat())
+        network, velocity = start.viewing(weights), np.zeros_like(weights)
+        for batch in batches:
+            batch = batch.take(draw.permutation(len(batch)))
+            for at in range(0, len(batch), schedule.batch_size):
+                some = batch.slice(at, schedule.batch_size)
+                loss, slope = _gradient(network, some, number_of, rate, to_device)
+                slope /= max(schedule.batch_size, float(np.linalg.norm(slope)) / schedule.max_norm)
+                velocity = schedule.momentum * velocity + slope
+                weights -= schedule.learning_rate * velocity
+                n_seen, total_loss = n_seen + len(some), total_loss + loss
+        return n_seen, total_loss, weights.tolist()
+
+
+def _decode_for(document: dict, examples: DataFrame) -> DataFrame:
+    """The examples' samples, with a `problem` for those that this network cannot learn from."""
+    rate = document.get("sample_rate", SAMPLE_RATE)
+    n_samples = f"length(pcm) div (2 * channels) * {rate:d} div sample_rate"
+    problem = f"""CASE WHEN problem IS NOT NULL THEN problem
+                       WHEN label IS NULL THEN 'no_label'
+                       WHEN sample_rate < {rate:d} THEN 'rate_too_low'
+                       WHEN {n_samples} < {_shortest_input(document)} THEN 'too_short' END"""
+    return decode_examples(examples).withColumn("problem", F.expr(problem))
+
+
+def _take_stock(decoded: DataFrame) -> tuple[DataFrame, dict]:
+    """From one pass: the unusable examples with their `reason`, and what the others add up to.
+
+    The `checksum` of the training examples does not depend on their order or their partitions.
+    """
+    hashed = F.xxhash64("label", "sample_rate", "channels", "pcm").cast("decimal(28)")
+    checked, observed = checkpoint_and_observe(
+        decoded.withColumn("_hash", hashed).drop("pcm"),
+        n_train="count_if(problem IS NULL AND split = 'train')",
+        n_valid="count_if(problem IS NULL AND split = 'valid')",
+        checksum="string(sum(if(problem IS NULL AND split = 'train', _hash, NULL)))",
+    )
+    unusable = checked.dropna(subset="problem").withColumnRenamed("problem", "reason")
+    return unusable.drop("_hash"), observed
+
+
+def _refuse_other_run(work: Folder, inputs: dict) -> None:
+    earlier = json.loads(work.read(_INPUTS)) if work.has(_INPUTS) else inputs
+    if changed := sorted(name for name, value in inputs.items() if earlier.get(name) != value):
+        raise ValueError(f"{work} holds a run that differs in {changed}; name a new folder.")
+
+
 def _shortest_input(document: dict) -> int:
     """The number of samples from which the last layer makes one step."""
     needed = 1
@@ -117,21 +191,9 @@ def _train_epoch(
     document: dict, train: DataFrame, schedule: Schedule, seed: int
 ) -> tuple[dict, float]:
     """One pass over the examples: the averaged network, and the mean loss on the way."""
-    start, rate = Network.from_document(document), document.get("sample_rate", SAMPLE_RATE)
-    number_of = {label: n for n, label in enumerate(document["labels"])}
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, draw, n_seen, total_loss = start.flat(), np.random.default_rng(seed), 0, 0.0
-        network, velocity = start.viewing(weights), np.zeros_like(weights)
-        for batch in batches:
-            batch = batch.take(draw.permutation(len(batch)))
-            for at in range(0, len(batch), schedule.batch_size):
-                some = batch.slice(at, schedule.batch_size)
-                loss, slope = _gradient(network, some, number_of, rate)
-                slope /= max(schedule.batch_size, np.linalg.norm(slope) / schedule.max_norm)
-                velocity = schedule.momentum * velocity + slope
-                weights -= schedule.learning_rate * velocity
-                n_seen, total_loss = n_seen + len(some), total_loss + loss
+        n_seen, total_loss, weights = train_copy(document, batches, schedule, seed, task_gpu())
         if n_seen:
             yield pa.record_batch({"n": [n_seen], "values": [[total_loss / n_seen, *weights]]})
 
@@ -141,11 +203,15 @@ def _train_epoch(
     each = copies.select("n", F.posexplode("values").alias("at", "value"))
     means = each.groupBy("at").agg(F.expr("sum(n * value) / sum(n) AS mean")).toArrow()
     loss, *weights = means.sort_by("at")["mean"].to_pylist()
-    return document | start.viewing(np.array(weights)).document(), loss
+    return document | Network.from_document(document).viewing(np.array(weights)).document(), loss
 
 
 def _gradient(
-    network: Network, examples: pa.RecordBatch, number_of: dict[str, int], wanted_rate: int
+    network: Network,
+    examples: pa.RecordBatch,
+    number_of: dict[str, int],
+    wanted_rate: int,
+    to_device: ToDevice,
 ) -> tuple[float, np.ndarray]:
     targets = np.array([number_of[label] for label in examples["label"].to_pylist()])
     formats = np.column_stack([examples["sample_rate"], examples["channels"]])
@@ -153,6 +219,6 @@ def _gradient(
     for form in np.unique(formats, axis=0):
         alike = np.flatnonzero((formats == form).all(axis=1))
         for rows, waves in waveforms(examples["pcm"].take(alike), *form.tolist(), wanted_rate):
-            parts.append(network.gradient(waves, targets[alike[rows]]))
+            parts.append(network.gradient(to_device(waves), to_device(targets[alike[rows]])))
     losses, slopes = zip(*parts)
     return sum(losses), sum(slopes)

@@ -1,4 +1,7 @@
-"""The arithmetic of a network that is spelled out in JSON: forward, and backward for training."""
+"""The arithmetic of a network that is spelled out in JSON: forward, and backward for training.
+
+It runs where the arrays lie. With weights and waveforms on a GPU, only the loss comes back from it.
+"""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,8 +15,10 @@ from speakerlake.functions.vectors import softmax
 
 SAMPLE_RATE = 500
 
+# Added to a waveform's power before dividing by its root.
+SILENCE = 1e-7
+
 _FULL_SCALE = 1 << 15
-_SILENCE = 1e-7
 
 # Each activation, and its slope.
 _ACTIVATIONS = {
@@ -66,7 +71,7 @@ class Network:
 
     def viewing(self, flat: np.ndarray) -> "Network":
         """A network of the same shape whose numbers are, and stay, those of `flat`."""
-        pieces = np.split(flat, np.cumsum([array.size for array in self.arrays])[:-1])
+        pieces = np.split(flat, np.cumsum([array.size for array in self.arrays])[:-1].tolist())
         return Network(self.kinds, [p.reshape(a.shape) for p, a in zip(pieces, self.arrays)])
 
     def embed(self, waves: np.ndarray) -> np.ndarray:
@@ -79,9 +84,9 @@ class Network:
     def gradient(self, waves: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
         """The summed log loss of the label numbers `targets`, and its slope by `flat`."""
         outputs, trace = self._forward(waves)
-        vectors, rows = outputs.mean(axis=1), np.arange(len(waves))
+        vectors, rows = outputs.mean(axis=1), np.arange(len(waves), like=waves)
         excess = softmax(vectors @ self.arrays[-2].T + self.arrays[-1])
-        loss = -np.log(np.maximum(excess[rows, targets], 1e-300)).sum()
+        loss = -float(np.log(np.maximum(excess[rows, targets], 1e-300)).sum())
         excess[rows, targets] -= 1
         slopes = [excess.T @ vectors, excess.sum(axis=0)]
         back = (excess @ self.arrays[-2])[:, None] / outputs.shape[1]
@@ -89,7 +94,7 @@ class Network:
             (stride, activation), weights = self.kinds[n], self.arrays[2 * n]
             at_z = back * _ACTIVATIONS[activation][1](z)
             slopes[:0] = [np.tensordot(at_z, windows, [(0, 1), (0, 1)]), at_z.sum(axis=(0, 1))]
-            back = np.zeros(shape)
+            back = np.zeros(shape, like=waves)
             for offset in range(weights.shape[2] if n else 0):
                 back[:, offset::stride][:, : z.shape[1]] += at_z @ weights[:, :, offset]
         return loss, np.concatenate([slope.ravel() for slope in slopes])
@@ -97,7 +102,7 @@ class Network:
     def _forward(self, waves: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         """Outputs by example, step and channel, and what each layer's slope will need."""
         power = np.square(waves).sum(axis=1, keepdims=True) / max(1, waves.shape[1])
-        values, trace = (waves / np.sqrt(power + _SILENCE))[:, :, None], []
+        values, trace = (waves / np.sqrt(power + SILENCE))[:, :, None], []
         for n, (stride, activation) in enumerate(self.kinds):
             weights, bias = self.arrays[2 * n : 2 * n + 2]
             if values.shape[1] < weights.shape[2]:

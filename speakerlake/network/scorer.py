@@ -8,6 +8,7 @@ broadcast limit; larger ones are read from shared storage, still once per worker
 import json
 from collections.abc import Callable
 from functools import partial
+from importlib.util import find_spec
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from speakerlake.functions.paths import (
     NETWORK_PACKAGE_SUFFIX,
     PULLED_MARK,
 )
+from speakerlake.network.devices import task_gpu
 from speakerlake.network.layers import SAMPLE_RATE, Network, waveforms
 from speakerlake.operators.features import Encoder, encode_batch, keep_loaded
 from speakerlake.operators.joins import BROADCAST_LIMIT, broadcast_if_small, setting
@@ -128,7 +130,7 @@ def load_network(read: Callable[[str], bytes | None], folder: str) -> Encoder:
     """An encoder that gives the probabilities of the network in a folder, by sorted label."""
     document = json.loads(read(f"{folder}/{NETWORK_FILE}"))
     labels, graph = document["labels"], read(f"{folder}/{ONNX_FILE}")
-    is_spelled_out = graph is None
+    is_spelled_out = graph is None or ("layers" in document and not find_spec("onnxruntime"))
     classify = Network.from_document(document).classify if is_spelled_out else _run_onnx(graph)
 
     def by_label(waves: np.ndarray) -> np.ndarray:
@@ -195,16 +197,13 @@ def _run_onnx(graph: bytes) -> Callable[[np.ndarray], np.ndarray]:
     except ImportError as error:
         raise ImportError("Install onnxruntime on the executors to run a network.") from error
 
-    task = TaskContext.get()
     options = onnxruntime.SessionOptions()
-    options.intra_op_num_threads = task.cpus()
+    options.intra_op_num_threads = TaskContext.get().cpus()
     # Failures are raised as well as logged, and end up in the errors table.
     options.log_severity_level = 4
     providers = ["CPUExecutionProvider"]
     if "CUDAExecutionProvider" in onnxruntime.get_available_providers():
-        gpu = task.resources().get("gpu")
-        device = {"device_id": gpu.addresses[0] if gpu else 0}
-        providers.insert(0, ("CUDAExecutionProvider", device))
+        providers.insert(0, ("CUDAExecutionProvider", {"device_id": task_gpu() or 0}))
     session = onnxruntime.InferenceSession(graph, options, providers)
     name = session.get_inputs()[0].name
     return lambda waves: session.run(None, {name: waves.astype(np.float32)})[0]

@@ -60,6 +60,14 @@ def read_snapshot(store: PackageSource, package: str, top_hash: str | None = Non
     )
 
 
+def intact_version(store: PackageSource, package: str, top_hash: str | None = None) -> str:
+    """The hash of a version, or of the latest. It is an error if any of its files is damaged."""
+    version = store.version(package, top_hash)
+    if damaged := store.files_of(version).where(~is_intact()).select("logical_key").first():
+        raise OSError(f"The stored file {damaged.logical_key!r} of {package!r} is damaged.")
+    return version.first().top_hash
+
+
 def fetch_snapshot(
     store: PackageSource, package: str, destination: str, top_hash: str | None = None
 ) -> DataFrame:

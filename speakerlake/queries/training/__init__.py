@@ -17,6 +17,7 @@ from speakerlake.operators.transcripts import SENTENCE_KEY
 from speakerlake.plans import experiments, rollout, train
 from speakerlake.plans.annotate import annotate_sessions
 from speakerlake.plans.models import load_models, pull_model, stored_linear_scorer
+from speakerlake.plans.snapshots import intact_version
 from speakerlake.scratch import new_folder
 from speakerlake.sources.archive import Archive
 from speakerlake.sources.datasets import read_dataset
@@ -63,7 +64,8 @@ def finetune_speech_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fine-tune the pretrained network on the examples, and list the two published versions."""
     archive, folder = Archive(spark, data_dir), new_folder(spark, "finetune")
     store, pretrained = PackageStore(spark, f"{folder}/store"), f"{folder}/pretrained"
-    pull_model(archive.networks, PRETRAINED_PACKAGE, pretrained)
+    top_hash = intact_version(archive.networks, PRETRAINED_PACKAGE)
+    pull_model(archive.networks, PRETRAINED_PACKAGE, pretrained, top_hash)
     finetune_network(archive.examples, pretrained, f"{folder}/work", store, NETWORK_PACKAGE)
     return _published_versions(store)
 

@@ -182,10 +182,11 @@ def test_finetuning_changes_all_layers_and_resumes_from_checkpoints(odd, tmp_pat
 
     NetworkScorer.from_store(store, "x/network", str(tmp_path / "cache"))
     pulled = {path: path.stat().st_mtime_ns for path in (tmp_path / "cache").rglob("*.*")}
-    assert {path.name for path in pulled} == {"network.json", "evaluation.json"}
+    assert {path.name for path in pulled} == {"network.json", "network.onnx", "evaluation.json"}
     scorer = NetworkScorer.from_store(store, "x/network", str(tmp_path / "cache"))
     assert pulled == {path: path.stat().st_mtime_ns for path in pulled}
     assert scorer.with_model_hash(odd.spark.range(1)).first().model_hash == top_hash
 
-    before, after = (json.loads(p.read_text()) for p in (tmp_path / "network.json", max(pulled)))
+    (published,) = (tmp_path / "cache").rglob("network.json")
+    before, after = (json.loads(p.read_text()) for p in (tmp_path / "network.json", published))
     assert all(a["weights"] != b["weights"] for a, b in zip(before["layers"], after["layers"]))
