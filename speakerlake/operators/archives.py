@@ -1,4 +1,4 @@
-"""Unpacking ZIP archives of annotations, with members of any size."""
+"""Unpacking ZIP archives of annotations. Both archives and members may have any size."""
 
 import hashlib
 import io
@@ -7,7 +7,9 @@ import shutil
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from typing import BinaryIO
+from itertools import accumulate, groupby, pairwise
+from operator import itemgetter
+from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,41 +20,54 @@ from pyspark.sql.types import StructType
 from speakerlake.functions.documents import MONOLOGUE_FIELDS, MONOLOGUES
 from speakerlake.functions.json_stream import WINDOW_CHARS, Fields, split_document
 from speakerlake.operators.annotations import SUFFIX
+from speakerlake.operators.joins import broadcast_if_small
+from speakerlake.scratch import checkpoint, checkpoint_and_observe
 from speakerlake.sources import schemas
 from speakerlake.sources.files import is_loose, qualified
 from speakerlake.sources.retries import StorageError
 from speakerlake.sources.storage import LASTING_FAULTS, Folder
 
 LARGEST_CELL_BYTES = 32 << 20
+SHARE_BYTES = 256 << 20
 
 _BATCH_BYTES = 32 << 20
 _ROW_BYTES = 1 << 10
 _PATH = "concat(archive_path, '/', member) AS path"
 _PIECES = "path string, first_index int, content string"
+_SHARES = "folder string, archive_path string, first int, last int, n_bytes double"
+_CHECKED = """folder string, archive_path string, first int, entry int, member string, size bigint,
+    sha256 string, problem string"""
 
 
 def expand_archives(
-    archives: DataFrame, large_folder: str, largest_cell: int = LARGEST_CELL_BYTES
+    archives: DataFrame,
+    large_folder: str,
+    largest_cell: int = LARGEST_CELL_BYTES,
+    share_bytes: int = SHARE_BYTES,
 ) -> DataFrame:
     """A row for each file in each archive, with its `size`, `sha256` and `content`.
 
     A member of more than `largest_cell` bytes is streamed to a file below `large_folder` instead,
-    and has its address in `stored_at`. An archive that is a loose file is read by seeking, so it
-    need not fit in memory either. One that cannot be unpacked completely gives a single row, with
-    only a `problem`.
+    and has its address in `stored_at`. Of equal names in an archive the last counts. One that
+    cannot be unpacked completely gives a single row, with only its first `problem`.
+
+    An archive that is a loose file is not bounded by a table cell. It is read by seeking, and its
+    members are dealt out to tasks in shares that unpack to about `share_bytes`.
     """
-    large, loose = Folder(qualified(archives.sparkSession, large_folder)), is_loose(archives)
+    large = Folder(qualified(archives.sparkSession, large_folder))
+    with_content = partial(_with_content, large=large, largest_cell=largest_cell)
+    if is_loose(archives):
+        return _expand_in_shares(archives, with_content, share_bytes)
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
-            for path, source in zip(batch["path"].to_pylist(), batch.column(1)):
-                source = source.as_py()
-                with _open_loose(source, path) if loose else io.BytesIO(source or b"") as packed:
-                    for member in _members(packed, large, largest_cell):
-                        yield {"archive_path": path, **member}
+            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+                archive, members = _check(io.BytesIO(content.as_py() or b""))
+                for member in members:
+                    member["archive_path"] = path
+                    yield with_content(archive, member) if archive else member
 
-    sources = archives.select("path", "folder" if loose else "content")
-    return _map_to_rows(sources, unpack, schemas.MEMBERS)
+    return _map_to_rows(archives.select("path", "content"), unpack, schemas.MEMBERS)
 
 
 def members_as_annotations(expanded: DataFrame, piece_chars: int = WINDOW_CHARS) -> DataFrame:
@@ -65,7 +80,7 @@ def members_as_annotations(expanded: DataFrame, piece_chars: int = WINDOW_CHARS)
     wanted = _field_names(StructType.fromDDL(MONOLOGUE_FIELDS))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for member in (row for batch in batches for row in batch.to_pylist()):
+        for member in _rows(batches):
             folder, name = posixpath.split(member["stored_at"])
             open_file = partial(Folder(folder).open_buffered, name)
             for first, text in split_document(open_file, MONOLOGUES, wanted, piece_chars):
@@ -85,6 +100,43 @@ def bad_archives(expanded: DataFrame) -> DataFrame:
     return expanded.dropna(subset="problem").selectExpr("archive_path AS path", "problem AS reason")
 
 
+def _expand_in_shares(archives: DataFrame, with_content: Callable, share_bytes: int) -> DataFrame:
+    """Check all shares, and then unpack those of the sound archives. Only names are shuffled."""
+
+    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for row in _rows(batches):
+            with _open_loose(row["folder"], row["archive_path"]) as packed:
+                yield from (row | share for share in _shares(packed, share_bytes))
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for share in _rows(batches):
+            with _open_loose(share["folder"], share["archive_path"]) as packed:
+                _, members = _check(packed, share["first"], share["last"])
+            yield from (share | member for member in members)
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for source, members in groupby(_rows(batches), itemgetter("folder", "archive_path")):
+            with _open_loose(*source) as packed, zipfile.ZipFile(packed) as archive:
+                yield from (with_content(archive, member) for member in members)
+
+    planned = _map_to_rows(archives.selectExpr("folder", "path AS archive_path"), plan, _SHARES)
+    # A directory may claim any size, so no share counts as more than one task.
+    load = f"coalesce(ceil(sum(least(n_bytes / {share_bytes:d}, 1))), 0)"
+    shares, observed = checkpoint_and_observe(planned, load=load)
+    n_tasks = max(archives.sparkSession.sparkContext.defaultParallelism, observed["load"])
+
+    def by_share(rows: DataFrame) -> DataFrame:
+        return rows.repartition(n_tasks, "archive_path", "first")
+
+    checked = checkpoint(_map_to_rows(by_share(shares), check, _CHECKED))
+    first_problem = F.min_by("problem", "first").alias("problem")
+    bad = checked.dropna(subset="problem").groupBy("archive_path").agg(first_problem)
+    sound = checked.join(broadcast_if_small(bad), "archive_path", "left_anti")
+    in_order = by_share(sound).sortWithinPartitions("archive_path", "entry")
+    members = _map_to_rows(in_order, unpack, schemas.MEMBERS)
+    return members.unionByName(bad, allowMissingColumns=True)
+
+
 def _open_loose(folder: str, path: str) -> BinaryIO:
     try:
         return Folder(folder).open_buffered(path)
@@ -92,30 +144,61 @@ def _open_loose(folder: str, path: str) -> BinaryIO:
         return io.BytesIO()
 
 
-def _members(packed: BinaryIO, large: Folder, largest_cell: int) -> Iterator[dict]:
-    """All checksums are tested first, so that only one member at a time has to be in memory."""
-    try:
-        archive, digests = zipfile.ZipFile(packed), {}
-        for entry in archive.infolist():
+def _shares(packed: BinaryIO, share_bytes: int) -> list[dict]:
+    """Runs of entries, from the directory alone. Without one, a single share finds the fault."""
+    entries, _ = _unless_damaged(lambda: zipfile.ZipFile(packed).infolist())
+    starts = list(accumulate((_ROW_BYTES + entry.file_size for entry in entries or ()), initial=0))
+    cuts = [0]
+    for number, start in enumerate(starts[1:-1], 1):
+        if start - starts[cuts[-1]] >= share_bytes:
+            cuts.append(number)
+    return [
+        {"first": first, "last": last, "n_bytes": float(starts[last] - starts[first])}
+        for first, last in pairwise([*cuts, len(starts) - 1])
+    ]
+
+
+def _check(
+    packed: BinaryIO, first: int = 0, last: int | None = None
+) -> tuple[zipfile.ZipFile | None, list[dict]]:
+    """The open archive and the members in a run of its entries, or else None and the problem.
+
+    All checksums are tested before any content is kept, so one member at a time is in memory.
+    """
+
+    def check() -> tuple[zipfile.ZipFile, list[dict]]:
+        archive, members = zipfile.ZipFile(packed), []
+        for number, entry in enumerate(archive.infolist()[first:last], first):
             with archive.open(entry) as stream:
-                digest = hashlib.file_digest(stream, "sha256").hexdigest()
-                digests[entry.filename] = stream.tell(), digest
+                digest, size = hashlib.file_digest(stream, "sha256").hexdigest(), stream.tell()
+            if archive.getinfo(name := entry.filename) is entry and not name.endswith("/"):
+                members.append({"entry": number, "member": name, "size": size, "sha256": digest})
+        return archive, members
+
+    found, problem = _unless_damaged(check)
+    return found or (None, [{"problem": problem}])
+
+
+def _unless_damaged(read: Callable[[], Any]) -> tuple[Any, str | None]:
+    try:
+        return read(), None
     except (MemoryError, StorageError):
         raise
     # Damage surfaces as many unrelated types, from the ZIP reader and from each decompressor.
     except Exception as error:
-        yield {"problem": f"{type(error).__name__}: {error}"}
-        return
-    for name, (size, digest) in digests.items():
-        member = {"member": name, "size": size, "sha256": digest}
-        if name.endswith("/"):
-            continue
-        if size <= largest_cell:
-            yield member | {"content": archive.read(name)}
-        else:
-            with archive.open(name) as stream, large.create(digest) as file:
-                shutil.copyfileobj(stream, file)
-            yield member | {"stored_at": f"{large}/{digest}"}
+        return None, f"{type(error).__name__}: {error}"
+
+
+def _with_content(archive: zipfile.ZipFile, member: dict, large: Folder, largest_cell: int) -> dict:
+    if member["size"] <= largest_cell:
+        return member | {"content": archive.read(member["member"])}
+    with archive.open(member["member"]) as stream, large.create(member["sha256"]) as file:
+        shutil.copyfileobj(stream, file)
+    return member | {"stored_at": f"{large}/{member['sha256']}"}
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _map_to_rows(rows: DataFrame, make_rows: Callable, schema: str) -> DataFrame:

@@ -108,12 +108,15 @@ def assemble_dataset(
 
 
 def unpack_archives(
-    packed: DataFrame, output: str, largest_cell: int = archives.LARGEST_CELL_BYTES
+    packed: DataFrame,
+    output: str,
+    largest_cell: int = archives.LARGEST_CELL_BYTES,
+    share_bytes: int = archives.SHARE_BYTES,
 ) -> DataFrame:
     """Store the members of ZIP archives in place of earlier ones, and return them."""
-    spark = packed.sparkSession
+    spark, large = packed.sparkSession, f"{output}/large-members"
     table = OutputTable(spark, f"{output}/unpacked", schemas.MEMBERS, options=BULKY_PARQUET)
-    table.replace(archives.expand_archives(packed, f"{output}/large-members", largest_cell))
+    table.replace(archives.expand_archives(packed, large, largest_cell, share_bytes))
     expanded = table.read()
     quarantine(output, "archives", archive=archives.bad_archives(expanded))
     return expanded.where("problem IS NULL")
