@@ -131,12 +131,14 @@ class Demand:
         A small demand is broadcast, and nothing bulky moves. Otherwise the wanted bulky rows are
         shuffled once, and a key in heavy demand is spread over several tasks.
         """
+        on = [self.key, *also_on]
+        if self.is_light and split is None:
+            return bulky.join(F.broadcast(self.rows), on)
         if self.observed["small"]:
             bulky = bulky.join(F.broadcast(self.rows), self.key, "left_semi")
         else:
             bulky = keep_wanted(bulky, self.rows, self.key)
         bulky = split(bulky) if split else bulky
-        on = [self.key, *also_on]
         lanes = self._lanes_of_hot_keys(on)
         if lanes is None and self.observed["small"]:
             return bulky.join(F.broadcast(self.rows), on)

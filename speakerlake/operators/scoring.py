@@ -4,6 +4,7 @@ Rows name the model that applies to them in a `package` column, so one pass over
 any number of models. Scoring adds `labels`, sorted, and their `probabilities`.
 """
 
+import json
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Protocol
@@ -22,6 +23,10 @@ from speakerlake.operators.joins import measure
 _COEFFICIENTS = "transform(model, m -> array_append(m.weights, m.bias))"
 _BEST_AT = "int(array_position(probabilities, array_max(probabilities))) - 1"
 
+# Hashes and labels of up to this many characters in all are part of the plan, and need no join.
+_MAX_INLINE_CHARS = 8 << 10
+_INLINE = "map<string, struct<model_hash string, labels array<string>>>"
+
 
 class Scorer(Protocol):
     """What annotation needs from a kind of speaker model."""
@@ -61,14 +66,21 @@ class LinearScorer:
     def __init__(self, models: DataFrame):
         models, observed = measure(models.select("package", "top_hash", "model"))
         self._small = observed["small"]
-        self._models = models.hint("broadcast" if self._small else "merge")
-        entries = models.selectExpr("package", _COEFFICIENTS).collect() if self._small else []
-        matrices = {package: np.array(coefficients) for package, coefficients in entries}
+        self._models = models.hint("broadcast" if self._small else "merge").selectExpr(
+            "package",
+            "top_hash AS model_hash",
+            "model.label AS labels",
+            f"{_COEFFICIENTS} AS _coefficients",
+        )
+        entries = self._models.dropna(subset="package").collect() if self._small else []
+        matrices = {entry.package: np.array(entry["_coefficients"]) for entry in entries}
         self._shared = models.sparkSession.sparkContext.broadcast(matrices)
+        self._described = json.dumps(
+            {e.package: {"model_hash": e.model_hash, "labels": e.labels} for e in entries}
+        )
 
     def with_model_hash(self, rows: DataFrame) -> DataFrame:
-        hashes = self._models.selectExpr("package", "top_hash AS model_hash")
-        return rows.join(hashes, "package", "left")
+        return self._with_own(rows, "model_hash")
 
     def score(self, slices: DataFrame) -> DataFrame:
         return self.score_features(with_features(slices))
@@ -98,14 +110,22 @@ class LinearScorer:
             return pa.concat_arrays(parts).take(places)
 
         scorable = F.expr("if(features IS NULL OR labels IS NULL, NULL, package)")
-        arguments = [scorable, "features", *([] if self._small else ["_coefficients"])]
+        joined = [] if self._small else ["_coefficients"]
         # The mark keeps Spark from copying the call into filters on its result.
-        scores = F.arrow_udf(apply, ArrayType(DoubleType())).asNondeterministic()(*arguments)
-        models = self._models.selectExpr(
-            "package", "model.label AS labels", f"{_COEFFICIENTS} AS _coefficients"
+        score = F.arrow_udf(apply, ArrayType(DoubleType())).asNondeterministic()
+        return self._with_own(featured, "labels", *joined).select(
+            *featured.columns, "labels", score(scorable, "features", *joined).alias(name)
         )
-        return featured.join(models, "package", "left").select(
-            *featured.columns, "labels", scores.alias(name)
+
+    def _with_own(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add columns of each row's model, which are null without one."""
+        if not self._small or len(self._described) > _MAX_INLINE_CHARS:
+            models = self._models.select("package", *columns)
+            return rows.join(models, "package", "left")
+        own = F.try_element_at(F.from_json(F.lit(self._described), _INLINE), "package")
+        added = F.struct(*(own[name].alias(name) for name in columns))
+        return rows.withColumn("_own", added).selectExpr(
+            "package", "* EXCEPT (package, _own)", "_own.*"
         )
 
 
