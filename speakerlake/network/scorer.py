@@ -49,10 +49,12 @@ _PREDICTION = "probabilities array<double>, failure string"
 class NetworkScorer:
     """Scores each row with its package's network, from rows `(package, top_hash, folder)`.
 
-    A folder, given as a URI, counts as no model unless it lists one or more distinct labels.
+    A folder, given as a URI, counts as no model unless it lists one or more distinct labels. Rows
+    without a network go to the scorer `others`, if there is one, in the same pass over the audio.
     """
 
-    def __init__(self, networks: DataFrame):
+    def __init__(self, networks: DataFrame, others: Scorer | None = None):
+        self._others = others
         wanted = networks.withColumn("path", F.expr(f"folder || '/{NETWORK_FILE}'"))
         documents = named_files(wanted.select("path"), as_text=True)
         labels = F.sort_array(F.from_json("content", "labels array<string>")["labels"])
@@ -111,19 +113,32 @@ class NetworkScorer:
         return cls(whole.toDF("package", "top_hash", "folder"))
 
     def with_model_hash(self, rows: DataFrame) -> DataFrame:
-        hashes = self._networks.selectExpr("package", "top_hash AS model_hash")
-        return rows.join(hashes, "package", "left")
+        hashes = self._networks.selectExpr("package", "top_hash AS _hash")
+        if self._others is None:
+            return rows.join(hashes, "package", "left").withColumnRenamed("_hash", "model_hash")
+        both = self._others.with_model_hash(rows.join(hashes, "package", "left"))
+        return both.withColumn("model_hash", F.coalesce("_hash", "model_hash")).drop("_hash")
 
     def score(self, slices: DataFrame) -> DataFrame:
-        networks = self._networks.selectExpr("package", "folder AS _folder", "labels")
+        networks = self._networks.selectExpr("package", "folder AS _folder", "labels AS _labels")
         audio = "pcm", F.zeroifnull("sample_rate"), F.zeroifnull("channels")
         predicted = slices.join(networks, "package", "left").withColumn(
             "_prediction", self._predict("_folder", *audio)
         )
         chances = F.expr("if(size(_prediction.probabilities) > 0, _prediction.probabilities, NULL)")
-        failure = F.expr("nullif(_prediction.failure, '')")
-        added = {"features": chances, "probabilities": chances, "failure": failure}
-        return predicted.withColumns(added).drop("pcm", "channels", "_folder", "_prediction")
+        added = {
+            "labels": F.col("_labels"),
+            "features": chances,
+            "probabilities": chances,
+            "failure": F.expr("nullif(_prediction.failure, '')"),
+        }
+        if self._others is not None:
+            is_theirs = F.col("_folder").isNull()
+            left_over = predicted.withColumn("pcm", F.when(is_theirs, F.col("pcm")))
+            predicted = self._others.score(left_over)
+            added = {c: F.when(is_theirs, F.col(c)).otherwise(own) for c, own in added.items()}
+        helpers = "_folder", "_labels", "_prediction"
+        return predicted.withColumns(added).drop("pcm", "channels", *helpers)
 
 
 def load_network(read: Callable[[str], bytes | None], folder: str) -> Encoder:

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from speakerlake.functions.documents import with_speaker_names
-from speakerlake.functions.paths import annotated_path
+from speakerlake.functions.paths import PIPELINE_FILE, annotated_path
+from speakerlake.network.scorer import NETWORK_FILE, NetworkScorer
 from speakerlake.operators.annotate import Rules, annotate
 from speakerlake.operators.outcomes import speaker_counts, unless_failed
+from speakerlake.operators.pipelines import PipelineScorer
 from speakerlake.operators.scoring import LinearScorer, Scorer
-from speakerlake.plans.models import folder_models
-from speakerlake.scratch import checkpoint
+from speakerlake.plans.models import folder_models, folder_pipelines
+from speakerlake.scratch import checkpoint, checkpoint_and_observe
 from speakerlake.session import one_row
-from speakerlake.sources.files import as_uri, named_files, write_files
+from speakerlake.sources.files import as_uri, look_up_files, named_files, write_files
 from speakerlake.sources.storage import ANYWHERE
 
 _PAIRS = "_pair string, transcript string, audio string, model string, destination string"
@@ -23,8 +25,8 @@ def annotate_files(
 ) -> DataFrame:
     """Annotate each row's `transcript` from its `audio` with the model in its folder `model`.
 
-    All three are paths or URIs on storage that the executors share. The folders hold linear
-    models; a `scorer`, such as a network or an MLlib model, takes their place. The result goes to
+    All three are paths or URIs on storage that the executors share. Each folder may hold a linear
+    model, an MLlib model or a network; a `scorer` takes the place of them all. The result goes to
     the row's `destination`, or else beside the transcript; where rows share one, any of them wins.
 
     Every row comes back with an `error`, or else with `annotated_transcript_path`, `n_sentences`,
@@ -49,7 +51,7 @@ def annotate_files(
         sessions,
         named_files(sessions.select("transcript_path"), as_text=True),
         named_files(sessions.select("audio_path")),
-        lambda: scorer or LinearScorer(folder_models(sessions.select("package"))),
+        lambda: scorer or scorer_of_folders(sessions.select("package")),
         rules,
     )
     return keyed.join(_write_beside(annotation.sessions), "_pair").drop("_pair")
@@ -68,6 +70,32 @@ def annotate_file(
     return annotate_files(pair, scorer).first()
 
 
+def scorer_of_folders(folders: DataFrame) -> Scorer:
+    """Scores each row with the model in the folder that its `package` names, of whatever kind.
+
+    The URIs are the one column of `folders`. The audio is read once, however the kinds are mixed.
+    In a folder with several, a network goes before an MLlib model, and that before a linear one.
+    """
+    names = F.explode(F.lit([PIPELINE_FILE, NETWORK_FILE])).alias("name")
+    paths = folders.toDF("folder").select("folder", names).selectExpr("folder || '/' || name")
+    found = look_up_files(paths).withColumn("name", F.substring_index("path", "/", -1))
+    found, observed = checkpoint_and_observe(
+        found.selectExpr("left(path, length(path) - length(name) - 1) AS folder", "name"),
+        names="collect_set(name)",
+    )
+
+    def holding(name: str) -> DataFrame:
+        return found.where(F.col("name") == name).select("folder")
+
+    scorer = LinearScorer(folder_models(folders))
+    if PIPELINE_FILE in observed["names"]:
+        scorer = PipelineScorer(folder_pipelines(holding(PIPELINE_FILE)), scorer)
+    if NETWORK_FILE in observed["names"]:
+        networks = holding(NETWORK_FILE).selectExpr("folder package", "folder top_hash", "folder")
+        scorer = NetworkScorer(networks, others=scorer)
+    return scorer
+
+
 def _write_beside(sessions: DataFrame) -> DataFrame:
     path = "annotated_transcript_path"
     on_success = {path: F.coalesce("destination", annotated_path("transcript_path"))}

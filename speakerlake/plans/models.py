@@ -3,6 +3,8 @@
 import logging
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ from speakerlake.sources.tables import BatchTable
 
 log = logging.getLogger(__name__)
 
+# How MLlib's loaders fail on a folder that is incomplete or damaged.
+_BAD_PIPELINE = (ValueError, LookupError, TypeError, PySparkException, Py4JJavaError)
+
 
 def instance_versions(archive: Archive, model_hash: str | None = None) -> DataFrame:
     """`(package, top_hash)` of each instance's model: the pinned version, or else the latest.
@@ -106,6 +111,24 @@ def folder_models(folders: DataFrame) -> DataFrame:
     return _well_formed(named, "package", "top_hash")
 
 
+def folder_pipelines(folders: DataFrame) -> dict[str, SpeakerPipeline]:
+    """Load the MLlib models at the distinct URIs in the one column of `folders`, by their URI.
+
+    A folder that is incomplete or damaged is left out, with a warning. Failing storage raises.
+    """
+    spark, uris = folders.sparkSession, sorted(uri for (uri,) in folders.collect())
+
+    def load(uri: str) -> SpeakerPipeline | None:
+        try:
+            return despite_storage_faults(partial(SpeakerPipeline.load, spark, uri, top_hash=uri))
+        except _BAD_PIPELINE as fault:
+            log.warning("%s holds no usable model. %s", uri, fault)
+            return None
+
+    loaded = run_together(spark, *(partial(load, uri) for uri in uris))
+    return {uri: pipeline for uri, pipeline in zip(uris, loaded) if pipeline}
+
+
 def folder_scorer(spark: SparkSession, folder: str) -> Scorer:
     """A scorer for every instance from a model folder at hand, such as `pull_model` writes."""
     uri = qualified(spark, folder)
