@@ -64,3 +64,13 @@ def test_shares_give_what_table_cells_give(spark, in_shares, folder):
     cells = local_table(spark, ARCHIVES.items(), "path string, content binary")
     whole = expand_archives(cells, f"{folder}/large", largest_cell=100)
     assert_same(whole, [row[:-1] for row in in_shares])
+
+
+def test_small_shares_do_not_get_a_task_each(spark, tmp_path):
+    members = [(f"{n}.json", f"<member {n}>".encode()) for n in range(300)]
+    (tmp_path / "packed").mkdir()
+    (tmp_path / "packed" / "many.zip").write_bytes(packed(*members))
+    loose = read_folder(spark, f"{tmp_path}/packed")
+    expanded = expand_archives(loose, f"{tmp_path}/large", share_bytes=1000)
+    assert expanded.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+    assert_same(expanded.select("member", "content"), members)

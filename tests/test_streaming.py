@@ -15,7 +15,7 @@ from speakerlake.sources.datasets import read_dataset
 from speakerlake.sources.outputs import OutputTable
 from speakerlake.sources.reports import errors_table, quarantine_table, results_table
 from speakerlake.sources.tables import BatchTable
-from speakerlake.streaming import clips, runner, scores, sessions, versions
+from speakerlake.streaming import clips, replay, runner, scores, sessions, versions
 from speakerlake.streaming.runner import Pace, read_feed
 from tests.compare import assert_same
 
@@ -156,3 +156,20 @@ def test_annotation(odd, odd_dir, output, jumbled, crash_and_restart):
     assert_same(errors_table(odd.spark, output).read(), failed.drop("session_id"))
     annotated = results_table(odd.spark, output).read().select("session_id")
     assert_same(annotated, odd.sessions.select("id").subtract(failed.select("session_id")))
+
+
+def test_a_replay_has_more_state_partitions_than_cores_only_if_it_is_huge(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "10000"})
+    n_cores = spark.sparkContext.defaultParallelism
+    sizes = [0, n_cores * 100_000, n_cores * 1_000_000, n_cores * 5_000_000]
+    partitions = [replay._pace(spark, n_rows).partitions for n_rows in sizes]
+    assert partitions == [2, max(2, n_cores), max(2, n_cores), 3 * n_cores]
+
+
+def test_the_scores_for_one_row_of_state_are_shuffled_as_one_row(spark):
+    log = spark.range(600).selectExpr(
+        *("id score_id", "'s' scorer", "string(id % 2) session_id", "int(id % 5) sentence_index"),
+        *("int(id % 3) chunk_index", "'ada' label", "0.5D score", "id scored_at", "0L stretch"),
+    )
+    (shuffled,) = scores._latest(iter([log.toPandas()]))
+    assert sorted(shuffled["session_id"]) == ["0", "1"]

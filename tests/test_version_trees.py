@@ -66,3 +66,15 @@ def test_two_pushes_to_a_store_are_compared(spark, tmp_path):
     empty, full, _ = (store.publish_one(local_table(spark, p, shape), "p", "-") for p in pushes)
     changes = VersionTrees(spark, f"{tmp_path}/trees").diff_stored(store, "p", full, empty)
     assert_same(changes.select("logical_key", "change"), [("a", "removed"), ("b", "removed")])
+
+
+def test_a_diff_does_not_carry_the_hashes_of_its_versions_down(spark, tmp_path, monkeypatch):
+    old, new, trees = sha256(b"old"), sha256(b"new"), VersionTrees(spark, str(tmp_path))
+    before = manifest(spark, 30).withColumn("top_hash", F.lit(old))
+    trees.add(before.union(manifest(spark, 32).withColumn("top_hash", F.lit(new))))
+    asked, pruned = [], Demand.pruned
+    monkeypatch.setattr(Demand, "pruned", lambda *args: asked.append(args[0].rows) or pruned(*args))
+    changes = trees.diff(one_row(spark, previous_hash=old, top_hash=new))
+    assert_same(changes, [(old, new, f"clips/é{n}", "added", None, n) for n in (30, 31)])
+    carried = {value for rows in asked for row in rows_of(rows) for value in row}
+    assert len(asked) == 4 and not carried & {old, new}
