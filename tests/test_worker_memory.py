@@ -19,3 +19,13 @@ def test_files_are_written_in_short_batches(spark, tmp_path):
     assert written.agg(F.max("seen")).first()[0] < 4 << 20
     assert [file.stat().st_size for file in tmp_path.iterdir()] == [100_000] * 200
     assert spark.conf.getAll == settings
+
+
+def test_the_contents_of_many_paths_are_handed_on_a_few_at_a_time(tmp_path):
+    contents = [str(n).encode() if n % 7 else None for n in range(1000)]
+    for content in filter(None, contents):
+        (tmp_path / content.decode()).write_bytes(content)
+    batch = pa.array([f"file:{tmp_path}"] * 1000), pa.array(map(str, range(1000)))
+    parts = list(files._load(iter([batch])))
+    assert max(map(len, parts)) <= 128
+    assert pa.concat_arrays(parts).to_pylist() == contents
