@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from speakerlake.batches import short_batches
 from speakerlake.functions.times import is_timed
 from speakerlake.operators.audio import cut_segments
 from speakerlake.operators.chunks import Chunking
@@ -100,6 +101,8 @@ def annotate(
     probes = candidates.selectExpr("session_id", f"{_PROBE}", "package", "place", "NULL", "NULL")
     slices = cut_segments(spans.union(probes), rules.chunking).where("problem IS NULL")
 
-    scored = scorer.score(slices.select(*SENTENCE_KEY, "package", "sample_rate", "channels", "pcm"))
-    votes = with_speaker(vote_on_chunks(scored), rules.min_confidence, rules.digits)
-    return Annotation(paired, checkpoint(votes if keep_voices else votes.drop("voice")))
+    chunks = slices.select(*SENTENCE_KEY, "package", "sample_rate", "channels", "pcm")
+    with short_batches(sessions.sparkSession):
+        scored = scorer.score(chunks)
+        votes = with_speaker(vote_on_chunks(scored), rules.min_confidence, rules.digits)
+        return Annotation(paired, checkpoint(votes if keep_voices else votes.drop("voice")))

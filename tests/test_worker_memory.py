@@ -3,6 +3,9 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from speakerlake.operators import annotate
+from speakerlake.operators.sessions import session_meta
+from speakerlake.plans.annotate import find_speakers
 from speakerlake.sources import files
 
 
@@ -29,3 +32,22 @@ def test_the_contents_of_many_paths_are_handed_on_a_few_at_a_time(tmp_path):
     parts = list(files._load(iter([batch])))
     assert max(map(len, parts)) <= 128
     assert pa.concat_arrays(parts).to_pylist() == contents
+
+
+def batch_limits(monkeypatch, module, action: str) -> list[int]:
+    """Notes the most rows of a batch whenever a module runs that action."""
+    limits, run = [], getattr(module, action)
+
+    def noting(rows, *arguments):
+        limit = rows.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+        limits.append(int(limit))
+        return run(rows, *arguments)
+
+    monkeypatch.setattr(module, action, noting)
+    return limits
+
+
+def test_chunks_are_scored_in_short_batches(odd, scorer, monkeypatch):
+    limits = batch_limits(monkeypatch, annotate, "checkpoint")
+    find_speakers(odd, session_meta(odd.sessions), scorer)
+    assert limits == [2048]
