@@ -1,12 +1,13 @@
 """Python workers hold little at a time, however many rows a task has. All input is made up."""
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from speakerlake.operators import annotate
 from speakerlake.operators.sessions import session_meta
 from speakerlake.plans.annotate import find_speakers
-from speakerlake.sources import files
+from speakerlake.sources import files, in_place
 
 
 def test_files_are_written_in_short_batches(spark, tmp_path):
@@ -51,3 +52,15 @@ def test_chunks_are_scored_in_short_batches(odd, scorer, monkeypatch):
     limits = batch_limits(monkeypatch, annotate, "checkpoint")
     find_speakers(odd, session_meta(odd.sessions), scorer)
     assert limits == [2048]
+
+
+def test_recordings_are_decoded_in_short_runs_and_their_memory_is_given_back(tmp_path, monkeypatch):
+    contents, name = [bytes([n]) * 100_000 for n in range(200)], f"{tmp_path}/audio.parquet"
+    pq.write_table(pa.table({"content": contents}), name, row_group_size=100)
+    releases = []
+    monkeypatch.setattr(in_place, "release_memory", lambda: releases.append(True))
+    stored = in_place._ParquetContents(name, pa.OSFile(name))
+    for row, content in enumerate(contents):
+        assert stored.at(row).to_pybytes() == content
+        assert stored._contents.nbytes < 4 << 20
+    assert len(releases) == 2
