@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from speakerlake.operators import annotate
+from speakerlake.operators import annotate, pipelines
 from speakerlake.operators.sessions import session_meta
 from speakerlake.plans.annotate import find_speakers
 from speakerlake.sources import files, in_place
@@ -64,3 +64,9 @@ def test_recordings_are_decoded_in_short_runs_and_their_memory_is_given_back(tmp
         assert stored.at(row).to_pybytes() == content
         assert stored._contents.nbytes < 4 << 20
     assert len(releases) == 2
+
+
+def test_features_for_pipelines_are_made_in_short_batches(odd, scorer, monkeypatch):
+    limits = batch_limits(monkeypatch, pipelines, "scratch_table")
+    find_speakers(odd, session_meta(odd.sessions), pipelines.PipelineScorer({}, scorer))
+    assert limits == [2048]
