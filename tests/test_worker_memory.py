@@ -1,12 +1,15 @@
 """Python workers hold little at a time, however many rows a task has. All input is made up."""
 
+import json
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from speakerlake.functions import documents
 from speakerlake.operators import annotate, pipelines
 from speakerlake.operators.sessions import session_meta
-from speakerlake.plans.annotate import find_speakers
+from speakerlake.plans.annotate import annotate_from_votes, find_speakers
 from speakerlake.sources import files, in_place
 
 
@@ -70,3 +73,23 @@ def test_features_for_pipelines_are_made_in_short_batches(odd, scorer, monkeypat
     limits = batch_limits(monkeypatch, pipelines, "scratch_table")
     find_speakers(odd, session_meta(odd.sessions), pipelines.PipelineScorer({}, scorer))
     assert limits == [2048]
+
+
+def test_transcripts_are_rewritten_in_short_batches(spark, tmp_path, monkeypatch):
+    rewrite = documents._rewrite_transcripts
+
+    def rewrite_few(contents: pa.Array, names: pa.Array) -> pa.Array:
+        if contents.nbytes > 4 << 20:
+            raise MemoryError(f"A batch has {contents.nbytes} bytes.")
+        return rewrite(contents, names)
+
+    monkeypatch.setattr(documents, "_rewrite_transcripts", rewrite_few)
+    ids = spark.range(0, 100, 1, 1).selectExpr("string(id) AS session_id")
+    text = "to_json(struct(array(struct(rpad(session_id, 100000, 'x') AS text)) AS sentences))"
+    texts = ids.selectExpr("session_id path", "timestamp_seconds(0) modified_at", f"{text} content")
+    votes = ids.selectExpr("session_id", "0 AS sentence_index", "'ada' AS speaker")
+    sessions = ids.selectExpr("session_id", "session_id AS transcript_path")
+    annotate_from_votes(sessions, texts, votes, str(tmp_path))
+    for n in range(100):
+        (sentence,) = json.loads((tmp_path / f"{n}.json").read_text())["sentences"]
+        assert sentence == {"text": str(n).ljust(100_000, "x"), "speaker_name": "ada"}
