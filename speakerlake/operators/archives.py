@@ -30,6 +30,8 @@ from speakerlake.sources.storage import LASTING_FAULTS, Folder
 LARGEST_CELL_BYTES = 32 << 20
 SHARE_BYTES = 256 << 20
 
+# Every task reports to the driver, so small shares are put together up to about this size.
+_LEAST_TASK_BYTES = 32 << 20
 _BATCH_BYTES = 32 << 20
 _ROW_BYTES = 1 << 10
 _PATH = "concat(archive_path, '/', member) AS path"
@@ -121,7 +123,8 @@ def _expand_in_shares(archives: DataFrame, with_content: Callable, share_bytes:
 
     planned = _map_to_rows(archives.selectExpr("folder", "path AS archive_path"), plan, _SHARES)
     # A directory may claim any size, so no share counts as more than one task.
-    load = f"coalesce(ceil(sum(least(n_bytes / {share_bytes:d}, 1))), 0)"
+    task_bytes = max(share_bytes, _LEAST_TASK_BYTES)
+    load = f"coalesce(ceil(sum(least(n_bytes / {task_bytes:d}, 1))), 0)"
     shares, observed = checkpoint_and_observe(planned, load=load)
     n_tasks = max(archives.sparkSession.sparkContext.defaultParallelism, observed["load"])
 
