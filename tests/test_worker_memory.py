@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from speakerlake.batches import short_batches
 from speakerlake.functions import documents
 from speakerlake.operators import annotate, pipelines
 from speakerlake.operators.sessions import session_meta
@@ -93,3 +94,15 @@ def test_transcripts_are_rewritten_in_short_batches(spark, tmp_path, monkeypatch
     for n in range(100):
         (sentence,) = json.loads((tmp_path / f"{n}.json").read_text())["sentences"]
         assert sentence == {"text": str(n).ljust(100_000, "x"), "speaker_name": "ada"}
+
+
+def test_batches_stay_short_until_the_last_of_overlapping_jobs_ends(spark, configure):
+    configure({"spark.sql.execution.arrow.maxBytesPerBatch": "1024"})
+    settings = spark.conf.getAll
+    first = short_batches(spark)
+    first.__enter__()
+    with short_batches(spark):
+        first.__exit__(None, None, None)
+        assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "2048"
+        assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "1024"
+    assert spark.conf.getAll == settings
