@@ -53,13 +53,17 @@ def tree_levels(
     A node has a `depth`, a `digest`, and `children` with a `name` and a `digest` each. Those of a
     bucket are its files, and also `carry` the named columns. `keep` may store each level.
     """
-    rows = manifest.withColumn("name", F.sha2("logical_key", 256)).selectExpr(
+    hashed = F.sha2("logical_key", 256)
+    buckets = {digits: F.substring(hashed, 2 * n + 1, 2) for n, digits in enumerate(_DIGITS)}
+    dealt = manifest.withColumns(buckets).repartition(*by, *_DIGITS[:_SHARED_DEPTH])
+    # A file's two hashes are as long as its entry, so they are made after the shuffle.
+    rows = dealt.withColumn("name", hashed).selectExpr(
         *by,
-        *(f"substring(name, {2 * n + 1}, 2) AS {digits}" for n, digits in enumerate(_DIGITS)),
+        *_DIGITS,
         *("name", "sha2(concat(size, ':', sha256), 256) AS digest", *carry),
         *("1L AS n_files", "size AS total_bytes"),
     )
-    rows, name = rows.repartition(*by, *_DIGITS[:_SHARED_DEPTH]), "name"
+    name = "name"
     for depth in range(DEPTH, -1, -1):
         if depth == _SHARED_DEPTH - 1:
             rows = rows.repartition(*by) if by else rows.repartition(1)

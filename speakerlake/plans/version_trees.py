@@ -1,6 +1,6 @@
 """Comparing versions by their stored hash trees, reading only the buckets that differ."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from speakerlake.sources.tables import BatchTable
 _PAIR = ["previous_hash", "top_hash"]
 _NODES = """depth int, digest string, children array<struct<
     name string, digest string, logical_key string, size bigint, sha256 string>>"""
+# Hex digits take half the room with this codec, and all of it with Spark's default.
+_PACKED = {"compression": "zstd"}
 # Pages and row groups are short, so that a scan for a few digests skips most of a sorted file.
 _FINDABLE = {
     "parquet.page.row.count.limit": "256",
@@ -33,13 +35,14 @@ class VersionTrees:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.roots = BatchTable(spark, f"{folder}/roots", "top_hash string, digest string")
-        self.nodes = BatchTable(spark, f"{folder}/nodes", _NODES, _FINDABLE)
+        self.nodes = BatchTable(spark, f"{folder}/nodes", _NODES, _FINDABLE | _PACKED)
 
     def add(self, manifests: DataFrame) -> None:
         """Store the trees of the versions in `manifests` that have none yet, roots last."""
         entry = ["logical_key", "size", "sha256"]
         new = manifests.select("top_hash", *entry).join(self.roots.read(), "top_hash", "left_anti")
-        *lower, roots = tree_levels(new, ["top_hash"], entry, keep=scratch_table)
+        keep = partial(scratch_table, options=_PACKED)
+        *lower, roots = tree_levels(new, ["top_hash"], entry, keep)
         shape = self.nodes.read([]).drop("batch").schema
         nodes = reduce(DataFrame.union, (level.to(shape) for level in [*lower, roots]))
         unseen = nodes.dropDuplicates(["digest"]).join(self.nodes.read(), "digest", "left_anti")
@@ -50,19 +53,25 @@ class VersionTrees:
         """Each row of `steps` with each file that differs from `previous_hash` to `top_hash`.
 
         The columns are those of `versions.diff_versions`, and a version without a tree is empty.
-        Both trees are opened level by level, and only where their digests differ.
+        Both trees are opened level by level, and only where their digests differ. On the way down
+        a pair of versions goes by a number, as its two hashes would be most of every row.
         """
+        distinct = steps.select(*_PAIR).distinct()
+        pairs = scratch_table(distinct.withColumn("_pair", F.monotonically_increasing_id()))
         sides = "stack(2, top_hash, true, previous_hash, false) AS (version, is_new)"
-        asking = steps.select(*_PAIR).distinct().selectExpr(*_PAIR, "'' AS address", sides)
+        asking = pairs.selectExpr("_pair", "'' AS address", sides)
         roots = self.roots.read().selectExpr("top_hash AS version", "digest")
         asking = asking.join(roots, "version").drop("version")
         for depth in range(DEPTH):
-            both = "stack(2, new.digest, true, old.digest, false) AS (digest, is_new)"
-            differing = self._differing_children(asking, depth)
-            asking = differing.selectExpr(*_PAIR, "address", both).dropna(subset="digest")
-        files = self._differing_children(asking, DEPTH)
-        keyed = files.withColumn("logical_key", F.coalesce("new.logical_key", "old.logical_key"))
-        return steps.join(splittable(file_changes(keyed, *_PAIR, "logical_key")), _PAIR)
+            address = "address || child.name AS address"
+            paired = self._paired_children(asking, depth, address, "unhex(child.digest)")
+            both = "stack(2, lower(hex(new)), true, lower(hex(old)), false) AS (digest, is_new)"
+            differing = paired.where("old IS DISTINCT FROM new")
+            asking = differing.selectExpr("_pair", "address", both).dropna(subset="digest")
+        key, entry = "child.logical_key AS logical_key", "struct(child.size, child.sha256)"
+        files = self._paired_children(asking, DEPTH, key, entry)
+        changes = splittable(file_changes(files, "_pair", "logical_key"))
+        return steps.join(pairs, _PAIR).join(changes, "_pair").drop("_pair")
 
     def diff_stored(self, store: PackageSource, package: str, old: str, new: str) -> DataFrame:
         """Compare two versions of a package, first adding any tree that is not stored yet."""
@@ -72,17 +81,20 @@ class VersionTrees:
                 self.add(store.entries.where(is_it))
         return self.diff(one_row(self.roots.spark, previous_hash=old, top_hash=new))
 
-    def _differing_children(self, asking: DataFrame, depth: int) -> DataFrame:
-        """Open the nodes that are asked for, and pair their children as `old` and `new`."""
+    def _paired_children(self, asking: DataFrame, depth: int, key: str, value: str) -> DataFrame:
+        """Open the nodes that are asked for, and pair their children as `old` and `new`.
+
+        `key` and `value` are SQL on a `child`: what it is paired by, and what is kept of it.
+        """
         wanted = Demand(asking, "digest")
         nodes = self.nodes.read().where(F.col("depth") == depth).select("digest", "children")
         return (
             wanted.join(wanted.pruned(nodes))
-            .selectExpr(*_PAIR, "address", "is_new", "explode(children) AS child")
-            .groupBy(*_PAIR, F.expr("address || child.name AS address"))
+            .selectExpr("_pair", "address", "is_new", "explode(children) AS child")
+            .withColumn("kept", F.expr(value))
+            .groupBy("_pair", F.expr(key))
             .agg(
-                F.expr("first(child) FILTER (WHERE NOT is_new) AS old"),
-                F.expr("first(child) FILTER (WHERE is_new) AS new"),
+                F.expr("first(kept) FILTER (WHERE NOT is_new) AS old"),
+                F.expr("first(kept) FILTER (WHERE is_new) AS new"),
             )
-            .where("old.digest IS DISTINCT FROM new.digest")
         )
