@@ -4,7 +4,10 @@ Any record may be corrected or repeated months on, so both jobs remember what th
 keyed state, on disk. A micro-batch looks up only the keys that it brings, however old the stream.
 """
 
-from collections.abc import Iterator
+import json
+import pickle
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import pandas as pd
@@ -41,8 +44,11 @@ _SCORE = {
     "score_id": "bigint",
     "score": "double",
 }
-_CURRENT = """scorer string, session_id string, sentence_index int, chunk_index int, label string,
-    score double"""
+_STATE_KEY = ["scorer", "session_id", "stretch"]
+_ARRIVALS = "scorer string, session_id string, stretch bigint, scores binary"
+_LISTED = ["sentence_index", "chunk_index", "label", "score"]
+_CURRENT = """scorer string, session_id string, sentence_index array<int>, chunk_index array<int>,
+    label array<string>, score array<double>"""
 
 
 def follow_votes(
@@ -64,6 +70,9 @@ def changed_sentences(log: DataFrame) -> DataFrame:
 
     Copies and superseded records are dropped before the shuffle, and again in the state, which is
     therefore no larger for a chunk that is scored over and over.
+
+    Spark makes a pandas series of every column of every group, which takes far longer than the work
+    on it. A group's scores therefore reach the state as one value, and leave it as one.
     """
     valid = log.where(is_valid_score()).withColumns(
         {
@@ -71,14 +80,16 @@ def changed_sentences(log: DataFrame) -> DataFrame:
             "stretch": F.expr(f"sentence_index div {SENTENCES_PER_STATE}"),
         }
     )
-    groups = valid.mapInPandas(_latest, valid.schema).groupBy("scorer", "session_id", "stretch")
-    return groups.applyInPandasWithState(
+    groups = valid.mapInPandas(_latest, _ARRIVALS).groupBy(*_STATE_KEY)
+    changed = groups.applyInPandasWithState(
         _keep_current,
-        _CURRENT,
+        "scores string",
         ", ".join(f"{name} array<{kind}>" for name, kind in _SCORE.items()),
         "update",
         GroupStateTimeout.NoTimeout,
     )
+    parsed = changed.select(F.inline(F.array(F.from_json("scores", _CURRENT))))
+    return parsed.select("scorer", "session_id", F.inline(F.arrays_zip(*_LISTED)))
 
 
 def monitor_scoring(log: DataFrame, output: str, pace: Pace = Pace()) -> StreamingQuery:
@@ -94,7 +105,16 @@ def read_scoring_days(spark: SparkSession, output: str) -> DataFrame:
 
 def _latest(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for part in parts:
-        yield part.sort_values(["scored_at", "score_id"]).drop_duplicates(SCORE_KEY, keep="last")
+        latest = part.sort_values(["scored_at", "score_id"]).drop_duplicates(SCORE_KEY, keep="last")
+        groups = defaultdict(list)
+        for key, score in zip(_tuples(latest, _STATE_KEY), _tuples(latest, _SCORE)):
+            groups[key].append(score)
+        rows = [(*key, pickle.dumps(scores)) for key, scores in groups.items()]
+        yield pd.DataFrame(rows, columns=[*_STATE_KEY, "scores"])
+
+
+def _tuples(part: pd.DataFrame, columns: Iterable[str]) -> Iterator[tuple]:
+    return zip(*(part[name].tolist() for name in columns))
 
 
 def _keep_current(
@@ -102,12 +122,13 @@ def _keep_current(
 ) -> Iterator[pd.DataFrame]:
     current = {score[:3]: score for score in zip(*state.get)} if state.exists else {}
     changed = set()
-    for part in arrivals:
-        for score in zip(*(part[name].tolist() for name in _SCORE)):
+    for packed in (value for part in arrivals for value in part["scores"]):
+        for score in pickle.loads(packed):
             if score > current.get(score[:3], ()):
                 current[score[:3]] = score
                 changed.add(score[0])
     if changed:
         state.update(tuple(map(list, zip(*current.values()))))
-        rows = [(*key[:2], *of, score[-1]) for of, score in current.items() if of[0] in changed]
-        yield pd.DataFrame(rows, columns=["scorer", "session_id", *list(_SCORE)[:3], "score"])
+        rows = [(*of, score[-1]) for of, score in current.items() if of[0] in changed]
+        fields = dict(zip(_LISTED, zip(*rows)), scorer=key[0], session_id=key[1])
+        yield pd.DataFrame({"scores": [json.dumps(fields)]})
