@@ -2,15 +2,18 @@
 
 import json
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from speakerlake.batches import short_batches
-from speakerlake.functions import documents
+from speakerlake.functions import documents, wav
 from speakerlake.operators import annotate, pipelines
+from speakerlake.operators.features import LinearBands
 from speakerlake.operators.sessions import session_meta
 from speakerlake.plans.annotate import annotate_from_votes, find_speakers
+from speakerlake.plans.train import usable_features
 from speakerlake.sources import files, in_place
 
 
@@ -106,3 +109,17 @@ def test_batches_stay_short_until_the_last_of_overlapping_jobs_ends(spark, confi
         assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == "2048"
         assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == "1024"
     assert spark.conf.getAll == settings
+
+
+def test_training_examples_are_encoded_in_short_batches(spark):
+    class BatchLength(LinearBands):
+        def encoder(self):
+            return lambda pcm, *_: np.full((len(pcm), 1), len(pcm))
+
+    silent = spark.range(0, 5000, 1, 1).selectExpr(
+        "'train' AS split", "500 AS sample_rate", "1 AS channels", "unhex(repeat('00', 100)) AS pcm"
+    )
+    examples = silent.select("split", wav.encode().alias("audio"))
+    featured = usable_features(examples, features=BatchLength())
+    lengths = [row.features[0] for row in featured.collect()]
+    assert len(lengths) == 5000 and max(lengths) <= 2048
