@@ -17,6 +17,9 @@ from speakerlake.streaming.runner import Pace, read_feed
 # Each state partition has a fixed cost in every micro-batch, so small replays get few.
 _ROWS_PER_PARTITION = 8_000
 _LEAST_PARTITIONS = 2
+# Each stateful task also sends the driver metrics for all partitions, which adds up to the square
+# of their number. A core therefore gets a further partition only for this many rows.
+_ROWS_PER_WAVE = 2_000_000
 
 
 def replay(
@@ -59,7 +62,9 @@ def replay_as_files(
 
 
 def _pace(spark: SparkSession, n_rows: int) -> Pace:
-    wanted = max(_LEAST_PARTITIONS, math.ceil(n_rows / _ROWS_PER_PARTITION))
+    n_cores = spark.sparkContext.defaultParallelism
+    most = n_cores * math.ceil(n_rows / (n_cores * _ROWS_PER_WAVE))
+    wanted = max(_LEAST_PARTITIONS, min(most, math.ceil(n_rows / _ROWS_PER_PARTITION)))
     return Pace(partitions=min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
