@@ -12,6 +12,9 @@ MIN_CONFIDENCE = 0.75
 VOTE_KEY = [*SENTENCE_KEY, "scorer"]
 SCORE_KEY = [*VOTE_KEY, "chunk_index", "label"]
 
+# About as many records of a log are sorted by one task.
+RECORDS_PER_TASK = 250_000
+
 
 def is_valid_score() -> Column:
     """Whether a logged row has a label and a probability; never null. NaN sorts above 1."""
@@ -19,10 +22,22 @@ def is_valid_score() -> Column:
 
 
 def current_scores(log: DataFrame) -> DataFrame:
-    """The latest valid record of each scorer, chunk and label, in the shape of the log."""
-    latest = F.expr("max(struct(scored_at, score_id, score)) AS latest")
-    valid = log.where(is_valid_score())
-    return valid.groupBy(*SCORE_KEY).agg(latest).select(*SCORE_KEY, "latest.*")
+    """The latest valid record of each scorer, chunk and label, in the shape of the log.
+
+    Records are many times larger in a sort than on disk, so they are counted and dealt out before
+    anything sorts them. Those of each input partition are folded first, which keeps a much repeated
+    chunk spread out. The result is partitioned by sentence, so a vote needs no further shuffle.
+    """
+    n_cores = log.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, log.count() // RECORDS_PER_TASK)
+
+    def fold(records: DataFrame, *within: str) -> DataFrame:
+        latest = F.expr("max(struct(scored_at, score_id, score)) AS latest")
+        dealt = records.repartition(n_tasks, *VOTE_KEY, *within)
+        return dealt.groupBy(*SCORE_KEY, *within).agg(latest).select(*SCORE_KEY, "latest.*")
+
+    valid = log.where(is_valid_score()).withColumn("_part", F.spark_partition_id())
+    return fold(fold(valid, "_part"))
 
 
 def label_means(log: DataFrame) -> DataFrame:

@@ -1,10 +1,13 @@
 """The number and the load of tasks follow the work. All input is made up."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from speakerlake.operators import neighbors
+from speakerlake.operators.votes import current_scores, vote_speakers
+from speakerlake.scratch import checkpoint
 from speakerlake.sources.in_place import read_contents
-from tests.compare import assert_same
+from tests.compare import assert_same, plan_of
 
 
 def test_a_query_travels_once_to_a_region_however_many_cells_it_searches(spark, monkeypatch):
@@ -33,3 +36,24 @@ def test_many_loose_files_share_a_few_tasks_per_core(spark):
     place = "struct('file:/none' folder, string(id) file, bigint(NULL) row, bigint(NULL) block)"
     located = spark.range(n_cores * 2000).selectExpr("id", f"{place} AS place")
     assert n_cores <= read_contents(located).rdd.getNumPartitions() <= 4 * n_cores
+
+
+def test_no_task_sorts_a_whole_log_although_it_is_one_partition(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    log = spark.range(0, 600_000, 1, 1).selectExpr(
+        *("id score_id", "'s' scorer", "string(id div 10) session_id", "0 sentence_index"),
+        *("int(id % 10) chunk_index", "'ada' label", "0.5D score", "timestamp(0) scored_at"),
+    )
+    current = current_scores(checkpoint(log))
+    sizes = [n for _, n in current.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 600_000 and max(sizes) < 400_000
+
+
+def test_a_vote_on_a_much_repeated_chunk_takes_two_shuffles(spark):
+    log = spark.range(0, 20_000, 1, 5).selectExpr(
+        *("id score_id", "'s' scorer", "'a' session_id", "0 sentence_index", "0 chunk_index"),
+        *("'ada' label", "id / 20000D score", "timestamp_seconds(id % 10000) scored_at"),
+    )
+    votes = vote_speakers(checkpoint(log))
+    assert plan_of(votes).count("Exchange") == 2
+    assert_same(votes, [("s", "a", 0, 1, "ada", 19_999 / 20_000, "ada")])
