@@ -57,3 +57,17 @@ def test_a_vote_on_a_much_repeated_chunk_takes_two_shuffles(spark):
     votes = vote_speakers(checkpoint(log))
     assert plan_of(votes).count("Exchange") == 2
     assert_same(votes, [("s", "a", 0, 1, "ada", 19_999 / 20_000, "ada")])
+
+
+def test_a_longer_log_is_voted_on_by_more_tasks(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr("speakerlake.operators.votes.RECORDS_PER_TASK", 100)
+    n_cores = spark.sparkContext.defaultParallelism
+    for n_tasks in (2 * n_cores, 4 * n_cores):
+        log = spark.range(0, 100 * n_tasks, 1, 1).selectExpr(
+            *("id score_id", "'s' scorer", "string(id) session_id", "0 sentence_index"),
+            *("0 chunk_index", "'ada' label", "1D score", "timestamp(0) scored_at"),
+        )
+        votes = vote_speakers(checkpoint(log))
+        assert votes.rdd.getNumPartitions() == n_tasks
+        assert votes.where("speaker = 'ada'").count() == 100 * n_tasks
