Shuffle the score log once in vote_speakers

Symptom: vote_speakers shuffled 183 MB to vote on a 44 MB log.
Evidence: Every record went through a first shuffle that only guards against much repeated chunks; it moved 86 MB to drop 4% of the records, and the second moved 97 MB.
Fix: The pass that counts the log now also finds crowded sentences, in 1,024 hash slots, and only those are folded beforehand. The task count is rounded up, as tasks now sort unfolded records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 421 -> 368 s, shuffle 1.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.46 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 1685 -> 1295 s, shuffle 11.43 -> 5.34 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.75 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 738 -> 705 MB; with hot keys, at 1 GB of input CPU 432 -> 388 s, shuffle 1.83 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.97 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -1,5 +1,7 @@
 """From the scores of a sentence's chunks to its speaker."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,12 @@ SCORE_KEY = [*VOTE_KEY, "chunk_index", "label"]
 # About as many records of a log are sorted by one task.
 RECORDS_PER_TASK = 250_000
 
+# Records are counted in this many hash slots of sentences, which bounds what the driver collects.
+_SENTENCE_SLOTS = 1024
+
+# A slot is crowded if it exceeds the mean slot by more than this fraction of a task's records.
+_CROWDING = 0.1
+
 
 def is_valid_score() -> Column:
     """Whether a logged row has a label and a probability; never null. NaN sorts above 1."""
@@ -25,19 +33,28 @@ def current_scores(log: DataFrame) -> DataFrame:
     """The latest valid record of each scorer, chunk and label, in the shape of the log.
 
     Records are many times larger in a sort than on disk, so they are counted and dealt out before
-    anything sorts them. Those of each input partition are folded first, which keeps a much repeated
-    chunk spread out. The result is partitioned by sentence, so a vote needs no further shuffle.
+    anything sorts them. The result is partitioned by sentence, so a vote needs no further shuffle.
+
+    Most records are shuffled once. Those of a sentence that would crowd its task, as one with a
+    much repeated chunk does, are first folded by input partition, which keeps them spread out.
     """
-    n_cores = log.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_cores, log.count() // RECORDS_PER_TASK)
+    slot = F.pmod(F.xxhash64(*VOTE_KEY), F.lit(_SENTENCE_SLOTS))
+    sizes = dict(log.groupBy(slot).count().collect())
+    n_records, n_cores = sum(sizes.values()), log.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(n_records / RECORDS_PER_TASK))
+    room = n_records / _SENTENCE_SLOTS + _CROWDING * n_records / n_tasks
 
-    def fold(records: DataFrame, *within: str) -> DataFrame:
+    def fold(dealt: DataFrame, *within: str) -> DataFrame:
         latest = F.expr("max(struct(scored_at, score_id, score)) AS latest")
-        dealt = records.repartition(n_tasks, *VOTE_KEY, *within)
         return dealt.groupBy(*SCORE_KEY, *within).agg(latest).select(*SCORE_KEY, "latest.*")
 
-    valid = log.where(is_valid_score()).withColumn("_part", F.spark_partition_id())
-    return fold(fold(valid, "_part"))
+    valid = log.where(is_valid_score())
+    if crowded := [number for number, size in sizes.items() if size > room]:
+        is_crowded = slot.isin(crowded)
+        crowd = valid.where(is_crowded).withColumn("_part", F.spark_partition_id())
+        thinned = fold(crowd.repartition(n_tasks, *VOTE_KEY, "_part"), "_part")
+        valid = valid.where(~is_crowded).unionByName(thinned, allowMissingColumns=True)
+    return fold(valid.repartition(n_tasks, *VOTE_KEY))
 
 
 def label_means(log: DataFrame) -> DataFrame:
