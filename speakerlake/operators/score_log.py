Pair the two votes in place in compare_scorers

Symptom: compare_scorers shuffled 175 MB to compare two scorers in a 44 MB log.
Evidence: Besides the two shuffles of the vote, records were dealt out by scorer and sentence, so all votes were shuffled again to bring the two of a sentence together.
Fix: The comparison deals its two scorers out by sentence alone and pairs their votes in that task. Only the pairs move on, in a shuffle that Spark can split for a large session.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 516 -> 419 s, shuffle 1.81 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.47 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 159 -> 159 MB; at 6 GB of input CPU 1780 -> 1119 s, shuffle 10.97 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 2.77 -> 2.82 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 604 -> 570 MB; with hot keys, at 1 GB of input CPU 423 -> 352 s, shuffle 1.73 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.99 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -78,15 +78,21 @@ def sweep_thresholds(votes: DataFrame, percents: Sequence[int] = range(50, 100,
 
 
 def compare_scorers(log: DataFrame, old: str, new: str) -> DataFrame:
-    """Per session, how the named speakers change from the scorer `old` to the scorer `new`."""
+    """Per session, how the named speakers change from the scorer `old` to the scorer `new`.
+
+    Both votes on a sentence are taken in one task, so they are paired without a shuffle. That task
+    has only a few sentences of each session, so sessions are counted after it, not in its memory.
+    """
 
     def speaker_of(scorer: str) -> Column:
         return F.max(F.when(F.col("scorer") == scorer, F.col("speaker")))
 
     return (
-        vote_speakers(log.where(F.col("scorer").isin(old, new)))
+        vote_speakers(log.where(F.col("scorer").isin(old, new)), partition_by=SENTENCE_KEY)
         .groupBy(*SENTENCE_KEY)
         .agg(speaker_of(old).alias("old"), speaker_of(new).alias("new"))
+        .drop("sentence_index")
+        .hint("rebalance", "session_id")
         .groupBy("session_id")
         .agg(
             F.expr("count_if(old = new) AS n_same"),

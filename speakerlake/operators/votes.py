@@ -1,6 +1,7 @@
 """From the scores of a sentence's chunks to its speaker."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ def is_valid_score() -> Column:
     return F.expr("label IS NOT NULL AND score IS NOT NULL AND score >= 0 AND score <= 1")
 
 
-def current_scores(log: DataFrame) -> DataFrame:
+def current_scores(log: DataFrame, partition_by: Sequence[str] = VOTE_KEY) -> DataFrame:
     """The latest valid record of each scorer, chunk and label, in the shape of the log.
 
     Records are many times larger in a sort than on disk, so they are counted and dealt out before
@@ -38,7 +39,7 @@ def current_scores(log: DataFrame) -> DataFrame:
     Most records are shuffled once. Those of a sentence that would crowd its task, as one with a
     much repeated chunk does, are first folded by input partition, which keeps them spread out.
     """
-    slot = F.pmod(F.xxhash64(*VOTE_KEY), F.lit(_SENTENCE_SLOTS))
+    slot = F.pmod(F.xxhash64(*partition_by), F.lit(_SENTENCE_SLOTS))
     sizes = dict(log.groupBy(slot).count().collect())
     n_records, n_cores = sum(sizes.values()), log.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(n_cores, math.ceil(n_records / RECORDS_PER_TASK))
@@ -54,7 +55,7 @@ def current_scores(log: DataFrame) -> DataFrame:
         crowd = valid.where(is_crowded).withColumn("_part", F.spark_partition_id())
         thinned = fold(crowd.repartition(n_tasks, *VOTE_KEY, "_part"), "_part")
         valid = valid.where(~is_crowded).unionByName(thinned, allowMissingColumns=True)
-    return fold(valid.repartition(n_tasks, *VOTE_KEY))
+    return fold(valid.repartition(n_tasks, *partition_by))
 
 
 def label_means(log: DataFrame) -> DataFrame:
@@ -88,9 +89,15 @@ def elect(means: DataFrame, *extra: Column) -> DataFrame:
     return elected.select("*", "best.best_label", "best.confidence").drop("best")
 
 
-def vote_speakers(log: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
-    """One vote per scorer and sentence of a score log; `speaker` is null where it is uncertain."""
-    return vote_on_current(current_scores(log), min_confidence)
+def vote_speakers(
+    log: DataFrame, min_confidence: float = MIN_CONFIDENCE, partition_by: Sequence[str] = VOTE_KEY
+) -> DataFrame:
+    """One vote per scorer and sentence of a score log; `speaker` is null where it is uncertain.
+
+    `partition_by` is the part of `VOTE_KEY` by which records are dealt out. Leave the scorer out of
+    it only for a log of few scorers, as all of them then meet in the task of their sentence.
+    """
+    return vote_on_current(current_scores(log, partition_by), min_confidence)
 
 
 def vote_on_current(current: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:

@@ -1,10 +1,12 @@
 """Votes shuffle a score log once, and still spread out crowded sentences. All input is made up."""
 
+import re
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from speakerlake.operators.score_log import compare_scorers
 from speakerlake.operators.votes import vote_speakers
 from speakerlake.scratch import scratch_table
 from speakerlake.sources.schemas import SCORES
@@ -59,3 +61,24 @@ def test_only_crowded_sentences_are_shuffled_twice(spark, log, n_copies, n_shuff
 
 def test_an_empty_log_has_no_votes(log):
     assert_same(vote_speakers(log.limit(0)), [])
+
+
+def test_two_scorers_are_paired_without_shuffling_their_votes(log):
+    compared = compare_scorers(log, "old", "new")
+    assert len(re.findall("Exchange.*sentence_index", plan_of(compared))) == 1
+    assert_same(
+        compared,
+        [
+            ("even", 20_000, 0, 0, 0, 0, 1.0),
+            ("odd", 0, 0, 1, 0, 0, None),
+            (None, 0, 1, 0, 0, 0, 0.0),
+        ],
+    )
+    assert_same(compare_scorers(log, "absent", "unknown"), [])
+
+
+def test_a_crowded_sentence_is_thinned_before_two_scorers_are_paired(log):
+    copies = log.where("session_id IS NULL").selectExpr("*", "explode(sequence(1, 2000)) AS copy")
+    compared = compare_scorers(copies, "old", "new")
+    assert len(re.findall("Exchange.*sentence_index", plan_of(compared))) == 2
+    assert_same(compared, [(None, 0, 1, 0, 0, 0, 0.0)])
