@@ -11,7 +11,8 @@ its children's digests, written in hex. A manifest is a folder of four Parquet t
 
 A proof is found from the top. The digits of a leaf's rank choose a child at each level, the other
 children are collected, and the path is then reversed. Requests for nearby leaves travel as one row
-until their digits part, so the upper levels are read once for a block of them.
+until their digits part, so the upper levels are read once for a block of them. The steps above a
+branch of a few leaves are set aside there, and meet those leaves again only at the end.
 """
 
 from dataclasses import asdict, dataclass
@@ -30,6 +31,9 @@ from speakerlake.sources.files import new_output_folder, not_a_glob
 # One row holds at most this many digests or requests, or else the children of one node.
 BLOCK_LEAVES = 1024
 
+# A branch has at most this many leaves, or else the children of one node.
+_BRANCH_LEAVES = 16
+
 # A descent is stored after this many joins.
 _LEVELS_PER_STAGE = 8
 _NODES = "digest string, children array<string>, level int"
@@ -121,12 +125,16 @@ class Manifest:
         self.trees = spark.read.parquet(f"{folder}/trees")
         self.nodes = spark.read.schema(_NODES).parquet(f"{folder}/nodes")
         self._block = self.layout.fan_out ** self.layout.block_levels(block_leaves)
+        self._branch_levels = self.layout.block_levels(min(block_leaves, _BRANCH_LEAVES))
 
-    def prove(self, requests: DataFrame) -> DataFrame:
+    def prove(self, requests: DataFrame, with_claims: bool = False) -> DataFrame:
         """`(tree, rank, leaf, subroot, proof)` for each distinct `tree` and `rank` of `leaves`.
 
         The proof has a step for each level from the leaf up to the root, with the digests that
         stand `before` and `after` the path's own among the children there.
+
+        `with_claims` takes requests with an `id` and a `claimed` leaf. Each then gets its own row,
+        which also has that `id` and the `folded_root` that the proof makes of the claim.
         """
         trees = self.trees.join(requests.select("tree").distinct(), "tree", "left_semi")
         from_root = trees.select(
@@ -135,15 +143,42 @@ class Manifest:
             F.lit(self.root).cast("string").alias("digest"),
             F.col("tree").alias("rank"),
         )
-        upper = self._descend(from_root, self._head.height)
-        upper = upper.selectExpr("rank AS tree", "digest AS subroot", "path AS upper")
+        upper = self._descend(self._walkers(from_root), self._head.height)
+        upper = upper.selectExpr("explode(ranks) AS tree", "digest AS subroot", "path AS upper")
         upper = broadcast_if_small(upper.join(self.trees.select("tree", "height"), "tree"))
 
         below = requests.select("tree", "rank").join(upper, "tree")
-        lower = self._descend(below.withColumnRenamed("subroot", "digest"), self._head.tallest)
-        return lower.join(upper, "tree").selectExpr(
-            "tree", "rank", "digest AS leaf", "subroot", "reverse(path) || reverse(upper) AS proof"
+        walkers = self._walkers(below.withColumnRenamed("subroot", "digest"))
+        level = min(self._branch_levels, self._head.tallest)
+        width = self.layout.fan_out**level
+        branches = scratch_table(self._descend(walkers, self._head.tallest, level))
+        shared = branches.join(upper, "tree").selectExpr(
+            "tree",
+            f"ranks[0] div {width} AS branch",
+            "digest AS branch_digest",
+            "subroot",
+            "reverse(path) || reverse(upper) AS above",
+        )
+        shared = shared.withColumn("branch_root", fold("branch_digest", "above"))
+
+        leaves = self._descend(branches.withColumn("path", F.expr(_NO_PATH)), level).selectExpr(
+            "tree", "explode(ranks) AS rank", "digest AS leaf", "reverse(path) AS below"
         )
+        if with_claims:
+            claims = requests.select("tree", "rank", "id", "claimed")
+            leaves = leaves.join(claims.hint("shuffle_hash"), ["tree", "rank"])
+        proven = (
+            leaves.withColumn("branch", F.expr(f"rank div {width}"))
+            .join(shared.hint("shuffle_hash"), ["tree", "branch"])
+            .withColumn("proof", F.concat("below", "above"))
+        )
+        columns = ["tree", "rank", "leaf", "subroot", "proof"]
+        if not with_claims:
+            return proven.select(columns)
+        # All claims that fold to the digest of their branch have the rest of their fold in common.
+        meets_branch = fold("claimed", "below") == F.col("branch_digest")
+        folded = F.when(meets_branch, F.col("branch_root")).otherwise(fold("claimed", "proof"))
+        return proven.select(*columns, "id", F.explode(F.array(folded)).alias("folded_root"))
 
     def audit(self, rows: DataFrame) -> DataFrame:
         """Check each of `rows` against the root, by the proof of the leaf that has its id.
@@ -164,27 +199,29 @@ class Manifest:
             .selectExpr("id", "claimed", "inline(array(coalesce(own, first)))")
         )
         known, unknown = placed.where("tree IS NOT NULL"), placed.where("tree IS NULL")
-        proven = self.prove(known).join(known.hint("shuffle_hash"), ["tree", "rank"])
+        proven = self.prove(known, with_claims=True)
         root = F.lit(self.root).cast("string").alias("root")
         return (
             proven.unionByName(unknown, allowMissingColumns=True)
-            .select("*", F.explode(F.array(fold("claimed", "proof"))).alias("folded_root"))
             .select(F.col("id").alias(name), "leaf", "subroot", root, "proof", "folded_root")
             .withColumn("verified", F.expr("coalesce(folded_root = root, false)"))
         )
 
-    def _descend(self, requests: DataFrame, tallest: int) -> DataFrame:
-        """From `(tree, height, digest, rank)` to the `digest` at that rank and the `path` down."""
-        k = self.layout.fan_out
+    def _walkers(self, requests: DataFrame) -> DataFrame:
+        """From `(tree, height, digest, rank)` to a row per block, with `ranks` and no `path`."""
         # As a grouping key, the constant root would fold into its join and make that a cross join.
-        walkers = requests.groupBy("tree", "height", F.expr(f"rank div {self._block}")).agg(
+        return requests.groupBy("tree", "height", F.expr(f"rank div {self._block}")).agg(
             F.min("digest").alias("digest"),
             F.collect_set("rank").alias("ranks"),
             F.expr(_NO_PATH).alias("path"),
         )
+
+    def _descend(self, walkers: DataFrame, top: int, bottom: int = 0) -> DataFrame:
+        """Walk from level `top` to each `digest` at `bottom`, with its `ranks` and `path` down."""
+        k = self.layout.fan_out
         step = f"""struct(unhex(array_join(slice(children, 1, digit), '')) AS before,
             unhex(array_join(slice(children, digit + 2, {k}), '')) AS after)"""
-        for level in range(tallest, 0, -1):
+        for level in range(top, bottom, -1):
             # In a tree that does not reach this level, every digit is 0 and the walker waits.
             digit, waits = f"int(rank div {k ** (level - 1)}L % {k})", f"height < {level}"
             digits = f"array_distinct(transform(ranks, rank -> {digit}))"
@@ -201,7 +238,7 @@ class Manifest:
             )
             if level % _LEVELS_PER_STAGE == 0:
                 walkers = scratch_table(walkers)
-        return walkers.selectExpr("tree", "explode(ranks) AS rank", "digest", "path")
+        return walkers.select("tree", "height", "digest", "ranks", "path")
 
 
 def fold(leaf: str, proof: str) -> Column:

@@ -1,9 +1,11 @@
+import re
+
 import pytest
 
 from speakerlake.llm.merkle_manifest import Layout, Manifest, proof_digest, write_manifest
 from speakerlake.llm.queries import read_table
 from speakerlake.operators.joins import BROADCAST_LIMIT
-from tests.compare import assert_same
+from tests.compare import assert_same, plan_of
 from tests.llm import by_hand
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -53,6 +55,27 @@ def test_changed_and_unknown_rows_are_not_verified(spark, tmp_path):
     assert manifest.nodes.where("level = 1").count() == 4
 
 
+def test_odd_and_changed_rows_are_audited_without_shuffling_whole_proofs(
+    spark, configure, tmp_path
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows = [document(n, "en", [None, "", "made up"][n % 3]) for n in range(35)]
+    rows += [document(None, "en"), document(7, "en", "the same id"), document(50, None)]
+    manifest = write_manifest(spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    shown, expected = [], []
+    for doc, leaf, subroot, root, proof in by_hand.merkle_proofs(rows):
+        changed = [doc | {"text": "made over"}] if doc["doc_id"] in (None, 3, 20, 34, 50) else []
+        for row in (doc, doc, *changed):
+            folded = by_hand.merkle_fold(by_hand.merkle_leaf(row), proof)
+            digest = by_hand.sha256(*map("".join, proof))
+            shown.append(row)
+            expected.append((row["doc_id"], leaf, subroot, root, digest, folded, row is doc))
+    audited = manifest.audit(spark.createDataFrame(shown, SCHEMA))
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan_of(audited, "formatted"))
+    assert shuffled and not any("proof#" in columns for columns in shuffled)
+    assert_same(audited.withColumn("proof", proof_digest("proof")), expected)
+
+
 def test_a_lone_leaf_is_the_root_and_no_leaf_has_none(spark, tmp_path):
     rows = [document(5, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
